@@ -1,0 +1,70 @@
+"""A saved table that micro-batches update by key, at a cost that follows the batch and not the table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from spark_filesets.sources.snapshots import Snapshot, save_table, snapshots
+
+
+class UpsertTable:
+    """Each batch saves only the rows that it changes, and a read takes every key from its latest batch.
+
+    Every ``compact_every`` batches the whole table is saved instead, which bounds what a read merges. A
+    batch that runs again after a stop reads the table as it was ``before`` that batch, and replaces its
+    own earlier attempt.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 16
+    ) -> None:
+        self._spark = spark
+        self._path = path
+        self._columns = StructType.fromDDL(schema).names
+        self._stored_schema = f"{schema}, _deleted boolean, _batch bigint"
+        self._key = list(key)
+        self._compact_every = compact_every
+
+    def exists(self, before: int | None = None) -> bool:
+        return bool(self._layers(before))
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows. ``only`` has some of the key's columns and keeps the rows that match it."""
+        layers = self._layers(before)
+        rows = self._scan(layers)
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        return (self._latest(rows) if len(layers) > 1 else rows).where("NOT _deleted").select(*self._columns)
+
+    def upsert(self, rows: DataFrame, batch_id: int, deleted: str = "false") -> DataFrame:
+        """Save one row per changed key and return a read of them. ``deleted`` marks the keys to drop."""
+        layers = self._layers(before=batch_id)
+        changes = rows.selectExpr(*self._columns, f"{deleted} AS _deleted", f"{batch_id}L AS _batch")
+        whole = len(layers) >= self._compact_every
+        if whole:
+            changes = self._latest(self._scan(layers).unionByName(changes)).where("NOT _deleted")
+        saved = save_table(changes, self._path, notes={"batch": batch_id, "whole": whole})
+        return saved.where(f"_batch = {batch_id} AND NOT _deleted").select(*self._columns)
+
+    def _layers(self, before: int | None) -> list[Snapshot]:
+        """The last attempt of each batch, back to the latest that saved the whole table."""
+        layers = []
+        for snapshot in snapshots(self._spark, self._path):
+            if before is None or snapshot.notes["batch"] < before:
+                layers.append(snapshot)
+                before = snapshot.notes["batch"]
+                if snapshot.notes["whole"]:
+                    break
+        return layers
+
+    def _scan(self, layers: Sequence[Snapshot]) -> DataFrame:
+        rows = self._spark.read.schema(self._stored_schema).parquet(*(layer.folder for layer in layers))
+        return rows if layers else rows.where("false")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [column for column in rows.columns if column not in self._key]
+        return rows.groupBy(*self._key).agg(F.max_by(F.struct(*values), "_batch").alias("row")).select(*self._key, "row.*")
