@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,7 +16,8 @@ from spark_filesets.workspace import checkpoint_measuring
 # Work is measured in bytes, and opening an object counts as much as moving one MiB of it.
 OBJECT_COST = 1 << 20
 
-_TASK_COST = 16 << 30
+_MIN_TASK_COST = 256 << 20
+_MAX_TASK_COST = 16 << 30
 _MAX_TASKS = 200_000
 _BATCH_ROWS = 8192
 _BATCH_BYTES = 32 << 20
@@ -28,14 +28,16 @@ def total_cost(size: str, where: str = "true") -> str:
     return f"coalesce(sum(if({where}, coalesce({size}, 0) + {OBJECT_COST}, 0)), 0)"
 
 
-def task_count(spark: SparkSession, cost: int = 0) -> int:
-    """How many tasks to use: one per core, and more where that would make a lost task expensive.
+def task_count(spark: SparkSession, cost: int | None = None) -> int:
+    """One task per core; fewer for a trifling ``cost``, and more where a lost task would be expensive.
 
     Spark cannot decide this, because it sees the small rows of a manifest and not the files they name.
-    ``spark.filesets.minTasks`` replaces the core count, for clusters that grow on demand.
+    The setting ``spark.filesets.cores`` replaces the core count, for clusters that grow on demand.
     """
-    floor = int(spark.conf.get("spark.filesets.minTasks", None) or spark.sparkContext.defaultParallelism)
-    return max(floor, min(math.ceil(cost / _TASK_COST), _MAX_TASKS))
+    cores = int(spark.conf.get("spark.filesets.cores", None) or spark.sparkContext.defaultParallelism)
+    if cost is None:
+        return cores
+    return max(min(cost // _MIN_TASK_COST + 1, cores), min(cost // _MAX_TASK_COST, _MAX_TASKS))
 
 
 def spread(rows: DataFrame, by: Sequence[str] = ("key",), size: str = "size") -> DataFrame:

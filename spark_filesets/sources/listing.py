@@ -69,7 +69,8 @@ def list_roots(
         expected_objects = left["names"] + left["trees"] * _OBJECTS_PER_DIRECTORY
         if not expected_objects:
             break
-        n_tasks = task_count(spark, expected_objects * OBJECT_COST)
+        # Any one directory may turn out to be huge, so each gets a core of its own while cores are free.
+        n_tasks = max(min(left["trees"], task_count(spark)), task_count(spark, expected_objects * OBJECT_COST))
         unfinished = entries.where(f"kind <> '{OBJECT}'").repartition(n_tasks, "root", "key", "after")
         entries = map_partitions(unfinished, carry_on, _ENTRY)
     found = functools.reduce(DataFrame.union, passes)
