@@ -27,7 +27,7 @@ def grep(manifest: DataFrame, root: Root, text: bytes, *, range_bytes: int = RAN
 
     def search(ranges: Iterator[tuple]) -> Iterator[tuple]:
         for key, size, part_no, start, length in ranges:
-            for line_in_part, offset, line in _scan_range(store, key, start, start + length, text):
+            for line_in_part, offset, line in scan_range(store, key, start, start + length, text):
                 if line is not None:
                     yield key, part_no, line_in_part, offset, line.count(text), line
                 elif start + length < size:
@@ -48,7 +48,7 @@ def grep(manifest: DataFrame, root: Root, text: bytes, *, range_bytes: int = RAN
     return lines.selectExpr("key", "line_in_part AS line_no", "start_byte", "n_matches", "line")
 
 
-def _scan_range(store: Store, key: str, start: int, end: int, text: bytes) -> Iterator[tuple]:
+def scan_range(store: Store, key: str, start: int, end: int, text: bytes) -> Iterator[tuple]:
     """Yield ``(number, offset, line)`` for the matching lines that start in the range, counting from 1.
 
     The last item is ``(number of lines, None, None)``. Of a line that spans chunks only a short tail is
