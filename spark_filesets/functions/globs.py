@@ -1,4 +1,4 @@
-"""Glob patterns over whole keys.
+"""Glob patterns over whole keys, as SQL predicates.
 
 ``*`` is any run and ``?`` one character, and neither crosses ``/``. ``**`` is any run, and ``**/`` may
 also match nothing. Everything else is literal, newlines included.
@@ -7,18 +7,27 @@ also match nothing. Everything else is literal, newlines included.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 # "**/*" matches exactly what "**" does, and its own entry spares the matcher a level of backtracking.
 _WILDCARDS = {"**/*": ".*", "**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
-_TOKEN = re.compile(r"\*\*/\*(?!\*)|\*\*/|\*\*|[^A-Za-z0-9/]")
+_WILDCARD = re.compile(r"(\*\*/\*(?!\*)|\*\*/|\*\*|\*|\?)")
 
 
-def to_regex(globs: Sequence[str]) -> str:
-    """Translate globs into one Java regular expression that matches a key if any of them does."""
-    choices = (_TOKEN.sub(lambda token: _translate(token[0]), glob) for glob in globs)
-    return rf"(?s)\A(?:{'|'.join(choices)})\z"
+def glob_sql(glob: str, key: str = "key") -> str:
+    """A predicate for one glob. Plain text tests settle most keys, and the commonest globs entirely."""
+    pieces = _WILDCARD.split(glob)
+    texts, wildcards = pieces[::2], [_WILDCARDS[piece] for piece in pieces[1::2]]
+    if wildcards == [".*"] and not texts[0]:
+        return f"endswith({key}, {text_sql(texts[1])})"
+    regex = "".join(_escaped(text) + wildcard for text, wildcard in zip(texts, [*wildcards, r"\z"]))
+    anchored = text_sql(r"(?s)\A" + regex)
+    return f"(contains({key}, {text_sql(max(texts, key=len))}) AND {key} RLIKE {anchored})"
 
 
-def _translate(token: str) -> str:
-    return _WILDCARDS.get(token) or rf"\x{{{ord(token):x}}}"
+def text_sql(text: str) -> str:
+    """Quote any text for SQL, whatever the session's rules for escapes. Spark folds it to a constant."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+def _escaped(text: str) -> str:
+    return re.sub("[^A-Za-z0-9/]", lambda character: rf"\x{{{ord(character[0]):x}}}", text)

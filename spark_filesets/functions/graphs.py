@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_filesets.session import ship_package
-from spark_filesets.workspace import measuring, scratch_table
+from spark_filesets.workspace import scratch_table, scratch_table_measuring
 
 _JUMPS_PER_PASS = 3
 _BATCHES_PER_BLOCK = 50
@@ -26,9 +26,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     spans = links.selectExpr("node", "next", "node AS last", "node AS least", "1L AS hops", "false AS in_cycle")
     while True:
-        spans, observation = measuring(spans, n_open="count(next)")
-        spans = scratch_table(spans)
-        if not observation.get["n_open"]:
+        spans, measured = scratch_table_measuring(spans, n_open="count(next)")
+        if not measured["n_open"]:
             return spans.selectExpr(
                 "node", "in_cycle", "if(in_cycle, least, last) AS last", "if(in_cycle, NULL, hops) AS hops"
             )
@@ -72,15 +71,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = scratch_table(
             ticketed.mapInArrow(_leaders_by_block, f"node {node_type}, leader {node_type}, ticket bigint")
         )
-        merge, observation = measuring(
+        merge, measured = scratch_table_measuring(
             seen.groupBy("node").agg(
                 F.expr("min(struct(ticket, leader)).leader AS component"),
                 F.expr("min(leader) <> max(leader) AS disputed"),
             ),
             n_disputed="count_if(disputed)",
         )
-        merges.append(scratch_table(merge).drop("disputed"))
-        if not observation.get["n_disputed"]:
+        merges.append(merge.drop("disputed"))
+        if not measured["n_disputed"]:
             break
         edges = (
             seen.join(merges[-1].toDF("node", "a"), "node")

@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority of the file system that Spark would use for it."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file, failing if ``path`` is taken."""
     filesystem, location = _resolve(spark, path)

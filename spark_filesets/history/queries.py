@@ -22,9 +22,9 @@ def object_versions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return versions.update_versions(history, out_dir or scratch_dir(spark, "versions"))
 
 
-def restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the changes that return the collection to its state on 5 June 2024."""
-    return versions.plan_restore(read_table(spark, data_dir, "listing_history"), as_of=date(2024, 6, 5))
+def restore_plan(spark: SparkSession, data_dir: str, *, as_of: str = "2024-06-05") -> DataFrame:
+    """Plan the changes that return the collection to its state on a past day."""
+    return versions.plan_restore(read_table(spark, data_dir, "listing_history"), date.fromisoformat(as_of))
 
 
 def prefix_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,9 @@ def prefix_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.growth(read_table(spark, data_dir, "listing_history"))
 
 
-def growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each top-level prefix's bytes four weeks ahead."""
-    return listings.forecast(read_table(spark, data_dir, "listing_history"), days_ahead=28)
+def growth_forecast(spark: SparkSession, data_dir: str, *, days_ahead: int = 28) -> DataFrame:
+    """Project each top-level prefix's bytes ahead, to plan capacity."""
+    return listings.forecast(read_table(spark, data_dir, "listing_history"), days_ahead)
 
 
 def partial_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +68,9 @@ def concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clashes.clashing_runs(read_table(spark, data_dir, "transfer_runs"))
 
 
-def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the objects that each cause at least 0.15% of all notifications."""
-    return objects.busiest_keys(read_table(spark, data_dir, "change_feed"), share=0.0015)
+def hot_keys(spark: SparkSession, data_dir: str, *, share: float = 0.0015) -> DataFrame:
+    """Find the objects that each cause at least ``share`` of all notifications."""
+    return objects.busiest_keys(read_table(spark, data_dir, "change_feed"), share)
 
 
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ _CHANCE_SPREAD = 0.5
 _P90_DEVIATIONS = 1.2816
 
 
-def unusual_hours(feed: DataFrame, manifest: DataFrame, *, min_score: float = 6.0, min_keys: int = 10) -> DataFrame:
+def unusual_hours(feed: DataFrame, manifest: DataFrame, *, min_score: float = 5.0, min_keys: int = 10) -> DataFrame:
     """Score every hour in which a top-level prefix had rewrites or deletes against its own usual hour.
 
     Distinct keys are counted, so one busy object or a repeated notification raises no alarm, and new

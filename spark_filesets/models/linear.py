@@ -1,8 +1,8 @@
 """The learner behind all predictions: a generalised linear model over named traits, such as ``op=copy``.
 
 Traits are categories, so a null is a value like any other and one never seen in training adds nothing.
-Fitting takes a handful of scans, each of which gathers one matrix whose size depends on the vocabulary
-and not on the rows.
+Examples with equal traits are combined into one weighted row, which leaves the fit as it is. The history
+is thus read once, and the solver iterates over the far fewer distinct combinations.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from spark_filesets.sources.snapshots import Location
 from spark_filesets.workspace import checkpoint_measuring
 
 _MAX_TRAITS = 1024
-_MAX_SCANS = 8
+_MAX_ITERATIONS = 8
 
 # The ridge penalty is this over the number of rows: rare traits stay near zero, and more data frees them.
 _SHRINKAGE = 50.0
@@ -37,12 +37,11 @@ def fit(examples: DataFrame, family: Literal["gaussian", "binomial"], model_path
 
     Two weak examples, labelled 0 and 1, keep the fit defined when there is no history or only one outcome.
     """
-    spark = examples.sparkSession
-    prior = spark.range(2, numPartitions=1).selectExpr("array('prior') AS traits", "double(id) AS label", "0.01D AS weight")
-    weighted = examples.selectExpr("traits", "double(label) AS label", "1D AS weight").union(prior)
-    training, measured = checkpoint_measuring(weighted, n_rows="count(*)")
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("array('prior')", "double(id)", "0.01D")
+    combined = examples.groupBy("traits").agg(F.expr("avg(double(label)) AS label"), F.expr("double(count(*)) AS weight"))
+    training, measured = checkpoint_measuring(combined.union(prior), n_rows="sum(weight)")
     learner = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_SHRINKAGE / measured["n_rows"], maxIter=_MAX_SCANS, tol=1e-2
+        family=family, weightCol="weight", regParam=_SHRINKAGE / measured["n_rows"], maxIter=_MAX_ITERATIONS, tol=1e-2
     )
     vectoriser = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
     Pipeline(stages=[vectoriser, learner]).fit(training).save(str(model_path))

@@ -13,22 +13,26 @@ from spark_filesets.models import anomalies, rewrites, transfers
 from spark_filesets.sources.tables import read_table
 from spark_filesets.workspace import scratch_dir
 
-HELD_OUT_FROM_MS = epoch_ms("2024-07-11")
+HELD_OUT_FROM = "2024-07-11"
 
 
-def transfer_time_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn how long transfers take, and predict those from 11 July 2024 on."""
+def transfer_time_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, held_out_from: str = HELD_OUT_FROM
+) -> DataFrame:
+    """Learn how long transfers take, and predict the held-out ones."""
     out_dir = out_dir or scratch_dir(spark, "model")
-    earlier, later = _split_attempts(spark, data_dir)
+    earlier, later = _split_attempts(spark, data_dir, epoch_ms(held_out_from))
     transfers.learn_durations(earlier, out_dir)
     predicted = transfers.predict_durations(later.where("NOT failed"), out_dir)
     return predicted.selectExpr("entry_id", "duration_ms AS actual_ms", "predicted_ms")
 
 
-def transfer_failure_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn which transfer attempts fail, and rate those from 11 July 2024 on."""
+def transfer_failure_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, held_out_from: str = HELD_OUT_FROM
+) -> DataFrame:
+    """Learn which transfer attempts fail, and rate the held-out ones."""
     out_dir = out_dir or scratch_dir(spark, "model")
-    earlier, later = _split_attempts(spark, data_dir)
+    earlier, later = _split_attempts(spark, data_dir, epoch_ms(held_out_from))
     transfers.learn_failures(earlier, out_dir)
     return transfers.predict_failures(later, out_dir).select("entry_id", "failed", "risk")
 
@@ -38,13 +42,13 @@ def rewrite_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return rewrites.backtest(read_table(spark, data_dir, "listing_history"), out_dir or scratch_dir(spark, "model"))
 
 
-def unusual_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_changes(spark: SparkSession, data_dir: str, *, min_score: float = 5.0) -> DataFrame:
     """Score each prefix's hourly rewrites and deletes against its own pattern, and flag the bursts."""
     feed, manifest = read_table(spark, data_dir, "change_feed"), read_table(spark, data_dir, "src_manifest")
-    return anomalies.unusual_hours(feed, manifest)
+    return anomalies.unusual_hours(feed, manifest, min_score=min_score)
 
 
-def _split_attempts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _split_attempts(spark: SparkSession, data_dir: str, at_ms: int) -> tuple[DataFrame, DataFrame]:
     log, runs = read_table(spark, data_dir, "transfer_log"), read_table(spark, data_dir, "transfer_runs")
     attempts = transfers.attempts(log, runs)
-    return attempts.where(f"started_ms < {HELD_OUT_FROM_MS}"), attempts.where(f"started_ms >= {HELD_OUT_FROM_MS}")
+    return attempts.where(f"started_ms < {at_ms}"), attempts.where(f"started_ms >= {at_ms}")

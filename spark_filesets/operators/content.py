@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import errno
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_filesets.functions.tasks import map_partitions, spread, with_results
-from spark_filesets.operators.report import report_folder
+from spark_filesets.operators.report import DONE, report_folder
 from spark_filesets.sources.listing import ls
 from spark_filesets.sources.snapshots import Location, load_table, save_table, table_exists
 from spark_filesets.sources.stores import Root, open_store
@@ -22,7 +22,8 @@ def get(manifest: DataFrame, root: Root, max_bytes: int = MAX_OBJECT_BYTES) -> D
     """Add the exact bytes of every listed object as ``content``.
 
     An object that has vanished or is larger than ``max_bytes`` fails the job. Select before reading:
-    Spark cannot push a filter through this step.
+    Spark cannot push a filter through this step. Nor can it foresee the result's size, so save the result
+    before joining it.
     """
     store = open_store(root)
     key_index = manifest.columns.index("key")
@@ -52,6 +53,21 @@ def checksum(manifest: DataFrame, root: Root | None = None) -> DataFrame:
     )
 
 
+def read_back(report: DataFrame, root: Root, statuses: Sequence[str] = (DONE,)) -> DataFrame:
+    """Add to report rows of the given statuses the ``size`` and ``sha256`` now stored at their ``dst_key``.
+
+    Both are null for all other rows, and wherever there is no file.
+    """
+    store = open_store(root)
+
+    def measure(dst_key: str | None, status: str) -> tuple[int | None, str | None]:
+        found = status in statuses and store.find(dst_key)
+        return (found.size, digest(store.read(dst_key))) if found else (None, None)
+
+    dealt = spread(report, report.columns, size="bytes")
+    return with_results(dealt, measure, ["dst_key", "status"], "size bigint, sha256 string", store.threads)
+
+
 def refresh_checksums(spark: SparkSession, root: Root, manifest_path: Location) -> DataFrame:
     """Bring the saved manifest of a root up to date, reading only files that are new or changed.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spark_filesets.functions.tasks import map_partitions, spread
 from spark_filesets.operators.ranges import RANGE_BYTES, byte_ranges
 from spark_filesets.sources.stores import Root, Store, open_store
-from spark_filesets.workspace import checkpoint_measuring
+from spark_filesets.workspace import scratch_table_measuring
 
 _FOUND = "key string, part_no bigint, line_in_part bigint, start_byte bigint, n_matches bigint, line binary"
 
@@ -34,7 +34,7 @@ def grep(manifest: DataFrame, root: Root, text: bytes, *, range_bytes: int = RAN
                     yield key, part_no, line_in_part, None, None, None
 
     ranges = spread(byte_ranges(manifest.select("key", "size"), range_bytes), ["key", "part_no"], "n_bytes")
-    found, measured = checkpoint_measuring(map_partitions(ranges, search, _FOUND), counts="count_if(line IS NULL)")
+    found, measured = scratch_table_measuring(map_partitions(ranges, search, _FOUND), counts="count_if(line IS NULL)")
     lines = found.where("line IS NOT NULL")
     if measured["counts"]:
         # A key has one count per range, which is a few thousand rows even for terabytes.

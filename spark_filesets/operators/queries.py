@@ -1,12 +1,16 @@
-"""Ready-made selection and validation jobs over the tables in ``data_dir``."""
+"""Ready-made selection, validation and export jobs over the tables in ``data_dir``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spark_filesets.functions.times import epoch_ms
 from spark_filesets.operators import selection
+from spark_filesets.operators.content import read_back
+from spark_filesets.operators.screening import put_rows
 from spark_filesets.operators.validation import request_problems
+from spark_filesets.sources.stores import open_store, staging_root
 from spark_filesets.sources.tables import read_table
 
 
@@ -34,3 +38,16 @@ def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every reason why a request in the hand-made change lists is unsafe."""
     return request_problems(read_table(spark, data_dir, "change_requests"))
+
+
+def put_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the documents as UTF-8 files ``<source>/<lang>/<id>.txt`` below ``out_dir``, and read them back."""
+    root = open_store(out_dir) if out_dir else staging_root(spark)
+    verdicts = put_rows(
+        read_table(spark, data_dir, "documents"),
+        root,
+        id_column="doc_id",
+        segments=["source", "lang", F.expr("concat(string(doc_id), '.txt')")],
+        content="text",
+    )
+    return read_back(verdicts, root).selectExpr("doc_id", "status", "dst_key AS key", "size", "sha256")

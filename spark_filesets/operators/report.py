@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spark_filesets import hadoop
 from spark_filesets.errors import RootError
 from spark_filesets.sources.snapshots import Location, load_table, save_table
 from spark_filesets.sources.stores import Store, open_store
@@ -49,7 +50,7 @@ def describe(error: OSError) -> str:
 
 def report_folder(spark: SparkSession, report_dir: Location | None, *roots: Store) -> str:
     """Resolve where a job keeps its plan and report, refusing a place inside one of its roots."""
-    folder = os.fspath(report_dir) if report_dir else scratch_dir(spark, "report")
+    folder = hadoop.qualified(spark, os.fspath(report_dir)) if report_dir else scratch_dir(spark, "report")
     for root in roots:
         for location in (folder, workspace(spark)):
             if root.holds(open_store(location).uri):

@@ -7,10 +7,10 @@ import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from spark_filesets.functions.globs import to_regex
+from spark_filesets.functions.globs import glob_sql, text_sql
 
 # Saved rules become literal predicates, this many to a scan, which bounds the size of the plan.
 RULES_PER_SCAN = 256
@@ -44,21 +44,15 @@ class Selection:
             "mtime_ms >=": self.since_ms,
             "mtime_ms <": self.until_ms,
         }
-        conditions = [f"{test} {int(bound)}" for test, bound in bounds.items() if bound is not None]
-        if self.prefix:
-            conditions.append(f"startswith(key, {_literal(self.prefix)})")
+        conditions = [f"startswith(key, {text_sql(self.prefix)})"] if self.prefix else []
+        conditions += [f"{test} {int(bound)}" for test, bound in bounds.items() if bound is not None]
         if self.include:
-            conditions.append(f"key RLIKE {_literal(to_regex(self.include))}")
+            conditions.append(f"({' OR '.join(map(glob_sql, self.include))})")
         if self.exclude:
-            conditions.append(f"key NOT RLIKE {_literal(to_regex(self.exclude))}")
+            conditions.append(f"NOT ({' OR '.join(map(glob_sql, self.exclude))})")
         return " AND ".join(conditions) or "true"
 
 
-def _literal(text: str) -> str:
-    """Quote any text for SQL, whatever the session's rules for escapes. Spark folds it to a constant."""
-    return f"string(X'{text.encode().hex()}')"
-
-
 def match(manifest: DataFrame, **conditions) -> DataFrame:
     """Keep the objects that meet the conditions of a :class:`Selection`."""
     return manifest.where(Selection(**conditions).sql())
@@ -66,40 +60,35 @@ def match(manifest: DataFrame, **conditions) -> DataFrame:
 
 def match_rules(manifest: DataFrame, rules: DataFrame) -> DataFrame:
     """One ``rule_id, key, size`` for every saved rule and object that it selects."""
-    scans = [
-        manifest.selectExpr(f"explode(array({', '.join(hits)})) AS rule_id", "key", "size")
-        for hits in _rule_expressions(rules)
-    ]
-    return functools.reduce(DataFrame.union, scans).where("rule_id IS NOT NULL")
+    scans = [manifest.selectExpr(f"explode({ids}) AS rule_id", "key", "size") for ids in _selecting_ids(rules)]
+    return functools.reduce(DataFrame.union, scans)
 
 
 def first_rule(manifest: DataFrame, rules: DataFrame) -> DataFrame:
     """Every object's ``key, size`` with the smallest ``rule_id`` that selects it, or null."""
-    scans = [
-        manifest.selectExpr("key", "size", f"coalesce({', '.join(hits)}) AS rule_id")
-        for hits in _rule_expressions(rules)
-    ]
+    scans = [manifest.selectExpr("key", "size", f"array_min({ids}) AS rule_id") for ids in _selecting_ids(rules)]
     if len(scans) == 1:
         return scans[0]
     return functools.reduce(DataFrame.union, scans).groupBy("key", "size").agg(F.min("rule_id").alias("rule_id"))
 
 
-def _rule_expressions(rules: DataFrame) -> Iterator[list[str]]:
-    """Per scan, SQL that gives a rule's id where it selects the row, in order of id.
+def _selecting_ids(rules: DataFrame) -> Iterator[str]:
+    """Per scan, SQL for the array of the ids of the rules that select a row.
 
     Rules are configuration. As literals their patterns are compiled once per task and the manifest is
     never shuffled, whereas a join would pair every object with every rule and compile per pair.
+    ``array_compact`` also keeps them out of one generated method, which would be too long for the JIT.
     """
-    in_order = rules.orderBy("rule_id")
-    saved = in_order.limit(RULES_PER_SCAN + 1).collect()
+    saved = rules.take(RULES_PER_SCAN + 1)
     if not saved:
-        yield ["bigint(NULL)"]
-    remaining = iter(saved) if len(saved) <= RULES_PER_SCAN else in_order.toLocalIterator()
+        yield "CAST(array() AS array<bigint>)"
+    remaining = iter(saved) if len(saved) <= RULES_PER_SCAN else rules.toLocalIterator()
     while batch := list(itertools.islice(remaining, RULES_PER_SCAN)):
-        yield [f"if({_selection_of(rule).sql()}, {rule.rule_id}L, NULL)" for rule in batch]
+        hits = ", ".join(f"if({_selection_of(rule).sql()}, {rule.rule_id}L, NULL)" for rule in batch)
+        yield f"array_compact(array({hits}))"
 
 
-def _selection_of(rule) -> Selection:
+def _selection_of(rule: Row) -> Selection:
     return Selection(
         prefix=rule.prefix or "",
         include=[glob for glob in rule.include_globs or () if glob is not None],

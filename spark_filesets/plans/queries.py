@@ -11,14 +11,14 @@ from spark_filesets.sources.tables import read_manifests, read_table
 from spark_filesets.workspace import checkpoint
 
 
-def sync_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Plan a mirror of the source in all three comparison modes."""
-    return save_table(sync.plans_by_mode(*read_manifests(spark, data_dir), delete=True), out_dir)
+def sync_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, delete: bool = True) -> DataFrame:
+    """Plan a sync of the source to its replica in all three comparison modes."""
+    return save_table(sync.plans_by_mode(*read_manifests(spark, data_dir), delete=delete), out_dir)
 
 
-def sync_plan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_plan_totals(spark: SparkSession, data_dir: str, *, compare: str = "checksum") -> DataFrame:
     """Say what must change to make the replica match its source, and how many bytes that is."""
-    return sync.plan_totals(sync.sync_plan(*read_manifests(spark, data_dir), compare="checksum", delete=True))
+    return sync.plan_totals(sync.sync_plan(*read_manifests(spark, data_dir), compare, delete=True))
 
 
 def sync_renames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,21 +41,23 @@ def sync_delete_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync_review.delete_cover(*read_manifests(spark, data_dir))
 
 
-def delta_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the bytes to send for changed files when blocks of 256 bytes are reused."""
+def delta_blocks(spark: SparkSession, data_dir: str, *, block_bytes: int = 256) -> DataFrame:
+    """Count the bytes to send for changed files when the blocks that the replica holds are reused."""
     src, dst = read_table(spark, data_dir, "src_objects"), read_table(spark, data_dir, "dst_objects")
-    return delta.block_delta(src, dst, block_bytes=256)
+    return delta.block_delta(src, dst, block_bytes)
 
 
-def transfer_waves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cut the pending copies into waves of about 10 GiB, newest first."""
+def transfer_waves(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, wave_bytes: int = 10 << 30
+) -> DataFrame:
+    """Cut the pending copies into waves of about ``wave_bytes``, newest first."""
     copies = sync.pending_copies(*read_manifests(spark, data_dir))
-    return workload.save_waves(workload.in_waves(copies, wave_bytes=10 << 30), out_dir)
+    return workload.save_waves(workload.in_waves(copies, wave_bytes), out_dir)
 
 
-def transfer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread the pending copies evenly over 64 workers."""
-    return workload.balance(sync.pending_copies(*read_manifests(spark, data_dir)), n_workers=64)
+def transfer_balance(spark: SparkSession, data_dir: str, *, n_workers: int = 64) -> DataFrame:
+    """Spread the pending copies evenly over the workers."""
+    return workload.balance(sync.pending_copies(*read_manifests(spark, data_dir)), n_workers)
 
 
 def lifecycle_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,10 +68,12 @@ def lifecycle_plan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return save_table(plan.selectExpr("*", "verb AS list"), out_dir, partition_by=["list"]).drop("list")
 
 
-def retention_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Thin out files from before June 2024, saving the expired ones as a manifest for deletion."""
+def retention_plan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recent_from: str = "2024-06-01"
+) -> DataFrame:
+    """Thin out older files, saving the expired ones as a manifest for deletion."""
     manifest = read_table(spark, data_dir, "src_manifest")
-    plan = checkpoint(lifecycle.thin_out(manifest, recent_since_ms=epoch_ms("2024-06-01"), n_latest=3))
+    plan = checkpoint(lifecycle.thin_out(manifest, epoch_ms(recent_from), n_latest=3))
     save_table(plan.where("action = 'delete'").select(*manifest.columns), out_dir)
     return plan.select("key", "size", "action", "reason")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,10 @@ from spark_filesets.sources.tables import read_manifests, read_table
 from spark_filesets.workspace import scratch_dir
 
 
-def ls_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Browse the top level of the source's listing, and the levels below ``home/`` and ``inbox/``."""
+def ls_level(spark: SparkSession, data_dir: str, *, prefixes: Sequence[str] = ("", "home/", "inbox/")) -> DataFrame:
+    """Browse the level of the source's listing that lies below each of the prefixes."""
     manifest = read_table(spark, data_dir, "src_manifest")
-    levels = (
-        browse.ls_level(manifest, prefix).select(F.lit(prefix).alias("prefix"), "*")
-        for prefix in ("", "home/", "inbox/")
-    )
+    levels = (browse.ls_level(manifest, prefix).select(F.lit(prefix).alias("prefix"), "*") for prefix in prefixes)
     return functools.reduce(DataFrame.union, levels)
 
 
@@ -29,14 +27,15 @@ def du_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.disk_usage(read_table(spark, data_dir, "src_manifest"))
 
 
-def ls_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the listing in key order as pages of 1,000 objects, and return the page index."""
-    return browse.export_pages(read_table(spark, data_dir, "src_manifest"), out_dir or scratch_dir(spark, "pages"))
+def ls_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, page_size: int = 1000) -> DataFrame:
+    """Export the listing in key order as numbered pages, and return the page index."""
+    out_dir = out_dir or scratch_dir(spark, "pages")
+    return browse.export_pages(read_table(spark, data_dir, "src_manifest"), out_dir, page_size)
 
 
-def largest_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the ten largest objects under each top-level prefix."""
-    return usage.largest_per_prefix(read_table(spark, data_dir, "src_manifest"), 10)
+def largest_objects(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
+    """Show the ``n`` largest objects under each top-level prefix."""
+    return usage.largest_per_prefix(read_table(spark, data_dir, "src_manifest"), n)
 
 
 def usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +43,9 @@ def usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.by_prefix_and_type(read_table(spark, data_dir, "src_manifest"))
 
 
-def size_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the collection by object size and by age on 1 July 2024, when it was listed."""
-    return usage.by_size_and_age(read_table(spark, data_dir, "src_manifest"), now_ms=epoch_ms("2024-07-01"))
+def size_age_profile(spark: SparkSession, data_dir: str, *, listed_on: str = "2024-07-01") -> DataFrame:
+    """Profile the collection by object size and by age on the day it was listed."""
+    return usage.by_size_and_age(read_table(spark, data_dir, "src_manifest"), epoch_ms(listed_on))
 
 
 def unfinished_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +68,9 @@ def linked_directories(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.linked_groups(read_table(spark, data_dir, "src_manifest"))
 
 
-def similar_directories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of directories that share at least half of their combined content."""
-    return duplicates.similar_pairs(read_table(spark, data_dir, "src_manifest"), threshold=0.5)
+def similar_directories(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:
+    """Find pairs of directories that share at least ``threshold`` of their combined content."""
+    return duplicates.similar_pairs(read_table(spark, data_dir, "src_manifest"), threshold)
 
 
 def size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +92,6 @@ def missing_keys_screen(spark: SparkSession, data_dir: str, out_dir: str | None
     return estimates.surely_absent(src, out_dir)
 
 
-def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable one-percent sample from every top-level prefix."""
-    return estimates.stratified_sample(read_table(spark, data_dir, "src_manifest"), one_in=100, seed="audit:")
+def audit_sample(spark: SparkSession, data_dir: str, *, one_in: int = 100, seed: str = "audit:") -> DataFrame:
+    """Draw a repeatable sample from every top-level prefix, for spot checks of content."""
+    return estimates.stratified_sample(read_table(spark, data_dir, "src_manifest"), one_in, seed)

@@ -20,7 +20,7 @@ from spark_filesets.functions.keys import MAX_SEGMENT_BYTES
 from spark_filesets.functions.tasks import OBJECT_COST, map_partitions, task_count
 from spark_filesets.sources.stores import Root, Store, open_store
 from spark_filesets.sources.stores.base import DIRECTORY, NAME, OBJECT, RANGE, Entry, segments
-from spark_filesets.workspace import checkpoint_measuring
+from spark_filesets.workspace import scratch_table_measuring
 
 _ENTRY = "root int, kind string, key string, size bigint, mtime_ms bigint, after string, until string"
 
@@ -62,7 +62,7 @@ def list_roots(
     entries = map_partitions(spark.range(len(stores), numPartitions=len(stores)), start, _ENTRY)
     passes = []
     while True:
-        entries, left = checkpoint_measuring(
+        entries, left = scratch_table_measuring(
             entries, names=f"count_if(kind = '{NAME}')", trees=f"count_if(kind IN ('{DIRECTORY}', '{RANGE}'))"
         )
         passes.append(entries)

@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spark_filesets.session import session_settings
 from spark_filesets.sources.snapshots import Location
 from spark_filesets.sources.tables import SCHEMAS
 from spark_filesets.streaming.upserts import UpsertTable
 
+# State outgrows the heap when nothing is ever too late, so it lives in RocksDB unless the session says otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(spark: SparkSession, path: Location, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the schema of one of the input tables."""
@@ -32,21 +41,29 @@ class StreamJob:
     """A job that keeps everything in ``job_dir``, and continues from there when it is started again.
 
     Without an ``interval``, such as ``"1 minute"``, it works through what has arrived and then stops.
+    ``partitions`` replaces the session's shuffle partitions; Spark fixes it at a job's first start.
     """
 
-    def __init__(self, spark: SparkSession, job_dir: Location, *, interval: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, job_dir: Location, *, interval: str | None = None, partitions: int | None = None
+    ) -> None:
         self._spark = spark
         self._job_dir = job_dir
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._settings = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+        if partitions:
+            self._settings["spark.sql.shuffle.partitions"] = str(partitions)
 
     def _table(self, name: str, schema: str, key: Sequence[str]) -> UpsertTable:
         return UpsertTable(self._spark, f"{self._job_dir}/{name}", schema, key)
 
     def _start(self, rows: DataFrame, handle_batch: Callable[[DataFrame, int], object]) -> StreamingQuery:
-        return (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self._job_dir}/progress")
-            .trigger(**self._trigger)
-            .foreachBatch(handle_batch)
-            .start()
-        )
+        # A stream takes its own copy of the session's settings when it starts.
+        with session_settings(self._spark, self._settings):
+            return (
+                rows.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self._job_dir}/progress")
+                .trigger(**self._trigger)
+                .foreachBatch(handle_batch)
+                .start()
+            )

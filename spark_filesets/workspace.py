@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,25 +43,32 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def measuring(df: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
-    """Attach SQL aggregates that the next action on the returned rows computes in passing."""
-    observation = Observation()
-    return df.observe(observation, *(F.expr(sql).alias(name) for name, sql in metrics.items())), observation
-
-
-def checkpoint_measuring(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``df`` and compute SQL aggregates over it, without a second scan."""
-    observed, observation = measuring(df, **metrics)
-    return checkpoint(observed), observation.get
-
-
 def scratch_table(df: DataFrame) -> DataFrame:
     """Write ``df`` to the workspace as Parquet and return a read of it.
 
-    Loops use this instead of :func:`checkpoint`. A checkpoint inherits the size estimate of its plan,
-    which self-joins inflate on every pass, while a table starts again from its true size.
+    A table has its true size, while a checkpoint inherits the estimate of its plan. Use this where that
+    estimate is far off: too low for rows that tasks find in storage, which Spark would then broadcast,
+    or ever higher in a loop of self-joins.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, "table")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpoint_measuring(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """A :func:`checkpoint`, and SQL aggregates over its rows that need no second scan."""
+    return _measuring(checkpoint, df, metrics)
+
+
+def scratch_table_measuring(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """A :func:`scratch_table`, and SQL aggregates over its rows that need no second scan."""
+    return _measuring(scratch_table, df, metrics)
+
+
+def _measuring(
+    store: Callable[[DataFrame], DataFrame], df: DataFrame, metrics: dict[str, str]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    stored = store(df.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in metrics.items())))
+    return stored, observation.get

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from spark_filesets import build_session, staging_root
+from spark_filesets.session import session_settings
 from tests import awkward_tables
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -11,8 +11,9 @@ from spark_filesets.functions.ordered import running, with_next
 from spark_filesets.functions.skew import salted_join, with_group_totals
 from spark_filesets.operators import selection
 from spark_filesets.operators.selection import Selection
+from spark_filesets.session import session_settings
 from spark_filesets.sources.tables import read_table
-from tests.support import as_dict, assert_same_rows, frame, session_settings
+from tests.support import as_dict, assert_same_rows, frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 

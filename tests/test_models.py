@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spark_filesets.functions.times import HOUR_MS
+from spark_filesets.functions.times import HOUR_MS, epoch_ms
 from spark_filesets.models import queries, rewrites
 from spark_filesets.models.anomalies import unusual_hours
 from spark_filesets.sources.tables import read_table
@@ -21,7 +21,8 @@ def area_under_curve(rows, outcome):
 
 def test_held_out_durations_are_far_closer_than_the_median(spark, sample_tables):
     data_dir = sample_tables / "sf0.1"
-    sql = f"SELECT median(duration_ms) FROM transfer_log WHERE status = 'done' AND started_ms < {queries.HELD_OUT_FROM_MS}"
+    split_ms = epoch_ms(queries.HELD_OUT_FROM)
+    sql = f"SELECT median(duration_ms) FROM transfer_log WHERE status = 'done' AND started_ms < {split_ms}"
     [(median_ms,)] = run_sql(sql, data_dir)[1]
     scored = queries.transfer_time_model(spark, str(data_dir)).where("actual_ms >= 0").toPandas()
 
@@ -45,9 +46,9 @@ def test_objects_that_change_rank_above_stable_ones_without_a_look_at_the_latest
     assert rewrites.backtest(history.where("listed_on > DATE '2024-06-20'"), tmp_path / "short").isEmpty()
 
 
-def test_a_model_without_history_still_predicts(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(queries, "HELD_OUT_FROM_MS", 0)
-    predictions = as_dict(queries.transfer_time_model(spark, str(awkward_dir)), "entry_id", "predicted_ms")
+def test_a_model_without_history_still_predicts(spark, awkward_dir):
+    scored = queries.transfer_time_model(spark, str(awkward_dir), held_out_from="1970-01-01")
+    predictions = as_dict(scored, "entry_id", "predicted_ms")
     assert predictions and all(0 <= predicted_ms < 10 for predicted_ms in predictions.values())
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spark_filesets.functions.times import HOUR_MS, MINUTE_MS
+from spark_filesets.session import session_settings
 from spark_filesets.sources.tables import MANIFEST, SCHEMAS
 from spark_filesets.streaming.job import StreamJob, read_arrivals
 from spark_filesets.streaming.manifests import LiveManifest, PrefixUsage
@@ -11,7 +12,7 @@ from spark_filesets.streaming.rates import ChangeRates, FailureRates
 from spark_filesets.streaming.replication import OverdueCopies, SettledChanges
 from spark_filesets.streaming.uploads import UploadWriter
 from spark_filesets.streaming.upserts import UpsertTable
-from tests.support import as_dict, assert_same_rows, frame, read_tree, session_settings, write_tree
+from tests.support import as_dict, assert_same_rows, frame, read_tree, write_tree
 
 
 def event(event_id, key, op, event_ms, size=None):
