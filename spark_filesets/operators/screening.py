@@ -19,6 +19,7 @@ from spark_filesets.functions import keys
 from spark_filesets.operators.report import DONE, report_folder
 from spark_filesets.operators.transfer import cp, mv, put, rm
 from spark_filesets.operators.validation import conflicts, request_problems
+from spark_filesets.plans.moves import unambiguous_moves
 from spark_filesets.sources.listing import ls
 from spark_filesets.sources.snapshots import Location, save_table
 from spark_filesets.sources.stores import Root, open_store
@@ -60,6 +61,12 @@ def mv_requests(
     return _verdicts("request_id", report, rejected=rejected)
 
 
+def simultaneous_moves(requests: DataFrame) -> DataFrame:
+    """The ``move`` rows that ``mv_at_once`` accepts: unambiguous, and with no destination inside another."""
+    moves = checkpoint(unambiguous_moves(requests))
+    return moves.join(conflicts(moves.selectExpr("*", "string(NULL) AS source_claim"), "key"), "key", "left_anti")
+
+
 def rm_requests(
     requests: DataFrame,
     root: Root,

@@ -47,21 +47,23 @@ def colliding_keys(manifest: DataFrame) -> DataFrame:
     ).select("key", "folded", "n_keys", "keeper")
 
 
-def order_chains(requests: DataFrame) -> DataFrame:
-    """Order the ``move`` requests into waves, each safe to run in parallel after the ones before it.
+def unambiguous_moves(requests: DataFrame) -> DataFrame:
+    """The distinct, valid ``key, dst_key`` of the ``move`` requests that share neither with another."""
+    valid = requests.where("op = 'move'").where(keys.is_valid() & keys.is_valid("dst_key"))
+    pairs = valid.select("key", "dst_key").distinct()
+    return _sole(pairs, "key", "dst_key").join(_sole(pairs, "dst_key", "key"), ["key", "dst_key"])
+
+
+def order_chains(moves: DataFrame) -> DataFrame:
+    """Order :func:`unambiguous_moves` into waves, each safe to run in parallel after the ones before it.
 
     A move waits for the move that vacates its destination. Moves in a cycle, such as a swap, get no wave.
-    Invalid moves and moves that share a source or destination are left out. ``group_key`` and
-    ``group_size`` describe the chain or cycle that a move belongs to.
+    ``group_key`` and ``group_size`` describe the chain or cycle that a move belongs to.
     """
-    pairs = (
-        requests.where("op = 'move'").where(keys.is_valid() & keys.is_valid("dst_key")).select("key", "dst_key").distinct()
-    )
-    moves = checkpoint(_sole(pairs, "key", "dst_key").join(_sole(pairs, "dst_key", "key"), ["key", "dst_key"]))
-    links = moves.join(moves.selectExpr("key AS next"), F.expr("dst_key = next"), "left").selectExpr("key AS node", "next")
-    chains = with_group_totals(
-        follow_chains(links), ["last"], spread_by=["node"], group_key="min(node)", group_size="count(*)"
-    )
+    moves = checkpoint(moves)
+    links = moves.join(moves.selectExpr("key AS next"), F.expr("dst_key = next"), "left")
+    followed = follow_chains(links.selectExpr("key AS node", "next"))
+    chains = with_group_totals(followed, ["last"], spread_by=["node"], group_key="min(node)", group_size="count(*)")
     return moves.join(chains.selectExpr("node AS key", "in_cycle", "hops AS wave", "group_key", "group_size"), "key")
 
 

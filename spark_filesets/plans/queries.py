@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_filesets.functions.times import epoch_ms
-from spark_filesets.plans import delta, lifecycle, moves, sync, sync_review, workload
+from spark_filesets.plans import delta, lifecycle, moves, sync, sync_review, two_way, workload
+from spark_filesets.sources.change_feed import apply_changes
 from spark_filesets.sources.snapshots import save_table
 from spark_filesets.sources.tables import read_manifests, read_table
 from spark_filesets.workspace import checkpoint
@@ -26,6 +27,16 @@ def sync_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.detect_renames(*read_manifests(spark, data_dir))
 
 
+def sync_two_way_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reconcile the source, as its notifications have changed it, with a replica that was edited as well.
+
+    The source's saved listing is taken as the state in which both were last equal.
+    """
+    base, dst = read_manifests(spark, data_dir)
+    src = apply_changes(base, read_table(spark, data_dir, "change_feed"))
+    return save_table(two_way.two_way_plan(base, src, dst), out_dir)
+
+
 def sync_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find paths that are a file on one side and a directory on the other."""
     return sync_review.blockers(*read_manifests(spark, data_dir))
@@ -90,4 +101,4 @@ def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mv_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the requested renames into safe waves, and expose swaps and cycles."""
-    return moves.order_chains(read_table(spark, data_dir, "change_requests"))
+    return moves.order_chains(moves.unambiguous_moves(read_table(spark, data_dir, "change_requests")))
