@@ -17,8 +17,26 @@ from spark_filesets import FilesetError, build_session, checksum, cp, get, load_
 from spark_filesets.operators.report import FAILED
 from spark_filesets.operators.selection import Selection, match
 from spark_filesets.plans.sync import MODES
+from spark_filesets.sources.tables import read_table
+from spark_filesets.streaming.job import read_arrivals
+from spark_filesets.streaming.manifests import LiveManifest, PrefixUsage
+from spark_filesets.streaming.rates import ChangeRates, FailureRates
+from spark_filesets.streaming.replication import OverdueCopies, SettledChanges
+from spark_filesets.streaming.uploads import UploadWriter
 
 _JOB_PACKAGES = ("sources", "operators", "plans", "reports", "history", "models")
+_OPTION_PARSING = {bool: {"action": argparse.BooleanOptionalAction}, tuple: {"nargs": "+"}}
+
+# Each streaming job, the tables that it follows, and those that it reads once.
+_STREAMS = {
+    "live_manifest": (LiveManifest, ["change_feed"], []),
+    "prefix_usage": (PrefixUsage, ["change_feed"], ["src_manifest"]),
+    "change_rates": (ChangeRates, ["change_feed"], []),
+    "settled_changes": (SettledChanges, ["change_feed"], []),
+    "failure_rates": (FailureRates, ["transfer_log"], ["transfer_runs"]),
+    "overdue_copies": (OverdueCopies, ["change_feed", "transfer_log"], []),
+    "uploads": (UploadWriter, ["uploads"], []),
+}
 
 EXIT_OK, EXIT_SOME_FAILED, EXIT_REFUSED = 0, 1, 2
 
@@ -77,16 +95,26 @@ def _plan_rm(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
     """Copy what differs from a source to its replica."""
-    scope = {"include": args.include, "exclude": args.exclude}
-    return _summarise(sync(spark, args.root, args.dst, compare=args.compare, delete=args.delete, **scope, **_reporting(args)))
+    options = {name: getattr(args, name) for name in ("compare", "delete", "include", "exclude")}
+    return _summarise(sync(spark, args.root, args.dst, **options, **_reporting(args)))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made job over a folder of input tables."""
-    job = ready_made_jobs()[args.job]
-    if "out_dir" in inspect.signature(job).parameters:
-        return _deliver(job(spark, args.data_dir, args.out), None)
-    return _deliver(job(spark, args.data_dir), args.out)
+    options = {name: getattr(args, name) for name in args.job.__kwdefaults__ or ()}
+    if "out_dir" in inspect.signature(args.job).parameters:
+        return _deliver(args.job(spark, args.data_dir, args.out, **options), None)
+    return _deliver(args.job(spark, args.data_dir, **options), args.out)
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a streaming job over the files that arrive in the folders of the input tables."""
+    job_class, streamed, static = _STREAMS[args.stream]
+    inputs = [read_arrivals(spark, f"{args.data_dir}/{table}.parquet", table) for table in streamed]
+    inputs += [read_table(spark, args.data_dir, table) for table in static]
+    inputs += [args.root] if job_class is UploadWriter else []
+    job_class(spark, args.job_dir, interval=args.interval).start(*inputs).awaitTermination()
+    return EXIT_OK
 
 
 def _selected(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -155,7 +183,29 @@ def _parser() -> argparse.ArgumentParser:
     syncing.add_argument("dst")
     syncing.add_argument("--compare", choices=MODES, default="mtime")
     syncing.add_argument("--delete", action="store_true", help="with --dry-run, also plan the deletes of a mirror")
-    running = add("run", _run, saving)
-    running.add_argument("job", choices=sorted(ready_made_jobs()), metavar="JOB", help="one of: %(choices)s")
-    running.add_argument("data_dir")
+    _add_jobs(add("run", _run), saving)
+    _add_streams(add("follow", _follow))
     return parser
+
+
+def _add_jobs(parser: argparse.ArgumentParser, saving: argparse.ArgumentParser) -> None:
+    """One subcommand per job, with an option for each of its keyword arguments."""
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in ready_made_jobs().items():
+        added = jobs.add_parser(name, parents=[saving], help=job.__doc__.splitlines()[0], description=job.__doc__)
+        added.add_argument("data_dir")
+        added.set_defaults(job=job)
+        for option, default in (job.__kwdefaults__ or {}).items():
+            parsing = _OPTION_PARSING.get(type(default), {"type": type(default)})
+            added.add_argument(f"--{option.replace('_', '-')}", default=default, help="default: %(default)s", **parsing)
+
+
+def _add_streams(parser: argparse.ArgumentParser) -> None:
+    streams = parser.add_subparsers(required=True, dest="stream", metavar="JOB")
+    for name, (job_class, _, _) in _STREAMS.items():
+        added = streams.add_parser(name, help=job_class.__doc__.splitlines()[0], description=job_class.__doc__)
+        added.add_argument("data_dir")
+        added.add_argument("job_dir", help="where the job keeps its progress and its tables")
+        added.add_argument("--interval", help="such as '1 minute'; without it the job catches up and stops")
+        if job_class is UploadWriter:
+            added.add_argument("root")

@@ -34,7 +34,10 @@ def busiest_keys(feed: DataFrame, share: float) -> DataFrame:
             yield pa.record_batch({"key": [None], "n": [len(batch)]}, schema=counted.schema)
 
     lower_bounds, measured = checkpoint_measuring(
-        feed.select("key").mapInArrow(frequent_in_batch, "key string, n bigint").groupBy("key").agg(F.sum("n").alias("n")),
+        feed.select("key")
+        .mapInArrow(frequent_in_batch, "key string, n bigint")
+        .groupBy("key")
+        .agg(F.sum("n").alias("n")),
         n_rows="coalesce(sum(if(key IS NULL, n, 0)), 0)",
     )
     needed = share * measured["n_rows"]

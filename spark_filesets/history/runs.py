@@ -102,7 +102,8 @@ def load(log: DataFrame) -> DataFrame:
         log.where("duration_ms > 0")
         .selectExpr("entry_id", "run_id", "started_ms", "duration_ms", "if(status = 'done', bytes, NULL) AS bytes")
         .distinct()
-        .selectExpr("run_id", "stack(2, started_ms, 1, bytes, started_ms + duration_ms, -1, 0L) AS (at_ms, step, moved)")
+        .withColumn("ended_ms", F.expr("started_ms + duration_ms"))
+        .selectExpr("run_id", "stack(2, started_ms, 1, bytes, ended_ms, -1, 0L) AS (at_ms, step, moved)")
         .groupBy("run_id", "at_ms")
         .agg(F.sum("step").alias("step"), F.sum("moved").alias("moved"))
     )

@@ -38,7 +38,7 @@ def fit(examples: DataFrame, family: Literal["gaussian", "binomial"], model_path
     Two weak examples, labelled 0 and 1, keep the fit defined when there is no history or only one outcome.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("array('prior')", "double(id)", "0.01D")
-    combined = examples.groupBy("traits").agg(F.expr("avg(double(label)) AS label"), F.expr("double(count(*)) AS weight"))
+    combined = examples.groupBy("traits").agg(F.expr("avg(double(label)) AS label"), F.expr("sum(1D) AS weight"))
     training, measured = checkpoint_measuring(combined.union(prior), n_rows="sum(weight)")
     learner = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=_SHRINKAGE / measured["n_rows"], maxIter=_MAX_ITERATIONS, tol=1e-2

@@ -153,14 +153,20 @@ def put_rows(
         judged.where("problem IS NOT NULL").select(id_column, "key", "problem"), f"{folder}/quarantine"
     )
     report = put(
-        judged.where("problem IS NULL"), root, overwrite=overwrite, dry_run=dry_run, report_dir=folder, carry=[id_column]
+        judged.where("problem IS NULL"),
+        root,
+        overwrite=overwrite,
+        dry_run=dry_run,
+        report_dir=folder,
+        carry=[id_column],
     )
     return _verdicts(id_column, report, rejected=rejected)
 
 
 def _screen_requests(requests: DataFrame, op: str, folder: str) -> tuple[DataFrame, DataFrame]:
     chosen = requests.where(f"op = '{op}'")
-    problems = request_problems(chosen).groupBy("request_id").agg(F.expr("sort_array(collect_set(problem)) AS problems"))
+    in_order = F.expr("sort_array(collect_set(problem)) AS problems")
+    problems = request_problems(chosen).groupBy("request_id").agg(in_order)
     rejected = save_table(chosen.join(problems, "request_id"), f"{folder}/quarantine")
     return chosen.join(rejected, "request_id", "left_anti"), rejected
 

@@ -33,14 +33,14 @@ def thin_out(manifest: DataFrame, recent_since_ms: int, n_latest: int) -> DataFr
     Only the newest few of each directory and month can be among the latter two. Spark applies that limit
     before the shuffle, so a crowded directory is never ranked in full.
     """
-    newest_first = (F.desc("mtime_ms"), "key")
+    newest_first = Window.orderBy(F.desc("mtime_ms"), "key")
     dated = manifest.select(
         "key", "mtime_ms", keys.directory().alias("directory"), F.trunc(times.utc_date("mtime_ms"), "MM").alias("month")
     )
     ranked = (
-        dated.withColumn("in_month", F.row_number().over(Window.partitionBy("directory", "month").orderBy(*newest_first)))
+        dated.withColumn("in_month", F.row_number().over(newest_first.partitionBy("directory", "month")))
         .where(f"in_month <= {max(n_latest, 1)}")
-        .withColumn("in_directory", F.row_number().over(Window.partitionBy("directory").orderBy(*newest_first)))
+        .withColumn("in_directory", F.row_number().over(newest_first.partitionBy("directory")))
         .select("key", "in_month", "in_directory")
     )
     reason = f"""CASE WHEN mtime_ms >= {recent_since_ms} THEN 'recent' WHEN in_directory <= {n_latest} THEN 'latest'

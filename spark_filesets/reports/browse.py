@@ -33,7 +33,7 @@ def disk_usage(manifest: DataFrame) -> DataFrame:
     # Grouping first by the child that a row lies in lets the last step count children without a join.
     per_child = (
         own.withColumn("path", F.array_prepend(keys.ancestors("holder"), ""))
-        .selectExpr("n", "size", "mtime_ms", "inline(arrays_zip(path, slice(path, 2, size(path)))) AS (directory, child)")
+        .selectExpr("*", "inline(arrays_zip(path, slice(path, 2, size(path)))) AS (directory, child)")
         .groupBy("directory", "child")
         .agg(F.sum("n").alias("n"), F.sum("size").alias("size"), F.max("mtime_ms").alias("mtime_ms"))
     )

@@ -133,7 +133,9 @@ def similar_pairs(manifest: DataFrame, threshold: float) -> DataFrame:
     ranked = numbered(shared, ["directory"], [F.desc("holders"), "sha256"], "rest").select(
         "sha256", "directory", "n", "rest"
     )
-    as_smaller = ranked.where(f"rest * {part + whole} >= {2 * part} * n").toDF("sha256", "small", "n_small", "rest_small")
+    as_smaller = ranked.where(f"rest * {part + whole} >= {2 * part} * n").toDF(
+        "sha256", "small", "n_small", "rest_small"
+    )
     as_larger = ranked.where(f"rest * {whole} >= {part} * n").toDF("sha256", "large", "n_large", "rest_large")
     enough = f"* {part + whole} >= {part} * (n_small + n_large)"
     candidates = (

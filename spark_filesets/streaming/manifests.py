@@ -70,7 +70,8 @@ class PrefixUsage(StreamJob):
             prefix, *(F.expr(f"state.{name} - coalesce(replaced.{name}, 0)") for name in ("n_objects", "n_bytes"))
         )
         totals = self._totals
-        earlier = totals.read(batch_id) if totals.exists(batch_id) else listed.select(prefix, "state.n_objects", "state.n_bytes")
+        at_first = listed.select(prefix, "state.n_objects", "state.n_bytes")
+        earlier = totals.read(batch_id) if totals.exists(batch_id) else at_first
         summed = (
             earlier.union(differences)
             .groupBy("prefix")

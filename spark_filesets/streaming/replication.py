@@ -113,7 +113,8 @@ class OverdueCopies(StreamJob):
         cover = (
             self._copies.read(only=writes.select("key"))
             .withColumn("own", floor_to("first_ms", deadline_ms))
-            .selectExpr("key", f"stack(2, own, last_ms, NULL, own - {deadline_ms}, NULL, first_ms) AS (stretch, here, next)")
+            .withColumn("before", F.expr(f"own - {deadline_ms}"))
+            .selectExpr("key", "stack(2, own, last_ms, NULL, before, NULL, first_ms) AS (stretch, here, next)")
             .groupBy("key", "stretch")
             .agg(F.max("here").alias("last_here"), F.min("next").alias("first_next"))
         )

@@ -38,7 +38,8 @@ class UploadWriter(StreamJob):
         report_folder(self._spark, self._job_dir, store)
         ship_package(self._spark)
         sound_key = keys.is_valid() & keys.fits_filesystem()
-        judged = uploads.withColumn("problem", F.when(~sound_key, "invalid_key").when(F.isnull("content"), "null_content"))
+        problem = F.when(~sound_key, "invalid_key").when(F.isnull("content"), "null_content")
+        judged = uploads.withColumn("problem", problem)
         return self._start(judged, lambda batch, batch_id: self._write(batch, batch_id, store))
 
     def quarantined(self) -> DataFrame:
@@ -72,7 +73,9 @@ class UploadWriter(StreamJob):
             .repartition(task_count(self._spark, measured["cost"]), "key")
         )
         written = checkpoint(
-            with_results(loaded, write, ["key", "content", "mtime_ms"], "blocked boolean", store.threads, drop=["content"])
+            with_results(
+                loaded, write, ["key", "content", "mtime_ms"], "blocked boolean", store.threads, drop=["content"]
+            )
         )
         refused = batch.where("problem IS NOT NULL").select("upload_id", "key", "problem").distinct()
         blocked = written.where("blocked").selectExpr("upload_id", "key", "'blocked' AS problem")

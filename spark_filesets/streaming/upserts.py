@@ -67,4 +67,5 @@ class UpsertTable:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [column for column in rows.columns if column not in self._key]
-        return rows.groupBy(*self._key).agg(F.max_by(F.struct(*values), "_batch").alias("row")).select(*self._key, "row.*")
+        latest = rows.groupBy(*self._key).agg(F.max_by(F.struct(*values), "_batch").alias("row"))
+        return latest.select(*self._key, "row.*")

@@ -28,7 +28,7 @@ _TYPES = {
     "date": pa.date32(),
     "array<string>": pa.list_(pa.string()),
 }
-_DIRECTORIES = ["logs", "logs2", "Logs", "home", "debug", "_temporary", "archive", "a b", "a-b", "é", "x\n", "*", "～", "📁"]
+_DIRECTORIES = "logs/logs2/Logs/home/debug/_temporary/archive/a b/a-b/é/x\n/*/～/📁".split("/")
 _NAMES = [
     "_SUCCESS",
     "part-00000",
@@ -129,7 +129,8 @@ def _content(rng: random.Random) -> tuple[bytes, int]:
 def _listed(rng: random.Random, n: int) -> tuple:
     content = _hot(rng, range(n))
     size = [1000, 0, 1, 1023, 1024, 100_000_000, 6 << 30][content % 7]
-    return size, _hot(rng, [NOW - 200 * DAY_MS, *_TIMES, NOW - rng.randrange(900 * DAY_MS)]), _maybe(rng, _digest(content))
+    mtime_ms = _hot(rng, [NOW - 200 * DAY_MS, *_TIMES, NOW - rng.randrange(900 * DAY_MS)])
+    return size, mtime_ms, _maybe(rng, _digest(content))
 
 
 def _related_directories(rng: random.Random, n: int) -> list[tuple]:
@@ -158,7 +159,8 @@ def _uploads(rng: random.Random, keys: list[str]) -> list[tuple]:
 
 def _documents(rng: random.Random, n: int) -> list[tuple]:
     segments = ["en", "de", "En ", "", ".", "..", "a/b", "nul\0", "é" * 128, None]
-    return [(number, _hot(rng, ["Grüße\r\n", "", None]), _hot(rng, segments), _hot(rng, segments)) for number in range(n)]
+    texts = ["Grüße\r\n", "", None]
+    return [(number, _hot(rng, texts), _hot(rng, segments), _hot(rng, segments)) for number in range(n)]
 
 
 def _requests(rng: random.Random, keys: list[str]) -> list[tuple]:

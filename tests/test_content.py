@@ -65,7 +65,8 @@ def test_a_backup_stores_each_content_once_and_restores_bytes_and_times(spark, t
     second = write_tree(tmp_path / "second", {"known": b"plain", "novel": b"never seen"})
     store, catalog_dir = tmp_path / "store", tmp_path / "catalog"
     backup.back_up(spark, first, store, catalog_dir, "../first tree")
-    assert statuses(backup.back_up(spark, second, store, catalog_dir, "second")) == {"known": "skipped", "novel": "done"}
+    stored = backup.back_up(spark, second, store, catalog_dir, "second")
+    assert statuses(stored) == {"known": "skipped", "novel": "done"}
     contents = {*AWKWARD_FILES.values(), b"never seen"}
     assert read_tree(store) == {f"{sha256(content)[:2]}/{sha256(content)}": content for content in contents}
 

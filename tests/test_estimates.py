@@ -31,7 +31,9 @@ def test_quantiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir):
 
 def test_distinct_counts_are_within_three_percent(spark, data_dir):
     sql = f"""
-        SELECT prefix, count(sha256), count(DISTINCT sha256) FILTER (in_src), count(DISTINCT sha256) FILTER (NOT in_src),
+        SELECT prefix, count(sha256),
+               count(DISTINCT sha256) FILTER (in_src),
+               count(DISTINCT sha256) FILTER (NOT in_src),
                count(DISTINCT sha256)
         FROM (SELECT {PREFIX_AND_TOTAL}, *
               FROM (SELECT *, true AS in_src FROM src_manifest UNION ALL SELECT *, false FROM dst_manifest))

@@ -39,7 +39,8 @@ def glob_matches(glob, key):
 def test_globs_agree_with_their_definition(spark):
     rng = random.Random(3)
     pieces = ["*", "**", "**/", "?", "/", "a", ".", "\n", "📁"]
-    globs = ["[a]", "\\E", "'", "**/*", "**/**", *("".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(80))]
+    globs = ["[a]", "\\E", "'", "**/*", "**/**"]
+    globs += ["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(80)]
     names = [*globs[:3], *("".join(name) for n in range(1, 5) for name in itertools.product("a/.\n📁", repeat=n))]
     hits = frame(spark, [(name,) for name in names], "key string").selectExpr(
         "key", f"array({', '.join(Selection(include=[glob]).sql() for glob in globs)}) AS hits"
@@ -76,7 +77,7 @@ def test_the_parts_of_a_key(spark):
 
 
 def test_running_totals_equal_a_window_but_split_the_large_group(spark):
-    rows = spark.range(4000).selectExpr("id", "if(id % 10 < 8, 50, id % 97) AS g", "if(id % 7 = 0, NULL, hash(id)) AS v")
+    rows = spark.range(4000).selectExpr("id", "if(id % 10 < 8, 50, id % 97) g", "if(id % 7 = 0, NULL, hash(id)) v")
     scanned = running(rows, ["g"], [F.desc("id")], total=("sum", "v"), low=("min", "v"), high=("max", "v"))
     windowed = (f"{function}(v) OVER (PARTITION BY g ORDER BY id DESC)" for function in ("sum", "min", "max"))
     assert_same_rows(scanned.collect(), rows.selectExpr("*", *windowed).collect())
@@ -84,7 +85,9 @@ def test_running_totals_equal_a_window_but_split_the_large_group(spark):
     assert running(rows.limit(0), [], ["id"], total=("sum", "v")).collect() == []
 
 
-@pytest.mark.parametrize("strictly_later, expected", [(False, {1: 5, 5: 5, 6: 9, 10: None}), (True, {1: 5, 5: 9, 6: 9, 10: None})])
+@pytest.mark.parametrize(
+    "strictly_later, expected", [(False, {1: 5, 5: 5, 6: 9, 10: None}), (True, {1: 5, 5: 9, 6: 9, 10: None})]
+)
 def test_the_next_target_at_or_after_each_row(spark, strictly_later, expected):
     rows = frame(spark, [("a", at) for at in expected], "key string, at int")
     targets = frame(spark, [("a", 5), ("a", 9), ("b", 11)], "key string, at int")

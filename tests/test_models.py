@@ -36,7 +36,7 @@ def test_held_out_failures_rank_above_successes(spark, sample_tables):
     assert area_under_curve(queries.transfer_failure_model(spark, str(sample_tables / "sf0.1")), "failed") >= 0.7
 
 
-def test_objects_that_change_rank_above_stable_ones_without_a_look_at_the_latest_listing(spark, sample_tables, tmp_path):
+def test_changing_objects_rank_first_without_a_look_at_the_latest_listing(spark, sample_tables, tmp_path):
     history = read_table(spark, str(sample_tables / "sf0.1"), "listing_history")
     honest = rewrites.backtest(history, tmp_path / "honest")
     assert area_under_curve(honest, "changed") >= 0.8
@@ -59,7 +59,8 @@ def test_only_mass_changes_to_existing_objects_are_unusual(spark):
     events += [(f"quiet/{number}", "delete", 30) for number in range(60)]
     events += [(f"busy/{number}", "put", 40) for number in range(400)]
     events += [(f"quiet/new-{number}", "put", 50) for number in range(400)] + [("quiet/1", "put", 60)] * 400
-    feed = frame(spark, [(key, op, hour * HOUR_MS) for key, op, hour in events], "key string, op string, event_ms bigint")
+    timed = [(key, op, hour * HOUR_MS) for key, op, hour in events]
+    feed = frame(spark, timed, "key string, op string, event_ms bigint")
     flagged = unusual_hours(feed, frame(spark, manifest, "key string")).where("unusual")
     assert as_dict(flagged, "hour_ms", "prefix", "kind") == {
         30 * HOUR_MS: ("quiet/", "delete"),

@@ -47,7 +47,8 @@ def test_a_selection_reaches_the_parquet_scan(plan_of):
 
 
 def test_only_the_needed_columns_are_read(plan_of):
-    assert set(re.findall("ReadSchema: (.*)", plan_of("sync_plan_totals"))) == {"struct<key:string,size:bigint,sha256:string>"}
+    schemas = set(re.findall("ReadSchema: (.*)", plan_of("sync_plan_totals")))
+    assert schemas == {"struct<key:string,size:bigint,sha256:string>"}
 
 
 def test_the_largest_objects_are_chosen_before_the_shuffle(plan_of):

@@ -23,7 +23,8 @@ def matching_lines(content, text):
 def test_ranges_cover_objects_of_any_size_without_gap_or_overlap(spark):
     sizes = [0, 1, 10, 11, 81_925]
     ranges = byte_ranges(frame(spark, [(size,) for size in sizes], "size bigint"), 10)
-    expected = [(size, start // 10 + 1, start, min(10, size - start)) for size in sizes for start in range(0, size or 1, 10)]
+    starts = [(size, start) for size in sizes for start in range(0, size or 1, 10)]
+    expected = [(size, start // 10 + 1, start, min(10, size - start)) for size, start in starts]
     assert sorted(map(tuple, ranges.collect())) == expected
 
 

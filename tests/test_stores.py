@@ -91,7 +91,11 @@ def bucket_of(client, **options):
 
 @pytest.fixture(params=["mounted", "arrow", "bucket"])
 def store(request, tmp_path):
-    kinds = {"mounted": MountedStore(tmp_path), "arrow": ArrowStore(tmp_path.as_uri()), "bucket": bucket_of(MemoryClient())}
+    kinds = {
+        "mounted": MountedStore(tmp_path),
+        "arrow": ArrowStore(tmp_path.as_uri()),
+        "bucket": bucket_of(MemoryClient()),
+    }
     return kinds[request.param].make_staging_root()
 
 
@@ -162,7 +166,8 @@ def test_the_scheme_chooses_the_store(tmp_path):
     assert open_store(f"file://{tmp_path}/p%20q").uri == f"{tmp_path}/p%20q"
     assert isinstance(open_store("hdfs://namenode.example/data"), ArrowStore)
     assert open_store("s3a://bucket/a/b/").uri == "s3://bucket/a/b"
-    assert open_store("s3://bucket/a").holds("s3://bucket/a/b") and not open_store("s3://bucket/a").holds("s3://bucket/ab")
+    assert open_store("s3://bucket/a").holds("s3://bucket/a/b")
+    assert not open_store("s3://bucket/a").holds("s3://bucket/ab")
 
 
 def test_throttling_that_does_not_end_becomes_a_storage_error():

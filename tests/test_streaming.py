@@ -75,7 +75,7 @@ def test_usage_follows_overwrites_and_deletes_from_a_listing(spark, tmp_path, re
     job = PrefixUsage(spark, tmp_path / "job")
     listed = frame(spark, [("p/a", 10, 50, None), ("p/b", 20, 50, None), ("gone/a", 1, 50, None)], MANIFEST)
     first = [event(1, "p/a", "put", 70, size=11), event(2, "p/b", "delete", 50), event(3, "top", "put", 1)]
-    second = [event(4, "p/a", "delete", 60), event(5, "gone/a", "delete", 51), event(6, "top", "put", 2, size=7), *first]
+    second = [event(4, "p/a", "delete", 60), event(5, "gone/a", "delete", 51), event(6, "top", "put", 2, 7), *first]
     replay(lambda feed: job.start(feed, listed), change_feed=[first, second])
     assert_same_rows(job.result().collect(), [("p/", 2, 31), ("", 1, 7)])
 
@@ -132,7 +132,8 @@ def test_each_key_ends_with_its_newest_upload_and_directories_win(spark, staging
     job = UploadWriter(spark, tmp_path / "job")
     write_tree(staging, {"foreign/x": b""})
     first = [(5, "a", b"new"), (1, "b", b"old"), (2, "c", b"file"), (3, "d/e", b""), (4, "../out", b"")]
-    second = [(0, "a", b"late"), (6, "b", b"new"), (7, "c/x/y", b"1"), (8, "d", b""), (9, "b", None), (10, "foreign", b"")]
+    second = [(0, "a", b"late"), (6, "b", b"new"), (7, "c/x/y", b"1"), (8, "d", b""), (9, "b", None)]
+    second += [(10, "foreign", b"")]
     uploads = [[(*row, None, 0) for row in batch] for batch in (first, second * 2 + first)]
     replay(lambda stream: job.start(stream, staging), uploads=uploads)
     assert read_tree(staging) == {"a": b"new", "b": b"new", "c/x/y": b"1", "d/e": b"", "foreign/x": b""}

@@ -22,7 +22,8 @@ CASES = {
 
 @pytest.fixture
 def manifests(spark):
-    return [frame(spark, [(key, *case[side]) for key, case in CASES.items() if case[side]], MANIFEST) for side in (0, 1)]
+    sides = ([(key, *case[side]) for key, case in CASES.items() if case[side]] for side in (0, 1))
+    return [frame(spark, rows, MANIFEST) for rows in sides]
 
 
 def test_the_decision_for_every_case_and_mode(manifests):
@@ -56,7 +57,8 @@ def test_a_mirror_hashes_only_equal_sizes_and_leaves_excluded_files_alone(spark,
     src = write_tree(tmp_path / "src", {"same": b"1", "edited": b"2", "grown": b"33", "new": b"", "own/a": b"src"})
     write_tree(staging, {"same": b"1", "edited": b"x", "grown": b"3", "extra": b"", "own/a": b"dst", "own/b": b""})
     watched = recording(staging, "read", lambda key: key, tmp_path / "reads")
-    report = sync(spark, src, watched, compare="checksum", delete=True, exclude=["own/**"], report_dir=tmp_path / "report")
+    options = {"compare": "checksum", "delete": True, "exclude": ["own/**"]}
+    report = sync(spark, src, watched, **options, report_dir=tmp_path / "report")
     assert as_dict(report, "key", "op") == {"edited": "copy", "grown": "copy", "new": "copy", "extra": "delete"}
     assert recorded(tmp_path / "reads") == ["edited", "same"]
     assert read_tree(staging) == read_tree(src) | {"own/a": b"dst", "own/b": b""}
@@ -86,7 +88,8 @@ def test_dangerous_roots_are_refused(spark, staging, tmp_path):
     src = write_tree(tmp_path / "src", {})
     write_tree(staging, {"a": b"1"})
     (tmp_path / "alias").symlink_to(src)
-    for roots in [(src, src), (src, src / "in"), (src, tmp_path), (src, tmp_path / "alias"), (tmp_path / "no", staging)]:
+    overlapping = [(src, dst) for dst in (src, src / "in", tmp_path, tmp_path / "alias")]
+    for roots in [*overlapping, (tmp_path / "missing", staging)]:
         with pytest.raises(RootError):
             sync(spark, *roots)
     with pytest.raises(UnsafeChangeError, match="empty"):
@@ -96,7 +99,8 @@ def test_dangerous_roots_are_refused(spark, staging, tmp_path):
 
 def test_a_killed_copy_never_shows_partial_bytes_and_the_next_sync_sweeps_its_temporary(spark, tmp_path):
     of_another_run = ".filesets-000000000000-0000000000000000.part"
-    src, dst = write_tree(tmp_path / "src", {"d/a": b"1", "b": b"2"}), write_tree(tmp_path / "dst", {of_another_run: b""})
+    src = write_tree(tmp_path / "src", {"d/a": b"1", "b": b"2"})
+    dst = write_tree(tmp_path / "dst", {of_another_run: b""})
     sync(spark, src, dying_once_while_writing(open_store(dst), "d/a", tmp_path))
     (leftover,) = set(read_tree(dst)) - {"d/a", "b", of_another_run}
     assert statuses(sync(spark, src, dst, include=["b"])) == {leftover: "done", of_another_run: "skipped"}

@@ -91,7 +91,8 @@ def test_exported_pages_hold_every_key_in_order(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job, read_one, column", [(plans.transfer_waves, read_wave, "wave"), (history.resume_worklist, read_worklist, "run_id")]
+    "job, read_one, column",
+    [(plans.transfer_waves, read_wave, "wave"), (history.resume_worklist, read_worklist, "run_id")],
 )
 def test_one_part_of_a_work_list_is_read_alone(spark, awkward_dir, tmp_path, capsys, job, read_one, column):
     rows = job(spark, str(awkward_dir), str(tmp_path)).collect()

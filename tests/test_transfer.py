@@ -20,7 +20,8 @@ def test_put_writes_awkward_names_byte_for_byte(spark, tmp_path):
     report = put(frame(spark, AWKWARD_FILES.items(), "key string, content binary"), tmp_path / "new")
     assert read_tree(tmp_path / "new") == AWKWARD_FILES
     assert report.columns == ["key", "dst_key", "op", "status", "bytes", "error"]
-    assert as_dict(report, "key", "status", "bytes") == {key: ("done", len(body)) for key, body in AWKWARD_FILES.items()}
+    expected = {key: ("done", len(content)) for key, content in AWKWARD_FILES.items()}
+    assert as_dict(report, "key", "status", "bytes") == expected
 
 
 def test_put_encodes_text_sets_times_and_overwrites_only_on_request(spark, tmp_path):
@@ -63,7 +64,8 @@ def test_cp_copies_a_tree_once_and_its_report_repeats_nothing(spark, tmp_path):
     report = cp(listing, src, dst, report_dir=tmp_path / "report")
     assert read_tree(dst) == read_tree(src) == AWKWARD_FILES
     (dst / "a.txt").write_bytes(b"edited")
-    assert statuses(report) == statuses(saved_report(spark, tmp_path / "report")) == dict.fromkeys(AWKWARD_FILES, "done")
+    assert statuses(report) == dict.fromkeys(AWKWARD_FILES, "done")
+    assert statuses(saved_report(spark, tmp_path / "report")) == statuses(report)
     assert set(statuses(cp(listing, src, dst)).values()) == {"skipped"}
     assert (dst / "a.txt").read_bytes() == b"edited"
 
@@ -94,7 +96,8 @@ def test_nested_roots_and_a_report_inside_a_root_are_refused(spark, tmp_path):
 def test_mv_renames_and_judges_on_the_tree_before_any_change(spark, tmp_path):
     write_tree(tmp_path, {"a": b"1", "b": b"2", "c": b"3", "taken": b"44"})
     moves = pairs(spark, ("a", "new/a"), ("b", "taken"), ("c", "a/below"), ("gone", "x"))
-    assert statuses(mv(moves, tmp_path, tmp_path, "dst_key")) == {"a": "done", "b": "skipped", "c": "failed", "gone": "failed"}
+    report = mv(moves, tmp_path, tmp_path, "dst_key")
+    assert statuses(report) == {"a": "done", "b": "skipped", "c": "failed", "gone": "failed"}
     assert read_tree(tmp_path) == {"new/a": b"1", "b": b"2", "c": b"3", "taken": b"44"}
     again = mv(pairs(spark, ("a", "new/a"), ("b", "taken")), tmp_path, tmp_path, "dst_key", overwrite=True)
     assert statuses(again) == {"a": "skipped", "b": "done"}
