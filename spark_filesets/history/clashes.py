@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from spark_filesets.functions import keys
 from spark_filesets.functions.ordered import running
-from spark_filesets.functions.skew import with_group_totals
+from spark_filesets.functions.skew import salted_join, with_group_totals
+from spark_filesets.workspace import checkpoint
 
 _NEVER_MS = 2**63 - 1
 
@@ -31,9 +32,10 @@ def clashing_runs(runs: DataFrame) -> DataFrame:
         "started_ms",
         f"coalesce(ended_ms, {_NEVER_MS}) AS ended_ms",
     )
+    scoped = checkpoint(salted_join(writers, _scopes(writers), ["root"], spread_by=["run_id"]))
     # Two runs meet in the scope of the outer of their roots, so one of them must own that scope.
     meetings = running(
-        _in_blocks(_numbered_by_start(writers.join(_scopes(writers), "root"))),
+        _in_blocks(_numbered_by_start(scoped)),
         ["scope", "level", "block"],
         [F.desc("at_ms"), F.desc("asks")],
         n_all=("sum", "if(asks, 0, 1)"),

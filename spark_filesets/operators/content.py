@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_filesets.functions.tasks import map_partitions, spread, with_results
-from spark_filesets.operators.report import DONE, report_folder
+from spark_filesets.operators.report import DONE
 from spark_filesets.sources.listing import ls
+from spark_filesets.sources.roots import folder_outside
 from spark_filesets.sources.snapshots import Location, load_table, save_table, table_exists
 from spark_filesets.sources.stores import Root, open_store
 
@@ -75,7 +76,7 @@ def refresh_checksums(spark: SparkSession, root: Root, manifest_path: Location)
     this call read, which on the first call is all of them. Vanished keys are dropped.
     """
     store = open_store(root)
-    manifest_path = report_folder(spark, manifest_path, store)
+    manifest_path = folder_outside(spark, manifest_path, store)
     listing = ls(spark, store)
     if not table_exists(spark, manifest_path):
         return save_table(checksum(listing, store).withColumn("rehashed", F.lit(True)), manifest_path)

@@ -7,8 +7,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spark_filesets.functions.tasks import map_partitions, spread
-from spark_filesets.operators.ranges import RANGE_BYTES, byte_ranges
+from spark_filesets.functions.tasks import map_partitions
+from spark_filesets.operators.ranges import RANGE_BYTES, spread_ranges
 from spark_filesets.sources.stores import Root, Store, open_store
 from spark_filesets.workspace import scratch_table_measuring
 
@@ -33,7 +33,7 @@ def grep(manifest: DataFrame, root: Root, text: bytes, *, range_bytes: int = RAN
                 elif start + length < size:
                     yield key, part_no, line_in_part, None, None, None
 
-    ranges = spread(byte_ranges(manifest.select("key", "size"), range_bytes), ["key", "part_no"], "n_bytes")
+    ranges = spread_ranges(manifest, range_bytes)
     found, measured = scratch_table_measuring(map_partitions(ranges, search, _FOUND), counts="count_if(line IS NULL)")
     lines = found.where("line IS NOT NULL")
     if measured["counts"]:

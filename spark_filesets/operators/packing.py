@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from spark_filesets.functions import keys
 from spark_filesets.functions.ordered import numbered
 from spark_filesets.functions.tasks import map_partitions, spread
-from spark_filesets.operators.report import report_folder, require_apart
+from spark_filesets.sources.roots import folder_outside, open_pair
 from spark_filesets.sources.snapshots import Location, save_table
 from spark_filesets.sources.stores import Root, open_store
 
@@ -34,9 +34,8 @@ def pack(
     Each top-level prefix is packed on its own in key order, ``pack_objects`` to an archive, so that
     neighbours stay together. An archive of the same name is replaced, and the root is left as it is.
     """
-    source, target = open_store(root), open_store(archives)
-    require_apart(source, target)
-    index_path = report_folder(manifest.sparkSession, index_path, source, target)
+    source, target = open_pair(root, archives)
+    index_path = folder_outside(manifest.sparkSession, index_path, source, target)
     small = manifest.where(f"size < {below_bytes}").select("key", "size", "mtime_ms", keys.top_prefix().alias("prefix"))
     slots = numbered(small, ["prefix"], ["key"], "number").selectExpr(
         "*",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import errno
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +25,11 @@ from spark_filesets.operators.report import (
     PLANNED,
     SKIPPED,
     Outcome,
-    describe,
-    report_folder,
+    error_text,
     reporting_errors,
-    require_apart,
     save_report,
 )
-from spark_filesets.operators.validation import require_safe
-from spark_filesets.sources.listing import require_root
+from spark_filesets.sources.roots import folder_outside, open_pair
 from spark_filesets.sources.snapshots import Location
 from spark_filesets.sources.stores import Root, Store, open_store
 from spark_filesets.sources.stores.base import RangedStore
@@ -40,7 +38,7 @@ from spark_filesets.workspace import checkpoint, checkpoint_measuring
 RANGE_BYTES = 256 << 20
 
 _RANGES_PER_ROW = 4096
-_STARTED = "status string, error string, upload string"
+_STARTED = "status string, error string, upload string, source_ms bigint"
 
 
 def byte_ranges(objects: DataFrame, range_bytes: int, size: str = "size") -> DataFrame:
@@ -63,54 +61,43 @@ def byte_ranges(objects: DataFrame, range_bytes: int, size: str = "size") -> Dat
     )
 
 
+def spread_ranges(manifest: DataFrame, range_bytes: int) -> DataFrame:
+    """``key, size, part_no, start_byte, n_bytes`` for every range, dealt out over tasks."""
+    return spread(byte_ranges(manifest.select("key", "size"), range_bytes), ["key", "part_no"], "n_bytes")
+
+
 def checksum_ranges(manifest: DataFrame, root: Root, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Digest every range of the listed objects, so that huge ones can be compared in parallel."""
     store = open_store(root)
-    parts = spread(byte_ranges(manifest.select("key", "size"), range_bytes).drop("size"), ["key", "part_no"], "n_bytes")
-    inputs = ["key", "start_byte", "n_bytes"]
+    parts, inputs = spread_ranges(manifest, range_bytes).drop("size"), ["key", "start_byte", "n_bytes"]
     return with_results(parts, lambda *part: (digest(store.read(*part)),), inputs, "sha256 string", store.threads)
 
 
-def cp_in_ranges(
-    manifest: DataFrame,
-    src: Root,
-    dst: Root,
-    *,
-    range_bytes: int = RANGE_BYTES,
-    overwrite: bool = False,
-    report_dir: Location | None = None,
+def copy_in_ranges(
+    copies: DataFrame, src: Store, dst: RangedStore, folder: str, range_bytes: int, keep_time: bool
 ) -> DataFrame:
-    """Copy objects so that a huge one neither occupies a single task nor restarts from zero.
+    """Carry out planned report rows range by range, and return them with their outcome.
 
-    Every finished range leaves a mark in ``report_dir``. A second call with the same folder copies only
-    the unmarked ranges, unless the source has changed meanwhile. Returns a report row per object.
+    Every finished range leaves a mark in ``folder``. A second call with the same folder copies only the
+    unmarked ranges, unless the source has changed meanwhile.
     """
-    spark = manifest.sparkSession
-    src, dst = _open_roots(src, dst)
-    folder = report_folder(spark, report_dir, src, dst)
     marks = open_store(f"{folder}/progress")
 
-    def start(key: str, size: int) -> tuple:
-        if dst.stat(key) and not overwrite:
-            return SKIPPED, None, None
-        source = src.stat(key)
-        if source is None or source.size != size:
-            raise OSError(errno.ESTALE, "the source is not as listed", key)
-        if size <= range_bytes:
-            return PLANNED, None, None
-        note = "uploads/" + _name_for(dst.uri, key, source, range_bytes)
+    def start(key: str, dst_key: str, size: int) -> tuple[str, int | None]:
+        source = src.describe(key)
+        if source.size != size:
+            raise OSError(errno.ESTALE, "the source's size is not the listed one", key)
+        note = "uploads/" + _name_for(src.uri, key, source, dst.uri, dst_key, range_bytes)
         upload = marks.stat(note) and b"".join(marks.read(note)).decode()
-        if not (upload and dst.has_upload(key, upload)):
-            upload = dst.start_upload(key)
+        if not (upload and dst.has_upload(dst_key, upload)):
+            upload = dst.start_upload(dst_key)
             marks.write(note, [upload.encode()])
-        return PLANNED, None, upload
+        return upload, source.mtime_ms if keep_time else None
 
-    objects = checkpoint(manifest.selectExpr("key", "key AS dst_key", "size AS bytes"))
-    require_safe(objects, "copy", same_root=False)
-    objects, n_tasks = _start_uploads(objects, start, dst)
-    ranges = byte_ranges(objects.where(f"status = '{PLANNED}'"), range_bytes, "bytes")
-    written = _write_ranges(ranges.withColumn("dst_start", F.col("start_byte")), n_tasks, src, dst, marks)
-    return save_report(_finish_uploads(objects, written, dst), folder)
+    started, n_tasks = _start_uploads(copies, start, dst)
+    ranges = byte_ranges(started.where(f"status = '{PLANNED}'"), range_bytes, "bytes")
+    failures = _write_ranges(ranges.withColumn("dst_start", F.col("start_byte")), n_tasks, src, dst, marks)
+    return _finish_uploads(started, failures, dst)
 
 
 def concat_parts(
@@ -122,106 +109,86 @@ def concat_parts(
     report has a row per directory, with its ``n_parts``. Object stores set a minimum size for a range,
     and a directory with smaller parts is reported as failed there.
     """
-    src, dst = _open_roots(src, dst)
-    folder = report_folder(manifest.sparkSession, report_dir, src, dst)
+    src, dst = open_pair(src, dst)
+    if not isinstance(dst, RangedStore):
+        raise RootError(f"{dst.uri} cannot be written in ranges")
+    folder = folder_outside(manifest.sparkSession, report_dir, src, dst)
     files = manifest.select("key", "size", keys.directory().alias("directory"), keys.name().alias("name"))
     finished = files.where("name = '_SUCCESS'").select("directory")
-    parts = checkpoint(
+    parts = (
         files.where("startswith(name, 'part-')")
         .join(finished, "directory", "left_semi")
         .select("key", "size", "directory", F.concat("directory", F.lit(name)).alias("dst_key"))
     )
-
-    def start(dst_key: str, size: int) -> tuple:
-        dst.stat(dst_key)
-        return PLANNED, None, dst.start_upload(dst_key)
-
-    merged = parts.groupBy(F.col("directory").alias("key"), "dst_key").agg(
-        F.sum("size").alias("bytes"), F.count("*").alias("n_parts")
+    planned = parts.groupBy(F.col("directory").alias("key"), "dst_key").agg(
+        F.lit("copy").alias("op"), F.sum("size").alias("bytes"), F.count("*").alias("n_parts")
     )
-    merged, n_tasks = _start_uploads(merged, start, dst)
+    started, n_tasks = _start_uploads(planned, lambda key, dst_key, size: (dst.start_upload(dst_key), None), dst)
     ranges = (
         running(parts, ["directory"], ["key"], part_no=("sum", "1L"), end=("sum", "size"))
-        .join(merged.where(f"status = '{PLANNED}'").select("dst_key", "upload"), "dst_key")
+        .join(started.where(f"status = '{PLANNED}'").select("dst_key", "upload"), "dst_key")
         .selectExpr("*", "0L AS start_byte", "size AS n_bytes", "end - size AS dst_start")
     )
-    return save_report(_finish_uploads(merged, _write_ranges(ranges, n_tasks, src, dst), dst), folder)
+    return save_report(_finish_uploads(started, _write_ranges(ranges, n_tasks, src, dst), dst), folder)
 
 
-def _open_roots(src: Root, dst: Root) -> tuple[Store, RangedStore]:
-    src, dst = open_store(src), open_store(dst)
-    require_root(src)
-    require_apart(src, dst)
-    if not isinstance(dst, RangedStore):
-        raise RootError(f"{dst.uri} cannot be written in ranges")
-    return src, dst
-
-
-def _start_uploads(objects: DataFrame, start, dst: RangedStore) -> tuple[DataFrame, int]:
-    """Run ``start(dst_key, bytes)`` once per object; also returns how many tasks the bytes call for."""
+def _start_uploads(objects: DataFrame, start: Callable[..., tuple], dst: RangedStore) -> tuple[DataFrame, int]:
+    """Run ``start(key, dst_key, bytes)`` once per object; also returns how many tasks the bytes call for."""
     spark = objects.sparkSession
 
-    def guarded(dst_key: str, size: int) -> tuple:
+    def guarded(*arguments) -> tuple:
         try:
-            return start(dst_key, size)
+            return PLANNED, None, *start(*arguments)
         except OSError as error:
-            return FAILED, describe(error), None
+            return FAILED, error_text(error), None, None
 
     dealt = objects.repartition(task_count(spark), "dst_key")
     started, measured = checkpoint_measuring(
-        with_results(dealt, guarded, ["dst_key", "bytes"], _STARTED, dst.threads),
+        with_results(dealt, guarded, ["key", "dst_key", "bytes"], _STARTED, dst.threads),
         cost=total_cost("bytes", where=f"status = '{PLANNED}'"),
     )
-    return started, task_count(spark, measured["cost"])
+    return started, max(task_count(spark), task_count(spark, measured["cost"]))
 
 
 def _write_ranges(
     ranges: DataFrame, n_tasks: int, src: Store, dst: RangedStore, marks: Store | None = None
 ) -> DataFrame:
-    """Copy every range, and return the failures as ``dst_key, range_error``.
-
-    A range without an upload is a whole object and is written directly.
-    """
+    """Copy every range, and return the failures as ``dst_key, range_error``."""
 
     @reporting_errors
     def write(length: int, key: str, start: int, dst_key: str, upload: str, part_no: int, dst_start: int) -> Outcome:
-        if upload is None:
-            return Outcome(DONE, dst.copy_from(src, key, dst_key))
-        mark = f"ranges/{_name_for(dst_key, upload)}/{part_no}"
-        if marks and marks.stat(mark):
+        mark = marks and f"ranges/{_name_for(dst_key, upload)}/{part_no}"
+        if mark and marks.stat(mark):
             return Outcome(SKIPPED, length)
         if dst.write_range(dst_key, upload, part_no, dst_start, src.read(key, start, length)) != length:
             raise OSError(errno.ESTALE, "the source is shorter than listed", key)
-        if marks:
+        if mark:
             marks.write(mark, [])
         return Outcome(DONE, length)
 
     inputs = ["n_bytes", "key", "start_byte", "dst_key", "upload", "part_no", "dst_start"]
-    dealt = ranges.select(*inputs).repartition(n_tasks, "key", "part_no")
+    dealt = ranges.select(*inputs).repartition(n_tasks, "dst_key", "part_no")
     outcomes = with_results(dealt, write, inputs, OUTCOME)
     failures = checkpoint(outcomes.where(f"status = '{FAILED}'").select("dst_key", "error"))
     return failures.groupBy("dst_key").agg(F.min("error").alias("range_error"))
 
 
-def _finish_uploads(objects: DataFrame, failures: DataFrame, dst: RangedStore) -> DataFrame:
+def _finish_uploads(started: DataFrame, failures: DataFrame, dst: RangedStore) -> DataFrame:
     @reporting_errors
-    def finish(size: int, dst_key: str, upload: str | None, status: str, error: str, range_error: str) -> Outcome:
-        if range_error:
-            return Outcome(FAILED, size, range_error)
-        if status != PLANNED:
-            return Outcome(status, size, error)
+    def finish(size: int, dst_key: str, upload: str, source_ms: int | None, *errors: str | None) -> Outcome:
+        if error := next(filter(None, errors), None):
+            return Outcome(FAILED, size, error)
         try:
-            if upload:
-                dst.finish_upload(dst_key, upload)
+            dst.finish_upload(dst_key, upload, source_ms)
         except FileNotFoundError:
-            finished_by_earlier_attempt = (found := dst.stat(dst_key)) and found.size == size
+            finished_by_earlier_attempt = dst.describe(dst_key).size == size
             if not finished_by_earlier_attempt:
                 raise
         return Outcome(DONE, size)
 
-    rows = objects.withColumn("op", F.lit("copy")).join(failures, "dst_key", "left")
-    inputs = ["bytes", "dst_key", "upload", "status", "error", "range_error"]
-    return with_results(rows, finish, inputs, OUTCOME, dst.threads, drop=["upload", "range_error"])
+    inputs = ["bytes", "dst_key", "upload", "source_ms", "range_error", "error"]
+    rows = started.join(failures, "dst_key", "left")
+    return with_results(rows, finish, inputs, OUTCOME, dst.threads, drop=["upload", "source_ms", "range_error"])
 
 
 def _name_for(*values: object) -> str:

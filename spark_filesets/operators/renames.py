@@ -14,22 +14,12 @@ from spark_filesets.functions.graphs import follow_chains
 from spark_filesets.functions.skew import with_group_totals
 from spark_filesets.functions.tasks import spread, with_results
 from spark_filesets.operators.content import checksum
-from spark_filesets.operators.report import (
-    DONE,
-    FAILED,
-    OUTCOME,
-    PLANNED,
-    SKIPPED,
-    Outcome,
-    describe,
-    report_folder,
-    require_apart,
-    save_report,
-)
+from spark_filesets.operators.report import DONE, FAILED, OUTCOME, PLANNED, SKIPPED, Outcome, error_text, save_report
 from spark_filesets.operators.transfer import mv
 from spark_filesets.operators.validation import require_safe
 from spark_filesets.plans.sync import detect_renames, pair_up
-from spark_filesets.sources.listing import list_roots, require_root
+from spark_filesets.sources.listing import list_roots
+from spark_filesets.sources.roots import folder_outside, open_existing, open_pair
 from spark_filesets.sources.snapshots import Location, latest_snapshot, save_table
 from spark_filesets.sources.stores import Root, open_store
 from spark_filesets.workspace import checkpoint
@@ -46,20 +36,16 @@ def mv_at_once(
     however long the chains are. Nothing is overwritten: if a move cannot be made, the whole chain that
     waits for it is skipped. A stopped call leaves objects parked until :func:`resume_mv_at_once` runs.
     """
-    spark, store = moves.sparkSession, open_store(root)
-    require_root(store)
+    spark, store = moves.sparkSession, open_existing(root)
     if not store.renames_to(store):
         raise RootError(f"{store.uri} has no atomic rename")
-    folder = report_folder(spark, report_dir, store)
+    folder = folder_outside(spark, report_dir, store)
 
     def inspect(key: str, dst_key: str) -> tuple:
         try:
-            source = store.stat(key)
-            if source is None:
-                raise FileNotFoundError(errno.ENOENT, "no such object", key)
-            return SKIPPED if store.stat(dst_key) else PLANNED, None, *source
+            return SKIPPED if store.stat(dst_key) else PLANNED, None, *store.describe(key)
         except OSError as error:
-            return FAILED, describe(error), None, None
+            return FAILED, error_text(error), None, None
 
     dealt = spread(moves.selectExpr("key", "dst_key", "'move' AS op"), ["key", "dst_key"], size="0")
     findings = checkpoint(with_results(dealt, inspect, ["key", "dst_key"], _FINDING, store.threads))
@@ -76,7 +62,7 @@ def mv_at_once(
 def resume_mv_at_once(spark: SparkSession, root: Root, report_dir: Location) -> DataFrame:
     """Carry out, or finish, the plan that :func:`mv_at_once` saved. Any storage error stops the job."""
     store = open_store(root)
-    folder = report_folder(spark, report_dir, store)
+    folder = folder_outside(spark, report_dir, store)
     saved = latest_snapshot(spark, f"{folder}/plan")
     if saved.notes.get("root") != store.uri:
         raise RootError(f"{report_dir} holds no plan for renames in this root")
@@ -130,9 +116,7 @@ def follow_renames(
     An object that only the replica has is moved to a key that only the source has if their contents are
     equal. Only files whose size occurs on both of those sides are read. Returns the report of the moves.
     """
-    src, dst = open_store(src), open_store(dst)
-    require_apart(src, dst)
-    require_root(src)
+    src, dst = open_pair(src, dst)
     one_sided = (
         pair_up(*list_roots(spark, [src, dst]))
         .where("in_src <> in_dst AND coalesce(src_size, dst_size) > 0")
@@ -143,4 +127,4 @@ def follow_renames(
     )
     renames = detect_renames(checksum(candidates.where("in_src"), src), checksum(candidates.where("NOT in_src"), dst))
     moves = renames.where("op = 'move'").selectExpr("from_key AS key", "key AS dst_key", "size")
-    return mv(moves, dst, dst, "dst_key", dry_run=dry_run, report_dir=report_folder(spark, report_dir, src, dst))
+    return mv(moves, dst, dst, "dst_key", dry_run=dry_run, report_dir=folder_outside(spark, report_dir, src, dst))

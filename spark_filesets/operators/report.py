@@ -8,17 +8,12 @@ never repeat a change.
 from __future__ import annotations
 
 import functools
-import os
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spark_filesets import hadoop
-from spark_filesets.errors import RootError
 from spark_filesets.sources.snapshots import Location, load_table, save_table
-from spark_filesets.sources.stores import Store, open_store
-from spark_filesets.workspace import scratch_dir, workspace
 
 COLUMNS = ("key", "dst_key", "op", "status", "bytes", "error")
 OUTCOME = "status string, bytes bigint, error string"
@@ -39,33 +34,15 @@ def reporting_errors(step: Callable[..., Outcome]) -> Callable[..., Outcome]:
         try:
             return step(size, *arguments)
         except OSError as error:
-            return Outcome(FAILED, size, describe(error))
+            return Outcome(FAILED, size, error_text(error))
 
     return guarded
 
 
-def describe(error: OSError) -> str:
+def error_text(error: OSError) -> str:
     return f"{type(error).__name__}: {error.strerror or error}"
 
 
-def report_folder(spark: SparkSession, report_dir: Location | None, *roots: Store) -> str:
-    """Resolve where a job keeps its plan and report, refusing a place inside one of its roots."""
-    folder = hadoop.qualified(spark, os.fspath(report_dir)) if report_dir else scratch_dir(spark, "report")
-    for root in roots:
-        for location in (folder, workspace(spark)):
-            if root.holds(open_store(location).uri):
-                raise RootError(f"{location} must lie outside the root {root.uri}")
-    return folder
-
-
-def require_apart(first: Store, second: Store, *, may_be_equal: bool = False) -> None:
-    """Refuse roots of which one lies inside the other."""
-    if may_be_equal and first.uri == second.uri:
-        return
-    if first.holds(second.uri) or second.holds(first.uri):
-        raise RootError(f"the roots {first.uri} and {second.uri} overlap")
-
-
 def save_report(rows: DataFrame, folder: str) -> DataFrame:
     """Save the report's own columns, followed by any others that the rows carry."""
     carried = [column for column in rows.columns if column not in COLUMNS]

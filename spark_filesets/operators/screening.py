@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from spark_filesets.errors import FilesetError
 from spark_filesets.functions import keys
-from spark_filesets.operators.report import DONE, report_folder
+from spark_filesets.operators.report import DONE
 from spark_filesets.operators.transfer import cp, mv, put, rm
 from spark_filesets.operators.validation import conflicts, request_problems
 from spark_filesets.plans.moves import unambiguous_moves
 from spark_filesets.sources.listing import ls
+from spark_filesets.sources.roots import folder_outside
 from spark_filesets.sources.snapshots import Location, save_table
 from spark_filesets.sources.stores import Root, open_store
 from spark_filesets.workspace import checkpoint
@@ -36,7 +37,7 @@ def cp_requests(
     report_dir: Location | None = None,
 ) -> DataFrame:
     """Carry out the ``copy`` rows of ``request_id, op, key, dst_key`` between two roots."""
-    folder = report_folder(requests.sparkSession, report_dir, open_store(src), open_store(dst))
+    folder = folder_outside(requests.sparkSession, report_dir, open_store(src), open_store(dst))
     accepted, rejected = _screen_requests(requests, "copy", folder)
     report = cp(
         accepted, src, dst, "dst_key", overwrite=overwrite, dry_run=dry_run, report_dir=folder, carry=["request_id"]
@@ -53,7 +54,7 @@ def mv_requests(
     report_dir: Location | None = None,
 ) -> DataFrame:
     """Carry out the ``move`` rows within one root, rejecting those whose result would depend on order."""
-    folder = report_folder(requests.sparkSession, report_dir, open_store(root))
+    folder = folder_outside(requests.sparkSession, report_dir, open_store(root))
     accepted, rejected = _screen_requests(requests, "move", folder)
     report = mv(
         accepted, root, root, "dst_key", overwrite=overwrite, dry_run=dry_run, report_dir=folder, carry=["request_id"]
@@ -79,7 +80,7 @@ def rm_requests(
 
     ``confirm`` lists the root afterwards and raises if a deleted key is still there.
     """
-    folder = report_folder(requests.sparkSession, report_dir, open_store(root))
+    folder = folder_outside(requests.sparkSession, report_dir, open_store(root))
     accepted, rejected = _screen_requests(requests, "delete", folder)
     firsts = accepted.groupBy("key").agg(F.min("request_id").alias("request_id"))
     report = rm(firsts, root, dry_run=dry_run, report_dir=folder, carry=["request_id"])
@@ -104,7 +105,7 @@ def put_uploads(
     invalid key, or with a key above or below another upload's are rejected. Screening looks at keys
     only, so content is shuffled just for the rows that are written.
     """
-    folder = report_folder(uploads.sparkSession, report_dir, open_store(root))
+    folder = folder_outside(uploads.sparkSession, report_dir, open_store(root))
     fault = F.when(~keys.is_valid(), "invalid_key").when(F.isnull("content"), "null_content")
     listed = checkpoint(uploads.select("upload_id", "key", fault.alias("problem")).distinct())
     sound = listed.where("problem IS NULL").drop("problem")
@@ -140,7 +141,7 @@ def put_rows(
 
     A row is rejected if its content is null, or if some value would not make exactly one sound segment.
     """
-    folder = report_folder(rows.sparkSession, report_dir, open_store(root))
+    folder = folder_outside(rows.sparkSession, report_dir, open_store(root))
     keyed = rows.select(
         id_column,
         F.concat_ws("/", *segments).alias("key"),

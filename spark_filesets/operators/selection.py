@@ -60,20 +60,21 @@ def match(manifest: DataFrame, **conditions) -> DataFrame:
 
 def match_rules(manifest: DataFrame, rules: DataFrame) -> DataFrame:
     """One ``rule_id, key, size`` for every saved rule and object that it selects."""
-    scans = [manifest.selectExpr(f"explode({ids}) AS rule_id", "key", "size") for ids in _selecting_ids(rules)]
-    return functools.reduce(DataFrame.union, scans)
+    scans = [manifest.selectExpr(f"explode({hits}) AS rule", "key", "size") for hits in _selecting_rules(rules)]
+    return functools.reduce(DataFrame.union, scans).select("rule.rule_id", "key", "size")
 
 
 def first_rule(manifest: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every object's ``key, size`` with the smallest ``rule_id`` that selects it, or null."""
-    scans = [manifest.selectExpr("key", "size", f"array_min({ids}) AS rule_id") for ids in _selecting_ids(rules)]
-    if len(scans) == 1:
-        return scans[0]
-    return functools.reduce(DataFrame.union, scans).groupBy("key", "size").agg(F.min("rule_id").alias("rule_id"))
+    """Every object's ``key, size``, with ``rule_id, verb, dst_prefix`` of the first rule to select it."""
+    scans = [manifest.selectExpr("key", "size", f"array_min({hits}) AS rule") for hits in _selecting_rules(rules)]
+    chosen = functools.reduce(DataFrame.union, scans)
+    if len(scans) > 1:
+        chosen = chosen.groupBy("key", "size").agg(F.min("rule").alias("rule"))
+    return chosen.select("key", "size", "rule.*")
 
 
-def _selecting_ids(rules: DataFrame) -> Iterator[str]:
-    """Per scan, SQL for the array of the ids of the rules that select a row.
+def _selecting_rules(rules: DataFrame) -> Iterator[str]:
+    """Per scan, SQL for the array of the rules that select a row.
 
     Rules are configuration. As literals their patterns are compiled once per task and the manifest is
     never shuffled, whereas a join would pair every object with every rule and compile per pair.
@@ -81,13 +82,18 @@ def _selecting_ids(rules: DataFrame) -> Iterator[str]:
     """
     saved = rules.take(RULES_PER_SCAN + 1)
     if not saved:
-        yield "CAST(array() AS array<bigint>)"
+        yield "CAST(array() AS array<struct<rule_id: bigint, verb: string, dst_prefix: string>>)"
     remaining = iter(saved) if len(saved) <= RULES_PER_SCAN else rules.toLocalIterator()
     while batch := list(itertools.islice(remaining, RULES_PER_SCAN)):
-        hits = ", ".join(f"if({_selection_of(rule).sql()}, {rule.rule_id}L, NULL)" for rule in batch)
+        hits = ", ".join(f"if({_selection_of(rule).sql()}, {_struct_of(rule)}, NULL)" for rule in batch)
         yield f"array_compact(array({hits}))"
 
 
+def _struct_of(rule: Row) -> str:
+    dst_prefix = "string(NULL)" if rule.dst_prefix is None else text_sql(rule.dst_prefix)
+    return f"struct({rule.rule_id}L AS rule_id, {text_sql(rule.verb)} AS verb, {dst_prefix} AS dst_prefix)"
+
+
 def _selection_of(rule: Row) -> Selection:
     return Selection(
         prefix=rule.prefix or "",

@@ -11,6 +11,7 @@ from spark_filesets.errors import UnsafeChangeError
 from spark_filesets.functions import keys
 from spark_filesets.functions.tasks import spread, task_count, total_cost, with_results
 from spark_filesets.operators.content import digest
+from spark_filesets.operators.ranges import RANGE_BYTES
 from spark_filesets.operators.report import (
     DONE,
     FAILED,
@@ -18,16 +19,16 @@ from spark_filesets.operators.report import (
     PLANNED,
     SKIPPED,
     Outcome,
-    report_folder,
     reporting_errors,
-    require_apart,
     save_report,
 )
 from spark_filesets.operators.selection import Selection
+from spark_filesets.operators.transfer import copy_planned
 from spark_filesets.plans.sync import check_mode, decide, pair_up
-from spark_filesets.sources.listing import list_roots, require_root
+from spark_filesets.sources.listing import list_roots
+from spark_filesets.sources.roots import folder_outside, open_pair
 from spark_filesets.sources.snapshots import Location, save_table
-from spark_filesets.sources.stores import Root, Store, open_store
+from spark_filesets.sources.stores import Root, Store
 from spark_filesets.sources.stores.base import TEMPORARY_NAME
 from spark_filesets.workspace import checkpoint_measuring
 
@@ -41,6 +42,7 @@ def sync(
     delete: bool = False,
     include: Sequence[str] = (),
     exclude: Sequence[str] = (),
+    range_bytes: int = RANGE_BYTES,
     dry_run: bool = False,
     report_dir: Location | None = None,
 ) -> DataFrame:
@@ -49,14 +51,14 @@ def sync(
     The globs apply to both sides, so a replica file out of scope is never touched. A missing destination
     counts as empty. ``delete`` also removes objects that only the destination has; it needs a staging
     root as destination, or a dry run, and is refused for an empty source. Copies take their source's
-    time where the storage allows it.
+    time where the storage allows it, and objects above ``range_bytes`` are copied in parallel ranges.
 
     To finish a sync that stopped, run it again. It copies only what still differs, and plans the
     temporaries of interrupted writes as deletes with the reason ``leftover``.
     """
     check_mode(compare)
-    src, dst = _open_roots(src, dst)
-    folder = report_folder(spark, report_dir, src, dst)
+    src, dst = open_pair(src, dst)
+    folder = folder_outside(spark, report_dir, src, dst)
     if delete and not dry_run:
         dst.require_removable()
     src_listing, dst_listing = list_roots(spark, [src, dst])
@@ -76,11 +78,18 @@ def sync(
         "src_size",
         "dst_size",
     )
-    return apply_plan(save_table(plan, f"{folder}/plan"), src, dst, dry_run=dry_run, report_dir=folder)
+    saved = save_table(plan, f"{folder}/plan")
+    return apply_plan(saved, src, dst, range_bytes=range_bytes, dry_run=dry_run, report_dir=folder)
 
 
 def apply_plan(
-    plan: DataFrame, src: Root, dst: Root, *, dry_run: bool = False, report_dir: Location | None = None
+    plan: DataFrame,
+    src: Root,
+    dst: Root,
+    *,
+    range_bytes: int = RANGE_BYTES,
+    dry_run: bool = False,
+    report_dir: Location | None = None,
 ) -> DataFrame:
     """Carry out a sync plan, such as one made from saved listings and checked by a person.
 
@@ -88,8 +97,8 @@ def apply_plan(
     otherwise reported as skipped. Rows to ``skip`` give no report row.
     """
     spark = plan.sparkSession
-    src, dst = _open_roots(src, dst)
-    folder = report_folder(spark, report_dir, src, dst)
+    src, dst = open_pair(src, dst)
+    folder = folder_outside(spark, report_dir, src, dst)
     changes, measured = checkpoint_measuring(
         plan.where("action <> 'skip'").selectExpr(
             "key",
@@ -103,6 +112,7 @@ def apply_plan(
         undecided="count_if(op IS NULL)",
         extra="count_if(op = 'delete' AND NOT leftover)",
         copy=total_cost("bytes", where="op = 'copy'"),
+        largest="coalesce(max(if(op = 'copy', bytes, 0)), 0)",
         delete=total_cost("0", where="op = 'delete'"),
     )
     if measured["undecided"]:
@@ -115,24 +125,13 @@ def apply_plan(
     def dealt(op: str) -> DataFrame:
         return changes.where(f"op = '{op}'").repartition(task_count(spark, measured[op]), "key")
 
-    @reporting_errors
-    def copy(size: int, key: str) -> Outcome:
-        return Outcome(DONE, dst.copy_from(src, key, key, keep_time=True))
-
-    report = with_results(dealt("copy"), copy, ["bytes", "key"], OUTCOME, max(src.threads, dst.threads))
+    report = copy_planned(dealt("copy"), measured["largest"], src, dst, folder, range_bytes, keep_time=True)
     if measured["delete"]:
         report, copied = checkpoint_measuring(report, failures=f"count_if(status = '{FAILED}')")
         report = report.unionByName(_delete(dealt("delete"), dst, keep_objects=copied["failures"] > 0))
     return save_report(report.drop("leftover"), folder)
 
 
-def _open_roots(src: Root, dst: Root) -> tuple[Store, Store]:
-    src, dst = open_store(src), open_store(dst)
-    require_apart(src, dst)
-    require_root(src)
-    return src, dst
-
-
 def _with_digests(pairs: DataFrame, src: Store, dst: Store) -> DataFrame:
     """Hash both files of every pair of equal size; any other pair is decided without reading it."""
 

@@ -20,21 +20,13 @@ from pyspark.sql import functions as F
 
 from spark_filesets.errors import RootError
 from spark_filesets.functions.tasks import spread, task_count, total_cost, with_results
-from spark_filesets.operators.report import (
-    DONE,
-    OUTCOME,
-    PLANNED,
-    SKIPPED,
-    Outcome,
-    report_folder,
-    reporting_errors,
-    require_apart,
-    save_report,
-)
+from spark_filesets.operators.ranges import RANGE_BYTES, copy_in_ranges
+from spark_filesets.operators.report import DONE, OUTCOME, PLANNED, SKIPPED, Outcome, reporting_errors, save_report
 from spark_filesets.operators.validation import require_safe
-from spark_filesets.sources.listing import require_root
+from spark_filesets.sources.roots import folder_outside, open_existing, open_pair
 from spark_filesets.sources.snapshots import Location, latest_snapshot, save_table
 from spark_filesets.sources.stores import Root, Store, open_store
+from spark_filesets.sources.stores.base import RangedStore
 from spark_filesets.workspace import checkpoint_measuring
 
 
@@ -52,7 +44,7 @@ def put(
     Text is written as UTF-8. A non-null ``mtime_ms`` becomes the file's time where the storage allows it.
     """
     store = open_store(root)
-    folder = report_folder(rows.sparkSession, report_dir, store)
+    folder = folder_outside(rows.sparkSession, report_dir, store)
     mtime_ms = "mtime_ms" if "mtime_ms" in rows.columns else "bigint(NULL) AS mtime_ms"
     contents = rows.selectExpr("key", "binary(content) AS content", mtime_ms, *carry)
 
@@ -63,7 +55,7 @@ def put(
         return Outcome(DONE, store.write(key, [content], mtime_ms))
 
     changes = contents.selectExpr("key", "key AS dst_key", "bigint(octet_length(content)) AS bytes", *carry)
-    findings = _inspect(changes, "put", inspect, store.threads, same_root=False)
+    findings, _ = _inspect(changes, "put", inspect, None, store)
     if dry_run:
         return save_report(findings, folder)
     loaded = findings.join(contents.drop(*carry), "key", "left")
@@ -78,6 +70,7 @@ def cp(
     dst_key: Column | str | None = None,
     *,
     overwrite: bool = False,
+    range_bytes: int = RANGE_BYTES,
     dry_run: bool = False,
     report_dir: Location | None = None,
     carry: Sequence[str] = (),
@@ -85,22 +78,40 @@ def cp(
     """Copy the listed objects, to ``dst_key`` if that column is given, and return the report.
 
     Existing objects are skipped unless ``overwrite`` is set, so running a stopped copy again completes it.
+    Objects above ``range_bytes`` are copied by many tasks at once where the destination allows it, and a
+    second run with the same ``report_dir`` copies only their unfinished ranges.
     """
-    src, dst = _open_pair(src, dst)
-    folder = report_folder(manifest.sparkSession, report_dir, src, dst)
-    threads = max(src.threads, dst.threads)
+    src, dst = open_pair(src, dst, may_be_equal=True)
+    folder = folder_outside(manifest.sparkSession, report_dir, src, dst)
 
     def inspect(size: int | None, key: str, dst_key: str) -> Outcome:
         if dst.stat(dst_key) and not overwrite:
             return Outcome(SKIPPED, size)
-        return Outcome(PLANNED, _size_of(src, key) if size is None else size)
+        return Outcome(PLANNED, src.describe(key).size if size is None else size)
+
+    changes = _changes(manifest, "key" if dst_key is None else dst_key, carry)
+    findings, largest = _inspect(changes, "copy", inspect, src, dst)
+    if dry_run:
+        return save_report(findings, folder)
+    return save_report(copy_planned(findings, largest, src, dst, folder, range_bytes), folder)
+
+
+def copy_planned(
+    rows: DataFrame, largest: int, src: Store, dst: Store, folder: str, range_bytes: int, keep_time: bool = False
+) -> DataFrame:
+    """Give planned report rows their outcome. The copies happen when the result is computed, so store it."""
 
     def copy(size: int, key: str, dst_key: str) -> Outcome:
-        return Outcome(DONE, dst.copy_from(src, key, dst_key))
+        return Outcome(DONE, dst.copy_from(src, key, dst_key, keep_time))
 
-    changes = _changes(manifest, "key" if dst_key is None else dst_key, carry)
-    findings = _inspect(changes, "copy", inspect, threads, same_root=src.uri == dst.uri)
-    return save_report(findings if dry_run else _act(findings, copy, ["key", "dst_key"], threads), folder)
+    def whole(copies: DataFrame) -> DataFrame:
+        return _act(copies, copy, ["key", "dst_key"], max(src.threads, dst.threads))
+
+    if largest <= range_bytes or not isinstance(dst, RangedStore):
+        return whole(rows)
+    is_large = F.expr(f"(status = '{PLANNED}' AND bytes > {range_bytes}) IS TRUE")
+    in_ranges = copy_in_ranges(rows.where(is_large), src, dst, folder, range_bytes, keep_time)
+    return whole(rows.where(~is_large)).unionByName(in_ranges)
 
 
 def mv(
@@ -121,8 +132,8 @@ def mv(
     removes the source, which must then be a staging root. A skipped move keeps its source. The findings
     are saved as a plan in ``report_dir``, from which :func:`resume_mv` finishes a move that stopped.
     """
-    src, dst = _open_pair(src, dst)
-    folder = report_folder(manifest.sparkSession, report_dir, src, dst)
+    src, dst = open_pair(src, dst, may_be_equal=True)
+    folder = folder_outside(manifest.sparkSession, report_dir, src, dst)
     by_copy = by_copy or not src.renames_to(dst)
     if by_copy and not dry_run:
         src.require_removable()
@@ -132,10 +143,10 @@ def mv(
         moved_earlier = taken and size in (None, taken.size) and src.find(key) is None
         if moved_earlier or (taken and not overwrite):
             return Outcome(SKIPPED, size)
-        return Outcome(PLANNED, _size_of(src, key))
+        return Outcome(PLANNED, src.describe(key).size)
 
     changes = _changes(manifest, "key" if dst_key is None else dst_key, carry)
-    findings = _inspect(changes, "move", inspect, max(src.threads, dst.threads), same_root=src.uri == dst.uri)
+    findings, _ = _inspect(changes, "move", inspect, src, dst)
     if dry_run:
         return save_report(findings, folder)
     save_table(findings, f"{folder}/plan", notes={"src": src.uri, "dst": dst.uri, "by_copy": by_copy})
@@ -147,14 +158,14 @@ def resume_mv(spark: SparkSession, src: Root, dst: Root, report_dir: Location) -
 
     A fresh :func:`mv` cannot do this: it would skip an object that was copied but not yet removed.
     """
-    src, dst = _open_pair(src, dst)
+    src, dst = open_pair(src, dst, may_be_equal=True)
     plan = latest_snapshot(spark, f"{report_dir}/plan")
     if (plan.notes.get("src"), plan.notes.get("dst")) != (src.uri, dst.uri):
         raise RootError(f"{report_dir} holds no plan for a move between these roots")
     if plan.notes["by_copy"]:
         src.require_removable()
     findings = spread(plan.read(spark), size="bytes")
-    return _move(findings, src, dst, plan.notes["by_copy"], report_folder(spark, report_dir, src, dst))
+    return _move(findings, src, dst, plan.notes["by_copy"], folder_outside(spark, report_dir, src, dst))
 
 
 def rm(
@@ -170,9 +181,8 @@ def rm(
     Absent objects, directories and links are skipped, and emptied directories remain. Any other root
     allows only a dry run, which saves the checked list of deletes.
     """
-    store = open_store(root)
-    require_root(store)
-    folder = report_folder(manifest.sparkSession, report_dir, store)
+    store = open_existing(root)
+    folder = folder_outside(manifest.sparkSession, report_dir, store)
     if not dry_run:
         store.require_removable()
 
@@ -185,17 +195,10 @@ def rm(
         return Outcome(DONE, size)
 
     changes = _changes(manifest, F.expr("string(NULL)"), carry)
-    findings = _inspect(changes, "delete", inspect, store.threads, same_root=True)
+    findings, _ = _inspect(changes, "delete", inspect, store, store)
     return save_report(findings if dry_run else _act(findings, delete, ["key"], store.threads), folder)
 
 
-def _open_pair(src: Root, dst: Root) -> tuple[Store, Store]:
-    src, dst = open_store(src), open_store(dst)
-    require_root(src)
-    require_apart(src, dst, may_be_equal=True)
-    return src, dst
-
-
 def _changes(manifest: DataFrame, dst_key: Column | str, carry: Sequence[str]) -> DataFrame:
     destination = F.col(dst_key) if isinstance(dst_key, str) else dst_key
     size = "bigint(size)" if "size" in manifest.columns else "bigint(NULL)"
@@ -203,19 +206,24 @@ def _changes(manifest: DataFrame, dst_key: Column | str, carry: Sequence[str]) -
 
 
 def _inspect(
-    changes: DataFrame, op: str, inspect: Callable[..., Outcome], threads: int, *, same_root: bool
-) -> DataFrame:
-    """Store what ``inspect`` finds for every change, validate the list, and deal it out for acting."""
+    changes: DataFrame, op: str, inspect: Callable[..., Outcome], src: Store | None, dst: Store
+) -> tuple[DataFrame, int]:
+    """Store what ``inspect`` finds for every change, and validate the list.
+
+    Returns the findings, dealt out for acting, and the size of the largest object to act on.
+    """
     spark = changes.sparkSession
     n_tasks = task_count(spark)
     dealt = changes.withColumn("op", F.lit(op)).repartition(n_tasks, "key", "dst_key")
+    threads = max((src or dst).threads, dst.threads)
     findings, measured = checkpoint_measuring(
         with_results(dealt, reporting_errors(inspect), ["bytes", "key", "dst_key"], OUTCOME, threads),
         cost=total_cost("bytes", where=f"status = '{PLANNED}'"),
+        largest=f"coalesce(max(if(status = '{PLANNED}', bytes, 0)), 0)",
     )
-    require_safe(findings, op, same_root)
+    require_safe(findings, op, same_root=src is not None and src.uri == dst.uri)
     n_needed = task_count(spark, measured["cost"])
-    return findings.repartition(n_needed, "key", "dst_key") if n_needed > n_tasks else findings
+    return (findings.repartition(n_needed, "key", "dst_key") if n_needed > n_tasks else findings), measured["largest"]
 
 
 def _act(
@@ -237,7 +245,7 @@ def _move(findings: DataFrame, src: Store, dst: Store, by_copy: bool, folder: st
             else:
                 src.rename(key, dst, dst_key)
         except FileNotFoundError:
-            moved_by_earlier_attempt = src.find(key) is None and _size_of(dst, dst_key) == size
+            moved_by_earlier_attempt = src.find(key) is None and dst.describe(dst_key).size == size
             if not moved_by_earlier_attempt:
                 raise
         return Outcome(DONE, size)
@@ -247,13 +255,6 @@ def _move(findings: DataFrame, src: Store, dst: Store, by_copy: bool, folder: st
 
 def _copy_then_remove(src: Store, key: str, dst: Store, dst_key: str) -> None:
     dst.copy_from(src, key, dst_key)
-    if _size_of(dst, dst_key) != _size_of(src, key):
+    if dst.describe(dst_key).size != src.describe(key).size:
         raise OSError(errno.EIO, "the copy's size differs from the source's", key)
     src.remove(key)
-
-
-def _size_of(store: Store, key: str) -> int:
-    found = store.stat(key)
-    if found is None:
-        raise FileNotFoundError(errno.ENOENT, "no such object", key)
-    return found.size

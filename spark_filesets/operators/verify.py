@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_filesets.operators.content import checksum
-from spark_filesets.operators.report import report_folder
 from spark_filesets.plans.sync import pair_up
 from spark_filesets.sources.listing import ls
+from spark_filesets.sources.roots import folder_outside
 from spark_filesets.sources.snapshots import Location, load_table, save_table
 from spark_filesets.sources.stores import Root, open_store
 
@@ -15,7 +15,7 @@ from spark_filesets.sources.stores import Root, open_store
 def save_checksum_list(spark: SparkSession, root: Root, path: Location) -> DataFrame:
     """List and digest every file of a root, and save that manifest outside it."""
     store = open_store(root)
-    path = report_folder(spark, path, store)
+    path = folder_outside(spark, path, store)
     return save_table(checksum(ls(spark, store), store), path)
 
 
@@ -28,7 +28,7 @@ def verify(
     damaged objects are saved as the table ``repairs`` in ``report_dir``, ready for an overwriting ``cp``.
     """
     store = open_store(replica)
-    folder = report_folder(spark, report_dir, store)
+    folder = folder_outside(spark, report_dir, store)
     pairs = pair_up(load_table(spark, checksum_list), checksum(ls(spark, store), store))
     verdicts = save_table(
         pairs.selectExpr(

@@ -14,16 +14,12 @@ def apply_rules(manifest: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``dst_key`` is the rule's ``dst_prefix`` plus the key for ``cp`` and ``mv``.
     """
-    return (
-        first_rule(manifest, rules)
-        .join(rules.select("rule_id", "verb", "dst_prefix"), "rule_id", "left")
-        .selectExpr(
-            "key",
-            "size",
-            "rule_id",
-            "coalesce(verb, 'keep') AS verb",
-            "if(verb IN ('cp', 'mv'), concat(dst_prefix, key), NULL) AS dst_key",
-        )
+    return first_rule(manifest, rules).selectExpr(
+        "key",
+        "size",
+        "rule_id",
+        "coalesce(verb, 'keep') AS verb",
+        "if(verb IN ('cp', 'mv'), concat(dst_prefix, key), NULL) AS dst_key",
     )
 
 

@@ -61,7 +61,7 @@ def by_size_and_age(manifest: DataFrame, now_ms: int) -> DataFrame:
 
 
 def output_states(manifest: DataFrame) -> DataFrame:
-    """Judge every directory of numbered ``part-00000`` files.
+    """Classify every directory of numbered ``part-00000`` files.
 
     Its ``state`` is ``no_marker`` without a ``_SUCCESS`` file, ``stale_marker`` if a part is newer than
     that, ``gaps`` if a number is missing, and otherwise ``complete``.

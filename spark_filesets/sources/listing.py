@@ -15,10 +15,10 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spark_filesets.errors import RootError
 from spark_filesets.functions.keys import MAX_SEGMENT_BYTES
 from spark_filesets.functions.tasks import OBJECT_COST, map_partitions, task_count
-from spark_filesets.sources.stores import Root, Store, open_store
+from spark_filesets.sources.roots import open_existing
+from spark_filesets.sources.stores import Root, Store
 from spark_filesets.sources.stores.base import DIRECTORY, NAME, OBJECT, RANGE, Entry, segments
 from spark_filesets.workspace import scratch_table_measuring
 
@@ -37,14 +37,7 @@ def ls(spark: SparkSession, root: Root, prefix: str = "", *, budget: int = _BUDG
     match. A missing root or an unreadable directory fails the job. ``budget`` is the number of entries
     that a task visits before it hands the rest on.
     """
-    store = open_store(root)
-    require_root(store)
-    return list_roots(spark, [store], prefix, budget=budget)[0]
-
-
-def require_root(store: Store) -> None:
-    if not store.exists():
-        raise RootError(f"{store.uri} does not exist")
+    return list_roots(spark, [open_existing(root)], prefix, budget=budget)[0]
 
 
 def list_roots(

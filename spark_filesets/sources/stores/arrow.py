@@ -84,8 +84,7 @@ class ArrowStore(Store):
         )
 
     def rename(self, key: str, other: ArrowStore, dst_key: str) -> None:
-        if self.stat(key) is None:
-            raise FileNotFoundError(errno.ENOENT, "no such object", key)
+        self.describe(key)
         other._make_parent(dst_key)
         other._publish(self._path(key), dst_key)
 

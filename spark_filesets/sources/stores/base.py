@@ -91,6 +91,13 @@ class Store(ABC):
                 return None
             raise
 
+    def describe(self, key: str) -> Stat:
+        """Describe an object that must be there."""
+        found = self.stat(key)
+        if found is None:
+            raise FileNotFoundError(errno.ENOENT, "no such object", key)
+        return found
+
     def copy_from(self, source: Store, key: str, dst_key: str, keep_time: bool = False) -> int:
         """Copy one object into this root and return its size."""
         original = source.stat(key) if keep_time and self.keeps_times else None
@@ -153,7 +160,7 @@ class RangedStore(Store):
         """Write one range, numbered from 1, and return its length. Writing it again is harmless."""
 
     @abstractmethod
-    def finish_upload(self, key: str, upload: str) -> None:
+    def finish_upload(self, key: str, upload: str, mtime_ms: int | None = None) -> None:
         """Make the object visible, or raise ``FileNotFoundError`` if the upload is no longer there."""
 
 

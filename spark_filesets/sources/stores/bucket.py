@@ -149,7 +149,7 @@ class BucketStore(RangedStore):
         self._call("upload_part", Key=self._name(key), UploadId=upload, PartNumber=part_no, Body=body)
         return len(body)
 
-    def finish_upload(self, key: str, upload: str) -> None:
+    def finish_upload(self, key: str, upload: str, mtime_ms: int | None = None) -> None:
         request = {"Key": self._name(key), "UploadId": upload}
         parts, page = [], {"IsTruncated": True, "NextPartNumberMarker": 0}
         while page["IsTruncated"]:

@@ -86,9 +86,7 @@ class MountedStore(RangedStore):
             try:
                 with open(handle, "wb") as stream:
                     size = sum(map(stream.write, itertools.chain([first], chunks)))
-                if mtime_ms is not None:
-                    os.utime(temporary, ns=(mtime_ms * 1_000_000,) * 2, dir_fd=parent)
-                os.replace(temporary, name, src_dir_fd=parent, dst_dir_fd=parent)
+                _publish(parent, temporary, name, mtime_ms)
             except BaseException:
                 with suppress(OSError):
                     os.unlink(temporary, dir_fd=parent)
@@ -118,9 +116,9 @@ class MountedStore(RangedStore):
             stream.seek(start)
             return sum(map(stream.write, chunks))
 
-    def finish_upload(self, key: str, upload: str) -> None:
+    def finish_upload(self, key: str, upload: str, mtime_ms: int | None = None) -> None:
         with self._parent(key) as (parent, name):
-            os.replace(upload, name, src_dir_fd=parent, dst_dir_fd=parent)
+            _publish(parent, upload, name, mtime_ms)
 
     def _create(self) -> None:
         os.makedirs(self.uri)
@@ -152,6 +150,12 @@ class MountedStore(RangedStore):
             os.close(handle)
 
 
+def _publish(parent: int, temporary: str, name: bytes, mtime_ms: int | None) -> None:
+    if mtime_ms is not None:
+        os.utime(temporary, ns=(mtime_ms * 1_000_000,) * 2, dir_fd=parent)
+    os.replace(temporary, name, src_dir_fd=parent, dst_dir_fd=parent)
+
+
 def _open_child(parent: int, name: bytes, create: bool) -> int:
     try:
         return os.open(name, _OPEN_DIRECTORY, dir_fd=parent)

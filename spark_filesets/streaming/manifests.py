@@ -56,7 +56,7 @@ class PrefixUsage(StreamJob):
         return self._totals.read().where("n_objects > 0")
 
     def _apply(self, batch: DataFrame, batch_id: int, listed: DataFrame) -> None:
-        touched = batch.select("key")
+        touched = batch.select("key").distinct()
         known = listed.join(touched, "key", "left_semi").union(self._objects.read(batch_id, touched).drop("replaced"))
         winners = (
             known.selectExpr("*", "false AS arrived")

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spark_filesets.functions import keys
 from spark_filesets.functions.tasks import task_count, total_cost, with_results
-from spark_filesets.operators.report import report_folder
 from spark_filesets.session import ship_package
+from spark_filesets.sources.roots import folder_outside
 from spark_filesets.sources.stores import Root, Store, open_store
 from spark_filesets.streaming.job import StreamJob
 from spark_filesets.streaming.upserts import UpsertTable
@@ -35,7 +35,7 @@ class UploadWriter(StreamJob):
 
     def start(self, uploads: DataFrame, root: Root) -> StreamingQuery:
         store = open_store(root)
-        report_folder(self._spark, self._job_dir, store)
+        folder_outside(self._spark, self._job_dir, store)
         ship_package(self._spark)
         sound_key = keys.is_valid() & keys.fits_filesystem()
         problem = F.when(~sound_key, "invalid_key").when(F.isnull("content"), "null_content")
@@ -67,11 +67,9 @@ class UploadWriter(StreamJob):
 
         if measured["in_the_way"]:
             checkpoint(with_results(changes.where("in_the_way"), clear, ["key"], "removed boolean", store.threads))
-        loaded = (
-            changes.join(accepted.select("key", "upload_id", "content", "mtime_ms"), ["key", "upload_id"], "left")
-            .dropDuplicates(["key"])
-            .repartition(task_count(self._spark, measured["cost"]), "key")
-        )
+        contents = accepted.select("key", "upload_id", "content", "mtime_ms").dropDuplicates(["key", "upload_id"])
+        n_tasks = task_count(self._spark, measured["cost"])
+        loaded = changes.join(contents, ["key", "upload_id"], "left").repartition(n_tasks, "key")
         written = checkpoint(
             with_results(
                 loaded, write, ["key", "content", "mtime_ms"], "blocked boolean", store.threads, drop=["content"]

@@ -1,4 +1,4 @@
-"""A saved table that micro-batches update by key, at a cost that follows the batch and not the table."""
+"""A saved table that micro-batches update by key, without writing it all again each time."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ class UpsertTable:
         layers = self._layers(before)
         rows = self._scan(layers)
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+            rows = rows.join(only.distinct(), only.columns, "left_semi")
         return (self._latest(rows) if len(layers) > 1 else rows).where("NOT _deleted").select(*self._columns)
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: str = "false") -> DataFrame:

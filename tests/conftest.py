@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            # Tiny jobs finish before the optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )

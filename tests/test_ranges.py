@@ -5,9 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spark_filesets import ls, open_store
+from spark_filesets import cp, ls, open_store, sync
 from spark_filesets.operators.grep import grep, scan_range
-from spark_filesets.operators.ranges import byte_ranges, concat_parts, cp_in_ranges
+from spark_filesets.operators.ranges import byte_ranges, concat_parts
 from tests.faulty_stores import failing, recorded, recording
 from tests.support import as_dict, frame, read_tree, statuses, write_tree
 
@@ -34,11 +34,11 @@ def test_an_object_stays_hidden_until_all_ranges_are_in_and_a_restart_copies_onl
     listing, options = ls(spark, src), {"range_bytes": 10, "report_dir": tmp_path / "job"}
 
     flaky = failing(dst, "write_range", lambda key, upload, part_no, *rest: key == "big" and part_no in (3, 10))
-    assert statuses(cp_in_ranges(listing, src, flaky, **options)) == dict.fromkeys(files, "done") | {"big": "failed"}
+    assert statuses(cp(listing, src, flaky, **options)) == dict.fromkeys(files, "done") | {"big": "failed"}
     assert "big" not in read_tree(dst)
 
     watched = recording(dst, "write_range", lambda key, upload, part_no, *rest: (key, part_no), tmp_path / "writes")
-    assert statuses(cp_in_ranges(listing, src, watched, **options)) == dict.fromkeys(files, "skipped") | {"big": "done"}
+    assert statuses(cp(listing, src, watched, **options)) == dict.fromkeys(files, "skipped") | {"big": "done"}
     assert recorded(tmp_path / "writes") == ["('big', 10)", "('big', 3)"]
     assert read_tree(dst) == files
 
@@ -46,12 +46,22 @@ def test_an_object_stays_hidden_until_all_ranges_are_in_and_a_restart_copies_onl
 def test_a_source_that_changed_after_a_stop_is_copied_afresh(spark, tmp_path):
     src, dst = write_tree(tmp_path / "src", {"big": b"a" * 30}), open_store(tmp_path / "dst")
     listing, options = ls(spark, src), {"range_bytes": 10, "report_dir": tmp_path / "job"}
-    cp_in_ranges(listing, src, failing(dst, "write_range", lambda key, upload, part_no, *rest: part_no == 3), **options)
+    cp(listing, src, failing(dst, "write_range", lambda key, upload, part_no, *rest: part_no == 3), **options)
     write_tree(src, {"big": b"b" * 30}, mtime_ms=2_000_000)
-    cp_in_ranges(listing, src, dst, **options)
+    cp(listing, src, dst, **options)
     assert read_tree(dst)["big"] == b"b" * 30
 
 
+def test_a_sync_copies_large_objects_in_ranges_and_keeps_their_time(spark, tmp_path):
+    src = write_tree(tmp_path / "src", {"big": b"0123456789" * 2 + b"!", "small": b"1"}, mtime_ms=77)
+    dst = open_store(write_tree(tmp_path / "dst", {"big": b"old"}))
+    watched = recording(dst, "write_range", lambda key, upload, part_no, *rest: part_no, tmp_path / "writes")
+    assert statuses(sync(spark, src, watched, range_bytes=10)) == {"big": "done", "small": "done"}
+    assert recorded(tmp_path / "writes") == ["1", "2", "3"]
+    assert read_tree(dst) == read_tree(src)
+    assert dst.stat("big").mtime_ms == 77
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_only_finished_directories_are_joined_and_in_key_order(spark, tmp_path):
     files = {f"crowded/part-{number}": b"%d," % number for number in range(40)}
