@@ -4,7 +4,7 @@ from spark_filesets.errors import FilesetError, RemovalRefusedError, RootError,
 from spark_filesets.operators.content import checksum, get
 from spark_filesets.operators.selection import match
 from spark_filesets.operators.sync import apply_plan, sync
-from spark_filesets.operators.transfer import cp, mv, put, resume_mv, rm
+from spark_filesets.operators.transfer import cp, mv, put, resume_mv, rm, sweep
 from spark_filesets.plans.sync import plan_totals, sync_plan
 from spark_filesets.reports.browse import ls_level
 from spark_filesets.session import build_session
@@ -34,6 +34,7 @@ __all__ = [
     "rm",
     "save_table",
     "staging_root",
+    "sweep",
     "sync",
     "sync_plan",
 ]

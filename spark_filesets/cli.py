@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_filesets import FilesetError, build_session, checksum, cp, get, load_table, ls, mv, put, rm, save_table, sync
+from spark_filesets.operators.content import MAX_OBJECT_BYTES
 from spark_filesets.operators.report import FAILED
 from spark_filesets.operators.selection import Selection, match
 from spark_filesets.plans.sync import MODES
@@ -70,7 +71,7 @@ def _ls(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _get(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load objects into a table."""
-    return _deliver(get(_selected(spark, args), args.root), args.out)
+    return _deliver(get(_selected(spark, args), args.root, args.max_bytes), args.out)
 
 
 def _put(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -113,8 +114,9 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     inputs = [read_arrivals(spark, f"{args.data_dir}/{table}.parquet", table) for table in streamed]
     inputs += [read_table(spark, args.data_dir, table) for table in static]
     inputs += [args.root] if job_class is UploadWriter else []
-    job_class(spark, args.job_dir, interval=args.interval).start(*inputs).awaitTermination()
-    return EXIT_OK
+    job = job_class(spark, args.job_dir, interval=args.interval)
+    job.start(*inputs).awaitTermination()
+    return _deliver(job.result(), None)
 
 
 def _selected(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -171,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("ls", _ls, selecting, saving).add_argument("--checksum", action="store_true")
-    add("get", _get, selecting, saving)
+    add("get", _get, selecting, saving).add_argument("--max-bytes", type=int, default=MAX_OBJECT_BYTES)
     putting = add("put", _put, writing)
     putting.add_argument("table")
     putting.add_argument("root")

@@ -37,6 +37,11 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
 def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """Yield the paths that match ``pattern``, the greatest first."""
     filesystem, location = _resolve(spark, pattern)

@@ -59,6 +59,7 @@ def unfinished_changes(log: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def save_worklist(changes: DataFrame, path: Location | None) -> DataFrame:
+    """Save the changes sorted by run. Most runs leave a row or two, too little for a folder each."""
     return save_table(changes, path, cluster_by=["run_id", "key"])
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_filesets.errors import UnsafeChangeError
-from spark_filesets.functions import keys
 from spark_filesets.functions.tasks import spread, task_count, total_cost, with_results
 from spark_filesets.operators.content import digest
 from spark_filesets.operators.ranges import RANGE_BYTES
@@ -25,11 +24,10 @@ from spark_filesets.operators.report import (
 from spark_filesets.operators.selection import Selection
 from spark_filesets.operators.transfer import copy_planned
 from spark_filesets.plans.sync import check_mode, decide, pair_up
-from spark_filesets.sources.listing import list_roots
+from spark_filesets.sources.listing import is_temporary, list_roots
 from spark_filesets.sources.roots import folder_outside, open_pair
 from spark_filesets.sources.snapshots import Location, save_table
 from spark_filesets.sources.stores import Root, Store
-from spark_filesets.sources.stores.base import TEMPORARY_NAME
 from spark_filesets.workspace import checkpoint_measuring
 
 
@@ -62,16 +60,15 @@ def sync(
     if delete and not dry_run:
         dst.require_removable()
     src_listing, dst_listing = list_roots(spark, [src, dst])
+    src_listing = src_listing.where(~is_temporary())
     if delete and src_listing.isEmpty():
         raise UnsafeChangeError(f"{src.uri} is empty, so this sync would delete the whole destination")
 
     in_scope = F.expr(Selection(include=include, exclude=exclude).sql())
-    is_temporary = F.rlike(keys.name(), F.lit(rf"\A{TEMPORARY_NAME}\z"))
-    pairs = pair_up(src_listing.where(in_scope | is_temporary), dst_listing.where(in_scope | is_temporary))
-    pairs = pairs.withColumn("leftover", is_temporary & ~F.col("in_src")).where(in_scope | F.col("leftover"))
+    pairs = pair_up(src_listing.where(in_scope), dst_listing.where(in_scope | is_temporary()))
     if compare == "checksum":
         pairs = _with_digests(pairs, src, dst)
-    plan = decide(pairs, F.lit(compare), delete).selectExpr(
+    plan = decide(pairs.withColumn("leftover", is_temporary()), F.lit(compare), delete).selectExpr(
         "key",
         "if(leftover, 'delete', action) AS action",
         "if(leftover, 'leftover', reason) AS reason",

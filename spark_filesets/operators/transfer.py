@@ -23,11 +23,12 @@ from spark_filesets.functions.tasks import spread, task_count, total_cost, with_
 from spark_filesets.operators.ranges import RANGE_BYTES, copy_in_ranges
 from spark_filesets.operators.report import DONE, OUTCOME, PLANNED, SKIPPED, Outcome, reporting_errors, save_report
 from spark_filesets.operators.validation import require_safe
+from spark_filesets.sources.listing import is_temporary, list_roots
 from spark_filesets.sources.roots import folder_outside, open_existing, open_pair
 from spark_filesets.sources.snapshots import Location, latest_snapshot, save_table
 from spark_filesets.sources.stores import Root, Store, open_store
 from spark_filesets.sources.stores.base import RangedStore
-from spark_filesets.workspace import checkpoint_measuring
+from spark_filesets.workspace import checkpoint, checkpoint_measuring
 
 
 def put(
@@ -164,6 +165,7 @@ def resume_mv(spark: SparkSession, src: Root, dst: Root, report_dir: Location) -
         raise RootError(f"{report_dir} holds no plan for a move between these roots")
     if plan.notes["by_copy"]:
         src.require_removable()
+        sweep(spark, dst)
     findings = spread(plan.read(spark), size="bytes")
     return _move(findings, src, dst, plan.notes["by_copy"], folder_outside(spark, report_dir, src, dst))
 
@@ -199,6 +201,28 @@ def rm(
     return save_report(findings if dry_run else _act(findings, delete, ["key"], store.threads), folder)
 
 
+def sweep(spark: SparkSession, root: Root) -> DataFrame:
+    """Remove the temporaries that killed tasks left in a root on which no job is running.
+
+    Returns ``key, size, removed``. Outside a staging root only those of this run are removed.
+    """
+    store = open_store(root)
+    leftovers = list_roots(spark, [store])[0].where(is_temporary()).select("key", "size")
+    return remove_own_files(leftovers, store)
+
+
+def remove_own_files(files: DataFrame, store: Store) -> DataFrame:
+    """Remove those of the listed files that this run made, and add whether each was ``removed``."""
+
+    def remove(key: str) -> tuple[bool]:
+        removable = store.may_remove(key) and store.find(key) is not None
+        if removable:
+            store.remove(key)
+        return (removable,)
+
+    return checkpoint(with_results(files, remove, ["key"], "removed boolean", store.threads))
+
+
 def _changes(manifest: DataFrame, dst_key: Column | str, carry: Sequence[str]) -> DataFrame:
     destination = F.col(dst_key) if isinstance(dst_key, str) else dst_key
     size = "bigint(size)" if "size" in manifest.columns else "bigint(NULL)"

@@ -20,11 +20,11 @@ def in_waves(copies: DataFrame, wave_bytes: int) -> DataFrame:
 
 
 def save_waves(waves: DataFrame, path: Location | None) -> DataFrame:
-    return save_table(waves, path, cluster_by=["wave", "key"])
+    return save_table(waves, path, partition_by=["wave"])
 
 
 def read_wave(spark: SparkSession, path: Location, wave: int) -> DataFrame:
-    """The manifest of one saved wave. The row groups of other waves are not read."""
+    """The manifest of one saved wave. The files of other waves are not opened."""
     return load_table(spark, path).where(F.col("wave") == wave)
 
 

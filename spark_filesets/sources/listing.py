@@ -13,13 +13,14 @@ import functools
 from collections import deque
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spark_filesets.functions.keys import MAX_SEGMENT_BYTES
+from spark_filesets.functions import keys
 from spark_filesets.functions.tasks import OBJECT_COST, map_partitions, task_count
 from spark_filesets.sources.roots import open_existing
 from spark_filesets.sources.stores import Root, Store
-from spark_filesets.sources.stores.base import DIRECTORY, NAME, OBJECT, RANGE, Entry, segments
+from spark_filesets.sources.stores.base import DIRECTORY, NAME, OBJECT, RANGE, TEMPORARY_NAME, Entry, segments
 from spark_filesets.workspace import scratch_table_measuring
 
 _ENTRY = "root int, kind string, key string, size bigint, mtime_ms bigint, after string, until string"
@@ -34,16 +35,22 @@ def ls(spark: SparkSession, root: Root, prefix: str = "", *, budget: int = _BUDG
     """List every object whose key starts with ``prefix``; returns ``key, size, mtime_ms``.
 
     No content is read, no link is followed or listed, and no directory is opened that cannot hold a
-    match. A missing root or an unreadable directory fails the job. ``budget`` is the number of entries
-    that a task visits before it hands the rest on.
+    match. The temporaries of this library's unfinished writes are not objects. A missing root or an
+    unreadable directory fails the job. ``budget`` is the number of entries that a task visits before it
+    hands the rest on.
     """
-    return list_roots(spark, [open_existing(root)], prefix, budget=budget)[0]
+    return list_roots(spark, [open_existing(root)], prefix, budget=budget)[0].where(~is_temporary())
+
+
+def is_temporary() -> Column:
+    """Whether ``key`` names the temporary file of a write, which a killed task may have left behind."""
+    return F.rlike(keys.name(), F.lit(rf"\A{TEMPORARY_NAME}\z"))
 
 
 def list_roots(
     spark: SparkSession, stores: Sequence[Store], prefix: str = "", *, budget: int = _BUDGET
 ) -> list[DataFrame]:
-    """List several roots in the same passes. Here a missing root counts as empty."""
+    """List several roots in the same passes. Here a missing root counts as empty, and temporaries show."""
     top = Entry(DIRECTORY, prefix[: prefix.rfind("/") + 1])
     wanted = [store.exists() and _can_exist(top.key) for store in stores]
 
@@ -94,6 +101,6 @@ def _walk(work: Iterator[tuple], stores: Sequence[Store], prefix: str, budget: i
 
 def _can_exist(directory: str) -> bool:
     try:
-        return not directory or all(len(part.encode()) <= MAX_SEGMENT_BYTES for part in segments(directory[:-1]))
+        return not directory or all(len(part.encode()) <= keys.MAX_SEGMENT_BYTES for part in segments(directory[:-1]))
     except OSError:
         return False

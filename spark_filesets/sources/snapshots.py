@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import os
-import posixpath
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -74,9 +73,9 @@ def save_table(
 
 def snapshots(spark: SparkSession, path: Location) -> Iterator[Snapshot]:
     """Yield the committed versions of a table, newest first."""
-    for marker in hadoop.glob_descending(spark, f"{path}/{_ANY_VERSION}/_SUCCESS"):
-        folder = posixpath.dirname(marker)
-        yield Snapshot(folder, **json.loads(hadoop.read_file(spark, f"{folder}/{_DESCRIPTION}")))
+    for folder in hadoop.glob_descending(spark, f"{path}/{_ANY_VERSION}"):
+        if hadoop.exists(spark, f"{folder}/_SUCCESS"):
+            yield Snapshot(folder, **json.loads(hadoop.read_file(spark, f"{folder}/{_DESCRIPTION}")))
 
 
 def latest_snapshot(spark: SparkSession, path: Location) -> Snapshot:

@@ -75,9 +75,10 @@ class SettledChanges(StreamJob):
 class OverdueCopies(StreamJob):
     """The writes for which no successful copy of the key started within a deadline.
 
-    A write is in the table from its arrival until a copy that covers it arrives, however late that is.
-    Copies are kept only as the first and last start per key and stretch of the deadline's length. A write
-    is covered by the last copy of its own stretch or the first of the next, or by none.
+    A write is in the table from its arrival until a copy that covers it arrives, however late that is, so
+    an alarm should look only at rows whose deadline has passed. Copies are kept as just the first and last
+    start per key and stretch of the deadline's length: a write is covered by the last copy of its own
+    stretch or the first of the next, or by none.
     """
 
     @property

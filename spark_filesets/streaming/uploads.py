@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spark_filesets.functions import keys
 from spark_filesets.functions.tasks import task_count, total_cost, with_results
+from spark_filesets.operators.transfer import remove_own_files
 from spark_filesets.session import ship_package
 from spark_filesets.sources.roots import folder_outside
 from spark_filesets.sources.stores import Root, Store, open_store
@@ -42,6 +43,10 @@ class UploadWriter(StreamJob):
         judged = uploads.withColumn("problem", problem)
         return self._start(judged, lambda batch, batch_id: self._write(batch, batch_id, store))
 
+    def result(self) -> DataFrame:
+        """``key, upload_id`` for every file that the job has written."""
+        return self._ledger.read().where("NOT is_directory").drop("is_directory")
+
     def quarantined(self) -> DataFrame:
         return self._quarantine.read()
 
@@ -51,12 +56,6 @@ class UploadWriter(StreamJob):
             self._changes(accepted, batch_id), cost=total_cost("size"), in_the_way="count_if(in_the_way)"
         )
 
-        def clear(key: str) -> tuple[bool]:
-            removable = store.may_remove(key) and store.find(key) is not None
-            if removable:
-                store.remove(key)
-            return (removable,)
-
         def write(key: str, content: bytes | None, mtime_ms: int | None) -> tuple[bool]:
             try:
                 if content is not None:
@@ -66,7 +65,7 @@ class UploadWriter(StreamJob):
             return (False,)
 
         if measured["in_the_way"]:
-            checkpoint(with_results(changes.where("in_the_way"), clear, ["key"], "removed boolean", store.threads))
+            remove_own_files(changes.where("in_the_way"), store)
         contents = accepted.select("key", "upload_id", "content", "mtime_ms").dropDuplicates(["key", "upload_id"])
         n_tasks = task_count(self._spark, measured["cost"])
         loaded = changes.join(contents, ["key", "upload_id"], "left").repartition(n_tasks, "key")

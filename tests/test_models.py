@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spark_filesets.functions.times import HOUR_MS, epoch_ms
-from spark_filesets.models import queries, rewrites
+from spark_filesets.models import queries, rewrites, transfers
 from spark_filesets.models.anomalies import unusual_hours
-from spark_filesets.sources.tables import read_table
+from spark_filesets.sources.tables import SCHEMAS, read_table
 from tests.support import as_dict, frame, run_sql
 
 
@@ -46,6 +46,25 @@ def test_changing_objects_rank_first_without_a_look_at_the_latest_listing(spark,
     assert rewrites.backtest(history.where("listed_on > DATE '2024-06-20'"), tmp_path / "short").isEmpty()
 
 
+def test_a_slow_and_flaky_site_is_learned_and_unknowns_get_a_middling_prediction(spark, tmp_path):
+    runs = [(1, "cp", None, "s://good/a", False, 0, None), (2, "cp", None, "s://bad/b/", False, 0, None)]
+    outcomes = [(1, "done", 10), (2, "done", 1000), (2, "failed", 1)] * 500 + [(1, "done", None), (1, "done", -1)]
+    log = [
+        (entry_id, run_id, "key", None, "copy", status, None, None, -1, duration_ms)
+        for entry_id, (run_id, status, duration_ms) in enumerate([*outcomes, (3, "done", None)])
+    ]
+    repeated = frame(spark, log * 2, SCHEMAS["transfer_log"])
+    attempts = transfers.attempts(repeated, frame(spark, runs, SCHEMAS["transfer_runs"]))
+    transfers.learn_durations(attempts.where("run_id < 3"), tmp_path / "time")
+    transfers.learn_failures(attempts.where("run_id < 3"), tmp_path / "risk")
+    planned = attempts.drop("entry_id", "duration_ms", "failed").distinct()
+    scored = transfers.predict_failures(transfers.predict_durations(planned, tmp_path / "time"), tmp_path / "risk")
+    good, bad, unknown = scored.orderBy("run_id").collect()
+    assert (good.predicted_ms, bad.predicted_ms) == pytest.approx((10, 1000), rel=0.1)
+    assert (good.risk, bad.risk) == pytest.approx((0, 0.5), abs=0.1)
+    assert good.predicted_ms < unknown.predicted_ms < bad.predicted_ms and good.risk < unknown.risk < bad.risk
+
+
 def test_a_model_without_history_still_predicts(spark, awkward_dir):
     scored = queries.transfer_time_model(spark, str(awkward_dir), held_out_from="1970-01-01")
     predictions = as_dict(scored, "entry_id", "predicted_ms")

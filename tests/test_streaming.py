@@ -69,6 +69,7 @@ def test_a_late_put_does_not_revive_a_deleted_key(spark, tmp_path, replay):
     first = [event(1, "a", "delete", 20, size=9), event(2, "b", "put", 10, size=1), event(3, "c", "tag", 10)]
     replay(job.start, change_feed=[first, [event(4, "a", "put", 10, size=5), event(5, "b", "put", 10), *first]])
     assert_same_rows(job.result().collect(), [("a", 1, 20, False, None, None), ("b", 5, 10, True, None, None)])
+    assert any((tmp_path / "job/progress/state").rglob("*.changelog")), "the state should be kept in RocksDB"
 
 
 def test_usage_follows_overwrites_and_deletes_from_a_listing(spark, tmp_path, replay):
@@ -137,4 +138,5 @@ def test_each_key_ends_with_its_newest_upload_and_directories_win(spark, staging
     uploads = [[(*row, None, 0) for row in batch] for batch in (first, second * 2 + first)]
     replay(lambda stream: job.start(stream, staging), uploads=uploads)
     assert read_tree(staging) == {"a": b"new", "b": b"new", "c/x/y": b"1", "d/e": b"", "foreign/x": b""}
+    assert as_dict(job.result(), "key", "upload_id") == {"a": 5, "b": 6, "c/x/y": 7, "d/e": 3}
     assert as_dict(job.quarantined(), "upload_id", "problem") == {4: "invalid_key", 9: "null_content", 10: "blocked"}

@@ -1,6 +1,7 @@
 """Saved tables, and the jobs that keep them current."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -100,4 +101,5 @@ def test_one_part_of_a_work_list_is_read_alone(spark, awkward_dir, tmp_path, cap
     part = read_one(spark, tmp_path, chosen)
     assert_same_rows(part.collect(), [row for row in rows if row[column] == chosen])
     part.explain("formatted")
-    assert f"EqualTo({column},{chosen})" in capsys.readouterr().out
+    pruned = rf"PartitionFilters: .*\({column}#\w+ = {chosen}\)|PushedFilters: .*EqualTo\({column},{chosen}\)"
+    assert re.search(pruned, capsys.readouterr().out)

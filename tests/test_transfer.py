@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from spark_filesets import RemovalRefusedError, RootError, UnsafeChangeError, cp, ls, mv, open_store, put, resume_mv, rm
 from spark_filesets.operators.report import saved_report
-from tests.faulty_stores import dying_once_after, failing
+from spark_filesets.operators.transfer import sweep
+from tests.faulty_stores import dying_once_after, dying_once_while_writing, failing
 from tests.support import AWKWARD_FILES, as_dict, frame, path_of, read_tree, statuses, write_tree
 
 
@@ -161,6 +162,15 @@ def test_nothing_is_removed_from_a_root_that_this_run_did_not_make(spark, stagin
     assert read_tree(theirs) == {"a": b"1"}
 
 
+def test_the_temporary_of_a_killed_write_is_no_object_and_can_be_swept(spark, tmp_path):
+    root = open_store(tmp_path / "root")
+    put(frame(spark, [("d/a", b"1")], "key string, content binary"), dying_once_while_writing(root, "d/a", tmp_path))
+    (leftover,) = set(read_tree(root)) - {"d/a"}
+    assert set(as_dict(ls(spark, root), "key")) == {"d/a"}
+    assert as_dict(sweep(spark, root), "key", "removed") == {leftover: True}
+    assert read_tree(root) == {"d/a": b"1"}
+
+
 def test_verbs_report_the_same_when_a_task_is_killed_and_retried(spark, staging, tmp_path):
     files = {f"f{number}": bytes([number]) for number in range(12)}
     src = write_tree(tmp_path / "src", files)
