@@ -40,10 +40,13 @@ def task_count(spark: SparkSession, cost: int | None = None) -> int:
     return max(min(cost // _MIN_TASK_COST + 1, cores), min(cost // _MAX_TASK_COST, _MAX_TASKS))
 
 
-def spread(rows: DataFrame, by: Sequence[str] = ("key",), size: str = "size") -> DataFrame:
-    """Pin rows that name objects and deal them out over a number of tasks that fits their bytes."""
+def spread(rows: DataFrame, size: str = "size", together: Sequence[str] = ()) -> DataFrame:
+    """Pin rows that name objects and deal them out over a number of tasks that fits their bytes.
+
+    ``size`` is SQL for the bytes that a row will move. Rows that are equal in ``together`` share a task.
+    """
     pinned, measured = checkpoint_measuring(rows, cost=total_cost(size))
-    return pinned.repartition(task_count(rows.sparkSession, measured["cost"]), *by)
+    return pinned.repartition(task_count(rows.sparkSession, measured["cost"]), *together)
 
 
 def with_results(

@@ -65,7 +65,7 @@ def read_back(report: DataFrame, root: Root, statuses: Sequence[str] = (DONE,))
         found = status in statuses and store.find(dst_key)
         return (found.size, digest(store.read(dst_key))) if found else (None, None)
 
-    dealt = spread(report, report.columns, size="bytes")
+    dealt = spread(report, size="bytes")
     return with_results(dealt, measure, ["dst_key", "status"], "size bigint, sha256 string", store.threads)
 
 

@@ -71,4 +71,4 @@ def unpack(index: DataFrame, archives: Root) -> DataFrame:
 
 
 def _by_archive(index: DataFrame) -> DataFrame:
-    return spread(index.select(*_INDEX_COLUMNS), ["archive"]).sortWithinPartitions("archive", "slot")
+    return spread(index.select(*_INDEX_COLUMNS), together=["archive"]).sortWithinPartitions("archive", "slot")

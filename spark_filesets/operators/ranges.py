@@ -63,7 +63,7 @@ def byte_ranges(objects: DataFrame, range_bytes: int, size: str = "size") -> Dat
 
 def spread_ranges(manifest: DataFrame, range_bytes: int) -> DataFrame:
     """``key, size, part_no, start_byte, n_bytes`` for every range, dealt out over tasks."""
-    return spread(byte_ranges(manifest.select("key", "size"), range_bytes), ["key", "part_no"], "n_bytes")
+    return spread(byte_ranges(manifest.select("key", "size"), range_bytes), size="n_bytes")
 
 
 def checksum_ranges(manifest: DataFrame, root: Root, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -142,7 +142,7 @@ def _start_uploads(objects: DataFrame, start: Callable[..., tuple], dst: RangedS
         except OSError as error:
             return FAILED, error_text(error), None, None
 
-    dealt = objects.repartition(task_count(spark), "dst_key")
+    dealt = objects.repartition(task_count(spark))
     started, measured = checkpoint_measuring(
         with_results(dealt, guarded, ["key", "dst_key", "bytes"], _STARTED, dst.threads),
         cost=total_cost("bytes", where=f"status = '{PLANNED}'"),
@@ -167,7 +167,7 @@ def _write_ranges(
         return Outcome(DONE, length)
 
     inputs = ["n_bytes", "key", "start_byte", "dst_key", "upload", "part_no", "dst_start"]
-    dealt = ranges.select(*inputs).repartition(n_tasks, "dst_key", "part_no")
+    dealt = ranges.select(*inputs).repartition(n_tasks)
     outcomes = with_results(dealt, write, inputs, OUTCOME)
     failures = checkpoint(outcomes.where(f"status = '{FAILED}'").select("dst_key", "error"))
     return failures.groupBy("dst_key").agg(F.min("error").alias("range_error"))

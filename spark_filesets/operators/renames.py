@@ -47,7 +47,7 @@ def mv_at_once(
         except OSError as error:
             return FAILED, error_text(error), None, None
 
-    dealt = spread(moves.selectExpr("key", "dst_key", "'move' AS op"), ["key", "dst_key"], size="0")
+    dealt = spread(moves.selectExpr("key", "dst_key", "'move' AS op"), size="0")
     findings = checkpoint(with_results(dealt, inspect, ["key", "dst_key"], _FINDING, store.threads))
     # Parking separates all sources from all destinations, just as a second root would.
     require_safe(findings, "move", same_root=False)

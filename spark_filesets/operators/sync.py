@@ -120,7 +120,7 @@ def apply_plan(
         dst.require_removable()
 
     def dealt(op: str) -> DataFrame:
-        return changes.where(f"op = '{op}'").repartition(task_count(spark, measured[op]), "key")
+        return changes.where(f"op = '{op}'").repartition(task_count(spark, measured[op]))
 
     report = copy_planned(dealt("copy"), measured["largest"], src, dst, folder, range_bytes, keep_time=True)
     if measured["delete"]:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import errno
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ from spark_filesets.sources.stores.base import RangedStore
 from spark_filesets.workspace import checkpoint, checkpoint_measuring
 
 
+class _Findings(NamedTuple):
+    """Inspected report rows, dealt out over ``n_tasks`` for acting, and the largest object to act on."""
+
+    rows: DataFrame
+    n_tasks: int
+    largest: int
+
+
 def put(
     rows: DataFrame,
     root: Root,
@@ -56,10 +65,12 @@ def put(
         return Outcome(DONE, store.write(key, [content], mtime_ms))
 
     changes = contents.selectExpr("key", "key AS dst_key", "bigint(octet_length(content)) AS bytes", *carry)
-    findings, _ = _inspect(changes, "put", inspect, None, store)
+    findings = _inspect(changes, "put", inspect, None, store)
     if dry_run:
-        return save_report(findings, folder)
-    loaded = findings.join(contents.drop(*carry), "key", "left")
+        return save_report(findings.rows, folder)
+    # Hashing the findings lets the content stream past them, so that it is never sorted or broadcast.
+    dealt = contents.drop(*carry).repartition(findings.n_tasks, "key")
+    loaded = findings.rows.repartition(findings.n_tasks, "key").hint("shuffle_hash").join(dealt, "key", "left")
     written = _act(loaded, write, ["key", "content", "mtime_ms"], store.threads, drop=["content", "mtime_ms"])
     return save_report(written, folder)
 
@@ -91,10 +102,10 @@ def cp(
         return Outcome(PLANNED, src.describe(key).size if size is None else size)
 
     changes = _changes(manifest, "key" if dst_key is None else dst_key, carry)
-    findings, largest = _inspect(changes, "copy", inspect, src, dst)
+    findings = _inspect(changes, "copy", inspect, src, dst)
     if dry_run:
-        return save_report(findings, folder)
-    return save_report(copy_planned(findings, largest, src, dst, folder, range_bytes), folder)
+        return save_report(findings.rows, folder)
+    return save_report(copy_planned(findings.rows, findings.largest, src, dst, folder, range_bytes), folder)
 
 
 def copy_planned(
@@ -147,7 +158,7 @@ def mv(
         return Outcome(PLANNED, src.describe(key).size)
 
     changes = _changes(manifest, "key" if dst_key is None else dst_key, carry)
-    findings, _ = _inspect(changes, "move", inspect, src, dst)
+    findings = _inspect(changes, "move", inspect, src, dst).rows
     if dry_run:
         return save_report(findings, folder)
     save_table(findings, f"{folder}/plan", notes={"src": src.uri, "dst": dst.uri, "by_copy": by_copy})
@@ -197,7 +208,7 @@ def rm(
         return Outcome(DONE, size)
 
     changes = _changes(manifest, F.expr("string(NULL)"), carry)
-    findings, _ = _inspect(changes, "delete", inspect, store, store)
+    findings = _inspect(changes, "delete", inspect, store, store).rows
     return save_report(findings if dry_run else _act(findings, delete, ["key"], store.threads), folder)
 
 
@@ -229,16 +240,11 @@ def _changes(manifest: DataFrame, dst_key: Column | str, carry: Sequence[str]) -
     return manifest.select("key", destination.alias("dst_key"), F.expr(f"{size} AS bytes"), *carry)
 
 
-def _inspect(
-    changes: DataFrame, op: str, inspect: Callable[..., Outcome], src: Store | None, dst: Store
-) -> tuple[DataFrame, int]:
-    """Store what ``inspect`` finds for every change, and validate the list.
-
-    Returns the findings, dealt out for acting, and the size of the largest object to act on.
-    """
+def _inspect(changes: DataFrame, op: str, inspect: Callable[..., Outcome], src: Store | None, dst: Store) -> _Findings:
+    """Store what ``inspect`` finds for every change, and validate the list."""
     spark = changes.sparkSession
     n_tasks = task_count(spark)
-    dealt = changes.withColumn("op", F.lit(op)).repartition(n_tasks, "key", "dst_key")
+    dealt = changes.withColumn("op", F.lit(op)).repartition(n_tasks)
     threads = max((src or dst).threads, dst.threads)
     findings, measured = checkpoint_measuring(
         with_results(dealt, reporting_errors(inspect), ["bytes", "key", "dst_key"], OUTCOME, threads),
@@ -246,8 +252,9 @@ def _inspect(
         largest=f"coalesce(max(if(status = '{PLANNED}', bytes, 0)), 0)",
     )
     require_safe(findings, op, same_root=src is not None and src.uri == dst.uri)
-    n_needed = task_count(spark, measured["cost"])
-    return (findings.repartition(n_needed, "key", "dst_key") if n_needed > n_tasks else findings), measured["largest"]
+    if (n_needed := task_count(spark, measured["cost"])) > n_tasks:
+        findings, n_tasks = findings.repartition(n_needed), n_needed
+    return _Findings(findings, n_tasks, measured["largest"])
 
 
 def _act(

@@ -34,6 +34,10 @@ class MountedStore(RangedStore):
 
     def __init__(self, path: str | os.PathLike, threads: int = 1) -> None:
         super().__init__(os.path.realpath(path), threads)
+        # Tasks make directories only below this one, so a missing mount is an error and not a local write.
+        self._anchor = self.uri
+        while not os.path.isdir(self._anchor):
+            self._anchor = os.path.dirname(self._anchor)
 
     def exists(self) -> bool:
         return os.path.isdir(self.uri)
@@ -43,17 +47,17 @@ class MountedStore(RangedStore):
             if found := self.find(entry.key):
                 yield Entry(OBJECT, entry.key, *found)
             return
-        try:
-            with self._directory(entry.key.encode().split(b"/")[:-1]) as handle, os.scandir(handle) as children:
-                for child in children:
-                    key = entry.key + os.fsencode(child.name).decode()
-                    if child.is_file(follow_symlinks=False):
-                        yield Entry(NAME, key)
-                    elif child.is_dir(follow_symlinks=False):
-                        yield Entry(DIRECTORY, key + "/")
-        except (FileNotFoundError, NotADirectoryError) as error:
-            if not self.exists():
-                raise RootError(f"{self.uri} cannot be reached from this executor") from error
+        with (
+            suppress(FileNotFoundError, NotADirectoryError),
+            self._directory(entry.key.encode().split(b"/")[:-1]) as handle,
+            os.scandir(handle) as children,
+        ):
+            for child in children:
+                key = entry.key + os.fsencode(child.name).decode()
+                if child.is_file(follow_symlinks=False):
+                    yield Entry(NAME, key)
+                elif child.is_dir(follow_symlinks=False):
+                    yield Entry(DIRECTORY, key + "/")
 
     def stat(self, key: str) -> Stat | None:
         try:
@@ -94,7 +98,7 @@ class MountedStore(RangedStore):
         return size
 
     def renames_to(self, other: Store) -> bool:
-        return isinstance(other, MountedStore) and _device(self.uri) == _device(other.uri)
+        return isinstance(other, MountedStore) and os.stat(self._anchor).st_dev == os.stat(other._anchor).st_dev
 
     def rename(self, key: str, other: MountedStore, dst_key: str) -> None:
         with self._parent(key) as (parent, name), other._parent(dst_key, create=True) as (dst_parent, dst_name):
@@ -122,6 +126,7 @@ class MountedStore(RangedStore):
 
     def _create(self) -> None:
         os.makedirs(self.uri)
+        self._anchor = self.uri
 
     def _unlink(self, key: str) -> None:
         with suppress(FileNotFoundError), self._parent(key) as (parent, name):
@@ -138,9 +143,7 @@ class MountedStore(RangedStore):
 
     @contextmanager
     def _directory(self, path: list[bytes], create: bool = False) -> Iterator[int]:
-        if create and not self.exists():
-            os.makedirs(self.uri, exist_ok=True)
-        handle = os.open(self.uri, _OPEN_DIRECTORY)
+        handle = self._open_root(create)
         try:
             for segment in path:
                 outer, handle = handle, _open_child(handle, segment, create)
@@ -149,6 +152,17 @@ class MountedStore(RangedStore):
         finally:
             os.close(handle)
 
+    def _open_root(self, create: bool) -> int:
+        try:
+            return os.open(self.uri, _OPEN_DIRECTORY)
+        except FileNotFoundError as error:
+            if not os.path.isdir(self._anchor):
+                raise RootError(f"{self.uri} cannot be reached from this executor") from error
+            if not create:
+                raise
+        os.makedirs(self.uri, exist_ok=True)
+        return os.open(self.uri, _OPEN_DIRECTORY)
+
 
 def _publish(parent: int, temporary: str, name: bytes, mtime_ms: int | None) -> None:
     if mtime_ms is not None:
@@ -170,9 +184,3 @@ def _open_child(parent: int, name: bytes, create: bool) -> int:
 def _require_regular(found: os.stat_result, key: str) -> None:
     if not stat.S_ISREG(found.st_mode):
         raise OSError(errno.EISDIR if stat.S_ISDIR(found.st_mode) else errno.EINVAL, "not a regular file", key)
-
-
-def _device(path: str) -> int:
-    while not os.path.exists(path):
-        path = os.path.dirname(path)
-    return os.stat(path).st_dev

@@ -68,7 +68,7 @@ class UploadWriter(StreamJob):
             remove_own_files(changes.where("in_the_way"), store)
         contents = accepted.select("key", "upload_id", "content", "mtime_ms").dropDuplicates(["key", "upload_id"])
         n_tasks = task_count(self._spark, measured["cost"])
-        loaded = changes.join(contents, ["key", "upload_id"], "left").repartition(n_tasks, "key")
+        loaded = changes.hint("shuffle_hash").join(contents, ["key", "upload_id"], "left").repartition(n_tasks, "key")
         written = checkpoint(
             with_results(
                 loaded, write, ["key", "content", "mtime_ms"], "blocked boolean", store.threads, drop=["content"]

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from spark_filesets import ls, open_store
+from spark_filesets import RootError, ls, open_store
 from spark_filesets.sources.stores import ArrowStore, BucketStore, MountedStore
 from spark_filesets.sources.stores.base import DIRECTORY, OBJECT, Entry
 from spark_filesets.sources.stores.bucket import key_between
@@ -162,6 +162,16 @@ def test_a_mounted_key_may_be_longer_than_the_longest_path(tmp_path):
     assert everything_in(store) == {key: b"1"}
 
 
+def test_a_root_that_is_no_longer_mounted_is_neither_empty_nor_made_anew(tmp_path):
+    (tmp_path / "mount").mkdir()
+    store = MountedStore(tmp_path / "mount/new")
+    (tmp_path / "mount").rename(tmp_path / "elsewhere")
+    for action in (lambda: everything_in(store), lambda: store.stat("a"), lambda: store.write("a", [])):
+        with pytest.raises(RootError):
+            action()
+    assert not (tmp_path / "mount").exists()
+
+
 def test_the_scheme_chooses_the_store(tmp_path):
     assert open_store(f"file://{tmp_path}/p%20q").uri == f"{tmp_path}/p%20q"
     assert isinstance(open_store("hdfs://namenode.example/data"), ArrowStore)
