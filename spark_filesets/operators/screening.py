@@ -149,12 +149,12 @@ def put_rows(
         functools.reduce(operator.or_, map(F.isnull, segments)).alias("incomplete"),
     )
     sound_key = ~F.col("incomplete") & keys.is_valid() & keys.fits_filesystem() & (keys.depth() == len(segments) - 1)
-    judged = keyed.withColumn("problem", F.when(~sound_key, "invalid_key").when(F.isnull("content"), "null_content"))
+    screened = keyed.withColumn("problem", F.when(~sound_key, "invalid_key").when(F.isnull("content"), "null_content"))
     rejected = save_table(
-        judged.where("problem IS NOT NULL").select(id_column, "key", "problem"), f"{folder}/quarantine"
+        screened.where("problem IS NOT NULL").select(id_column, "key", "problem"), f"{folder}/quarantine"
     )
     report = put(
-        judged.where("problem IS NULL"),
+        screened.where("problem IS NULL"),
         root,
         overwrite=overwrite,
         dry_run=dry_run,

@@ -9,6 +9,8 @@ from spark_filesets.functions.ordered import numbered, running
 from spark_filesets.functions.tasks import OBJECT_COST
 from spark_filesets.sources.snapshots import Location, load_table, save_table
 
+_WAVES_PER_FOLDER = 32
+
 
 def in_waves(copies: DataFrame, wave_bytes: int) -> DataFrame:
     """Order a manifest newest first and cut it into waves of about ``wave_bytes``.
@@ -20,12 +22,14 @@ def in_waves(copies: DataFrame, wave_bytes: int) -> DataFrame:
 
 
 def save_waves(waves: DataFrame, path: Location | None) -> DataFrame:
-    return save_table(waves, path, partition_by=["wave"])
+    """Save waves in folders of consecutive ones, since a wave of large objects is too small for a file."""
+    foldered = waves.withColumn("folder", F.expr(f"wave DIV {_WAVES_PER_FOLDER}"))
+    return save_table(foldered.sortWithinPartitions("folder", "wave"), path, partition_by=["folder"]).drop("folder")
 
 
 def read_wave(spark: SparkSession, path: Location, wave: int) -> DataFrame:
-    """The manifest of one saved wave. The files of other waves are not opened."""
-    return load_table(spark, path).where(F.col("wave") == wave)
+    """The manifest of one saved wave. Other folders, and the row groups of other waves, are not read."""
+    return load_table(spark, path).where(f"folder = {wave // _WAVES_PER_FOLDER} AND wave = {wave}").drop("folder")
 
 
 def balance(copies: DataFrame, n_workers: int) -> DataFrame:

@@ -51,7 +51,7 @@ def _integer(value: object) -> bytes | None:
     return value if isinstance(value, bytes) and value.isdigit() else None
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def screen_lines(lines: DataFrame) -> DataFrame:
     """Give every ``line_id, raw_line`` a verdict, and the lines that are ``kept`` their manifest columns.
 
     The other verdicts are ``malformed`` (not exactly one JSON object), ``bad_key``, ``bad_value`` (a size
@@ -93,7 +93,7 @@ def import_lines(lines: DataFrame, manifest_path: Location, quarantine_path: Loc
 
     Both tables are replaced, so the import can be run again. Returns the verdicts.
     """
-    verdicts = checkpoint(judge_lines(lines))
+    verdicts = checkpoint(screen_lines(lines))
     save_table(verdicts.where("verdict = 'kept'").drop("line_id", "verdict"), manifest_path)
     set_aside = verdicts.where("verdict <> 'kept'").select("line_id", "verdict")
     save_table(set_aside.join(lines.select("line_id", "raw_line"), "line_id"), quarantine_path)

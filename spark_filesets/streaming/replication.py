@@ -92,12 +92,12 @@ class OverdueCopies(StreamJob):
     def start(self, feed: DataFrame, log: DataFrame, *, deadline_ms: int = HOUR_MS) -> StreamingQuery:
         writes = feed.where("op = 'put'").select("event_id", "key", "event_ms", "size")
         both = writes.unionByName(successful_copies(log).select("key", "started_ms"), allowMissingColumns=True)
-        return self._start(both, lambda batch, batch_id: self._judge(batch, batch_id, deadline_ms))
+        return self._start(both, lambda batch, batch_id: self._match(batch, batch_id, deadline_ms))
 
     def result(self) -> DataFrame:
         return self._overdue.read()
 
-    def _judge(self, batch: DataFrame, batch_id: int, deadline_ms: int) -> None:
+    def _match(self, batch: DataFrame, batch_id: int, deadline_ms: int) -> None:
         new_copies = self._copies.upsert(
             batch.where("started_ms IS NOT NULL")
             .groupBy("key", floor_to("started_ms", deadline_ms))
@@ -119,7 +119,7 @@ class OverdueCopies(StreamJob):
             .groupBy("key", "stretch")
             .agg(F.max("here").alias("last_here"), F.min("next").alias("first_next"))
         )
-        judged = salted_join(writes, cover, ["key", "stretch"], "left", spread_by=["event_id"]).withColumn(
+        matched = salted_join(writes, cover, ["key", "stretch"], "left", spread_by=["event_id"]).withColumn(
             "covered", F.expr(f"(last_here >= event_ms OR first_next <= event_ms + {deadline_ms}) IS TRUE")
         )
-        self._overdue.upsert(judged.where("covered = flagged"), batch_id, deleted="covered")
+        self._overdue.upsert(matched.where("covered = flagged"), batch_id, deleted="covered")

@@ -40,8 +40,8 @@ class UploadWriter(StreamJob):
         ship_package(self._spark)
         sound_key = keys.is_valid() & keys.fits_filesystem()
         problem = F.when(~sound_key, "invalid_key").when(F.isnull("content"), "null_content")
-        judged = uploads.withColumn("problem", problem)
-        return self._start(judged, lambda batch, batch_id: self._write(batch, batch_id, store))
+        screened = uploads.withColumn("problem", problem)
+        return self._start(screened, lambda batch, batch_id: self._write(batch, batch_id, store))
 
     def result(self) -> DataFrame:
         """``key, upload_id`` for every file that the job has written."""

@@ -1,5 +1,7 @@
 """Each job gets late and repeated rows, and is restarted before every batch but the first."""
 
+import functools
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -81,6 +83,17 @@ def test_usage_follows_overwrites_and_deletes_from_a_listing(spark, tmp_path, re
     assert_same_rows(job.result().collect(), [("p/", 2, 31), ("", 1, 7)])
 
 
+def test_usage_stays_right_over_many_batches_and_a_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spark_filesets.streaming.job.UpsertTable", functools.partial(UpsertTable, compact_every=2))
+    events = [event(number, f"p/{number % 3}", "put", number, size=number) for number in range(8)]
+    frame(spark, events, SCHEMAS["change_feed"]).repartition(4).write.parquet(str(tmp_path / "feed"))
+    job, feed = PrefixUsage(spark, tmp_path / "job"), read_arrivals(spark, tmp_path / "feed", "change_feed", 1)
+    query = job.start(feed, frame(spark, [("p/0", 100, -1, None)], MANIFEST))
+    query.awaitTermination()
+    assert query.lastProgress.batchId >= 2
+    assert_same_rows(job.result().collect(), [("p/", 3, 5 + 6 + 7)])
+
+
 def test_late_events_correct_an_hour_and_repeats_do_not(spark, tmp_path, replay):
     job = ChangeRates(spark, tmp_path / "job")
     first = [event(1, "p/a", "put", -1, size=5), event(2, "p/a", "delete", 999 * HOUR_MS, size=9)]

@@ -1,7 +1,6 @@
 """Saved tables, and the jobs that keep them current."""
 
 import json
-import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,7 +16,7 @@ from spark_filesets.plans import queries as plans
 from spark_filesets.plans.workload import read_wave
 from spark_filesets.reports.browse import export_pages
 from spark_filesets.sources import queries as sources
-from spark_filesets.sources.raw_listing import judge_lines
+from spark_filesets.sources.raw_listing import screen_lines
 from spark_filesets.sources.tables import SCHEMAS, read_table
 from spark_filesets.workspace import workspace
 from tests.support import as_dict, assert_same_rows, frame, run_sql, sql_file
@@ -60,8 +59,8 @@ def test_lines_that_lenient_parsers_accept(spark):
         '{"key": "a", "size": 1, "mtime_ms": 1, "x": NaN}': "malformed",
         '{"key": "\\ud800", "size": 1, "mtime_ms": 1}': "bad_key",
     }
-    judged = judge_lines(frame(spark, enumerate(lines), SCHEMAS["listing_lines"]))
-    assert as_dict(judged, "line_id", "verdict") == dict(enumerate(lines.values()))
+    screened = screen_lines(frame(spark, enumerate(lines), SCHEMAS["listing_lines"]))
+    assert as_dict(screened, "line_id", "verdict") == dict(enumerate(lines.values()))
 
 
 def test_merging_the_same_notifications_again_changes_nothing(spark, awkward_dir, tmp_path):
@@ -101,5 +100,4 @@ def test_one_part_of_a_work_list_is_read_alone(spark, awkward_dir, tmp_path, cap
     part = read_one(spark, tmp_path, chosen)
     assert_same_rows(part.collect(), [row for row in rows if row[column] == chosen])
     part.explain("formatted")
-    pruned = rf"PartitionFilters: .*\({column}#\w+ = {chosen}\)|PushedFilters: .*EqualTo\({column},{chosen}\)"
-    assert re.search(pruned, capsys.readouterr().out)
+    assert f"EqualTo({column},{chosen})" in capsys.readouterr().out

@@ -94,7 +94,7 @@ def test_nested_roots_and_a_report_inside_a_root_are_refused(spark, tmp_path):
         cp(keys(spark, "a"), src, tmp_path / "dst", report_dir=tmp_path / "dst/report")
 
 
-def test_mv_renames_and_judges_on_the_tree_before_any_change(spark, tmp_path):
+def test_mv_renames_and_decides_on_the_tree_before_any_change(spark, tmp_path):
     write_tree(tmp_path, {"a": b"1", "b": b"2", "c": b"3", "taken": b"44"})
     moves = pairs(spark, ("a", "new/a"), ("b", "taken"), ("c", "a/below"), ("gone", "x"))
     report = mv(moves, tmp_path, tmp_path, "dst_key")
