@@ -20,7 +20,7 @@ from spark_filesets.functions import keys
 from spark_filesets.functions.tasks import OBJECT_COST, map_partitions, task_count
 from spark_filesets.sources.roots import open_existing
 from spark_filesets.sources.stores import Root, Store
-from spark_filesets.sources.stores.base import DIRECTORY, NAME, OBJECT, RANGE, TEMPORARY_NAME, Entry, segments
+from spark_filesets.sources.stores.base import DIRECTORY, NAME, OBJECT, RANGE, TEMPORARY_NAME, Entry
 from spark_filesets.workspace import scratch_table_measuring
 
 _ENTRY = "root int, kind string, key string, size bigint, mtime_ms bigint, after string, until string"
@@ -51,11 +51,10 @@ def list_roots(
     spark: SparkSession, stores: Sequence[Store], prefix: str = "", *, budget: int = _BUDGET
 ) -> list[DataFrame]:
     """List several roots in the same passes. Here a missing root counts as empty, and temporaries show."""
-    top = Entry(DIRECTORY, prefix[: prefix.rfind("/") + 1])
-    wanted = [store.exists() and _can_exist(top.key) for store in stores]
+    starts = [store.starts(prefix) if store.exists() else [] for store in stores]
 
     def start(numbers: Iterator[tuple]) -> Iterator[tuple]:
-        work = ((root, *top) for (root,) in numbers if wanted[root])
+        work = ((root, *entry) for (root,) in numbers for entry in starts[root])
         return _walk(work, stores, prefix, min(budget, _FIRST_BUDGET))
 
     carry_on = functools.partial(_walk, stores=stores, prefix=prefix, budget=budget)
@@ -86,7 +85,7 @@ def _walk(work: Iterator[tuple], stores: Sequence[Store], prefix: str, budget: i
         store, queue = stores[root], deque([Entry(*fields)])
         while queue:
             for entry in store.scan(queue.popleft()):
-                if entry.kind != RANGE and not entry.key.startswith(prefix):
+                if not entry.key.startswith(prefix):
                     continue
                 budget -= 1
                 if entry.kind == OBJECT or budget <= 0:
@@ -97,10 +96,3 @@ def _walk(work: Iterator[tuple], stores: Sequence[Store], prefix: str, budget: i
                     queue.append(entry)
             while queue and budget <= 0:
                 yield root, *queue.popleft()
-
-
-def _can_exist(directory: str) -> bool:
-    try:
-        return not directory or all(len(part.encode()) <= keys.MAX_SEGMENT_BYTES for part in segments(directory[:-1]))
-    except OSError:
-        return False

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple, Self
 
 from spark_filesets.errors import RemovalRefusedError
+from spark_filesets.functions.keys import MAX_SEGMENT_BYTES
 
 CHUNK_BYTES = 4 << 20
 
@@ -82,6 +83,13 @@ class Store(ABC):
     def _unlink(self, key: str) -> None:
         """Remove an object if it is there."""
 
+    def starts(self, prefix: str) -> list[Entry]:
+        """Where a listing of the keys with this prefix begins: nowhere, if no valid key can have it."""
+        *path, _ = prefix.split("/")
+        if all(_is_sound(segment) and len(segment.encode()) <= MAX_SEGMENT_BYTES for segment in path):
+            return [Entry(DIRECTORY, "".join(f"{segment}/" for segment in path))]
+        return []
+
     def find(self, key: str) -> Stat | None:
         """Describe the object, or return None if the key names anything else or nothing."""
         try:
@@ -167,11 +175,15 @@ class RangedStore(Store):
 def segments(key: str | None) -> list[str]:
     """Split a key, refusing any that could name something outside its root."""
     parts = (key or "").split("/")
-    if "" in parts or "." in parts or ".." in parts or "\0" in key:
+    if not all(map(_is_sound, parts)):
         raise OSError(errno.EINVAL, "not a valid key", key)
     return parts
 
 
+def _is_sound(segment: str) -> bool:
+    return segment not in ("", ".", "..") and "\0" not in segment
+
+
 def read_chunks(stream: BinaryIO, length: int) -> Iterator[bytes]:
     """Read up to ``length`` bytes."""
     while length > 0 and (chunk := stream.read(min(length, CHUNK_BYTES))):

@@ -71,6 +71,9 @@ class BucketStore(RangedStore):
         page = self._call("list_objects_v2", Prefix=self._prefix, MaxKeys=1)
         return self._made_by_this_run or not self._prefix or bool(page.get("Contents"))
 
+    def starts(self, prefix: str) -> list[Entry]:
+        return [Entry(RANGE, prefix)]
+
     def scan(self, entry: Entry) -> Iterator[Entry]:
         """Read one page, and hand on the rest as two key ranges that different tasks can list."""
         prefix, after, until = self._prefix, entry.after or "", entry.until

@@ -5,6 +5,7 @@ Nothing is kept on an executor, so losing one never loses a finished step of a j
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spark_filesets import hadoop
 from spark_filesets.errors import FilesetError
 
 
@@ -22,10 +24,9 @@ def workspace(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = context.getCheckpointDir()
-    if folder is not None:
+    shared, folder = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if folder and (not shared or posixpath.dirname(folder) == hadoop.qualified(spark, shared)):
         return folder
-    shared = spark.conf.get("spark.checkpoint.dir", None)
     if not shared and not context.master.startswith("local"):
         raise FilesetError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="filesets-"))

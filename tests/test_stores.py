@@ -195,6 +195,13 @@ def test_a_paged_bucket_is_listed_in_parallel_key_ranges(spark):
     assert listed == {key: (len(content), 1500) for key, content in files.items()}
 
 
+def test_a_prefix_is_passed_on_to_the_bucket():
+    client = MemoryClient()
+    client.objects = {f"root/{name}{number}": b"" for name in ("a", "log", "z") for number in range(3)}
+    store = bucket_of(client)
+    assert [entry.key for start in store.starts("lo") for entry in store.scan(start)] == ["log0", "log1", "log2"]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text(), min_size=2, max_size=2, unique=True).map(sorted), st.booleans())
 def test_a_middle_key_lies_strictly_between_and_can_be_sent(bounds, is_open):

@@ -40,6 +40,18 @@ def test_a_cluster_must_name_a_shared_folder():
         workspace(cluster)
 
 
+def test_the_workspace_is_one_folder_below_the_setting(spark, tmp_path):
+    context = spark.sparkContext
+    before = workspace(spark)
+    settings = {"spark.checkpoint.dir": f"{tmp_path}/"}
+    session = SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
+    try:
+        assert workspace(session) == workspace(session) == context.getCheckpointDir()
+        assert Path(workspace(session).removeprefix("file:")).parent == tmp_path
+    finally:
+        context.setCheckpointDir(before.rpartition("/")[0])
+
+
 def test_importing_again_replaces_manifest_and_quarantine(spark, awkward_dir, tmp_path):
     for _ in range(2):
         verdicts = as_dict(sources.import_listing(spark, str(awkward_dir), str(tmp_path)), "line_id", "verdict")
