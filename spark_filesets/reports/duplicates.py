@@ -87,11 +87,11 @@ def linked_groups(manifest: DataFrame) -> DataFrame:
     Each holder of a content is linked to its first holder only, which gives the same groups as linking
     all of them to each other. A group is named after its smallest directory.
     """
-    objects = manifest.select(keys.directory().alias("directory"), "size", "sha256")
+    objects = manifest.select("key", keys.directory().alias("directory"), "size", "sha256")
     holders = with_group_totals(
         objects.where(_RECOGNISABLE),
         ["sha256", "size"],
-        spread_by=["directory"],
+        spread_by=["key"],
         having="first <> last",
         first="min(directory)",
         last="max(directory)",
