@@ -104,13 +104,14 @@ def _leaders_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         tickets[codes] = np.concatenate([batch[f"{end}_ticket"].to_numpy() for end in "ab" for batch in block])
         by_ticket = np.argsort(tickets)
         ranks = np.argsort(by_ticket)
-        leaders = by_ticket[_least_connected(*np.split(ranks[codes], 2), len(ranks))[ranks]]
+        leaders = by_ticket[least_connected(*np.split(ranks[codes], 2), len(ranks))[ranks]]
         yield pa.record_batch(
             {"node": ends.dictionary, "leader": ends.dictionary.take(leaders), "ticket": tickets[leaders]}
         )
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For edges in memory between nodes numbered from 0, the least node that each node is connected to."""
     least = np.arange(n_nodes)
     while (least[a] != least[b]).any():
         np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from spark_filesets import hadoop
 from spark_filesets.errors import FilesetError
 
+_BROADCAST_BYTES = 32 << 20
+
 
 def workspace(spark: SparkSession) -> str:
     """Return this application's folder below ``spark.checkpoint.dir``.
@@ -67,6 +69,20 @@ def scratch_table_measuring(df: DataFrame, **metrics: str) -> tuple[DataFrame, d
     return _measuring(scratch_table, df, metrics)
 
 
+def lookup_table(df: DataFrame, row_bytes: str = "32") -> DataFrame:
+    """A :func:`scratch_table` for joining to wide rows, which then stay where they are if it proves small.
+
+    ``row_bytes`` is SQL for the size of a row. The table is broadcast if their measured sum is within the
+    setting ``spark.filesets.broadcastBytes`` (32 MiB), and joined through a shuffle beyond it.
+    """
+    table, measured = scratch_table_measuring(df, n_bytes=f"coalesce(sum({row_bytes}), 0)")
+    return F.broadcast(table) if fits_broadcast(df.sparkSession, measured["n_bytes"]) else table
+
+
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    return n_bytes <= int(spark.conf.get("spark.filesets.broadcastBytes", None) or _BROADCAST_BYTES)
+
+
 def _measuring(
     store: Callable[[DataFrame], DataFrame], df: DataFrame, metrics: dict[str, str]
 ) -> tuple[DataFrame, dict[str, Any]]:
