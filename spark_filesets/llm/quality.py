@@ -33,8 +33,10 @@ N_FEATURES = len(_BYTE_CLASSES) + 9
 
 # Shares are taken as if every text had this many more plain bytes and words, which calms them in tiny texts.
 _CALMING_BYTES, _CALMING_WORDS = 40, 8
+# Within this many deviations of trusted text a feature says nothing, so that few labels cannot overfit it.
+_USUAL_DEVIATIONS = 3
 _STEPS = 400
-_WEIGHT_DECAY = 0.02
+_WEIGHT_DECAY = 0.1
 _PRIOR_BINS = 200
 
 
@@ -79,7 +81,7 @@ class QualityModel:
 
     def design(self, features: np.ndarray) -> np.ndarray:
         deviations = (features - self.usual) / self.spread
-        sizes = np.log1p(np.square(deviations))
+        sizes = np.log1p(np.maximum(np.abs(deviations) - _USUAL_DEVIATIONS, 0))
         return np.column_stack([sizes * (deviations > 0), sizes * (deviations < 0), np.ones(len(features))])
 
     def scores(self, features: np.ndarray) -> np.ndarray:
@@ -104,10 +106,11 @@ def train_quality_model(
     )
     if not len(positive) or not len(unlabelled):
         return ACCEPT_ALL
-    model = QualityModel(np.median(positive, axis=0), unlabelled.std(axis=0) + 1e-3, np.empty(0), 1.0)
+    model = QualityModel(np.median(positive, axis=0), positive.std(axis=0) + 1e-3, np.empty(0), 1.0)
     designs = model.design(positive), model.design(unlabelled)
     if prior is None:
-        prior = _best_bin_prior(dataclasses.replace(model, weights=_minimise(_telling_apart, *designs)), positive, corpus)
+        ranker = dataclasses.replace(model, weights=_minimise(_telling_apart, *designs))
+        prior = _best_bin_prior(ranker, positive, corpus)
     weights = _minimise(lambda *logits: non_negative_risk_slopes(*logits, prior), *designs)
     return dataclasses.replace(model, weights=weights, prior=prior)
 
