@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from spark_filesets.llm.markup import ARTICLE, FURNITURE, TEXT, tag_of
@@ -20,102 +20,108 @@ _RUNNING_TEXT = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
 
 class Slot(NamedTuple):
-    """What is known of a text slot: its mean length, the share of links in that, and if the template fills it."""
+    """A text slot's mean length, the share of links in that, whether the template fills it, and a page's texts."""
 
     n_chars: float
     link_share: float
     is_template: bool
+    texts: tuple[int, ...] = ()
 
     @property
     def is_prose(self) -> bool:
         return not self.is_template and self.link_share < _MENU_LINK_SHARE
 
 
-def article_slots(shape: Term, slots: Sequence[Slot]) -> list[int]:
-    """The numbers of the article's slots in an expression whose slots are numbered as in ``slots``.
+def article_texts(page: Term) -> list[int]:
+    """The numbers, in order, of the article's texts in an expression whose values are slots.
 
     Furniture goes first. The article is the weightiest part that the markup calls one. Failing that, it is found
     by stepping into whichever container holds most of the changing prose, for as long as one does.
     """
-    prose = _Prose(slots)
-    page = prose.without_furniture(shape)
+    page = _without_furniture(page)
     declared = [term for term in page.walk() if term.label[0] == ARTICLE]
-    region, headlines = max(declared, key=prose.weight, default=page), []
-    while tag_of(region.label) != "article" and (inner := prose.dominant_container(region)):
-        headlines += [term for term in region.terms[: region.terms.index(inner)] if prose.has_headline(term)]
+    region, headlines = max(declared, key=_weight, default=page), []
+    while tag_of(region.label) != "article" and (inner := _dominant_container(region)):
+        headlines += filter(_has_headline, region.terms[: region.terms.index(inner)])
         region = inner
-    parts = [(term, False) for term in headlines] + [(region, region.label[0] == ARTICLE)]
-    return [number for term, is_declared in parts for number in prose.kept(term, is_declared)]
+    return sorted(text for term in (*headlines, region) for text in _prose(term, term.label[0] == ARTICLE))
+
+
+def is_marked_furniture(term: Term) -> bool:
+    return term.label[0] == FURNITURE
 
 
 def without(term: Term, is_unwanted: Callable[[Term], bool]) -> Term:
+    if not term.terms:
+        return term
     kept = tuple([without(inner, is_unwanted) for inner in term.terms if not is_unwanted(inner)])
-    return Term(term.label, kept, term.optional, term.repeated, term.value)
-
-
-class _Prose:
-    """Weighs the parts of one expression by the changing, unlinked text in them."""
-
-    def __init__(self, slots: Sequence[Slot]):
-        self._slots = slots
-
-    def volume(self, term: Term) -> float:
-        if term.label == TEXT:
-            slot = self._slots[term.value]
-            return slot.n_chars * slot.is_prose
-        volume = sum(map(self.volume, term.terms))
-        return volume * _RECORD_WEIGHT if term.repeated and tag_of(term.label) in _RECORDS else volume
-
-    def has_headline(self, term: Term) -> bool:
-        return self.volume(term) > 0 if tag_of(term.label) == "h1" else any(map(self.has_headline, term.terms))
-
-    def weight(self, term: Term) -> float:
-        return self.volume(term) * (_HEADLINE_WEIGHT if self.has_headline(term) else 1)
-
-    def without_furniture(self, page: Term) -> Term:
-        """A form or a layout named after its sidebar may enclose the whole page, and so is no furniture."""
-
-        def is_furniture(term: Term) -> bool:
-            return term.label[0] == FURNITURE and not (
-                tag_of(term.label) in _CONTAINERS
-                and (self.has_headline(term) or any(tag_of(inner.label) == "main" for inner in term.walk()))
-                and self.volume(term) > _DOMINANT_SHARE * self.volume(page)
-            )
-
-        return without(self._with_headlines_freed(page), is_furniture)
-
-    def _with_headlines_freed(self, term: Term, in_article: bool = False) -> Term:
-        """Of an article's own header, only the headline stays."""
-        if in_article and term.label[0] == FURNITURE and "header" in term.label:
-            return next((inner for inner in term.walk() if tag_of(inner.label) == "h1"), term)
-        in_article = in_article or term.label[0] == ARTICLE
-        terms = tuple([self._with_headlines_freed(inner, in_article) for inner in term.terms])
-        return Term(term.label, terms, term.optional, term.repeated, term.value)
-
-    def dominant_container(self, region: Term) -> Term | None:
-        """None if no container dominates, or if the region has paragraphs of its own."""
-        containers = [term for term in region.terms if tag_of(term.label) in _CONTAINERS]
-        best = max(containers, key=self.weight, default=None)
-        if best is None or (tag_of(best.label) == "article" and self.has_headline(best)):
-            return best
-        others = [term for term in region.terms if term is not best and not self._is_just_a_heading(term)]
-        if any(tag_of(term.label) == "p" and self.volume(term) for term in others):
-            return None
-        return best if self.weight(best) > _DOMINANT_SHARE * sum(map(self.weight, [best, *others])) else None
-
-    def _is_just_a_heading(self, term: Term) -> bool:
-        return tag_of(term.label) == "h1" or (bool(term.terms) and all(map(self._is_just_a_heading, term.terms)))
-
-    def kept(self, term: Term, is_plain: bool) -> Iterator[int]:
-        """The slots below ``term`` that hold prose.
-
-        What a declared article holds in plain, unnamed elements is its own even if many articles share it, and
-        its paragraphs and headings even if they are all links.
-        """
-        for inner in term.terms:
-            if inner.label != TEXT:
-                yield from self.kept(inner, is_plain and "." not in inner.label and inner.label != "div")
-                continue
-            slot = self._slots[inner.value]
-            if slot.is_prose or (is_plain and (slot.link_share < _MENU_LINK_SHARE or term.label in _RUNNING_TEXT)):
-                yield inner.value
+    return Term(term.label, kept, term.optional, term.repeated)
+
+
+def _volume(term: Term) -> float:
+    """How much changing, unlinked text a term holds."""
+    if term.label == TEXT:
+        return term.value.n_chars * term.value.is_prose
+    volume = sum(map(_volume, term.terms))
+    return volume * _RECORD_WEIGHT if term.repeated and tag_of(term.label) in _RECORDS else volume
+
+
+def _has_headline(term: Term) -> bool:
+    return _volume(term) > 0 if tag_of(term.label) == "h1" else any(map(_has_headline, term.terms))
+
+
+def _weight(term: Term) -> float:
+    return _volume(term) * (_HEADLINE_WEIGHT if _has_headline(term) else 1)
+
+
+def _without_furniture(page: Term) -> Term:
+    """A form, or a layout that is named after its sidebar, may enclose the article and is then no furniture."""
+
+    def encloses_the_article(term: Term) -> bool:
+        return (
+            tag_of(term.label) in _CONTAINERS
+            and (_has_headline(term) or any(tag_of(inner.label) == "main" for inner in term.walk()))
+            and not _is_just_a_headline(term)
+            and _volume(term) > _volume(without(page, is_marked_furniture))
+        )
+
+    return without(_with_headlines_freed(page), lambda term: is_marked_furniture(term) and not encloses_the_article(term))
+
+
+def _with_headlines_freed(term: Term, in_article: bool = False) -> Term:
+    """Of an article's own header, only the headline stays."""
+    if not term.terms:
+        return term
+    if in_article and is_marked_furniture(term) and "header" in term.label:
+        return next((inner for inner in term.walk() if tag_of(inner.label) == "h1"), term)
+    terms = tuple([_with_headlines_freed(inner, in_article or term.label[0] == ARTICLE) for inner in term.terms])
+    return Term(term.label, terms, term.optional, term.repeated)
+
+
+def _dominant_container(region: Term) -> Term | None:
+    """None if no container dominates, or if the region's headline is followed by paragraphs of its own."""
+    best = max((term for term in region.terms if tag_of(term.label) in _CONTAINERS), key=_weight, default=None)
+    if best is None or (tag_of(best.label) == "article" and _has_headline(best)):
+        return best
+    others = [term for term in region.terms if term is not best and not _is_just_a_headline(term)]
+    if not _has_headline(best) and any(tag_of(term.label) == "p" and _volume(term) for term in others):
+        return None
+    return best if _weight(best) > _DOMINANT_SHARE * sum(map(_weight, [best, *others])) else None
+
+
+def _is_just_a_headline(term: Term) -> bool:
+    return tag_of(term.label) == "h1" or (bool(term.terms) and all(map(_is_just_a_headline, term.terms)))
+
+
+def _prose(term: Term, is_plain: bool) -> Iterator[int]:
+    """The texts of the slots below ``term`` that hold prose.
+
+    What a declared article holds in plain, unnamed elements is its own even if many articles share it, and its
+    paragraphs and headings even if they are all links.
+    """
+    for inner in term.terms:
+        slot = inner.value
+        if inner.label != TEXT:
+            yield from _prose(inner, is_plain and "." not in inner.label and inner.label != "div")
+        elif slot.is_prose or (is_plain and (slot.link_share < _MENU_LINK_SHARE or term.label in _RUNNING_TEXT)):
+            yield from slot.texts

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spark_filesets.functions.skew import salted_join
-from spark_filesets.llm.article import Slot, article_slots, without
+from spark_filesets.llm.article import Slot, article_texts, is_marked_furniture, without
 from spark_filesets.llm.batches import Columns, column, map_batches, slices, whole_text
-from spark_filesets.llm.markup import FURNITURE, Page, read_page
+from spark_filesets.llm.markup import Page, read_page
 from spark_filesets.llm.wrappers import Term, expression_of, generalise, match
 from spark_filesets.workspace import fits_broadcast, scratch_table_measuring
 
@@ -135,7 +135,7 @@ class _Layout(NamedTuple):
 def _layout(tokens: tuple[str, ...]) -> _Layout:
     expression, numbers = expression_of(tokens), itertools.count()
     shape = expression.with_values(lambda _: next(numbers))
-    unmarked = list(itertools.chain(*without(expression, lambda term: term.label[0] == FURNITURE).slot_values()))
+    unmarked = list(itertools.chain(*without(expression, is_marked_furniture).slot_values()))
     return _Layout(shape, xxhash.xxh3_64_intdigest(str(shape).encode()) >> 1, expression.slot_values(), unmarked)
 
 
@@ -191,10 +191,13 @@ def _generalise_within_bounds(wrapper: Term, shape: Term) -> Term:
 
 def _main_text(page: Page, wrapper: bytes | None) -> str:
     layout = _layout_of(page)
-    known = match(wrapper and _load_wrapper(wrapper), layout.shape)
-    slots = [slot or _Evidence().note(page, texts, 0).conclude() for slot, texts in zip(known, layout.slots)]
-    texts = sorted(text for number in article_slots(layout.shape, slots) for text in layout.slots[number])
-    return " ".join([page.texts[text] for text in texts])
+
+    def fill(number: int, known: Slot | None) -> Slot:
+        texts = layout.slots[number]
+        return (known or _Evidence().note(page, texts, 0).conclude())._replace(texts=texts)
+
+    matched = match(wrapper and _load_wrapper(wrapper), layout.shape, fill)
+    return " ".join([page.texts[text] for text in article_texts(matched)])
 
 
 _load_wrapper = lru_cache(maxsize=256)(pickle.loads)

@@ -77,13 +77,15 @@ def generalise(known: Term, new: Term, grow: bool = True) -> Term:
     return Term(known.label, terms, known.optional or new.optional, known.repeated or new.repeated, value)
 
 
-def match(wrapper: Term | None, page: Term) -> Iterator[Any]:
-    """For each slot of a page's expression, in order, the value of the wrapper's slot that takes it, if one does."""
-    if page.label == TEXT:
-        yield wrapper and wrapper.value
-    for known, own in _align(wrapper.terms if wrapper else (), page.terms):
-        if own:
-            yield from match(known, own)
+def match(wrapper: Term | None, page: Term, fill: Callable[[Any, Any], Any]) -> Term:
+    """A page's expression as the wrapper reads it, in which a term is repeated if the wrapper's is.
+
+    A slot gets ``fill(own value, wrapper's value)``; the latter is None if no slot of the wrapper takes it.
+    """
+    value = fill(page.value, wrapper and wrapper.value) if page.label == TEXT else None
+    pairs = _align(wrapper.terms if wrapper else (), page.terms) if page.terms else ()
+    terms = tuple([match(known, own, fill) for known, own in pairs if own])
+    return Term(page.label, terms, page.optional, page.repeated or bool(wrapper and wrapper.repeated), value)
 
 
 def _fold_repeats(terms: list[Term]) -> tuple[Term, ...]:
