@@ -6,54 +6,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_filesets.functions import keys
-from spark_filesets.functions.times import HOUR_MS, floor_to
+from spark_filesets.functions.times import DAY_MS, HOUR_MS, floor_to
 from spark_filesets.sources.change_feed import content_changes
 from spark_filesets.workspace import checkpoint
 
 # The square root of a Poisson count varies by about a half, whatever its mean.
 _CHANCE_SPREAD = 0.5
-# In a normal distribution the 90th percentile lies this many deviations above the median.
-_P90_DEVIATIONS = 1.2816
+# The greatest of 24 normal values lies about this many deviations above their median.
+_PEAK_DEVIATIONS = 2.0
 
 
-def unusual_hours(feed: DataFrame, manifest: DataFrame, *, min_score: float = 5.0, min_keys: int = 10) -> DataFrame:
+def unusual_hours(
+    feed: DataFrame, manifest: DataFrame, *, min_score: float = 5.0, min_share: float = 0.5, min_keys: int = 10
+) -> DataFrame:
     """Score every hour in which a top-level prefix had rewrites or deletes against its own usual hour.
 
     Distinct keys are counted, so one busy object or a repeated notification raises no alarm, and new
-    objects are no threat. A prefix's pattern is the median and the 90th percentile of its hourly counts,
-    quiet hours included, which the bursts themselves hardly move. ``score`` is the distance from the
-    median in deviations, on a square-root scale, and ``share`` is relative to the prefix's listed objects.
+    objects are no threat. A prefix's pattern is its median hour and the peak hour of its median day, over
+    all days that the feed covers, quiet ones included. A daily job is thus usual, while a burst has no part
+    in its own baseline unless it lasts over half of those days. ``score`` is the distance from the median
+    in deviations, on a square-root scale, and ``share`` is relative to the prefix's listed objects. An hour
+    is ``unusual`` by its score, or if it exceeds the usual peak by ``min_share`` of the listed objects.
     """
     hourly = checkpoint(_keys_hit_per_hour(feed, manifest))
-    n_hours = hourly.select("hour_ms").distinct().count()
+    days = _covered_days(feed)
+    n_days, n_hours = days.selectExpr("count(*)", "coalesce(sum(n_hours), 0)").first()
     # A prefix has one count per hour, so these arrays are bounded by the feed's time span.
     usual = (
-        hourly.groupBy("prefix", "kind")
-        .agg(F.expr("sort_array(collect_list(n_keys), false) AS busiest"))
-        .selectExpr(
-            "prefix",
-            "kind",
-            f"coalesce(get(busiest, {n_hours // 2}), 0) AS usual_keys",
-            f"coalesce(get(busiest, {n_hours // 10}), 0) AS busy_keys",
+        hourly.withColumn("day_ms", floor_to("hour_ms", DAY_MS))
+        .join(days, "day_ms", "left_semi")
+        .groupBy("prefix", "kind", "day_ms")
+        .agg(F.collect_list("n_keys").alias("hours"), F.max("n_keys").alias("peak"))
+        .groupBy("prefix", "kind")
+        .agg(
+            F.expr(f"get(sort_array(flatten(collect_list(hours)), false), {max(n_hours // 2, 1)}) AS median_hour"),
+            F.expr(f"get(sort_array(collect_list(peak), false), {max(n_days // 2, 1)}) AS median_peak"),
         )
     )
     listed = manifest.groupBy(keys.top_prefix().alias("prefix")).agg(F.count("*").alias("n_listed"))
-    spread = f"greatest((sqrt(busy_keys) - sqrt(usual_keys)) / {_P90_DEVIATIONS}, {_CHANCE_SPREAD})"
+    spread = f"greatest((sqrt(peak_keys) - sqrt(usual_keys)) / {_PEAK_DEVIATIONS}, {_CHANCE_SPREAD})"
+    stands_out = f"score >= {min_score} OR (n_keys - peak_keys >= {min_share} * n_listed) IS TRUE"
     return (
-        hourly.join(usual.join(listed, "prefix", "left"), ["prefix", "kind"])
-        .selectExpr(
-            "prefix",
-            "hour_ms",
-            "kind",
-            "n_keys",
-            "usual_keys",
-            "n_keys / n_listed AS share",
-            f"(sqrt(n_keys) - sqrt(usual_keys)) / {spread} AS score",
-        )
-        .withColumn("unusual", F.expr(f"score >= {min_score} AND n_keys >= {min_keys}"))
+        hourly.join(usual, ["prefix", "kind"], "left")
+        .join(listed, "prefix", "left")
+        .withColumn("usual_keys", F.expr("coalesce(median_hour, 0)"))
+        .withColumn("peak_keys", F.greatest("median_peak", "usual_keys"))
+        .withColumn("score", F.expr(f"(sqrt(n_keys) - sqrt(usual_keys)) / {spread}"))
+        .withColumn("unusual", F.expr(f"n_keys >= {min_keys} AND ({stands_out})"))
+        .withColumn("share", F.expr("n_keys / n_listed"))
+        .select("prefix", "hour_ms", "kind", "n_keys", "usual_keys", "share", "score", "unusual")
     )
 
 
+def _covered_days(feed: DataFrame) -> DataFrame:
+    """``day_ms, n_hours`` for the days with events in at least half as many hours as the fullest day.
+
+    A stray event from long ago thus does not pass for a quiet day.
+    """
+    hours = feed.select(floor_to("event_ms", HOUR_MS).alias("hour_ms")).distinct()
+    days = checkpoint(hours.groupBy(floor_to("hour_ms", DAY_MS).alias("day_ms")).agg(F.count("*").alias("n_hours")))
+    return days.where(2 * F.col("n_hours") >= days.select(F.max("n_hours")).scalar())
+
+
 def _keys_hit_per_hour(feed: DataFrame, manifest: DataFrame) -> DataFrame:
     """A put is a rewrite if the key is listed, or was changed in an earlier hour."""
     return (

@@ -1,8 +1,9 @@
 """The learner behind all predictions: a generalised linear model over named traits, such as ``op=copy``.
 
 Traits are categories, so a null is a value like any other and one never seen in training adds nothing.
-Examples with equal traits are combined into one weighted row, which leaves the fit as it is. The history
-is thus read once, and the solver iterates over the far fewer distinct combinations.
+Every trait gets a weight, however many there are. Examples with equal traits are combined into weighted
+rows, which leaves the fit as it is. The history is thus read once, and the solver iterates over the far
+fewer distinct combinations until it converges.
 """
 
 from __future__ import annotations
@@ -11,19 +12,23 @@ from collections.abc import Mapping
 from typing import Literal
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spark_filesets.errors import FilesetError
 from spark_filesets.sources.snapshots import Location
 from spark_filesets.workspace import checkpoint_measuring
 
-_MAX_TRAITS = 1024
-_MAX_ITERATIONS = 8
+_ALL_TRAITS = 2**31 - 1
+_GIVE_UP_AFTER = 1000
+_TOLERANCE = 1e-4
 
 # The ridge penalty is this over the number of rows: rare traits stay near zero, and more data frees them.
-_SHRINKAGE = 50.0
+_SHRINKAGE = 10.0
 
 
 def traits(named: Mapping[str, str]) -> Column:
@@ -38,15 +43,27 @@ def fit(examples: DataFrame, family: Literal["gaussian", "binomial"], model_path
     Two weak examples, labelled 0 and 1, keep the fit defined when there is no history or only one outcome.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("array('prior')", "double(id)", "0.01D")
-    combined = examples.groupBy("traits").agg(F.expr("avg(double(label)) AS label"), F.expr("sum(1D) AS weight"))
-    training, measured = checkpoint_measuring(combined.union(prior), n_rows="sum(weight)")
-    learner = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_SHRINKAGE / measured["n_rows"], maxIter=_MAX_ITERATIONS, tol=1e-2
+    alike = ["traits", F.col("label").alias("outcome")] if family == "binomial" else ["traits"]
+    combined = examples.groupBy(*alike).agg(F.expr("avg(double(label)) AS label"), F.expr("sum(1D) AS weight"))
+    training, measured = checkpoint_measuring(combined.drop("outcome").union(prior), n_rows="sum(weight)")
+    learner = LogisticRegression(family=family) if family == "binomial" else LinearRegression(solver="l-bfgs")
+    learner.setParams(
+        weightCol="weight",
+        regParam=_SHRINKAGE / measured["n_rows"],
+        standardization=False,
+        maxIter=_GIVE_UP_AFTER,
+        tol=_TOLERANCE,
     )
-    vectoriser = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
-    Pipeline(stages=[vectoriser, learner]).fit(training).save(str(model_path))
+    vectoriser = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_ALL_TRAITS)
+    model = Pipeline(stages=[vectoriser, learner]).fit(training)
+    if model.stages[-1].summary.totalIterations >= _GIVE_UP_AFTER:
+        raise FilesetError(f"the fit has not converged after {_GIVE_UP_AFTER} iterations, so no model was saved")
+    model.save(str(model_path))
 
 
 def predict(rows: DataFrame, model_path: Location) -> DataFrame:
     """Replace the ``traits`` of each row by the saved model's ``prediction``."""
-    return PipelineModel.load(str(model_path)).transform(rows).drop("traits", "features")
+    scored = PipelineModel.load(str(model_path)).transform(rows)
+    if "probability" in scored.columns:
+        scored = scored.withColumn("prediction", vector_to_array("probability")[1])
+    return scored.drop("traits", "features", "rawPrediction", "probability")

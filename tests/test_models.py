@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spark_filesets.functions.times import HOUR_MS, epoch_ms
-from spark_filesets.models import queries, rewrites, transfers
+from spark_filesets.models import linear, queries, rewrites, transfers
 from spark_filesets.models.anomalies import unusual_hours
 from spark_filesets.sources.tables import SCHEMAS, read_table
 from tests.support import as_dict, frame, run_sql
@@ -85,3 +85,33 @@ def test_only_mass_changes_to_existing_objects_are_unusual(spark):
         30 * HOUR_MS: ("quiet/", "delete"),
         40 * HOUR_MS: ("busy/", "rewrite"),
     }
+
+
+@pytest.mark.parametrize("family", ["binomial", "gaussian"])
+def test_every_one_of_thousands_of_traits_is_learned(spark, tmp_path, family):
+    examples = spark.range(5000 * 60).select(linear.traits({"prefix": "id % 5000"}), F.expr("id % 2 AS label"))
+    linear.fit(examples, family, tmp_path / "model")
+    scored = linear.predict(examples.distinct(), tmp_path / "model")
+    assert scored.where("abs(prediction - label) < 0.35").count() == 5000
+
+
+def flagged_hours(spark, events, n_listed):
+    feed = frame(spark, [(key, op, hour * HOUR_MS) for key, op, hour in events], "key string, op string, event_ms bigint")
+    manifest = frame(spark, [(f"p/{number}",) for number in range(n_listed)], "key string")
+    return {hour_ms // HOUR_MS for hour_ms in as_dict(unusual_hours(feed, manifest).where("unusual"), "hour_ms")}
+
+
+def test_a_wipe_is_flagged_where_nothing_was_ever_deleted(spark):
+    wipe = [(f"p/{number}", "delete", 300) for number in range(500)]
+    assert flagged_hours(spark, [(f"p/new-{hour}", "put", hour) for hour in range(300)] + wipe, 500) == {300}
+    assert flagged_hours(spark, wipe, 500) == {300}
+
+
+def test_a_long_attack_is_flagged_but_a_nightly_job_and_stray_old_events_are_not(spark):
+    rng = random.Random(3)
+
+    def rewrites_in(hours, n):
+        return [(f"p/{number}", "put", hour) for hour in hours for number in rng.sample(range(5000), n)]
+
+    steady = rewrites_in(range(240), 20) + rewrites_in(range(3, 240, 24), 60) + rewrites_in(range(-2000, 0, 50), 1)
+    assert flagged_hours(spark, steady + rewrites_in(range(100, 148), 400), 5000) == set(range(100, 148))
