@@ -119,13 +119,29 @@ def similar_pairs(manifest: DataFrame, threshold: float) -> DataFrame:
     The result is exact. Candidates come from prefix and position filtering (Xiao, Wang, Lin and Yu, 2008):
     with digests ordered from rare to common, two similar sets must meet at a digest after which enough of
     both remains. A digest that is everywhere comes last and so pairs nothing by itself. Directories with
-    fewer than two digests take no part.
+    fewer than two digests take no part. Directories with equal sets are compared through the first of
+    them, and turn into pairs only at the end.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    members = checkpoint(manifest.where(_RECOGNISABLE).select(keys.directory().alias("directory"), "sha256").distinct())
+    fingerprint = [F.expr(f"bit_xor(xxhash64('{lane}', sha256)) AS {lane}") for lane in ("low", "high")]
+    sets = members.groupBy("directory").agg(F.count("*").alias("n"), *fingerprint).where("n > 1")
+    twins = checkpoint(with_group_totals(sets, ["low", "high", "n"], spread_by=["directory"], first="min(directory)"))
+    firsts = twins.where("directory = first").select("directory", "n")
+    distinct_sets = checkpoint(salted_join(members, firsts, ["directory"], spread_by=["sha256"]))
+    pairs = _similar_sets(distinct_sets, threshold).union(firsts.selectExpr("directory", "directory", "n", "1D"))
+    with_a = checkpoint(pairs.join(twins.selectExpr("first AS small", "directory AS a"), "small"))
+    return (
+        salted_join(with_a, twins.selectExpr("first AS large", "directory AS b"), ["large"], spread_by=["a"])
+        .where("small <> large OR a < b")
+        .selectExpr("least(a, b) AS directory_a", "greatest(a, b) AS directory_b", "n_shared", "similarity")
+    )
+
+
+def _similar_sets(sized: DataFrame, threshold: float) -> DataFrame:
+    """``small, large, n_shared, similarity`` for the sets given as ``directory, sha256`` and their size ``n``."""
     part, whole = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
-    members = manifest.where(_RECOGNISABLE).select(keys.directory().alias("directory"), "sha256").distinct()
-    sized = checkpoint(with_group_totals(members, ["directory"], spread_by=["sha256"], having="n > 1", n="count(*)"))
     shared = checkpoint(
         with_group_totals(sized, ["sha256"], spread_by=["directory"], having="holders > 1", holders="count(*)")
     )
@@ -150,10 +166,5 @@ def similar_pairs(manifest: DataFrame, threshold: float) -> DataFrame:
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_shared"))
         .where(f"n_shared {enough}")
-        .selectExpr(
-            "least(small, large) AS directory_a",
-            "greatest(small, large) AS directory_b",
-            "n_shared",
-            "n_shared / (n_small + n_large - n_shared) AS similarity",
-        )
+        .selectExpr("small", "large", "n_shared", "n_shared / (n_small + n_large - n_shared) AS similarity")
     )

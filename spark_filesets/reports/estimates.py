@@ -21,12 +21,16 @@ _WORDS_PER_SHARD = 4096
 
 
 def size_quantiles(manifest: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile of size per top-level prefix and overall, to 0.01% in rank."""
+    """The median, 90th and 99th percentile of size per top-level prefix and overall, to 0.01% in rank.
+
+    The row ``*`` is there even for an empty manifest, with null percentiles.
+    """
     return (
         manifest.select(keys.top_prefix_and_total().alias("prefix"), "size")
+        .union(manifest.sparkSession.sql("SELECT '*', bigint(NULL)"))
         .groupBy("prefix")
         .agg(
-            F.count("*").alias("n_objects"),
+            F.count("size").alias("n_objects"),
             F.percentile_approx("size", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("sizes"),
         )
         .selectExpr("prefix", "n_objects", "sizes[0] AS p50", "sizes[1] AS p90", "sizes[2] AS p99")
@@ -51,6 +55,7 @@ def distinct_contents(sketches: DataFrame) -> DataFrame:
     )
     return (
         sketches.withColumn("prefix", keys.top_prefix_and_total("prefix"))
+        .unionByName(sketches.sparkSession.sql("SELECT '*' AS prefix, 0L AS n_hashed"), allowMissingColumns=True)
         .groupBy("prefix")
         .agg(F.sum("n_hashed").alias("n_hashed"), *estimates)
     )

@@ -6,5 +6,5 @@ WITH typed AS (
     FROM src_manifest
 )
 SELECT coalesce(top, '*') AS prefix, coalesce(suffix, '*') AS extension,
-       count(*) AS n_objects, sum(size)::BIGINT AS n_bytes, count(*) FILTER (size = 0) AS n_empty
+       count(*) AS n_objects, coalesce(sum(size), 0)::BIGINT AS n_bytes, count(*) FILTER (size = 0) AS n_empty
 FROM typed GROUP BY CUBE (top, suffix)
