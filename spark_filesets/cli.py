@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import functools
 import importlib
 import inspect
 import json
@@ -28,7 +29,7 @@ from spark_filesets.streaming.uploads import UploadWriter
 _JOB_PACKAGES = ("sources", "operators", "plans", "reports", "history", "models")
 _OPTION_PARSING = {bool: {"action": argparse.BooleanOptionalAction}, tuple: {"nargs": "+"}}
 
-# Each streaming job, the tables that it follows, and those that it reads once.
+# Each streaming job, the tables that it follows, and those that it looks things up in.
 _STREAMS = {
     "live_manifest": (LiveManifest, ["change_feed"], []),
     "prefix_usage": (PrefixUsage, ["change_feed"], ["src_manifest"]),
@@ -65,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ls(spark: SparkSession, args: argparse.Namespace) -> int:
     """List a root, optionally with digests."""
-    listing = _selected(spark, args)
+    listing = _selected(spark, args, temporaries=args.temporaries)
     return _deliver(checksum(listing, args.root) if args.checksum else listing, args.out)
 
 
@@ -112,15 +113,19 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a streaming job over the files that arrive in the folders of the input tables."""
     job_class, streamed, static = _STREAMS[args.stream]
     inputs = [read_arrivals(spark, f"{args.data_dir}/{table}.parquet", table) for table in streamed]
-    inputs += [read_table(spark, args.data_dir, table) for table in static]
+    readers = [functools.partial(read_table, spark, args.data_dir, table) for table in static]
+    inputs += readers if job_class is FailureRates else [read() for read in readers]
     inputs += [args.root] if job_class is UploadWriter else []
     job = job_class(spark, args.job_dir, interval=args.interval)
     job.start(*inputs).awaitTermination()
     return _deliver(job.result(), None)
 
 
-def _selected(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    listing = load_table(spark, args.manifest) if args.manifest else ls(spark, args.root, args.prefix)
+def _selected(spark: SparkSession, args: argparse.Namespace, temporaries: bool = False) -> DataFrame:
+    if args.manifest:
+        listing = load_table(spark, args.manifest)
+    else:
+        listing = ls(spark, args.root, args.prefix, temporaries=temporaries)
     return match(listing, **{field.name: getattr(args, field.name) for field in dataclasses.fields(Selection)})
 
 
@@ -172,7 +177,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add("ls", _ls, selecting, saving).add_argument("--checksum", action="store_true")
+    listing = add("ls", _ls, selecting, saving)
+    listing.add_argument("--checksum", action="store_true")
+    listing.add_argument("--temporaries", action="store_true", help="also show unfinished writes")
     add("get", _get, selecting, saving).add_argument("--max-bytes", type=int, default=MAX_OBJECT_BYTES)
     putting = add("put", _put, writing)
     putting.add_argument("table")

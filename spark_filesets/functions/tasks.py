@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spark_filesets.functions.ordered import running
 from spark_filesets.session import ship_package
 from spark_filesets.workspace import checkpoint_measuring
 
@@ -21,6 +25,9 @@ _MAX_TASK_COST = 16 << 30
 _MAX_TASKS = 200_000
 _BATCH_ROWS = 8192
 _BATCH_BYTES = 32 << 20
+_READ_AHEAD_BYTES = 64 << 20
+# Objects of up to this size cost so nearly the same that they can be dealt out by number.
+_EVEN_BYTES = 8 * OBJECT_COST
 
 
 def total_cost(size: str, where: str = "true") -> str:
@@ -28,6 +35,11 @@ def total_cost(size: str, where: str = "true") -> str:
     return f"coalesce(sum(if({where}, coalesce({size}, 0) + {OBJECT_COST}, 0)), 0)"
 
 
+def largest(size: str, where: str = "true") -> str:
+    """The SQL aggregate for the greatest of the given sizes."""
+    return f"coalesce(max(if({where}, {size}, 0)), 0)"
+
+
 def task_count(spark: SparkSession, cost: int | None = None) -> int:
     """One task per core; fewer for a trifling ``cost``, and more where a lost task would be expensive.
 
@@ -45,8 +57,49 @@ def spread(rows: DataFrame, size: str = "size", together: Sequence[str] = ()) ->
 
     ``size`` is SQL for the bytes that a row will move. Rows that are equal in ``together`` share a task.
     """
-    pinned, measured = checkpoint_measuring(rows, cost=total_cost(size))
-    return pinned.repartition(task_count(rows.sparkSession, measured["cost"]), *together)
+    pinned, measured = checkpoint_measuring(rows, cost=total_cost(size), largest=largest(size))
+    if together:
+        return pinned.repartition(task_count(rows.sparkSession, measured["cost"]), *together)
+    return deal(pinned, size, measured["cost"], measured["largest"])
+
+
+def deal(rows: DataFrame, size: str, cost: int, largest_size: int, where: str = "true") -> DataFrame:
+    """Deal out stored rows whose :func:`total_cost` and :func:`largest` size are known.
+
+    If some objects are large, all are laid end to end in a random order and that line is cut into equal
+    stretches, so no task exceeds the mean by more than one object.
+    """
+    n_tasks = task_count(rows.sparkSession, cost)
+    if is_even(largest_size) or n_tasks == 1:
+        return rows.repartition(n_tasks)
+    own = f"if({where}, coalesce({size}, 0) + {OBJECT_COST}, 0)"
+    names = [name for name in ("key", "dst_key", "part_no") if name in rows.columns]
+    lined_up = running(rows, [], [F.xxhash64(*names)], _reached=("sum", own))
+    task = F.expr(f"int(least((_reached - {own}) DIV {-(-cost // n_tasks)}, {n_tasks - 1}))")
+    return lined_up.repartitionById(n_tasks, task).drop("_reached")
+
+
+def is_even(largest_size: int) -> bool:
+    return largest_size <= _EVEN_BYTES
+
+
+def read_ahead(
+    read: Callable[[tuple], Any], rows: Iterable[tuple], size: Callable[[tuple], int], threads: int
+) -> Iterator[tuple[tuple, Any]]:
+    """Yield each row with ``read(row)``, in order, while threads read the next rows up to a bounded ``size``."""
+    if threads == 1:
+        yield from ((row, read(row)) for row in rows)
+        return
+    with ThreadPoolExecutor(threads) as pool:
+        pending, n_bytes = deque(), 0
+        for row in rows:
+            n_bytes += size(row)
+            while pending and (len(pending) >= 2 * threads or n_bytes > _READ_AHEAD_BYTES):
+                first, result = pending.popleft()
+                n_bytes -= size(first)
+                yield first, result.result()
+            pending.append((row, pool.submit(read, row)))
+        yield from ((row, result.result()) for row, result in pending)
 
 
 def with_results(

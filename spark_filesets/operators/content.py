@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_filesets.functions.tasks import map_partitions, spread, with_results
+from spark_filesets.functions.tasks import map_partitions, read_ahead, spread, with_results
 from spark_filesets.operators.report import DONE
 from spark_filesets.sources.listing import ls
 from spark_filesets.sources.roots import folder_outside
@@ -27,16 +27,21 @@ def get(manifest: DataFrame, root: Root, max_bytes: int = MAX_OBJECT_BYTES) -> D
     before joining it.
     """
     store = open_store(root)
-    key_index = manifest.columns.index("key")
+    key_index, size_index = map(manifest.columns.index, ("key", "size"))
+
+    def read(row: tuple) -> bytes:
+        content = bytearray()
+        for chunk in store.read(row[key_index]):
+            content += chunk
+            if len(content) > max_bytes:
+                raise OSError(errno.EFBIG, f"larger than {max_bytes} bytes", row[key_index])
+        return bytes(content)
+
+    def expected_size(row: tuple) -> int:
+        return max_bytes if row[size_index] is None else row[size_index]
 
     def read_all(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for row in rows:
-            content = bytearray()
-            for chunk in store.read(row[key_index]):
-                content += chunk
-                if len(content) > max_bytes:
-                    raise OSError(errno.EFBIG, f"larger than {max_bytes} bytes", row[key_index])
-            yield *row, bytes(content)
+        return ((*row, content) for row, content in read_ahead(read, rows, expected_size, store.threads))
 
     return map_partitions(spread(manifest), read_all, f"{manifest.schema.toDDL()}, content binary")
 

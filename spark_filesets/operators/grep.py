@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spark_filesets.functions.tasks import map_partitions
+from spark_filesets.functions.tasks import map_partitions, read_ahead
 from spark_filesets.operators.ranges import RANGE_BYTES, spread_ranges
 from spark_filesets.sources.stores import Root, Store, open_store
+from spark_filesets.sources.stores.base import CHUNK_BYTES
 from spark_filesets.workspace import scratch_table_measuring
 
 _FOUND = "key string, part_no bigint, line_in_part bigint, start_byte bigint, n_matches bigint, line binary"
@@ -25,9 +26,16 @@ def grep(manifest: DataFrame, root: Root, text: bytes, *, range_bytes: int = RAN
         raise ValueError("the text must be non-empty and lie within one line")
     store = open_store(root)
 
+    def scan(part: tuple) -> Iterable[tuple]:
+        """A short range is searched ahead of its turn, and a long one as its lines are taken."""
+        key, _, _, start, length = part
+        lines = scan_range(store, key, start, start + length, text)
+        return list(lines) if length <= CHUNK_BYTES else lines
+
     def search(ranges: Iterator[tuple]) -> Iterator[tuple]:
-        for key, size, part_no, start, length in ranges:
-            for line_in_part, offset, line in scan_range(store, key, start, start + length, text):
+        scanned = read_ahead(scan, ranges, lambda part: part[-1], store.threads)
+        for (key, size, part_no, start, length), lines in scanned:
+            for line_in_part, offset, line in lines:
                 if line is not None:
                     yield key, part_no, line_in_part, offset, line.count(text), line
                 elif start + length < size:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from spark_filesets.functions import keys
 from spark_filesets.functions.ordered import numbered
-from spark_filesets.functions.tasks import map_partitions, spread
+from spark_filesets.functions.tasks import map_partitions, read_ahead, spread
 from spark_filesets.sources.roots import folder_outside, open_pair
 from spark_filesets.sources.snapshots import Location, save_table
 from spark_filesets.sources.stores import Root, open_store
@@ -44,12 +44,15 @@ def pack(
         "concat(if(prefix = '', 'top/', 'prefixes/'), prefix, format_string('%08d.zip', pack_no)) AS archive",
     )
 
+    def read(member: tuple) -> bytes:
+        return b"".join(source.read(member[_INDEX_COLUMNS.index("key")]))
+
     def write_archives(members: Iterator[tuple]) -> Iterator[tuple]:
-        for name, group in itertools.groupby(members, key=lambda member: member[0]):
+        loaded = read_ahead(read, members, lambda member: below_bytes, source.threads)
+        for name, group in itertools.groupby(loaded, key=lambda pair: pair[0][0]):
             buffer = io.BytesIO()
             with zipfile.ZipFile(buffer, "w") as archive:
-                for _, slot, key, *details, _ in group:
-                    content = b"".join(source.read(key))
+                for (_, slot, key, *details, _), content in group:
                     archive.writestr(zipfile.ZipInfo(key), content)
                     yield name, slot, key, *details, len(content)
             target.write(name, [buffer.getvalue()])

@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import errno
 import hashlib
-from collections.abc import Callable
+import itertools
+import json
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_filesets.errors import RootError
 from spark_filesets.functions import keys
 from spark_filesets.functions.ordered import running
-from spark_filesets.functions.tasks import spread, task_count, total_cost, with_results
+from spark_filesets.functions.tasks import map_partitions, spread, task_count, total_cost, with_results
 from spark_filesets.operators.content import digest
 from spark_filesets.operators.report import (
     DONE,
@@ -32,13 +34,14 @@ from spark_filesets.operators.report import (
 from spark_filesets.sources.roots import folder_outside, open_pair
 from spark_filesets.sources.snapshots import Location
 from spark_filesets.sources.stores import Root, Store, open_store
-from spark_filesets.sources.stores.base import RangedStore
+from spark_filesets.sources.stores.base import RangedStore, Stat
 from spark_filesets.workspace import checkpoint, checkpoint_measuring
 
 RANGE_BYTES = 256 << 20
 
 _RANGES_PER_ROW = 4096
-_STARTED = "status string, error string, upload string, source_ms bigint"
+_STARTED = "status string, error string, upload string, bytes bigint, source_ms bigint"
+_ANY_SIZE = 1 << 62
 
 
 def byte_ranges(objects: DataFrame, range_bytes: int, size: str = "size") -> DataFrame:
@@ -73,45 +76,133 @@ def checksum_ranges(manifest: DataFrame, root: Root, range_bytes: int = RANGE_BY
     return with_results(parts, lambda *part: (digest(store.read(*part)),), inputs, "sha256 string", store.threads)
 
 
-def copy_in_ranges(
-    copies: DataFrame, src: Store, dst: RangedStore, folder: str, range_bytes: int, keep_time: bool
-) -> DataFrame:
-    """Carry out planned report rows range by range, and return them with their outcome.
+@dataclass(frozen=True)
+class RangedCopy:
+    """How one job copies the objects above ``range_bytes`` from ``src`` to ``dst``.
 
-    Every finished range leaves a mark in ``folder``. A second call with the same folder copies only the
-    unmarked ranges, unless the source has changed meanwhile.
+    The outcome is that of a whole copy: an object is copied as it is when its turn comes, whatever size was
+    listed, and fails if it changes meanwhile. With a ``progress`` root, a failed upload is kept there with a mark
+    per finished range, and a later call copies only the rest. Without one it is dropped at once.
     """
-    marks = open_store(f"{folder}/progress")
 
-    def start(key: str, dst_key: str, size: int) -> tuple[str, int | None]:
-        source = src.describe(key)
-        if source.size != size:
-            raise OSError(errno.ESTALE, "the source's size is not the listed one", key)
-        note = "uploads/" + _name_for(src.uri, key, source, dst.uri, dst_key, range_bytes)
-        upload = marks.stat(note) and b"".join(marks.read(note)).decode()
-        if not (upload and dst.has_upload(dst_key, upload)):
-            upload = dst.start_upload(dst_key)
-            marks.write(note, [upload.encode()])
-        return upload, source.mtime_ms if keep_time else None
+    src: Store
+    dst: Store
+    range_bytes: int = RANGE_BYTES
+    progress: Store | None = None
+
+    @classmethod
+    def of_job(cls, src: Store, dst: Store, range_bytes: int, folder: str | None) -> RangedCopy:
+        """``folder`` is the job's own, if its caller named one and can therefore come back to it."""
+        return cls(src, dst, range_bytes, open_store(f"{folder}/progress") if folder else None)
+
+    def split(
+        self,
+        rows: DataFrame,
+        largest: int,
+        whole: Callable[[DataFrame], DataFrame],
+        in_ranges: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Pass the planned report rows that call for ranges to ``in_ranges``, and all others to ``whole``."""
+        if largest <= self.range_bytes or not isinstance(self.dst, RangedStore):
+            return whole(rows)
+        is_large = F.expr(f"(status = '{PLANNED}' AND bytes > {self.range_bytes}) IS TRUE")
+        return whole(rows.where(~is_large)).unionByName(in_ranges(rows.where(is_large)))
+
+    def copy(self, copies: DataFrame, mtime_ms: str = "NULL", sha256: str = "NULL") -> DataFrame:
+        """Carry out planned report rows range by range, and return them with their outcome.
+
+        ``mtime_ms`` is SQL for the time to give a copy, and may use ``source_ms``. ``sha256`` is SQL for a digest
+        that the source must have; checking it takes one more read of the whole source, by one task.
+        """
+        started, n_tasks = _start_uploads(copies, self._start, self.dst)
+        inputs = ["n_bytes", "key", "start_byte", "dst_key", "upload", "part_no"]
+        ranges = byte_ranges(started.where(f"status = '{PLANNED}'"), self.range_bytes, "bytes").select(*inputs)
+        written = with_results(ranges.repartition(n_tasks), reporting_errors(self._write), inputs, OUTCOME)
+        rows = _with_range_errors(started, written).selectExpr(
+            "*", f"bigint({mtime_ms}) AS dst_ms", f"string({sha256}) AS wanted"
+        )
+        inputs = ["bytes", "key", "dst_key", "error", "upload", "source_ms", "dst_ms", "wanted"]
+        return with_results(rows, reporting_errors(self._finish), inputs, OUTCOME, self.dst.threads, drop=inputs[4:])
+
+    def discard(self, dst_key: str) -> None:
+        """Drop the upload that was kept for a key. One that another run started is not this run's to remove."""
+        note = self._note(dst_key)
+        if note and note["run"] == self.dst.run:
+            self.dst.abort_upload(dst_key, note["upload"])
+
+    def _note_key(self, dst_key: str) -> str:
+        return f"uploads/{_name_for(self.dst.uri, dst_key)}"
+
+    def _note(self, dst_key: str) -> dict[str, str] | None:
+        if self.progress and self.progress.stat(self._note_key(dst_key)):
+            return json.loads(b"".join(self.progress.read(self._note_key(dst_key))))
+        return None
+
+    def _start(self, key: str, dst_key: str, size: int) -> tuple[str, int, int]:
+        source, note = self.src.describe(key), self._note(dst_key)
+        version = _name_for(self.src.uri, key, source, self.range_bytes)
+        if note and note["version"] == version and self.dst.has_upload(dst_key, note["upload"]):
+            return note["upload"], *source
+        self.discard(dst_key)
+        upload = self.dst.start_upload(dst_key)
+        if self.progress:
+            note = {"upload": upload, "version": version, "run": self.dst.run}
+            self.progress.write(self._note_key(dst_key), [json.dumps(note).encode()])
+        return upload, *source
+
+    def _write(self, length: int, key: str, start: int, dst_key: str, upload: str, part_no: int) -> Outcome:
+        mark = f"ranges/{_name_for(dst_key, upload)}/{part_no}"
+        if self.progress and self.progress.stat(mark):
+            return Outcome(SKIPPED, length)
+        if self.dst.copy_range(dst_key, upload, part_no, self.src, key, start, length) != length:
+            raise OSError(errno.ESTALE, "the source changed during the copy", key)
+        if self.progress:
+            self.progress.write(mark, [])
+        return Outcome(DONE, length)
 
-    started, n_tasks = _start_uploads(copies, start, dst)
-    ranges = byte_ranges(started.where(f"status = '{PLANNED}'"), range_bytes, "bytes")
-    failures = _write_ranges(ranges.withColumn("dst_start", F.col("start_byte")), n_tasks, src, dst, marks)
-    return _finish_uploads(started, failures, dst)
+    def _finish(
+        self,
+        size: int,
+        key: str,
+        dst_key: str,
+        error: str | None,
+        upload: str | None,
+        source_ms: int | None,
+        dst_ms: int | None,
+        sha256: str | None,
+    ) -> Outcome:
+        def check() -> None:
+            if sha256 and digest(self.src.read(key)) != sha256:
+                raise OSError(errno.EIO, "the bytes do not match their digest", key)
+            self.src.require_unchanged(key, Stat(size, source_ms))
+
+        if error and self.progress and self.src.find(key) == (size, source_ms):
+            return Outcome(FAILED, size, error)
+        error = error or _try_to_finish(self.dst, size, dst_key, upload, dst_ms, check)
+        if error and self.progress:
+            self.discard(dst_key)
+        elif error and upload:
+            self.dst.abort_upload(dst_key, upload)
+        return Outcome(FAILED if error else DONE, size, error)
 
 
 def concat_parts(
-    manifest: DataFrame, src: Root, dst: Root, *, name: str = "merged", report_dir: Location | None = None
+    manifest: DataFrame,
+    src: Root,
+    dst: Root,
+    *,
+    name: str = "merged",
+    range_bytes: int = RANGE_BYTES,
+    report_dir: Location | None = None,
 ) -> DataFrame:
     """Join the ``part-*`` files of every directory with a ``_SUCCESS`` marker into one file, in key order.
 
-    A running sum gives each part its offset, so the parts of one directory are written in parallel. The
-    report has a row per directory, with its ``n_parts``. Object stores set a minimum size for a range,
-    and a directory with smaller parts is reported as failed there.
+    A running sum gives each part its offset. An output above ``range_bytes`` is cut into ranges of that size,
+    which are written in parallel and each read as many parts as they span. Storage that has no ranges gets
+    each output from one task. The report has a row per directory, with its ``n_parts``.
     """
     src, dst = open_pair(src, dst)
-    if not isinstance(dst, RangedStore):
-        raise RootError(f"{dst.uri} cannot be written in ranges")
+    range_bytes = range_bytes if isinstance(dst, RangedStore) else _ANY_SIZE
     folder = folder_outside(manifest.sparkSession, report_dir, src, dst)
     files = manifest.select("key", "size", keys.directory().alias("directory"), keys.name().alias("name"))
     finished = files.where("name = '_SUCCESS'").select("directory")
@@ -123,24 +214,67 @@ def concat_parts(
     planned = parts.groupBy(F.col("directory").alias("key"), "dst_key").agg(
         F.lit("copy").alias("op"), F.sum("size").alias("bytes"), F.count("*").alias("n_parts")
     )
-    started, n_tasks = _start_uploads(planned, lambda key, dst_key, size: (dst.start_upload(dst_key), None), dst)
-    ranges = (
-        running(parts, ["directory"], ["key"], part_no=("sum", "1L"), end=("sum", "size"))
+
+    def start(key: str, dst_key: str, size: int) -> tuple[str | None, int, None]:
+        return dst.start_upload(dst_key) if size > range_bytes else None, size, None
+
+    def write(pieces: Iterator[tuple]) -> Iterator[tuple]:
+        for (dst_key, upload, part_no), same_range in itertools.groupby(pieces, key=lambda piece: piece[:3]):
+            chunks = (chunk for piece in same_range for chunk in _read_exactly(src, *piece[3:]))
+            try:
+                if upload:
+                    dst.write_range(dst_key, upload, part_no, (part_no - 1) * range_bytes, chunks)
+                else:
+                    dst.write(dst_key, chunks)
+            except OSError as error:
+                yield dst_key, error_text(error)
+
+    @reporting_errors
+    def finish(size: int, dst_key: str, upload: str | None, error: str | None) -> Outcome:
+        if upload and (error := error or _try_to_finish(dst, size, dst_key, upload)):
+            dst.abort_upload(dst_key, upload)
+        return Outcome(FAILED if error else DONE, size, error)
+
+    started, n_tasks = _start_uploads(planned, start, dst)
+    pieces = (
+        running(parts, ["directory"], ["key"], end=("sum", "size"))
         .join(started.where(f"status = '{PLANNED}'").select("dst_key", "upload"), "dst_key")
-        .selectExpr("*", "0L AS start_byte", "size AS n_bytes", "end - size AS dst_start")
+        .selectExpr("*", "end - size AS begin", f"greatest(end - 1, 0) DIV {range_bytes} AS last")
+        .selectExpr("*", f"explode(sequence(least(begin DIV {range_bytes}, last), last)) AS number")
+        .selectExpr("*", f"greatest(number * {range_bytes} - begin, 0) AS start_byte")
+        .selectExpr(
+            "dst_key",
+            "upload",
+            "number + 1 AS part_no",
+            "key",
+            "start_byte",
+            f"least((number + 1) * {range_bytes}, end) - begin - start_byte AS n_bytes",
+        )
+        .repartition(n_tasks, "dst_key", "part_no")
+        .sortWithinPartitions("dst_key", "part_no", "key")
     )
-    return save_report(_finish_uploads(started, _write_ranges(ranges, n_tasks, src, dst), dst), folder)
+    rows = _with_range_errors(started, map_partitions(pieces, write, "dst_key string, error string"))
+    inputs = ["bytes", "dst_key", "upload", "error"]
+    return save_report(with_results(rows, finish, inputs, OUTCOME, dst.threads, drop=["upload", "source_ms"]), folder)
+
 
+def _read_exactly(store: Store, key: str, start: int, length: int) -> Iterator[bytes]:
+    for chunk in store.read(key, start, length):
+        length -= len(chunk)
+        yield chunk
+    if length:
+        raise OSError(errno.ESTALE, "the source is shorter than listed", key)
 
-def _start_uploads(objects: DataFrame, start: Callable[..., tuple], dst: RangedStore) -> tuple[DataFrame, int]:
+
+def _start_uploads(objects: DataFrame, start: Callable[..., tuple], dst: Store) -> tuple[DataFrame, int]:
     """Run ``start(key, dst_key, bytes)`` once per object; also returns how many tasks the bytes call for."""
     spark = objects.sparkSession
 
-    def guarded(*arguments) -> tuple:
+    def guarded(key: str, dst_key: str, size: int) -> tuple:
         try:
-            return PLANNED, None, *start(*arguments)
+            return PLANNED, None, *start(key, dst_key, size)
         except OSError as error:
-            return FAILED, error_text(error), None, None
+            return FAILED, error_text(error), None, size, None
 
     dealt = objects.repartition(task_count(spark))
     started, measured = checkpoint_measuring(
@@ -150,45 +284,31 @@ def _start_uploads(objects: DataFrame, start: Callable[..., tuple], dst: RangedS
     return started, max(task_count(spark), task_count(spark, measured["cost"]))
 
 
-def _write_ranges(
-    ranges: DataFrame, n_tasks: int, src: Store, dst: RangedStore, marks: Store | None = None
-) -> DataFrame:
-    """Copy every range, and return the failures as ``dst_key, range_error``."""
-
-    @reporting_errors
-    def write(length: int, key: str, start: int, dst_key: str, upload: str, part_no: int, dst_start: int) -> Outcome:
-        mark = marks and f"ranges/{_name_for(dst_key, upload)}/{part_no}"
-        if mark and marks.stat(mark):
-            return Outcome(SKIPPED, length)
-        if dst.write_range(dst_key, upload, part_no, dst_start, src.read(key, start, length)) != length:
-            raise OSError(errno.ESTALE, "the source is shorter than listed", key)
-        if mark:
-            marks.write(mark, [])
-        return Outcome(DONE, length)
-
-    inputs = ["n_bytes", "key", "start_byte", "dst_key", "upload", "part_no", "dst_start"]
-    dealt = ranges.select(*inputs).repartition(n_tasks)
-    outcomes = with_results(dealt, write, inputs, OUTCOME)
-    failures = checkpoint(outcomes.where(f"status = '{FAILED}'").select("dst_key", "error"))
-    return failures.groupBy("dst_key").agg(F.min("error").alias("range_error"))
-
-
-def _finish_uploads(started: DataFrame, failures: DataFrame, dst: RangedStore) -> DataFrame:
-    @reporting_errors
-    def finish(size: int, dst_key: str, upload: str, source_ms: int | None, *errors: str | None) -> Outcome:
-        if error := next(filter(None, errors), None):
-            return Outcome(FAILED, size, error)
-        try:
-            dst.finish_upload(dst_key, upload, source_ms)
-        except FileNotFoundError:
-            finished_by_earlier_attempt = dst.describe(dst_key).size == size
-            if not finished_by_earlier_attempt:
-                raise
-        return Outcome(DONE, size)
-
-    inputs = ["bytes", "dst_key", "upload", "source_ms", "range_error", "error"]
-    rows = started.join(failures, "dst_key", "left")
-    return with_results(rows, finish, inputs, OUTCOME, dst.threads, drop=["upload", "source_ms", "range_error"])
+def _with_range_errors(started: DataFrame, written: DataFrame) -> DataFrame:
+    """Have all ranges written, and give each object the ``error`` of one that failed."""
+    failures = checkpoint(written.where("error IS NOT NULL").select("dst_key", "error"))
+    rows = started.join(failures.groupBy("dst_key").agg(F.min("error").alias("range_error")), "dst_key", "left")
+    dealt = rows.repartition(task_count(started.sparkSession))
+    return dealt.withColumn("error", F.coalesce("error", "range_error")).drop("range_error")
+
+
+def _try_to_finish(
+    dst: RangedStore,
+    size: int,
+    dst_key: str,
+    upload: str,
+    mtime_ms: int | None = None,
+    check: Callable[[], None] = lambda: None,
+) -> str | None:
+    """Make an object visible if it passes ``check``; returns what went wrong, if anything did."""
+    try:
+        check()
+        finished_by_earlier_attempt = not dst.has_upload(dst_key, upload) and dst.describe(dst_key).size == size
+        if not finished_by_earlier_attempt:
+            dst.finish_upload(dst_key, upload, mtime_ms)
+    except OSError as error:
+        return error_text(error)
+    return None
 
 
 def _name_for(*values: object) -> str:

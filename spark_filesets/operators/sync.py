@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_filesets.errors import UnsafeChangeError
-from spark_filesets.functions.tasks import spread, task_count, total_cost, with_results
+from spark_filesets.functions.tasks import deal, largest, spread, task_count, total_cost, with_results
 from spark_filesets.operators.content import digest
-from spark_filesets.operators.ranges import RANGE_BYTES
+from spark_filesets.operators.ranges import RANGE_BYTES, RangedCopy
 from spark_filesets.operators.report import (
     DONE,
     FAILED,
@@ -23,12 +23,13 @@ from spark_filesets.operators.report import (
 )
 from spark_filesets.operators.selection import Selection
 from spark_filesets.operators.transfer import copy_planned
+from spark_filesets.operators.validation import require_safe
 from spark_filesets.plans.sync import check_mode, decide, pair_up
 from spark_filesets.sources.listing import is_temporary, list_roots
 from spark_filesets.sources.roots import folder_outside, open_pair
 from spark_filesets.sources.snapshots import Location, save_table
 from spark_filesets.sources.stores import Root, Store
-from spark_filesets.workspace import checkpoint_measuring
+from spark_filesets.workspace import checkpoint, checkpoint_measuring
 
 
 def sync(
@@ -52,7 +53,9 @@ def sync(
     time where the storage allows it, and objects above ``range_bytes`` are copied in parallel ranges.
 
     To finish a sync that stopped, run it again. It copies only what still differs, and plans the
-    temporaries of interrupted writes as deletes with the reason ``leftover``.
+    temporaries of interrupted writes as deletes with the reason ``leftover``. It removes those that
+    this process wrote. Those of an earlier process are reported as skipped and stay until their owner
+    deletes them; they are never listed as objects or copied.
     """
     check_mode(compare)
     src, dst = open_pair(src, dst)
@@ -76,7 +79,7 @@ def sync(
         "dst_size",
     )
     saved = save_table(plan, f"{folder}/plan")
-    return apply_plan(saved, src, dst, range_bytes=range_bytes, dry_run=dry_run, report_dir=folder)
+    return _carry_out(saved, RangedCopy.of_job(src, dst, range_bytes, report_dir and folder), dry_run, folder)
 
 
 def apply_plan(
@@ -90,14 +93,21 @@ def apply_plan(
 ) -> DataFrame:
     """Carry out a sync plan, such as one made from saved listings and checked by a person.
 
-    A plan with ``error`` rows is refused. Objects are deleted only if every copy succeeded, and are
-    otherwise reported as skipped. Rows to ``skip`` give no report row.
+    A plan with ``error`` rows, or with an invalid or repeated key, is refused. Objects are deleted only if
+    every copy succeeded, and are otherwise reported as skipped. Rows to ``skip`` give no report row.
     """
-    spark = plan.sparkSession
     src, dst = open_pair(src, dst)
-    folder = folder_outside(spark, report_dir, src, dst)
+    folder = folder_outside(plan.sparkSession, report_dir, src, dst)
+    plan = checkpoint(plan.where("action IS DISTINCT FROM 'skip'"))
+    require_safe(plan.selectExpr("key", "string(NULL) AS dst_key"), "delete", same_root=True)
+    require_safe(plan.where("action <> 'delete'").selectExpr("key", "key AS dst_key"), "copy", same_root=False)
+    return _carry_out(plan, RangedCopy.of_job(src, dst, range_bytes, report_dir and folder), dry_run, folder)
+
+
+def _carry_out(plan: DataFrame, ranged: RangedCopy, dry_run: bool, folder: str) -> DataFrame:
+    spark, dst = plan.sparkSession, ranged.dst
     changes, measured = checkpoint_measuring(
-        plan.where("action <> 'skip'").selectExpr(
+        plan.where("action IS DISTINCT FROM 'skip'").selectExpr(
             "key",
             "if(action = 'delete', NULL, key) AS dst_key",
             "CASE WHEN action = 'delete' THEN 'delete' WHEN action IN ('create', 'update') THEN 'copy' END AS op",
@@ -109,7 +119,7 @@ def apply_plan(
         undecided="count_if(op IS NULL)",
         extra="count_if(op = 'delete' AND NOT leftover)",
         copy=total_cost("bytes", where="op = 'copy'"),
-        largest="coalesce(max(if(op = 'copy', bytes, 0)), 0)",
+        largest=largest("bytes", where="op = 'copy'"),
         delete=total_cost("0", where="op = 'delete'"),
     )
     if measured["undecided"]:
@@ -118,14 +128,12 @@ def apply_plan(
         return save_report(changes.drop("leftover"), folder)
     if measured["extra"]:
         dst.require_removable()
-
-    def dealt(op: str) -> DataFrame:
-        return changes.where(f"op = '{op}'").repartition(task_count(spark, measured[op]))
-
-    report = copy_planned(dealt("copy"), measured["largest"], src, dst, folder, range_bytes, keep_time=True)
+    copies = deal(changes.where("op = 'copy'"), "bytes", measured["copy"], measured["largest"])
+    report = copy_planned(copies, measured["largest"], ranged, keep_time=True)
     if measured["delete"]:
         report, copied = checkpoint_measuring(report, failures=f"count_if(status = '{FAILED}')")
-        report = report.unionByName(_delete(dealt("delete"), dst, keep_objects=copied["failures"] > 0))
+        deletes = changes.where("op = 'delete'").repartition(task_count(spark, measured["delete"]))
+        report = report.unionByName(_delete(deletes, dst, keep_objects=copied["failures"] > 0))
     return save_report(report.drop("leftover"), folder)
 
 
@@ -147,8 +155,10 @@ def _with_digests(pairs: DataFrame, src: Store, dst: Store) -> DataFrame:
 def _delete(deletes: DataFrame, dst: Store, keep_objects: bool) -> DataFrame:
     @reporting_errors
     def delete(size: int, key: str, leftover: bool) -> Outcome:
-        if (keep_objects and not leftover) or not dst.may_remove(key):
+        if keep_objects and not leftover:
             return Outcome(SKIPPED, size)
+        if not dst.may_remove(key):
+            return Outcome(SKIPPED, size, "RemovalRefusedError: another run left this temporary; delete it by hand")
         dst.remove(key)
         return Outcome(DONE, size)
 

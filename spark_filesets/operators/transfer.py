@@ -20,9 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_filesets.errors import RootError
-from spark_filesets.functions.tasks import spread, task_count, total_cost, with_results
-from spark_filesets.operators.ranges import RANGE_BYTES, copy_in_ranges
-from spark_filesets.operators.report import DONE, OUTCOME, PLANNED, SKIPPED, Outcome, reporting_errors, save_report
+from spark_filesets.functions.tasks import deal, is_even, largest, task_count, total_cost, with_results
+from spark_filesets.operators.ranges import RANGE_BYTES, RangedCopy
+from spark_filesets.operators.report import (
+    DONE,
+    FAILED,
+    OUTCOME,
+    PLANNED,
+    SKIPPED,
+    Outcome,
+    reporting_errors,
+    save_report,
+)
 from spark_filesets.operators.validation import require_safe
 from spark_filesets.sources.listing import is_temporary, list_roots
 from spark_filesets.sources.roots import folder_outside, open_existing, open_pair
@@ -32,7 +41,7 @@ from spark_filesets.sources.stores.base import RangedStore
 from spark_filesets.workspace import checkpoint, checkpoint_measuring
 
 
-class _Findings(NamedTuple):
+class Findings(NamedTuple):
     """Inspected report rows, dealt out over ``n_tasks`` for acting, and the largest object to act on."""
 
     rows: DataFrame
@@ -71,7 +80,7 @@ def put(
     # Hashing the findings lets the content stream past them, so that it is never sorted or broadcast.
     dealt = contents.drop(*carry).repartition(findings.n_tasks, "key")
     loaded = findings.rows.repartition(findings.n_tasks, "key").hint("shuffle_hash").join(dealt, "key", "left")
-    written = _act(loaded, write, ["key", "content", "mtime_ms"], store.threads, drop=["content", "mtime_ms"])
+    written = act(loaded, write, ["key", "content", "mtime_ms"], store.threads, drop=["content", "mtime_ms"])
     return save_report(written, folder)
 
 
@@ -105,25 +114,26 @@ def cp(
     findings = _inspect(changes, "copy", inspect, src, dst)
     if dry_run:
         return save_report(findings.rows, folder)
-    return save_report(copy_planned(findings.rows, findings.largest, src, dst, folder, range_bytes), folder)
+    ranged = RangedCopy.of_job(src, dst, range_bytes, report_dir and folder)
+    return save_report(copy_planned(findings.rows, findings.largest, ranged), folder)
 
 
-def copy_planned(
-    rows: DataFrame, largest: int, src: Store, dst: Store, folder: str, range_bytes: int, keep_time: bool = False
-) -> DataFrame:
+def copy_planned(rows: DataFrame, largest_size: int, ranged: RangedCopy, keep_time: bool = False) -> DataFrame:
     """Give planned report rows their outcome. The copies happen when the result is computed, so store it."""
+    src, dst = ranged.src, ranged.dst
+    may_have_kept_uploads = ranged.progress is not None and ranged.progress.exists()
 
     def copy(size: int, key: str, dst_key: str) -> Outcome:
+        if may_have_kept_uploads:
+            ranged.discard(dst_key)
         return Outcome(DONE, dst.copy_from(src, key, dst_key, keep_time))
 
-    def whole(copies: DataFrame) -> DataFrame:
-        return _act(copies, copy, ["key", "dst_key"], max(src.threads, dst.threads))
-
-    if largest <= range_bytes or not isinstance(dst, RangedStore):
-        return whole(rows)
-    is_large = F.expr(f"(status = '{PLANNED}' AND bytes > {range_bytes}) IS TRUE")
-    in_ranges = copy_in_ranges(rows.where(is_large), src, dst, folder, range_bytes, keep_time)
-    return whole(rows.where(~is_large)).unionByName(in_ranges)
+    return ranged.split(
+        rows,
+        largest_size,
+        whole=lambda copies: act(copies, copy, ["key", "dst_key"], max(src.threads, dst.threads)),
+        in_ranges=lambda copies: ranged.copy(copies, mtime_ms="source_ms" if keep_time else "NULL"),
+    )
 
 
 def mv(
@@ -134,6 +144,7 @@ def mv(
     *,
     overwrite: bool = False,
     by_copy: bool = False,
+    range_bytes: int = RANGE_BYTES,
     dry_run: bool = False,
     report_dir: Location | None = None,
     carry: Sequence[str] = (),
@@ -143,6 +154,7 @@ def mv(
     Within one file system this renames. Elsewhere, or with ``by_copy``, it copies, checks the size and
     removes the source, which must then be a staging root. A skipped move keeps its source. The findings
     are saved as a plan in ``report_dir``, from which :func:`resume_mv` finishes a move that stopped.
+    Objects above ``range_bytes`` are copied in ranges, as by :func:`cp`.
     """
     src, dst = open_pair(src, dst, may_be_equal=True)
     folder = folder_outside(manifest.sparkSession, report_dir, src, dst)
@@ -158,11 +170,12 @@ def mv(
         return Outcome(PLANNED, src.describe(key).size)
 
     changes = _changes(manifest, "key" if dst_key is None else dst_key, carry)
-    findings = _inspect(changes, "move", inspect, src, dst).rows
+    findings = _inspect(changes, "move", inspect, src, dst)
     if dry_run:
-        return save_report(findings, folder)
-    save_table(findings, f"{folder}/plan", notes={"src": src.uri, "dst": dst.uri, "by_copy": by_copy})
-    return _move(findings, src, dst, by_copy, folder)
+        return save_report(findings.rows, folder)
+    notes = {"src": src.uri, "dst": dst.uri, "by_copy": by_copy, "range_bytes": range_bytes}
+    save_table(findings.rows, f"{folder}/plan", notes=notes)
+    return _move(findings, RangedCopy.of_job(src, dst, range_bytes, report_dir and folder), by_copy, folder)
 
 
 def resume_mv(spark: SparkSession, src: Root, dst: Root, report_dir: Location) -> DataFrame:
@@ -174,11 +187,15 @@ def resume_mv(spark: SparkSession, src: Root, dst: Root, report_dir: Location) -
     plan = latest_snapshot(spark, f"{report_dir}/plan")
     if (plan.notes.get("src"), plan.notes.get("dst")) != (src.uri, dst.uri):
         raise RootError(f"{report_dir} holds no plan for a move between these roots")
-    if plan.notes["by_copy"]:
+    folder, by_copy = folder_outside(spark, report_dir, src, dst), plan.notes["by_copy"]
+    if by_copy:
         src.require_removable()
+    findings = store_findings(plan.read(spark).repartition(task_count(spark)))
+    report = _move(findings, RangedCopy.of_job(src, dst, plan.notes["range_bytes"], folder), by_copy, folder)
+    # A large object that has failed again keeps its unfinished upload for the next attempt.
+    if by_copy and report.where(f"status = '{FAILED}' AND bytes > {plan.notes['range_bytes']}").isEmpty():
         sweep(spark, dst)
-    findings = spread(plan.read(spark), size="bytes")
-    return _move(findings, src, dst, plan.notes["by_copy"], folder_outside(spark, report_dir, src, dst))
+    return report
 
 
 def rm(
@@ -209,7 +226,7 @@ def rm(
 
     changes = _changes(manifest, F.expr("string(NULL)"), carry)
     findings = _inspect(changes, "delete", inspect, store, store).rows
-    return save_report(findings if dry_run else _act(findings, delete, ["key"], store.threads), folder)
+    return save_report(findings if dry_run else act(findings, delete, ["key"], store.threads), folder)
 
 
 def sweep(spark: SparkSession, root: Root) -> DataFrame:
@@ -219,11 +236,6 @@ def sweep(spark: SparkSession, root: Root) -> DataFrame:
     """
     store = open_store(root)
     leftovers = list_roots(spark, [store])[0].where(is_temporary()).select("key", "size")
-    return remove_own_files(leftovers, store)
-
-
-def remove_own_files(files: DataFrame, store: Store) -> DataFrame:
-    """Remove those of the listed files that this run made, and add whether each was ``removed``."""
 
     def remove(key: str) -> tuple[bool]:
         removable = store.may_remove(key) and store.find(key) is not None
@@ -231,7 +243,7 @@ def remove_own_files(files: DataFrame, store: Store) -> DataFrame:
             store.remove(key)
         return (removable,)
 
-    return checkpoint(with_results(files, remove, ["key"], "removed boolean", store.threads))
+    return checkpoint(with_results(leftovers, remove, ["key"], "removed boolean", store.threads))
 
 
 def _changes(manifest: DataFrame, dst_key: Column | str, carry: Sequence[str]) -> DataFrame:
@@ -240,52 +252,77 @@ def _changes(manifest: DataFrame, dst_key: Column | str, carry: Sequence[str]) -
     return manifest.select("key", destination.alias("dst_key"), F.expr(f"{size} AS bytes"), *carry)
 
 
-def _inspect(changes: DataFrame, op: str, inspect: Callable[..., Outcome], src: Store | None, dst: Store) -> _Findings:
+def _inspect(changes: DataFrame, op: str, inspect: Callable[..., Outcome], src: Store | None, dst: Store) -> Findings:
     """Store what ``inspect`` finds for every change, and validate the list."""
-    spark = changes.sparkSession
-    n_tasks = task_count(spark)
-    dealt = changes.withColumn("op", F.lit(op)).repartition(n_tasks)
+    dealt = changes.withColumn("op", F.lit(op)).repartition(task_count(changes.sparkSession))
     threads = max((src or dst).threads, dst.threads)
-    findings, measured = checkpoint_measuring(
-        with_results(dealt, reporting_errors(inspect), ["bytes", "key", "dst_key"], OUTCOME, threads),
-        cost=total_cost("bytes", where=f"status = '{PLANNED}'"),
-        largest=f"coalesce(max(if(status = '{PLANNED}', bytes, 0)), 0)",
+    inspected = with_results(dealt, reporting_errors(inspect), ["bytes", "key", "dst_key"], OUTCOME, threads)
+    same_root = src is not None and src.uri == dst.uri
+    return store_findings(inspected, validate=lambda rows: require_safe(rows, op, same_root))
+
+
+def store_findings(rows: DataFrame, validate: Callable[[DataFrame], None] = lambda rows: None) -> Findings:
+    """Store report rows that lie in one partition per core, and deal them anew if the planned bytes call for it."""
+    spark, is_planned = rows.sparkSession, f"status = '{PLANNED}'"
+    rows, measured = checkpoint_measuring(
+        rows, cost=total_cost("bytes", is_planned), largest=largest("bytes", is_planned)
     )
-    require_safe(findings, op, same_root=src is not None and src.uri == dst.uri)
-    if (n_needed := task_count(spark, measured["cost"])) > n_tasks:
-        findings, n_tasks = findings.repartition(n_needed), n_needed
-    return _Findings(findings, n_tasks, measured["largest"])
+    validate(rows)
+    n_tasks, n_needed = task_count(spark), task_count(spark, measured["cost"])
+    if n_needed > n_tasks or (n_needed == n_tasks and not is_even(measured["largest"])):
+        rows, n_tasks = deal(rows, "bytes", measured["cost"], measured["largest"], is_planned), n_needed
+    return Findings(rows, n_tasks, measured["largest"])
 
 
-def _act(
+def act(
     findings: DataFrame, step: Callable[..., Outcome], inputs: Sequence[str], threads: int, drop: Sequence[str] = ()
 ) -> DataFrame:
+    """Run ``step(bytes, *inputs)`` for the planned report rows; the others keep their outcome."""
     guarded = reporting_errors(step)
 
-    def act(status: str, error: str | None, size: int | None, *arguments) -> Outcome:
+    def if_planned(status: str, error: str | None, size: int | None, *arguments) -> Outcome:
         return guarded(size, *arguments) if status == PLANNED else Outcome(status, size, error)
 
-    return with_results(findings, act, ["status", "error", "bytes", *inputs], OUTCOME, threads, drop=drop)
+    return with_results(findings, if_planned, ["status", "error", "bytes", *inputs], OUTCOME, threads, drop=drop)
+
 
+def _move(findings: Findings, ranged: RangedCopy, by_copy: bool, folder: str) -> DataFrame:
+    src, dst = ranged.src, ranged.dst
+    threads = max(src.threads, dst.threads)
+
+    def has_moved(size: int, key: str, dst_key: str) -> bool:
+        return src.find(key) is None and dst.describe(dst_key).size == size
+
+    def remove_source(key: str, dst_key: str) -> None:
+        if dst.describe(dst_key).size != src.describe(key).size:
+            raise OSError(errno.EIO, "the copy's size differs from the source's", key)
+        src.remove(key)
 
-def _move(findings: DataFrame, src: Store, dst: Store, by_copy: bool, folder: str) -> DataFrame:
     def move(size: int, key: str, dst_key: str) -> Outcome:
         try:
             if by_copy:
-                _copy_then_remove(src, key, dst, dst_key)
+                dst.copy_from(src, key, dst_key)
+                remove_source(key, dst_key)
             else:
                 src.rename(key, dst, dst_key)
         except FileNotFoundError:
-            moved_by_earlier_attempt = src.find(key) is None and dst.describe(dst_key).size == size
-            if not moved_by_earlier_attempt:
+            if not has_moved(size, key, dst_key):
                 raise
         return Outcome(DONE, size)
 
-    return save_report(_act(findings, move, ["key", "dst_key"], max(src.threads, dst.threads)), folder)
+    @reporting_errors
+    def complete(size: int, key: str, dst_key: str, error: str | None) -> Outcome:
+        if has_moved(size, key, dst_key):
+            return Outcome(DONE, size)
+        if not error:
+            remove_source(key, dst_key)
+        return Outcome(FAILED if error else DONE, size, error)
+
+    def whole(moves: DataFrame) -> DataFrame:
+        return act(moves, move, ["key", "dst_key"], threads)
 
+    def in_ranges(moves: DataFrame) -> DataFrame:
+        copied = checkpoint(ranged.copy(moves))
+        return with_results(copied, complete, ["bytes", "key", "dst_key", "error"], OUTCOME, threads)
 
-def _copy_then_remove(src: Store, key: str, dst: Store, dst_key: str) -> None:
-    dst.copy_from(src, key, dst_key)
-    if dst.describe(dst_key).size != src.describe(key).size:
-        raise OSError(errno.EIO, "the copy's size differs from the source's", key)
-    src.remove(key)
+    return save_report(ranged.split(findings.rows, findings.largest if by_copy else 0, whole, in_ranges), folder)

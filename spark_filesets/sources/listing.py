@@ -31,15 +31,18 @@ _BUDGET = 250_000
 _OBJECTS_PER_DIRECTORY = 8
 
 
-def ls(spark: SparkSession, root: Root, prefix: str = "", *, budget: int = _BUDGET) -> DataFrame:
+def ls(
+    spark: SparkSession, root: Root, prefix: str = "", *, temporaries: bool = False, budget: int = _BUDGET
+) -> DataFrame:
     """List every object whose key starts with ``prefix``; returns ``key, size, mtime_ms``.
 
     No content is read, no link is followed or listed, and no directory is opened that cannot hold a
-    match. The temporaries of this library's unfinished writes are not objects. A missing root or an
-    unreadable directory fails the job. ``budget`` is the number of entries that a task visits before it
-    hands the rest on.
+    match. This library's unfinished writes are not objects and show only with ``temporaries``. A missing
+    root or an unreadable directory fails the job. ``budget`` is the number of entries that a task visits
+    before it hands the rest on.
     """
-    return list_roots(spark, [open_existing(root)], prefix, budget=budget)[0].where(~is_temporary())
+    listing = list_roots(spark, [open_existing(root)], prefix, budget=budget)[0]
+    return listing if temporaries else listing.where(~is_temporary())
 
 
 def is_temporary() -> Column:

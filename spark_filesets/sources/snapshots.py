@@ -35,9 +35,14 @@ class Snapshot:
     schema: dict[str, Any]
     notes: dict[str, Any]
 
+    @property
+    def version(self) -> int:
+        return int(self.folder[-_VERSION_DIGITS:])
+
     def read(self, spark: SparkSession) -> DataFrame:
         schema = StructType.fromJson(self.schema)
-        return spark.read.schema(schema).format(self.file_format).load(self.folder).select(*schema.names)
+        reader = spark.read.schema(schema).format(self.file_format)
+        return reader.load(hadoop.literal(self.folder)).select(*schema.names)
 
 
 def save_table(
@@ -48,19 +53,20 @@ def save_table(
     cluster_by: Sequence[str] = (),
     file_format: str = "parquet",
     notes: dict[str, Any] | None = None,
+    known_version: int = 0,
 ) -> DataFrame:
     """Make ``rows`` the table's content and return a read of them. No ``path`` means the workspace.
 
     ``cluster_by`` sorts the rows across files, so a filter on its first column skips all other row
     groups. Unlike ``partition_by`` it suits columns with very many values of very uneven weight.
+    ``known_version`` is as for :func:`snapshots`.
     """
     spark = rows.sparkSession
     if path is None:
         path, version = scratch_dir(spark, "table"), 1
     else:
-        newest = next(hadoop.glob_descending(spark, f"{path}/{_ANY_VERSION}"), None)
-        version = int(newest[-_VERSION_DIGITS:]) + 1 if newest else 1
-    folder = f"{path}/v{version:0{_VERSION_DIGITS}d}"
+        version = _newest_version(spark, path, known_version) + 1
+    folder = version_folder(path, version)
     description = {"file_format": file_format, "schema": rows.schema.jsonValue(), "notes": notes or {}}
     # Creating the description claims the version, so that two writers cannot mix their files.
     hadoop.create_file(spark, f"{folder}/{_DESCRIPTION}", json.dumps(description).encode())
@@ -71,9 +77,13 @@ def save_table(
     return Snapshot(folder, **description).read(spark)
 
 
-def snapshots(spark: SparkSession, path: Location) -> Iterator[Snapshot]:
-    """Yield the committed versions of a table, newest first."""
-    for folder in hadoop.glob_descending(spark, f"{path}/{_ANY_VERSION}"):
+def snapshots(spark: SparkSession, path: Location, known_version: int = 0) -> Iterator[Snapshot]:
+    """Yield the committed versions of a table, newest first.
+
+    Given a recent ``known_version``, the search starts there and the table's folder is not listed.
+    """
+    for version in range(_newest_version(spark, path, known_version), 0, -1):
+        folder = version_folder(path, version)
         if hadoop.exists(spark, f"{folder}/_SUCCESS"):
             yield Snapshot(folder, **json.loads(hadoop.read_file(spark, f"{folder}/{_DESCRIPTION}")))
 
@@ -91,3 +101,17 @@ def table_exists(spark: SparkSession, path: Location) -> bool:
 def load_table(spark: SparkSession, path: Location) -> DataFrame:
     """Read the current content of a saved table."""
     return latest_snapshot(spark, path).read(spark)
+
+
+def version_folder(path: Location, version: int) -> str:
+    return f"{path}/v{version:0{_VERSION_DIGITS}d}"
+
+
+def _newest_version(spark: SparkSession, path: Location, known: int) -> int:
+    """The greatest version that has been claimed, committed or not, or 0."""
+    if not known:
+        newest = next(hadoop.glob_descending(spark, f"{hadoop.literal(path)}/{_ANY_VERSION}"), None)
+        return int(newest[-_VERSION_DIGITS:]) if newest else 0
+    while hadoop.exists(spark, version_folder(path, known + 1)):
+        known += 1
+    return known

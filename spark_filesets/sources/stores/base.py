@@ -45,11 +45,13 @@ class Store(ABC):
     """A root and the objects below it. Trouble with a single object is always an ``OSError``."""
 
     keeps_times = False
+    # Whether one read yields a single version of an object even while that is being replaced.
+    reads_one_version = False
 
     def __init__(self, uri: str, threads: int) -> None:
         self.uri = uri
         self.threads = threads
-        self._run = _THIS_RUN
+        self.run = _THIS_RUN
         self._made_by_this_run = False
 
     def __repr__(self) -> str:
@@ -107,9 +109,21 @@ class Store(ABC):
         return found
 
     def copy_from(self, source: Store, key: str, dst_key: str, keep_time: bool = False) -> int:
-        """Copy one object into this root and return its size."""
-        original = source.stat(key) if keep_time and self.keeps_times else None
-        return self.write(dst_key, source.read(key), original and original.mtime_ms)
+        """Copy one object, as it is now, into this root and return its size. It must not change meanwhile."""
+        keep_time = keep_time and self.keeps_times
+        if source.reads_one_version and not keep_time:
+            return self.write(dst_key, source.read(key))
+        original = source.describe(key)
+
+        def chunks() -> Iterator[bytes]:
+            yield from source.read(key)
+            source.require_unchanged(key, original)
+
+        return self.write(dst_key, chunks(), original.mtime_ms if keep_time else None)
+
+    def require_unchanged(self, key: str, original: Stat) -> None:
+        if self.stat(key) != original:
+            raise OSError(errno.ESTALE, "the source changed during the copy", key)
 
     def renames_to(self, other: Store) -> bool:
         """Whether :meth:`rename` can move an object to ``other`` in one atomic step."""
@@ -134,7 +148,7 @@ class Store(ABC):
         if self._made_by_this_run:
             return True
         temporary = re.fullmatch(TEMPORARY_NAME, key.rpartition("/")[2])
-        return temporary is not None and temporary[1] == self._run
+        return temporary is not None and temporary[1] == self.run
 
     def require_removable(self) -> None:
         if not self._made_by_this_run:
@@ -148,8 +162,19 @@ class Store(ABC):
             self.require_removable()
         self._unlink(key)
 
+    def receipt(self, key: str) -> str | None:
+        """To be taken when this run has created a file; it is void in any other run, and once the file changes."""
+        found = self.find(key)
+        return found and f"{self.run}:{found.size}:{found.mtime_ms}"
+
+    def take_back(self, key: str, receipt: str | None) -> None:
+        """Remove a file if this run made it, as a staging root or a valid :meth:`receipt` shows."""
+        current = self.receipt(key)
+        if current and (self.may_remove(key) or current == receipt):
+            self._unlink(key)
+
     def _temporary_name(self) -> str:
-        return f".filesets-{self._run}-{secrets.token_hex(8)}.part"
+        return f".filesets-{self.run}-{secrets.token_hex(8)}.part"
 
 
 class RangedStore(Store):
@@ -171,6 +196,14 @@ class RangedStore(Store):
     def finish_upload(self, key: str, upload: str, mtime_ms: int | None = None) -> None:
         """Make the object visible, or raise ``FileNotFoundError`` if the upload is no longer there."""
 
+    @abstractmethod
+    def abort_upload(self, key: str, upload: str) -> None:
+        """Drop an upload that this run started, with all its ranges, if it is still there."""
+
+    def copy_range(self, key: str, upload: str, part_no: int, source: Store, src_key: str, start: int, n: int) -> int:
+        """Write ``n`` bytes of another object to the same place in an upload, and return how many there were."""
+        return self.write_range(key, upload, part_no, start, source.read(src_key, start, n))
+
 
 def segments(key: str | None) -> list[str]:
     """Split a key, refusing any that could name something outside its root."""

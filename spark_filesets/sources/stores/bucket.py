@@ -18,6 +18,8 @@ from spark_filesets.sources.stores.base import OBJECT, RANGE, Entry, RangedStore
 # Error codes of the S3 API that ask for a later retry, and those that mean "not there".
 _RETRY_CODES = {"SlowDown", "Throttling", "RequestTimeout", "InternalError", "ServiceUnavailable", "500", "503"}
 _ABSENT_CODES = {"NoSuchKey", "NoSuchUpload", "NotFound", "404"}
+# A client's errors without a code are taken for trouble with the connection, except for these.
+_MISUSE = (AssertionError, AttributeError, LookupError, NameError, TypeError, ValueError)
 
 _PART_BYTES = 8 << 20
 _PARTS_PER_DOUBLING = 1000
@@ -38,10 +40,12 @@ def _default_client() -> Any:
 class BucketStore(RangedStore):
     """``connect`` returns a client with boto3's S3 interface, and is called once in every task.
 
-    A throttled request is tried up to ``attempts`` times, after random pauses whose bound starts at
-    ``pause_s`` and doubles, so that thousands of tasks do not come back in step.
+    A request that is throttled or loses its connection is tried up to ``attempts`` times, after random pauses
+    whose bound starts at ``pause_s`` and doubles, so that thousands of tasks do not come back in step.
     """
 
+    reads_one_version = True
+
     def __init__(
         self,
         bucket: str,
@@ -101,13 +105,23 @@ class BucketStore(RangedStore):
         return Stat(head["ContentLength"], _epoch_ms(head["LastModified"]))
 
     def read(self, key: str, start: int = 0, length: int | None = None) -> Iterator[bytes]:
-        if length == 0:
-            return
-        last = "" if length is None else start + length - 1
-        part = {"Range": f"bytes={start}-{last}"} if start or length else {}
-        response = self._call("get_object", Key=self._name(key), **part)
-        with closing(response["Body"]) as body:
-            yield from read_chunks(body, response["ContentLength"])
+        """A download that breaks off goes on where it stopped, in the same version of the object."""
+        stop, version, failures = None if length is None else start + length, {}, 0
+        while start != stop:
+            part = {"Range": f"bytes={start}-{'' if stop is None else stop - 1}"} if start or stop else {}
+            response = self._call("get_object", Key=self._name(key), **part, **version)
+            stop = start + response["ContentLength"]
+            version = {"IfMatch": response["ETag"]} if "ETag" in response else {}
+            try:
+                with closing(response["Body"]) as body:
+                    for chunk in read_chunks(body, stop - start):
+                        start, failures = start + len(chunk), 0
+                        yield chunk
+                if start != stop:
+                    raise ConnectionResetError("the response ended early")
+            except Exception as error:
+                failures += 1
+                self._pause_or_raise(error, failures, key)
 
     def write(self, key: str, chunks: Iterable[bytes], mtime_ms: int | None = None) -> int:
         """Write straight to the final key, since the store shows an object only once it is complete."""
@@ -123,13 +137,13 @@ class BucketStore(RangedStore):
             self.finish_upload(key, upload)
         except BaseException:
             with suppress(OSError):
-                self._call("abort_multipart_upload", Key=self._name(key), UploadId=upload)
+                self.abort_upload(key, upload)
             raise
         return size
 
     def copy_from(self, source: Store, key: str, dst_key: str, keep_time: bool = False) -> int:
         """Within one service, let the store copy the bytes instead of passing them through the task."""
-        if isinstance(source, BucketStore) and source._connect == self._connect:
+        if self._shares_service_with(source):
             original = source.stat(key)
             if original and original.size <= _MAX_SERVER_COPY_BYTES:
                 origin = {"Bucket": source.bucket, "Key": source._name(key)}
@@ -152,6 +166,19 @@ class BucketStore(RangedStore):
         self._call("upload_part", Key=self._name(key), UploadId=upload, PartNumber=part_no, Body=body)
         return len(body)
 
+    def copy_range(self, key: str, upload: str, part_no: int, source: Store, src_key: str, start: int, n: int) -> int:
+        if not (self._shares_service_with(source) and 0 < n <= _MAX_SERVER_COPY_BYTES):
+            return super().copy_range(key, upload, part_no, source, src_key, start, n)
+        self._call(
+            "upload_part_copy",
+            Key=self._name(key),
+            UploadId=upload,
+            PartNumber=part_no,
+            CopySource={"Bucket": source.bucket, "Key": source._name(src_key)},
+            CopySourceRange=f"bytes={start}-{start + n - 1}",
+        )
+        return n
+
     def finish_upload(self, key: str, upload: str, mtime_ms: int | None = None) -> None:
         request = {"Key": self._name(key), "UploadId": upload}
         parts, page = [], {"IsTruncated": True, "NextPartNumberMarker": 0}
@@ -160,6 +187,13 @@ class BucketStore(RangedStore):
             parts += [{"PartNumber": part["PartNumber"], "ETag": part["ETag"]} for part in page.get("Parts", ())]
         self._call("complete_multipart_upload", MultipartUpload={"Parts": parts}, **request)
 
+    def abort_upload(self, key: str, upload: str) -> None:
+        with suppress(FileNotFoundError):
+            self._call("abort_multipart_upload", Key=self._name(key), UploadId=upload)
+
+    def _shares_service_with(self, other: Store) -> bool:
+        return isinstance(other, BucketStore) and other._connect == self._connect
+
     def _create(self) -> None:
         """A prefix needs no making."""
 
@@ -176,13 +210,16 @@ class BucketStore(RangedStore):
             try:
                 return getattr(self._client, operation)(Bucket=self.bucket, **request)
             except Exception as error:
-                code = (getattr(error, "response", None) or {}).get("Error", {}).get("Code")
-                if code is None:
-                    raise
-                if code not in _RETRY_CODES or attempt >= self._attempts:
-                    number = errno.ENOENT if code in _ABSENT_CODES else errno.EIO
-                    raise OSError(number, code, request.get("Key")) from error
-            time.sleep(random.uniform(0, min(self._pause_s * 2 ** (attempt - 1), _MAX_PAUSE_S)))
+                self._pause_or_raise(error, attempt, request.get("Key"))
+
+    def _pause_or_raise(self, error: Exception, attempt: int, key: str | None) -> None:
+        if isinstance(error, _MISUSE):
+            raise error
+        code = (getattr(error, "response", None) or {}).get("Error", {}).get("Code")
+        if code not in (None, *_RETRY_CODES) or attempt >= self._attempts:
+            number = errno.ENOENT if code in _ABSENT_CODES else errno.EIO
+            raise OSError(number, code or f"{type(error).__name__}: {error}", key) from error
+        time.sleep(random.uniform(0, min(self._pause_s * 2 ** (attempt - 1), _MAX_PAUSE_S)))
 
 
 def key_between(low: str, high: str | None) -> str | None:

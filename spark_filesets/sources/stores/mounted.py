@@ -53,7 +53,7 @@ class MountedStore(RangedStore):
             os.scandir(handle) as children,
         ):
             for child in children:
-                key = entry.key + os.fsencode(child.name).decode()
+                key = self._key(entry.key, os.fsencode(child.name))
                 if child.is_file(follow_symlinks=False):
                     yield Entry(NAME, key)
                 elif child.is_dir(follow_symlinks=False):
@@ -111,7 +111,7 @@ class MountedStore(RangedStore):
         return upload
 
     def has_upload(self, key: str, upload: str) -> bool:
-        return self.find("/".join([*segments(key)[:-1], upload])) is not None
+        return self.find(_beside(key, upload)) is not None
 
     def write_range(self, key: str, upload: str, part_no: int, start: int, chunks: Iterable[bytes]) -> int:
         with self._parent(key) as (parent, _):
@@ -124,6 +124,15 @@ class MountedStore(RangedStore):
         with self._parent(key) as (parent, name):
             _publish(parent, upload, name, mtime_ms)
 
+    def abort_upload(self, key: str, upload: str) -> None:
+        self.remove(_beside(key, upload))
+
+    def _key(self, directory: str, name: bytes) -> str:
+        try:
+            return directory + name.decode()
+        except UnicodeDecodeError:
+            raise RootError(f"the name {name!r} in {self.uri}/{directory} is not UTF-8, so it has no key") from None
+
     def _create(self) -> None:
         os.makedirs(self.uri)
         self._anchor = self.uri
@@ -164,6 +173,10 @@ class MountedStore(RangedStore):
         return os.open(self.uri, _OPEN_DIRECTORY)
 
 
+def _beside(key: str, name: str) -> str:
+    return "/".join([*segments(key)[:-1], name])
+
+
 def _publish(parent: int, temporary: str, name: bytes, mtime_ms: int | None) -> None:
     if mtime_ms is not None:
         os.utime(temporary, ns=(mtime_ms * 1_000_000,) * 2, dir_fd=parent)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spark_filesets.session import session_settings
@@ -27,16 +26,6 @@ def read_arrivals(spark: SparkSession, path: Location, table: str, files_per_bat
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(str(path))
 
 
-def once_each(rows: DataFrame, id_column: str, time_ms: str, max_delay: str | None) -> DataFrame:
-    """Drop repeated deliveries, and add the event time as the timestamp ``at``.
-
-    By default every id is remembered, so a row counts however late it is. ``max_delay``, such as
-    ``"7 days"``, bounds the state instead, at the price of ignoring rows that arrive later than that.
-    """
-    timed = rows.withColumn("at", F.timestamp_millis(time_ms))
-    return (timed.withWatermark("at", max_delay) if max_delay else timed).dropDuplicates([id_column, "at"])
-
-
 class StreamJob:
     """A job that keeps everything in ``job_dir``, and continues from there when it is started again.
 
@@ -54,8 +43,8 @@ class StreamJob:
         if partitions:
             self._settings["spark.sql.shuffle.partitions"] = str(partitions)
 
-    def _table(self, name: str, schema: str, key: Sequence[str]) -> UpsertTable:
-        return UpsertTable(self._spark, f"{self._job_dir}/{name}", schema, key)
+    def _table(self, name: str, schema: str, key: Sequence[str], extent: Sequence[str] = ()) -> UpsertTable:
+        return UpsertTable(self._spark, f"{self._job_dir}/{name}", schema, key, extent)
 
     def _start(self, rows: DataFrame, handle_batch: Callable[[DataFrame, int], object]) -> StreamingQuery:
         # A stream takes its own copy of the session's settings when it starts.

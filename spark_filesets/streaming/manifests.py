@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ _LISTING_EVENT_ID = 2**63 - 1
 class LiveManifest(StreamJob):
     """The latest state of every changed key. Deleted keys stay as rows, so no late put can revive them."""
 
-    @property
+    @cached_property
     def _objects(self) -> UpsertTable:
         schema = "key string, event_id bigint, event_ms bigint, live boolean, size bigint, sha256 string"
         return self._table("objects", schema, ["key"])
@@ -33,31 +35,32 @@ class LiveManifest(StreamJob):
 class PrefixUsage(StreamJob):
     """Objects and bytes per top-level prefix, starting from a saved listing.
 
-    Each batch looks up the earlier state of the keys that it touches and adds the differences to the
-    saved totals, so the collection is summed only once.
+    The listing is saved in key order at the first start. Each batch looks up the earlier state of just the
+    keys that it touches and adds the differences to their prefixes' totals.
     """
 
-    @property
+    @cached_property
     def _objects(self) -> UpsertTable:
         state = "struct<event_ms: bigint, event_id: bigint, n_objects: bigint, n_bytes: bigint>"
         return self._table("objects", f"key string, state {state}, replaced {state}", ["key"])
 
-    @property
+    @cached_property
     def _totals(self) -> UpsertTable:
         return self._table("totals", "prefix string, n_objects bigint, n_bytes bigint", ["prefix"])
 
     def start(self, feed: DataFrame, manifest: DataFrame) -> StreamingQuery:
-        """``manifest`` must be the same listing every time the job is started."""
+        """``manifest`` is read only when the job is started for the first time."""
         listed = manifest.select("key", _state("mtime_ms", f"{_LISTING_EVENT_ID}", "true"))
+        self._objects.seed(listed.withColumn("replaced", F.expr("if(false, state, NULL)")))
+        self._totals.seed(_summed(listed.select(keys.top_prefix().alias("prefix"), "state.*")))
         arriving = content_changes(feed).select("key", _state("event_ms", "event_id", "op = 'put'"))
-        return self._start(arriving, lambda batch, batch_id: self._apply(batch, batch_id, listed))
+        return self._start(arriving, self._apply)
 
     def result(self) -> DataFrame:
         return self._totals.read().where("n_objects > 0")
 
-    def _apply(self, batch: DataFrame, batch_id: int, listed: DataFrame) -> None:
-        touched = batch.select("key").distinct()
-        known = listed.join(touched, "key", "left_semi").union(self._objects.read(batch_id, touched).drop("replaced"))
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        known = self._objects.read(batch_id, only=batch.select("key")).drop("replaced")
         winners = (
             known.selectExpr("*", "false AS arrived")
             .union(batch.selectExpr("*", "true"))
@@ -69,15 +72,12 @@ class PrefixUsage(StreamJob):
         differences = changed.select(
             prefix, *(F.expr(f"state.{name} - coalesce(replaced.{name}, 0)") for name in ("n_objects", "n_bytes"))
         )
-        totals = self._totals
-        at_first = listed.select(prefix, "state.n_objects", "state.n_bytes")
-        earlier = totals.read(batch_id) if totals.exists(batch_id) else at_first
-        summed = (
-            earlier.union(differences)
-            .groupBy("prefix")
-            .agg(F.sum("n_objects").alias("n_objects"), F.sum("n_bytes").alias("n_bytes"))
-        )
-        totals.upsert(summed, batch_id)
+        earlier = self._totals.read(batch_id, only=differences.select("prefix"))
+        self._totals.upsert(_summed(earlier.union(differences)), batch_id)
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("prefix").agg(F.sum("n_objects").alias("n_objects"), F.sum("n_bytes").alias("n_bytes"))
 
 
 def _state(event_ms: str, event_id: str, live: str) -> Column:

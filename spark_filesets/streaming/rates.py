@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spark_filesets.functions import keys
-from spark_filesets.functions.skew import salt
+from spark_filesets.functions.times import HOUR_MS, floor_to
 from spark_filesets.sources.change_feed import content_changes
-from spark_filesets.streaming.job import StreamJob, once_each
+from spark_filesets.streaming.job import StreamJob
 from spark_filesets.streaming.upserts import UpsertTable
-from spark_filesets.workspace import checkpoint_measuring
+from spark_filesets.workspace import checkpoint
 
-_ROW_OVERHEAD_BYTES = 64
-_RUN_SALTS = 32
+_SLIDE_MS = HOUR_MS // 4
 
 
 class ChangeRates(StreamJob):
     """Writes, deletes and written bytes per hour and top-level prefix."""
 
-    @property
+    @cached_property
     def _hours(self) -> UpsertTable:
         schema = "hour_ms bigint, prefix string, n_puts bigint, n_deletes bigint, bytes_put bigint"
         return self._table("hours", schema, ["hour_ms", "prefix"])
 
-    def start(self, feed: DataFrame, *, max_delay: str | None = None) -> StreamingQuery:
+    def start(self, feed: DataFrame) -> StreamingQuery:
         events = content_changes(feed).select("event_id", "event_ms", "op", "size", keys.top_prefix().alias("prefix"))
         hours = (
-            once_each(events, "event_id", "event_ms", max_delay)
-            .groupBy(F.window("at", "1 hour"), "prefix")
+            events.dropDuplicates(["event_id"])
+            .groupBy(F.window(F.timestamp_millis("event_ms"), "1 hour"), "prefix")
             .agg(
                 F.expr("count_if(op = 'put') AS n_puts"),
                 F.expr("count_if(op = 'delete') AS n_deletes"),
@@ -49,42 +51,39 @@ class FailureRates(StreamJob):
     A window raises an ``alert`` if it has at least ten attempts and more than a fifth of them failed.
     """
 
-    @property
+    @cached_property
     def _windows(self) -> UpsertTable:
         schema = "root string, window_ms bigint, n_attempts bigint, n_failed bigint, alert boolean"
-        return self._table("windows", schema, ["root", "window_ms"])
+        return self._table("windows", schema, ["window_ms", "root"])
 
-    def start(
-        self, log: DataFrame, runs: DataFrame, *, max_delay: str | None = None, broadcast_bytes: int = 32 << 20
-    ) -> StreamingQuery:
-        """``runs`` is read once, at the start. Attempts of any other run count under the root ``unknown``."""
+    def start(self, log: DataFrame, read_runs: Callable[[], DataFrame]) -> StreamingQuery:
+        """``read_runs`` is called for every batch. Attempts of a run that it lacks count under ``unknown``."""
         attempts = log.where("status IN ('done', 'failed')").select("entry_id", "started_ms", "run_id", "status")
-        windows = (
-            _with_roots(once_each(attempts, "entry_id", "started_ms", max_delay), runs, broadcast_bytes)
-            .groupBy(F.window("at", "1 hour", "15 minutes"), "root")
-            .agg(F.count("*").alias("n_attempts"), F.expr("count_if(status = 'failed') AS n_failed"))
-            .selectExpr(
-                "*", "unix_millis(window.start) AS window_ms", "n_attempts >= 10 AND n_failed * 5 > n_attempts AS alert"
-            )
-        )
-        return self._start(windows, self._windows.upsert)
+        fresh = attempts.dropDuplicates(["entry_id"])
+        return self._start(fresh, lambda batch, batch_id: self._add(batch, batch_id, read_runs()))
 
     def result(self) -> DataFrame:
         return self._windows.read()
 
-
-def _with_roots(attempts: DataFrame, runs: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """Broadcast the roots if they are measured to be small, and otherwise salt the join.
-
-    A stateful stream has no adaptive execution that would split a busy run.
-    """
-    roots, measured = checkpoint_measuring(
-        runs.selectExpr("run_id", "coalesce(dst_root, src_root) AS root").dropna(),
-        n_bytes=f"coalesce(sum(octet_length(root) + {_ROW_OVERHEAD_BYTES}), 0)",
-    )
-    if measured["n_bytes"] <= broadcast_bytes:
-        joined = attempts.join(F.broadcast(roots), "run_id", "left")
-    else:
-        per_salt = roots.selectExpr("*", f"explode(sequence(0, {_RUN_SALTS - 1})) AS salt").hint("merge")
-        joined = attempts.withColumn("salt", salt(["entry_id"], _RUN_SALTS)).join(per_salt, ["run_id", "salt"], "left")
-    return joined.withColumn("root", F.expr("coalesce(root, 'unknown')"))
+    def _add(self, batch: DataFrame, batch_id: int, runs: DataFrame) -> None:
+        # Counting per run first leaves even the busiest run one row per quarter of an hour for the join.
+        added = checkpoint(
+            batch.groupBy("run_id", floor_to("started_ms", _SLIDE_MS).alias("slide_ms"))
+            .agg(F.count("*").alias("n_attempts"), F.expr("count_if(status = 'failed') AS n_failed"))
+            .join(runs.select("run_id", "src_root", "dst_root"), "run_id", "left")
+            .selectExpr(
+                "coalesce(dst_root, src_root, 'unknown') AS root",
+                f"explode(sequence(slide_ms - {HOUR_MS - _SLIDE_MS}, slide_ms, {_SLIDE_MS})) AS window_ms",
+                "n_attempts",
+                "n_failed",
+            )
+        )
+        windows = (
+            self._windows.read(batch_id, only=added.select("window_ms", "root"))
+            .drop("alert")
+            .unionByName(added)
+            .groupBy("root", "window_ms")
+            .agg(F.sum("n_attempts").alias("n_attempts"), F.sum("n_failed").alias("n_failed"))
+            .withColumn("alert", F.expr("n_attempts >= 10 AND n_failed * 5 > n_attempts"))
+        )
+        self._windows.upsert(windows, batch_id)

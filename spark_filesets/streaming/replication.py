@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from spark_filesets.functions.skew import salted_join
 from spark_filesets.functions.times import HOUR_MS, MINUTE_MS, floor_to
 from spark_filesets.history.objects import successful_copies
 from spark_filesets.sources.change_feed import content_changes
-from spark_filesets.streaming.job import StreamJob, once_each
+from spark_filesets.streaming.job import StreamJob
 from spark_filesets.streaming.upserts import UpsertTable
 from spark_filesets.workspace import checkpoint
 
@@ -19,20 +21,20 @@ class SettledChanges(StreamJob):
     """A work table with one copy or delete for each burst of changes to a key.
 
     Session windows cannot be corrected once they are written, so bursts are merged in the table instead:
-    a late event may extend one, or join two.
+    a late event may extend one, or join two. A batch reads only the bursts near its own events in time.
     """
 
-    @property
+    @cached_property
     def _bursts(self) -> UpsertTable:
         schema = "key string, first_ms bigint, last_ms bigint, n_events bigint, op string, size bigint, last_id bigint"
-        return self._table("bursts", schema, ["key", "first_ms"])
+        return self._table("bursts", schema, ["key", "first_ms"], extent=["first_ms", "last_ms"])
 
-    def start(self, feed: DataFrame, *, gap_ms: int = 5 * MINUTE_MS, max_delay: str | None = None) -> StreamingQuery:
+    def start(self, feed: DataFrame, *, gap_ms: int = 5 * MINUTE_MS) -> StreamingQuery:
         """A pause of more than ``gap_ms`` starts a new burst."""
         events = content_changes(feed).selectExpr(
             "event_id", "event_ms", "key", "if(op = 'put', 'copy', op) AS op", "if(op = 'put', size, NULL) AS size"
         )
-        fresh = once_each(events, "event_id", "event_ms", max_delay)
+        fresh = events.dropDuplicates(["event_id"])
         return self._start(fresh, lambda batch, batch_id: self._merge(batch, batch_id, gap_ms))
 
     def result(self) -> DataFrame:
@@ -53,7 +55,7 @@ class SettledChanges(StreamJob):
         in_order = "PARTITION BY key ORDER BY first_ms, saved"
         reached = f"max(last_ms) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         merged = (
-            self._bursts.read(batch_id, only=pieces.select("key"))
+            self._bursts.read(batch_id, pieces.select("key"), _around(pieces, "first_ms", gap_ms))
             .selectExpr("*", "true AS saved")
             .unionByName(pieces)
             .selectExpr("*", f"first_ms - {reached} > {gap_ms} AS after_pause")
@@ -81,13 +83,14 @@ class OverdueCopies(StreamJob):
     stretch or the first of the next, or by none.
     """
 
-    @property
+    @cached_property
     def _overdue(self) -> UpsertTable:
-        return self._table("overdue", "event_id bigint, key string, event_ms bigint, size bigint", ["key", "event_id"])
+        schema = "event_id bigint, key string, event_ms bigint, size bigint"
+        return self._table("overdue", schema, ["event_ms", "key", "event_id"])
 
-    @property
+    @cached_property
     def _copies(self) -> UpsertTable:
-        return self._table("copies", "key string, first_ms bigint, last_ms bigint", ["key", "first_ms", "last_ms"])
+        return self._table("copies", "key string, first_ms bigint, last_ms bigint", ["first_ms", "key", "last_ms"])
 
     def start(self, feed: DataFrame, log: DataFrame, *, deadline_ms: int = HOUR_MS) -> StreamingQuery:
         writes = feed.where("op = 'put'").select("event_id", "key", "event_ms", "size")
@@ -105,14 +108,14 @@ class OverdueCopies(StreamJob):
             batch_id,
         )
         writes = checkpoint(
-            self._overdue.read(batch_id, only=new_copies.select("key"))
+            self._overdue.read(batch_id, new_copies.select("key"), _around(new_copies, "first_ms", deadline_ms))
             .selectExpr("*", "true AS flagged")
             .union(batch.where("started_ms IS NULL").selectExpr("event_id", "key", "event_ms", "size", "false"))
             .groupBy("event_id", "key", "event_ms", "size", floor_to("event_ms", deadline_ms).alias("stretch"))
             .agg(F.bool_or("flagged").alias("flagged"))
         )
         cover = (
-            self._copies.read(only=writes.select("key"))
+            self._copies.read(only=writes.select("key"), spans=_around(writes, "event_ms", deadline_ms))
             .withColumn("own", floor_to("first_ms", deadline_ms))
             .withColumn("before", F.expr(f"own - {deadline_ms}"))
             .selectExpr("key", "stack(2, own, last_ms, NULL, before, NULL, first_ms) AS (stretch, here, next)")
@@ -123,3 +126,9 @@ class OverdueCopies(StreamJob):
             "covered", F.expr(f"(last_here >= event_ms OR first_next <= event_ms + {deadline_ms}) IS TRUE")
         )
         self._overdue.upsert(matched.where("covered = flagged"), batch_id, deleted="covered")
+
+
+def _around(rows: DataFrame, time_ms: str, stretch_ms: int) -> DataFrame:
+    """For each row, the span from the stretch of time before its own through the one after."""
+    own = floor_to(time_ms, stretch_ms)
+    return rows.select(own - stretch_ms, own + 2 * stretch_ms)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spark_filesets.functions import keys
 from spark_filesets.functions.tasks import task_count, total_cost, with_results
-from spark_filesets.operators.transfer import remove_own_files
 from spark_filesets.session import ship_package
 from spark_filesets.sources.roots import folder_outside
 from spark_filesets.sources.stores import Root, Store, open_store
@@ -22,15 +23,16 @@ class UploadWriter(StreamJob):
 
     A ledger records the upload that each file holds and the keys that are directories. It is saved after
     the files, so a batch that stopped is simply written again. Directories win: an upload to a key with
-    others below it is dropped, and a file that is in the way of a later upload is removed. That removal
-    needs a staging root; elsewhere the file stays and the later upload is quarantined as ``blocked``.
+    others below it is dropped, and a file that is in the way of a later upload is removed. Only a file
+    that this same process created, and that is unchanged, is removed, as its receipt in the ledger shows.
+    Any other file stays, and the later upload is quarantined as ``blocked``.
     """
 
-    @property
+    @cached_property
     def _ledger(self) -> UpsertTable:
-        return self._table("ledger", "key string, upload_id bigint, is_directory boolean", ["key"])
+        return self._table("ledger", "key string, upload_id bigint, is_directory boolean, receipt string", ["key"])
 
-    @property
+    @cached_property
     def _quarantine(self) -> UpsertTable:
         return self._table("quarantine", "upload_id bigint, key string, problem string", ["upload_id"])
 
@@ -45,35 +47,42 @@ class UploadWriter(StreamJob):
 
     def result(self) -> DataFrame:
         """``key, upload_id`` for every file that the job has written."""
-        return self._ledger.read().where("NOT is_directory").drop("is_directory")
+        return self._ledger.read().where("NOT is_directory").select("key", "upload_id")
 
     def quarantined(self) -> DataFrame:
         return self._quarantine.read()
 
     def _write(self, batch: DataFrame, batch_id: int, store: Store) -> None:
-        accepted = batch.where("problem IS NULL")
-        changes, measured = checkpoint_measuring(
-            self._changes(accepted, batch_id), cost=total_cost("size"), in_the_way="count_if(in_the_way)"
-        )
+        def inspect(key: str, receipt: str | None) -> tuple[bool]:
+            return (store.receipt(key) in (None, receipt),)
+
+        def clear(key: str, receipt: str | None) -> tuple[bool]:
+            store.take_back(key, receipt)
+            return (True,)
 
-        def write(key: str, content: bytes | None, mtime_ms: int | None) -> tuple[bool]:
+        def write(key: str, content: bytes | None, mtime_ms: int | None, is_ours: bool) -> tuple[bool, str | None]:
+            if content is None:
+                return False, None
             try:
-                if content is not None:
-                    store.write(key, [content], mtime_ms)
+                store.write(key, [content], mtime_ms)
             except (IsADirectoryError, NotADirectoryError):
-                return (True,)
-            return (False,)
+                return True, None
+            return False, store.receipt(key) if is_ours else None
 
+        accepted = batch.where("problem IS NULL")
+        claimed = self._changes(accepted, batch_id).repartition(task_count(self._spark))
+        changes, measured = checkpoint_measuring(
+            with_results(claimed, inspect, ["key", "receipt"], "is_ours boolean", store.threads),
+            cost=total_cost("size"),
+            in_the_way="count_if(in_the_way)",
+        )
         if measured["in_the_way"]:
-            remove_own_files(changes.where("in_the_way"), store)
+            checkpoint(with_results(changes.where("in_the_way"), clear, ["key", "receipt"], "tried boolean"))
         contents = accepted.select("key", "upload_id", "content", "mtime_ms").dropDuplicates(["key", "upload_id"])
         n_tasks = task_count(self._spark, measured["cost"])
         loaded = changes.hint("shuffle_hash").join(contents, ["key", "upload_id"], "left").repartition(n_tasks, "key")
-        written = checkpoint(
-            with_results(
-                loaded, write, ["key", "content", "mtime_ms"], "blocked boolean", store.threads, drop=["content"]
-            )
-        )
+        inputs, results = ["key", "content", "mtime_ms", "is_ours"], "blocked boolean, receipt string"
+        written = checkpoint(with_results(loaded, write, inputs, results, store.threads, drop=["content"]))
         refused = batch.where("problem IS NOT NULL").select("upload_id", "key", "problem").distinct()
         blocked = written.where("blocked").selectExpr("upload_id", "key", "'blocked' AS problem")
         self._quarantine.upsert(blocked.union(refused), batch_id)
@@ -95,13 +104,14 @@ class UploadWriter(StreamJob):
                 F.expr("bool_or(length(path) <= key_length) AS is_directory"),
             )
         )
-        known = self._ledger.read(batch_id, only=claims.select("key")).toDF("key", "held", "was_directory")
+        known = self._ledger.read(batch_id, only=claims.select("key")).toDF("key", "held", "was_directory", "receipt")
         return (
             known.join(claims, "key", "right")
             .where("was_directory IS NULL OR (NOT was_directory AND (is_directory OR newest > held))")
             .selectExpr(
                 "key",
                 "is_directory",
+                "receipt",
                 "if(is_directory, NULL, newest) AS upload_id",
                 "if(is_directory, 0, size) AS size",
                 "is_directory AND held IS NOT NULL AS in_the_way",

@@ -1,71 +1,143 @@
-"""A saved table that micro-batches update by key, without writing it all again each time."""
+"""A saved table that micro-batches update by key, at a cost that follows the batch and not the table."""
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spark_filesets.sources.snapshots import Snapshot, save_table, snapshots
+from spark_filesets import hadoop
+from spark_filesets.sources.snapshots import save_table, snapshots, version_folder
+
+# Below this size, reading a whole table is quicker than finding out which parts of it are needed.
+_SCAN_BYTES = 8 << 20
+_MAX_RANGES = 64
+_SEED_BATCH, _SEED_LEVEL = -1, 1000
+
+
+class _Layer(NamedTuple):
+    """A saved version that holds the changes of ``compact_every ** level`` batches."""
+
+    version: int
+    level: int
 
 
 class UpsertTable:
     """Each batch saves only the rows that it changes, and a read takes every key from its latest batch.
 
-    Every ``compact_every`` batches the whole table is saved instead, which bounds what a read merges. A
-    batch that runs again after a stop reads the table as it was ``before`` that batch, and replaces its
-    own earlier attempt.
+    Once ``compact_every`` layers hold equally many batches they are saved as one. A row is thus written again
+    only a logarithmic number of times, and no batch rewrites the whole table.
+
+    Layers are sorted along the ``extent``, by default the first key column, so that Parquet skips whatever a
+    batch does not touch. An extent of two columns is an interval, which later versions of a row may only widen.
+
+    A batch that runs again after a stop reads the table as it was ``before`` that batch, and replaces its own
+    earlier attempt.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        extent: Sequence[str] = (),
+        compact_every: int = 8,
+        scan_bytes: int = _SCAN_BYTES,
     ) -> None:
         self._spark = spark
         self._path = path
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, _deleted boolean, _batch bigint"
         self._key = list(key)
+        self._extent = list(extent or key[:1])
         self._compact_every = compact_every
+        self._scan_bytes = scan_bytes
+        self._known_version = 0
 
     def exists(self, before: int | None = None) -> bool:
         return bool(self._layers(before))
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``only`` has some of the key's columns and keeps the rows that match it."""
+    def read(
+        self, before: int | None = None, only: DataFrame | None = None, spans: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows. ``only`` has some of the key's columns and keeps the rows that match it.
+
+        ``spans`` has two columns, the inclusive ends of the stretches of the extent in which those rows are
+        needed; rows elsewhere may be left out. By default they are the values of the extent in ``only``.
+        """
         layers = self._layers(before)
         rows = self._scan(layers)
         if only is not None:
+            if sum(hadoop.size(self._spark, folder) for folder in self._folders(layers)) > self._scan_bytes:
+                rows = rows.where(self._overlaps(_covering(only.select(*self._extent * 2) if spans is None else spans)))
             rows = rows.join(only.distinct(), only.columns, "left_semi")
         return (self._latest(rows) if len(layers) > 1 else rows).where("NOT _deleted").select(*self._columns)
 
+    def seed(self, rows: DataFrame) -> None:
+        """Fill a table that does not exist yet. These rows are saved once and never written again."""
+        if not self.exists():
+            self._save(self._stamped(rows, _SEED_BATCH, "false"), _SEED_BATCH, _SEED_LEVEL, [])
+
     def upsert(self, rows: DataFrame, batch_id: int, deleted: str = "false") -> DataFrame:
         """Save one row per changed key and return a read of them. ``deleted`` marks the keys to drop."""
-        layers = self._layers(before=batch_id)
-        changes = rows.selectExpr(*self._columns, f"{deleted} AS _deleted", f"{batch_id}L AS _batch")
-        whole = len(layers) >= self._compact_every
-        if whole:
-            changes = self._latest(self._scan(layers).unionByName(changes)).where("NOT _deleted")
-        saved = save_table(changes, self._path, notes={"batch": batch_id, "whole": whole})
+        changes, below, merged, level = self._stamped(rows, batch_id, deleted), self._layers(batch_id), [], 0
+        while len(peers := [layer for layer in below if layer.level == level]) + 1 >= self._compact_every:
+            below, merged, level = below[len(peers) :], merged + peers, level + 1
+        if merged:
+            changes = self._latest(self._scan(merged).unionByName(changes))
+        saved = self._save(changes if below else changes.where("NOT _deleted"), batch_id, level, below)
         return saved.where(f"_batch = {batch_id} AND NOT _deleted").select(*self._columns)
 
-    def _layers(self, before: int | None) -> list[Snapshot]:
-        """The last attempt of each batch, back to the latest that saved the whole table."""
-        layers = []
-        for snapshot in snapshots(self._spark, self._path):
+    def _stamped(self, rows: DataFrame, batch_id: int, deleted: str) -> DataFrame:
+        return rows.selectExpr(*self._columns, f"{deleted} AS _deleted", f"{batch_id}L AS _batch")
+
+    def _save(self, rows: DataFrame, batch_id: int, level: int, below: list[_Layer]) -> DataFrame:
+        order = self._extent[-1:]
+        return save_table(
+            rows if level else rows.sortWithinPartitions(*order),
+            self._path,
+            cluster_by=[*order, *self._key] if level else (),
+            notes={"batch": batch_id, "level": level, "below": below},
+            known_version=self._known_version,
+        )
+
+    def _layers(self, before: int | None) -> list[_Layer]:
+        """The last attempt of the latest batch and the layers that it names as lying below it, newest first."""
+        for snapshot in snapshots(self._spark, self._path, self._known_version):
+            self._known_version = max(self._known_version, snapshot.version)
             if before is None or snapshot.notes["batch"] < before:
-                layers.append(snapshot)
-                before = snapshot.notes["batch"]
-                if snapshot.notes["whole"]:
-                    break
-        return layers
-
-    def _scan(self, layers: Sequence[Snapshot]) -> DataFrame:
-        rows = self._spark.read.schema(self._stored_schema).parquet(*(layer.folder for layer in layers))
+                own = (snapshot.version, snapshot.notes["level"])
+                return list(itertools.starmap(_Layer, [own, *snapshot.notes["below"]]))
+        return []
+
+    def _folders(self, layers: Sequence[_Layer]) -> list[str]:
+        return [version_folder(self._path, layer.version) for layer in layers]
+
+    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
+        rows = self._spark.read.schema(self._stored_schema).parquet(*map(hadoop.literal, self._folders(layers)))
         return rows if layers else rows.where("false")
 
+    def _overlaps(self, ranges: Sequence[tuple]) -> Column:
+        if len(ranges) > 1:
+            return self._overlaps(ranges[: len(ranges) // 2]) | self._overlaps(ranges[len(ranges) // 2 :])
+        first, last = F.col(self._extent[0]), F.col(self._extent[-1])
+        return (last >= ranges[0][0]) & (first <= ranges[0][1]) if ranges else F.lit(False)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [column for column in rows.columns if column not in self._key]
         latest = rows.groupBy(*self._key).agg(F.max_by(F.struct(*values), "_batch").alias("row"))
         return latest.select(*self._key, "row.*")
+
+
+def _covering(spans: DataFrame) -> list[tuple]:
+    """At most ``_MAX_RANGES`` ranges that together hold all spans; neighbours share one if there are more."""
+    spans = spans.toDF("low", "high").distinct()
+    if len(few := spans.take(_MAX_RANGES + 1)) <= _MAX_RANGES:
+        return few
+    neighbours = spans.repartitionByRange(_MAX_RANGES, "low").groupBy(F.spark_partition_id())
+    return neighbours.agg(F.min("low").alias("low"), F.max("high").alias("high")).select("low", "high").collect()

@@ -56,7 +56,7 @@ def scratch_table(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_dir(spark, "table")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(hadoop.literal(path))
 
 
 def checkpoint_measuring(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:

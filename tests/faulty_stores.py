@@ -70,6 +70,16 @@ def recording(root: Store, method: str, describe, flags: Path) -> Store:
     return _with(root, method, call)
 
 
+def rewriting_during(root: Store, method: str, file: Path, content: bytes) -> Store:
+    """Give ``file`` new content whenever ``method`` is called, as another writer might."""
+
+    def call(*arguments):
+        file.write_bytes(content)
+        return getattr(root, method)(*arguments)
+
+    return _with(root, method, call)
+
+
 def recorded(flags: Path) -> list[str]:
     return sorted(note.read_text() for note in flags.iterdir())
 

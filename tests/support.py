@@ -79,6 +79,14 @@ def statuses(report: DataFrame) -> dict[str, str]:
     return as_dict(report, "key", "status")
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query that was planned without adaptive execution, and return how many rows its file scans have read."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
 def sql_file(query: Callable) -> Path:
     return Path(sys.modules[query.__module__].__file__).with_name("sql") / f"{query.__name__}.sql"
 

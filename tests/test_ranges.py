@@ -5,10 +5,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spark_filesets import cp, ls, open_store, sync
+from spark_filesets import cp, ls, mv, open_store, resume_mv, sync
 from spark_filesets.operators.grep import grep, scan_range
 from spark_filesets.operators.ranges import byte_ranges, concat_parts
-from tests.faulty_stores import failing, recorded, recording
+from spark_filesets.sources.stores import ArrowStore, MountedStore
+from tests.faulty_stores import failing, recorded, recording, rewriting_during
 from tests.support import as_dict, frame, read_tree, statuses, write_tree
 
 
@@ -43,13 +44,50 @@ def test_an_object_stays_hidden_until_all_ranges_are_in_and_a_restart_copies_onl
     assert read_tree(dst) == files
 
 
-def test_a_source_that_changed_after_a_stop_is_copied_afresh(spark, tmp_path):
+def failing_third_range(root):
+    return failing(root, "write_range", lambda key, upload, part_no, *rest: part_no == 3)
+
+
+@pytest.mark.parametrize("keeps_progress", [True, False])
+@pytest.mark.parametrize("content", [b"b" * 30, b"short"])
+def test_a_source_that_changed_after_a_stop_is_copied_afresh_and_nothing_is_left(
+    spark, tmp_path, keeps_progress, content
+):
     src, dst = write_tree(tmp_path / "src", {"big": b"a" * 30}), open_store(tmp_path / "dst")
-    listing, options = ls(spark, src), {"range_bytes": 10, "report_dir": tmp_path / "job"}
-    cp(listing, src, failing(dst, "write_range", lambda key, upload, part_no, *rest: part_no == 3), **options)
-    write_tree(src, {"big": b"b" * 30}, mtime_ms=2_000_000)
-    cp(listing, src, dst, **options)
-    assert read_tree(dst)["big"] == b"b" * 30
+    options = {"range_bytes": 10, "report_dir": tmp_path / "job" if keeps_progress else None}
+    cp(ls(spark, src), src, failing_third_range(dst), **options)
+    assert (ls(spark, dst).count(), ls(spark, dst, temporaries=True).count()) == (0, keeps_progress)
+    write_tree(src, {"big": content}, mtime_ms=2_000_000)
+    cp(ls(spark, src), src, dst, **options)
+    assert read_tree(dst) == {"big": content}
+
+
+def test_a_stale_size_gives_one_verdict_on_both_sides_of_the_range_size(spark, tmp_path):
+    src = write_tree(tmp_path / "src", {"grows": b"a" * 5, "big grows": b"a" * 25, "big shrinks": b"a" * 25})
+    listing, files = ls(spark, src), {"grows": b"b" * 8, "big grows": b"b" * 41, "big shrinks": b""}
+    report = cp(listing, write_tree(src, files), tmp_path / "dst", range_bytes=10)
+    assert as_dict(report, "key", "status", "bytes") == {key: ("done", len(files[key])) for key in files}
+    assert read_tree(tmp_path / "dst") == files
+
+
+@pytest.mark.parametrize("range_bytes", [10, 100])
+def test_a_source_that_changes_during_its_copy_is_not_published(spark, tmp_path, range_bytes):
+    src = write_tree(tmp_path / "src", {"big": b"a" * 30})
+    busy = rewriting_during(open_store(src), "read", src / "big", b"b" * 30)
+    report = cp(ls(spark, src), busy, tmp_path / "dst", range_bytes=range_bytes, report_dir=tmp_path / "job")
+    assert as_dict(report, "status", "error") == {"failed": "OSError: the source changed during the copy"}
+    assert read_tree(tmp_path / "dst") == {}
+
+
+def test_a_move_by_copy_goes_in_ranges_and_resumes_with_the_missing_one(spark, staging, tmp_path):
+    files = {"big": random.Random(2).randbytes(45), "fits": b"x" * 20, "small": b"1"}
+    dst, job_dir = open_store(tmp_path / "dst"), tmp_path / "job"
+    listing = ls(spark, write_tree(staging, files))
+    mv(listing, staging, failing_third_range(dst), by_copy=True, range_bytes=10, report_dir=job_dir)
+    assert set(read_tree(staging)) == {"big"}
+    watched = recording(dst, "write_range", lambda key, upload, part_no, *rest: part_no, tmp_path / "writes")
+    assert statuses(resume_mv(spark, staging, watched, job_dir)) == dict.fromkeys(files, "done")
+    assert (recorded(tmp_path / "writes"), read_tree(staging), read_tree(dst)) == (["3"], {}, files)
 
 
 def test_a_sync_copies_large_objects_in_ranges_and_keeps_their_time(spark, tmp_path):
@@ -74,13 +112,32 @@ def test_only_finished_directories_are_joined_and_in_key_order(spark, tmp_path):
     assert read_tree(tmp_path / "dst") == {"crowded/merged": joined, "merged": b""}
 
 
-def test_grep_numbers_lines_across_ranges(spark, tmp_path):
+@pytest.mark.parametrize("has_ranges", [True, False])
+def test_small_parts_are_merged_in_full_ranges_or_else_in_sequence(spark, tmp_path, has_ranges):
+    rng = random.Random(3)
+    parts = {f"out/part-{number}": rng.randbytes(size) for number, size in enumerate([0, 3, 7, 0, 1, 26, 2, 5, 0])}
+    src = write_tree(tmp_path / "src", parts | {"out/_SUCCESS": b""})
+    watched = recording(open_store(tmp_path / "dst"), "write_range", lambda *call: call[2:4], tmp_path / "writes")
+    dst = watched if has_ranges else ArrowStore((tmp_path / "dst").as_uri())
+    assert statuses(concat_parts(ls(spark, src), src, dst, range_bytes=10)) == {"out/": "done"}
+    assert read_tree(tmp_path / "dst") == {"out/merged": b"".join(parts.values())}
+    assert recorded(tmp_path / "writes") == [str((number + 1, 10 * number)) for number in range(5 * has_ranges)]
+
+
+def test_a_merge_that_fails_leaves_nothing(spark, tmp_path):
+    src = write_tree(tmp_path / "src", {"part-0": b"x" * 40, "_SUCCESS": b""})
+    report = concat_parts(ls(spark, src), src, failing_third_range(open_store(tmp_path / "dst")), range_bytes=10)
+    assert (statuses(report), read_tree(tmp_path / "dst")) == ({"": "failed"}, {})
+
+
+@pytest.mark.parametrize("threads", [1, 4])
+def test_grep_numbers_lines_across_ranges(spark, tmp_path, threads):
     files = {
         "log": b"ok\nERROR one\r\n\n\xffERRORERROR\n" + b"long " * 20 + b"ERROR\nerror\nERROR",
         "empty": b"",
         "twice": b"ERROR\nERROR\n",
     }
-    found = grep(ls(spark, write_tree(tmp_path, files)), tmp_path, b"ERROR", range_bytes=7)
+    found = grep(ls(spark, write_tree(tmp_path, files)), MountedStore(tmp_path, threads), b"ERROR", range_bytes=7)
     assert sorted(map(tuple, found.collect())) == sorted(
         (key, number, offset, line.count(b"ERROR"), line)
         for key, content in files.items()

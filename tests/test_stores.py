@@ -1,6 +1,7 @@
 import errno
 import io
 import itertools
+import os
 import sys
 from datetime import UTC, datetime
 
@@ -72,6 +73,9 @@ class MemoryClient:
     def _upload_part(self, Key, UploadId, PartNumber, Body):
         self.uploads[UploadId][PartNumber] = Body
 
+    def _upload_part_copy(self, Key, UploadId, PartNumber, CopySource, CopySourceRange):
+        self.uploads[UploadId][PartNumber] = self._get_object(CopySource["Key"], CopySourceRange)["Body"].read()
+
     def _list_parts(self, Key, UploadId, PartNumberMarker=0, MaxParts=1):
         numbers = sorted(number for number in self.uploads[UploadId] if number > PartNumberMarker)
         parts = [{"PartNumber": number, "ETag": "tag"} for number in numbers[:MaxParts]]
@@ -187,6 +191,58 @@ def test_throttling_that_does_not_end_becomes_a_storage_error():
             store.write(str(number), [])
 
 
+class LostConnection(Exception):
+    """Like a client's own network errors, this has no service code and is no ``OSError``."""
+
+
+def test_a_lost_connection_is_retried_and_then_becomes_a_storage_error():
+    client, calls = MemoryClient(), []
+
+    def head_object(**request):
+        calls.append(request)
+        raise LostConnection("no route")
+
+    client.head_object = head_object
+    with pytest.raises(OSError, match="LostConnection: no route"):
+        bucket_of(client, attempts=3).stat("a")
+    assert len(calls) == 3
+
+
+def test_a_download_that_breaks_off_goes_on_where_it_stopped():
+    class BreakingBody(io.BytesIO):
+        def read(self, size):
+            if self.tell():
+                raise LostConnection("reset")
+            return super().read(3)
+
+    def get_object(Bucket, **request):
+        response = client._get_object(**request)
+        return response | {"Body": BreakingBody(response["Body"].read())}
+
+    client = MemoryClient()
+    client.objects, client.get_object = {"root/a": b"0123456789"}, get_object
+    assert b"".join(bucket_of(client).read("a")) == b"0123456789"
+    assert b"".join(bucket_of(client).read("a", 2, 7)) == b"2345678"
+
+
+def test_ranges_within_one_service_are_copied_by_the_service():
+    client = MemoryClient()
+    client.objects, client.get_object = {"root/a": b"0123456789"}, None
+    store = bucket_of(client)
+    upload, abandoned = store.start_upload("b"), store.start_upload("c")
+    assert [store.copy_range("b", upload, number + 1, store, "a", 5 * number, 5) for number in (1, 0)] == [5, 5]
+    store.finish_upload("b", upload)
+    store.abort_upload("c", abandoned)
+    assert (client.objects["root/b"], client.uploads) == (b"0123456789", {})
+
+
+def test_a_name_that_is_not_utf8_is_named_in_the_error(tmp_path):
+    (tmp_path / "d").mkdir()
+    (tmp_path / "d" / os.fsdecode(b"bad\xff")).touch()
+    with pytest.raises(RootError, match=rf"bad\\xff' in {tmp_path}/d/"):
+        everything_in(MountedStore(tmp_path))
+
+
 def test_a_paged_bucket_is_listed_in_parallel_key_ranges(spark):
     files = AWKWARD_FILES | {f"flat/{number:03}": b"x" for number in range(150)}
     client = MemoryClient()

@@ -1,6 +1,7 @@
 """Each job gets late and repeated rows, and is restarted before every batch but the first."""
 
 import functools
+import itertools
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from spark_filesets.streaming.rates import ChangeRates, FailureRates
 from spark_filesets.streaming.replication import OverdueCopies, SettledChanges
 from spark_filesets.streaming.uploads import UploadWriter
 from spark_filesets.streaming.upserts import UpsertTable
-from tests.support import as_dict, assert_same_rows, frame, read_tree, write_tree
+from tests.support import as_dict, assert_same_rows, frame, read_tree, rows_scanned, write_tree
 
 
 def event(event_id, key, op, event_ms, size=None):
@@ -50,6 +51,7 @@ def replay(spark, tmp_path, monkeypatch):
                     catch_up()
             catch_up()
 
+    monkeypatch.setattr("spark_filesets.streaming.job.UpsertTable", functools.partial(UpsertTable, scan_bytes=0))
     monkeypatch.setattr(StreamJob, "_start", start_stopping_once)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield run
@@ -63,7 +65,23 @@ def test_upserts_deletes_repeated_batches_and_compaction(spark, tmp_path):
         table.upsert(frame(spark, rows.items(), "key string, value int"), batch_id, deleted="value IS NULL")
     assert as_dict(table.read(before=2), "key", "value") == {"a": 2}
     assert as_dict(table.read(), "key", "value") == {"a": 2, "b": 4, "c": 3}
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 1
+
+
+@pytest.mark.parametrize("n_touched", [3, 500])
+def test_a_batch_reads_and_writes_no_more_of_a_table_ten_times_as_large(spark, tmp_path, n_touched):
+    def cost(n_rows):
+        table = UpsertTable(spark, f"{tmp_path}/{n_rows}", "key string", ["key"], compact_every=2, scan_bytes=0)
+        table.seed(spark.range(n_rows).selectExpr("format_string('%09d', id) AS key"))
+        touched = spark.range(n_touched).selectExpr("format_string('%09d', 25000 + 7 * id) AS key")
+        for batch_id in range(4):
+            saved = table.upsert(touched, batch_id)
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = table.read(only=touched)
+            assert found.count() == spark.read.parquet(*saved.inputFiles()).count() == n_touched
+            return rows_scanned(found)
+
+    assert cost(2_000_000) <= 1.5 * cost(200_000) < 100_000
 
 
 def test_a_late_put_does_not_revive_a_deleted_key(spark, tmp_path, replay):
@@ -101,29 +119,37 @@ def test_late_events_correct_an_hour_and_repeats_do_not(spark, tmp_path, replay)
     assert_same_rows(job.result().collect(), [(-HOUR_MS, "p/", 2, 0, 5), (999 * HOUR_MS, "p/", 0, 1, 0)])
 
 
-def test_a_maximum_delay_ignores_only_what_is_later_than_that(spark, tmp_path):
-    job = ChangeRates(spark, tmp_path / "job")
-    for number, hour in enumerate([100, 101, 99, 1]):
-        frame(spark, [event(number, "a", "put", hour * HOUR_MS)], SCHEMAS["change_feed"]).write.mode("append").parquet(
-            str(tmp_path / "feed")
-        )
-        if number != 2:
-            job.start(read_arrivals(spark, tmp_path / "feed", "change_feed"), max_delay="1 day").awaitTermination()
-    assert set(as_dict(job.result(), "hour_ms")) == {hour * HOUR_MS for hour in (99, 100, 101)}
-
-
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "salted"])
-def test_a_late_failure_raises_the_alert_of_its_four_windows(spark, tmp_path, replay, broadcast_bytes):
+def test_a_late_failure_raises_the_alert_of_its_four_windows(spark, tmp_path, replay):
     job = FailureRates(spark, tmp_path / "job")
     runs = frame(spark, [(1, "from", None), (2, None, None)], "run_id bigint, src_root string, dst_root string")
     first = [entry(number, HOUR_MS, "failed" if number < 2 else "done") for number in range(10)]
     second = [entry(10, HOUR_MS, "failed"), entry(11, HOUR_MS, run_id=2), entry(12, HOUR_MS, run_id=3), *first]
-    replay(lambda log: job.start(log, runs, broadcast_bytes=broadcast_bytes), transfer_log=[first, second])
+    replay(lambda log: job.start(log, lambda: runs), transfer_log=[first, second])
     windows = [minutes * MINUTE_MS for minutes in (15, 30, 45, 60)]
     expected = [row for start in windows for row in [("from", start, 11, 3, True), ("unknown", start, 2, 0, False)]]
     assert_same_rows(job.result().collect(), expected)
 
 
+def test_a_run_that_begins_after_the_stream_gets_its_own_root(spark, tmp_path):
+    def deliver(run_id):
+        runs = frame(spark, [(run_id, None, f"root {run_id}")], "run_id bigint, src_root string, dst_root string")
+        runs.write.mode("append").parquet(str(tmp_path / "runs"))
+        log = frame(spark, [entry(run_id, 0, run_id=run_id)], SCHEMAS["transfer_log"])
+        log.write.mode("append").parquet(str(tmp_path / "log"))
+
+    deliver(1)
+    job = FailureRates(spark, tmp_path / "job", interval="100 milliseconds", partitions=2)
+    log = read_arrivals(spark, tmp_path / "log", "transfer_log")
+    query = job.start(log, lambda: spark.read.parquet(str(tmp_path / "runs")))
+    try:
+        query.processAllAvailable()
+        deliver(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert as_dict(job.result().where("window_ms = 0"), "root", "n_attempts") == {"root 1": 1, "root 2": 1}
+
+
 def test_a_late_event_joins_two_bursts(spark, tmp_path, replay):
     job = SettledChanges(spark, tmp_path / "job")
     first = [event(1, "a", "put", 10, size=1), event(2, "a", "delete", 30, size=2), event(3, "a", "put", 41, size=3)]
@@ -153,3 +179,13 @@ def test_each_key_ends_with_its_newest_upload_and_directories_win(spark, staging
     assert read_tree(staging) == {"a": b"new", "b": b"new", "c/x/y": b"1", "d/e": b"", "foreign/x": b""}
     assert as_dict(job.result(), "key", "upload_id") == {"a": 5, "b": 6, "c/x/y": 7, "d/e": 3}
     assert as_dict(job.quarantined(), "upload_id", "problem") == {4: "invalid_key", 9: "null_content", 10: "blocked"}
+
+
+def test_on_a_plain_folder_directories_win_in_either_order_but_only_own_files_are_removed(spark, tmp_path, replay):
+    job, root = UploadWriter(spark, tmp_path / "job"), write_tree(tmp_path / "root", {"theirs": b"old"})
+    batches = [["a", "b/x", "theirs"], ["unrelated"], ["a/x", "b", "theirs/x"]]
+    numbers = itertools.count()
+    uploads = [[(next(numbers), key, b"new", None, 0) for key in batch] for batch in batches]
+    replay(lambda stream: job.start(stream, root), uploads=uploads)
+    assert set(read_tree(root)) == {"a/x", "b/x", "theirs", "unrelated"}
+    assert as_dict(job.quarantined(), "key", "problem") == {"theirs/x": "blocked"}

@@ -1,7 +1,11 @@
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from spark_filesets import RemovalRefusedError, RootError, UnsafeChangeError, apply_plan, open_store, sync, sync_plan
-from spark_filesets.operators.report import saved_plan
+from spark_filesets.operators.report import saved_plan, saved_report
 from spark_filesets.plans.sync import plans_by_mode
 from spark_filesets.sources.tables import MANIFEST
 from tests.faulty_stores import dying_once_while_writing, recorded, recording
@@ -45,6 +49,17 @@ def test_a_plan_with_missing_digests_is_not_carried_out(manifests, tmp_path):
     assert not (tmp_path / "dst").exists()
 
 
+@pytest.mark.parametrize(
+    "steps", [[("../a", "create")], [("a", "create"), ("a", "delete")], [("a", "create"), ("a/b", "update")]]
+)
+def test_an_unsafe_plan_made_by_hand_is_refused(spark, staging, tmp_path, steps):
+    rows = [(key, action, "edited", 1, 1) for key, action in [*steps, ("fine", "create")]]
+    plan = frame(spark, rows, "key string, action string, reason string, src_size bigint, dst_size bigint")
+    with pytest.raises(UnsafeChangeError, match="unsafe"):
+        apply_plan(plan, write_tree(tmp_path / "src", {"a": b"1", "fine": b"2"}), staging)
+    assert read_tree(staging) == {}
+
+
 def test_a_missing_destination_is_filled_and_a_second_sync_has_nothing_to_do(spark, tmp_path):
     in_the_future = 4_000_000_000_000
     src, dst = write_tree(tmp_path / "src", AWKWARD_FILES, in_the_future), tmp_path / "dst"
@@ -105,3 +120,16 @@ def test_a_killed_copy_never_shows_partial_bytes_and_the_next_sync_sweeps_its_te
     (leftover,) = set(read_tree(dst)) - {"d/a", "b", of_another_run}
     assert statuses(sync(spark, src, dst, include=["b"])) == {leftover: "done", of_another_run: "skipped"}
     assert read_tree(dst) == {"d/a": b"1", "b": b"2", of_another_run: b""}
+
+
+def test_a_second_process_finishes_the_sync_and_names_the_temporary_that_it_must_leave(spark, tmp_path):
+    src, dst = write_tree(tmp_path / "src", {"a": b"1"}), tmp_path / "dst"
+    sync(spark, src, dying_once_while_writing(open_store(dst), "a", tmp_path))
+    (leftover,) = set(read_tree(dst)) - {"a"}
+    write_tree(src, {"b": b"2"})
+    command = [sys.executable, "-m", "spark_filesets", "sync", src, dst, "--report-dir", tmp_path / "report"]
+    subprocess.run(command, check=True, capture_output=True, timeout=300, cwd=Path(__file__).parents[1])
+    report = as_dict(saved_report(spark, tmp_path / "report"), "key", "status", "error")
+    assert report.pop("b") == ("done", None) and list(report) == [leftover]
+    assert report[leftover][0] == "skipped" and "another run" in report[leftover][1]
+    assert set(read_tree(dst)) == {"a", "b", leftover}

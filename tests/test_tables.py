@@ -34,6 +34,13 @@ def test_a_failed_save_leaves_the_table_and_earlier_readers_as_they_were(spark,
     assert first.count() == 2
 
 
+def test_a_path_with_glob_characters_is_taken_literally(spark, tmp_path):
+    save_table(spark.range(9), tmp_path / "a1bx")
+    for n_rows in (1, 2):
+        assert save_table(spark.range(n_rows), tmp_path / "a[1]{b}*").count() == n_rows
+    assert load_table(spark, tmp_path / "a[1]{b}*").count() == 2
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(FilesetError, match="spark.checkpoint.dir"):
