@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spark_filesets.history import clashes, listings, objects, runs, versions
-from spark_filesets.sources.tables import read_table
+from spark_filesets.functions.times import epoch_ms
+from spark_filesets.history import clashes, listings, objects, replay, runs, versions
+from spark_filesets.sources.tables import read_manifests, read_table
 from spark_filesets.workspace import scratch_dir
 
 
@@ -82,3 +83,15 @@ def move_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell where each moved path ended up after any number of further moves."""
     log, calls = read_table(spark, data_dir, "transfer_log"), read_table(spark, data_dir, "transfer_runs")
     return objects.trace_moves(log, calls)
+
+
+def failover_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which objects a failover to the replica would lose, set back or revive."""
+    histories = (read_table(spark, data_dir, name) for name in ("change_feed", "transfer_log", "transfer_runs"))
+    return replay.exposure(*read_manifests(spark, data_dir), *histories)
+
+
+def storage_metering(spark: SparkSession, data_dir: str, *, first_day: str = "2024-07-01") -> DataFrame:
+    """Meter the bytes that each top-level prefix held per day, on average and at its peak, for billing."""
+    manifest, feed = read_table(spark, data_dir, "src_manifest"), read_table(spark, data_dir, "change_feed")
+    return replay.metered_bytes(manifest, feed, epoch_ms(first_day))

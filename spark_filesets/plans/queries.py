@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spark_filesets.functions.times import epoch_ms
 from spark_filesets.plans import delta, lifecycle, moves, sync, sync_review, two_way, workload
-from spark_filesets.sources.change_feed import apply_changes
 from spark_filesets.sources.snapshots import save_table
 from spark_filesets.sources.tables import read_manifests, read_table
 from spark_filesets.workspace import checkpoint
@@ -28,13 +27,9 @@ def sync_renames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_two_way_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reconcile the source, as its notifications have changed it, with a replica that was edited as well.
-
-    The source's saved listing is taken as the state in which both were last equal.
-    """
-    base, dst = read_manifests(spark, data_dir)
-    src = apply_changes(base, read_table(spark, data_dir, "change_feed"))
-    return save_table(two_way.two_way_plan(base, src, dst), out_dir)
+    """Reconcile a source and a replica that have both been edited since they were last equal."""
+    base = read_table(spark, data_dir, "base_manifest")
+    return save_table(two_way.two_way_plan(base, *read_manifests(spark, data_dir)), out_dir)
 
 
 def sync_blockers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,8 @@
--- What each side must do about the other's changes since the source was listed.
-WITH last_events AS (
-    FROM change_feed WHERE op IN ('put', 'delete')
-    QUALIFY row_number() OVER (PARTITION BY key ORDER BY event_ms DESC, event_id DESC) = 1
-), applied AS (
-    FROM last_events e WHERE NOT EXISTS (FROM src_manifest m WHERE m.key = e.key AND m.mtime_ms >= e.event_ms)
-), merged AS (
-    SELECT key, size, mtime_ms, sha256, 'listed' AS origin FROM src_manifest ANTI JOIN applied USING (key)
-    UNION ALL
-    SELECT key, size, event_ms, sha256, if(key IN (SELECT key FROM src_manifest), 'updated', 'inserted')
-    FROM applied WHERE op = 'put'
-), sides AS (
-    SELECT 'src' AS side, key, size, mtime_ms, sha256 FROM merged
+-- What each side must do about the other's changes since both were last equal.
+WITH sides AS (
+    SELECT 'src' AS side, * FROM src_manifest
     UNION ALL SELECT 'dst', * FROM dst_manifest
-    UNION ALL SELECT 'base', * FROM src_manifest
+    UNION ALL SELECT 'base', * FROM base_manifest
 ), agreements AS (
     SELECT key, list(a.side || '=' || b.side) AS agreed
     FROM sides a JOIN sides b USING (key)

@@ -10,6 +10,7 @@ OBJECTS = "key string, content binary, mtime_ms bigint"
 SCHEMAS = {
     "src_manifest": MANIFEST,
     "dst_manifest": MANIFEST,
+    "base_manifest": MANIFEST,
     "src_objects": OBJECTS,
     "dst_objects": OBJECTS,
     "uploads": "upload_id bigint, key string, content binary, mtime_ms bigint, queued_ms bigint",

@@ -76,6 +76,8 @@ def write_all(folder: Path, n: int = 300, seed: int = 7) -> None:
         "transfer_runs": _runs(rng, n // 4),
         "transfer_log": _repeated(rng, _log(rng, keys, n // 4)),
     }
+    either_side = tables["src_manifest"][::2] + tables["dst_manifest"][::3]
+    tables["base_manifest"] = list({row[0]: row for row in either_side}.values())
     for name, rows in tables.items():
         schema = pa.schema((field.split()[0], _TYPES[field.split()[1]]) for field in SCHEMAS[name].split(","))
         rng.shuffle(rows)
