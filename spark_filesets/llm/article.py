@@ -20,18 +20,40 @@ _RUNNING_TEXT = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
 
 class Slot(NamedTuple):
-    """A text slot's mean length, the share of links in that, whether the template fills it, and a page's texts."""
+    """What the pages that have a text slot show of it, and the numbers of the texts that one page puts there."""
 
-    n_chars: float
+    n_pages: int
+    mean_chars: float
     link_share: float
     is_template: bool
     texts: tuple[int, ...] = ()
 
+    def __add__(self, other: Slot) -> Slot:
+        """Where a page repeats what the wrapper keeps apart, the better attested slot speaks for both."""
+        return max(self, other)
+
     @property
     def is_prose(self) -> bool:
         return not self.is_template and self.link_share < _MENU_LINK_SHARE
 
 
+def with_usual_volumes(wrapper: Term) -> Term:
+    """Give every container the volume of prose that it directly holds on an average page.
+
+    A very short article is then still found where the host's articles usually stand.
+    """
+
+    def total(term: Term) -> float:
+        if term.label == TEXT:
+            return term.value.n_pages * _volume(term)
+        return 0 if is_marked_furniture(term) or tag_of(term.label) in _CONTAINERS else sum(map(total, term.terms))
+
+    if tag_of(wrapper.label) in _CONTAINERS:
+        n_pages = max((slot.n_pages for slot in wrapper.slot_values()), default=1)
+        wrapper = wrapper._replace(value=sum(map(total, wrapper.terms)) / n_pages)
+    return wrapper._replace(terms=tuple(map(with_usual_volumes, wrapper.terms)))
+
+
 def article_texts(page: Term) -> list[int]:
     """The numbers, in order, of the article's texts in an expression whose values are slots.
 
@@ -55,14 +77,14 @@ def without(term: Term, is_unwanted: Callable[[Term], bool]) -> Term:
     if not term.terms:
         return term
     kept = tuple([without(inner, is_unwanted) for inner in term.terms if not is_unwanted(inner)])
-    return Term(term.label, kept, term.optional, term.repeated)
+    return Term(term.label, kept, term.optional, term.repeated, term.value)
 
 
 def _volume(term: Term) -> float:
     """How much changing, unlinked text a term holds."""
     if term.label == TEXT:
-        return term.value.n_chars * term.value.is_prose
-    volume = sum(map(_volume, term.terms))
+        return term.value.mean_chars * term.value.is_prose
+    volume = max(sum(map(_volume, term.terms)), term.value or 0)
     return volume * _RECORD_WEIGHT if term.repeated and tag_of(term.label) in _RECORDS else volume
 
 
@@ -85,7 +107,8 @@ def _without_furniture(page: Term) -> Term:
             and _volume(term) > _volume(without(page, is_marked_furniture))
         )
 
-    return without(_with_headlines_freed(page), lambda term: is_marked_furniture(term) and not encloses_the_article(term))
+    freed = _with_headlines_freed(page)
+    return without(freed, lambda term: is_marked_furniture(term) and not encloses_the_article(term))
 
 
 def _with_headlines_freed(term: Term, in_article: bool = False) -> Term:
@@ -95,20 +118,28 @@ def _with_headlines_freed(term: Term, in_article: bool = False) -> Term:
     if in_article and is_marked_furniture(term) and "header" in term.label:
         return next((inner for inner in term.walk() if tag_of(inner.label) == "h1"), term)
     terms = tuple([_with_headlines_freed(inner, in_article or term.label[0] == ARTICLE) for inner in term.terms])
-    return Term(term.label, terms, term.optional, term.repeated)
+    return Term(term.label, terms, term.optional, term.repeated, term.value)
 
 
 def _dominant_container(region: Term) -> Term | None:
-    """None if no container dominates, or if the region's headline is followed by paragraphs of its own."""
+    """None if no container dominates, or if the prose goes on beside it, in paragraphs or in boxes like it."""
     best = max((term for term in region.terms if tag_of(term.label) in _CONTAINERS), key=_weight, default=None)
     if best is None or (tag_of(best.label) == "article" and _has_headline(best)):
         return best
     others = [term for term in region.terms if term is not best and not _is_just_a_headline(term)]
-    if not _has_headline(best) and any(tag_of(term.label) == "p" and _volume(term) for term in others):
+    if not _has_headline(best) and any(_continues(best, term) for term in others):
         return None
     return best if _weight(best) > _DOMINANT_SHARE * sum(map(_weight, [best, *others])) else None
 
 
+def _continues(container: Term, sibling: Term) -> bool:
+    if sibling.is_group:
+        return any(_continues(container, inner) for inner in sibling.terms)
+    tags = tag_of(container.label), tag_of(sibling.label)
+    is_alike = sibling.label == container.label or tags == ("section", "section")
+    return (is_alike or tags[1] == "p") and _volume(sibling) > 0
+
+
 def _is_just_a_headline(term: Term) -> bool:
     return tag_of(term.label) == "h1" or (bool(term.terms) and all(map(_is_just_a_headline, term.terms)))
 
@@ -122,6 +153,6 @@ def _prose(term: Term, is_plain: bool) -> Iterator[int]:
     for inner in term.terms:
         slot = inner.value
         if inner.label != TEXT:
-            yield from _prose(inner, is_plain and "." not in inner.label and inner.label != "div")
+            yield from _prose(inner, is_plain and "." not in inner.label and tag_of(inner.label) != "div")
         elif slot.is_prose or (is_plain and (slot.link_share < _MENU_LINK_SHARE or term.label in _RUNNING_TEXT)):
             yield from slot.texts

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import itertools
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
 from typing import NamedTuple
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spark_filesets.functions.skew import salted_join
-from spark_filesets.llm.article import Slot, article_texts, is_marked_furniture, without
+from spark_filesets.llm.article import Slot, article_texts, is_marked_furniture, with_usual_volumes, without
 from spark_filesets.llm.batches import Columns, column, map_batches, slices, whole_text
 from spark_filesets.llm.markup import Page, read_page
 from spark_filesets.llm.wrappers import Term, expression_of, generalise, match
@@ -112,7 +112,7 @@ class _Evidence:
 
     def conclude(self) -> Slot:
         is_template = _n_distinct(self.articles) >= _ARTICLES_PER_VALUE * _n_distinct(self.values)
-        return Slot(self.n_chars / self.n_pages, self.n_link_chars / self.n_chars, is_template)
+        return Slot(self.n_pages, self.n_chars / self.n_pages, self.n_link_chars / self.n_chars, is_template)
 
 
 def _least(hashes: set[int]) -> set[int]:
@@ -124,19 +124,24 @@ def _n_distinct(hashes: set[int]) -> float:
 
 
 class _Layout(NamedTuple):
-    """A page's expression with its slots numbered, and for each slot the numbers of its texts."""
+    """A page's expression, the numbers of the texts in each of its slots, and of those outside all furniture."""
 
-    shape: Term
+    expression: Term
     shape_hash: int
     slots: list[tuple[int, ...]]
     unmarked_texts: list[int]
 
+    def holding(self, values: Iterable) -> Term:
+        """The expression with these values in its slots."""
+        values = iter(values)
+        return self.expression.with_values(lambda _: next(values))
+
 
 def _layout(tokens: tuple[str, ...]) -> _Layout:
-    expression, numbers = expression_of(tokens), itertools.count()
-    shape = expression.with_values(lambda _: next(numbers))
+    expression = expression_of(tokens)
+    shape_hash = xxhash.xxh3_64_intdigest(str(expression).encode()) >> 1
     unmarked = list(itertools.chain(*without(expression, is_marked_furniture).slot_values()))
-    return _Layout(shape, xxhash.xxh3_64_intdigest(str(shape).encode()) >> 1, expression.slot_values(), unmarked)
+    return _Layout(expression, shape_hash, expression.slot_values(), unmarked)
 
 
 _remembered_layout = lru_cache(maxsize=1024)(_layout)
@@ -156,7 +161,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             page = read_page(markup)
             layout = _layout_of(page)
             if (host, layout.shape_hash) not in held:
-                held[host, layout.shape_hash] = layout.shape, [_Evidence() for _ in layout.slots]
+                held[host, layout.shape_hash] = layout, [_Evidence() for _ in layout.slots]
                 n_slots += len(layout.slots) + 1
             longest = max([page.texts[text] for text in layout.unmarked_texts] or page.texts, key=len, default="")
             article = xxhash.xxh3_64_intdigest(longest.encode())
@@ -166,7 +171,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
                 break
         if not held:
             return
-        yield *zip(*held), [pickle.dumps(shape.with_values(found.__getitem__)) for shape, found in held.values()]
+        yield *zip(*held), [pickle.dumps(layout.holding(evidence)) for layout, evidence in held.values()]
 
 
 def _merge(expressions: DataFrame, conclude: bool) -> DataFrame:
@@ -178,7 +183,7 @@ def _merge(expressions: DataFrame, conclude: bool) -> DataFrame:
             turns = itertools.groupby(same_salt, key=lambda row: row["turn"])
             shapes = (reduce(generalise, (pickle.loads(row["wrapper"]) for row in alike)) for _, alike in turns)
             wrapper = reduce(_generalise_within_bounds, shapes)
-            wrapper = wrapper.with_values(_Evidence.conclude) if conclude else wrapper
+            wrapper = with_usual_volumes(wrapper.with_values(_Evidence.conclude)) if conclude else wrapper
             yield [host], [salt], [pickle.dumps(wrapper)], [str(wrapper) if conclude else None]
 
     in_order = expressions.repartition("host", "salt").sortWithinPartitions("host", "salt", "turn")
@@ -190,13 +195,10 @@ def _generalise_within_bounds(wrapper: Term, shape: Term) -> Term:
 
 
 def _main_text(page: Page, wrapper: bytes | None) -> str:
-    layout = _layout_of(page)
-
-    def fill(number: int, known: Slot | None) -> Slot:
-        texts = layout.slots[number]
+    def fill(texts: tuple[int, ...], known: Slot | None) -> Slot:
         return (known or _Evidence().note(page, texts, 0).conclude())._replace(texts=texts)
 
-    matched = match(wrapper and _load_wrapper(wrapper), layout.shape, fill)
+    matched = match(wrapper and _load_wrapper(wrapper), _layout_of(page).expression, fill)
     return " ".join([page.texts[text] for text in article_texts(matched)])
 
 

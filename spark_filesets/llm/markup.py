@@ -100,8 +100,9 @@ def read_page(markup: str) -> Page:
     return Page((*tokens, *[END] * len(open_tags)), texts, link_chars)
 
 
+@lru_cache(maxsize=4096)
 def tag_of(label: str) -> str:
-    return label.lstrip(FURNITURE + ARTICLE).partition(".")[0]
+    return re.split("[.>]", label.lstrip(FURNITURE + ARTICLE))[0]
 
 
 def _count_implied_ends(open_tags: list[str], starting: str) -> int:

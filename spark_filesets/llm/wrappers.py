@@ -8,6 +8,7 @@ either side repeats is repeated. Every slot carries a value, and the values of a
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import Any, NamedTuple
@@ -18,6 +19,11 @@ _ROOT = "#page"
 _MAX_PERIOD = 4
 _ALIGNED_AT_ONCE = 200
 
+# Without a class these say nothing of their part in a page, so they are told apart by how they begin. A short run
+# of them may still be different things, and is folded only if it is aligned with a repeat.
+_BOXES = frozenset(("div", "section", "table", "td", "tr"))
+_MIN_BOX_RUN = 4
+
 
 class Term(NamedTuple):
     label: str
@@ -58,8 +64,10 @@ def expression_of(tokens: Sequence[str]) -> Term:
             levels[-1].append(Term(TEXT, value=(n_texts,)))
             n_texts += 1
         elif token == END:
-            terms = _fold_repeats(levels.pop())
-            levels[-1].append(Term(labels.pop(), terms))
+            label, terms = labels.pop(), levels.pop()
+            if label in _BOXES and terms:
+                label = f"{label}>{terms[0].label}"
+            levels[-1].append(Term(label, _fold_repeats(terms)))
         else:
             labels.append(token)
             levels.append([])
@@ -81,15 +89,16 @@ def match(wrapper: Term | None, page: Term, fill: Callable[[Any, Any], Any]) ->
     """A page's expression as the wrapper reads it, in which a term is repeated if the wrapper's is.
 
     A slot gets ``fill(own value, wrapper's value)``; the latter is None if no slot of the wrapper takes it.
+    Any other term gets the wrapper's value.
     """
-    value = fill(page.value, wrapper and wrapper.value) if page.label == TEXT else None
+    value = fill(page.value, wrapper and wrapper.value) if page.label == TEXT else wrapper and wrapper.value
     pairs = _align(wrapper.terms if wrapper else (), page.terms) if page.terms else ()
     terms = tuple([match(known, own, fill) for known, own in pairs if own])
     return Term(page.label, terms, page.optional, page.repeated or bool(wrapper and wrapper.repeated), value)
 
 
 def _fold_repeats(terms: list[Term]) -> tuple[Term, ...]:
-    """Replace every run of two or more like stretches by one repeated term, shortest stretches first."""
+    """Replace every run of like stretches by one repeated term, shortest stretches first."""
     for period in range(1, _MAX_PERIOD + 1):
         if len(terms) < 2 * period:
             break
@@ -98,7 +107,7 @@ def _fold_repeats(terms: list[Term]) -> tuple[Term, ...]:
             stop = start + period
             while labels[stop : stop + period] == labels[start : start + period]:
                 stop += period
-            if stop == start + period:
+            if (stop - start) // period < (_MIN_BOX_RUN if ">" in labels[start] else 2):
                 folded.append(terms[start])
                 start += 1
             else:
@@ -136,7 +145,7 @@ def _align(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term |
 
 
 def _grouped_like(model: Sequence[Term], terms: Sequence[Term]) -> list[Term]:
-    """Bracket the single turns of any group that ``model`` repeats, so that the two can be aligned."""
+    """Bracket and fold the turns of whatever ``model`` repeats, so that the two can be aligned."""
     terms = list(terms)
     for label, period in {term.label: len(term.terms) for term in model if term.is_group}.items():
         start = 0
@@ -144,4 +153,8 @@ def _grouped_like(model: Sequence[Term], terms: Sequence[Term]) -> list[Term]:
             if (turn := _group(terms[start : start + period])).label == label:
                 terms[start : start + period] = [turn]
             start += 1
-    return terms
+    repeats, folded = {term.label for term in model if term.repeated}, []
+    for label, run in itertools.groupby(terms, key=lambda term: term.label):
+        run = list(run)
+        folded += [_generalise_all(run)._replace(repeated=True)] if label in repeats and len(run) > 1 else run
+    return folded

@@ -26,6 +26,10 @@ LAYOUTS = {
         {body}<div class=e>{slogan}</div></div><div class=f>{comments}</div></div><div class=g>{other}</div>""",
     "table": """<table><tr><td class=l>{menu}<td class=m><h2>{title}</h2>{body}<td class=r>{notice}</table>
         <center>{slogan}</center>""",
+    "bare": """<div><div>The Site</div><div>{menu}</div><div><div><h1>{title}</h1>{body}</div>
+        <div><h4>More</h4><p>{other}</p></div><div>{comments}</div></div><div><p>{notice}</p></div></div>""",
+    "breaks": "<div>{notice}</div><div>{title}<br>{lines}</div><div>{slogan}</div>",
+    "boxes": "<div class=t>{menu}</div><div class=s><h1>{title}</h1>{boxes}</div><div class=u>{other}</div>",
 }
 NOTICE = "By reading on you agree to all of the following terms, which never change. " * 8
 
@@ -40,6 +44,8 @@ def made_up_page(rng, layout):
     html = LAYOUTS[layout].format(
         title=title,
         body="\n".join(rng.choice(forms).format(block) for block in blocks),
+        lines="<br><br>".join(blocks),
+        boxes="".join(rng.choice(["<div>{}</div>"] * 5 + ["<h2>{}</h2>"]).format(block) for block in blocks),
         menu="<ul>" + "".join(f"<li><a href='/x'>{line(1, 2)}</a>" for _ in range(rng.randint(2, 6))) + "</ul>",
         comments="".join(comments),
         other=line(4, 10),
