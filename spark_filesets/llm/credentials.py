@@ -62,7 +62,7 @@ KINDS = (
 
 _PLACEHOLDER = re.compile("(?i)example|sample|dummy|placeholder|change_?me|your[_-]|redacted|x{6}|12345678|abcdefgh")
 _MIN_ENTROPY_BITS = 2.5
-_CANDIDATE = "kind string, start bigint, end bigint, digest binary, looks_live boolean"
+_CANDIDATE = "kind string, start bigint, value_start bigint, end bigint, digest binary, looks_live boolean"
 
 
 def find_secrets(
@@ -74,18 +74,19 @@ def find_secrets(
     min_owners: int = 3,
     min_repositories: int = 5,
 ) -> DataFrame:
-    """Return ``doc_id, kind, start, end, n_repositories, n_owners, verdict`` for every candidate in ``text``.
+    """Return ``doc_id, kind, start, value_start, end, n_repositories, n_owners, verdict`` for every candidate.
 
-    Each kind takes its leftmost non-overlapping matches and drops those that are too short. ``start`` and the
-    exclusive ``end`` count code points and enclose the value alone. A value is an ``example`` if it has at least
-    ``min_owners`` owners and ``min_repositories`` repositories. Otherwise it is ``live`` if it looks random,
-    and else a ``placeholder``. ``owner`` and ``repository`` name columns, in which null is one more value.
+    Each kind takes its leftmost non-overlapping matches in ``text`` and drops those that are too short. A match
+    runs from ``start`` to the exclusive ``end``, in code points, and its value from ``value_start``. A value is an
+    ``example`` if it has at least ``min_owners`` owners and ``min_repositories`` repositories. Otherwise it is
+    ``live`` if it looks random, and else a ``placeholder``. ``owner`` and ``repository`` name columns, in which
+    null is one more value.
 
     A null or empty text has no candidates. Repeated rows count once, and rows without an id are left out.
     """
 
     def propose(texts: pa.Array) -> tuple[np.ndarray, Columns]:
-        positions, *columns = list(zip(*_candidates(texts, kinds))) or [()] * 6
+        positions, *columns = list(zip(*_candidates(texts, kinds))) or [()] * 7
         return np.array(positions, np.int64), columns
 
     holders = column(owner).alias("owner"), column(repository).alias("repository")
@@ -103,16 +104,17 @@ def find_secrets(
                        WHEN looks_live THEN '{LIVE}' ELSE '{PLACEHOLDER}' END AS verdict"""
     spans = candidates.drop("owner", "repository").distinct()
     return salted_join(spans, ownership, ["digest"], spread_by=["doc_id", "start"]).selectExpr(
-        "doc_id", "kind", "start", "end", "n_repositories", "n_owners", verdict
+        "doc_id", "kind", "start", "value_start", "end", "n_repositories", "n_owners", verdict
     )
 
 
 def redact(docs: DataFrame, spans: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Replace the ``doc_id, start, end`` of ``spans`` in ``text`` by ``mask``; spans that overlap share one mask.
+    """Replace the ``doc_id, value_start, end`` of ``spans`` in ``text`` by ``mask``; values that overlap share one.
 
     All rows and columns stay, a null text stays null, and a column ``n_chars`` follows the new text.
     """
-    per_document = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    values = F.sort_array(F.collect_set(F.struct(F.col("value_start").alias("start"), "end")))
+    per_document = spans.groupBy("doc_id").agg(values.alias("spans"))
     rows = docs.select("doc_id", "text", F.struct(*map(column, docs.columns)).alias("row"))
     marked = rows.join(lookup_table(per_document, "32 + 32 * size(spans)"), "doc_id", "left")
 
@@ -155,7 +157,8 @@ def _candidates(texts: pa.Array, kinds: Sequence[Kind]) -> list[tuple]:
             for match in pattern.finditer(texts[position].as_py()):
                 if len(match["body"]) >= kind.least:
                     digest = hashlib.sha256(match["value"].encode()).digest()
-                    found.append((position, kind.name, *match.span("value"), digest, _looks_live(match["body"])))
+                    span = match.start(), *match.span("value")
+                    found.append((position, kind.name, *span, digest, _looks_live(match["body"])))
     return found
 
 
