@@ -10,16 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_filesets.llm import credentials, mixing
+from spark_filesets.llm import credentials, mixing, quality, queries
 from spark_filesets.llm.near_duplicates import drop_near_duplicates
-from spark_filesets.llm.quality import drop_low_quality
-from spark_filesets.llm.queries import MIN_QUALITY, quality_scores, read_table, sequence_layout, standard_targets
 from spark_filesets.workspace import scratch_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the trusted ones rejects."""
-    return drop_low_quality(docs, quality_scores(docs, read_table(spark, sf_dir, "labels")), MIN_QUALITY)
+    model = queries.standard_quality_model(quality.text_features(docs), queries.read_table(spark, sf_dir, "labels"))
+    return quality.drop_low_quality(docs, model, queries.MIN_QUALITY)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +36,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source meets its target; a repeat keeps its ``doc_id``."""
     sizes = mixing.document_sizes(docs)
-    return mixing.apply_mix(docs, mixing.plan_mix(sizes, standard_targets(sizes)))
+    return mixing.apply_mix(docs, mixing.plan_mix(sizes, queries.standard_targets(sizes)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document, repeats included, its place in a training sequence."""
-    return sequence_layout(docs)
+    return queries.sequence_layout(docs)
 
 
 STAGES = [
@@ -56,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, saving each one's result as Parquet in the shared workspace."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs

@@ -1,6 +1,6 @@
 """Cross-polytope hashing with multiprobe (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
-A vector is rotated by three rounds of random signs and a fast Hadamard transform, and hashed to the nearest
+A vector is rotated by three passes of random signs and a fast Hadamard transform, and hashed to the nearest
 signed axis. A table joins several such hashes. Besides its home bucket a vector probes the buckets that it
 missed most narrowly. Only elementwise arithmetic is used, so a vector hashes alike in every batch and task.
 """
@@ -14,14 +14,14 @@ import numpy as np
 
 from spark_filesets.llm.vectors import lengths
 
-_ROUNDS = 3
+_PASSES = 3
 _TRIAL_PAIRS = 2000
 _NUMBERS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    signs: np.ndarray  # round, padded dimension, table, polytope
+    signs: np.ndarray  # pass, padded dimension, table, polytope
     axes: tuple[int, ...]  # how many rotated axes each polytope of a table looks at
     probes: int
 
@@ -32,7 +32,7 @@ class CrossPolytopeHash:
         axes = [padded]
         while (reached := math.prod(2 * n for n in axes)) < max(n_buckets, probes):
             axes.append(min(padded, math.ceil(max(n_buckets, probes) / reached / 2)))
-        signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), (_ROUNDS, padded, tables, len(axes)))
+        signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), (_PASSES, padded, tables, len(axes)))
         return cls(signs, tuple(axes), probes)
 
     @classmethod

@@ -10,8 +10,9 @@ best-bin method (Garg, Wu, Smola, Balakrishnan and Lipton, 2021).
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import string
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_filesets.llm.batches import Columns, column, map_batches, map_texts
+from spark_filesets.llm.batches import Columns, map_batches, map_texts, slices, whole_text
 from spark_filesets.llm.descent import Adam
+from spark_filesets.llm.sampling import bounded_sample
 from spark_filesets.llm.vectors import matrix
 from spark_filesets.llm.words import Ragged, hash_words, shingle_sets, split_words
-from spark_filesets.workspace import lookup_table, scratch_table
+from spark_filesets.session import ship_package
+from spark_filesets.workspace import scratch_table
 
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:", "!?", "\"'()-", "#$%&*+/<=>@[\\]^_`{|}~")
 _CLASS_OF_BYTE = bytes(
@@ -54,8 +57,8 @@ def text_features(docs: DataFrame) -> DataFrame:
 
 def _features(texts: pa.Array) -> np.ndarray:
     content, words = Ragged.from_binary(texts), split_words(texts)
-    classes, n_classes = np.frombuffer(content.values.tobytes().translate(_CLASS_OF_BYTE), np.uint8), len(_BYTE_CLASSES)
-    by_class = np.bincount(content.owners * (n_classes + 1) + classes, minlength=len(texts) * (n_classes + 1))
+    classes, spans = content.values.tobytes().translate(_CLASS_OF_BYTE), itertools.pairwise(content.offsets.tolist())
+    by_class = [[classes.count(number + 1, *span) for number in range(len(_BYTE_CLASSES))] for span in spans]
     hashed, owners, lengths = hash_words(words), words.owners, Ragged.from_binary(words.values).sizes
     echoes = (hashed.values == np.roll(hashed.values, 1)) & (np.diff(owners, prepend=-1) == 0)
     flags = (lengths <= 3, (lengths >= 6) & (lengths <= 10), lengths > 10, lengths > 20, echoes)
@@ -63,7 +66,7 @@ def _features(texts: pa.Array) -> np.ndarray:
     repeats = [np.maximum(words.sizes - width + 1 - shingle_sets(hashed, width).sizes, 0) for width in (1, 2, 5)]
     return np.column_stack(
         [
-            by_class.reshape(len(texts), -1)[:, 1:] / (content.sizes[:, None] + _CALMING_BYTES),
+            np.array(by_class) / (content.sizes[:, None] + _CALMING_BYTES),
             np.column_stack(word_counts + repeats) / (words.sizes[:, None] + _CALMING_WORDS),
             np.log1p(words.sizes),
         ]
@@ -101,8 +104,7 @@ def train_quality_model(
     If either is empty there is no ground to reject anything, and every text scores 1.
     """
     positive, unlabelled = (
-        matrix(rows.orderBy(F.xxhash64("doc_id", "features")).limit(max_rows).toArrow()["features"], N_FEATURES)
-        for rows in (trusted, corpus)
+        matrix(bounded_sample(rows, rows.count(), max_rows)["features"], N_FEATURES) for rows in (trusted, corpus)
     )
     if not len(positive) or not len(unlabelled):
         return ACCEPT_ALL
@@ -125,10 +127,19 @@ def score_quality(features: DataFrame, model: QualityModel) -> DataFrame:
     return map_batches(features, score, features.select("doc_id").schema.add("score", "double"))
 
 
-def drop_low_quality(docs: DataFrame, scores: DataFrame, threshold: float) -> DataFrame:
-    """The rows of ``docs``, with all their columns, except those whose ``doc_id`` scores below ``threshold``."""
-    rejected = lookup_table(scores.where(F.col("score") < threshold).select("doc_id"))
-    return docs.join(rejected, "doc_id", "left_anti").select(*map(column, docs.columns))
+def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``threshold``.
+
+    Texts are scored where they lie, which costs less than joining them to their scores.
+    """
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.record_batch({"text": texts}), "text")
+        return pa.array(np.concatenate([[], *(model.scores(_features(part["text"])) for part in parts)]))
+
+    ship_package(docs.sparkSession)
+    return docs.where(score(whole_text()) >= threshold)
 
 
 def non_negative_risk_slopes(

@@ -123,16 +123,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learned from three quarters of the good labels; the rest are ``held_out``."""
-    scores = quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    features = quality.text_features(read_table(spark, data_dir, "documents"))
+    scores = quality.score_quality(features, standard_quality_model(features, read_table(spark, data_dir, "labels")))
     return scores.select("doc_id", _held_out(2, of=4), "score", F.expr(f"int(score >= {MIN_QUALITY}D) AS predicted"))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, score``, trusting the documents that ``labels`` marks as good outside the held-out quarter."""
-    features = quality.text_features(docs)
+def standard_quality_model(features: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """Trust the documents that ``labels`` marks as good, outside the held-out quarter."""
     trusted = labels.where((F.col("quality") == 1) & ~_held_out(2, of=4)).select("doc_id")
-    model = quality.train_quality_model(features, features.join(trusted, "doc_id", "left_semi"))
-    return quality.score_quality(features, model)
+    return quality.train_quality_model(features, features.join(trusted, "doc_id", "left_semi"))
 
 
 def standard_targets(sizes: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spark_filesets.llm.batches import Columns, map_batches, map_groups
 from spark_filesets.llm.cover_tree import SLACK, CoverTree, DualTreeSearch
+from spark_filesets.llm.sampling import bounded_sample
 from spark_filesets.llm.vectors import lengths, matrix, usable_vectors
 from spark_filesets.workspace import checkpoint, lookup_table, scratch_table
 
@@ -43,8 +44,8 @@ def top_k_inner_products(queries: DataFrame, data: DataFrame, k: int, *, block_r
     both = queries.withColumn("is_query", F.lit(1)).unionByName(data.withColumn("is_query", F.lit(0)))
     n_data, dimension = both.selectExpr("count_if(is_query = 0)", "greatest(max(size(vector)), 1)").first()
     n_pivots = min(2 * n_data // block_rows, _PIVOT_NUMBERS // dimension) + 1
-    pivots = data.orderBy(F.xxhash64("id")).limit(n_pivots).toArrow()["vector"].combine_chunks()
-    trees = _index(both, matrix(pivots, dimension) if n_data else np.zeros((1, dimension)), block_rows)
+    pivots = matrix(bounded_sample(data, n_data, n_pivots)["vector"], dimension)
+    trees = _index(both, pivots if len(pivots) else np.zeros((1, dimension)), block_rows)
     roots = scratch_table(trees.drop("tree"))
     query_roots, data_roots = roots.where("is_query = 1"), roots.where("is_query = 0")
 
@@ -56,8 +57,9 @@ def top_k_inner_products(queries: DataFrame, data: DataFrame, k: int, *, block_r
         .groupBy("cell", "part")
         .agg(F.collect_list(F.struct("place", "score")).alias("floors"), F.min("score").alias("worst"))
     )
+    worst_floors = floors.selectExpr("cell", "part", "worst", "size(floors) AS n_floors")
     visits = (
-        query_roots.join(floors.selectExpr("cell", "part", "worst", "size(floors) AS n_floors"), ["cell", "part"], "left")
+        query_roots.join(worst_floors, ["cell", "part"], "left")
         .withColumn("to_cell", F.explode(F.sequence(F.lit(0), F.lit(n_pivots - 1))))
         .alias("q")
         .join(data_roots.alias("d"), F.expr("q.to_cell = d.cell"))
@@ -137,7 +139,8 @@ def _search(visits: DataFrame, trees: DataFrame, k: int) -> DataFrame:
                 found = DualTreeSearch(tree, host, k, floors)
                 places, ranks = np.nonzero(found.scores > -np.inf)
                 origin = (np.full(len(places), row[name]) for name in ("cell", "part"))
-                yield *origin, places, tree.ids[places], ranks + 1, found.ids[places, ranks], found.scores[places, ranks]
+                matches = found.ids[places, ranks], found.scores[places, ranks]
+                yield *origin, places, tree.ids[places], ranks + 1, *matches
 
     return map_batches(
         arrivals, search, "cell bigint, part bigint, place int, query_id bigint, rank int, vec_id bigint, score double"

@@ -34,7 +34,8 @@ def test_the_slopes_follow_the_unbiased_risk_until_its_bad_part_turns_negative()
         return np.logaddexp(0, logits[3:]).mean() - 0.6 * np.logaddexp(0, logits[:3]).mean()
 
     def objective(logits):
-        return -bad_part(logits) if bad_part(logits) < 0 else bad_part(logits) + 0.6 * np.logaddexp(0, -logits[:3]).mean()
+        good_part = 0.6 * np.logaddexp(0, -logits[:3]).mean()
+        return -bad_part(logits) if bad_part(logits) < 0 else bad_part(logits) + good_part
 
     modest, overfitted = np.array([1, 0, 0.5, 1, -1]), np.array([9, 8, 7, -5.0, -6])
     assert bad_part(modest) > 0 > bad_part(overfitted)
@@ -50,10 +51,11 @@ def test_odd_texts_get_scores_and_the_whole_text_counts(spark):
     texts = [made_up_text(rng, number < 300) for number in range(400)] + [None, "", spoiled_late]
     docs = with_clashing_columns(documents(spark, texts))
     features = quality.text_features(docs.union(docs))
-    scored = quality.score_quality(features, quality.train_quality_model(features, features.where("doc_id < 150")))
+    model = quality.train_quality_model(features, features.where("doc_id < 150"))
+    scored = quality.score_quality(features, model)
     scores = as_dict(scored.selectExpr("doc_id", "round(score, 9) AS score").distinct(), "doc_id", "score")
     assert scored.count() == 806 and 0 <= scores[400] == scores[401] <= 1 and scores[402] < 0.1
-    kept = quality.drop_low_quality(docs, scored, 0.7)
+    kept = quality.drop_low_quality(docs, model, 0.7)
     assert kept.columns == docs.columns and kept.count() == sum(score >= 0.7 for score in scores.values())
 
 
