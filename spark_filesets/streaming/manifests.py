@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import pickle
+from collections import Counter
+from collections.abc import Iterator
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from spark_filesets.functions import keys
+from spark_filesets.session import ship_package
 from spark_filesets.sources.change_feed import content_changes, latest_states
+from spark_filesets.sources.snapshots import latest_snapshot, save_table, table_exists
 from spark_filesets.streaming.job import StreamJob
 from spark_filesets.streaming.upserts import UpsertTable
+from spark_filesets.workspace import checkpoint
 
 # A listed object is treated as a put with this id, so that it wins against events of the same instant.
 _LISTING_EVENT_ID = 2**63 - 1
+_KEYS_PER_BUCKET = 128
+_MIN_BUCKETS = 256
+_STATE_COLUMNS = ("key", "event_ms", "event_id", "n_objects", "n_bytes")
+_TOTALS = "prefix string, n_objects bigint, n_bytes bigint"
 
 
 class LiveManifest(StreamJob):
@@ -35,54 +46,73 @@ class LiveManifest(StreamJob):
 class PrefixUsage(StreamJob):
     """Objects and bytes per top-level prefix, starting from a saved listing.
 
-    The listing is saved in key order at the first start. Each batch looks up the earlier state of just the
-    keys that it touches and adds the differences to their prefixes' totals.
+    The latest state of every key lives in Spark's state store, which the listing enters as the first batch. A
+    batch looks up just the keys that it touches and adds the differences to their prefixes' totals. Keys share
+    an entry in buckets of about a hundred, so that filling the store does not take a Python call per object.
     """
 
-    @cached_property
-    def _objects(self) -> UpsertTable:
-        state = "struct<event_ms: bigint, event_id: bigint, n_objects: bigint, n_bytes: bigint>"
-        return self._table("objects", f"key string, state {state}, replaced {state}", ["key"])
-
     @cached_property
     def _totals(self) -> UpsertTable:
-        return self._table("totals", "prefix string, n_objects bigint, n_bytes bigint", ["prefix"])
-
-    def start(self, feed: DataFrame, manifest: DataFrame) -> StreamingQuery:
-        """``manifest`` is read only when the job is started for the first time."""
-        listed = manifest.select("key", _state("mtime_ms", f"{_LISTING_EVENT_ID}", "true"))
-        self._objects.seed(listed.withColumn("replaced", F.expr("if(false, state, NULL)")))
-        self._totals.seed(_summed(listed.select(keys.top_prefix().alias("prefix"), "state.*")))
-        arriving = content_changes(feed).select("key", _state("event_ms", "event_id", "op = 'put'"))
-        return self._start(arriving, self._apply)
+        return self._table("totals", _TOTALS, ["prefix"])
+
+    def start(self, feed: DataFrame, manifest: DataFrame, *, expected_keys: int = 0) -> StreamingQuery:
+        """Only the first start reads ``manifest``, and sizes the buckets for it or for ``expected_keys``."""
+        ship_package(self._spark)
+        path = f"{self._job_dir}/listing"
+        if not table_exists(self._spark, path):
+            n_buckets = max(max(manifest.count(), expected_keys) // _KEYS_PER_BUCKET, _MIN_BUCKETS)
+            listed = _states(manifest, "mtime_ms", f"{_LISTING_EVENT_ID}", "true")
+            save_table(listed, path, notes={"n_buckets": n_buckets})
+        listing = latest_snapshot(self._spark, path)
+        arriving = _states(content_changes(feed), "event_ms", "event_id", "op = 'put'")
+        differences = (
+            arriving.mapInPandas(_latest_of_each_key, arriving.schema)
+            .union(self._spark.readStream.schema(arriving.schema).parquet(listing.folder))
+            .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(listing.notes["n_buckets"])))
+            .groupBy("bucket")
+            .applyInPandasWithState(_differences, _TOTALS, "known binary", "update", GroupStateTimeout.NoTimeout)
+        )
+        return self._start(differences, self._add)
 
     def result(self) -> DataFrame:
         return self._totals.read().where("n_objects > 0")
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._objects.read(batch_id, only=batch.select("key")).drop("replaced")
-        winners = (
-            known.selectExpr("*", "false AS arrived")
-            .union(batch.selectExpr("*", "true"))
-            .groupBy("key")
-            .agg(F.max("state").alias("state"), F.expr("max(state) FILTER (WHERE NOT arrived) AS replaced"))
-        )
-        changed = self._objects.upsert(winners.where("NOT state <=> replaced"), batch_id)
-        prefix = keys.top_prefix().alias("prefix")
-        differences = changed.select(
-            prefix, *(F.expr(f"state.{name} - coalesce(replaced.{name}, 0)") for name in ("n_objects", "n_bytes"))
-        )
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        differences = checkpoint(_summed(batch))
         earlier = self._totals.read(batch_id, only=differences.select("prefix"))
         self._totals.upsert(_summed(earlier.union(differences)), batch_id)
 
 
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("prefix").agg(F.sum("n_objects").alias("n_objects"), F.sum("n_bytes").alias("n_bytes"))
+def _states(rows: DataFrame, event_ms: str, event_id: str, live: str) -> DataFrame:
+    """A key, an event's place in time, and what the object then adds to the totals."""
+    return rows.selectExpr(
+        "key",
+        f"{event_ms} AS event_ms",
+        f"{event_id} AS event_id",
+        f"if({live}, 1L, 0L) AS n_objects",
+        f"if({live}, coalesce(size, 0), 0) AS n_bytes",
+    )
 
 
-def _state(event_ms: str, event_id: str, live: str) -> Column:
-    """An event's place in time, followed by what its object then adds to the totals."""
-    return F.expr(
-        f"struct({event_ms} AS event_ms, {event_id} AS event_id, if({live}, 1L, 0L) AS n_objects,"
-        f" if({live}, coalesce(size, 0), 0) AS n_bytes) AS state"
-    )
+def _latest_of_each_key(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Collapse the events of a busy key before they are shuffled."""
+    return (frame.sort_values(["event_ms", "event_id"]).drop_duplicates("key", keep="last") for frame in frames)
+
+
+def _differences(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known = pickle.loads(state.get[0]) if state.exists else {}
+    n_objects, n_bytes = Counter(), Counter()
+    for frame in frames:
+        for key, *new in zip(*(frame[name].tolist() for name in _STATE_COLUMNS)):
+            if key not in known or new > known[key]:
+                prefix, (*_, old_objects, old_bytes) = key[: key.find("/") + 1], known.get(key, (0, 0))
+                n_objects[prefix] += new[2] - old_objects
+                n_bytes[prefix] += new[3] - old_bytes
+                known[key] = new
+    if n_objects:
+        state.update((pickle.dumps(known),))
+        yield pd.DataFrame({"prefix": list(n_objects), "n_objects": n_objects.values(), "n_bytes": n_bytes.values()})
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("prefix").agg(F.sum("n_objects").alias("n_objects"), F.sum("n_bytes").alias("n_bytes"))

@@ -14,23 +14,22 @@ from spark_filesets import hadoop
 from spark_filesets.sources.snapshots import save_table, snapshots, version_folder
 
 # Below this size, reading a whole table is quicker than finding out which parts of it are needed.
-_SCAN_BYTES = 8 << 20
+_SCAN_BYTES = 1 << 20
 _MAX_RANGES = 64
-_SEED_BATCH, _SEED_LEVEL = -1, 1000
 
 
 class _Layer(NamedTuple):
-    """A saved version that holds the changes of ``compact_every ** level`` batches."""
+    """A saved version, which holds the changes of one or more consecutive batches."""
 
     version: int
-    level: int
+    n_bytes: int
 
 
 class UpsertTable:
     """Each batch saves only the rows that it changes, and a read takes every key from its latest batch.
 
-    Once ``compact_every`` layers hold equally many batches they are saved as one. A row is thus written again
-    only a logarithmic number of times, and no batch rewrites the whole table.
+    A layer is merged with the newer ones once they have ``compact_every`` times its size together. A row is thus
+    written again only a logarithmic number of times, and small batches never rewrite a large table.
 
     Layers are sorted along the ``extent``, by default the first key column, so that Parquet skips whatever a
     batch does not touch. An extent of two columns is an interval, which later versions of a row may only widen.
@@ -46,7 +45,7 @@ class UpsertTable:
         schema: str,
         key: Sequence[str],
         extent: Sequence[str] = (),
-        compact_every: int = 8,
+        compact_every: int = 4,
         scan_bytes: int = _SCAN_BYTES,
     ) -> None:
         self._spark = spark
@@ -73,53 +72,49 @@ class UpsertTable:
         layers = self._layers(before)
         rows = self._scan(layers)
         if only is not None:
-            if sum(hadoop.size(self._spark, folder) for folder in self._folders(layers)) > self._scan_bytes:
+            if sum(layer.n_bytes for layer in layers) > self._scan_bytes:
                 rows = rows.where(self._overlaps(_covering(only.select(*self._extent * 2) if spans is None else spans)))
             rows = rows.join(only.distinct(), only.columns, "left_semi")
         return (self._latest(rows) if len(layers) > 1 else rows).where("NOT _deleted").select(*self._columns)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Fill a table that does not exist yet. These rows are saved once and never written again."""
-        if not self.exists():
-            self._save(self._stamped(rows, _SEED_BATCH, "false"), _SEED_BATCH, _SEED_LEVEL, [])
-
     def upsert(self, rows: DataFrame, batch_id: int, deleted: str = "false") -> DataFrame:
         """Save one row per changed key and return a read of them. ``deleted`` marks the keys to drop."""
-        changes, below, merged, level = self._stamped(rows, batch_id, deleted), self._layers(batch_id), [], 0
-        while len(peers := [layer for layer in below if layer.level == level]) + 1 >= self._compact_every:
-            below, merged, level = below[len(peers) :], merged + peers, level + 1
+        changes = rows.selectExpr(*self._columns, f"{deleted} AS _deleted", f"{batch_id}L AS _batch")
+        merged, below = self._due_for_merging(self._layers(batch_id))
         if merged:
             changes = self._latest(self._scan(merged).unionByName(changes))
-        saved = self._save(changes if below else changes.where("NOT _deleted"), batch_id, level, below)
-        return saved.where(f"_batch = {batch_id} AND NOT _deleted").select(*self._columns)
-
-    def _stamped(self, rows: DataFrame, batch_id: int, deleted: str) -> DataFrame:
-        return rows.selectExpr(*self._columns, f"{deleted} AS _deleted", f"{batch_id}L AS _batch")
-
-    def _save(self, rows: DataFrame, batch_id: int, level: int, below: list[_Layer]) -> DataFrame:
-        order = self._extent[-1:]
-        return save_table(
-            rows if level else rows.sortWithinPartitions(*order),
+        if not below:
+            changes = changes.where("NOT _deleted")
+        order = list(dict.fromkeys([self._extent[-1], *self._key]))
+        saved = save_table(
+            changes if merged else changes.sortWithinPartitions(*order),
             self._path,
-            cluster_by=[*order, *self._key] if level else (),
-            notes={"batch": batch_id, "level": level, "below": below},
+            cluster_by=order if merged else (),
+            notes={"batch": batch_id, "below": below},
             known_version=self._known_version,
         )
+        return saved.where(f"_batch = {batch_id} AND NOT _deleted").select(*self._columns)
+
+    def _due_for_merging(self, layers: list[_Layer]) -> tuple[list[_Layer], list[_Layer]]:
+        """Split off the longest run of newest layers whose oldest is only a small part of its bytes."""
+        n_due, totals = 0, itertools.accumulate(layer.n_bytes for layer in layers)
+        for n_layers, (oldest, total) in enumerate(zip(layers, totals), 1):
+            if total >= self._compact_every * oldest.n_bytes:
+                n_due = n_layers
+        return layers[:n_due], layers[n_due:]
 
     def _layers(self, before: int | None) -> list[_Layer]:
         """The last attempt of the latest batch and the layers that it names as lying below it, newest first."""
         for snapshot in snapshots(self._spark, self._path, self._known_version):
             self._known_version = max(self._known_version, snapshot.version)
             if before is None or snapshot.notes["batch"] < before:
-                own = (snapshot.version, snapshot.notes["level"])
+                own = (snapshot.version, hadoop.size(self._spark, snapshot.folder))
                 return list(itertools.starmap(_Layer, [own, *snapshot.notes["below"]]))
         return []
 
-    def _folders(self, layers: Sequence[_Layer]) -> list[str]:
-        return [version_folder(self._path, layer.version) for layer in layers]
-
     def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
-        rows = self._spark.read.schema(self._stored_schema).parquet(*map(hadoop.literal, self._folders(layers)))
+        folders = (hadoop.literal(version_folder(self._path, layer.version)) for layer in layers)
+        rows = self._spark.read.schema(self._stored_schema).parquet(*folders)
         return rows if layers else rows.where("false")
 
     def _overlaps(self, ranges: Sequence[tuple]) -> Column:

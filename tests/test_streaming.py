@@ -65,16 +65,16 @@ def test_upserts_deletes_repeated_batches_and_compaction(spark, tmp_path):
         table.upsert(frame(spark, rows.items(), "key string, value int"), batch_id, deleted="value IS NULL")
     assert as_dict(table.read(before=2), "key", "value") == {"a": 2}
     assert as_dict(table.read(), "key", "value") == {"a": 2, "b": 4, "c": 3}
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 1
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 2
 
 
 @pytest.mark.parametrize("n_touched", [3, 500])
 def test_a_batch_reads_and_writes_no_more_of_a_table_ten_times_as_large(spark, tmp_path, n_touched):
     def cost(n_rows):
         table = UpsertTable(spark, f"{tmp_path}/{n_rows}", "key string", ["key"], compact_every=2, scan_bytes=0)
-        table.seed(spark.range(n_rows).selectExpr("format_string('%09d', id) AS key"))
+        table.upsert(spark.range(n_rows).selectExpr("format_string('%09d', id) AS key"), 0)
         touched = spark.range(n_touched).selectExpr("format_string('%09d', 25000 + 7 * id) AS key")
-        for batch_id in range(4):
+        for batch_id in range(1, 5):
             saved = table.upsert(touched, batch_id)
         with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
             found = table.read(only=touched)
@@ -112,6 +112,18 @@ def test_usage_stays_right_over_many_batches_and_a_compaction(spark, tmp_path, m
     assert_same_rows(job.result().collect(), [("p/", 3, 5 + 6 + 7)])
 
 
+def test_a_small_batch_touches_only_its_own_part_of_a_large_listing(spark, tmp_path):
+    job = PrefixUsage(spark, tmp_path / "job", partitions=2)
+    listed = spark.range(100_000).selectExpr("concat('p/', id) AS key", "1L AS size", "0L AS mtime_ms")
+    for number in (1, 2):
+        events = frame(spark, [event(number, f"p/{number}", "put", 9, size=11)], SCHEMAS["change_feed"])
+        events.write.mode("append").parquet(str(tmp_path / "feed"))
+        query = job.start(read_arrivals(spark, tmp_path / "feed", "change_feed"), listed)
+        query.awaitTermination()
+    assert (query.lastProgress.numInputRows, query.lastProgress.stateOperators[0].numRowsUpdated) == (1, 1)
+    assert_same_rows(job.result().collect(), [("p/", 100_000, 100_020)])
+
+
 def test_late_events_correct_an_hour_and_repeats_do_not(spark, tmp_path, replay):
     job = ChangeRates(spark, tmp_path / "job")
     first = [event(1, "p/a", "put", -1, size=5), event(2, "p/a", "delete", 999 * HOUR_MS, size=9)]
