@@ -36,8 +36,8 @@ def exposure(src: DataFrame, dst: DataFrame, feed: DataFrame, log: DataFrame, ru
     replica = apply_changes(dst, replicated).selectExpr("key", "size AS dst_size", "mtime_ms AS dst_ms")
     verdict = """CASE WHEN dst_ms IS NULL THEN 'missing' WHEN src_ms IS NULL THEN 'extra'
                       WHEN src_ms > dst_ms OR src_size <> dst_size THEN 'stale' END AS verdict"""
-    compared = source.join(replica, "key", "full").selectExpr("key", verdict, "src_size", "src_ms", "dst_size", "dst_ms")
-    return compared.where("verdict IS NOT NULL")
+    both = source.join(replica, "key", "full")
+    return both.selectExpr("key", verdict, "src_size", "src_ms", "dst_size", "dst_ms").where("verdict IS NOT NULL")
 
 
 def metered_bytes(manifest: DataFrame, feed: DataFrame, first_day_ms: int) -> DataFrame:

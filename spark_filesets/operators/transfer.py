@@ -37,7 +37,6 @@ from spark_filesets.sources.listing import is_temporary, list_roots
 from spark_filesets.sources.roots import folder_outside, open_existing, open_pair
 from spark_filesets.sources.snapshots import Location, latest_snapshot, save_table
 from spark_filesets.sources.stores import Root, Store, open_store
-from spark_filesets.sources.stores.base import RangedStore
 from spark_filesets.workspace import checkpoint, checkpoint_measuring
 
 

@@ -40,7 +40,9 @@ _SEGMENT = "key string, size bigint, error string, header binary, file_key binar
 _Opener = Callable[[Store, str], tuple[bytes, bytes, Iterator[bytes]]]
 
 
-def encrypt(manifest: DataFrame, src: Root, vault: Root, secret: bytes, report_dir: Location | None = None) -> DataFrame:
+def encrypt(
+    manifest: DataFrame, src: Root, vault: Root, secret: bytes, report_dir: Location | None = None
+) -> DataFrame:
     """Write every listed object to the same key in ``vault`` under a 256-bit ``secret``; returns the report."""
 
     def open_plain(root: Store, key: str) -> tuple[bytes, bytes, Iterator[bytes]]:
@@ -51,7 +53,9 @@ def encrypt(manifest: DataFrame, src: Root, vault: Root, secret: bytes, report_d
     return _through_cipher(manifest, src, vault, secret, report_dir, open_plain, cipher)
 
 
-def decrypt(manifest: DataFrame, vault: Root, dst: Root, secret: bytes, report_dir: Location | None = None) -> DataFrame:
+def decrypt(
+    manifest: DataFrame, vault: Root, dst: Root, secret: bytes, report_dir: Location | None = None
+) -> DataFrame:
     """Restore the listed vault files to ``dst``; returns the report.
 
     A file that was altered, cut or moved, or sealed under another secret, fails and leaves nothing behind.

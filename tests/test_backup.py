@@ -13,8 +13,9 @@ def test_a_large_object_is_stored_and_restored_in_ranges_that_resume_and_are_che
     files = {"big": random.Random(0).randbytes(45), "small": b"1"}
     root, store = write_tree(tmp_path / "root", files, mtime_ms=77), open_store(tmp_path / "store")
     arguments = (tmp_path / "catalog", "tree", tmp_path / "job")
+    flaky = failing(store, "write_range", lambda *call: call[2] == 3)
     with pytest.raises(FilesetError, match="'big' could not be stored"):
-        backup.back_up(spark, root, failing(store, "write_range", lambda *call: call[2] == 3), *arguments, range_bytes=10)
+        backup.back_up(spark, root, flaky, *arguments, range_bytes=10)
     assert not (tmp_path / "catalog").exists()
     watched = recording(store, "write_range", lambda *call: call[2], tmp_path / "writes")
     backup.back_up(spark, root, watched, *arguments, range_bytes=10)
