@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import json
 import os
 from collections.abc import Sequence
@@ -20,9 +19,11 @@ from spark_filesets.llm.words import Ragged, ranges
 TOKEN_ID = np.dtype("<u4")
 
 _CLOSING_MARKS = b".,;:!?\n"
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_WORD_BYTES = 32
-_WORDS_PER_CALL = 64
+_SLICE_BYTES = 4 << 20
+_REMEMBERED_BYTES = 24 << 20
+_WORDS_PER_RUN = 64
+_TEXTS_PER_CALL = 64
+_NOTHING = pa.array([], pa.large_binary())
 
 
 def token_pieces(
@@ -46,7 +47,7 @@ def token_pieces(
         starts = np.maximum(stops - max_tokens, 0)
         return origins, (numbers, starts, stops - starts, Ragged.of_sizes(ids, stops - starts).to_binary())
 
-    return flat_map_texts(docs, cut, "piece int, start bigint, length bigint, ids binary", keep)
+    return flat_map_texts(docs, cut, "piece int, start bigint, length bigint, ids binary", keep, _SLICE_BYTES)
 
 
 class Encoder:
@@ -58,7 +59,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition, self._wordwise = definition, _can_cut_into_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = _NOTHING
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -78,47 +79,40 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._wordwise:
-            return self._ask(texts.to_pylist())
-        content = Ragged.from_binary(texts)
+            return self._ask(texts)
+        if self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            self._known_words = self._known_ids = _NOTHING
+        content, n_known = Ragged.from_binary(texts), len(self._known_words)
         cuts = _cuts(content)
-        words = Ragged(content.values, cuts).to_binary().dictionary_encode()
-        distinct = Ragged.from_binary(pa.array(self._look_up(words.dictionary), pa.binary()), TOKEN_ID)
-        codes = words.indices.to_numpy()
-        sizes = distinct.sizes[codes]
-        by_word = Ragged.of_sizes(distinct.values[ranges(distinct.offsets[codes], sizes)], sizes)
+        words = pa.concat_arrays([self._known_words, Ragged(content.values, cuts).to_binary()]).dictionary_encode()
+        self._known_words = words.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, self._ask_words(words.dictionary[n_known:])])
+        by_word = Ragged.from_binary(self._known_ids.take(words.indices[n_known:]), TOKEN_ID)
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(cuts, content.offsets)])
 
-    def _look_up(self, words: pa.Array) -> list[bytes]:
-        spellings = words.to_numpy(zero_copy_only=False)
-        answers = list(map(self._known.get, spellings))
-        unknown = np.array([answer is None for answer in answers], bool)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+    def _ask_words(self, words: pa.Array) -> pa.Array:
         content = Ragged.from_binary(words)
         spaced = (content.values[content.offsets[:-1]] == 0x20) & _ends_visibly(content.values)[content.offsets[1:] - 1]
-        for chosen, ask in ((unknown & spaced, self._ask_in_runs), (unknown & ~spaced, self._ask_one_by_one)):
-            positions = np.flatnonzero(chosen)
-            found = ask(spellings[positions].tolist()).to_binary().to_numpy(zero_copy_only=False)
-            for position, word, ids in zip(positions.tolist(), spellings[positions], found):
-                answers[position] = ids
-                if len(word) <= _REMEMBERED_WORD_BYTES:
-                    self._known[word] = ids
-        return answers
-
-    def _ask_one_by_one(self, words: list[bytes]) -> Ragged:
-        return self._ask([word.decode() for word in words])
-
-    def _ask_in_runs(self, words: list[bytes]) -> Ragged:
+        answers = self._ask(words.filter(~spaced)), self._ask_in_runs(words.filter(spaced))
+        order_asked = np.argsort(spaced, kind="stable")
+        return pa.concat_arrays([ids.to_binary() for ids in answers]).take(np.argsort(order_asked))
+
+    def _ask_in_runs(self, words: pa.Array) -> Ragged:
         """Words from a space to a visible character can be strung together, and parted by their tokens' sizes."""
-        runs = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
-        ids = self._ask([b"".join(run).decode() for run in runs]).values
-        word_ends = np.cumsum([0, *map(len, words)])
-        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right"))
-
-    def _ask(self, texts: list[str]) -> Ragged:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int64)
-        return Ragged.of_sizes(np.fromiter(itertools.chain.from_iterable(ids), TOKEN_ID), sizes)
+        content = Ragged.from_binary(words)
+        runs = Ragged(content.values, np.append(content.offsets[:-1:_WORDS_PER_RUN], content.offsets[-1]))
+        ids = self._ask(runs.to_binary()).values
+        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), content.offsets, side="right"))
+
+    def _ask(self, texts: pa.Array) -> Ragged:
+        strings = texts.cast(pa.large_string()).to_pylist()
+        calls = (strings[first : first + _TEXTS_PER_CALL] for first in range(0, len(strings), _TEXTS_PER_CALL))
+        ids = [
+            np.array(encoding.ids, TOKEN_ID)
+            for some in calls
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
+        return Ragged.of_sizes(np.concatenate([np.empty(0, TOKEN_ID), *ids]), np.fromiter(map(len, ids), np.int64))
 
 
 def _can_cut_into_words(definition: dict) -> bool:
