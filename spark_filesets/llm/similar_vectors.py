@@ -24,7 +24,7 @@ from spark_filesets.llm.batches import Columns, map_batches, map_groups
 from spark_filesets.llm.cross_polytope import CrossPolytopeHash
 from spark_filesets.llm.tiles import TILE, joined, least_reachable, sides, tile_buckets
 from spark_filesets.llm.vectors import lengths, matrix, usable_vectors
-from spark_filesets.workspace import scratch_table, scratch_table_measuring
+from spark_filesets.workspace import lookup_table, scratch_table, scratch_table_measuring
 
 # Comparing two vectors costs far less than sending one, so buckets are made for this many home vectors.
 _BUCKET_ROWS = 256
@@ -53,15 +53,26 @@ def similar_vector_groups(
     )
     hasher = CrossPolytopeHash.tuned(measured["dimension"], measured["n"] // _BUCKET_ROWS, probes, threshold, miss)
     matcher = _Matcher(hasher, measured["dimension"], threshold)
-    points = scratch_table(usable.join(classes.where("vec_id = id").select("id", "weight"), "id").dropDuplicates(["id"]))
-    members = scratch_table(map_batches(points, matcher.place, "id bigint, bucket bigint, at_home boolean"))
+    distinct = usable.join(classes.where("vec_id = id").select("id", "weight"), "id").dropDuplicates(["id"])
+    points = scratch_table(map_batches(distinct, matcher.place, f"{distinct.schema.toDDL()}, buckets array<bigint>"))
 
-    labelled = _in_cliques(points, members, matcher, block_rows)
-    tiles = tile_buckets(members.join(labelled.selectExpr("id", "label", "1 AS cost"), "id"), block_rows)
-    found = scratch_table(
-        map_groups(tiles.join(points, "id"), TILE, matcher.compare, "id bigint, n_links bigint, leader bigint")
+    crowded = lookup_table(
+        _members(points.select("id", "buckets"), probes)
+        .groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.expr("min_by(id, xxhash64(id)) FILTER (WHERE at_home) AS centre"))
+        .where(f"n > {block_rows}")
     )
-    clique_links = labelled.selectExpr("id", "clique_weight - weight AS n_links", "label AS leader")
+    crowds = scratch_table(_members(points.select("id", "buckets"), probes).join(crowded, "bucket"))
+    cliques = _cliques(crowds, points, matcher)
+    labels = lookup_table(cliques.select("id", "label"))
+    labelled = points.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    whole_buckets = _members(labelled, probes).join(crowded, "bucket", "left_anti")
+    to_cut = crowds.join(labelled, "id").selectExpr("bucket", "id", "at_home", "label", "1 AS cost")
+    cut_buckets = tile_buckets(scratch_table(to_cut), block_rows).drop("cost").join(points.drop("buckets"), "id")
+    tiles = whole_buckets.selectExpr("*", "0L AS low", "0L AS high", "0L AS block").unionByName(cut_buckets)
+    found = scratch_table(map_groups(tiles, TILE, matcher.compare, "id bigint, n_links bigint, leader bigint"))
+
+    clique_links = cliques.selectExpr("id", "clique_weight - weight AS n_links", "label AS leader")
     links = found.unionByName(clique_links).where("n_links > 0")
     components = least_reachable(links.where("id <> leader").selectExpr("id AS a", "leader AS b").distinct())
     linked = links.groupBy("id").agg(F.sum("n_links").alias("n_links")).join(components, "id")
@@ -78,33 +89,29 @@ def similar_vector_groups(
     )
 
 
-def _in_cliques(points: DataFrame, members: DataFrame, matcher: _Matcher, block_rows: int) -> DataFrame:
-    """Return ``id, weight, label, clique_weight``; a vector outside every clique is one of its own.
+def _members(points: DataFrame, probes: int) -> DataFrame:
+    """Repeat each row per ``bucket`` among its ``buckets``, and say whether it is ``at_home`` there."""
+    others = points.drop("buckets").columns
+    exploded = points.selectExpr(*others, "posexplode(buckets) AS (number, bucket)")
+    return exploded.selectExpr(*others, "bucket", f"number % {probes} = 0 AS at_home")
+
+
+def _cliques(crowds: DataFrame, points: DataFrame, matcher: _Matcher) -> DataFrame:
+    """Return ``id, weight, label, clique_weight`` for the vectors that are close to a crowded bucket's centre.
 
-    The centre of a crowded bucket is a random vector that is at home there. A vector joins the first centre
-    close enough among those of its buckets, in the same random order, so near copies agree on one.
+    The centre is a random vector that is at home there. A vector joins the first centre that is close enough
+    among those of its buckets, in the same random order, so near copies agree on one.
     """
-    centres = (
-        members.where("at_home")
-        .groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.expr("min_by(id, xxhash64(id)) AS centre"))
-        .where(f"n * {matcher.hasher.probes} > {block_rows}")
-        .drop("n")
-    )
-    options = salted_join(members, centres, ["bucket"], spread_by=["id"]).select("id", "centre").distinct()
-    centre_vectors = points.selectExpr("id AS centre", "vector AS centre_vector")
-    offers = salted_join(scratch_table(options), centre_vectors, ["centre"], spread_by=["id"]).join(points, "id")
+    options = scratch_table(crowds.select("id", "centre").distinct())
+    centres = points.selectExpr("id AS centre", "vector AS centre_vector")
+    offers = salted_join(options, centres, ["centre"], spread_by=["id"]).join(points.drop("buckets"), "id")
     chosen = (
-        map_batches(offers, matcher.close_to_centre, "id bigint, centre bigint")
-        .groupBy("id")
+        scratch_table(map_batches(offers, matcher.close_to_centre, "id bigint, weight bigint, centre bigint"))
+        .groupBy("id", "weight")
         .agg(F.expr("min_by(centre, xxhash64(centre)) AS centre"))
     )
-    cliques = points.join(chosen, "id", "left").selectExpr(
-        "id", "weight", "coalesce(centre, id) AS clique", "centre IS NULL AS alone"
-    )
     return scratch_table(
-        with_group_totals(cliques, ["clique", "alone"], spread_by=["id"], clique_weight="sum(weight)", label="min(id)")
-        .select("id", "weight", "label", "clique_weight")
+        with_group_totals(chosen, ["centre"], spread_by=["id"], clique_weight="sum(weight)", label="min(id)")
     )
 
 
@@ -122,15 +129,14 @@ class _Matcher:
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             buckets = self.hasher.buckets(self._rows(batch["vector"]))
-            at_home = np.arange(buckets.size) % self.hasher.probes == 0
-            yield np.repeat(batch["id"].to_numpy(), buckets[0].size), buckets.ravel(), at_home
+            yield *batch.columns, pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets[0].size)
 
     def close_to_centre(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + 1e-9
         for batch in batches:
             rows, centres = self._rows(batch["vector"]), self._rows(batch["centre_vector"])
             cosines = (rows * centres).sum(axis=1) / (lengths(rows) * lengths(centres))
-            yield batch.select(["id", "centre"]).filter(cosines >= half_angle_cosine).columns
+            yield batch.select(["id", "weight", "centre"]).filter(cosines >= half_angle_cosine).columns
 
     def compare(self, tile: pa.RecordBatch) -> Iterator[Columns]:
         """For each member with links that count in this tile: their weight, and a member they lead to."""
