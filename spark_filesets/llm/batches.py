@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ from spark_filesets.session import ship_package
 # Array work on a text takes many times its size, so a batch is handled in slices of about this many bytes.
 SLICE_BYTES = 1 << 20
 
+_INPUT_SETTING, _INPUT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _OUTPUT_BYTES = 1 << 20
 _OUTPUT_PARTS = 1024
 
@@ -34,11 +35,22 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the package, and bound the session's Arrow batches at 4 MiB unless it names a bound itself.
+
+    A batch is held several times over outside the heap, which at Spark's default of 64 MiB takes some hundred MB
+    per core. The setting has to outlast this call, because it is read when a result is computed.
+    """
+    ship_package(spark)
+    if spark.conf.get(_INPUT_SETTING, None) is None:
+        spark.conf.set(_INPUT_SETTING, _INPUT_BYTES)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
     """Stream the non-empty batches of each partition through ``work``, which yields columns of ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(struct)
 

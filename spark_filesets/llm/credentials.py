@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_filesets.functions.skew import salted_join
-from spark_filesets.llm.batches import Columns, column, flat_map_texts, whole_text
-from spark_filesets.session import ship_package
+from spark_filesets.llm.batches import Columns, column, flat_map_texts, prepare_session, whole_text
 from spark_filesets.workspace import lookup_table, scratch_table
 
 LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
@@ -123,7 +122,7 @@ def redact(docs: DataFrame, spans: DataFrame, mask: str = "[SECRET]") -> DataFra
         pairs = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([places and mask.join(_between(text, places)) for text, places in pairs], pa.string())
 
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     text = masked(F.when(F.col("spans").isNotNull(), whole_text()), "spans")
     changes = {"text": text, "n_chars": F.length(text)}
     return marked.select(

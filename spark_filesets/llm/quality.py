@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_filesets.llm.batches import Columns, map_batches, map_texts, slices, whole_text
+from spark_filesets.llm.batches import Columns, map_batches, map_texts, prepare_session, slices, whole_text
 from spark_filesets.llm.descent import Adam
 from spark_filesets.llm.sampling import bounded_sample
 from spark_filesets.llm.vectors import matrix
 from spark_filesets.llm.words import Ragged, hash_words, shingle_sets, split_words
-from spark_filesets.session import ship_package
 from spark_filesets.workspace import scratch_table
 
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:", "!?", "\"'()-", "#$%&*+/<=>@[\\]^_`{|}~")
@@ -138,7 +137,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
         parts = slices(pa.record_batch({"text": texts}), "text")
         return pa.array(np.concatenate([[], *(model.scores(_features(part["text"])) for part in parts)]))
 
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     return docs.where(score(whole_text()) >= threshold)
 
 

@@ -20,7 +20,7 @@ TOKEN_ID = np.dtype("<u4")
 
 _CLOSING_MARKS = b".,;:!?\n"
 _SLICE_BYTES = 4 << 20
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 20 << 20
 _WORDS_PER_RUN = 64
 _TEXTS_PER_CALL = 64
 _NOTHING = pa.array([], pa.large_binary())

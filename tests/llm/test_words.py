@@ -2,7 +2,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spark_filesets.llm.batches import map_texts
+from spark_filesets.llm.batches import map_batches, map_texts
 from spark_filesets.llm.words import count_words, hash_words, shingle_sets, split_words
 from tests.support import as_dict
 
@@ -26,3 +26,9 @@ def test_null_and_broken_texts_reach_python_as_valid_text(spark):
     docs = spark.sql("SELECT * FROM VALUES (1, NULL), (2, string(X'61FF')) AS t(doc_id, text)")
     seen = map_texts(docs, lambda texts: [texts], "seen string")
     assert as_dict(seen, "doc_id", "seen") == {1: "", 2: "a�"}
+
+
+def test_batches_of_long_texts_are_bounded_by_their_bytes(spark):
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    sizes = map_batches(texts, lambda batches: ([[batch.nbytes]] for batch in batches), "n_bytes bigint").collect()
+    assert max(row.n_bytes for row in sizes) < 5 << 20
