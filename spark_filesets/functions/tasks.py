@@ -64,7 +64,7 @@ def spread(rows: DataFrame, size: str = "size", together: Sequence[str] = ()) ->
 
 
 def deal(rows: DataFrame, size: str, cost: int, largest_size: int, where: str = "true") -> DataFrame:
-    """Deal out stored rows whose :func:`total_cost` and :func:`largest` size are known.
+    """Deal out stored rows with a ``key``, whose :func:`total_cost` and :func:`largest` size are known.
 
     If some objects are large, all are laid end to end in a random order and that line is cut into equal
     stretches, so no task exceeds the mean by more than one object.

@@ -7,7 +7,7 @@ swapped, repeated or cut off. Names and sizes are not hidden, and the format can
 removed or replaced by an older one of the same path.
 
 Segments stream from a reading step through the cipher to a writing step within one task. Nothing is shuffled in
-between, and the secret is not part of any query plan.
+between. The secret reaches executors with the tasks' code, and shows in no printed plan, report or error.
 """
 
 from __future__ import annotations

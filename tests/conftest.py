@@ -3,12 +3,17 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from spark_filesets import build_session, staging_root
 from spark_filesets.session import session_settings
 from tests import awkward_tables
 
+# An example's time depends on first imports and on what Spark is doing meanwhile.
+hypothesis.settings.register_profile("untimed", deadline=None, database=None)
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

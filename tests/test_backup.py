@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from spark_filesets import FilesetError, RemovalRefusedError, UnsafeChangeError, open_store
+from spark_filesets import FilesetError, RemovalRefusedError, UnsafeChangeError, open_store, save_table
 from spark_filesets.operators import backup
 from spark_filesets.operators.rollback import mirror_reversibly, roll_back
 from tests.faulty_stores import failing, recorded, recording
@@ -56,6 +56,9 @@ def test_pruning_is_refused_if_a_remaining_backup_is_damaged(spark, staging, cat
         part.unlink()
     with pytest.raises(UnsafeChangeError, match="cannot be read in full"):
         backup.prune(spark, staging, catalog_dir, "old")
+    save_table(backup.catalog(spark, catalog_dir, "old"), catalog_dir / "tree-unregistered")
+    with pytest.raises(UnsafeChangeError, match="register lacks"):
+        backup.prune(spark, staging, catalog_dir, "old")
     assert len(read_tree(staging)) == 3 and backup.backups(spark, catalog_dir).where("retired").isEmpty()
 
 
