@@ -26,6 +26,8 @@ from spark_filesets.workspace import checkpoint_measuring
 _ALL_TRAITS = 2**31 - 1
 _GIVE_UP_AFTER = 1000
 _TOLERANCE = 1e-4
+# Every iteration is a job over all partitions, so these should not be tiny.
+_COMBINATIONS_PER_TASK = 100_000
 
 # The ridge penalty is this over the number of rows: rare traits stay near zero, and more data frees them.
 _SHRINKAGE = 10.0
@@ -45,7 +47,10 @@ def fit(examples: DataFrame, family: Literal["gaussian", "binomial"], model_path
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("array('prior')", "double(id)", "0.01D")
     alike = ["traits", F.col("label").alias("outcome")] if family == "binomial" else ["traits"]
     combined = examples.groupBy(*alike).agg(F.expr("avg(double(label)) AS label"), F.expr("sum(1D) AS weight"))
-    training, measured = checkpoint_measuring(combined.drop("outcome").union(prior), n_rows="sum(weight)")
+    training, measured = checkpoint_measuring(
+        combined.drop("outcome").union(prior), n_rows="sum(weight)", n_combinations="count(*)"
+    )
+    training = training.coalesce(measured["n_combinations"] // _COMBINATIONS_PER_TASK + 1)
     learner = LogisticRegression(family=family) if family == "binomial" else LinearRegression(solver="l-bfgs")
     learner.setParams(
         weightCol="weight",

@@ -35,11 +35,16 @@ def by_prefix_and_type(manifest: DataFrame) -> DataFrame:
         .groupBy(keys.top_prefix().alias("prefix"), suffix.alias("suffix"))
         .agg(F.count("*").alias("n_objects"), F.sum("size").alias("n_bytes"), F.expr("count_if(size = 0) AS n_empty"))
     )
-    sums = [F.sum(name).alias(name) for name in ("n_objects", "n_bytes", "n_empty")]
-    totals = cells.withColumn("extension", keys.ascii_lower("suffix")).cube("prefix", "extension").agg(*sums)
-    # A cube of no rows lacks even its grand total.
-    nothing = manifest.sparkSession.sql("SELECT '*', '*', 0L, 0L, 0L")
-    return totals.fillna("*", ["prefix", "extension"]).union(nothing).groupBy("prefix", "extension").agg(*sums)
+    # A cube of no rows lacks even its grand total, so it always gets one empty cell.
+    empty_cell = manifest.sparkSession.sql("SELECT '', '', 0L, 0L, 0L")
+    return (
+        cells.union(empty_cell)
+        .withColumn("extension", keys.ascii_lower("suffix"))
+        .cube("prefix", "extension")
+        .agg(*(F.sum(name).alias(name) for name in ("n_objects", "n_bytes", "n_empty")))
+        .where("n_objects > 0 OR (prefix IS NULL AND extension IS NULL)")
+        .fillna("*", ["prefix", "extension"])
+    )
 
 
 def by_size_and_age(manifest: DataFrame, now_ms: int) -> DataFrame:
