@@ -8,6 +8,7 @@ missed most narrowly. Only elementwise arithmetic is used, so a vector hashes al
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,12 +29,11 @@ class CrossPolytopeHash:
     @classmethod
     def random(cls, dimension: int, n_buckets: int, tables: int, probes: int, seed: int = 0) -> CrossPolytopeHash:
         """Tables of at least ``n_buckets`` buckets each; the last polytope uses only as many axes as that takes."""
-        padded = max(1 << (dimension - 1).bit_length(), 32)
+        padded = padded_dimension(dimension)
         axes = [padded]
         while (reached := math.prod(2 * n for n in axes)) < max(n_buckets, probes):
             axes.append(min(padded, math.ceil(max(n_buckets, probes) / reached / 2)))
-        signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), (_PASSES, padded, tables, len(axes)))
-        return cls(signs, tuple(axes), probes)
+        return cls(random_signs(dimension, tables, len(axes), seed), tuple(axes), probes)
 
     @classmethod
     def tuned(cls, dimension: int, n_buckets: int, probes: int, cosine: float, miss: float) -> CrossPolytopeHash:
@@ -55,12 +55,11 @@ class CrossPolytopeHash:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The buckets of each vector, table and probe; probe 0 is the home bucket."""
-        step = max(_NUMBERS_AT_ONCE // self.signs[0].size, 1)
-        return np.concatenate([self._probe(vectors[first : first + step]) for first in range(0, len(vectors), step)])
+        return in_steps(self._probe, vectors, self.signs)
 
     def _probe(self, vectors: np.ndarray) -> np.ndarray:
         """Keep, polytope by polytope, the combinations of axes with the least squared shortfall."""
-        rotated = self.rotate(vectors)
+        rotated = rotate(vectors, self.signs)
         n, tables = rotated.shape[:2]
         buckets, costs = np.tile(np.arange(tables)[:, None], (n, 1, 1)), np.zeros((n, tables, 1), np.float32)
         for polytope, n_axes in enumerate(self.axes):
@@ -74,14 +73,31 @@ class CrossPolytopeHash:
             buckets, costs = np.take_along_axis(buckets, best, axis=2), np.take_along_axis(costs, best, axis=2)
         return buckets
 
-    def rotate(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector under the rotation of each table and polytope, with its coordinates last."""
-        padded = self.signs.shape[1]
-        rotated = np.zeros((*self.signs.shape[1:], len(vectors)), np.float32)
-        rotated[: vectors.shape[1]] = vectors.T[:, None, None]
-        for signs in self.signs:
-            rotated *= signs[..., None] * np.float32(padded**-0.5)
-            for level in range(padded.bit_length() - 1):
-                halves = rotated.reshape(1 << level, 2, -1)
-                halves[:, 0], halves[:, 1] = halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]
-        return rotated.transpose(3, 1, 2, 0)
+
+def padded_dimension(dimension: int) -> int:
+    return max(1 << (dimension - 1).bit_length(), 32)
+
+
+def random_signs(dimension: int, tables: int, polytopes: int, seed: int) -> np.ndarray:
+    """The signs that make a rotation for each table and polytope."""
+    shape = _PASSES, padded_dimension(dimension), tables, polytopes
+    return np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
+
+
+def rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Each vector under the rotation of each table and polytope, with its coordinates last."""
+    padded = signs.shape[1]
+    rotated = np.zeros((*signs.shape[1:], len(vectors)), np.float32)
+    rotated[: vectors.shape[1]] = vectors.T[:, None, None]
+    for flips in signs:
+        rotated *= flips[..., None] * np.float32(padded**-0.5)
+        for level in range(padded.bit_length() - 1):
+            halves = rotated.reshape(1 << level, 2, -1)
+            halves[:, 0], halves[:, 1] = halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]
+    return rotated.transpose(3, 1, 2, 0)
+
+
+def in_steps(work: Callable[[np.ndarray], np.ndarray], vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Apply ``work`` to so few vectors at a time that their rotations by ``signs`` stay small."""
+    step = max(_NUMBERS_AT_ONCE // signs[0].size, 1)
+    return np.concatenate([work(vectors[first : first + step]) for first in range(0, len(vectors), step)])

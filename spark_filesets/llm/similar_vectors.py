@@ -1,8 +1,9 @@
 """Groups of embeddings with a high cosine, found by multiprobe cross-polytope hashing.
 
 Equal vectors are folded into one with a weight. Two vectors are candidates if one probes the other's home
-bucket in some table. Candidates are verified in double precision inside tiles, which return counts and one
-link per member instead of pairs; a pair counts only in the first bucket in which it meets.
+bucket in some table. Only a sketch of its signs is sent to all of a vector's buckets; the vector follows where
+the sketch has found a likely partner. Candidates are verified in double precision inside tiles, which return
+counts and one link per member instead of pairs; a pair counts only in the first bucket in which it meets.
 
 Vectors within half the threshold angle of one centre are all linked with each other. Crowded buckets are
 searched for such cliques first, so that their links are counted without comparing their members.
@@ -22,13 +23,17 @@ from pyspark.sql import functions as F
 from spark_filesets.functions.skew import salted_join, with_group_totals
 from spark_filesets.llm.batches import Columns, map_batches, map_groups
 from spark_filesets.llm.cross_polytope import CrossPolytopeHash
+from spark_filesets.llm.sign_sketch import SignSketcher
 from spark_filesets.llm.tiles import TILE, joined, least_reachable, sides, tile_buckets
 from spark_filesets.llm.vectors import lengths, matrix, usable_vectors
+from spark_filesets.llm.words import Ragged
 from spark_filesets.workspace import lookup_table, scratch_table, scratch_table_measuring
 
-# Comparing two vectors costs far less than sending one, so buckets are made for this many home vectors.
+# Comparing two sketches costs far less than sending one, so buckets are made for this many home vectors.
 _BUCKET_ROWS = 256
 _HOSTS_AT_ONCE = 256
+# Sketches may lose this share of the links that hashing may lose.
+_SKETCH_MISS_SHARE = 0.1
 
 
 def similar_vector_groups(
@@ -52,9 +57,12 @@ def similar_vector_groups(
         dimension="coalesce(max(size), 1)",
     )
     hasher = CrossPolytopeHash.tuned(measured["dimension"], measured["n"] // _BUCKET_ROWS, probes, threshold, miss)
-    matcher = _Matcher(hasher, measured["dimension"], threshold)
+    sketcher = SignSketcher.tuned(measured["dimension"], threshold, _SKETCH_MISS_SHARE * miss)
+    matcher = _Matcher(hasher, sketcher, measured["dimension"], threshold)
     distinct = usable.join(classes.where("vec_id = id").select("id", "weight"), "id").dropDuplicates(["id"])
-    points = scratch_table(map_batches(distinct, matcher.place, f"{distinct.schema.toDDL()}, buckets array<bigint>"))
+    placed = f"{distinct.schema.toDDL()}, sketch binary, buckets array<bigint>"
+    points = scratch_table(map_batches(distinct, matcher.place, placed))
+    weighted = points.select("id", "weight", "vector")
 
     crowded = lookup_table(
         _members(points.select("id", "buckets"), probes)
@@ -63,14 +71,14 @@ def similar_vector_groups(
         .where(f"n > {block_rows}")
     )
     crowds = scratch_table(_members(points.select("id", "buckets"), probes).join(crowded, "bucket"))
-    cliques = _cliques(crowds, points, matcher)
+    cliques = _cliques(crowds, weighted, matcher)
     labels = lookup_table(cliques.select("id", "label"))
-    labelled = points.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    labelled = points.join(labels, "id", "left").selectExpr("id", "coalesce(label, id) AS label", "sketch", "buckets")
     whole_buckets = _members(labelled, probes).join(crowded, "bucket", "left_anti")
     to_cut = crowds.join(labelled, "id").selectExpr("bucket", "id", "at_home", "label", "1 AS cost")
-    cut_buckets = tile_buckets(scratch_table(to_cut), block_rows).drop("cost").join(points.drop("buckets"), "id")
+    cut_buckets = tile_buckets(scratch_table(to_cut), block_rows).drop("cost").join(points.select("id", "sketch"), "id")
     tiles = whole_buckets.selectExpr("*", "0L AS low", "0L AS high", "0L AS block").unionByName(cut_buckets)
-    found = scratch_table(map_groups(tiles, TILE, matcher.compare, "id bigint, n_links bigint, leader bigint"))
+    found = _verified_links(tiles, weighted, matcher)
 
     clique_links = cliques.selectExpr("id", "clique_weight - weight AS n_links", "label AS leader")
     links = found.unionByName(clique_links).where("n_links > 0")
@@ -96,15 +104,22 @@ def _members(points: DataFrame, probes: int) -> DataFrame:
     return exploded.selectExpr(*others, "bucket", f"number % {probes} = 0 AS at_home")
 
 
-def _cliques(crowds: DataFrame, points: DataFrame, matcher: _Matcher) -> DataFrame:
+def _verified_links(tiles: DataFrame, weighted: DataFrame, matcher: _Matcher) -> DataFrame:
+    """Return ``id, n_links, leader`` per tile and member with links there, fetching only the likely ones' vectors."""
+    likely = lookup_table(map_groups(tiles, TILE, matcher.screen, tiles.drop("sketch").schema.toDDL()), "80")
+    results = "id bigint, n_links bigint, leader bigint"
+    return scratch_table(map_groups(weighted.join(likely, "id"), TILE, matcher.compare, results))
+
+
+def _cliques(crowds: DataFrame, weighted: DataFrame, matcher: _Matcher) -> DataFrame:
     """Return ``id, weight, label, clique_weight`` for the vectors that are close to a crowded bucket's centre.
 
     The centre is a random vector that is at home there. A vector joins the first centre that is close enough
     among those of its buckets, in the same random order, so near copies agree on one.
     """
     options = scratch_table(crowds.select("id", "centre").distinct())
-    centres = points.selectExpr("id AS centre", "vector AS centre_vector")
-    offers = salted_join(options, centres, ["centre"], spread_by=["id"]).join(points.drop("buckets"), "id")
+    centres = weighted.selectExpr("id AS centre", "vector AS centre_vector")
+    offers = salted_join(options, centres, ["centre"], spread_by=["id"]).join(weighted, "id")
     chosen = (
         scratch_table(map_batches(offers, matcher.close_to_centre, "id bigint, weight bigint, centre bigint"))
         .groupBy("id", "weight")
@@ -115,9 +130,20 @@ def _cliques(crowds: DataFrame, points: DataFrame, matcher: _Matcher) -> DataFra
     )
 
 
+def _encounters(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Set the members that are at home in one block against all of the other, a few at a time."""
+    at_home = tile["at_home"].to_numpy(zero_copy_only=False)
+    left, right = sides(tile)
+    for side, guests in [(left, right)] if np.array_equal(left, right) else [(left, right), (right, left)]:
+        residents = side[at_home[side]]
+        for first in range(0, len(residents), _HOSTS_AT_ONCE):
+            yield residents[first : first + _HOSTS_AT_ONCE], guests
+
+
 @dataclass(frozen=True)
 class _Matcher:
     hasher: CrossPolytopeHash
+    sketcher: SignSketcher
     dimension: int
     threshold: float
 
@@ -128,8 +154,9 @@ class _Matcher:
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            buckets = self.hasher.buckets(self._rows(batch["vector"]))
-            yield *batch.columns, pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets[0].size)
+            rows = self._rows(batch["vector"])
+            sketches, buckets = [words.tobytes() for words in self.sketcher.sketch(rows)], self.hasher.buckets(rows)
+            yield *batch.columns, sketches, pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets[0].size)
 
     def close_to_centre(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + 1e-9
@@ -138,6 +165,17 @@ class _Matcher:
             cosines = (rows * centres).sum(axis=1) / (lengths(rows) * lengths(centres))
             yield batch.select(["id", "weight", "centre"]).filter(cosines >= half_angle_cosine).columns
 
+    def screen(self, tile: pa.RecordBatch) -> Iterator[Columns]:
+        """The members, less their sketches, that may be linked with a member of another label in this tile."""
+        sketches = Ragged.from_binary(tile["sketch"], np.uint64).values.reshape(len(tile), -1)
+        labels, likely = tile["label"].to_numpy(), np.zeros(len(tile), bool)
+        for hosts, guests in _encounters(tile):
+            close = self.sketcher.close(sketches[hosts], sketches[guests])
+            close &= np.not_equal.outer(labels[hosts], labels[guests])
+            likely[hosts[close.any(axis=1)]] = likely[guests[close.any(axis=0)]] = True
+        if likely.any():
+            yield tile.drop_columns("sketch").filter(likely).columns
+
     def compare(self, tile: pa.RecordBatch) -> Iterator[Columns]:
         """For each member with links that count in this tile: their weight, and a member they lead to."""
         ids, weights = tile["id"].to_numpy(), tile["weight"].to_numpy()
@@ -149,22 +187,17 @@ class _Matcher:
         yield ids[n_links > 0], n_links[n_links > 0], ids[leaders[n_links > 0]]
 
     def _links(self, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Set the vectors that are at home in one block against all of the other, a few at a time."""
+        """The positions of the pairs that reach the threshold and count in this tile."""
         rows, ids, labels = self._rows(tile["vector"]), tile["id"].to_numpy(), tile["label"].to_numpy()
-        at_home, norms = tile["at_home"].to_numpy(zero_copy_only=False), lengths(rows)
-        table = tile["bucket"][0].as_py() // self.hasher.n_buckets
-        left, right = sides(tile)
-        for side, guests in [(left, right)] if np.array_equal(left, right) else [(left, right), (right, left)]:
-            residents = side[at_home[side]]
-            for first in range(0, len(residents), _HOSTS_AT_ONCE):
-                hosts = residents[first : first + _HOSTS_AT_ONCE]
-                cosines = rows[hosts] @ rows[guests].T / np.outer(norms[hosts], norms[guests])
-                linked = (cosines >= self.threshold) & np.not_equal.outer(labels[hosts], labels[guests])
-                if linked.any():
-                    a, b = hosts[linked.any(axis=1)], guests[linked.any(axis=0)]
-                    due = self._meet_first(rows[a], rows[b], np.less.outer(ids[a], ids[b]), table)
-                    i, j = np.nonzero(linked[linked.any(axis=1)][:, linked.any(axis=0)] & due)
-                    yield a[i], b[j]
+        norms, table = lengths(rows), tile["bucket"][0].as_py() // self.hasher.n_buckets
+        for hosts, guests in _encounters(tile):
+            cosines = rows[hosts] @ rows[guests].T / np.outer(norms[hosts], norms[guests])
+            linked = (cosines >= self.threshold) & np.not_equal.outer(labels[hosts], labels[guests])
+            if linked.any():
+                a, b = hosts[linked.any(axis=1)], guests[linked.any(axis=0)]
+                due = self._meet_first(rows[a], rows[b], np.less.outer(ids[a], ids[b]), table)
+                i, j = np.nonzero(linked[linked.any(axis=1)][:, linked.any(axis=0)] & due)
+                yield a[i], b[j]
 
     def _meet_first(self, hosts: np.ndarray, guests: np.ndarray, host_is_less: np.ndarray, table: int) -> np.ndarray:
         """Whether a pair met in no earlier table. If it meets in both homes, that of the lesser id counts."""

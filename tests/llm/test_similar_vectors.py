@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from spark_filesets.llm.cross_polytope import CrossPolytopeHash
+from spark_filesets.llm.cross_polytope import CrossPolytopeHash, rotate
+from spark_filesets.llm.sign_sketch import SignSketcher
 from spark_filesets.llm.similar_vectors import similar_vector_groups
 from tests.llm.corpus import VECTORS, with_clashing_columns
 from tests.support import as_dict, frame
@@ -31,7 +32,7 @@ def groups(vectors, **options):
 
 def test_rotations_keep_angles_and_a_vector_hashes_alike_in_any_batch():
     points, hasher = np.random.default_rng(0).normal(size=(50, 40)), CrossPolytopeHash.random(40, 5000, 3, 4)
-    rotated = hasher.rotate(points)[:, 1, 1]
+    rotated = rotate(points, hasher.signs)[:, 1, 1]
     assert rotated @ rotated.T == pytest.approx(points @ points.T, abs=1e-3)
     buckets = hasher.buckets(points)
     assert (buckets[7] == hasher.buckets(points[7:8])[0]).all()
@@ -47,6 +48,17 @@ def test_recall_at_the_threshold_holds_at_every_table_size(n_buckets):
     assert ((a[:, :, :1] == b) | (b[:, :, :1] == a)).any(axis=(1, 2)).mean() >= 0.99
 
 
+@pytest.mark.parametrize("dimension", [2, 48, 64, 768])
+def test_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones(dimension):
+    rng, sketcher = np.random.default_rng(3), SignSketcher.tuned(dimension, 0.9, 1e-4)
+    points = unit(np.concatenate([rng.normal(size=(1000, dimension)), np.eye(dimension)]))
+    sketches = sketcher.sketch(points)
+    near, far = (sketcher.sketch(at_cosine(rng, points, cosine)) for cosine in (0.9, 0.3))
+    assert sketcher.close(sketches, near).diagonal().mean() >= 0.999
+    assert sketcher.close(sketches, far).diagonal().mean() <= 0.001
+    assert sketches[7].nbytes == 32 and (sketches[7] == sketcher.sketch(points[7:8])).all()
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_crowded_buckets_and_chains_equal_brute_force(spark):
     rng = np.random.default_rng(1)
