@@ -1,19 +1,24 @@
-"""Tables of documents."""
+"""Tables of documents, or of anything else that has an id."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spark_filesets.llm.batches import column
 from spark_filesets.workspace import lookup_table
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Drop repeats of a ``doc_id`` and rows without one. Only the texts of repeated ids are shuffled for that."""
-    named = docs.where("doc_id IS NOT NULL")
-    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+def one_row_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Drop rows without an id, and of those that share one keep the row with the least hash, so reruns agree.
+
+    While the repeated ids are few enough to broadcast, no other rows are shuffled, and a task sends one per id.
+    """
+    named = rows.where(F.col(id_column).isNotNull())
+    repeated = named.groupBy(id_column).count().where("count > 1").select(id_column)
     if repeated.isEmpty():
         return named
-    repeated = lookup_table(repeated)
-    once = named.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.join(repeated, "doc_id", "left_anti").union(once).select(*map(column, docs.columns))
+    repeated, whole_row = lookup_table(repeated), F.struct(*map(column, rows.columns))
+    chosen = F.min_by(whole_row, F.xxhash64(F.to_json(whole_row))).alias("row")
+    once = named.join(repeated, id_column, "left_semi").groupBy(id_column).agg(chosen).select("row.*")
+    return named.join(repeated, id_column, "left_anti").select(*map(column, rows.columns)).union(once)

@@ -35,10 +35,11 @@ _SOURCE_BYTES = "64 + coalesce(octet_length(source), 0)"
 def document_sizes(docs: DataFrame) -> DataFrame:
     """Return ``doc_id, source, size``, the number of words between ASCII white space; a null text has none.
 
-    Repeated rows count once, and rows without an id are left out. A null source is a source of its own.
+    Rows without an id are left out, and of rows that share one, the same one counts in every run. A null source
+    is a source of its own.
     """
-    sizes = map_texts(docs, lambda texts: [count_words(texts)], "size bigint", ["doc_id", "source"])
-    return scratch_table(sizes.where("doc_id IS NOT NULL").distinct())
+    docs = one_row_per_id(docs)
+    return scratch_table(map_texts(docs, lambda texts: [count_words(texts)], "size bigint", ["doc_id", "source"]))
 
 
 def cycling_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:

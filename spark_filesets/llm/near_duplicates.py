@@ -45,15 +45,15 @@ def near_duplicate_groups(
     link is made; one right at the threshold is missed with a chance of about ``miss``, closer ones far less often.
 
     A text with fewer than ``width`` words is one shingle. A null or blank text has none and is linked with
-    nothing. Repeated rows count once, and rows without an id are left out.
+    nothing. Rows without an id are left out, and of rows that share one, the same one counts in every run.
     """
     matcher = _Matcher(Fraction(threshold).limit_denominator(10**6), width, setsketch.band_width(threshold, miss), miss)
-    docs = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS id", "text")
+    docs = one_row_per_id(docs).selectExpr("bigint(doc_id) AS id", "text")
     signed = scratch_table(
         map_texts(docs, matcher.sign, "n_shingles bigint, fingerprint binary, buckets array<bigint>", ["id"])
     )
     classes = scratch_table(
-        with_group_totals(signed.drop("buckets").distinct(), ["fingerprint"], spread_by=["id"], first="min(id)")
+        with_group_totals(signed.drop("buckets"), ["fingerprint"], spread_by=["id"], first="min(id)")
         .selectExpr("id AS doc_id", "n_shingles", "if(n_shingles = 0, id, first) AS id")
     )
     members = _in_shared_buckets(signed)

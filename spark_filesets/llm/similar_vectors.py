@@ -46,12 +46,13 @@ def similar_vector_groups(
     link is made; one right at the threshold is missed with a chance of about ``miss``, closer ones less often.
 
     A vector that is null, zero or holds a null or non-finite component is linked with nothing. Shorter
-    vectors end in zeros. Repeated rows count once, and rows without an id are left out.
+    vectors end in zeros. Rows without an id are left out, and of rows that share one, the same one counts in
+    every run.
     """
     usable = usable_vectors(vectors).where("exists(vector, x -> x <> 0)")
     digests = usable.selectExpr("id", "xxhash64(vector) AS h1", "xxhash64(1, vector) AS h2", "size(vector) AS size")
     classes, measured = scratch_table_measuring(
-        with_group_totals(digests.distinct(), ["h1", "h2"], spread_by=["id"], first="min(id)", weight="count(*)")
+        with_group_totals(digests, ["h1", "h2"], spread_by=["id"], first="min(id)", weight="count(*)")
         .selectExpr("id AS vec_id", "first AS id", "weight", "size"),
         n="count_if(vec_id = id)",
         dimension="coalesce(max(size), 1)",
@@ -59,7 +60,7 @@ def similar_vector_groups(
     hasher = CrossPolytopeHash.tuned(measured["dimension"], measured["n"] // _BUCKET_ROWS, probes, threshold, miss)
     sketcher = SignSketcher.tuned(measured["dimension"], threshold, _SKETCH_MISS_SHARE * miss)
     matcher = _Matcher(hasher, sketcher, measured["dimension"], threshold)
-    distinct = usable.join(classes.where("vec_id = id").select("id", "weight"), "id").dropDuplicates(["id"])
+    distinct = usable.join(classes.where("vec_id = id").select("id", "weight"), "id")
     placed = f"{distinct.schema.toDDL()}, sketch binary, buckets array<bigint>"
     points = scratch_table(map_batches(distinct, matcher.place, placed))
     weighted = points.select("id", "weight", "vector")

@@ -7,11 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from spark_filesets.llm.documents import one_row_per_id
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``id, vector`` for the rows of ``vec_id, embedding`` that have an id and only finite components."""
-    return rows.selectExpr("bigint(vec_id) AS id", "embedding AS vector").where(
-        "id IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
+    """``id, vector`` for one row of ``vec_id, embedding`` per id, if it has only finite components."""
+    return one_row_per_id(rows.selectExpr("bigint(vec_id) AS id", "embedding AS vector"), "id").where(
+        "forall(vector, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
     )
 
 
