@@ -17,12 +17,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spark_filesets.errors import FilesetError
 from spark_filesets.functions.skew import salted_join
 from spark_filesets.llm.batches import Columns, column, flat_map_texts, prepare_session, whole_text
-from spark_filesets.workspace import lookup_table, scratch_table
+from spark_filesets.workspace import fits_broadcast, scratch_table, scratch_table_measuring
 
 LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
 
@@ -39,6 +40,11 @@ class Kind(NamedTuple):
     alphabet: str
     least: int
 
+    @property
+    def screen(self) -> str:
+        """A pattern that every text with such a secret holds."""
+        return f"{self.context}{self.prefix}{self.alphabet}{{{self.least}}}"
+
 
 BASE_KINDS = (
     Kind("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""", "", "[A-Za-z0-9+/_.=-]", 12),
@@ -81,7 +87,8 @@ def find_secrets(
     ``live`` if it looks random, and else a ``placeholder``. ``owner`` and ``repository`` name columns, in which
     null is one more value.
 
-    A null or empty text has no candidates. Repeated rows count once, and rows without an id are left out.
+    A null or empty text has no candidates, and repeated rows count once. Rows that lack an id or share one are
+    scanned like all others, and a last column ``text_hash`` tells their texts apart.
     """
 
     def propose(texts: pa.Array) -> tuple[np.ndarray, Columns]:
@@ -89,8 +96,8 @@ def find_secrets(
         return np.array(positions, np.int64), columns
 
     holders = column(owner).alias("owner"), column(repository).alias("repository")
-    held = docs.where("doc_id IS NOT NULL").select("doc_id", "text", *holders)
-    candidates = scratch_table(flat_map_texts(held, propose, _CANDIDATE, ["doc_id", "owner", "repository"]))
+    held = docs.select("doc_id", text_hash(), "text", *holders)
+    candidates = scratch_table(flat_map_texts(held, propose, _CANDIDATE, held.drop("text").columns))
     ownership = (
         candidates.select("digest", "owner", "repository")
         .distinct()
@@ -103,29 +110,60 @@ def find_secrets(
                        WHEN looks_live THEN '{LIVE}' ELSE '{PLACEHOLDER}' END AS verdict"""
     spans = candidates.drop("owner", "repository").distinct()
     return salted_join(spans, ownership, ["digest"], spread_by=["doc_id", "start"]).selectExpr(
-        "doc_id", "kind", "start", "value_start", "end", "n_repositories", "n_owners", verdict
+        "doc_id", "kind", "start", "value_start", "end", "n_repositories", "n_owners", verdict, "text_hash"
     )
 
 
-def redact(docs: DataFrame, spans: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Replace the ``doc_id, value_start, end`` of ``spans`` in ``text`` by ``mask``; values that overlap share one.
+def text_hash() -> Column:
+    """What, beside ``doc_id``, ties the spans of :func:`find_secrets` to their text."""
+    return F.xxhash64("text").alias("text_hash")
+
+
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to ``rows`` the other columns of ``findings``, which has a row per ``doc_id, text_hash``; null is an id."""
+    findings = findings.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
+    same_text = F.expr("doc_id <=> found_id AND text_hash = found_hash")
+    return rows.join(findings, same_text, "left").drop("found_id", "found_hash")
+
 
-    All rows and columns stay, a null text stays null, and a column ``n_chars`` follows the new text.
+def redact(docs: DataFrame, spans: DataFrame, mask: str = "[SECRET]", *, kinds: Sequence[Kind] = KINDS) -> DataFrame:
+    """Replace the values of ``spans``, which are rows of :func:`find_secrets`, by ``mask``; overlaps share one.
+
+    All rows and columns stay, a null text stays null, and a column ``n_chars`` follows the new text. If the spans
+    are too many to broadcast, only the texts in which one of ``kinds`` occurs are shuffled to meet them. A span of
+    any other kind is therefore refused.
     """
-    values = F.sort_array(F.collect_set(F.struct(F.col("value_start").alias("start"), "end")))
-    per_document = spans.groupBy("doc_id").agg(values.alias("spans"))
-    rows = docs.select("doc_id", "text", F.struct(*map(column, docs.columns)).alias("row"))
-    marked = rows.join(lookup_table(per_document, "32 + 32 * size(spans)"), "doc_id", "left")
+    values = F.sort_array(F.collect_set(F.struct(F.col("value_start").alias("start"), "end"))).alias("spans")
+    other_kind = F.max(F.when(~F.col("kind").isin([kind.name for kind in kinds]), F.col("kind"))).alias("other_kind")
+    per_text, measured = scratch_table_measuring(
+        spans.groupBy("doc_id", "text_hash").agg(values, other_kind),
+        n_bytes="coalesce(sum(48 + 32 * size(spans)), 0)",
+        other_kind="max(other_kind)",
+    )
+    if measured["other_kind"] is not None:
+        raise FilesetError(f"{measured['other_kind']!r} is not among the kinds to redact")
+    prepare_session(docs.sparkSession)
+    if fits_broadcast(docs.sparkSession, measured["n_bytes"]):
+        return _masked(docs, F.broadcast(per_text), mask)
+
+    @F.arrow_udf("boolean")
+    def is_suspect(texts: pa.Array) -> pa.Array:
+        return _may_hold(texts, kinds)
+
+    return docs.where(~is_suspect(whole_text())).union(_masked(docs.where(is_suspect(whole_text())), per_text, mask))
+
+
+def _masked(docs: DataFrame, per_text: DataFrame, mask: str) -> DataFrame:
+    rows = docs.select("doc_id", text_hash(), "text", F.struct(*map(column, docs.columns)).alias("row"))
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([places and mask.join(_between(text, places)) for text, places in pairs], pa.string())
 
-    prepare_session(docs.sparkSession)
     text = masked(F.when(F.col("spans").isNotNull(), whole_text()), "spans")
     changes = {"text": text, "n_chars": F.length(text)}
-    return marked.select(
+    return with_findings(rows, per_text).select(
         *(
             F.coalesce(changes[name].cast(docs.schema[name].dataType), F.col("row")[name]).alias(name)
             if name in changes
@@ -145,14 +183,17 @@ def _between(text: str, spans: list[dict[str, int]]) -> Iterator[str]:
     yield text[reached:]
 
 
+def _may_hold(texts: pa.Array, kinds: Sequence[Kind]) -> pa.Array:
+    return pc.match_substring_regex(texts, "|".join(kind.screen for kind in kinds))
+
+
 def _candidates(texts: pa.Array, kinds: Sequence[Kind]) -> list[tuple]:
     """RE2 first picks, in one linear pass, the few texts in which a long enough match exists at all."""
-    screens = [f"{kind.context}{kind.prefix}{kind.alphabet}{{{kind.least}}}" for kind in kinds]
-    suspects = pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(screens)))
+    suspects = pc.indices_nonzero(_may_hold(texts, kinds))
     found = []
-    for kind, screen in zip(kinds, screens):
+    for kind in kinds:
         pattern = re.compile(f"{kind.context}(?P<value>{kind.prefix}(?P<body>{kind.alphabet}+))", re.ASCII)
-        for position in suspects.filter(pc.match_substring_regex(texts.take(suspects), screen)).to_pylist():
+        for position in suspects.filter(_may_hold(texts.take(suspects), [kind])).to_pylist():
             for match in pattern.finditer(texts[position].as_py()):
                 if len(match["body"]) >= kind.least:
                     digest = hashlib.sha256(match["value"].encode()).digest()

@@ -95,7 +95,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     is_base = f"s.order <= {len(credentials.BASE_KINDS)}"
     found = (
         credentials.find_secrets(docs)
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_list(F.struct("start", order, "end", "kind", "verdict"))).alias("found"))
     )
 
@@ -107,8 +107,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join({spans}, ',')"
 
     return (
-        docs.select("doc_id")
-        .join(found, "doc_id", "left")
+        credentials.with_findings(docs.select("doc_id", credentials.text_hash()), found)
         .withColumn("found", F.coalesce("found", F.array()))
         .selectExpr(
             "doc_id",
