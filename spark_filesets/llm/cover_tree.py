@@ -8,7 +8,8 @@ product is cheaper than a descent. The bound on a pair of balls is that of Curti
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import pickle
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -55,6 +56,17 @@ class CoverTree:
                 start += len(child)
         return cls(ids[order], points[order], *map(np.array, zip(*nodes)))
 
+    def to_bytes(self) -> bytes:
+        """The tree for sending, with its points in the narrowest type that loses nothing."""
+        with np.errstate(over="ignore"):
+            narrowed = (self.points.astype(kind) for kind in (np.float16, np.float32, np.float64))
+            return pickle.dumps(replace(self, points=next(some for some in narrowed if (some == self.points).all())))
+
+    @staticmethod
+    def from_bytes(sent: bytes) -> CoverTree:
+        tree = pickle.loads(sent)
+        return replace(tree, points=tree.points.astype(np.float64))
+
     def centres(self, nodes: np.ndarray | int) -> np.ndarray:
         return self.points[self.starts[nodes]]
 

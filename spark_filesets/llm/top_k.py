@@ -3,12 +3,13 @@
 Queries and data are indexed together: both fall into the same cells around sampled pivots, a crowded cell is
 split into blocks, and every block becomes a cover tree. Each query tree first searches one data tree of its
 own cell, which gives every query a floor, its kth score so far. It then travels only to those data trees
-whose covering ball can still beat its worst floor. Data trees are never copied.
+whose covering ball can still beat its worst floor. Data trees are never copied. They stand in groves that
+one task can hold, and a query tree is sent once to a grove, however many of its trees it searches.
 """
 
 from __future__ import annotations
 
-import pickle
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,15 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spark_filesets.functions.ordered import running
 from spark_filesets.llm.batches import Columns, map_batches, map_groups
 from spark_filesets.llm.cover_tree import SLACK, CoverTree, DualTreeSearch
 from spark_filesets.llm.sampling import bounded_sample
 from spark_filesets.llm.vectors import lengths, matrix, usable_vectors
-from spark_filesets.workspace import checkpoint, lookup_table, scratch_table
+from spark_filesets.workspace import checkpoint, lookup_table, scratch_table, scratch_table_measuring
 
 # Pivots only decide how well blocks can be pruned, never the result. Together they hold at most this many numbers.
 _PIVOT_NUMBERS = 1 << 21
 _CELLS_AT_ONCE = 1 << 22
+_GROVE_BYTES = 64 << 20
 
 # cover_tree.highest_product, for the roots of a query tree and a data tree.
 _HIGHEST_PRODUCT = f"""
@@ -38,7 +41,8 @@ def top_k_inner_products(queries: DataFrame, data: DataFrame, k: int, *, block_r
     Both inputs have ``vec_id, embedding``. A query never finds its own id, gets all rows if there are fewer
     than ``k``, and breaks ties towards the smaller id. Scores are doubles, and so exact for integer vectors
     whose lengths multiply to less than 2**53. Rows without an id, and vectors that are null or hold a null or
-    non-finite component, take no part. Shorter vectors end in zeros, and repeated rows count once.
+    non-finite component, take no part. Shorter vectors end in zeros. Of rows that share an id, the same one
+    counts in every run.
     """
     queries, data = usable_vectors(queries), usable_vectors(data)
     both = queries.withColumn("is_query", F.lit(1)).unionByName(data.withColumn("is_query", F.lit(0)))
@@ -46,12 +50,15 @@ def top_k_inner_products(queries: DataFrame, data: DataFrame, k: int, *, block_r
     n_pivots = min(2 * n_data // block_rows, _PIVOT_NUMBERS // dimension) + 1
     pivots = matrix(bounded_sample(data, n_data, n_pivots)["vector"], dimension)
     trees = _index(both, pivots if len(pivots) else np.zeros((1, dimension)), block_rows)
-    roots = scratch_table(trees.drop("tree"))
+    roots, measured = scratch_table_measuring(
+        trees.withColumn("n_bytes", F.length("tree")).drop("tree"), n_bytes="coalesce(sum(n_bytes * (1 - is_query)), 0)"
+    )
     query_roots, data_roots = roots.where("is_query = 1"), roots.where("is_query = 0")
+    groves = _groves(data_roots, measured["n_bytes"])
 
     homes = query_roots.selectExpr("cell", "part", "cell AS to_cell", "home AS to_part")
     unfloored = trees.withColumn("floors", F.expr("cast(array() AS array<struct<place int, score double>>)"))
-    nearby = scratch_table(_search(homes, unfloored, k))
+    nearby = scratch_table(_search(homes, unfloored, groves, k))
     floors = scratch_table(
         nearby.where(f"rank = {k}")
         .groupBy("cell", "part")
@@ -67,7 +74,7 @@ def top_k_inner_products(queries: DataFrame, data: DataFrame, k: int, *, block_r
         .where(f"NOT q.n_floors <=> q.size OR {_HIGHEST_PRODUCT} >= q.worst")
         .selectExpr("q.cell", "q.part", "d.cell AS to_cell", "d.part AS to_part")
     )
-    further = _search(visits, trees.join(floors, ["cell", "part"], "left"), k)
+    further = _search(visits, trees.join(floors, ["cell", "part"], "left"), groves, k)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         nearby.unionByName(further)
@@ -92,7 +99,7 @@ def _index(both: DataFrame, pivots: np.ndarray, block_rows: int) -> DataFrame:
     def plant(block: pa.RecordBatch) -> Iterator[Columns]:
         ids, firsts = np.unique(block["id"].to_numpy(), return_index=True)
         tree = CoverTree.build(ids, matrix(block["vector"].take(firsts), dimension))
-        root = [len(ids), tree.centres(0), lengths(tree.centres(0)), tree.radii[0], pickle.dumps(tree)]
+        root = [len(ids), tree.centres(0), lengths(tree.centres(0)), tree.radii[0], tree.to_bytes()]
         yield *block.select(["is_query", "cell", "part", "home"])[:1].columns, *([value] for value in root)
 
     placed = scratch_table(map_batches(both, place, both.withColumn("cell", F.lit(0).cast("bigint")).schema))
@@ -112,36 +119,58 @@ def _index(both: DataFrame, pivots: np.ndarray, block_rows: int) -> DataFrame:
     return checkpoint(map_groups(blocks, ["is_query", "cell", "part"], plant, schema))
 
 
-def _search(visits: DataFrame, trees: DataFrame, k: int) -> DataFrame:
+def _groves(data_roots: DataFrame, n_bytes: int) -> DataFrame:
+    """The ``grove`` of each data tree ``to_cell, to_part``. Groves shrink if cores would otherwise be idle."""
+    grove_bytes = min(_GROVE_BYTES, n_bytes // data_roots.sparkSession.sparkContext.defaultParallelism + 1)
+    in_line = running(data_roots.select("cell", "part", "n_bytes"), [], ["cell", "part"], reached=("sum", "n_bytes"))
+    return lookup_table(
+        in_line.selectExpr("cell AS to_cell", "part AS to_part", f"(reached - n_bytes) div {grove_bytes} AS grove")
+    )
+
+
+def _search(visits: DataFrame, trees: DataFrame, groves: DataFrame, k: int) -> DataFrame:
     """Send each query tree ``cell, part`` to the data trees ``to_cell, to_part`` that it visits.
 
-    A task reads one data tree and then its visitors one by one. ``place`` is a query's position in its tree.
+    A task reads one grove and then its visitors one by one. ``place`` is a query's position in its tree.
     """
+    tours = (
+        visits.join(groves, ["to_cell", "to_part"])
+        .groupBy("cell", "part", "grove")
+        .agg(F.sort_array(F.collect_list(F.array("to_cell", "to_part"))).alias("stops"))
+    )
     visitors = trees.where("is_query = 1").select("is_query", "cell", "part", "tree", "floors")
     hosts = trees.where("is_query = 0").selectExpr("is_query", "cell AS to_cell", "part AS to_part", "tree")
     arrivals = (
-        visitors.join(visits, ["cell", "part"])
-        .unionByName(hosts, allowMissingColumns=True)
-        .repartition("to_cell", "to_part")
-        .sortWithinPartitions("to_cell", "to_part", "is_query")
+        visitors.join(tours, ["cell", "part"])
+        .unionByName(hosts.join(groves, ["to_cell", "to_part"]), allowMissingColumns=True)
+        .repartition("grove")
+        .sortWithinPartitions("grove", "is_query")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        host = host_address = None
-        for row in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch))):
-            tree, address = pickle.loads(row["tree"]), (row["to_cell"], row["to_part"])
-            if not row["is_query"]:
-                host, host_address = tree, address
-            elif address == host_address:
-                floors = np.full(len(tree.ids), -np.inf)
-                for floor in row["floors"] or ():
-                    floors[floor["place"]] = floor["score"]
-                found = DualTreeSearch(tree, host, k, floors)
-                places, ranks = np.nonzero(found.scores > -np.inf)
-                origin = (np.full(len(places), row[name]) for name in ("cell", "part"))
-                matches = found.ids[places, ranks], found.scores[places, ranks]
-                yield *origin, places, tree.ids[places], ranks + 1, *matches
+        rows = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
+        for _, same_grove in itertools.groupby(rows, key=lambda row: row["grove"]):
+            grove = {}
+            for row in same_grove:
+                if row["is_query"]:
+                    yield from _tour(row, [grove[tuple(stop)] for stop in row["stops"]], k)
+                else:
+                    grove[row["to_cell"], row["to_part"]] = row["tree"]
 
     return map_batches(
         arrivals, search, "cell bigint, part bigint, place int, query_id bigint, rank int, vec_id bigint, score double"
     )
+
+
+def _tour(visitor: dict, hosts: list[bytes], k: int) -> Iterator[Columns]:
+    """Search data trees in turn with one query tree. What each gives raises the floors for the next."""
+    tree = CoverTree.from_bytes(visitor["tree"])
+    floors = np.full(len(tree.ids), -np.inf)
+    for floor in visitor["floors"] or ():
+        floors[floor["place"]] = floor["score"]
+    for host in hosts:
+        found = DualTreeSearch(tree, CoverTree.from_bytes(host), k, floors)
+        floors = np.maximum(floors, found.scores[:, -1])
+        places, ranks = np.nonzero(found.scores > -np.inf)
+        origin = (np.full(len(places), visitor[name]) for name in ("cell", "part"))
+        yield *origin, places, tree.ids[places], ranks + 1, found.ids[places, ranks], found.scores[places, ranks]

@@ -31,6 +31,15 @@ def test_every_node_covers_its_points_and_passes_them_all_to_its_children():
             assert tree.starts[children[0]] == start and tree.sizes[children].sum() == size
 
 
+@pytest.mark.parametrize(("scale", "bytes_per_number"), [(1, 2), (1001, 4), (1e100 / 3, 8)])
+def test_a_tree_is_sent_in_the_narrowest_type_that_keeps_its_points(scale, bytes_per_number):
+    tree = CoverTree.build(np.arange(1000), scale * clustered(np.random.default_rng(3), 1000, 64))
+    sent = tree.to_bytes()
+    received = CoverTree.from_bytes(sent)
+    assert received.points.dtype == np.float64 and (received.points == tree.points).all()
+    assert len(sent) // tree.points.size == bytes_per_number
+
+
 def test_most_pairs_of_clustered_points_are_pruned_and_nothing_is_lost():
     points, ids = clustered(np.random.default_rng(1), 6000), np.arange(6000)
     queries = CoverTree.build(ids[::5], points[::5])
