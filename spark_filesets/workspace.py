@@ -80,7 +80,12 @@ def lookup_table(df: DataFrame, row_bytes: str = "32") -> DataFrame:
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    return n_bytes <= int(spark.conf.get("spark.filesets.broadcastBytes", None) or _BROADCAST_BYTES)
+    return n_bytes <= broadcast_bytes(spark)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that one broadcast may hold."""
+    return int(spark.conf.get("spark.filesets.broadcastBytes", None) or _BROADCAST_BYTES)
 
 
 def _measuring(
