@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all
-that the stage before it kept. All but the last return the columns of ``documents``. Each stage treats null
-texts, repeated rows and empty input as its operator's docstring says.
+that the stage before it kept. All but the last return the columns of ``documents``, and pass further columns
+through whatever their names. Every stage reads texts whole, however long, and gives no rows if it gets none.
 """
 
 from __future__ import annotations
@@ -16,31 +16,51 @@ from spark_filesets.workspace import scratch_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the trusted ones rejects."""
+    """Drop the documents that a classifier trained on the trusted ones rejects.
+
+    Only the text decides, so equal texts and repeated rows stay or go together, with or without an id. A null text
+    is judged as an empty one, and a score right at the threshold stays. If no document is trusted, all stay.
+    """
     model = queries.standard_quality_model(quality.text_features(docs), queries.read_table(spark, sf_dir, "labels"))
     return quality.drop_low_quality(docs, model, queries.MIN_QUALITY)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles: that of the least id.
+
+    Null and blank texts are like no other and all stay. Rows without an id go, and of rows that share one, the same
+    one stands for it in every run.
+    """
     return drop_near_duplicates(docs, threshold=0.8)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask what may be one owner's secret. Widely copied examples stay, as do stand-ins of the rarer kinds."""
+    """Mask what may be one owner's secret. Widely copied examples stay, as do stand-ins of the rarer kinds.
+
+    Every row stays, even a repeated one or one without an id, and ``n_chars`` follows a masked text. Null and empty
+    texts are unchanged. A null source is one more owner, and secrets that overlap share one mask.
+    """
     is_base = F.col("kind").isin([kind.name for kind in credentials.BASE_KINDS])
     is_suspect = (F.col("verdict") == credentials.LIVE) | (is_base & (F.col("verdict") != credentials.EXAMPLE))
     return credentials.redact(docs, credentials.find_secrets(docs).where(is_suspect))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source meets its target; a repeat keeps its ``doc_id``."""
+    """Repeat or leave out documents so that each source meets its target; a repeat keeps its ``doc_id``.
+
+    A null source is a source of its own. Rows without an id or without words are never taken, and rows that share
+    an id count as one document. Of documents that would close a source's gap equally well, the least id does.
+    """
     sizes = mixing.document_sizes(docs)
     return mixing.apply_mix(docs, mixing.plan_mix(sizes, queries.standard_targets(sizes)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, repeats included, its place in a training sequence."""
+    """Give every piece of every document, repeats included, its place in a training sequence.
+
+    A null or empty text is the end token alone, and rows without an id are packed like all others. Pieces of equal
+    length take their turn by a hash of id and number. Of the input's columns only ``doc_id`` is returned.
+    """
     return queries.sequence_layout(docs)
 
 
