@@ -1,4 +1,7 @@
 """Operators that turn a collection of documents into training data for language models.
 
+Every operator reads texts whole, however long, and gives no rows for an empty table. Columns that it does not name
+have no effect on its result, even if they are null or share a name with one of its own.
+
 Nothing else in the library depends on this subpackage.
 """
