@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_filesets.llm.batches import column
-from spark_filesets.workspace import lookup_table
+from spark_filesets.llm.id_sets import IdSet
 
 
 def one_row_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Drop rows without an id, and of those that share one keep the row with the least hash, so reruns agree.
 
-    While the repeated ids are few enough to broadcast, no other rows are shuffled, and a task sends one per id.
+    Rows with an id of their own stay where they are, as far as :class:`IdSet` allows, and a task sends one per id.
     """
     named = rows.where(F.col(id_column).isNotNull())
     repeated = named.groupBy(id_column).count().where("count > 1").select(id_column)
     if repeated.isEmpty():
         return named
-    repeated, whole_row = lookup_table(repeated), F.struct(*map(column, rows.columns))
+    repeated, whole_row = IdSet(repeated), F.struct(*map(column, rows.columns))
     chosen = F.min_by(whole_row, F.xxhash64(F.to_json(whole_row))).alias("row")
-    once = named.join(repeated, id_column, "left_semi").groupBy(id_column).agg(chosen).select("row.*")
-    return named.join(repeated, id_column, "left_anti").select(*map(column, rows.columns)).union(once)
+    once = repeated.among(named).groupBy(id_column).agg(chosen).select("row.*")
+    return repeated.others(named).union(once)

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from spark_filesets.functions.skew import salted_join, with_group_totals
 from spark_filesets.llm import setsketch
-from spark_filesets.llm.batches import Columns, column, map_groups, map_texts
+from spark_filesets.llm.batches import Columns, map_groups, map_texts
 from spark_filesets.llm.documents import one_row_per_id
+from spark_filesets.llm.id_sets import IdSet
 from spark_filesets.llm.tiles import TILE, joined, least_reachable, sides, tile_buckets
 from spark_filesets.llm.words import Ragged, hash_words, shingle_sets, split_words
-from spark_filesets.workspace import lookup_table, scratch_table
+from spark_filesets.workspace import scratch_table
 
 # A block holds about this many shingles. A member counts as at least _MEMBER_COST, which bounds their number.
 _BLOCK_COST = 1 << 20
@@ -57,7 +58,7 @@ def near_duplicate_groups(
         .selectExpr("id AS doc_id", "n_shingles", "if(n_shingles = 0, id, first) AS id")
     )
     members = _in_shared_buckets(signed)
-    contested = docs.join(lookup_table(members.select("id").distinct()), "id", "left_semi")
+    contested = IdSet(members.select("id").distinct()).among(docs)
     sets = scratch_table(map_texts(contested, matcher.describe, "size bigint, sketch binary, shingles binary", ["id"]))
 
     first_links = scratch_table(_links(_around_centres(members, block_cost), sets, matcher))
@@ -75,8 +76,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Keep one row, with all its columns, of each group of :func:`near_duplicate_groups`: that of the least id."""
-    surplus = lookup_table(near_duplicate_groups(docs, threshold).where("NOT kept").select("doc_id"))
-    return one_row_per_id(docs).join(surplus, "doc_id", "left_anti").select(*map(column, docs.columns))
+    surplus = IdSet(near_duplicate_groups(docs, threshold).where("NOT kept").select("doc_id"))
+    return surplus.others(one_row_per_id(docs))
 
 
 def _in_shared_buckets(signed: DataFrame) -> DataFrame:
