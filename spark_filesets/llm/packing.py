@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spark_filesets.errors import FilesetError
+from spark_filesets.functions.ordered import numbered
 from spark_filesets.llm.batches import Columns, column, map_batches, runs
 from spark_filesets.workspace import lookup_table, scratch_table, scratch_table_measuring
 
@@ -38,8 +39,9 @@ def pack_sequences(
     """Add, or replace, ``sequence_id`` and ``offset``, the place of each piece in a sequence of ``capacity``.
 
     The pieces of a sequence follow each other from 0 without gaps. ``key`` deals the pieces into groups of about
-    ``group_rows`` and breaks ties of ``length``, so reruns agree. Repeated rows are all packed. A null length
-    takes no room, and one that is negative or above ``capacity`` is refused.
+    ``group_rows`` and breaks ties of ``length``, so reruns agree. Rows that share a key, null or not, are all
+    packed, and dealt as if each had its own. A null length takes no room, and one that is negative or above
+    ``capacity`` is refused.
     """
     names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     items, measured = scratch_table_measuring(
@@ -47,13 +49,14 @@ def pack_sequences(
             F.struct(*map(column, names)).alias("item"),
             F.expr("coalesce(bigint(length), 0) AS length"),
             F.xxhash64(*map(column, key)).alias("ticket"),
+            F.monotonically_increasing_id().alias("serial"),
         ),
         n="count(*)",
         n_unfit=f"count_if(length NOT BETWEEN 0 AND {capacity})",
     )
     if measured["n_unfit"]:
         raise FilesetError(f"{measured['n_unfit']} pieces have a length outside 0 to {capacity}")
-    n_groups = measured["n"] // group_rows + 1
+    items, n_groups = _with_own_tickets(items).drop("serial"), measured["n"] // group_rows + 1
     levels = [_pack_groups(items.withColumn("group", F.pmod("ticket", F.lit(n_groups))), capacity, level=0)]
     while n_groups > 1 and len(levels) < _MAX_LEVELS:
         bins = levels[-1].groupBy("group", "bin").agg(F.sum("length").alias("length"))
@@ -78,6 +81,17 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(pieces).selectExpr("sequence_id", ids, "pieces.length AS lengths")
 
 
+def _with_own_tickets(items: DataFrame) -> DataFrame:
+    """Redraw shared tickets, whose items would otherwise crowd one group and follow each other into one sequence.
+
+    ``serial`` only orders equal items, so the result does not depend on it.
+    """
+    if items.groupBy("ticket").count().where("count > 1").isEmpty():
+        return items
+    turns = numbered(items.withColumn("hash", F.xxhash64(F.to_json("item"))), ["ticket"], ["hash", "serial"], "turn")
+    return turns.withColumn("ticket", F.expr("if(turn = 1, ticket, xxhash64(ticket, turn))")).select(*items.columns)
+
+
 def _follow(lower: DataFrame, upper: DataFrame) -> DataFrame:
     """Carry the items of one level along with their bins, where those were packed again above."""
     moves = lookup_table(upper.selectExpr("item AS bin", "bin AS outer_bin", "offset AS shift"))

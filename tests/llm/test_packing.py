@@ -79,6 +79,18 @@ def test_bins_that_cannot_merge_end_the_tree(spark):
     assert packed.select("sequence_id").distinct().count() == 500
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_repeats_of_a_key_are_dealt_apart_alike_in_every_run(spark):
+    rows = [(doc_id, 0, 10, copy) for doc_id in range(1000) for copy in range(2)]
+    pieces = frame(spark, rows + [(-1, 0, 10, copy % 3) for copy in range(1000)], f"{PIECES}, copy int")
+    packed = pack_sequences(pieces, 100, group_rows=300).toPandas()
+    assert_gapless(packed, 100)
+    assert len(packed) == 3000 and packed[packed.doc_id >= 0].duplicated(["doc_id", "sequence_id"]).sum() < 20
+    assert packed[packed.doc_id == -1].sequence_id.nunique() > 280
+    again = pack_sequences(pieces.repartition(5), 100, group_rows=300).toPandas()
+    assert sorted(map(tuple, again.values)) == sorted(map(tuple, packed.values))
+
+
 def test_odd_pieces(spark):
     rows = [(1, 0, 5)] * 4 + [(None, None, 10), (2, 0, None), (3, 0, 0)]
     pieces = with_clashing_columns(frame(spark, rows, PIECES))
