@@ -26,7 +26,7 @@ from spark_filesets.llm.documents import one_row_per_id
 from spark_filesets.llm.id_sets import IdSet
 from spark_filesets.llm.tiles import TILE, joined, least_reachable, sides, tile_buckets
 from spark_filesets.llm.words import Ragged, hash_words, shingle_sets, split_words
-from spark_filesets.workspace import scratch_table
+from spark_filesets.workspace import lookup_table, scratch_table
 
 # A block holds about this many shingles. A member counts as at least _MEMBER_COST, which bounds their number.
 _BLOCK_COST = 1 << 20
@@ -117,7 +117,8 @@ def _links(tiles: DataFrame, sets: DataFrame, matcher: _Matcher) -> DataFrame:
     """
     placement = "bucket bigint, low bigint, high bigint, block bigint, id bigint"
     likely = map_groups(tiles.join(sets.drop("shingles"), "id"), TILE, matcher.screen, placement)
-    return map_groups(likely.join(sets.select("id", "shingles"), "id"), TILE, matcher.verify, "a bigint, b bigint")
+    fetched = sets.select("id", "shingles").join(lookup_table(likely, "64"), "id")
+    return map_groups(fetched, TILE, matcher.verify, "a bigint, b bigint")
 
 
 @dataclass(frozen=True)
