@@ -57,7 +57,8 @@ def near_duplicate_groups(
         with_group_totals(signed.drop("buckets"), ["fingerprint"], spread_by=["id"], first="min(id)")
         .selectExpr("id AS doc_id", "n_shingles", "if(n_shingles = 0, id, first) AS id")
     )
-    members = _in_shared_buckets(signed)
+    copies = IdSet(classes.where("doc_id <> id").selectExpr("doc_id AS id"))
+    members = _in_shared_buckets(copies.others(signed))
     contested = IdSet(members.select("id").distinct()).among(docs)
     sets = scratch_table(map_texts(contested, matcher.describe, "size bigint, sketch binary, shingles binary", ["id"]))
 
@@ -80,19 +81,16 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return surplus.others(one_row_per_id(docs))
 
 
-def _in_shared_buckets(signed: DataFrame) -> DataFrame:
-    """``bucket, band, id, cost, bucket_cost`` for one document of each set, in each bucket that holds another set."""
-    placed = (
-        signed.where("n_shingles > 0")
-        .groupBy("fingerprint", "n_shingles")
-        .agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
-        .selectExpr("id", f"greatest(n_shingles, {_MEMBER_COST}) AS cost", "posexplode(buckets) AS (band, bucket)")
-    )
-    return scratch_table(
-        with_group_totals(
-            placed, ["bucket"], spread_by=["id"], having="n > 1", n="count(*)", bucket_cost="sum(cost)"
-        ).drop("n")
+def _in_shared_buckets(distinct: DataFrame) -> DataFrame:
+    """``bucket, band, id, cost, bucket_cost`` for each of the distinct sets, in each bucket that holds another.
+
+    Most sets are alone in their buckets, so the bare keys are counted first and only the shared ones looked up.
+    """
+    placed = distinct.where("n_shingles > 0").selectExpr(
+        "id", f"greatest(n_shingles, {_MEMBER_COST}) AS cost", "posexplode(buckets) AS (band, bucket)"
     )
+    shared = IdSet(placed.groupBy("bucket").count().where("count > 1").select("bucket"))
+    return scratch_table(with_group_totals(shared.among(placed), ["bucket"], spread_by=["id"], bucket_cost="sum(cost)"))
 
 
 def _around_centres(members: DataFrame, block_cost: int) -> DataFrame:
