@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterator, Sequence
-from difflib import SequenceMatcher
 from typing import Any, NamedTuple
 
 from spark_filesets.llm.markup import END, TEXT
 
 _ROOT = "#page"
 _MAX_PERIOD = 4
-_ALIGNED_AT_ONCE = 200
+_WORD_BITS = 4096
 
 # Without a class these say nothing of their part in a page, so they are told apart by how they begin. A short run
 # of them may still be different things, and is folded only if it is aligned with a repeat.
@@ -128,20 +127,61 @@ def _generalise_all(terms: list[Term]) -> Term:
 
 
 def _align(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term | None, Term | None]]:
-    """Pair up the terms of two sequences in order, leaving a mismatched term without a partner."""
+    """Pair up as many terms of two sequences as their order allows, leaving the others without a partner."""
     if [term.label for term in left] == [term.label for term in right]:
         yield from zip(left, right)
         return
     left, right = _grouped_like(right, left), _grouped_like(left, right)
-    for first in range(0, max(len(left), len(right)), _ALIGNED_AT_ONCE):
-        ours, theirs = left[first : first + _ALIGNED_AT_ONCE], right[first : first + _ALIGNED_AT_ONCE]
-        matcher = SequenceMatcher(None, [term.label for term in ours], [term.label for term in theirs], autojunk=False)
-        for change, i, i_stop, j, j_stop in matcher.get_opcodes():
-            if change == "equal":
-                yield from zip(ours[i:i_stop], theirs[j:j_stop])
-            else:
-                yield from ((term, None) for term in ours[i:i_stop])
-                yield from ((None, term) for term in theirs[j:j_stop])
+    shared = {term.label for term in left} & {term.label for term in right}
+    ours, theirs = ([place for place, term in enumerate(side) if term.label in shared] for side in (left, right))
+    i_next = j_next = 0
+    for i, j in _common_subsequence([left[i].label for i in ours], [right[j].label for j in theirs]):
+        yield from ((term, None) for term in left[i_next : ours[i]])
+        yield from ((None, term) for term in right[j_next : theirs[j]])
+        yield left[ours[i]], right[theirs[j]]
+        i_next, j_next = ours[i] + 1, theirs[j] + 1
+    yield from ((term, None) for term in left[i_next:])
+    yield from ((None, term) for term in right[j_next:])
+
+
+def _common_subsequence(ours: list[str], theirs: list[str], i: int = 0, j: int = 0) -> Iterator[tuple[int, int]]:
+    """The places, counted from ``i`` and ``j``, of a longest common subsequence, in linear space (Hirschberg, 1975)."""
+    head = _n_alike(ours, theirs)
+    tail = _n_alike(ours[head:][::-1], theirs[head:][::-1])
+    yield from ((i + step, j + step) for step in range(head))
+    ours, theirs, i, j = ours[head : len(ours) - tail], theirs[head : len(theirs) - tail], i + head, j + head
+    if len(theirs) == 1 and theirs[0] in ours:
+        yield i + ours.index(theirs[0]), j
+    elif ours and (half := len(theirs) // 2):
+        before, after = _common_lengths(ours, theirs[:half]), _common_lengths(ours[::-1], theirs[half:][::-1])
+        cut = max(range(len(before)), key=lambda place: before[place] + after[-1 - place])
+        yield from _common_subsequence(ours[:cut], theirs[:half], i, j)
+        yield from _common_subsequence(ours[cut:], theirs[half:], i + cut, j + half)
+    yield from ((i + len(ours) + step, j + len(theirs) + step) for step in range(tail))
+
+
+def _n_alike(ours: list[str], theirs: list[str]) -> int:
+    differences = (place for place, (one, other) in enumerate(zip(ours, theirs)) if one != other)
+    return next(differences, min(len(ours), len(theirs)))
+
+
+def _common_lengths(ours: list[str], theirs: list[str]) -> list[int]:
+    """The length of the longest subsequence that ``theirs`` shares with each prefix of ``ours``.
+
+    A row of the usual table is a vector of bits (Crochemore et al., 2001), added up word by word with carries.
+    """
+    gains, carries = [], [0] * len(theirs)
+    for first in range(0, len(ours), _WORD_BITS):
+        word, places = ours[first : first + _WORD_BITS], {}
+        for bit, label in enumerate(word):
+            places[label] = places.get(label, 0) | 1 << bit
+        row = full = (1 << len(word)) - 1
+        for j, label in enumerate(theirs):
+            hits = row & places.get(label, 0)
+            total = row + hits + carries[j]
+            row, carries[j] = (total | (row - hits)) & full, total >> len(word)
+        gains += [bit == "0" for bit in reversed(f"{row:0{len(word)}b}")]
+    return list(itertools.accumulate(gains, initial=0))
 
 
 def _grouped_like(model: Sequence[Term], terms: Sequence[Term]) -> list[Term]:

@@ -5,8 +5,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from spark_filesets.llm.main_text import extract_main_text, infer_wrappers
-from spark_filesets.llm.markup import read_page
-from spark_filesets.llm.wrappers import expression_of, generalise, match
+from spark_filesets.llm.markup import TEXT, read_page
+from spark_filesets.llm.wrappers import Term, expression_of, generalise, match
 from spark_filesets.session import session_settings
 from tests.llm.corpus import with_clashing_columns, words
 from tests.support import as_dict, frame
@@ -56,6 +56,22 @@ def made_up_page(rng, layout):
     return html, " ".join([title, *blocks])
 
 
+def slug(number):
+    return "".join(chr(ord("k") + int(digit)) for digit in str(number))
+
+
+def page_with_named_box(number, layout="d"):
+    """A made-up page on which an unmarked slogan follows a box that is named after the article."""
+    title, story = f"Title {number}", f"The story of page {number}, told at some length."
+    box = f"<div class=box-{slug(number)}>{story}</div>"
+    html = f"<div class={layout}><h1>{title}</h1><p>Lead {number}.</p>{box}<div class=e>Buy our mugs.</div></div>"
+    return html, f"{title} Lead {number}. {story}"
+
+
+def one_host(spark, made):
+    return frame(spark, [(number, f"http://a.example/{number}", html) for number, (html, _) in enumerate(made)], PAGES)
+
+
 def extracted(pages):
     return as_dict(extract_main_text(pages, infer_wrappers(pages)), "page_id", "text")
 
@@ -92,6 +108,20 @@ def test_articles_are_found_in_every_layout(spark, broadcast_bytes):
         assert extracted(frame(spark, rows, PAGES).repartition(3)) == dict(enumerate(text for _, text in made))
 
 
+@pytest.mark.parametrize("n_boxes", [30, 1000])
+def test_the_template_is_found_behind_any_number_of_differently_named_boxes(spark, n_boxes):
+    made = [page_with_named_box(number) for number in range(n_boxes)]
+    assert extracted(one_host(spark, made)) == dict(enumerate(text for _, text in made))
+
+
+@pytest.mark.parametrize("n_labels", [3, 5000])
+def test_every_term_of_a_page_is_matched_among_thousands_of_siblings(n_labels):
+    rng = random.Random(2)
+    terms = [Term(f"p.{slug(rng.randrange(n_labels))}", (Term(TEXT, value=1),)) for _ in range(10_000)]
+    page = Term("div", tuple(term for term in terms if rng.random() < 0.7))
+    assert all(match(Term("div", tuple(terms)), page, lambda own, known: known).slot_values())
+
+
 def test_wrappers_do_not_depend_on_partitions(spark):
     rng = random.Random(1)
     pages = frame(spark, [(number, "http://a.example/", made_up_page(rng, "opaque")[0]) for number in range(80)], PAGES)
