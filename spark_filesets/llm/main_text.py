@@ -1,11 +1,12 @@
 """The main text of web pages, extracted by a wrapper that is inferred for each host.
 
-Every page is read as an expression over its tokens. The expressions of a host are aligned one after another
+Every page is read as an expression over its tokens. The expressions of a host are aligned with one another
 into a single union-free regular expression, whose text slots gather evidence from all the host's pages: how long
 their text is, how much of it is links, and whether it changes from article to article. A page is then matched
 against that wrapper, and the slots of the part that holds the changing prose are its main text.
 
 Pages are never gathered by host. Tasks add up the evidence per host and page shape, and only that is shuffled.
+A wrapper keeps every term of its host, so it is sent once to a task that needs it and not with every page.
 """
 
 from __future__ import annotations
@@ -23,20 +24,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spark_filesets.functions.skew import salted_join
 from spark_filesets.llm.article import Slot, article_texts, is_marked_furniture, with_usual_volumes, without
 from spark_filesets.llm.batches import Columns, column, map_batches, slices, whole_text
 from spark_filesets.llm.markup import Page, read_page
-from spark_filesets.llm.wrappers import Term, expression_of, generalise, match
-from spark_filesets.workspace import fits_broadcast, scratch_table_measuring
+from spark_filesets.llm.wrappers import Term, expression_of, generalise, generalise_all, indexed, match
+from spark_filesets.workspace import fits_broadcast, lookup_table, scratch_table, scratch_table_measuring
 
-# A wrapper stops growing at this size. Parts of a page that it lacks are judged by the page alone.
-_MAX_TERMS = 2000
 _SHAPE_SALTS = 64
 _SLOTS_HELD = 20_000
 _HASHES_KEPT = 32
 _REMEMBERED_TOKENS = 2000
 
+# A shuffled copy of a wrapper serves about this many pages, and more if each would bear more bytes of it than this.
+_PAGES_PER_COPY = 1000
+_WRAPPER_BYTES_PER_PAGE = 2048
+
 # A slot belongs to the template if each of its values comes with at least this many different articles.
 _ARTICLES_PER_VALUE = 3
 
@@ -67,18 +69,50 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame, keep: Sequence[str]
     wrappers, measured = scratch_table_measuring(
         wrappers.select("host", "wrapper"), n_bytes="coalesce(sum(octet_length(host) + length(wrapper)), 0)"
     )
+    schema = StructType([pages.schema[name] for name in kept]).add("text", "string")
     if fits_broadcast(pages.sparkSession, measured["n_bytes"]):
-        rows = rows.join(F.broadcast(wrappers), "host", "left")
-    else:
-        rows = salted_join(rows, wrappers, ["host"], "left", spread_by=["ticket"])
+        return _extract_in_place(rows.drop("ticket"), wrappers, schema)
+    return _extract_shuffled(rows, wrappers, schema)
+
+
+def _extract_in_place(rows: DataFrame, wrappers: DataFrame, schema: StructType) -> DataFrame:
+    by_host = rows.sparkSession.sparkContext.broadcast(dict(wrappers.collect()))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        load = lru_cache(maxsize=256)(_load_wrapper)
         for part in (part for batch in batches for part in slices(batch, "html")):
-            texts = map(_main_text, map(read_page, part["html"].to_pylist()), part["wrapper"].to_pylist())
-            yield *part.drop_columns(["html", "wrapper"]).columns, list(texts)
+            known = (load(by_host.value.get(host)) for host in part["host"].to_pylist())
+            texts = map(_main_text, map(read_page, part["html"].to_pylist()), known)
+            yield *part.drop_columns(["host", "html"]).columns, list(texts)
+
+    return map_batches(rows, extract, schema)
 
-    schema = StructType([pages.schema[name] for name in kept]).add("text", "string")
-    return map_batches(rows.drop("host", "ticket"), extract, schema)
+
+def _extract_shuffled(rows: DataFrame, wrappers: DataFrame, schema: StructType) -> DataFrame:
+    """Deal each host's pages to copies of its wrapper, and sort every copy in front of its pages."""
+    pages_per_copy = F.greatest(F.lit(_PAGES_PER_COPY), F.length("wrapper") / _WRAPPER_BYTES_PER_PAGE)
+    hosts = rows.groupBy("host").count().join(wrappers, "host", "left")
+    hosts = scratch_table(hosts.select("host", "wrapper", F.ceil(F.col("count") / pages_per_copy).alias("n_copies")))
+    wrapped = hosts.where("wrapper IS NOT NULL")
+    copies = wrapped.selectExpr("host", "wrapper", "'' AS html", "explode(sequence(0, n_copies - 1)) AS copy")
+    large = lookup_table(hosts.where("n_copies > 1").drop("wrapper"), "octet_length(host) + 32")
+    dealt = rows.join(large, "host", "left").withColumn("copy", F.expr("pmod(ticket, coalesce(n_copies, 1))"))
+    mixed = dealt.drop("ticket", "n_copies").unionByName(copies, allowMissingColumns=True)
+    in_order = mixed.repartition("host", "copy").sortWithinPartitions("host", "copy", F.isnull("wrapper"))
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held = {}
+        for part in (part for batch in batches for part in slices(batch, "html")):
+            texts = []
+            for host, markup, wrapper in zip(*(part[name].to_pylist() for name in ("host", "html", "wrapper"))):
+                if wrapper is None:
+                    texts.append(_main_text(read_page(markup), held.get(host)))
+                else:
+                    held = {host: _load_wrapper(wrapper)}
+            carried = part.drop_columns(["host", "html", "wrapper"]).columns
+            yield *(values.filter(part["wrapper"].is_null()) for values in carried), texts
+
+    return map_batches(in_order.drop("copy"), extract, schema)
 
 
 def _host() -> Column:
@@ -182,7 +216,7 @@ def _merge(expressions: DataFrame, conclude: bool) -> DataFrame:
         for (host, salt), same_salt in itertools.groupby(rows, key=lambda row: (row["host"], row["salt"])):
             turns = itertools.groupby(same_salt, key=lambda row: row["turn"])
             shapes = (reduce(generalise, (pickle.loads(row["wrapper"]) for row in alike)) for _, alike in turns)
-            wrapper = reduce(_generalise_within_bounds, shapes)
+            wrapper = generalise_all(shapes)
             wrapper = with_usual_volumes(wrapper.with_values(_Evidence.conclude)) if conclude else wrapper
             yield [host], [salt], [pickle.dumps(wrapper)], [str(wrapper) if conclude else None]
 
@@ -190,16 +224,13 @@ def _merge(expressions: DataFrame, conclude: bool) -> DataFrame:
     return map_batches(in_order, merge, "host string, turn bigint, wrapper binary, expression string")
 
 
-def _generalise_within_bounds(wrapper: Term, shape: Term) -> Term:
-    return generalise(wrapper, shape, grow=sum(1 for _ in wrapper.walk()) < _MAX_TERMS)
-
-
-def _main_text(page: Page, wrapper: bytes | None) -> str:
+def _main_text(page: Page, wrapper: Term | None) -> str:
     def fill(texts: tuple[int, ...], known: Slot | None) -> Slot:
         return (known or _Evidence().note(page, texts, 0).conclude())._replace(texts=texts)
 
-    matched = match(wrapper and _load_wrapper(wrapper), _layout_of(page).expression, fill)
+    matched = match(wrapper, _layout_of(page).expression, fill)
     return " ".join([page.texts[text] for text in article_texts(matched)])
 
 
-_load_wrapper = lru_cache(maxsize=256)(pickle.loads)
+def _load_wrapper(saved: bytes | None) -> Term | None:
+    return saved and indexed(pickle.loads(saved))

@@ -9,7 +9,9 @@ either side repeats is repeated. Every slot carries a value, and the values of a
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property, reduce
 from typing import Any, NamedTuple
 
 from spark_filesets.llm.markup import END, TEXT
@@ -17,6 +19,8 @@ from spark_filesets.llm.markup import END, TEXT
 _ROOT = "#page"
 _MAX_PERIOD = 4
 _WORD_BITS = 4096
+_MIN_INDEXED = 32
+_FAN_IN = 64
 
 # Without a class these say nothing of their part in a page, so they are told apart by how they begin. A short run
 # of them may still be different things, and is folded only if it is aligned with a repeat.
@@ -73,17 +77,32 @@ def expression_of(tokens: Sequence[str]) -> Term:
     return Term(_ROOT, _fold_repeats(levels[0]))
 
 
-def generalise(known: Term, new: Term, grow: bool = True) -> Term:
-    """An expression that matches what either does. Unless it may ``grow``, terms that ``known`` lacks are left out."""
+def generalise(known: Term, new: Term) -> Term:
+    """An expression that matches what either does."""
     terms = tuple(
-        generalise(left, right, grow) if left and right else (left or right)._replace(optional=True)
+        generalise(left, right) if left and right else (left or right)._replace(optional=True)
         for left, right in _align(known.terms, new.terms)
-        if left or grow
     )
     value = known.value + new.value if known.label == TEXT else None
     return Term(known.label, terms, known.optional or new.optional, known.repeated or new.repeated, value)
 
 
+def generalise_all(expressions: Iterable[Term]) -> Term:
+    """Generalise one or more expressions in order, up a tree, so that the growing result is seldom walked."""
+    pending = []
+    for count, expression in enumerate(expressions, 1):
+        pending.append(expression)
+        while count % _FAN_IN == 0:
+            pending[-_FAN_IN:], count = [reduce(generalise, pending[-_FAN_IN:])], count // _FAN_IN
+    return reduce(generalise, pending)
+
+
+def indexed(wrapper: Term) -> Term:
+    """The same wrapper, which :func:`match` can read without going through siblings that a page does not have."""
+    terms = tuple([indexed(term) for term in wrapper.terms])
+    return wrapper._replace(terms=_Siblings(terms) if len(terms) >= _MIN_INDEXED else terms) if terms else wrapper
+
+
 def match(wrapper: Term | None, page: Term, fill: Callable[[Any, Any], Any]) -> Term:
     """A page's expression as the wrapper reads it, in which a term is repeated if the wrapper's is.
 
@@ -91,11 +110,34 @@ def match(wrapper: Term | None, page: Term, fill: Callable[[Any, Any], Any]) ->
     Any other term gets the wrapper's value.
     """
     value = fill(page.value, wrapper and wrapper.value) if page.label == TEXT else wrapper and wrapper.value
-    pairs = _align(wrapper.terms if wrapper else (), page.terms) if page.terms else ()
+    siblings = wrapper.terms if wrapper else ()
+    siblings = siblings.bearing_on(page.terms) if isinstance(siblings, _Siblings) else siblings
+    pairs = _align(siblings, page.terms) if page.terms else ()
     terms = tuple([match(known, own, fill) for known, own in pairs if own])
     return Term(page.label, terms, page.optional, page.repeated or bool(wrapper and wrapper.repeated), value)
 
 
+class _Siblings(tuple):
+    """A long sequence of terms, each of which is filed under the rarest label in it."""
+
+    @cached_property
+    def _places(self) -> dict[str, list[int]]:
+        places, counts = {}, Counter(_ungrouped_labels(self))
+        for place, term in enumerate(self):
+            places.setdefault(min(_ungrouped_labels([term]), key=counts.get), []).append(place)
+        return places
+
+    def bearing_on(self, terms: Sequence[Term]) -> list[Term]:
+        """All that could be aligned with ``terms``, and the one after each, so that no false runs come about."""
+        found = [place for label in set(_ungrouped_labels(terms)) for place in self._places.get(label, ())]
+        return [self[place] for place in sorted({*found, *(place + 1 for place in found)} - {len(self)})]
+
+
+def _ungrouped_labels(terms: Iterable[Term]) -> Iterator[str]:
+    for term in terms:
+        yield from _ungrouped_labels(term.terms) if term.is_group else (term.label,)
+
+
 def _fold_repeats(terms: list[Term]) -> tuple[Term, ...]:
     """Replace every run of like stretches by one repeated term, shortest stretches first."""
     for period in range(1, _MAX_PERIOD + 1):
@@ -111,7 +153,7 @@ def _fold_repeats(terms: list[Term]) -> tuple[Term, ...]:
                 start += 1
             else:
                 turns = [_group(terms[first : first + period]) for first in range(start, stop, period)]
-                folded.append(_generalise_all(turns)._replace(repeated=True))
+                folded.append(_generalise_run(turns)._replace(repeated=True))
                 start = stop
         terms = folded
     return tuple(terms)
@@ -121,27 +163,35 @@ def _group(terms: Sequence[Term]) -> Term:
     return terms[0] if len(terms) == 1 else Term(f"({' '.join(term.label for term in terms)})", tuple(terms))
 
 
-def _generalise_all(terms: list[Term]) -> Term:
+def _generalise_run(terms: list[Term]) -> Term:
     half = len(terms) // 2
-    return generalise(_generalise_all(terms[:half]), _generalise_all(terms[half:])) if half else terms[0]
+    return generalise(_generalise_run(terms[:half]), _generalise_run(terms[half:])) if half else terms[0]
 
 
 def _align(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term | None, Term | None]]:
-    """Pair up as many terms of two sequences as their order allows, leaving the others without a partner."""
+    """Pair up as many terms of two sequences as their order allows, leaving the others without a partner.
+
+    Terms that never meet on a page stand in no particular order, so named terms that are left over on both sides
+    are paired as well, in the place that ``right`` gives them. Their evidence would otherwise be split.
+    """
     if [term.label for term in left] == [term.label for term in right]:
         yield from zip(left, right)
         return
     left, right = _grouped_like(right, left), _grouped_like(left, right)
     shared = {term.label for term in left} & {term.label for term in right}
     ours, theirs = ([place for place, term in enumerate(side) if term.label in shared] for side in (left, right))
-    i_next = j_next = 0
-    for i, j in _common_subsequence([left[i].label for i in ours], [right[j].label for j in theirs]):
-        yield from ((term, None) for term in left[i_next : ours[i]])
-        yield from ((None, term) for term in right[j_next : theirs[j]])
-        yield left[ours[i]], right[theirs[j]]
-        i_next, j_next = ours[i] + 1, theirs[j] + 1
-    yield from ((term, None) for term in left[i_next:])
-    yield from ((None, term) for term in right[j_next:])
+    common = _common_subsequence([left[i].label for i in ours], [right[j].label for j in theirs])
+    in_order, spare = {theirs[j]: ours[i] for i, j in common}, {}
+    for i in sorted(set(ours).difference(in_order.values()), reverse=True):
+        if "." in left[i].label:
+            spare.setdefault(left[i].label, []).append(i)
+    moved = {j: spare[right[j].label].pop() for j in theirs if j not in in_order and spare.get(right[j].label)}
+    taken, i_next, j_next = set(moved.values()), 0, 0
+    for j, i in [*in_order.items(), (len(right), len(left))]:
+        yield from ((left[at], None) for at in range(i_next, i) if at not in taken)
+        yield from ((left[moved[at]] if at in moved else None, right[at]) for at in range(j_next, j))
+        yield from zip(left[i : i + 1], right[j : j + 1])
+        i_next, j_next = i + 1, j + 1
 
 
 def _common_subsequence(ours: list[str], theirs: list[str], i: int = 0, j: int = 0) -> Iterator[tuple[int, int]]:
@@ -186,9 +236,13 @@ def _common_lengths(ours: list[str], theirs: list[str]) -> list[int]:
 
 def _grouped_like(model: Sequence[Term], terms: Sequence[Term]) -> list[Term]:
     """Bracket and fold the turns of whatever ``model`` repeats, so that the two can be aligned."""
-    terms = list(terms)
+    terms, stretches = list(terms), {}
     for label, period in {term.label: len(term.terms) for term in model if term.is_group}.items():
-        start = 0
+        if period not in stretches:
+            stretches[period] = {_group(terms[at : at + period]).label for at in range(len(terms) - period + 1)}
+        if label not in stretches[period]:
+            continue
+        start, stretches = 0, {}
         while start + period <= len(terms):
             if (turn := _group(terms[start : start + period])).label == label:
                 terms[start : start + period] = [turn]
@@ -196,5 +250,5 @@ def _grouped_like(model: Sequence[Term], terms: Sequence[Term]) -> list[Term]:
     repeats, folded = {term.label for term in model if term.repeated}, []
     for label, run in itertools.groupby(terms, key=lambda term: term.label):
         run = list(run)
-        folded += [_generalise_all(run)._replace(repeated=True)] if label in repeats and len(run) > 1 else run
+        folded += [_generalise_run(run)._replace(repeated=True)] if label in repeats and len(run) > 1 else run
     return folded

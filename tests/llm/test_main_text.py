@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from spark_filesets.llm.main_text import extract_main_text, infer_wrappers
 from spark_filesets.llm.markup import TEXT, read_page
-from spark_filesets.llm.wrappers import Term, expression_of, generalise, match
+from spark_filesets.llm.wrappers import Term, expression_of, generalise, generalise_all, indexed, match
 from spark_filesets.session import session_settings
 from tests.llm.corpus import with_clashing_columns, words
 from tests.support import as_dict, frame
@@ -122,6 +122,33 @@ def test_every_term_of_a_page_is_matched_among_thousands_of_siblings(n_labels):
     assert all(match(Term("div", tuple(terms)), page, lambda own, known: known).slot_values())
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "10000000"])
+def test_a_host_of_thousands_of_terms_keeps_the_evidence_of_every_layout(spark, broadcast_bytes):
+    made = [page_with_named_box(number, layout=f"l-{slug(number % 600)}") for number in range(2400)]
+    with session_settings(spark, {"spark.filesets.broadcastBytes": broadcast_bytes}):
+        assert extracted(one_host(spark, made)) == dict(enumerate(text for _, text in made))
+
+
+def test_shuffled_pages_are_not_read_by_the_wrapper_of_another_host(spark):
+    made = [page_with_named_box(number) for number in range(5)]
+    known = one_host(spark, made)
+    strangers = known.selectExpr("page_id", "concat('http://b', page_id, '.example/') AS url", "html")
+    with session_settings(spark, {"spark.filesets.broadcastBytes": "0"}):
+        found = extract_main_text(known.union(strangers), infer_wrappers(known), keep=())
+    expected = [text + slogan for _, text in made for slogan in ("", " Buy our mugs.")]
+    assert sorted(row.text for row in found.collect()) == expected
+
+
+def test_an_index_does_not_change_what_is_matched():
+    rng = random.Random(3)
+    tags = ["p", "h2", "li"] * 30 + [f"h3 class={slug(number)}" for number in range(60)]
+    pages = [expression("".join(f"<{tag}>x</{tag[:2]}>" for tag in rng.choices(tags, k=12))) for _ in range(200)]
+    wrapper = generalise_all(pages[:100])
+    assert len(wrapper.terms) > 50
+    for page in pages:
+        assert match(indexed(wrapper), page, lambda *both: both) == match(wrapper, page, lambda *both: both)
+
+
 def test_wrappers_do_not_depend_on_partitions(spark):
     rng = random.Random(1)
     pages = frame(spark, [(number, "http://a.example/", made_up_page(rng, "opaque")[0]) for number in range(80)], PAGES)
