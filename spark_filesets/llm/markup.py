@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import html
+import operator
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -11,8 +14,9 @@ TEXT, END = "#text", "#end"
 # The label of an element that its own markup declares to be page furniture, or the article, starts with a mark.
 FURNITURE, ARTICLE = "!", "*"
 
-# Elements below this depth still part the text into blocks, but no longer nest.
+# Below this depth, unmarked containers that are more than a few levels high part the text but no longer nest.
 _MAX_DEPTH = 48
+_INNERMOST_LEVELS = 16
 
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -66,6 +70,7 @@ def read_page(markup: str) -> Page:
     """Scripts, styles and comments vanish. Text is decoded, its white space collapsed, and inline tags ignored."""
     tokens, texts, link_chars = [], [], []
     open_tags: list[str] = []
+    n_open, is_deep = defaultdict(int), False
     run, n_linked, in_link = [], 0, False
     parts = _TOKEN.split(markup)
     for text, tag, attributes in zip(parts[::4], [*parts[2::4], "/p"], [*parts[3::4], ""]):
@@ -75,12 +80,12 @@ def read_page(markup: str) -> Page:
         if not tag:
             continue
         ends, tag = tag[0] == "/", tag.lstrip("/").lower()
-        label = None if ends else _label(tag, attributes, "pre" in open_tags)
+        label = None if ends else _label(tag, attributes, n_open["pre"] > 0)
         if tag == "a":
             in_link = not ends and "href" in attributes.lower()
         elif tag == "br":
             run.append(" ")
-        if not (label or tag in _BLOCKS or tag in open_tags):
+        if not (label or tag in _BLOCKS or n_open[tag]):
             continue
         if block := " ".join("".join(run).split()):
             tokens.append(TEXT)
@@ -88,16 +93,19 @@ def read_page(markup: str) -> Page:
             link_chars.append(min(n_linked, len(block)))
         run, n_linked, in_link = [], 0, in_link and not ends
         if ends:
-            n_ended = open_tags[::-1].index(tag) + 1 if tag in open_tags else 0
+            n_ended = operator.indexOf(reversed(open_tags), tag) + 1 if n_open[tag] else 0
         else:
             n_ended = _count_implied_ends(open_tags, tag)
-        if n_ended:
-            tokens += [END] * n_ended
-            del open_tags[-n_ended:]
-        if not ends and tag not in _VOID and not attributes.endswith("/") and len(open_tags) < _MAX_DEPTH:
+        for _ in range(n_ended):
+            tokens.append(END)
+            n_open[open_tags.pop()] -= 1
+        if not ends and tag not in _VOID and not attributes.endswith("/"):
             tokens.append(label or tag)
             open_tags.append(tag)
-    return Page((*tokens, *[END] * len(open_tags)), texts, link_chars)
+            n_open[tag] += 1
+            is_deep = is_deep or len(open_tags) > _MAX_DEPTH
+    tokens += [END] * len(open_tags)
+    return Page(tuple(_flattened(tokens) if is_deep else tokens), texts, link_chars)
 
 
 @lru_cache(maxsize=4096)
@@ -105,6 +113,43 @@ def tag_of(label: str) -> str:
     return re.split("[.>]", label.lstrip(FURNITURE + ARTICLE))[0]
 
 
+def _flattened(tokens: list[str]) -> Iterator[str]:
+    """The tokens of a deep page, nested so little that it can be walked by recursion.
+
+    Every text stays, and stays within furniture or an article if it was. The outermost and innermost levels are
+    untouched, and between them only marked elements nest. Where even these are too many, one is left out only if
+    it lies within furniture anyway, or is an article within an article.
+    """
+    heights, unclosed = {}, []
+    for place, token in enumerate(tokens):
+        if token == END:
+            height = heights[unclosed.pop()] + 1
+            if unclosed:
+                heights[unclosed[-1]] = max(heights[unclosed[-1]], height)
+        elif token != TEXT:
+            heights[place] = 0
+            unclosed.append(place)
+    were_kept, marks = [], []
+    for place, token in enumerate(tokens):
+        if token == TEXT:
+            yield token
+        elif token == END:
+            if were_kept.pop():
+                marks.pop()
+                yield token
+        else:
+            if len(marks) < _MAX_DEPTH or heights[place] < _INNERMOST_LEVELS:
+                is_kept = True
+            elif len(marks) < 2 * _MAX_DEPTH:
+                is_kept = token[0] in (FURNITURE, ARTICLE)
+            else:
+                is_kept = token[0] == FURNITURE and marks[-1] == ARTICLE
+            were_kept.append(is_kept)
+            if is_kept:
+                marks.append(token[0])
+                yield token
+
+
 def _count_implied_ends(open_tags: list[str], starting: str) -> int:
     ended, count = ("p", *_ENDED_BY.get(starting, ())) if starting in _BLOCKS else (), 0
     while count < len(open_tags) and open_tags[-1 - count] in ended:

@@ -163,6 +163,23 @@ def test_copies_of_one_page_are_not_mistaken_for_a_template(spark):
     assert extract_main_text(pages.union(pages), infer_wrappers(pages.where("false"))).count() == 20
 
 
+def test_marks_and_end_tags_count_at_every_depth(spark):
+    # Made-up pages, nested absurdly deep and with many tags left open.
+    def page(n_outer, n_inner):
+        def boxed(html):
+            return "<div>" * n_inner + html + "</div>" * n_inner
+
+        furniture = f"<nav>{boxed('Menu')}</nav><div class=ad>Buy</div><span hidden>Unseen</span>"
+        inner = boxed(f"<p>One.</p>{furniture}<article><p>Two.</p></article>")
+        return f"{'<div>' * n_outer}<p>Beside</p><article><h1>Title</h1>{inner}<p>Three.</p></article><footer>End"
+
+    cases = [(n_outer, n_inner) for n_outer in (0, 47, 60, 3000) for n_inner in (0, 60, 3000)]
+    made = [(page(*case), "Title One. Two. Three.") for case in cases]
+    made.append(("<article>" * 3000 + "<p>Story.</p>" + "<nav>Menu<article>Teaser" * 3000, "Story."))
+    rows = [(number, f"http://h{number}.example/", html) for number, (html, _) in enumerate(made)]
+    assert extracted(frame(spark, rows, PAGES)) == dict(enumerate(text for _, text in made))
+
+
 def test_odd_pages(spark):
     # Some of this markup is deliberately broken.
     cases = {
