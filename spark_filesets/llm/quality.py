@@ -14,6 +14,7 @@ import itertools
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from spark_filesets.llm.descent import Adam
 from spark_filesets.llm.sampling import bounded_sample
 from spark_filesets.llm.vectors import matrix
 from spark_filesets.llm.words import Ragged, hash_words, shingle_sets, split_words
-from spark_filesets.workspace import scratch_table
+from spark_filesets.workspace import fits_broadcast, scratch_table, scratch_table_measuring
 
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:", "!?", "\"'()-", "#$%&*+/<=>@[\\]^_`{|}~")
 _CLASS_OF_BYTE = bytes(
@@ -93,29 +94,69 @@ class QualityModel:
 ACCEPT_ALL = QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.append(np.zeros(2 * N_FEATURES), np.inf), 1.0)
 
 
+class Loss(NamedTuple):
+    """The mean logistic loss of taking unlabelled rows for bad ones, and its slopes."""
+
+    value: float
+    slopes: np.ndarray
+
+
 def train_quality_model(
     corpus: DataFrame, trusted: DataFrame, *, max_rows: int = 30_000, prior: float | None = None
 ) -> QualityModel:
     """Learn from the :func:`text_features` of an unlabelled ``corpus`` and of ``trusted`` documents.
 
     The trusted ones should be a fair sample of good text, and may be part of the corpus. The weights are fitted
-    on at most ``max_rows`` rows of each, while the ``prior``, unless given, is estimated from all of the corpus.
-    If either is empty there is no ground to reject anything, and every text scores 1.
+    on at most ``max_rows`` of them and on every row of the corpus, from all of which the ``prior`` is estimated too,
+    unless it is given. If either is empty there is no ground to reject anything, and every text scores 1.
     """
-    positive, unlabelled = (
-        matrix(bounded_sample(rows, rows.count(), max_rows)["features"], N_FEATURES) for rows in (trusted, corpus)
-    )
-    if not len(positive) or not len(unlabelled):
+    positive = matrix(bounded_sample(trusted, trusted.count(), max_rows)["features"], N_FEATURES)
+    if not len(positive) or corpus.isEmpty():
         return ACCEPT_ALL
     model = QualityModel(np.median(positive, axis=0), positive.std(axis=0) + 1e-3, np.empty(0), 1.0)
-    designs = model.design(positive), model.design(unlabelled)
+    evidence = model.design(positive), corpus_loss(corpus, model)
     if prior is None:
-        ranker = dataclasses.replace(model, weights=_minimise(_telling_apart, *designs))
+        ranker = dataclasses.replace(model, weights=_minimise(_telling_apart, *evidence))
         prior = _best_bin_prior(ranker, positive, corpus)
-    weights = _minimise(lambda *logits: non_negative_risk_slopes(*logits, prior), *designs)
+    weights = _minimise(lambda logits, loss: non_negative_risk_slopes(logits, loss, prior), *evidence)
     return dataclasses.replace(model, weights=weights, prior=prior)
 
 
+def corpus_loss(corpus: DataFrame, model: QualityModel) -> Callable[[np.ndarray], Loss]:
+    """The loss over all rows of a non-empty ``corpus``, as a function of the weights of ``model``.
+
+    Most texts are usual in every feature, so equal design rows are counted once. If those that remain are within
+    ``spark.filesets.broadcastBytes`` they are fetched; otherwise every call sums them in a Spark job.
+    """
+    width = 2 * N_FEATURES + 1
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield [[row.tobytes() for row in model.design(matrix(batch["features"], N_FEATURES))]]
+
+    counted = map_batches(corpus.select("features"), describe, "design binary").groupBy("design").count()
+    counted, measured = scratch_table_measuring(counted, n_distinct="count(*)", n_rows="sum(count)")
+    n_rows = measured["n_rows"]
+
+    def unpack(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        design = np.frombuffer(b"".join(rows["design"].to_pylist())).reshape(-1, width)
+        return design, rows["count"].to_numpy() / n_rows
+
+    if fits_broadcast(corpus.sparkSession, measured["n_distinct"] * 8 * (width + 1)):
+        fetched = unpack(counted.toArrow().sort_by("design"))
+        return lambda weights: _loss_in_weights(*fetched, weights)
+
+    def summed(weights: np.ndarray) -> Loss:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            losses = (np.append(*_loss_in_weights(*unpack(batch), weights)) for batch in batches)
+            yield [[sum(losses, np.zeros(width + 1))]]
+
+        totals = np.sum([row.totals for row in map_batches(counted, add_up, "totals array<double>").collect()], axis=0)
+        return Loss(totals[0], totals[1:])
+
+    return summed
+
+
 def score_quality(features: DataFrame, model: QualityModel) -> DataFrame:
     """Return ``doc_id, score`` per row of :func:`text_features`: the chance that the text is good, empty or not."""
 
@@ -142,32 +183,43 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
 
 
 def non_negative_risk_slopes(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float
+    positive: np.ndarray, unlabelled: np.ndarray | Loss, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The slope, in each logit, of the non-negative risk under the logistic loss.
 
-    Where the estimated loss on bad text is negative, the step is spent on raising it to zero again.
+    Where the estimated loss on bad text is negative, the step is spent on raising it to zero again. In place of
+    the ``unlabelled`` logits their summed loss may be given; the second result is then in the terms of its slopes.
     """
-    loss_on_bad = np.logaddexp(0, unlabelled).mean() - prior * np.logaddexp(0, positive).mean()
-    as_bad = -prior * _sigmoid(positive) / len(positive), _sigmoid(unlabelled) / len(unlabelled)
+    loss = unlabelled if isinstance(unlabelled, Loss) else _loss_in_logits(unlabelled, 1 / len(unlabelled))
+    loss_on_bad = loss.value - prior * np.logaddexp(0, positive).mean()
+    as_bad = -prior * _sigmoid(positive) / len(positive), loss.slopes
     if loss_on_bad < 0:
         return -as_bad[0], -as_bad[1]
     return as_bad[0] - prior * _sigmoid(-positive) / len(positive), as_bad[1]
 
 
-def _telling_apart(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _loss_in_logits(logits: np.ndarray, shares: np.ndarray | float) -> Loss:
+    return Loss(np.sum(np.logaddexp(0, logits) * shares), _sigmoid(logits) * shares)
+
+
+def _loss_in_weights(design: np.ndarray, shares: np.ndarray, weights: np.ndarray) -> Loss:
+    value, slopes = _loss_in_logits(design @ weights, shares)
+    return Loss(value, slopes @ design)
+
+
+def _telling_apart(positive: np.ndarray, unlabelled: Loss) -> tuple[np.ndarray, np.ndarray]:
     """The slopes of the plain logistic loss of trusted against unlabelled rows, which needs no prior."""
-    return -_sigmoid(-positive) / len(positive), _sigmoid(unlabelled) / len(unlabelled)
+    return -_sigmoid(-positive) / len(positive), unlabelled.slopes
 
 
-def _minimise(slopes: Callable, positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def _minimise(slopes: Callable, positive: np.ndarray, unlabelled: Callable[[np.ndarray], Loss]) -> np.ndarray:
     """Straying from trusted text can only count against a text, so no weight but the constant is positive."""
     weights = np.zeros(positive.shape[1])
     optimiser = Adam([weights], rate=0.2, steps=_STEPS)
     decay = np.append(np.full(len(weights) - 1, _WEIGHT_DECAY / np.sqrt(len(positive))), 0)
     for _ in range(_STEPS):
-        on_positive, on_unlabelled = slopes(positive @ weights, unlabelled @ weights)
-        optimiser.step([on_positive @ positive + on_unlabelled @ unlabelled + decay * weights])
+        on_positive, on_unlabelled = slopes(positive @ weights, unlabelled(weights))
+        optimiser.step([on_positive @ positive + on_unlabelled + decay * weights])
         np.minimum(weights[:-1], 0, out=weights[:-1])
     return weights
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from spark_filesets.llm import quality, queries
+from spark_filesets.session import session_settings
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import as_dict
 
@@ -29,6 +30,28 @@ def test_the_prior_and_the_bad_texts_are_found_without_one_bad_label(spark, prio
     assert np.mean([(scores[doc_id] >= 0.7) == is_good[doc_id] for doc_id in range(500, 2000)]) >= 0.98
 
 
+def test_the_bound_on_trusted_rows_leaves_no_unlabelled_row_out(spark):
+    rng = random.Random(2)
+    features = quality.text_features(documents(spark, [made_up_text(rng, number < 950) for number in range(1000)]))
+    trusted = features.where("doc_id < 100")
+    bounded, whole = (quality.train_quality_model(features, trusted, max_rows=max_rows) for max_rows in (100, 1000))
+    assert bounded.weights == pytest.approx(whole.weights) and bounded.prior == pytest.approx(whole.prior)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("broadcast_bytes", ["0", "10000000"])
+def test_the_corpus_loss_is_the_mean_over_every_row(spark, broadcast_bytes):
+    rng = random.Random(3)
+    features = quality.text_features(documents(spark, [made_up_text(rng, number < 250) for number in range(300)]))
+    rows = np.array([row.features for row in features.orderBy("doc_id").collect()])
+    weights = np.linspace(-1, 1, 2 * quality.N_FEATURES + 1)
+    model = quality.QualityModel(np.median(rows[:250], axis=0), rows[:250].std(axis=0) + 1e-3, weights, 1.0)
+    with session_settings(spark, {"spark.filesets.broadcastBytes": broadcast_bytes}):
+        loss = quality.corpus_loss(features, model)(weights)
+    assert loss.value == pytest.approx(np.logaddexp(0, model.design(rows) @ weights).mean())
+    assert loss.slopes == pytest.approx(model.scores(rows) @ model.design(rows) / len(rows))
+
+
 def test_the_slopes_follow_the_unbiased_risk_until_its_bad_part_turns_negative():
     def bad_part(logits):
         return np.logaddexp(0, logits[3:]).mean() - 0.6 * np.logaddexp(0, logits[:3]).mean()
