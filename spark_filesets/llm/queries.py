@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_filesets.llm import credentials, language, main_text, mixing, quality
+from spark_filesets.llm import credentials, filter_audit, language, main_text, mixing, personal_data, quality
 from spark_filesets.llm.licence_templates import BASE_PHRASES
 from spark_filesets.llm.licences import scan_licences
 from spark_filesets.llm.near_duplicates import near_duplicate_groups
@@ -18,6 +18,15 @@ from spark_filesets.llm.vectors import usable_vectors
 MIN_QUALITY = 0.7
 SEQUENCE_TOKENS = 1024
 
+# When a document fails each standard filter: it is short, repetitive, shouting, holds a symbol, or is a copy.
+STANDARD_FILTERS = {
+    "A": "n_words < 100",
+    "B": "100 * n_distinct_words < 80 * n_words",
+    "C": "100 * n_capitals > 10 * n_chars",
+    "D": "n_symbols > 0",
+    "E": "is_copy",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -127,6 +136,37 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", _held_out(2, of=4), "score", F.expr(f"int(score >= {MIN_QUALITY}D) AS predicted"))
 
 
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the entities, and all spans with revealing words."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    entities = [kind.name for kind in personal_data.KINDS]
+
+    def of_kind(kind: str) -> str:
+        return f"filter(spans, s -> s.kind = '{kind}')"
+
+    def listed(kinds: list[str]) -> str:
+        by_kind = f"concat({', '.join(map(of_kind, kinds))})"
+        return f"array_join(transform({by_kind}, s -> concat(s.kind, ':', s.start, ':', s.end)), ',')"
+
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size({of_kind(kind)})) AS n_{kind}" for kind in entities),
+        f"sha2({listed(entities)}, 256) AS base_sha256",
+        f"{listed([*entities, personal_data.TERM])} AS spans",
+        f"bigint(size({of_kind(personal_data.TERM)})) AS n_terms",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the standard filters remove from each language in every order, and how much of it is good or toxic."""
+    measures = filter_audit.text_measures(read_table(spark, data_dir, "documents"), keep=["lang"])
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    failures = (f"{condition} AS {name}" for name, condition in STANDARD_FILTERS.items())
+    verdicts = measures.selectExpr("doc_id", "lang AS part", *failures).join(labels, "doc_id", "left")
+    audit = filter_audit.audit_filters(verdicts, list(STANDARD_FILTERS), marks=["good", "toxic"])
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
 def standard_quality_model(features: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Trust the documents that ``labels`` marks as good, outside the held-out quarter."""
     trusted = labels.where((F.col("quality") == 1) & ~_held_out(2, of=4)).select("doc_id")
