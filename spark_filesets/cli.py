@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_filesets import FilesetError, build_session, checksum, cp, get, load_table, ls, mv, put, rm, save_table, sync
-from spark_filesets.operators.content import MAX_OBJECT_BYTES
 from spark_filesets.operators.report import FAILED
 from spark_filesets.operators.selection import Selection, match
 from spark_filesets.plans.sync import MODES
+from spark_filesets.sources.stores.base import MAX_OBJECT_BYTES
 from spark_filesets.sources.tables import read_table
 from spark_filesets.streaming.job import read_arrivals
 from spark_filesets.streaming.manifests import LiveManifest, PrefixUsage

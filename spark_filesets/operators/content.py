@@ -15,8 +15,7 @@ from spark_filesets.sources.listing import ls
 from spark_filesets.sources.roots import folder_outside
 from spark_filesets.sources.snapshots import Location, load_table, save_table, table_exists
 from spark_filesets.sources.stores import Root, open_store
-
-MAX_OBJECT_BYTES = 64 << 20
+from spark_filesets.sources.stores.base import MAX_OBJECT_BYTES
 
 
 def get(manifest: DataFrame, root: Root, max_bytes: int = MAX_OBJECT_BYTES) -> DataFrame:
@@ -30,12 +29,7 @@ def get(manifest: DataFrame, root: Root, max_bytes: int = MAX_OBJECT_BYTES) -> D
     key_index, size_index = map(manifest.columns.index, ("key", "size"))
 
     def read(row: tuple) -> bytes:
-        content = bytearray()
-        for chunk in store.read(row[key_index]):
-            content += chunk
-            if len(content) > max_bytes:
-                raise OSError(errno.EFBIG, f"larger than {max_bytes} bytes", row[key_index])
-        return bytes(content)
+        return store.read_all(row[key_index], max_bytes)
 
     def expected_size(row: tuple) -> int:
         return max_bytes if row[size_index] is None else row[size_index]

@@ -10,13 +10,14 @@ import errno
 import hashlib
 import itertools
 import json
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_filesets.functions import keys
+from spark_filesets.functions import crc, keys
 from spark_filesets.functions.ordered import running
 from spark_filesets.functions.tasks import map_partitions, spread, task_count, total_cost, with_results
 from spark_filesets.operators.content import digest
@@ -76,6 +77,32 @@ def checksum_ranges(manifest: DataFrame, root: Root, range_bytes: int = RANGE_BY
     return with_results(parts, lambda *part: (digest(store.read(*part)),), inputs, "sha256 string", store.threads)
 
 
+def checksum_multipart(manifest: DataFrame, root: Root, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Add ``n_ranges`` and ``crc32``, gzip's checksum of each whole object, from ranges that any tasks read.
+
+    The value does not depend on ``range_bytes``. The job fails if an object has vanished, has not the listed size, or
+    gets another time between the reads of two of its ranges.
+    """
+    store = open_store(root)
+
+    def read(key: str, size: int, start: int, length: int) -> tuple[int, int]:
+        value = 0
+        for chunk in read_exactly(store, key, start, length):
+            value = zlib.crc32(chunk, value)
+        found = store.describe(key)
+        if found.size != size:
+            raise OSError(errno.ESTALE, "the size is not the one listed", key)
+        return crc.shifted(value, size - start - length), found.mtime_ms
+
+    # The ranges of a repeated row would cancel each other out.
+    parts = spread_ranges(manifest.dropDuplicates(["key"]), range_bytes)
+    inputs = ["key", "size", "start_byte", "n_bytes"]
+    rewritten = "raise_error(concat(key, ' was rewritten while it was read'))"
+    totals = with_results(parts, read, inputs, "term long, seen_ms long", store.threads).groupBy("key")
+    crc32 = F.expr(f"if(min(seen_ms) = max(seen_ms), bit_xor(term), {rewritten}) AS crc32")
+    return manifest.drop("n_ranges", "crc32").join(totals.agg(F.count("*").alias("n_ranges"), crc32), "key")
+
+
 @dataclass(frozen=True)
 class RangedCopy:
     """How one job copies the objects above ``range_bytes`` from ``src`` to ``dst``.
@@ -214,51 +241,75 @@ def concat_parts(
     planned = parts.groupBy(F.col("directory").alias("key"), "dst_key").agg(
         F.lit("copy").alias("op"), F.sum("size").alias("bytes"), F.count("*").alias("n_parts")
     )
+    pieces = (
+        running(parts, ["directory"], ["key"], end=("sum", "size"))
+        .selectExpr("*", "end - size AS position", f"greatest(end - 1, 0) DIV {range_bytes} AS last")
+        .selectExpr("*", f"explode(sequence(least(position DIV {range_bytes}, last), last)) AS number")
+        .selectExpr("*", "number + 1 AS part_no", f"greatest(number * {range_bytes} - position, 0) AS start_byte")
+        .selectExpr("*", f"least((number + 1) * {range_bytes}, end) - position - start_byte AS n_bytes")
+    )
+
+    def content(dst_key: str, spanned: Iterator[tuple]) -> Iterator[bytes]:
+        return (chunk for piece in spanned for chunk in read_exactly(src, *piece))
+
+    return save_report(assemble(planned, pieces, ["key", "start_byte", "n_bytes"], content, dst, range_bytes), folder)
+
+
+def assemble(
+    objects: DataFrame,
+    pieces: DataFrame,
+    inputs: Sequence[str],
+    content: Callable[[str, Iterator[tuple]], Iterable[bytes]],
+    dst: Store,
+    range_bytes: int,
+    mtime_ms: str = "NULL",
+) -> DataFrame:
+    """Write the ``objects``, report rows with ``key, dst_key, bytes``, from pieces and give each its outcome.
+
+    A piece lies at a ``position`` within range ``part_no`` of a ``dst_key``. ``content`` turns a key and the ``inputs``
+    of its pieces, in order, into bytes. It gets one range at a time where the storage has ranges, and else all of
+    them. ``mtime_ms`` is SQL for an object's time. Store the result: large objects appear when it is computed.
+    """
+    in_ranges = isinstance(dst, RangedStore)
 
     def start(key: str, dst_key: str, size: int) -> tuple[str | None, int, None]:
-        return dst.start_upload(dst_key) if size > range_bytes else None, size, None
+        return dst.start_upload(dst_key) if in_ranges and size > range_bytes else None, size, None
 
-    def write(pieces: Iterator[tuple]) -> Iterator[tuple]:
-        for (dst_key, upload, part_no), same_range in itertools.groupby(pieces, key=lambda piece: piece[:3]):
-            chunks = (chunk for piece in same_range for chunk in _read_exactly(src, *piece[3:]))
+    def write(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (dst_key, upload, part_no, dst_ms), together in itertools.groupby(rows, key=lambda row: row[:4]):
+            chunks = content(dst_key, (row[4:] for row in together))
             try:
                 if upload:
                     dst.write_range(dst_key, upload, part_no, (part_no - 1) * range_bytes, chunks)
                 else:
-                    dst.write(dst_key, chunks)
+                    dst.write(dst_key, chunks, dst_ms)
             except OSError as error:
                 yield dst_key, error_text(error)
 
     @reporting_errors
-    def finish(size: int, dst_key: str, upload: str | None, error: str | None) -> Outcome:
-        if upload and (error := error or _try_to_finish(dst, size, dst_key, upload)):
+    def finish(size: int, dst_key: str, upload: str | None, dst_ms: int | None, error: str | None) -> Outcome:
+        if upload and (error := error or _try_to_finish(dst, size, dst_key, upload, dst_ms)):
             dst.abort_upload(dst_key, upload)
         return Outcome(FAILED if error else DONE, size, error)
 
-    started, n_tasks = _start_uploads(planned, start, dst)
-    pieces = (
-        running(parts, ["directory"], ["key"], end=("sum", "size"))
-        .join(started.where(f"status = '{PLANNED}'").select("dst_key", "upload"), "dst_key")
-        .selectExpr("*", "end - size AS begin", f"greatest(end - 1, 0) DIV {range_bytes} AS last")
-        .selectExpr("*", f"explode(sequence(least(begin DIV {range_bytes}, last), last)) AS number")
-        .selectExpr("*", f"greatest(number * {range_bytes} - begin, 0) AS start_byte")
-        .selectExpr(
-            "dst_key",
-            "upload",
-            "number + 1 AS part_no",
-            "key",
-            "start_byte",
-            f"least((number + 1) * {range_bytes}, end) - begin - start_byte AS n_bytes",
-        )
-        .repartition(n_tasks, "dst_key", "part_no")
-        .sortWithinPartitions("dst_key", "part_no", "key")
+    started, n_tasks = _start_uploads(objects.withColumn("dst_ms", F.expr(f"bigint({mtime_ms})")), start, dst)
+    unit = ["dst_key", "part_no"] if in_ranges else ["dst_key"]
+    units = byte_ranges(started.where(f"status = '{PLANNED}'"), range_bytes if in_ranges else _ANY_SIZE, "bytes")
+    uploads = units.select(*unit, "upload", "dst_ms").repartition(n_tasks, *unit)
+    # Pieces meet their upload in the task that writes them, so those that carry content are shuffled only once.
+    dealt = (
+        pieces.repartition(n_tasks, *unit)
+        .join(uploads.hint("shuffle_hash"), unit)
+        .sortWithinPartitions(*unit, "position")
+        .selectExpr("dst_key", "upload", "if(upload IS NULL, NULL, part_no) AS upload_part", "dst_ms", *inputs)
     )
-    rows = _with_range_errors(started, map_partitions(pieces, write, "dst_key string, error string"))
-    inputs = ["bytes", "dst_key", "upload", "error"]
-    return save_report(with_results(rows, finish, inputs, OUTCOME, dst.threads, drop=["upload", "source_ms"]), folder)
+    rows = _with_range_errors(started, map_partitions(dealt, write, "dst_key string, error string"))
+    finishing = ["bytes", "dst_key", "upload", "dst_ms", "error"]
+    return with_results(rows, finish, finishing, OUTCOME, dst.threads, drop=["upload", "dst_ms", "source_ms"])
 
 
-def _read_exactly(store: Store, key: str, start: int, length: int) -> Iterator[bytes]:
+def read_exactly(store: Store, key: str, start: int, length: int) -> Iterator[bytes]:
+    """Stream a range of an object, and raise if the object ends before the range does."""
     for chunk in store.read(key, start, length):
         length -= len(chunk)
         yield chunk

@@ -14,6 +14,7 @@ from spark_filesets.errors import RemovalRefusedError
 from spark_filesets.functions.keys import MAX_SEGMENT_BYTES
 
 CHUNK_BYTES = 4 << 20
+MAX_OBJECT_BYTES = 64 << 20
 
 # Kinds of listing entries. All but OBJECT stand for listing work that is still to do.
 OBJECT, NAME, DIRECTORY, RANGE = "object", "name", "directory", "range"
@@ -101,6 +102,14 @@ class Store(ABC):
                 return None
             raise
 
+    def is_blocked(self, key: str) -> bool:
+        """Whether there is a directory at the key, or a file at one of its parents."""
+        try:
+            self.stat(key)
+        except (IsADirectoryError, NotADirectoryError):
+            return True
+        return False
+
     def describe(self, key: str) -> Stat:
         """Describe an object that must be there."""
         found = self.stat(key)
@@ -108,6 +117,15 @@ class Store(ABC):
             raise FileNotFoundError(errno.ENOENT, "no such object", key)
         return found
 
+    def read_all(self, key: str, max_bytes: int = MAX_OBJECT_BYTES) -> bytes:
+        """The bytes of an object that must not have more than ``max_bytes``."""
+        content = bytearray()
+        for chunk in self.read(key):
+            content += chunk
+            if len(content) > max_bytes:
+                raise OSError(errno.EFBIG, f"larger than {max_bytes} bytes", key)
+        return bytes(content)
+
     def copy_from(self, source: Store, key: str, dst_key: str, keep_time: bool = False) -> int:
         """Copy one object, as it is now, into this root and return its size. It must not change meanwhile."""
         keep_time = keep_time and self.keeps_times

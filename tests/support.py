@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -87,6 +88,21 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
 
 
+def assert_within_budget(copies: Iterable[tuple[int, int, int]], objects_per_s: float, bytes_per_s: float) -> None:
+    """No span of time has more of the ``start_ms, end_ms, bytes`` than it earns and a second's worth, nor is idle."""
+    starts, ends, sizes = np.array(sorted(copies, key=lambda copy: copy[1])).T
+    for begin in np.unique(starts):
+        later = starts >= begin
+        begun_after_s = (np.sort(starts[later]) - begin) / 1000
+        assert (np.arange(1, later.sum() + 1) <= np.maximum(objects_per_s * (begun_after_s + 1), 1)).all()
+        assert (np.cumsum(sizes[later]) <= bytes_per_s * ((ends[later] - begin) / 1000 + 1)).all()
+    assert (ends.max() - starts.min()) / 1000 <= 1 + 1.1 * (len(sizes) / objects_per_s + sizes.sum() / bytes_per_s)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def sql_file(query: Callable) -> Path:
     return Path(sys.modules[query.__module__].__file__).with_name("sql") / f"{query.__name__}.sql"
 
