@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Iterator, Mapping
@@ -11,6 +12,7 @@ from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 from spark_filesets import hadoop
 from spark_filesets.workspace import scratch_dir
@@ -19,6 +21,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -65,3 +68,11 @@ def ship_package(spark: SparkSession) -> None:
     hadoop.create_file(spark, path, buffer.getvalue())
     spark.sparkContext.addPyFile(path)
     _shipped.add(spark.sparkContext)
+
+
+def register_source(spark: SparkSession, source: type[DataSource], **attributes: object) -> str:
+    """Register a Python data source with attributes that options, being text, cannot carry; returns its format."""
+    ship_package(spark)
+    name = f"filesets{source.__name__}_{uuid.uuid4().hex[:12]}".lower()
+    spark.dataSource.register(type(name, (source,), attributes))
+    return name

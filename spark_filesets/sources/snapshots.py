@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,6 +24,8 @@ from spark_filesets.workspace import scratch_dir
 Location = str | os.PathLike
 
 _DESCRIPTION = "_snapshot.json"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_EXPAND_GLOBS = "__globPaths__"
 _VERSION_DIGITS = 10
 _ANY_VERSION = "v" + "[0-9]" * _VERSION_DIGITS
 
@@ -34,6 +38,7 @@ class Snapshot:
     file_format: str
     schema: dict[str, Any]
     notes: dict[str, Any]
+    buckets: int = 0
 
     @property
     def version(self) -> int:
@@ -41,9 +46,30 @@ class Snapshot:
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = StructType.fromJson(self.schema)
+        if self.buckets:
+            with self._in_catalog(spark) as name:
+                return spark.table(name).select("*")
         reader = spark.read.schema(schema).format(self.file_format)
         return reader.load(hadoop.literal(self.folder)).select(*schema.names)
 
+    @contextmanager
+    def _in_catalog(self, spark: SparkSession) -> Iterator[str]:
+        """Declare the folder as an external table for a block, since only a catalog can tell Spark of buckets.
+
+        A DataFrame keeps what it has resolved, so no metastore is needed. Dropping the name leaves the files.
+        """
+        location = hadoop.qualified(spark, self.folder)
+        name, quoted = f"filesets_{uuid.uuid4().hex}", location.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE {name} ({StructType.fromJson(self.schema).toNullable().toDDL()}) USING {self.file_format}"
+            f" OPTIONS ('{_MARK_SUCCESS}' 'true', '{_EXPAND_GLOBS}' 'false')"
+            f" CLUSTERED BY (key) SORTED BY (key) INTO {self.buckets} BUCKETS LOCATION '{quoted}'"
+        )
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
 
 def save_table(
     rows: DataFrame,
@@ -51,6 +77,7 @@ def save_table(
     *,
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
+    buckets: int = 0,
     file_format: str = "parquet",
     notes: dict[str, Any] | None = None,
     known_version: int = 0,
@@ -60,21 +87,32 @@ def save_table(
     ``cluster_by`` sorts the rows across files, so a filter on its first column skips all other row
     groups. Unlike ``partition_by`` it suits columns with very many values of very uneven weight.
     ``known_version`` is as for :func:`snapshots`.
+
+    ``buckets`` instead hashes ``key`` into that many files, each sorted by it. Tables with equally many buckets
+    are joined on their key without a shuffle, so listings that are saved thus can be compared again and again
+    at the cost of a scan. A bucket is read by one task; about a million rows suit it.
     """
+    if buckets and (partition_by or cluster_by):
+        raise ValueError("a table in buckets can be neither partitioned nor clustered")
     spark = rows.sparkSession
     if path is None:
         path, version = scratch_dir(spark, "table"), 1
     else:
         version = _newest_version(spark, path, known_version) + 1
     folder = version_folder(path, version)
-    description = {"file_format": file_format, "schema": rows.schema.jsonValue(), "notes": notes or {}}
+    description = dict(file_format=file_format, schema=rows.schema.jsonValue(), notes=notes or {}, buckets=buckets)
+    saved = Snapshot(folder, **description)
     # Creating the description claims the version, so that two writers cannot mix their files.
     hadoop.create_file(spark, f"{folder}/{_DESCRIPTION}", json.dumps(description).encode())
+    if buckets:
+        with saved._in_catalog(spark) as name:
+            rows.repartition(buckets, "key").write.insertInto(name)
+        return saved.read(spark)
     if cluster_by:
         rows = rows.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-    writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = rows.write.mode("append").option(_MARK_SUCCESS, "true")
     writer.save(folder, file_format, partitionBy=list(partition_by) or None)
-    return Snapshot(folder, **description).read(spark)
+    return saved.read(spark)
 
 
 def snapshots(spark: SparkSession, path: Location, known_version: int = 0) -> Iterator[Snapshot]:
