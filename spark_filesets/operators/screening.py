@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spark_filesets.errors import FilesetError
 from spark_filesets.functions import keys
+from spark_filesets.functions.tasks import task_count, with_results
 from spark_filesets.operators.report import DONE
 from spark_filesets.operators.transfer import cp, mv, put, rm
 from spark_filesets.operators.validation import conflicts, request_problems
@@ -126,6 +127,30 @@ def put_uploads(
     return _verdicts("upload_id", report, rejected=rejected, superseded=sound.join(newest, "upload_id", "left_anti"))
 
 
+def writable_uploads(uploads: DataFrame, root: Root, report_dir: Location | None = None) -> DataFrame:
+    """The newest upload of every key that can be written to ``root``, for a job that must write all its rows.
+
+    Uploads without content, with a key that no file can have, or at a directory or below a file of the root are
+    quarantined. Directories win: a key with an accepted one below it is left out. Nothing is written to the root.
+    """
+    spark, store = uploads.sparkSession, open_store(root)
+    folder = folder_outside(spark, report_dir, store)
+    sound_key = keys.is_valid() & keys.fits_filesystem()
+    fault = F.when(~sound_key, "invalid_key").when(F.isnull("content"), "null_content")
+    listed = checkpoint(uploads.select("upload_id", "key", fault.alias("problem")).distinct())
+    sound = listed.where("problem IS NULL")
+    newest = sound.groupBy("key").agg(F.max("upload_id").alias("upload_id")).repartition(task_count(spark))
+    inspected = checkpoint(
+        with_results(newest, lambda key: (store.is_blocked(key),), ["key"], "blocked boolean", store.threads)
+    )
+    blocked = sound.join(inspected.where("blocked"), "key", "left_semi").withColumn("problem", F.lit("blocked"))
+    save_table(listed.where("problem IS NOT NULL").unionByName(blocked), f"{folder}/quarantine")
+    accepted = inspected.where("NOT blocked")
+    directories = accepted.select(F.explode(keys.ancestors()).alias("directory")).distinct()
+    winners = accepted.join(directories, F.expr("directory = concat(key, '/')"), "left_anti")
+    return uploads.join(winners.select("upload_id"), "upload_id", "left_semi").dropDuplicates(["upload_id"])
+
+
 def put_rows(
     rows: DataFrame,
     root: Root,
