@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spark_filesets.functions.tasks import task_count
 from spark_filesets.functions.times import epoch_ms
-from spark_filesets.plans import delta, lifecycle, moves, sync, sync_review, two_way, workload
+from spark_filesets.plans import delta, distant, lifecycle, moves, sync, sync_review, two_way, workload
 from spark_filesets.sources.snapshots import save_table
 from spark_filesets.sources.tables import read_manifests, read_table
-from spark_filesets.workspace import checkpoint
+from spark_filesets.workspace import checkpoint, scratch_dir
+
+_OBJECTS_PER_BUCKET = 1_000_000
 
 
 def sync_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, delete: bool = True) -> DataFrame:
@@ -21,6 +26,29 @@ def sync_plan_totals(spark: SparkSession, data_dir: str, *, compare: str = "chec
     return sync.plan_totals(sync.sync_plan(*read_manifests(spark, data_dir), compare, delete=True))
 
 
+def sync_plan_bucketed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, compare: str = "checksum", buckets: int = 0
+) -> DataFrame:
+    """Save both listings in sorted buckets, and plan a mirror from them without a shuffle.
+
+    ``out_dir`` gets the tables ``src`` and ``dst``. By default there is a bucket per core, or per million objects.
+    """
+    out_dir, listings = out_dir or scratch_dir(spark, "listings"), read_manifests(spark, data_dir)
+    buckets = buckets or max(task_count(spark), listings[0].count() // _OBJECTS_PER_BUCKET)
+    saved = (save_table(rows, f"{out_dir}/{side}", buckets=buckets) for side, rows in zip(("src", "dst"), listings))
+    return sync.sync_plan(*saved, compare, delete=True)
+
+
+def sync_distant_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find how the replica's listing differs from messages whose size follows the number of differences.
+
+    This plays both sites. ``out_dir`` gets the folder ``messages`` and the table ``differences``.
+    """
+    out_dir, (src, dst) = out_dir or scratch_dir(spark, "exchange"), read_manifests(spark, data_dir)
+    at_the_replica = functools.partial(distant.answer, dst)
+    return distant.distant_diff(src, f"{out_dir}/messages", at_the_replica, f"{out_dir}/differences")
+
+
 def sync_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot renamed objects, which can be moved inside the replica instead of being copied again."""
     return sync.detect_renames(*read_manifests(spark, data_dir))
