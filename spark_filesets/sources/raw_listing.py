@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_filesets.functions import keys
+from spark_filesets.functions.strict_json import digits, parse_object, text
 from spark_filesets.functions.tasks import with_results
 from spark_filesets.sources.snapshots import Location, save_table
 from spark_filesets.workspace import checkpoint
@@ -16,39 +15,13 @@ _FIELDS = "is_object boolean, key string, size string, mtime_ms string, sha256 s
 _NOT_AN_OBJECT = (False, None, None, None, None)
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-# Integers are kept as the bytes that spell them, which tells them from strings and from fractions.
-_decode = json.JSONDecoder(parse_int=str.encode, parse_constant=_refuse_constant).decode
-
-
 def _manifest_fields(line: str | None) -> tuple:
-    """Pick the manifest's fields from a line, keeping only values of the right JSON type.
-
-    ``from_json`` is too forgiving for this: it ignores text after the object and turns a number or a
-    nested object into a string.
-    """
-    try:
-        record = _decode(line or "")
-    except (ValueError, RecursionError):
-        return _NOT_AN_OBJECT
-    if not isinstance(record, dict):
+    """Pick the manifest's fields from a line, keeping only values of the right JSON type."""
+    record = parse_object(line or "")
+    if record is None:
         return _NOT_AN_OBJECT
-    digest = None if record.get("sha256") is None else _text(record["sha256"]) or ""
-    return True, _text(record.get("key")), _integer(record.get("size")), _integer(record.get("mtime_ms")), digest
-
-
-def _text(value: object) -> bytes | None:
-    try:
-        return value.encode() if isinstance(value, str) else None
-    except UnicodeEncodeError:
-        return None
-
-
-def _integer(value: object) -> bytes | None:
-    return value if isinstance(value, bytes) and value.isdigit() else None
+    digest = None if record.get("sha256") is None else text(record["sha256"]) or ""
+    return True, text(record.get("key")), digits(record.get("size")), digits(record.get("mtime_ms")), digest
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:
