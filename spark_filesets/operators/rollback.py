@@ -2,7 +2,8 @@
 
 Before it changes anything it saves a journal of every change, with the digests before and after, and a backup of
 the bytes that it will replace or delete. Undoing needs nothing else, and touches only what is still as the mirror
-left it. Both delete files, and so need a staging root as their destination.
+left it. A mirror that runs again adds to its journal, so one undo covers all runs since the last undo. Both delete
+files, and so need a staging root as their destination.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from spark_filesets.operators.sync import apply_plan
 from spark_filesets.operators.transfer import rm
 from spark_filesets.sources.listing import is_temporary, list_roots
 from spark_filesets.sources.roots import folder_outside, open_existing, open_pair
-from spark_filesets.sources.snapshots import Location, latest_snapshot, load_table, save_table, table_exists
+from spark_filesets.sources.snapshots import Location, Snapshot, latest_snapshot, load_table, save_table, table_exists
 from spark_filesets.sources.stores import Root, Store
 from spark_filesets.workspace import checkpoint
 
 UNDONE, CONFLICT = "undone", "conflict"
 
+_ABSENT = ""
+_ACTION = "CASE WHEN sha256 IS NULL THEN 'create' WHEN new_sha256 IS NULL THEN 'delete' ELSE 'update' END AS action"
+
 
 def mirror_reversibly(spark: SparkSession, src: Root, dst: Root, job_dir: Location) -> DataFrame:
     """Make ``dst`` hold the bytes of ``src``, keeping in ``job_dir`` all that :func:`roll_back` needs.
@@ -37,27 +41,66 @@ def mirror_reversibly(spark: SparkSession, src: Root, dst: Root, job_dir: Locati
     theirs, ours = (listing.where(~is_temporary()) for listing in list_roots(spark, [src, dst]))
     if theirs.isEmpty():
         raise UnsafeChangeError(f"{src.uri} is empty, so this sync would delete the whole destination")
-    journal = save_table(_changes(theirs, ours, src, dst), f"{folder}/journal", notes={"dst": dst.uri})
-    backup.store_contents(journal.where("action <> 'create'"), dst, f"{folder}/replaced", f"{folder}/keeping")
-    plan = journal.selectExpr("key", "action", "action AS reason", "new_size AS src_size", "size AS dst_size")
+    earlier = _open_entries(spark, folder, dst)
+    changes = checkpoint(_changes(theirs, ours, src, dst))
+    save_table(changes if earlier is None else _merged(earlier, changes), f"{folder}/journal", notes={"dst": dst.uri})
+    backup.store_contents(changes.where("action <> 'create'"), dst, f"{folder}/replaced", f"{folder}/keeping")
+    plan = changes.selectExpr("key", "action", "action AS reason", "new_size AS src_size", "size AS dst_size")
     return apply_plan(plan, src, dst, report_dir=f"{folder}/mirror")
 
 
 def _changes(theirs: DataFrame, ours: DataFrame, src: Store, dst: Store) -> DataFrame:
-    """The original ``key, size, mtime_ms, sha256`` of each change, and its ``action, new_size, new_sha256``."""
-
-    def is_blocked(key: str) -> tuple[bool]:
-        try:
-            dst.stat(key)
-        except (IsADirectoryError, NotADirectoryError):
-            return (True,)
-        return (False,)
+    """The original ``key, size, mtime_ms, sha256`` of each change, and its ``action, new_size, new_sha256``.
 
+    ``made`` lists the digests that the key has if it is as the mirror left it.
+    """
     new = checksum(theirs, src).selectExpr("key", "size AS new_size", "sha256 AS new_sha256")
-    action = "CASE WHEN sha256 IS NULL THEN 'create' WHEN new_sha256 IS NULL THEN 'delete' ELSE 'update' END AS action"
-    changes = checksum(ours, dst).join(new, "key", "full").where("NOT sha256 <=> new_sha256").selectExpr("*", action)
-    screened = with_results(spread(changes, size="0"), is_blocked, ["key"], "blocked boolean", dst.threads)
-    return screened.where("NOT blocked").drop("blocked")
+    changes = spread(checksum(ours, dst).join(new, "key", "full").where("NOT sha256 <=> new_sha256"), size="0")
+    screened = with_results(changes, lambda key: (dst.is_blocked(key),), ["key"], "blocked boolean", dst.threads)
+    made = f"array(coalesce(new_sha256, '{_ABSENT}')) AS made"
+    return screened.where("NOT blocked").drop("blocked").selectExpr("*", made, _ACTION)
+
+
+def _merged(earlier: DataFrame, changes: DataFrame) -> DataFrame:
+    """One entry per key, from the state before the mirror's first change to that after its latest.
+
+    Where someone else has written a key in between, what they wrote is the state to return to.
+    """
+
+    def entries(journal: DataFrame, name: str) -> DataFrame:
+        states = "struct(size, mtime_ms, sha256) AS before, struct(new_size, new_sha256) AS after"
+        return journal.selectExpr("key", f"struct({states}, made) AS {name}")
+
+    found = f"coalesce(latest.before.sha256, '{_ABSENT}')"
+    return (
+        entries(earlier, "first")
+        .join(entries(changes, "latest"), "key", "full")
+        .selectExpr("*", f"latest IS NOT NULL AND array_contains(first.made, {found}) AS continues")
+        .selectExpr(
+            "key",
+            "if(continues, first.before, coalesce(latest.before, first.before)) AS before",
+            "coalesce(latest.after, first.after) AS after",
+            f"if(continues, array_append(latest.made, {found}), coalesce(latest.made, first.made)) AS made",
+        )
+        .select("key", "before.*", "after.*", "made")
+        .selectExpr("*", _ACTION)
+    )
+
+
+def _journal(spark: SparkSession, folder: str, dst: Store) -> Snapshot:
+    journal = latest_snapshot(spark, f"{folder}/journal")
+    if journal.notes["dst"] != dst.uri:
+        raise RootError(f"{folder} holds no journal of a mirror to {dst.uri}")
+    return journal
+
+
+def _open_entries(spark: SparkSession, folder: str, dst: Store) -> DataFrame | None:
+    """The entries of earlier runs that no undo has settled, or None before the first run."""
+    if not table_exists(spark, f"{folder}/journal"):
+        return None
+    journal = _journal(spark, folder, dst)
+    entries, settled = journal.read(spark), f"{folder}/settled-{journal.version}"
+    return entries.join(load_table(spark, settled), "key", "left_anti") if table_exists(spark, settled) else entries
 
 
 def roll_back(spark: SparkSession, dst: Root, job_dir: Location) -> DataFrame:
@@ -69,20 +112,18 @@ def roll_back(spark: SparkSession, dst: Root, job_dir: Location) -> DataFrame:
     dst = open_existing(dst)
     folder = folder_outside(spark, job_dir, dst)
     dst.require_removable()
-    journal = latest_snapshot(spark, f"{folder}/journal")
-    if journal.notes["dst"] != dst.uri:
-        raise RootError(f"{job_dir} holds no journal of a mirror to {dst.uri}")
+    journal = _journal(spark, folder, dst)
 
-    def inspect(key: str, sha256: str | None, new_sha256: str | None) -> tuple[bool, bool, str | None]:
+    def inspect(key: str, sha256: str | None, made: list[str]) -> tuple[bool, bool, str | None]:
         try:
             now = dst.stat(key) and digest(dst.read(key))
         except (IsADirectoryError, NotADirectoryError):
             return False, False, None
         except OSError as error:
             return False, False, error_text(error)
-        return now == new_sha256, now == sha256, None
+        return (now or _ABSENT) in made, now == sha256, None
 
-    inputs, results = ["key", "sha256", "new_sha256"], "as_left boolean, as_before boolean, error string"
+    inputs, results = ["key", "sha256", "made"], "as_left boolean, as_before boolean, error string"
     states = checkpoint(with_results(spread(journal.read(spark), "new_size"), inspect, inputs, results, dst.threads))
     owed = _owed(states, f"{folder}/owed-{journal.version}")
     steps = rm(states.where("as_left AND action = 'create'").select("key"), dst, report_dir=f"{folder}/removing")
@@ -104,7 +145,9 @@ def roll_back(spark: SparkSession, dst: Root, job_dir: Location) -> DataFrame:
             "action",
         )
     )
-    return save_report(report, folder)
+    report = save_report(report, folder)
+    save_table(report.where(f"status <> '{FAILED}'").select("key"), f"{folder}/settled-{journal.version}")
+    return report
 
 
 def _owed(states: DataFrame, path: str) -> DataFrame:

@@ -76,3 +76,26 @@ def test_a_mirror_is_undone_except_where_others_have_written_since(spark, stagin
     watched = recording(staging, "write", lambda key, *rest: key, tmp_path / "writes")
     assert statuses(roll_back(spark, watched, job_dir)) == expected
     assert (recorded(tmp_path / "writes"), read_tree(staging)) == ([], before | later)
+
+
+def test_a_mirror_that_stopped_and_ran_again_is_undone_in_full(spark, staging, tmp_path):
+    before = dict.fromkeys("abcde", b"old")
+    src, job_dir = write_tree(tmp_path / "src", dict.fromkeys("abcdf", b"new")), tmp_path / "job"
+    mirror_reversibly(spark, src, failing(write_tree(staging, before), "write", lambda key, *_: key in "cd"), job_dir)
+    assert set(statuses(mirror_reversibly(spark, src, staging, job_dir))) == set("cde")
+    assert mirror_reversibly(spark, src, staging, job_dir).isEmpty()
+    assert statuses(roll_back(spark, staging, job_dir)) == dict.fromkeys("abcdef", "undone")
+    assert read_tree(staging) == before
+
+
+def test_one_undo_covers_all_mirrors_since_the_last_and_keeps_what_others_wrote_between(spark, staging, tmp_path):
+    before, job_dir = {"twice": b"0", "back": b"0", "theirs": b"0"}, tmp_path / "job"
+    first = write_tree(tmp_path / "first", dict.fromkeys([*before, "fleeting"], b"1"))
+    mirror_reversibly(spark, first, write_tree(staging, before), job_dir)
+    write_tree(staging, {"theirs": b"by hand"})
+    mirror_reversibly(spark, write_tree(tmp_path / "second", {**before, "twice": b"2"}), staging, job_dir)
+    assert statuses(roll_back(spark, staging, job_dir)) == dict.fromkeys([*before, "fleeting"], "undone")
+    restored = read_tree(staging)
+    assert restored == {**before, "theirs": b"by hand"}
+    mirror_reversibly(spark, write_tree(tmp_path / "third", {**restored, "late": b"3"}), staging, job_dir)
+    assert (statuses(roll_back(spark, staging, job_dir)), read_tree(staging)) == ({"late": "undone"}, restored)
