@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from spark_filesets.functions import keys
 from spark_filesets.functions.tasks import spread, with_results
-from spark_filesets.operators.report import FAILED, error_text, save_report
+from spark_filesets.operators.report import FAILED, OUTCOME, SKIPPED, error_text, save_report
+from spark_filesets.operators.transfer import with_kept
 from spark_filesets.sources.roots import folder_outside, open_pair
 from spark_filesets.sources.snapshots import Location, save_table
 from spark_filesets.sources.stores import Root
@@ -28,32 +29,38 @@ class DamagedGzipError(OSError):
     """The bytes start like gzip, but are not a series of complete members with nothing after."""
 
 
-def decompress(manifest: DataFrame, src: Root, dst: Root, report_dir: Location | None = None) -> DataFrame:
+def decompress(
+    manifest: DataFrame, src: Root, dst: Root, report_dir: Location | None = None, *, overwrite: bool = False
+) -> DataFrame:
     """Write every listed object to ``dst``, with one layer of gzip taken off; returns the report.
 
     The bytes decide and not the name: an object is ``expanded``, ``copied`` if it is not gzip, or ``damaged``,
     and ``failed`` on a storage error. An expanded object loses a final ``.gz``, unless the manifest has a file or
     directory of the shorter name or none would be left. Damaged objects leave nothing behind, and are also saved
-    with their errors as the table ``quarantine`` in ``report_dir``. One task streams each object.
+    with their errors as the table ``quarantine`` in ``report_dir``. One task streams each object. One whose
+    destination exists is ``skipped`` unless ``overwrite`` is set.
     """
     src, dst = open_pair(src, dst)
     folder = folder_outside(manifest.sparkSession, report_dir, src, dst)
 
-    def expand(key: str, short_key: str, size: int) -> tuple[str | None, str, int, str | None]:
+    def expand(key: str, short_key: str, size: int, is_kept: bool, is_short_kept: bool) -> tuple:
         try:
             chunks, head = src.read(key), b""
             while len(head) < len(_GZIP_MAGIC) and (chunk := next(chunks, b"")):
                 head += chunk
             chunks = itertools.chain([head], chunks)
-            if head.startswith(_GZIP_MAGIC):
-                return short_key, EXPANDED, dst.write(short_key, gunzip(chunks)), None
-            return key, COPIED, dst.write(key, chunks), None
+            if not head.startswith(_GZIP_MAGIC):
+                return (key, SKIPPED, size, None) if is_kept else (key, COPIED, dst.write(key, chunks), None)
+            if is_short_kept:
+                return short_key, SKIPPED, size, None
+            return short_key, EXPANDED, dst.write(short_key, gunzip(chunks)), None
         except OSError as error:
             return None, DAMAGED if isinstance(error, DamagedGzipError) else FAILED, size, error_text(error)
 
-    inputs, results = ["key", "short_key", "size"], "dst_key string, status string, bytes bigint, error string"
-    threads = max(src.threads, dst.threads)
-    outcomes = with_results(spread(_with_short_keys(manifest)), expand, inputs, results, threads, drop=inputs[1:])
+    objects = with_kept(_with_short_keys(manifest), dst, overwrite, is_kept="key", is_short_kept="short_key")
+    inputs = ["key", "short_key", "size", "is_kept", "is_short_kept"]
+    results, threads = f"dst_key string, {OUTCOME}", max(src.threads, dst.threads)
+    outcomes = with_results(spread(objects), expand, inputs, results, threads, drop=inputs[1:])
     report = save_report(outcomes.withColumn("op", F.lit("copy")), folder)
     save_table(report.where(f"status = '{DAMAGED}'").select("key", "error"), f"{folder}/quarantine")
     return report

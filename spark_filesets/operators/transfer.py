@@ -245,6 +245,19 @@ def sweep(spark: SparkSession, root: Root) -> DataFrame:
     return checkpoint(with_results(leftovers, remove, ["key"], "removed boolean", store.threads))
 
 
+def with_kept(rows: DataFrame, dst: Store, overwrite: bool, **keys: str) -> DataFrame:
+    """Add for each named column of keys whether ``dst`` has an object there that must stay. Store the result."""
+    if overwrite:
+        return rows.withColumns(dict.fromkeys(keys, F.lit(False)))
+
+    def inspect(*dst_keys: str) -> tuple[bool, ...]:
+        found = {key: dst.find(key) is not None for key in set(dst_keys)}
+        return tuple(map(found.get, dst_keys))
+
+    dealt, results = rows.repartition(task_count(rows.sparkSession)), ", ".join(f"{name} boolean" for name in keys)
+    return with_results(dealt, inspect, list(keys.values()), results, dst.threads)
+
+
 def _changes(manifest: DataFrame, dst_key: Column | str, carry: Sequence[str]) -> DataFrame:
     destination = F.col(dst_key) if isinstance(dst_key, str) else dst_key
     size = "bigint(size)" if "size" in manifest.columns else "bigint(NULL)"

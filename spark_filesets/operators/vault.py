@@ -22,10 +22,12 @@ from collections.abc import Callable, Iterable, Iterator
 from pyspark.sql import DataFrame
 
 from spark_filesets.functions.tasks import map_partitions, spread
-from spark_filesets.operators.report import DONE, FAILED, error_text, save_report
+from spark_filesets.operators.report import DONE, FAILED, SKIPPED, error_text, save_report
+from spark_filesets.operators.transfer import with_kept
 from spark_filesets.sources.roots import folder_outside, open_pair
 from spark_filesets.sources.snapshots import Location
 from spark_filesets.sources.stores import Root, Store
+from spark_filesets.workspace import checkpoint
 
 SECRET_BYTES = 32
 SEGMENT_BYTES = 1 << 20
@@ -41,24 +43,40 @@ _Opener = Callable[[Store, str], tuple[bytes, bytes, Iterator[bytes]]]
 
 
 def encrypt(
-    manifest: DataFrame, src: Root, vault: Root, secret: bytes, report_dir: Location | None = None
+    manifest: DataFrame,
+    src: Root,
+    vault: Root,
+    secret: bytes,
+    report_dir: Location | None = None,
+    *,
+    overwrite: bool = False,
 ) -> DataFrame:
-    """Write every listed object to the same key in ``vault`` under a 256-bit ``secret``; returns the report."""
+    """Write every listed object to the same key in ``vault`` under a 256-bit ``secret``; returns the report.
+
+    Existing vault files are skipped unless ``overwrite`` is set.
+    """
 
     def open_plain(root: Store, key: str) -> tuple[bytes, bytes, Iterator[bytes]]:
         header = _MAGIC + secrets.token_bytes(_SALT_BYTES)
         return header, header, _cut(root.read(key), itertools.repeat(SEGMENT_BYTES))
 
     cipher = "aes_encrypt(content, file_key, 'GCM', 'DEFAULT', X'', position)"
-    return _through_cipher(manifest, src, vault, secret, report_dir, open_plain, cipher)
+    return _through_cipher(manifest, src, vault, secret, report_dir, overwrite, open_plain, cipher)
 
 
 def decrypt(
-    manifest: DataFrame, vault: Root, dst: Root, secret: bytes, report_dir: Location | None = None
+    manifest: DataFrame,
+    vault: Root,
+    dst: Root,
+    secret: bytes,
+    report_dir: Location | None = None,
+    *,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Restore the listed vault files to ``dst``; returns the report.
 
     A file that was altered, cut or moved, or sealed under another secret, fails and leaves nothing behind.
+    Existing objects are skipped unless ``overwrite`` is set.
     """
 
     def open_sealed(root: Store, key: str) -> tuple[bytes, bytes, Iterator[bytes]]:
@@ -69,11 +87,18 @@ def decrypt(
     cipher = (
         f"if(length(content) >= {_SEAL_BYTES}, try_aes_decrypt(content, file_key, 'GCM', 'DEFAULT', position), NULL)"
     )
-    return _through_cipher(manifest, vault, dst, secret, report_dir, open_sealed, cipher)
+    return _through_cipher(manifest, vault, dst, secret, report_dir, overwrite, open_sealed, cipher)
 
 
 def _through_cipher(
-    manifest: DataFrame, src: Root, dst: Root, secret: bytes, report_dir: Location | None, opener: _Opener, cipher: str
+    manifest: DataFrame,
+    src: Root,
+    dst: Root,
+    secret: bytes,
+    report_dir: Location | None,
+    overwrite: bool,
+    opener: _Opener,
+    cipher: str,
 ) -> DataFrame:
     if len(secret) != SECRET_BYTES:
         raise ValueError(f"the secret must have {SECRET_BYTES} bytes")
@@ -105,9 +130,11 @@ def _through_cipher(
             except OSError as error:
                 yield key, FAILED, size, error_text(error)
 
-    segments = map_partitions(spread(manifest.select("key", "size").dropDuplicates(["key"])), read, _SEGMENT)
+    objects = checkpoint(with_kept(manifest.select("key", "size").dropDuplicates(["key"]), dst, overwrite, kept="key"))
+    segments = map_partitions(spread(objects.where("NOT kept").drop("kept")), read, _SEGMENT)
     converted = segments.selectExpr("key", "size", "error", f"concat(header, {cipher}) AS content")
     outcomes = map_partitions(converted, write, "key string, status string, bytes bigint, error string")
+    outcomes = outcomes.union(objects.where("kept").selectExpr("key", f"'{SKIPPED}'", "size", "NULL"))
     return save_report(outcomes.selectExpr("*", "key AS dst_key", "'copy' AS op"), folder)
 
 

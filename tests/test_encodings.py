@@ -75,3 +75,17 @@ def test_files_that_were_tampered_with_fail_and_the_rest_continue(spark, tmp_pat
     report = decrypt(ls(spark, vault), vault, tmp_path / "dst", SECRET)
     assert statuses(report) == dict.fromkeys(sealed, "failed") | {"intact": "done"}
     assert read_tree(tmp_path / "dst") == {"intact": content}
+
+
+def test_existing_files_are_replaced_only_on_request(spark, tmp_path):
+    src = write_tree(tmp_path / "src", {"a.gz": gzip.compress(b"new"), "b": b"new", "c": b"new"})
+    expanded = write_tree(tmp_path / "expanded", {"a": b"old", "b": b"old"})
+    listing, vault = ls(spark, src), write_tree(tmp_path / "vault", {"a.gz": b"old"})
+    assert statuses(decompress(listing, src, expanded)) == {"a.gz": "skipped", "b": "skipped", "c": "copied"}
+    assert statuses(encrypt(listing, src, vault, SECRET)) == {"a.gz": "skipped", "b": "done", "c": "done"}
+    sealed = listing.where("key = 'b'")
+    assert statuses(decrypt(sealed, vault, expanded, SECRET)) == {"b": "skipped"}
+    assert (read_tree(expanded), read_tree(vault)["a.gz"]) == ({"a": b"old", "b": b"old", "c": b"new"}, b"old")
+    decrypt(sealed, vault, expanded, SECRET, overwrite=True)
+    decompress(listing.where("key = 'a.gz'"), src, expanded, overwrite=True)
+    assert read_tree(expanded) == dict.fromkeys("abc", b"new")
