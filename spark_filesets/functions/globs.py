@@ -15,13 +15,21 @@ _WILDCARD = re.compile(r"(\*\*/\*(?!\*)|\*\*/|\*\*|\*|\?)")
 
 def glob_sql(glob: str, key: str = "key") -> str:
     """A predicate for one glob. Plain text tests settle most keys, and the commonest globs entirely."""
-    pieces = _WILDCARD.split(glob)
-    texts, wildcards = pieces[::2], [_WILDCARDS[piece] for piece in pieces[1::2]]
-    if wildcards == [".*"] and not texts[0]:
+    texts = literal_texts(glob)
+    if _wildcards(glob) == [".*"] and not texts[0]:
         return f"endswith({key}, {text_sql(texts[1])})"
-    regex = "".join(_escaped(text) + wildcard for text, wildcard in zip(texts, [*wildcards, r"\z"]))
-    anchored = text_sql(r"(?s)\A" + regex)
-    return f"(contains({key}, {text_sql(max(texts, key=len))}) AND {key} RLIKE {anchored})"
+    return f"(contains({key}, {text_sql(max(texts, key=len))}) AND {key} RLIKE {text_sql(glob_regex(glob))})"
+
+
+def glob_regex(glob: str) -> str:
+    """The anchored Java pattern of a glob."""
+    pieces = zip(literal_texts(glob), [*_wildcards(glob), r"\z"])
+    return r"(?s)\A" + "".join(_escaped(text) + wildcard for text, wildcard in pieces)
+
+
+def literal_texts(glob: str) -> list[str]:
+    """The plain texts before, between and after the wildcards, empty ones included."""
+    return _WILDCARD.split(glob)[::2]
 
 
 def text_sql(text: str) -> str:
@@ -29,5 +37,9 @@ def text_sql(text: str) -> str:
     return f"string(X'{text.encode().hex()}')"
 
 
+def _wildcards(glob: str) -> list[str]:
+    return [_WILDCARDS[piece] for piece in _WILDCARD.findall(glob)]
+
+
 def _escaped(text: str) -> str:
     return re.sub("[^A-Za-z0-9/]", lambda character: rf"\x{{{ord(character[0]):x}}}", text)

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import functools
-import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spark_filesets.functions.globs import glob_sql, text_sql
+from spark_filesets.operators import rule_trie
 
-# Saved rules become literal predicates, this many to a scan, which bounds the size of the plan.
-RULES_PER_SCAN = 256
+# Up to this many saved rules become literal predicates, which bounds the size of the plan. More go into a trie.
+MAX_LITERAL_RULES = 256
 
 
 @dataclass(frozen=True)
@@ -59,34 +58,35 @@ def match(manifest: DataFrame, **conditions) -> DataFrame:
 
 
 def match_rules(manifest: DataFrame, rules: DataFrame) -> DataFrame:
-    """One ``rule_id, key, size`` for every saved rule and object that it selects."""
-    scans = [manifest.selectExpr(f"explode({hits}) AS rule", "key", "size") for hits in _selecting_rules(rules)]
-    return functools.reduce(DataFrame.union, scans).select("rule.rule_id", "key", "size")
+    """One ``rule_id, key, size`` for every saved rule and object that it selects, from one scan of the manifest."""
+    if hits := _selecting_rules(rules):
+        return manifest.selectExpr(f"explode({hits}) AS rule", "key", "size").select("rule.rule_id", "key", "size")
+    return rule_trie.selections(manifest, rules).select("rule_id", "key", "size")
 
 
 def first_rule(manifest: DataFrame, rules: DataFrame) -> DataFrame:
     """Every object's ``key, size``, with ``rule_id, verb, dst_prefix`` of the first rule to select it."""
-    scans = [manifest.selectExpr("key", "size", f"array_min({hits}) AS rule") for hits in _selecting_rules(rules)]
-    chosen = functools.reduce(DataFrame.union, scans)
-    if len(scans) > 1:
-        chosen = chosen.groupBy("key", "size").agg(F.min("rule").alias("rule"))
+    if hits := _selecting_rules(rules):
+        chosen = manifest.selectExpr("key", "size", f"array_min({hits}) AS rule")
+    else:
+        first = F.expr("min(struct(rule_id, verb, dst_prefix)) AS rule")
+        chosen = manifest.join(rule_trie.selections(manifest, rules).groupBy("key").agg(first), "key", "left")
     return chosen.select("key", "size", "rule.*")
 
 
-def _selecting_rules(rules: DataFrame) -> Iterator[str]:
-    """Per scan, SQL for the array of the rules that select a row.
+def _selecting_rules(rules: DataFrame) -> str | None:
+    """SQL for the array of the rules that select a row, or None if there are too many rules for that.
 
-    Rules are configuration. As literals their patterns are compiled once per task and the manifest is
-    never shuffled, whereas a join would pair every object with every rule and compile per pair.
-    ``array_compact`` also keeps them out of one generated method, which would be too long for the JIT.
+    As literals their patterns are compiled once per task. ``array_compact`` keeps them out of one generated
+    method, which would be too long for the JIT.
     """
-    saved = rules.take(RULES_PER_SCAN + 1)
+    saved = rules.take(MAX_LITERAL_RULES + 1)
+    if len(saved) > MAX_LITERAL_RULES:
+        return None
     if not saved:
-        yield "CAST(array() AS array<struct<rule_id: bigint, verb: string, dst_prefix: string>>)"
-    remaining = iter(saved) if len(saved) <= RULES_PER_SCAN else rules.toLocalIterator()
-    while batch := list(itertools.islice(remaining, RULES_PER_SCAN)):
-        hits = ", ".join(f"if({_selection_of(rule).sql()}, {_struct_of(rule)}, NULL)" for rule in batch)
-        yield f"array_compact(array({hits}))"
+        return "CAST(array() AS array<struct<rule_id: bigint, verb: string, dst_prefix: string>>)"
+    hits = ", ".join(f"if({_selection_of(rule).sql()}, {_struct_of(rule)}, NULL)" for rule in saved)
+    return f"array_compact(array({hits}))"
 
 
 def _struct_of(rule: Row) -> str:

@@ -56,10 +56,10 @@ def test_arguments_that_would_silently_select_the_wrong_objects_are_refused(spar
 
 
 @pytest.mark.parametrize("evaluate", [selection.match_rules, selection.first_rule])
-def test_rules_give_the_same_answer_when_they_need_several_scans(spark, awkward_dir, monkeypatch, evaluate):
+def test_rules_give_the_same_answer_as_literals_and_in_a_trie(spark, awkward_dir, monkeypatch, evaluate):
     manifest, rules = (read_table(spark, str(awkward_dir), name) for name in ("src_manifest", "selection_rules"))
     in_one_scan = evaluate(manifest, rules).collect()
-    monkeypatch.setattr(selection, "RULES_PER_SCAN", 3)
+    monkeypatch.setattr(selection, "MAX_LITERAL_RULES", 3)
     assert_same_rows(evaluate(manifest, rules).collect(), in_one_scan)
     assert evaluate(manifest, rules.limit(0)).where("rule_id IS NOT NULL").isEmpty()
 
