@@ -118,7 +118,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     inputs += [args.root] if job_class is UploadWriter else []
     job = job_class(spark, args.job_dir, interval=args.interval)
     job.start(*inputs).awaitTermination()
-    return _deliver(job.result(), None)
+    return _deliver(job.publish(), None)
 
 
 def _selected(spark: SparkSession, args: argparse.Namespace, temporaries: bool = False) -> DataFrame:

@@ -80,13 +80,11 @@ def save_table(
     buckets: int = 0,
     file_format: str = "parquet",
     notes: dict[str, Any] | None = None,
-    known_version: int = 0,
 ) -> DataFrame:
     """Make ``rows`` the table's content and return a read of them. No ``path`` means the workspace.
 
     ``cluster_by`` sorts the rows across files, so a filter on its first column skips all other row
     groups. Unlike ``partition_by`` it suits columns with very many values of very uneven weight.
-    ``known_version`` is as for :func:`snapshots`.
 
     ``buckets`` instead hashes ``key`` into that many files, each sorted by it. Tables with equally many buckets
     are joined on their key without a shuffle, so listings that are saved thus can be compared again and again
@@ -98,7 +96,7 @@ def save_table(
     if path is None:
         path, version = scratch_dir(spark, "table"), 1
     else:
-        version = _newest_version(spark, path, known_version) + 1
+        version = _newest_version(spark, path) + 1
     folder = version_folder(path, version)
     description = dict(file_format=file_format, schema=rows.schema.jsonValue(), notes=notes or {}, buckets=buckets)
     saved = Snapshot(folder, **description)
@@ -115,12 +113,9 @@ def save_table(
     return saved.read(spark)
 
 
-def snapshots(spark: SparkSession, path: Location, known_version: int = 0) -> Iterator[Snapshot]:
-    """Yield the committed versions of a table, newest first.
-
-    Given a recent ``known_version``, the search starts there and the table's folder is not listed.
-    """
-    for version in range(_newest_version(spark, path, known_version), 0, -1):
+def snapshots(spark: SparkSession, path: Location) -> Iterator[Snapshot]:
+    """Yield the committed versions of a table, newest first."""
+    for version in range(_newest_version(spark, path), 0, -1):
         folder = version_folder(path, version)
         if hadoop.exists(spark, f"{folder}/_SUCCESS"):
             yield Snapshot(folder, **json.loads(hadoop.read_file(spark, f"{folder}/{_DESCRIPTION}")))
@@ -145,11 +140,7 @@ def version_folder(path: Location, version: int) -> str:
     return f"{path}/v{version:0{_VERSION_DIGITS}d}"
 
 
-def _newest_version(spark: SparkSession, path: Location, known: int) -> int:
+def _newest_version(spark: SparkSession, path: Location) -> int:
     """The greatest version that has been claimed, committed or not, or 0."""
-    if not known:
-        newest = next(hadoop.glob_descending(spark, f"{hadoop.literal(path)}/{_ANY_VERSION}"), None)
-        return int(newest[-_VERSION_DIGITS:]) if newest else 0
-    while hadoop.exists(spark, version_folder(path, known + 1)):
-        known += 1
-    return known
+    newest = next(hadoop.glob_descending(spark, f"{hadoop.literal(path)}/{_ANY_VERSION}"), None)
+    return int(newest[-_VERSION_DIGITS:]) if newest else 0

@@ -1,4 +1,5 @@
 """Jobs that follow notifications, report rows and uploads as they arrive.
 
-Their results do not depend on batching, arrival order, repeated rows or restarts.
+Their results do not depend on batching, arrival order, repeated rows or restarts. What they know of each key lives in
+Spark's state store, and a batch only appends the rows that it changed.
 """

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spark_filesets.session import session_settings
-from spark_filesets.sources.snapshots import Location
+from spark_filesets.sources.snapshots import Location, save_table
 from spark_filesets.sources.tables import SCHEMAS
-from spark_filesets.streaming.upserts import UpsertTable
+from spark_filesets.streaming.changes import ChangeLog
 
 # State outgrows the heap when nothing is ever too late, so it lives in RocksDB unless the session says otherwise.
 _STATE_ON_DISK = {
@@ -26,7 +27,7 @@ def read_arrivals(spark: SparkSession, path: Location, table: str, files_per_bat
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(str(path))
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A job that keeps everything in ``job_dir``, and continues from there when it is started again.
 
     Without an ``interval``, such as ``"1 minute"``, it works through what has arrived and then stops.
@@ -43,8 +44,16 @@ class StreamJob:
         if partitions:
             self._settings["spark.sql.shuffle.partitions"] = str(partitions)
 
-    def _table(self, name: str, schema: str, key: Sequence[str], extent: Sequence[str] = ()) -> UpsertTable:
-        return UpsertTable(self._spark, f"{self._job_dir}/{name}", schema, key, extent)
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The answer as of the last finished batch, worked out from the changes that the batches have saved."""
+
+    def publish(self) -> DataFrame:
+        """Save the :meth:`result` as the table ``result`` in the job's folder, for readers that look at it often."""
+        return save_table(self.result(), f"{self._job_dir}/result")
+
+    def _log(self, name: str, schema: str, key: Sequence[str]) -> ChangeLog:
+        return ChangeLog(self._spark, f"{self._job_dir}/{name}", schema, key)
 
     def _start(self, rows: DataFrame, handle_batch: Callable[[DataFrame, int], object]) -> StreamingQuery:
         # A stream takes its own copy of the session's settings when it starts.

@@ -2,85 +2,76 @@
 
 from __future__ import annotations
 
-import pickle
-from collections import Counter
-from collections.abc import Iterator
 from functools import cached_property
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from spark_filesets.session import ship_package
+from spark_filesets.functions import keys
 from spark_filesets.sources.change_feed import content_changes, latest_states
 from spark_filesets.sources.snapshots import latest_snapshot, save_table, table_exists
+from spark_filesets.streaming.changes import ChangeLog
 from spark_filesets.streaming.job import StreamJob
-from spark_filesets.streaming.upserts import UpsertTable
-from spark_filesets.workspace import checkpoint
+from spark_filesets.workspace import lookup_table
 
 # A listed object is treated as a put with this id, so that it wins against events of the same instant.
 _LISTING_EVENT_ID = 2**63 - 1
-_KEYS_PER_BUCKET = 128
-_MIN_BUCKETS = 256
-_STATE_COLUMNS = ("key", "event_ms", "event_id", "n_objects", "n_bytes")
-_TOTALS = "prefix string, n_objects bigint, n_bytes bigint"
+_USAGE = "n_objects bigint, n_bytes bigint"
 
 
 class LiveManifest(StreamJob):
     """The latest state of every changed key. Deleted keys stay as rows, so no late put can revive them."""
 
     @cached_property
-    def _objects(self) -> UpsertTable:
+    def _objects(self) -> ChangeLog:
         schema = "key string, event_id bigint, event_ms bigint, live boolean, size bigint, sha256 string"
-        return self._table("objects", schema, ["key"])
+        return self._log("objects", schema, ["key"])
 
     def start(self, feed: DataFrame) -> StreamingQuery:
-        return self._start(latest_states(feed), self._objects.upsert)
+        return self._start(latest_states(feed), self._objects.append)
 
     def result(self) -> DataFrame:
-        return self._objects.read()
+        return self._objects.current()
 
 
 class PrefixUsage(StreamJob):
     """Objects and bytes per top-level prefix, starting from a saved listing.
 
-    The latest state of every key lives in Spark's state store, which the listing enters as the first batch. A
-    batch looks up just the keys that it touches and adds the differences to their prefixes' totals. Keys share
-    an entry in buckets of about a hundred, so that filling the store does not take a Python call per object.
+    Every key has one row in Spark's state store, which the listing enters as the first batch. A batch saves the rows
+    that it touches, and by how much they change the totals of their prefixes. For that it picks their earlier values
+    from those saved before, in a scan without a shuffle.
     """
 
     @cached_property
-    def _totals(self) -> UpsertTable:
-        return self._table("totals", _TOTALS, ["prefix"])
+    def _objects(self) -> ChangeLog:
+        return self._log("objects", f"key string, {_USAGE}", ["key"])
 
-    def start(self, feed: DataFrame, manifest: DataFrame, *, expected_keys: int = 0) -> StreamingQuery:
-        """Only the first start reads ``manifest``, and sizes the buckets for it or for ``expected_keys``."""
-        ship_package(self._spark)
+    @cached_property
+    def _steps(self) -> ChangeLog:
+        return self._log("steps", f"step bigint, prefix string, {_USAGE}", ["step", "prefix"])
+
+    def start(self, feed: DataFrame, manifest: DataFrame) -> StreamingQuery:
+        """Only the first start reads ``manifest``."""
         path = f"{self._job_dir}/listing"
         if not table_exists(self._spark, path):
-            n_buckets = max(max(manifest.count(), expected_keys) // _KEYS_PER_BUCKET, _MIN_BUCKETS)
-            listed = _states(manifest, "mtime_ms", f"{_LISTING_EVENT_ID}", "true")
-            save_table(listed, path, notes={"n_buckets": n_buckets})
-        listing = latest_snapshot(self._spark, path)
+            save_table(_states(manifest, "mtime_ms", f"{_LISTING_EVENT_ID}", "true"), path)
         arriving = _states(content_changes(feed), "event_ms", "event_id", "op = 'put'")
-        differences = (
-            arriving.mapInPandas(_latest_of_each_key, arriving.schema)
-            .union(self._spark.readStream.schema(arriving.schema).parquet(listing.folder))
-            .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(listing.notes["n_buckets"])))
-            .groupBy("bucket")
-            .applyInPandasWithState(_differences, _TOTALS, "known binary", "update", GroupStateTimeout.NoTimeout)
-        )
-        return self._start(differences, self._add)
+        listed = self._spark.readStream.schema(arriving.schema).parquet(latest_snapshot(self._spark, path).folder)
+        last = F.expr("max(struct(event_ms, event_id, n_objects, n_bytes)) AS last")
+        states = arriving.union(listed).groupBy("key").agg(last).select("key", "last.n_objects", "last.n_bytes")
+        return self._start(states, self._add)
 
     def result(self) -> DataFrame:
-        return self._totals.read().where("n_objects > 0")
+        return _summed(self._steps.current()).where("n_objects > 0")
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
-        differences = checkpoint(_summed(batch))
-        earlier = self._totals.read(batch_id, only=differences.select("prefix"))
-        self._totals.upsert(_summed(earlier.union(differences)), batch_id)
+        changed = lookup_table(batch, row_bytes="48 + octet_length(key)")
+        earlier = self._objects.history().where(f"batch < {batch_id}").join(changed.select("key"), "key", "left_semi")
+        differences = changed.union(self._objects.latest(earlier).selectExpr("key", "-n_objects", "-n_bytes"))
+        step = _summed(differences.withColumn("prefix", keys.top_prefix()))
+        self._steps.append(step.selectExpr("*", f"{batch_id}L AS step"), batch_id)
+        self._objects.append(changed, batch_id)
 
 
 def _states(rows: DataFrame, event_ms: str, event_id: str, live: str) -> DataFrame:
@@ -94,25 +85,5 @@ def _states(rows: DataFrame, event_ms: str, event_id: str, live: str) -> DataFra
     )
 
 
-def _latest_of_each_key(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Collapse the events of a busy key before they are shuffled."""
-    return (frame.sort_values(["event_ms", "event_id"]).drop_duplicates("key", keep="last") for frame in frames)
-
-
-def _differences(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = pickle.loads(state.get[0]) if state.exists else {}
-    n_objects, n_bytes = Counter(), Counter()
-    for frame in frames:
-        for key, *new in zip(*(frame[name].tolist() for name in _STATE_COLUMNS)):
-            if key not in known or new > known[key]:
-                prefix, (*_, old_objects, old_bytes) = key[: key.find("/") + 1], known.get(key, (0, 0))
-                n_objects[prefix] += new[2] - old_objects
-                n_bytes[prefix] += new[3] - old_bytes
-                known[key] = new
-    if n_objects:
-        state.update((pickle.dumps(known),))
-        yield pd.DataFrame({"prefix": list(n_objects), "n_objects": n_objects.values(), "n_bytes": n_bytes.values()})
-
-
 def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("prefix").agg(F.sum("n_objects").alias("n_objects"), F.sum("n_bytes").alias("n_bytes"))

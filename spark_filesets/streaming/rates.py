@@ -12,9 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from spark_filesets.functions import keys
 from spark_filesets.functions.times import HOUR_MS, floor_to
 from spark_filesets.sources.change_feed import content_changes
+from spark_filesets.streaming.changes import ChangeLog
 from spark_filesets.streaming.job import StreamJob
-from spark_filesets.streaming.upserts import UpsertTable
-from spark_filesets.workspace import checkpoint
 
 _SLIDE_MS = HOUR_MS // 4
 
@@ -23,9 +22,9 @@ class ChangeRates(StreamJob):
     """Writes, deletes and written bytes per hour and top-level prefix."""
 
     @cached_property
-    def _hours(self) -> UpsertTable:
+    def _hours(self) -> ChangeLog:
         schema = "hour_ms bigint, prefix string, n_puts bigint, n_deletes bigint, bytes_put bigint"
-        return self._table("hours", schema, ["hour_ms", "prefix"])
+        return self._log("hours", schema, ["hour_ms", "prefix"])
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         events = content_changes(feed).select("event_id", "event_ms", "op", "size", keys.top_prefix().alias("prefix"))
@@ -39,10 +38,10 @@ class ChangeRates(StreamJob):
             )
             .withColumn("hour_ms", F.unix_millis("window.start"))
         )
-        return self._start(hours, self._hours.upsert)
+        return self._start(hours, self._hours.append)
 
     def result(self) -> DataFrame:
-        return self._hours.read()
+        return self._hours.current()
 
 
 class FailureRates(StreamJob):
@@ -52,38 +51,33 @@ class FailureRates(StreamJob):
     """
 
     @cached_property
-    def _windows(self) -> UpsertTable:
-        schema = "root string, window_ms bigint, n_attempts bigint, n_failed bigint, alert boolean"
-        return self._table("windows", schema, ["window_ms", "root"])
+    def _slides(self) -> ChangeLog:
+        schema = "run_id bigint, slide_ms bigint, root string, n_attempts bigint, n_failed bigint"
+        return self._log("slides", schema, ["run_id", "slide_ms"])
 
     def start(self, log: DataFrame, read_runs: Callable[[], DataFrame]) -> StreamingQuery:
         """``read_runs`` is called for every batch. Attempts of a run that it lacks count under ``unknown``."""
-        attempts = log.where("status IN ('done', 'failed')").select("entry_id", "started_ms", "run_id", "status")
-        fresh = attempts.dropDuplicates(["entry_id"])
-        return self._start(fresh, lambda batch, batch_id: self._add(batch, batch_id, read_runs()))
-
-    def result(self) -> DataFrame:
-        return self._windows.read()
-
-    def _add(self, batch: DataFrame, batch_id: int, runs: DataFrame) -> None:
         # Counting per run first leaves even the busiest run one row per quarter of an hour for the join.
-        added = checkpoint(
-            batch.groupBy("run_id", floor_to("started_ms", _SLIDE_MS).alias("slide_ms"))
+        slides = (
+            log.where("status IN ('done', 'failed')")
+            .select("entry_id", "started_ms", "run_id", "status")
+            .dropDuplicates(["entry_id"])
+            .groupBy("run_id", floor_to("started_ms", _SLIDE_MS).alias("slide_ms"))
             .agg(F.count("*").alias("n_attempts"), F.expr("count_if(status = 'failed') AS n_failed"))
-            .join(runs.select("run_id", "src_root", "dst_root"), "run_id", "left")
-            .selectExpr(
-                "coalesce(dst_root, src_root, 'unknown') AS root",
-                f"explode(sequence(slide_ms - {HOUR_MS - _SLIDE_MS}, slide_ms, {_SLIDE_MS})) AS window_ms",
-                "n_attempts",
-                "n_failed",
-            )
         )
-        windows = (
-            self._windows.read(batch_id, only=added.select("window_ms", "root"))
-            .drop("alert")
-            .unionByName(added)
+
+        def save(batch: DataFrame, batch_id: int) -> None:
+            with_runs = batch.join(read_runs().select("run_id", "src_root", "dst_root"), "run_id", "left")
+            self._slides.append(with_runs.selectExpr("*", "coalesce(dst_root, src_root, 'unknown') AS root"), batch_id)
+
+        return self._start(slides, save)
+
+    def result(self) -> DataFrame:
+        starts = f"sequence(slide_ms - {HOUR_MS - _SLIDE_MS}, slide_ms, {_SLIDE_MS})"
+        return (
+            self._slides.current()
+            .selectExpr("*", f"explode({starts}) AS window_ms")
             .groupBy("root", "window_ms")
             .agg(F.sum("n_attempts").alias("n_attempts"), F.sum("n_failed").alias("n_failed"))
             .withColumn("alert", F.expr("n_attempts >= 10 AND n_failed * 5 > n_attempts"))
         )
-        self._windows.upsert(windows, batch_id)

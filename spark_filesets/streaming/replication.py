@@ -1,4 +1,8 @@
-"""Drive and watch a continuous sync."""
+"""Drive and watch a continuous sync.
+
+Both jobs keep one row of state per key and stretch of time. That row has a fixed size and is an aggregate, so the
+events of a busy key collapse before they are shuffled, and a late one changes a single row.
+"""
 
 from __future__ import annotations
 
@@ -12,123 +16,99 @@ from spark_filesets.functions.skew import salted_join
 from spark_filesets.functions.times import HOUR_MS, MINUTE_MS, floor_to
 from spark_filesets.history.objects import successful_copies
 from spark_filesets.sources.change_feed import content_changes
+from spark_filesets.streaming.changes import ChangeLog
 from spark_filesets.streaming.job import StreamJob
-from spark_filesets.streaming.upserts import UpsertTable
-from spark_filesets.workspace import checkpoint
+from spark_filesets.workspace import scratch_table
 
 
 class SettledChanges(StreamJob):
     """A work table with one copy or delete for each burst of changes to a key.
 
-    Session windows cannot be corrected once they are written, so bursts are merged in the table instead:
-    a late event may extend one, or join two. A batch reads only the bursts near its own events in time.
+    Session windows cannot be corrected once they are written. The job saves pieces of bursts instead, the events
+    within one stretch of the longest pause, and the result joins pieces that follow each other closely enough. A late
+    event may thus extend a burst, or join two.
     """
 
     @cached_property
-    def _bursts(self) -> UpsertTable:
-        schema = "key string, first_ms bigint, last_ms bigint, n_events bigint, op string, size bigint, last_id bigint"
-        return self._table("bursts", schema, ["key", "first_ms"], extent=["first_ms", "last_ms"])
+    def _pieces(self) -> ChangeLog:
+        times = "stretch bigint, first_ms bigint, last_ms bigint, open_until_ms bigint"
+        return self._log("pieces", f"key string, {times}, n_events bigint, op string, size bigint", ["key", "stretch"])
 
     def start(self, feed: DataFrame, *, gap_ms: int = 5 * MINUTE_MS) -> StreamingQuery:
         """A pause of more than ``gap_ms`` starts a new burst."""
         events = content_changes(feed).selectExpr(
             "event_id", "event_ms", "key", "if(op = 'put', 'copy', op) AS op", "if(op = 'put', size, NULL) AS size"
         )
-        fresh = events.dropDuplicates(["event_id"])
-        return self._start(fresh, lambda batch, batch_id: self._merge(batch, batch_id, gap_ms))
-
-    def result(self) -> DataFrame:
-        return self._bursts.read().drop("last_id")
-
-    def _merge(self, batch: DataFrame, batch_id: int, gap_ms: int) -> None:
-        # Events within one stretch of gap_ms belong together, so folding them first leaves even the
-        # busiest key a single row per stretch for the window below.
-        pieces = checkpoint(
-            batch.groupBy("key", floor_to("event_ms", gap_ms))
+        pieces = (
+            events.dropDuplicates(["event_id"])
+            .groupBy("key", floor_to("event_ms", gap_ms).alias("stretch"))
             .agg(
                 F.min("event_ms").alias("first_ms"),
                 F.count("*").alias("n_events"),
-                F.expr("max(struct(event_ms AS last_ms, event_id AS last_id, op, size)) AS last"),
+                F.expr("max(struct(event_ms AS last_ms, event_id, op, size)) AS last"),
             )
-            .selectExpr("key", "first_ms", "n_events", "last.*", "false AS saved")
+            .selectExpr("*", "last.*", f"last.last_ms + {gap_ms} AS open_until_ms")
         )
-        in_order = "PARTITION BY key ORDER BY first_ms, saved"
-        reached = f"max(last_ms) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        merged = (
-            self._bursts.read(batch_id, pieces.select("key"), _around(pieces, "first_ms", gap_ms))
-            .selectExpr("*", "true AS saved")
-            .unionByName(pieces)
-            .selectExpr("*", f"first_ms - {reached} > {gap_ms} AS after_pause")
+        return self._start(pieces, self._pieces.append)
+
+    def result(self) -> DataFrame:
+        in_order = "PARTITION BY key ORDER BY stretch"
+        return (
+            self._pieces.current()
+            .selectExpr("*", f"first_ms > lag(open_until_ms) OVER ({in_order}) AS after_pause")
             .selectExpr("*", f"count_if(after_pause) OVER ({in_order}) AS burst")
             .groupBy("key", "burst")
             .agg(
-                F.min("first_ms").alias("start_ms"),
+                F.min("first_ms").alias("first_ms"),
                 F.sum("n_events").alias("n_events"),
-                F.expr("max(struct(last_ms, last_id, op, size)) AS last"),
-                F.expr("collect_list(if(saved, first_ms, NULL)) AS absorbed"),
-                F.bool_and("saved").alias("untouched"),
+                F.expr("max(struct(last_ms, op, size)) AS last"),
             )
-            .where("NOT untouched")
-            .selectExpr("*", "last.*", "explode(array_union(absorbed, array(start_ms))) AS first_ms")
+            .select("key", "first_ms", "last.last_ms", "n_events", "last.op", "last.size")
         )
-        self._bursts.upsert(merged, batch_id, deleted="first_ms <> start_ms")
 
 
 class OverdueCopies(StreamJob):
     """The writes for which no successful copy of the key started within a deadline.
 
-    A write is in the table from its arrival until a copy that covers it arrives, however late that is, so
-    an alarm should look only at rows whose deadline has passed. Copies are kept as just the first and last
-    start per key and stretch of the deadline's length: a write is covered by the last copy of its own
-    stretch or the first of the next, or by none.
+    A write is in the result from its arrival until a copy that covers it arrives, however late that is, so
+    an alarm should look only at rows whose deadline has passed. Copies are kept as just two starts per key and
+    stretch of the deadline's length: a write is covered by the last copy of its own stretch or the first of the
+    next, or by none.
     """
 
     @cached_property
-    def _overdue(self) -> UpsertTable:
-        schema = "event_id bigint, key string, event_ms bigint, size bigint"
-        return self._table("overdue", schema, ["event_ms", "key", "event_id"])
+    def _writes(self) -> ChangeLog:
+        schema = "event_id bigint, key string, event_ms bigint, size bigint, stretch bigint, due_ms bigint"
+        return self._log("writes", schema, ["event_id"])
 
     @cached_property
-    def _copies(self) -> UpsertTable:
-        return self._table("copies", "key string, first_ms bigint, last_ms bigint", ["first_ms", "key", "last_ms"])
+    def _cover(self) -> ChangeLog:
+        return self._log("cover", "key string, stretch bigint, last_here bigint, first_next bigint", ["key", "stretch"])
 
     def start(self, feed: DataFrame, log: DataFrame, *, deadline_ms: int = HOUR_MS) -> StreamingQuery:
-        writes = feed.where("op = 'put'").select("event_id", "key", "event_ms", "size")
-        both = writes.unionByName(successful_copies(log).select("key", "started_ms"), allowMissingColumns=True)
-        return self._start(both, lambda batch, batch_id: self._match(batch, batch_id, deadline_ms))
-
-    def result(self) -> DataFrame:
-        return self._overdue.read()
-
-    def _match(self, batch: DataFrame, batch_id: int, deadline_ms: int) -> None:
-        new_copies = self._copies.upsert(
-            batch.where("started_ms IS NOT NULL")
-            .groupBy("key", floor_to("started_ms", deadline_ms))
-            .agg(F.min("started_ms").alias("first_ms"), F.max("started_ms").alias("last_ms")),
-            batch_id,
-        )
-        writes = checkpoint(
-            self._overdue.read(batch_id, new_copies.select("key"), _around(new_copies, "first_ms", deadline_ms))
-            .selectExpr("*", "true AS flagged")
-            .union(batch.where("started_ms IS NULL").selectExpr("event_id", "key", "event_ms", "size", "false"))
-            .groupBy("event_id", "key", "event_ms", "size", floor_to("event_ms", deadline_ms).alias("stretch"))
-            .agg(F.bool_or("flagged").alias("flagged"))
+        writes = (
+            feed.where("op = 'put'")
+            .selectExpr("event_id", "key", "event_ms", "size", f"event_ms + {deadline_ms} AS due_ms")
+            .withColumn("stretch", floor_to("event_ms", deadline_ms))
         )
+        both_stretches = f"stack(2, own, started_ms, NULL, own - {deadline_ms}, NULL, started_ms)"
         cover = (
-            self._copies.read(only=writes.select("key"), spans=_around(writes, "event_ms", deadline_ms))
-            .withColumn("own", floor_to("first_ms", deadline_ms))
-            .withColumn("before", F.expr(f"own - {deadline_ms}"))
-            .selectExpr("key", "stack(2, own, last_ms, NULL, before, NULL, first_ms) AS (stretch, here, next)")
+            successful_copies(log)
+            .withColumn("own", floor_to("started_ms", deadline_ms))
+            .selectExpr("key", f"{both_stretches} AS (stretch, here, next)")
             .groupBy("key", "stretch")
             .agg(F.max("here").alias("last_here"), F.min("next").alias("first_next"))
         )
-        matched = salted_join(writes, cover, ["key", "stretch"], "left", spread_by=["event_id"]).withColumn(
-            "covered", F.expr(f"(last_here >= event_ms OR first_next <= event_ms + {deadline_ms}) IS TRUE")
-        )
-        self._overdue.upsert(matched.where("covered = flagged"), batch_id, deleted="covered")
-
+        return self._start(writes.unionByName(cover, allowMissingColumns=True), self._save)
 
-def _around(rows: DataFrame, time_ms: str, stretch_ms: int) -> DataFrame:
-    """For each row, the span from the stretch of time before its own through the one after."""
-    own = floor_to(time_ms, stretch_ms)
-    return rows.select(own - stretch_ms, own + 2 * stretch_ms)
+    def result(self) -> DataFrame:
+        writes, cover = self._writes.current(), self._cover.current()
+        matched = salted_join(writes, cover, ["key", "stretch"], "left", spread_by=["event_id"])
+        uncovered = matched.where("(last_here >= event_ms OR first_next <= due_ms) IS NOT TRUE")
+        return uncovered.select("event_id", "key", "event_ms", "size")
+
+    def _save(self, batch: DataFrame, batch_id: int) -> None:
+        """The cover goes first, so that no reader sees a write without a copy that came with it."""
+        rows = scratch_table(batch)
+        self._cover.append(rows.where("event_id IS NULL"), batch_id)
+        self._writes.append(rows.where("event_id IS NOT NULL"), batch_id)

@@ -13,28 +13,28 @@ from spark_filesets.functions.tasks import task_count, total_cost, with_results
 from spark_filesets.session import ship_package
 from spark_filesets.sources.roots import folder_outside
 from spark_filesets.sources.stores import Root, Store, open_store
+from spark_filesets.streaming.changes import ChangeLog
 from spark_filesets.streaming.job import StreamJob
-from spark_filesets.streaming.upserts import UpsertTable
-from spark_filesets.workspace import checkpoint, checkpoint_measuring
+from spark_filesets.workspace import checkpoint, checkpoint_measuring, scratch_table
 
 
 class UploadWriter(StreamJob):
     """Leave every key with the content of its greatest ``upload_id``, in whatever order uploads arrive.
 
-    A ledger records the upload that each file holds and the keys that are directories. It is saved after
-    the files, so a batch that stopped is simply written again. Directories win: an upload to a key with
-    others below it is dropped, and a file that is in the way of a later upload is removed. Only a file
-    that this same process created, and that is unchanged, is removed, as its receipt in the ledger shows.
+    Spark's state store has a row per path, with its newest upload and whether any key lies below it. A batch writes
+    those of its uploads that are the newest, so one that stopped is simply written again. Directories win: an upload
+    to a key with others below it is dropped, and a file that is in the way of a later upload is removed. Only a file
+    that this same process created, and that nobody else has changed, is removed, as the receipts of its writes show.
     Any other file stays, and the later upload is quarantined as ``blocked``.
     """
 
     @cached_property
-    def _ledger(self) -> UpsertTable:
-        return self._table("ledger", "key string, upload_id bigint, is_directory boolean, receipt string", ["key"])
+    def _writes(self) -> ChangeLog:
+        return self._log("writes", "key string, upload_id bigint, found string, receipt string", ["key"])
 
     @cached_property
-    def _quarantine(self) -> UpsertTable:
-        return self._table("quarantine", "upload_id bigint, key string, problem string", ["upload_id"])
+    def _quarantine(self) -> ChangeLog:
+        return self._log("quarantine", "upload_id bigint, key string, problem string", ["upload_id"])
 
     def start(self, uploads: DataFrame, root: Root) -> StreamingQuery:
         store = open_store(root)
@@ -42,78 +42,79 @@ class UploadWriter(StreamJob):
         ship_package(self._spark)
         sound_key = keys.is_valid() & keys.fits_filesystem()
         problem = F.when(~sound_key, "invalid_key").when(F.isnull("content"), "null_content")
-        screened = uploads.withColumn("problem", problem)
-        return self._start(screened, lambda batch, batch_id: self._write(batch, batch_id, store))
+        screened = uploads.select("upload_id", "key", "content", "mtime_ms", problem.alias("problem"))
+        both = screened.unionByName(_path_states(screened.where("problem IS NULL")), allowMissingColumns=True)
+        return self._start(both, lambda batch, batch_id: self._write(scratch_table(batch), batch_id, store))
 
     def result(self) -> DataFrame:
         """``key, upload_id`` for every file that the job has written."""
-        return self._ledger.read().where("NOT is_directory").select("key", "upload_id")
+        return self._writes.current().where("upload_id IS NOT NULL").select("key", "upload_id")
 
     def quarantined(self) -> DataFrame:
-        return self._quarantine.read()
+        return self._quarantine.current()
 
     def _write(self, batch: DataFrame, batch_id: int, store: Store) -> None:
-        def inspect(key: str, receipt: str | None) -> tuple[bool]:
-            return (store.receipt(key) in (None, receipt),)
+        """``batch`` has the uploads, and the new state of each path that they touch."""
 
-        def clear(key: str, receipt: str | None) -> tuple[bool]:
-            store.take_back(key, receipt)
-            return (True,)
-
-        def write(key: str, content: bytes | None, mtime_ms: int | None, is_ours: bool) -> tuple[bool, str | None]:
-            if content is None:
-                return False, None
+        def write(key: str, content: bytes, mtime_ms: int | None) -> tuple[bool, str | None]:
             try:
                 store.write(key, [content], mtime_ms)
             except (IsADirectoryError, NotADirectoryError):
                 return True, None
-            return False, store.receipt(key) if is_ours else None
+            return False, store.receipt(key)
 
-        accepted = batch.where("problem IS NULL")
-        claimed = self._changes(accepted, batch_id).repartition(task_count(self._spark))
-        changes, measured = checkpoint_measuring(
-            with_results(claimed, inspect, ["key", "receipt"], "is_ours boolean", store.threads),
+        claims = batch.where("newest IS NOT NULL").selectExpr("key", "newest AS upload_id", "is_directory", "size")
+        dealt = claims.repartition(task_count(self._spark))
+        claims, measured = checkpoint_measuring(
+            with_results(dealt, lambda key: (store.receipt(key),), ["key"], "found string", store.threads),
             cost=total_cost("size"),
-            in_the_way="count_if(in_the_way)",
+            in_the_way="count_if(is_directory AND found IS NOT NULL)",
         )
         if measured["in_the_way"]:
-            checkpoint(with_results(changes.where("in_the_way"), clear, ["key", "receipt"], "tried boolean"))
-        contents = accepted.select("key", "upload_id", "content", "mtime_ms").dropDuplicates(["key", "upload_id"])
-        n_tasks = task_count(self._spark, measured["cost"])
-        loaded = changes.hint("shuffle_hash").join(contents, ["key", "upload_id"], "left").repartition(n_tasks, "key")
-        inputs, results = ["key", "content", "mtime_ms", "is_ours"], "blocked boolean, receipt string"
-        written = checkpoint(with_results(loaded, write, inputs, results, store.threads, drop=["content"]))
-        refused = batch.where("problem IS NOT NULL").select("upload_id", "key", "problem").distinct()
+            self._take_back(claims.where("is_directory"), store)
+        upload, n_tasks = ["key", "upload_id"], task_count(self._spark, measured["cost"])
+        contents = batch.where("problem IS NULL AND upload_id IS NOT NULL").select(*upload, "content", "mtime_ms")
+        newest = claims.where("NOT is_directory").hint("shuffle_hash").join(contents.dropDuplicates(upload), upload)
+        inputs, results = ["key", "content", "mtime_ms"], "blocked boolean, receipt string"
+        written = checkpoint(
+            with_results(newest.repartition(n_tasks, "key"), write, inputs, results, store.threads, drop=["content"])
+        )
+        refused = batch.where("problem IS NOT NULL").select("upload_id", "key", "problem")
         blocked = written.where("blocked").selectExpr("upload_id", "key", "'blocked' AS problem")
-        self._quarantine.upsert(blocked.union(refused), batch_id)
-        self._ledger.upsert(written.where("NOT blocked"), batch_id)
-
-    def _changes(self, accepted: DataFrame, batch_id: int) -> DataFrame:
-        """The ledger rows that a batch changes: newer files, and new directories, which have no upload."""
-        claims = (
-            accepted.select(
-                "upload_id",
-                F.expr("length(key) AS key_length"),
-                F.expr("bigint(length(content)) AS size"),
-                F.explode(keys.ancestors("concat(key, '/')")).alias("path"),
-            )
-            .groupBy(F.expr("substring(path, 1, length(path) - 1) AS key"))
-            .agg(
-                F.max("upload_id").alias("newest"),
-                F.max("size").alias("size"),
-                F.expr("bool_or(length(path) <= key_length) AS is_directory"),
-            )
+        self._quarantine.append(blocked.union(refused), batch_id)
+        dropped = claims.where("is_directory").select("key")
+        self._writes.append(written.where("NOT blocked").unionByName(dropped, allowMissingColumns=True), batch_id)
+
+    def _take_back(self, in_the_way: DataFrame, store: Store) -> None:
+        """Remove the files that one write created, and that every other write found as this job had left them."""
+
+        def clear(key: str, receipt: str) -> tuple[bool]:
+            store.take_back(key, receipt)
+            return (True,)
+
+        is_unbroken = "bool_or(found IS NULL) AND size(array_except(collect_set(found), collect_set(receipt))) = 0"
+        own = (
+            self._writes.history()
+            .where(F.col("receipt").startswith(f"{store.run}:"))
+            .join(in_the_way, "key", "left_semi")
+            .groupBy("key")
+            .agg(F.expr(f"{is_unbroken} AS is_own"), F.collect_set("receipt").alias("receipts"))
+            .where("is_own")
+            .select("key", F.explode("receipts").alias("receipt"))
         )
-        known = self._ledger.read(batch_id, only=claims.select("key")).toDF("key", "held", "was_directory", "receipt")
-        return (
-            known.join(claims, "key", "right")
-            .where("was_directory IS NULL OR (NOT was_directory AND (is_directory OR newest > held))")
-            .selectExpr(
-                "key",
-                "is_directory",
-                "receipt",
-                "if(is_directory, NULL, newest) AS upload_id",
-                "if(is_directory, 0, size) AS size",
-                "is_directory AND held IS NOT NULL AS in_the_way",
-            )
+        checkpoint(with_results(own, clear, ["key", "receipt"], "tried boolean"))
+
+
+def _path_states(accepted: DataFrame) -> DataFrame:
+    """``key, newest, size, is_directory`` for the key of each upload and for the directories above it."""
+    is_own_key = "length(path) > length(upload_key)"
+    return (
+        accepted.selectExpr("upload_id", "key AS upload_key", "bigint(length(content)) AS size")
+        .withColumn("path", F.explode(keys.ancestors("concat(upload_key, '/')")))
+        .groupBy(F.expr("substring(path, 1, length(path) - 1) AS key"))
+        .agg(
+            F.expr(f"max(if({is_own_key}, upload_id, NULL)) AS newest"),
+            F.expr(f"max(if({is_own_key}, size, 0)) AS size"),
+            F.expr(f"NOT bool_and({is_own_key}) AS is_directory"),
         )
+    )

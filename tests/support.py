@@ -80,14 +80,6 @@ def statuses(report: DataFrame) -> dict[str, str]:
     return as_dict(report, "key", "status")
 
 
-def rows_scanned(rows: DataFrame) -> int:
-    """Run a query that was planned without adaptive execution, and return how many rows its file scans have read."""
-    rows.collect()
-    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaves.apply(index) for index in range(leaves.size())]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
-
-
 def assert_within_budget(copies: Iterable[tuple[int, int, int]], objects_per_s: float, bytes_per_s: float) -> None:
     """No span of time has more of the ``start_ms, end_ms, bytes`` than it earns and a second's worth, nor is idle."""
     starts, ends, sizes = np.array(sorted(copies, key=lambda copy: copy[1])).T

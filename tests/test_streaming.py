@@ -1,6 +1,5 @@
 """Each job gets late and repeated rows, and is restarted before every batch but the first."""
 
-import functools
 import itertools
 
 import pytest
@@ -9,13 +8,13 @@ from pyspark.errors import StreamingQueryException
 from spark_filesets.functions.times import HOUR_MS, MINUTE_MS
 from spark_filesets.session import session_settings
 from spark_filesets.sources.tables import MANIFEST, SCHEMAS
+from spark_filesets.streaming.changes import ChangeLog
 from spark_filesets.streaming.job import StreamJob, read_arrivals
 from spark_filesets.streaming.manifests import LiveManifest, PrefixUsage
 from spark_filesets.streaming.rates import ChangeRates, FailureRates
 from spark_filesets.streaming.replication import OverdueCopies, SettledChanges
 from spark_filesets.streaming.uploads import UploadWriter
-from spark_filesets.streaming.upserts import UpsertTable
-from tests.support import as_dict, assert_same_rows, frame, read_tree, rows_scanned, write_tree
+from tests.support import as_dict, assert_same_rows, frame, read_tree, write_tree
 
 
 def event(event_id, key, op, event_ms, size=None):
@@ -51,37 +50,17 @@ def replay(spark, tmp_path, monkeypatch):
                     catch_up()
             catch_up()
 
-    monkeypatch.setattr("spark_filesets.streaming.job.UpsertTable", functools.partial(UpsertTable, scan_bytes=0))
     monkeypatch.setattr(StreamJob, "_start", start_stopping_once)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield run
 
 
-def test_upserts_deletes_repeated_batches_and_compaction(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"], compact_every=2)
-    assert table.read().collect() == []
-    batches = [(0, {"a": 1, "b": 1}), (1, {"first attempt": 1}), (1, {"a": 2, "b": None}), (2, {"c": 3}), (3, {"b": 4})]
-    for batch_id, rows in batches:
-        table.upsert(frame(spark, rows.items(), "key string, value int"), batch_id, deleted="value IS NULL")
-    assert as_dict(table.read(before=2), "key", "value") == {"a": 2}
-    assert as_dict(table.read(), "key", "value") == {"a": 2, "b": 4, "c": 3}
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 2
-
-
-@pytest.mark.parametrize("n_touched", [3, 500])
-def test_a_batch_reads_and_writes_no_more_of_a_table_ten_times_as_large(spark, tmp_path, n_touched):
-    def cost(n_rows):
-        table = UpsertTable(spark, f"{tmp_path}/{n_rows}", "key string", ["key"], compact_every=2, scan_bytes=0)
-        table.upsert(spark.range(n_rows).selectExpr("format_string('%09d', id) AS key"), 0)
-        touched = spark.range(n_touched).selectExpr("format_string('%09d', 25000 + 7 * id) AS key")
-        for batch_id in range(1, 5):
-            saved = table.upsert(touched, batch_id)
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-            found = table.read(only=touched)
-            assert found.count() == spark.read.parquet(*saved.inputFiles()).count() == n_touched
-            return rows_scanned(found)
-
-    assert cost(2_000_000) <= 1.5 * cost(200_000) < 100_000
+def test_a_log_gives_each_key_its_latest_row_however_often_a_batch_ran(spark, tmp_path):
+    log = ChangeLog(spark, f"{tmp_path}/log[1]", "key string, value int", ["key"])
+    assert log.current().collect() == []
+    for batch_id, rows in [(0, {"a": 9, "b": 1, "c": 1}), *[(1, {"a": 2, "b": None})] * 2, (2, {"d": 3})]:
+        log.append(frame(spark, rows.items(), log.schema), batch_id)
+    assert as_dict(log.current(), "key", "value") == {"a": 2, "b": None, "c": 1, "d": 3}
 
 
 def test_a_late_put_does_not_revive_a_deleted_key(spark, tmp_path, replay):
@@ -101,8 +80,7 @@ def test_usage_follows_overwrites_and_deletes_from_a_listing(spark, tmp_path, re
     assert_same_rows(job.result().collect(), [("p/", 2, 31), ("", 1, 7)])
 
 
-def test_usage_stays_right_over_many_batches_and_a_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("spark_filesets.streaming.job.UpsertTable", functools.partial(UpsertTable, compact_every=2))
+def test_usage_stays_right_over_many_batches(spark, tmp_path):
     events = [event(number, f"p/{number % 3}", "put", number, size=number) for number in range(8)]
     frame(spark, events, SCHEMAS["change_feed"]).repartition(4).write.parquet(str(tmp_path / "feed"))
     job, feed = PrefixUsage(spark, tmp_path / "job"), read_arrivals(spark, tmp_path / "feed", "change_feed", 1)
@@ -120,7 +98,8 @@ def test_a_small_batch_touches_only_its_own_part_of_a_large_listing(spark, tmp_p
         events.write.mode("append").parquet(str(tmp_path / "feed"))
         query = job.start(read_arrivals(spark, tmp_path / "feed", "change_feed"), listed)
         query.awaitTermination()
-    assert (query.lastProgress.numInputRows, query.lastProgress.stateOperators[0].numRowsUpdated) == (1, 1)
+    (state,) = query.lastProgress.stateOperators
+    assert (query.lastProgress.numInputRows, state.numRowsUpdated, state.numRowsTotal) == (1, 1, 100_000)
     assert_same_rows(job.result().collect(), [("p/", 100_000, 100_020)])
 
 
