@@ -1,15 +1,23 @@
-"""Choosing the slots of a page's expression that hold its article, by what the host's wrapper knows of them."""
+"""Choosing the slots of a page's expression that hold its article, by what the host's wrapper knows of them.
+
+The wrapper tells changing prose from the template and from menus, and how much of it each box usually holds. That
+decides where the article is and which of its slots count. Markup settles only what it declares outright, and a name
+drops a box only if the evidence does not show the article in it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import operator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
-from spark_filesets.llm.markup import ARTICLE, FURNITURE, TEXT, tag_of
-from spark_filesets.llm.wrappers import Term
+from spark_filesets.llm.markup import ARTICLE, FURNITURE, SUSPECT, TEXT, tag_of
+from spark_filesets.llm.wrappers import Term, fold
 
 _MENU_LINK_SHARE = 0.6
 _DOMINANT_SHARE = 0.6
+# Once this many pages show that what is declared an article holds less than this share of the prose, it is a teaser.
+_ATTESTING_PAGES, _TEASER_SHARE = 3, 0.2
 # Prose counts for less in repeated boxes, such as comments and teasers, and for more beside a headline.
 _RECORD_WEIGHT = 0.25
 _HEADLINE_WEIGHT = 3
@@ -17,6 +25,7 @@ _HEADLINE_WEIGHT = 3
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 _RECORDS = frozenset(("article", "div", "li"))
 _RUNNING_TEXT = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_PARAGRAPHS = frozenset(("blockquote", "p", "pre"))
 
 
 class Slot(NamedTuple):
@@ -36,6 +45,10 @@ class Slot(NamedTuple):
     def is_prose(self) -> bool:
         return not self.is_template and self.link_share < _MENU_LINK_SHARE
 
+    @property
+    def volume(self) -> float:
+        return self.mean_chars * self.is_prose
+
 
 def with_usual_volumes(wrapper: Term) -> Term:
     """Give every container the volume of prose that it directly holds on an average page.
@@ -43,116 +56,153 @@ def with_usual_volumes(wrapper: Term) -> Term:
     A very short article is then still found where the host's articles usually stand.
     """
 
-    def total(term: Term) -> float:
+    def tally(term: Term, inner: list[tuple[Term, float, int]]) -> tuple[Term, float, int]:
+        """The new term, its prose on all pages outside any container, and the most pages that have a slot in it."""
         if term.label == TEXT:
-            return term.value.n_pages * _volume(term)
-        return 0 if is_marked_furniture(term) or tag_of(term.label) in _CONTAINERS else sum(map(total, term.terms))
+            return term, term.value.n_pages * term.value.volume, term.value.n_pages
+        terms, totals, counts = zip(*inner) if inner else ((), (), ())
+        term, total, n_pages = term.around(terms), sum(totals), max(counts, default=1)
+        if tag_of(term.label) in _CONTAINERS:
+            return term._replace(value=total / n_pages), 0, n_pages
+        return term, 0 if is_marked_furniture(term) else total, n_pages
 
-    if tag_of(wrapper.label) in _CONTAINERS:
-        n_pages = max((slot.n_pages for slot in wrapper.slot_values()), default=1)
-        wrapper = wrapper._replace(value=sum(map(total, wrapper.terms)) / n_pages)
-    return wrapper._replace(terms=tuple(map(with_usual_volumes, wrapper.terms)))
+    return wrapper.fold(tally)[0]
 
 
 def article_texts(page: Term) -> list[int]:
     """The numbers, in order, of the article's texts in an expression whose values are slots.
 
-    Furniture goes first. The article is the weightiest part that the markup calls one. Failing that, it is found
-    by stepping into whichever container holds most of the changing prose, for as long as one does.
+    Furniture goes first. The search starts at the weightiest part that the markup calls an article, the earliest of
+    equal ones, unless the host keeps its prose elsewhere. It then steps into whichever container holds most of the
+    changing prose, for as long as one does.
     """
-    page = _without_furniture(page)
-    declared = [term for term in page.walk() if term.label[0] == ARTICLE]
-    region, headlines = max(declared, key=_weight, default=page), []
-    while tag_of(region.label) != "article" and (inner := _dominant_container(region)):
-        headlines += filter(_has_headline, region.terms[: region.terms.index(inner)])
+    whole = _without_furniture(page)
+    region = max((part for part in whole.walk() if part.label[0] == ARTICLE), key=_weight, default=whole)
+    if whole.n_pages >= _ATTESTING_PAGES and region.weight < _TEASER_SHARE * whole.weight:
+        region = whole
+    headlines = []
+    while region.tag != "article" and (inner := _dominant_container(region)):
+        headlines += (part for part in region.parts[: region.parts.index(inner)] if part.has_headline)
         region = inner
-    return sorted(text for term in (*headlines, region) for text in _prose(term, term.label[0] == ARTICLE))
+    return sorted(text for part in (*headlines, region) for text in _prose(part))
+
+
+def is_marked_furniture(term: Term | _Part) -> bool:
+    return term.label[0] in (FURNITURE, SUSPECT)
+
+
+def without(page: Term, is_unwanted: Callable[[Term], bool]) -> Term:
+    return fold(page, lambda term: [inner for inner in term.terms if not is_unwanted(inner)], Term.around)
+
 
+class _Part:
+    """A term with totals over all below it.
 
-def is_marked_furniture(term: Term) -> bool:
-    return term.label[0] == FURNITURE
+    ``volume`` is its changing, unlinked text, and ``unmarked`` what is left of that without any furniture.
+    """
+
+    __slots__ = ("term", "parts", "label", "tag", "volume", "unmarked", "n_pages", "has_headline", "is_headline")
+
+    def __init__(self, term: Term, parts: list[_Part]) -> None:
+        self.term, self.parts, self.label, self.tag = term, parts, term.label, tag_of(term.label)
+        if term.label == TEXT:
+            self.volume = self.unmarked = term.value.volume
+            self.n_pages, self.has_headline, self.is_headline = term.value.n_pages, False, False
+            return
+        factor = _RECORD_WEIGHT if term.repeated and self.tag in _RECORDS else 1
+        self.volume = factor * max(sum([part.volume for part in parts]), term.value or 0)
+        self.unmarked = factor * max(sum([part.unmarked for part in parts]), term.value or 0)
+        if is_marked_furniture(term):
+            self.unmarked = 0
+        self.n_pages = max([part.n_pages for part in parts], default=0)
+        self.has_headline = self.volume > 0 if self.tag == "h1" else any([part.has_headline for part in parts])
+        self.is_headline = self.tag == "h1" or (bool(parts) and all([part.is_headline for part in parts]))
 
+    @property
+    def weight(self) -> float:
+        return self.volume * (_HEADLINE_WEIGHT if self.has_headline else 1)
 
-def without(term: Term, is_unwanted: Callable[[Term], bool]) -> Term:
-    if not term.terms:
-        return term
-    kept = tuple([without(inner, is_unwanted) for inner in term.terms if not is_unwanted(inner)])
-    return Term(term.label, kept, term.optional, term.repeated, term.value)
+    def walk(self, enters: Callable[[_Part], bool] | None = None) -> Iterator[_Part]:
+        pending = [self]
+        while pending:
+            yield (part := pending.pop())
+            pending += filter(enters, part.parts[::-1])
 
 
-def _volume(term: Term) -> float:
-    """How much changing, unlinked text a term holds."""
-    if term.label == TEXT:
-        return term.value.mean_chars * term.value.is_prose
-    volume = max(sum(map(_volume, term.terms)), term.value or 0)
-    return volume * _RECORD_WEIGHT if term.repeated and tag_of(term.label) in _RECORDS else volume
+_weight = operator.attrgetter("weight")
 
 
-def _has_headline(term: Term) -> bool:
-    return _volume(term) > 0 if tag_of(term.label) == "h1" else any(map(_has_headline, term.terms))
+def _without_furniture(page: Term) -> _Part:
+    """Drop what is marked as furniture, unless the evidence shows the article in it.
 
+    That is so for a container, such as a form or a layout that is named after its sidebar, that has more prose than
+    all the unmarked page and either its headline or its only paragraphs. It is also so for a section that merely has
+    a suspect name, and is built like the sections of prose beside it.
+    """
+    whole = page.fold(_Part)
 
-def _weight(term: Term) -> float:
-    return _volume(term) * (_HEADLINE_WEIGHT if _has_headline(term) else 1)
+    def holds_the_article(part: _Part) -> bool:
+        if part.tag not in _CONTAINERS or part.is_headline or part.volume <= whole.unmarked:
+            return False
+        if part.has_headline or any(inner.tag == "main" for inner in part.walk()):
+            return True
+        elsewhere = whole.walk(lambda inner: inner.unmarked > 0 and inner.tag != "header")
+        return part.label[0] == SUSPECT and _has_paragraphs(part.parts) and not _has_paragraphs(elsewhere)
 
+    def kept(parent: _Part) -> list[_Part]:
+        if parent.unmarked == parent.volume:
+            return [part for part in parent.parts if not is_marked_furniture(part)]
+        has_chapters = any(_is_chapter(part) and part.unmarked for part in parent.parts)
+        return [
+            part
+            for part in parent.parts
+            if not is_marked_furniture(part)
+            or holds_the_article(part)
+            or (has_chapters and part.label[0] == SUSPECT and _is_chapter(part))
+        ]
 
-def _without_furniture(page: Term) -> Term:
-    """A form, or a layout that is named after its sidebar, may enclose the article and is then no furniture."""
+    return fold(whole, kept, lambda part, parts: part if parts == part.parts else _Part(part.term, parts))
 
-    def encloses_the_article(term: Term) -> bool:
-        return (
-            tag_of(term.label) in _CONTAINERS
-            and (_has_headline(term) or any(tag_of(inner.label) == "main" for inner in term.walk()))
-            and not _is_just_a_headline(term)
-            and _volume(term) > _volume(without(page, is_marked_furniture))
-        )
 
-    freed = _with_headlines_freed(page)
-    return without(freed, lambda term: is_marked_furniture(term) and not encloses_the_article(term))
+def _has_paragraphs(parts: Iterable[_Part]) -> bool:
+    return any(part.tag in _PARAGRAPHS and part.volume for part in parts)
 
 
-def _with_headlines_freed(term: Term, in_article: bool = False) -> Term:
-    """Of an article's own header, only the headline stays."""
-    if not term.terms:
-        return term
-    if in_article and is_marked_furniture(term) and "header" in term.label:
-        return next((inner for inner in term.walk() if tag_of(inner.label) == "h1"), term)
-    terms = tuple([_with_headlines_freed(inner, in_article or term.label[0] == ARTICLE) for inner in term.terms])
-    return Term(term.label, terms, term.optional, term.repeated, term.value)
+def _is_chapter(part: _Part) -> bool:
+    """A section with paragraphs of its own, unlike a list of comments or teasers, which come in boxes."""
+    return part.tag == "section" and _has_paragraphs(part.parts)
 
 
-def _dominant_container(region: Term) -> Term | None:
+def _dominant_container(region: _Part) -> _Part | None:
     """None if no container dominates, or if the prose goes on beside it, in paragraphs or in boxes like it."""
-    best = max((term for term in region.terms if tag_of(term.label) in _CONTAINERS), key=_weight, default=None)
-    if best is None or (tag_of(best.label) == "article" and _has_headline(best)):
+    best = max((part for part in region.parts if part.tag in _CONTAINERS), key=_weight, default=None)
+    if best is None or (best.tag == "article" and best.has_headline):
         return best
-    others = [term for term in region.terms if term is not best and not _is_just_a_headline(term)]
-    if not _has_headline(best) and any(_continues(best, term) for term in others):
+    others = [part for part in region.parts if part is not best and not part.is_headline]
+    if not best.has_headline and any(_continues(best, part) for part in others):
         return None
-    return best if _weight(best) > _DOMINANT_SHARE * sum(map(_weight, [best, *others])) else None
-
-
-def _continues(container: Term, sibling: Term) -> bool:
-    if sibling.is_group:
-        return any(_continues(container, inner) for inner in sibling.terms)
-    tags = tag_of(container.label), tag_of(sibling.label)
-    is_alike = sibling.label == container.label or tags == ("section", "section")
-    return (is_alike or tags[1] == "p") and _volume(sibling) > 0
+    return best if best.weight > _DOMINANT_SHARE * sum(map(_weight, [best, *others])) else None
 
 
-def _is_just_a_headline(term: Term) -> bool:
-    return tag_of(term.label) == "h1" or (bool(term.terms) and all(map(_is_just_a_headline, term.terms)))
+def _continues(container: _Part, sibling: _Part) -> bool:
+    if sibling.term.is_group:
+        return any(_continues(container, inner) for inner in sibling.parts)
+    is_alike = sibling.label == container.label or container.tag == sibling.tag == "section"
+    return (is_alike or sibling.tag in ("p", "header")) and sibling.volume > 0
 
 
-def _prose(term: Term, is_plain: bool) -> Iterator[int]:
-    """The texts of the slots below ``term`` that hold prose.
+def _prose(region: _Part) -> Iterator[int]:
+    """The texts of the slots in a region that hold prose.
 
     What a declared article holds in plain, unnamed elements is its own even if many articles share it, and its
     paragraphs and headings even if they are all links.
     """
-    for inner in term.terms:
-        slot = inner.value
-        if inner.label != TEXT:
-            yield from _prose(inner, is_plain and "." not in inner.label and tag_of(inner.label) != "div")
-        elif slot.is_prose or (is_plain and (slot.link_share < _MENU_LINK_SHARE or term.label in _RUNNING_TEXT)):
-            yield from slot.texts
+    pending = [(region, region.label[0] == ARTICLE)]
+    while pending:
+        part, is_plain = pending.pop()
+        for inner in part.parts:
+            slot = inner.term.value
+            if inner.label != TEXT:
+                pending.append((inner, is_plain and "." not in inner.label and inner.tag != "div"))
+            elif slot.is_prose or (is_plain and (slot.link_share < _MENU_LINK_SHARE or part.label in _RUNNING_TEXT)):
+                yield from slot.texts

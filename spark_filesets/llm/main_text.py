@@ -60,7 +60,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame, keep: Sequence[str]
 
     References are decoded, white space is collapsed, and blocks are joined in page order by one space. A null,
     empty or articleless ``html`` gives an empty text. A page whose host has no wrapper is judged on its own, and
-    repeated rows each get their result.
+    repeated rows each get their result. Of two equally weighty articles the earlier is taken. Pages may have any
+    length and depth, other columns have no effect whatever their names, and an empty table gives no rows.
     """
     kept = [name for name in keep if name.lower() != "text"]
     carried = [column(name).alias(f"kept_{index}") for index, name in enumerate(kept)]

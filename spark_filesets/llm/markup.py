@@ -6,17 +6,13 @@ import html
 import operator
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 TEXT, END = "#text", "#end"
-# The label of an element that its own markup declares to be page furniture, or the article, starts with a mark.
-FURNITURE, ARTICLE = "!", "*"
-
-# Below this depth, unmarked containers that are more than a few levels high part the text but no longer nest.
-_MAX_DEPTH = 48
-_INNERMOST_LEVELS = 16
+# A label starts with a mark if its markup declares the element to be page furniture or the article, or if a class or
+# id calls it furniture. A name is only a suspicion, which what the element holds can overrule.
+FURNITURE, ARTICLE, SUSPECT = "!", "*", "?"
 
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -28,7 +24,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{64,};?")
+# Python refuses very long numbers. Eight significant digits are already beyond the last code point.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _BLOCKS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
@@ -52,9 +49,15 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav nos
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright disclaimer foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    cookies copyright disclaimer discussion foot footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
+)
+# Words for a box's form or place, which may stand beside those in a name without changing what it says.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box button buttons container global icons inner item left links list main media
+    outer page panel posts primary reader right secondary section side site slot stories thread top unit user wrap
+    wrapper""".split()
 )
 
 
@@ -70,17 +73,17 @@ def read_page(markup: str) -> Page:
     """Scripts, styles and comments vanish. Text is decoded, its white space collapsed, and inline tags ignored."""
     tokens, texts, link_chars = [], [], []
     open_tags: list[str] = []
-    n_open, is_deep = defaultdict(int), False
+    n_open = defaultdict(int)
     run, n_linked, in_link = [], 0, False
     parts = _TOKEN.split(markup)
     for text, tag, attributes in zip(parts[::4], [*parts[2::4], "/p"], [*parts[3::4], ""]):
         if text:
-            run.append(html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
+            run.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             n_linked += len(run[-1]) if in_link else 0
         if not tag:
             continue
         ends, tag = tag[0] == "/", tag.lstrip("/").lower()
-        label = None if ends else _label(tag, attributes, n_open["pre"] > 0)
+        label = None if ends else _label(tag, attributes, n_open["article"] + n_open["main"] > 0)
         if tag == "a":
             in_link = not ends and "href" in attributes.lower()
         elif tag == "br":
@@ -103,51 +106,13 @@ def read_page(markup: str) -> Page:
             tokens.append(label or tag)
             open_tags.append(tag)
             n_open[tag] += 1
-            is_deep = is_deep or len(open_tags) > _MAX_DEPTH
     tokens += [END] * len(open_tags)
-    return Page(tuple(_flattened(tokens) if is_deep else tokens), texts, link_chars)
+    return Page(tuple(tokens), texts, link_chars)
 
 
 @lru_cache(maxsize=4096)
 def tag_of(label: str) -> str:
-    return re.split("[.>]", label.lstrip(FURNITURE + ARTICLE))[0]
-
-
-def _flattened(tokens: list[str]) -> Iterator[str]:
-    """The tokens of a deep page, nested so little that it can be walked by recursion.
-
-    Every text stays, and stays within furniture or an article if it was. The outermost and innermost levels are
-    untouched, and between them only marked elements nest. Where even these are too many, one is left out only if
-    it lies within furniture anyway, or is an article within an article.
-    """
-    heights, unclosed = {}, []
-    for place, token in enumerate(tokens):
-        if token == END:
-            height = heights[unclosed.pop()] + 1
-            if unclosed:
-                heights[unclosed[-1]] = max(heights[unclosed[-1]], height)
-        elif token != TEXT:
-            heights[place] = 0
-            unclosed.append(place)
-    were_kept, marks = [], []
-    for place, token in enumerate(tokens):
-        if token == TEXT:
-            yield token
-        elif token == END:
-            if were_kept.pop():
-                marks.pop()
-                yield token
-        else:
-            if len(marks) < _MAX_DEPTH or heights[place] < _INNERMOST_LEVELS:
-                is_kept = True
-            elif len(marks) < 2 * _MAX_DEPTH:
-                is_kept = token[0] in (FURNITURE, ARTICLE)
-            else:
-                is_kept = token[0] == FURNITURE and marks[-1] == ARTICLE
-            were_kept.append(is_kept)
-            if is_kept:
-                marks.append(token[0])
-                yield token
+    return re.split("[.>]", label.lstrip(FURNITURE + ARTICLE + SUSPECT))[0]
 
 
 def _count_implied_ends(open_tags: list[str], starting: str) -> int:
@@ -157,25 +122,25 @@ def _count_implied_ends(open_tags: list[str], starting: str) -> int:
     return count
 
 
-def _label(tag: str, attributes: str, in_code: bool) -> str | None:
-    """The mark, tag and naming words of an element, or nothing for an inline element without a mark."""
-    if tag in _BLOCKS or tag in _FURNITURE_TAGS:
-        return _describe(tag, attributes)
-    if in_code or not attributes or tag in _VOID or tag in _WHOLE_PAGE:
-        return None
-    label = _describe(tag, attributes)
-    return label if label[0] in (FURNITURE, ARTICLE) else None
-
-
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> str:
+def _label(tag: str, attributes: str, in_article: bool) -> str | None:
+    """The mark, tag and naming words of an element, or nothing for an inline element whose markup declares nothing."""
+    is_block = tag in _BLOCKS or tag in _FURNITURE_TAGS
+    if not is_block and (not attributes or tag in _VOID or tag in _WHOLE_PAGE):
+        return None
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading is usually made from its text, and so says nothing about its part in the page.
-    names = values.get("class", "") + " " + ("" if re.fullmatch("h[1-6]", tag) else values.get("id", ""))
-    words, role = sorted({word.lower() for word in _NAME_WORD.findall(names)}), values.get("role", "").lower()
+    given = values.get("class", "") + " " + ("" if re.fullmatch("h[1-6]", tag) else values.get("id", ""))
+    names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in given.split()]
+    role = values.get("role", "").lower()
+    # Within an article a header is its title and lead, and not the site's banner.
+    exempt = {"header"} if in_article else set()
     is_hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
-    if is_hidden or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or _FURNITURE_WORDS.intersection(words):
+    if is_hidden or tag in _FURNITURE_TAGS - exempt or role in _FURNITURE_ROLES:
         mark = FURNITURE
+    elif {tag, role} & {"article", "main"}:
+        mark = ARTICLE
     else:
-        mark = ARTICLE if {tag, role} & {"article", "main"} else ""
-    return mark + ".".join([tag, *words])
+        telling = filter(None, (name - _LAYOUT_WORDS - exempt for name in names))
+        mark = SUSPECT if is_block and any(words <= _FURNITURE_WORDS for words in telling) else ""
+    return mark + ".".join([tag, *sorted(set().union(*names))]) if is_block or mark else None

@@ -10,52 +10,61 @@ best-bin method (Garg, Wu, Smola, Balakrishnan and Lipton, 2021).
 from __future__ import annotations
 
 import dataclasses
+import functools
 import itertools
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_filesets.llm.batches import Columns, map_batches, map_texts, prepare_session, slices, whole_text
-from spark_filesets.llm.descent import Adam
+from spark_filesets.llm.batches import Columns, column, map_batches, map_texts, whole_text
+from spark_filesets.llm.id_sets import IdSet
+from spark_filesets.llm.ngrams import N_MEASURES, NgramCounts, count_ngrams
+from spark_filesets.llm.pu_risk import Expansion, loss_as_bad, minimise_risk, sigmoid
 from spark_filesets.llm.sampling import bounded_sample
 from spark_filesets.llm.vectors import matrix
 from spark_filesets.llm.words import Ragged, hash_words, shingle_sets, split_words
-from spark_filesets.workspace import fits_broadcast, scratch_table, scratch_table_measuring
+from spark_filesets.workspace import scratch_table
 
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:", "!?", "\"'()-", "#$%&*+/<=>@[\\]^_`{|}~")
 _CLASS_OF_BYTE = bytes(
     next((number for number, members in enumerate(_BYTE_CLASSES, 1) if chr(byte) in members), 0) for byte in range(256)
 )
-N_FEATURES = len(_BYTE_CLASSES) + 9
+N_FEATURES = len(_BYTE_CLASSES) + 9 + N_MEASURES
 
 # Shares are taken as if every text had this many more plain bytes and words, which calms them in tiny texts.
 _CALMING_BYTES, _CALMING_WORDS = 40, 8
 # Within this many deviations of trusted text a feature says nothing, so that few labels cannot overfit it.
 _USUAL_DEVIATIONS = 3
-_STEPS = 400
-_WEIGHT_DECAY = 0.1
+_RANKING_PASSES, _FITTING_PASSES = 5, 12
 _PRIOR_BINS = 200
 
 
-def text_features(docs: DataFrame) -> DataFrame:
-    """Return ``doc_id, features``: how each whole text is made up, in terms that do not depend on its language.
+def text_features(docs: DataFrame, ngrams: NgramCounts | None = None) -> DataFrame:
+    """Return ``doc_id, text_hash, features``: how each whole text is made up, and how usual its wording is.
 
-    A null text is empty. Repeated rows each get their features.
+    Wording is held against ``ngrams``, by default those of ``docs``. To score new documents with a model, pass the
+    counts of the corpus that it was trained on. A null text is empty, and repeated rows each get their features. Other
+    columns have no effect, whatever their names, and an empty table gives no rows.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(ngrams or count_ngrams(docs))
 
     def describe(texts: pa.Array) -> Columns:
-        return [pa.FixedSizeListArray.from_arrays(_features(texts).ravel(), N_FEATURES)]
+        return [pa.FixedSizeListArray.from_arrays(_features(texts, shared.value).ravel(), N_FEATURES)]
 
-    return scratch_table(map_texts(docs, describe, "features array<float>"))
+    hashed = docs.select("doc_id", "text", _text_hash())
+    return scratch_table(map_texts(hashed, describe, "features array<float>", ["doc_id", "text_hash"]))
 
 
-def _features(texts: pa.Array) -> np.ndarray:
+def _text_hash() -> Column:
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
+def _features(texts: pa.Array, ngrams: NgramCounts) -> np.ndarray:
     content, words = Ragged.from_binary(texts), split_words(texts)
     classes, spans = content.values.tobytes().translate(_CLASS_OF_BYTE), itertools.pairwise(content.offsets.tolist())
     by_class = [[classes.count(number + 1, *span) for number in range(len(_BYTE_CLASSES))] for span in spans]
@@ -69,6 +78,7 @@ def _features(texts: pa.Array) -> np.ndarray:
             np.array(by_class) / (content.sizes[:, None] + _CALMING_BYTES),
             np.column_stack(word_counts + repeats) / (words.sizes[:, None] + _CALMING_WORDS),
             np.log1p(words.sizes),
+            ngrams.measures(content, hashed),
         ]
     ).astype(np.float32)
 
@@ -88,19 +98,12 @@ class QualityModel:
         return np.column_stack([sizes * (deviations > 0), sizes * (deviations < 0), np.ones(len(features))])
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.design(features) @ self.weights)
+        return sigmoid(self.design(features) @ self.weights)
 
 
 ACCEPT_ALL = QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.append(np.zeros(2 * N_FEATURES), np.inf), 1.0)
 
 
-class Loss(NamedTuple):
-    """The mean logistic loss of taking unlabelled rows for bad ones, and its slopes."""
-
-    value: float
-    slopes: np.ndarray
-
-
 def train_quality_model(
     corpus: DataFrame, trusted: DataFrame, *, max_rows: int = 30_000, prior: float | None = None
 ) -> QualityModel:
@@ -108,120 +111,48 @@ def train_quality_model(
 
     The trusted ones should be a fair sample of good text, and may be part of the corpus. The weights are fitted
     on at most ``max_rows`` of them and on every row of the corpus, from all of which the ``prior`` is estimated too,
-    unless it is given. If either is empty there is no ground to reject anything, and every text scores 1.
+    unless it is given. That takes at most 18 scans of the features at any size. If either is empty there is no ground
+    to reject anything, and every text scores 1.
     """
     positive = matrix(bounded_sample(trusted, trusted.count(), max_rows)["features"], N_FEATURES)
-    if not len(positive) or corpus.isEmpty():
+    if not (len(positive) and (n_rows := corpus.count())):
         return ACCEPT_ALL
     model = QualityModel(np.median(positive, axis=0), positive.std(axis=0) + 1e-3, np.empty(0), 1.0)
-    evidence = model.design(positive), corpus_loss(corpus, model)
+    evidence = model.design(positive), functools.partial(corpus_loss, corpus, n_rows, model)
     if prior is None:
-        ranker = dataclasses.replace(model, weights=_minimise(_telling_apart, *evidence))
+        ranker = dataclasses.replace(model, weights=minimise_risk(*evidence, None, _RANKING_PASSES))
         prior = _best_bin_prior(ranker, positive, corpus)
-    weights = _minimise(lambda logits, loss: non_negative_risk_slopes(logits, loss, prior), *evidence)
-    return dataclasses.replace(model, weights=weights, prior=prior)
-
-
-def corpus_loss(corpus: DataFrame, model: QualityModel) -> Callable[[np.ndarray], Loss]:
-    """The loss over all rows of a non-empty ``corpus``, as a function of the weights of ``model``.
-
-    Most texts are usual in every feature, so equal design rows are counted once. If those that remain are within
-    ``spark.filesets.broadcastBytes`` they are fetched; otherwise every call sums them in a Spark job.
-    """
-    width = 2 * N_FEATURES + 1
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield [[row.tobytes() for row in model.design(matrix(batch["features"], N_FEATURES))]]
-
-    counted = map_batches(corpus.select("features"), describe, "design binary").groupBy("design").count()
-    counted, measured = scratch_table_measuring(counted, n_distinct="count(*)", n_rows="sum(count)")
-    n_rows = measured["n_rows"]
+    return dataclasses.replace(model, weights=minimise_risk(*evidence, prior, _FITTING_PASSES), prior=prior)
 
-    def unpack(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        design = np.frombuffer(b"".join(rows["design"].to_pylist())).reshape(-1, width)
-        return design, rows["count"].to_numpy() / n_rows
 
-    if fits_broadcast(corpus.sparkSession, measured["n_distinct"] * 8 * (width + 1)):
-        fetched = unpack(counted.toArrow().sort_by("design"))
-        return lambda weights: _loss_in_weights(*fetched, weights)
+def corpus_loss(corpus: DataFrame, n_rows: int, model: QualityModel, trials: np.ndarray) -> list[Expansion]:
+    """The mean loss of taking all ``n_rows`` of the corpus for bad, under each of some weights, from one scan."""
 
-    def summed(weights: np.ndarray) -> Loss:
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            losses = (np.append(*_loss_in_weights(*unpack(batch), weights)) for batch in batches)
-            yield [[sum(losses, np.zeros(width + 1))]]
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        designs = (model.design(matrix(batch["features"], N_FEATURES)) for batch in batches)
+        parts = (np.ravel([loss_as_bad(design, weights, n_rows).terms for weights in trials]) for design in designs)
+        yield np.arange(totals.size), sum(parts, totals.ravel())
 
-        totals = np.sum([row.totals for row in map_batches(counted, add_up, "totals array<double>").collect()], axis=0)
-        return Loss(totals[0], totals[1:])
-
-    return summed
+    totals = np.zeros((len(trials), trials.shape[1] + 1, trials.shape[1] + 1))
+    per_task = map_batches(corpus.select("features"), add_up, "place long, term double")
+    summed = per_task.groupBy("place").sum("term").toArrow().sort_by("place")
+    return list(map(Expansion, summed[1].to_numpy().reshape(totals.shape)))
 
 
 def score_quality(features: DataFrame, model: QualityModel) -> DataFrame:
-    """Return ``doc_id, score`` per row of :func:`text_features`: the chance that the text is good, empty or not."""
+    """Put in place of the :func:`text_features` their ``score``: the chance that the text is good, empty or not."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield batch["doc_id"], model.scores(matrix(batch["features"], N_FEATURES))
-
-    return map_batches(features, score, features.select("doc_id").schema.add("score", "double"))
+            yield *batch.drop_columns("features").columns, model.scores(matrix(batch["features"], N_FEATURES))
 
+    return map_batches(features, score, features.drop("features").schema.add("score", "double"))
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text scores at least ``threshold``.
-
-    Texts are scored where they lie, which costs less than joining them to their scores.
-    """
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        parts = slices(pa.record_batch({"text": texts}), "text")
-        return pa.array(np.concatenate([[], *(model.scores(_features(part["text"])) for part in parts)]))
-
-    prepare_session(docs.sparkSession)
-    return docs.where(score(whole_text()) >= threshold)
-
-
-def non_negative_risk_slopes(
-    positive: np.ndarray, unlabelled: np.ndarray | Loss, prior: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The slope, in each logit, of the non-negative risk under the logistic loss.
-
-    Where the estimated loss on bad text is negative, the step is spent on raising it to zero again. In place of
-    the ``unlabelled`` logits their summed loss may be given; the second result is then in the terms of its slopes.
-    """
-    loss = unlabelled if isinstance(unlabelled, Loss) else _loss_in_logits(unlabelled, 1 / len(unlabelled))
-    loss_on_bad = loss.value - prior * np.logaddexp(0, positive).mean()
-    as_bad = -prior * _sigmoid(positive) / len(positive), loss.slopes
-    if loss_on_bad < 0:
-        return -as_bad[0], -as_bad[1]
-    return as_bad[0] - prior * _sigmoid(-positive) / len(positive), as_bad[1]
-
-
-def _loss_in_logits(logits: np.ndarray, shares: np.ndarray | float) -> Loss:
-    return Loss(np.sum(np.logaddexp(0, logits) * shares), _sigmoid(logits) * shares)
-
-
-def _loss_in_weights(design: np.ndarray, shares: np.ndarray, weights: np.ndarray) -> Loss:
-    value, slopes = _loss_in_logits(design @ weights, shares)
-    return Loss(value, slopes @ design)
-
-
-def _telling_apart(positive: np.ndarray, unlabelled: Loss) -> tuple[np.ndarray, np.ndarray]:
-    """The slopes of the plain logistic loss of trusted against unlabelled rows, which needs no prior."""
-    return -_sigmoid(-positive) / len(positive), unlabelled.slopes
-
-
-def _minimise(slopes: Callable, positive: np.ndarray, unlabelled: Callable[[np.ndarray], Loss]) -> np.ndarray:
-    """Straying from trusted text can only count against a text, so no weight but the constant is positive."""
-    weights = np.zeros(positive.shape[1])
-    optimiser = Adam([weights], rate=0.2, steps=_STEPS)
-    decay = np.append(np.full(len(weights) - 1, _WEIGHT_DECAY / np.sqrt(len(positive))), 0)
-    for _ in range(_STEPS):
-        on_positive, on_unlabelled = slopes(positive @ weights, unlabelled(weights))
-        optimiser.step([on_positive @ positive + on_unlabelled + decay * weights])
-        np.minimum(weights[:-1], 0, out=weights[:-1])
-    return weights
+def drop_low_quality(docs: DataFrame, scores: DataFrame, threshold: float) -> DataFrame:
+    """The rows of ``docs``, with all their columns, unless :func:`score_quality` put their text below ``threshold``."""
+    rejected = IdSet(scores.where(F.col("score") < threshold).select("text_hash").distinct())
+    return rejected.others(docs.select(_text_hash(), F.struct(*map(column, docs.columns)).alias("row"))).select("row.*")
 
 
 def _best_bin_prior(ranker: QualityModel, positive: np.ndarray, corpus: DataFrame) -> float:
@@ -237,13 +168,10 @@ def _best_bin_prior(ranker: QualityModel, positive: np.ndarray, corpus: DataFram
             bins = np.searchsorted(cuts, ranker.scores(matrix(batch["features"], N_FEATURES)))
             yield np.unique(bins, return_counts=True)
 
-    bins, counts = np.array(map_batches(corpus, count, "bin int, n bigint").groupBy("bin").sum("n").collect()).T
+    per_batch = map_batches(corpus.select("features"), count, "bin int, n bigint")
+    bins, counts = np.array(per_batch.groupBy("bin").sum("n").collect()).T
     corpus_above = 1 - np.cumsum(np.bincount(bins, counts, len(cuts) + 1))[:-1] / counts.sum()
     trusted_above = 1 - np.searchsorted(trusted_scores, cuts) / len(positive)
     margin = np.sqrt(2 / len(positive)) + np.sqrt(2 / counts.sum())
     best = np.argmin((corpus_above + margin) / trusted_above)
     return float(np.clip(corpus_above[best] / trusted_above[best], 0.01, 0.999))
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)

@@ -4,20 +4,24 @@ An expression is a sequence of terms: text slots, elements around an expression,
 optional or repeated, but there are no alternatives. A page becomes an expression once its repeats are folded,
 and two expressions are generalised into one by aligning them: what only one side has turns optional, and what
 either side repeats is repeated. Every slot carries a value, and the values of aligned slots are added up.
+
+Pages may nest to any depth, so expressions are walked with a stack of their own and never by recursion.
 """
 
 from __future__ import annotations
 
 import itertools
+import operator
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, reduce
 from typing import Any, NamedTuple
 
+import xxhash
+
 from spark_filesets.llm.markup import END, TEXT
 
 _ROOT = "#page"
-_MAX_PERIOD = 4
 _WORD_BITS = 4096
 _MIN_INDEXED = 32
 _FAN_IN = 64
@@ -26,6 +30,8 @@ _FAN_IN = 64
 # of them may still be different things, and is folded only if it is aligned with a repeat.
 _BOXES = frozenset(("div", "section", "table", "td", "tr"))
 _MIN_BOX_RUN = 4
+# A label that is made of other labels gives way to its digest beyond this length.
+_SPELLED_CHARS = 200
 
 
 class Term(NamedTuple):
@@ -40,23 +46,65 @@ class Term(NamedTuple):
         return self.label[0] == "("
 
     def walk(self) -> Iterator[Term]:
-        yield self
-        for term in self.terms:
-            yield from term.walk()
+        """This term and all below it, in page order."""
+        pending = [self]
+        while pending:
+            yield (term := pending.pop())
+            pending += term.terms[::-1]
+
+    def fold(self, combine: Callable[[Term, list], Any]) -> Any:
+        return fold(self, operator.attrgetter("terms"), combine)
 
     def slot_values(self) -> list:
         return [term.value for term in self.walk() if term.label == TEXT]
 
+    def around(self, terms: Iterable[Term]) -> Term:
+        """The same term with other terms inside."""
+        return Term(self.label, tuple(terms), self.optional, self.repeated, self.value)
+
     def with_values(self, change: Callable[[Any], Any]) -> Term:
         """The same expression with ``change`` applied to the value of each slot, in order."""
-        if self.label == TEXT:
-            return self._replace(value=change(self.value))
-        return self._replace(terms=tuple(term.with_values(change) for term in self.terms))
+
+        def rebuild(term: Term, terms: list[Term]) -> Term:
+            return term._replace(value=change(term.value)) if term.label == TEXT else term.around(terms)
+
+        return self.fold(rebuild)
 
     def __str__(self) -> str:
-        inner = " ".join(map(str, self.terms))
-        body = TEXT if self.label == TEXT else f"({inner})" if self.is_group else f"{self.label}[{inner}]"
-        return body + ("", "?", "+", "*")[self.optional + 2 * self.repeated]
+        def spell(term: Term, spelled: list[str]) -> str:
+            inner = " ".join(spelled)
+            body = TEXT if term.label == TEXT else f"({inner})" if term.is_group else f"{term.label}[{inner}]"
+            return body + ("", "?", "+", "*")[term.optional + 2 * term.repeated]
+
+        return self.fold(spell)
+
+    def __reduce__(self) -> tuple:
+        """Pickle as a flat list, since pickling nested tuples recurses."""
+        return _from_flat, ([(term.label, len(term.terms), *term[2:]) for term in self.walk()],)
+
+
+def _from_flat(flat: list[tuple]) -> Term:
+    built = []
+    for label, n_terms, *others in reversed(flat):
+        built.append(Term(label, tuple([built.pop() for _ in range(n_terms)]), *others))
+    return built[0]
+
+
+def fold(root: Any, children: Callable[[Any], Iterable], combine: Callable[[Any, list], Any]) -> Any:
+    """The result for the root of a tree, where a node's is ``combine`` of it and the results for its children."""
+    stack = [(root, iter(children(root)), [])]
+    while True:
+        node, remaining, results = stack[-1]
+        for child in remaining:
+            if below := children(child):
+                stack.append((child, iter(below), []))
+                break
+            results.append(combine(child, []))
+        else:
+            stack.pop()
+            if not stack:
+                return combine(node, results)
+            stack[-1][2].append(combine(node, results))
 
 
 def expression_of(tokens: Sequence[str]) -> Term:
@@ -69,7 +117,7 @@ def expression_of(tokens: Sequence[str]) -> Term:
         elif token == END:
             label, terms = labels.pop(), levels.pop()
             if label in _BOXES and terms:
-                label = f"{label}>{terms[0].label}"
+                label = f"{label}>{_abridged(terms[0].label)}"
             levels[-1].append(Term(label, _fold_repeats(terms)))
         else:
             labels.append(token)
@@ -79,12 +127,19 @@ def expression_of(tokens: Sequence[str]) -> Term:
 
 def generalise(known: Term, new: Term) -> Term:
     """An expression that matches what either does."""
-    terms = tuple(
-        generalise(left, right) if left and right else (left or right)._replace(optional=True)
-        for left, right in _align(known.terms, new.terms)
-    )
-    value = known.value + new.value if known.label == TEXT else None
-    return Term(known.label, terms, known.optional or new.optional, known.repeated or new.repeated, value)
+
+    def aligned(pair: tuple) -> Iterable[tuple]:
+        left, right = pair
+        return _align(left.terms, right.terms) if left and right and (left.terms or right.terms) else ()
+
+    def merge(pair: tuple, terms: list[Term]) -> Term:
+        left, right = pair
+        if not (left and right):
+            return (left or right)._replace(optional=True)
+        value = left.value + right.value if left.label == TEXT else None
+        return Term(left.label, tuple(terms), left.optional or right.optional, left.repeated or right.repeated, value)
+
+    return fold((known, new), aligned, merge)
 
 
 def generalise_all(expressions: Iterable[Term]) -> Term:
@@ -99,8 +154,11 @@ def generalise_all(expressions: Iterable[Term]) -> Term:
 
 def indexed(wrapper: Term) -> Term:
     """The same wrapper, which :func:`match` can read without going through siblings that a page does not have."""
-    terms = tuple([indexed(term) for term in wrapper.terms])
-    return wrapper._replace(terms=_Siblings(terms) if len(terms) >= _MIN_INDEXED else terms) if terms else wrapper
+
+    def rebuild(term: Term, terms: list[Term]) -> Term:
+        return term._replace(terms=_Siblings(terms) if len(terms) >= _MIN_INDEXED else tuple(terms))
+
+    return wrapper.fold(rebuild)
 
 
 def match(wrapper: Term | None, page: Term, fill: Callable[[Any, Any], Any]) -> Term:
@@ -109,12 +167,21 @@ def match(wrapper: Term | None, page: Term, fill: Callable[[Any, Any], Any]) ->
     A slot gets ``fill(own value, wrapper's value)``; the latter is None if no slot of the wrapper takes it.
     Any other term gets the wrapper's value.
     """
-    value = fill(page.value, wrapper and wrapper.value) if page.label == TEXT else wrapper and wrapper.value
-    siblings = wrapper.terms if wrapper else ()
-    siblings = siblings.bearing_on(page.terms) if isinstance(siblings, _Siblings) else siblings
-    pairs = _align(siblings, page.terms) if page.terms else ()
-    terms = tuple([match(known, own, fill) for known, own in pairs if own])
-    return Term(page.label, terms, page.optional, page.repeated or bool(wrapper and wrapper.repeated), value)
+
+    def aligned(pair: tuple) -> Iterable[tuple]:
+        known, own = pair
+        if not own.terms:
+            return ()
+        siblings = known.terms if known else ()
+        siblings = siblings.bearing_on(own.terms) if isinstance(siblings, _Siblings) else siblings
+        return [inner for inner in _align(siblings, own.terms) if inner[1]]
+
+    def read(pair: tuple, terms: list[Term]) -> Term:
+        known, own = pair
+        value = fill(own.value, known and known.value) if own.label == TEXT else known and known.value
+        return Term(own.label, tuple(terms), own.optional, own.repeated or bool(known and known.repeated), value)
+
+    return fold((wrapper, page), aligned, read)
 
 
 class _Siblings(tuple):
@@ -139,26 +206,47 @@ def _ungrouped_labels(terms: Iterable[Term]) -> Iterator[str]:
 
 
 def _fold_repeats(terms: list[Term]) -> tuple[Term, ...]:
-    """Replace every run of like stretches by one repeated term, shortest stretches first."""
-    for period in range(1, _MAX_PERIOD + 1):
-        if len(terms) < 2 * period:
-            break
-        labels, folded, start = [term.label for term in terms], [], 0
-        while start < len(terms):
-            stop = start + period
-            while labels[stop : stop + period] == labels[start : start + period]:
-                stop += period
-            if (stop - start) // period < (_MIN_BOX_RUN if ">" in labels[start] else 2):
-                folded.append(terms[start])
-                start += 1
-            else:
-                turns = [_group(terms[first : first + period]) for first in range(start, stop, period)]
-                folded.append(_generalise_run(turns)._replace(repeated=True))
-                start = stop
-        terms = folded
+    """Replace every run of like stretches, of any length, by one repeated term, shortest stretches first."""
+    labels, period = [term.label for term in terms], 1
+    while 2 * period <= len(terms):
+        folded, reached = [], 0
+        for start, stop in _runs(labels, period):
+            turns = [_group(terms[first : first + period]) for first in range(start, stop, period)]
+            folded += [*terms[reached:start], _generalise_run(turns)._replace(repeated=True)]
+            reached = stop
+        if folded:
+            terms = folded + terms[reached:]
+            labels = [term.label for term in terms]
+        period += 1
     return tuple(terms)
 
 
+def _runs(labels: list[str], period: int) -> Iterator[tuple[int, int]]:
+    """The start and stop of the leftmost runs of enough whole turns of a stretch.
+
+    A first turn holds one of any places that are a period apart, so only those are tried. All periods together then
+    take about n log n steps.
+    """
+    place = reached = 0
+    while place + period < len(labels):
+        start = end = place
+        while end + period < len(labels) and labels[end] == labels[end + period]:
+            end += 1
+        while end > place and start > reached and labels[start - 1] == labels[start - 1 + period]:
+            start -= 1
+        for first in range(start, end - period + 1):
+            n_turns = (end - first) // period + 1
+            if n_turns >= (_MIN_BOX_RUN if ">" in labels[first] else 2):
+                reached = first + n_turns * period
+                yield first, reached
+                break
+        place = max(reached, end, place + period)
+
+
+def _abridged(label: str) -> str:
+    return label if len(label) <= _SPELLED_CHARS else xxhash.xxh3_128_hexdigest(label.encode())
+
+
 def _group(terms: Sequence[Term]) -> Term:
     return terms[0] if len(terms) == 1 else Term(f"({' '.join(term.label for term in terms)})", tuple(terms))
 

@@ -3,6 +3,7 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from spark_filesets.llm.main_text import extract_main_text, infer_wrappers
 from spark_filesets.llm.markup import TEXT, read_page
@@ -180,6 +181,51 @@ def test_marks_and_end_tags_count_at_every_depth(spark):
     assert extracted(frame(spark, rows, PAGES)) == dict(enumerate(text for _, text in made))
 
 
+# Made-up articles with names that sound like furniture, and one with a reader's comment inside.
+MISLEADING = [
+    '<article class="post category-social"><h2>{0}</h2><p>{1}</p><p>{2}</p></article>',
+    '<article><h1>{0}</h1><div class="entry-content has-share-buttons"><p>{1}</p><p>{2}</p></div></article>',
+    '<article><h1>{0}</h1><div class="entry social"><p>{1}</p><p>{2}</p></div></article>',
+    '<article><h1>{0}</h1><p>{1}</p><section id="related-work"><p>{2}</p></section></article>',
+    "<article><h1>{0}</h1><section id=results><p>{1}</p></section><section id=discussion><p>{2}</section></article>",
+    '<article><h1>{0}</h1><p>{1} <span class="share">{2}</span></p></article>',
+    "<article><header><h2>{0}</h2><p>{1}</p><div>From our desk</div></header><p>{2}</p></article>",
+    '<article><h1>{0}</h1><p>{1}</p><p>{2}</p><div id="discussion"><p>{3}</p></div></article>',
+    "<div class=a><h1>{0}</h1><p>{1}</p><p>{2}</p></div><div class=b><article><p>{4}</p></article></div>",
+]
+
+
+def test_evidence_overrules_names_and_declared_teasers(spark):
+    rng, rows, expected = random.Random(6), [], {}
+    for number in range(30 * len(MISLEADING)):
+        host, texts = number % len(MISLEADING), [" ".join(words(rng, n)) for n in (4, 20, 20, 60, 8)]
+        rows.append((number, f"http://h{host}.example/", f"<nav>Home</nav>{MISLEADING[host].format(*texts)}Thanks."))
+        expected[number] = " ".join(texts[:3])
+    assert extracted(frame(spark, rows, PAGES)) == expected
+
+
+def test_the_wrapper_finds_the_sample_articles_without_any_names(spark, sample_tables):
+    pages = spark.read.parquet(str(sample_tables / "sf0.01/pages.parquet"))
+    assert extracted(pages.withColumn("html", F.regexp_replace("html", ' class="[a-z]+"', ""))) == extracted(pages)
+
+
+def test_a_page_gives_the_same_text_at_any_depth(spark):
+    def boxed(html, depth):
+        return "<div>" * depth + html + "</div>" * depth
+
+    story = "The story, told at some length."
+    html = f"<div class=a><h1>Title</h1>{boxed(f'<p>{story}</p>', 30)}</div><div class=b>{boxed('Teaser', 30)}</div>"
+    rows = [(depth, f"http://h{depth}.example/", boxed(html, depth)) for depth in (0, 20, 50, 20_000)]
+    assert set(extracted(frame(spark, rows, PAGES)).values()) == {f"Title {story}"}
+
+
+@pytest.mark.parametrize("period", [2, 5, 70])
+def test_repeats_of_any_period_are_folded(period):
+    turn = "".join(f"<p class={slug(number)}>x</p>" for number in range(period))
+    heading, group, rest = expression(f"<h1>x</h1>{turn * 3}<p class={slug(0)}>x").terms
+    assert group.repeated and [len(texts) for texts in group.slot_values()] == [3] * period
+
+
 def test_odd_pages(spark):
     # Some of this markup is deliberately broken.
     cases = {
@@ -191,6 +237,8 @@ def test_odd_pages(spark):
         "<p title='>'>kept<span hidden>gone</span></p><script>never closed <p>x": "kept",
         "<article><p><a href=x>all link</a></p></article>": "all link",
         "<div>" * 5000 + "deep": "deep",
+        "<article class=a>One</article><article class=b>Two</article>": "One",
+        "<p>&#" + "0" * 5000 + "233;": "é",
         "<p>&#" + "9" * 5000 + ";": "�",
         "<article>" + "<p>a</p><h2>b</h2>" * 20_000: " ".join(["a b"] * 20_000),
     }
