@@ -84,10 +84,12 @@ def _net(points: np.ndarray, scale: float) -> list[np.ndarray]:
     return [child for child in (*children, np.concatenate([*misfits, rest])) if len(child)]
 
 
-def highest_product(centres: np.ndarray, radii: np.ndarray | float, centre: np.ndarray, radius: float) -> np.ndarray:
-    """What no inner product between a point in each of some balls and a point in one other ball can exceed."""
-    own, other = lengths(centres), lengths(centre)
-    return centres @ centre - own * other + (own + radii) * (other + radius) * (1 + SLACK)
+def highest_product(
+    centres: np.ndarray, radii: np.ndarray | float, centre: np.ndarray, radius: np.ndarray | float
+) -> np.ndarray:
+    """What no inner product can exceed between a point in each of some balls and one in another, or each of others."""
+    own, other, times = lengths(centres), lengths(centre), np.multiply.outer
+    return centres @ centre.T - times(own, other) + times(own + radii, other + radius) * (1 + SLACK)
 
 
 class DualTreeSearch:

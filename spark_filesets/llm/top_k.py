@@ -1,10 +1,10 @@
 """Exact search for the highest inner products, by dual-tree search over cover trees.
 
-Queries and data are indexed together: both fall into the same cells around sampled pivots, a crowded cell is
-split into blocks, and every block becomes a cover tree. Each query tree first searches one data tree of its
-own cell, which gives every query a floor, its kth score so far. It then travels only to those data trees
-whose covering ball can still beat its worst floor. Data trees are never copied. They stand in groves that
-one task can hold, and a query tree is sent once to a grove, however many of its trees it searches.
+Queries and data are indexed together: both fall into the cells of one :class:`~.cells.CellTree`, and the queries and
+the data of a cell become cover trees, in blocks if they are many. Each query tree first searches one data tree of its
+own cell, which gives every query a floor, its kth score so far. Its ball then descends the tree of cells, and it
+travels only to those whose covering ball can still beat its worst floor. Data trees are never copied. They stand in
+groves that one task can hold, and a query tree is sent once to a grove, however many of its trees it searches.
 """
 
 from __future__ import annotations
@@ -19,37 +19,33 @@ from pyspark.sql import functions as F
 
 from spark_filesets.functions.ordered import running
 from spark_filesets.llm.batches import Columns, map_batches, map_groups
-from spark_filesets.llm.cover_tree import SLACK, CoverTree, DualTreeSearch
-from spark_filesets.llm.sampling import bounded_sample
-from spark_filesets.llm.vectors import lengths, matrix, usable_vectors
+from spark_filesets.llm.cells import CellTree
+from spark_filesets.llm.cover_tree import CoverTree, DualTreeSearch
+from spark_filesets.llm.vectors import matrix, usable_vectors
 from spark_filesets.workspace import checkpoint, lookup_table, scratch_table, scratch_table_measuring
 
-# Pivots only decide how well blocks can be pruned, never the result. Together they hold at most this many numbers.
-_PIVOT_NUMBERS = 1 << 21
-_CELLS_AT_ONCE = 1 << 22
 _GROVE_BYTES = 64 << 20
 
-# cover_tree.highest_product, for the roots of a query tree and a data tree.
-_HIGHEST_PRODUCT = f"""
-    aggregate(zip_with(q.centre, d.centre, (x, y) -> x * y), 0D, (total, x) -> total + x)
-    - q.length * d.length + (q.length + q.radius) * (d.length + d.radius) * (1 + {SLACK}D)"""
 
-
-def top_k_inner_products(queries: DataFrame, data: DataFrame, k: int, *, block_rows: int = 16_384) -> DataFrame:
+def top_k_inner_products(
+    queries: DataFrame, data: DataFrame, k: int, *, block_rows: int = 16_384, fan_out: int = 512
+) -> DataFrame:
     """Return ``query_id, rank, vec_id, score``: for each query its ``k`` highest inner products with ``data``.
 
     Both inputs have ``vec_id, embedding``. A query never finds its own id, gets all rows if there are fewer
     than ``k``, and breaks ties towards the smaller id. Scores are doubles, and so exact for integer vectors
     whose lengths multiply to less than 2**53. Rows without an id, and vectors that are null or hold a null or
     non-finite component, take no part. Shorter vectors end in zeros. Of rows that share an id, the same one
-    counts in every run.
+    counts in every run. Vectors may have any dimension, other columns have no effect whatever their names, and there
+    are no rows if either input is empty. ``block_rows`` and ``fan_out`` shape the index, and not the result.
     """
     queries, data = usable_vectors(queries), usable_vectors(data)
-    both = queries.withColumn("is_query", F.lit(1)).unionByName(data.withColumn("is_query", F.lit(0)))
-    n_data, dimension = both.selectExpr("count_if(is_query = 0)", "greatest(max(size(vector)), 1)").first()
-    n_pivots = min(2 * n_data // block_rows, _PIVOT_NUMBERS // dimension) + 1
-    pivots = matrix(bounded_sample(data, n_data, n_pivots)["vector"], dimension)
-    trees = _index(both, pivots if len(pivots) else np.zeros((1, dimension)), block_rows)
+    both, measured = scratch_table_measuring(
+        queries.withColumn("is_query", F.lit(1)).unionByName(data.withColumn("is_query", F.lit(0))),
+        dimension="greatest(max(size(vector)), 1)",
+    )
+    cells = CellTree(both, measured["dimension"], block_rows, fan_out)
+    trees = _plant(cells.placed, measured["dimension"], block_rows)
     roots, measured = scratch_table_measuring(
         trees.withColumn("n_bytes", F.length("tree")).drop("tree"), n_bytes="coalesce(sum(n_bytes * (1 - is_query)), 0)"
     )
@@ -65,14 +61,18 @@ def top_k_inner_products(queries: DataFrame, data: DataFrame, k: int, *, block_r
         .agg(F.collect_list(F.struct("place", "score")).alias("floors"), F.min("score").alias("worst"))
     )
     worst_floors = floors.selectExpr("cell", "part", "worst", "size(floors) AS n_floors")
+    balls = scratch_table(
+        query_roots.join(worst_floors, ["cell", "part"], "left").selectExpr(
+            "*", "monotonically_increasing_id() AS id", "if(n_floors <=> size, worst, double('-inf')) AS floor"
+        )
+    )
     visits = (
-        query_roots.join(worst_floors, ["cell", "part"], "left")
-        .withColumn("to_cell", F.explode(F.sequence(F.lit(0), F.lit(n_pivots - 1))))
-        .alias("q")
-        .join(data_roots.alias("d"), F.expr("q.to_cell = d.cell"))
-        .where("NOT (d.cell = q.cell AND d.part = q.home)")
-        .where(f"NOT q.n_floors <=> q.size OR {_HIGHEST_PRODUCT} >= q.worst")
-        .selectExpr("q.cell", "q.part", "d.cell AS to_cell", "d.part AS to_part")
+        cells.within_reach(balls.selectExpr("id", "centre AS vector", "radius", "floor"))
+        .join(data_roots.select("cell", "part"), "cell")
+        .selectExpr("id", "cell AS to_cell", "part AS to_part")
+        .join(balls, "id")
+        .where("NOT (to_cell = cell AND to_part = home)")
+        .select(*homes.columns)
     )
     further = _search(visits, trees.join(floors, ["cell", "part"], "left"), groves, k)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -83,26 +83,15 @@ def top_k_inner_products(queries: DataFrame, data: DataFrame, k: int, *, block_r
     )
 
 
-def _index(both: DataFrame, pivots: np.ndarray, block_rows: int) -> DataFrame:
+def _plant(placed: DataFrame, dimension: int, block_rows: int) -> DataFrame:
     """One row per block: its ``tree``, the ball of its root and, for queries, the ``home`` part to search first."""
-    dimension, shared_pivots = pivots.shape[1], both.sparkSession.sparkContext.broadcast(pivots)
-    step = max(_CELLS_AT_ONCE // len(pivots), 1)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        half_squares = lengths(shared_pivots.value) ** 2 / 2
-        for batch in batches:
-            for first in range(0, len(batch), step):
-                some = batch.slice(first, step)
-                nearness = matrix(some["vector"], dimension) @ shared_pivots.value.T - half_squares
-                yield *some.columns, nearness.argmax(axis=1)
 
     def plant(block: pa.RecordBatch) -> Iterator[Columns]:
         ids, firsts = np.unique(block["id"].to_numpy(), return_index=True)
         tree = CoverTree.build(ids, matrix(block["vector"].take(firsts), dimension))
-        root = [len(ids), tree.centres(0), lengths(tree.centres(0)), tree.radii[0], tree.to_bytes()]
+        root = [len(ids), tree.centres(0), tree.radii[0], tree.to_bytes()]
         yield *block.select(["is_query", "cell", "part", "home"])[:1].columns, *([value] for value in root)
 
-    placed = scratch_table(map_batches(both, place, both.withColumn("cell", F.lit(0).cast("bigint")).schema))
     parts = placed.groupBy("cell").agg(
         F.expr(f"count_if(is_query = 1) div {block_rows} + 1 AS n_query_parts"),
         F.expr(f"count_if(is_query = 0) div {block_rows} + 1 AS n_data_parts"),
@@ -114,7 +103,7 @@ def _index(both: DataFrame, pivots: np.ndarray, block_rows: int) -> DataFrame:
     )
     schema = (
         "is_query int, cell bigint, part bigint, home bigint,"
-        " size int, centre array<double>, length double, radius double, tree binary"
+        " size int, centre array<double>, radius double, tree binary"
     )
     return checkpoint(map_groups(blocks, ["is_query", "cell", "part"], plant, schema))
 

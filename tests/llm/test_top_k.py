@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from spark_filesets.llm import top_k
 from spark_filesets.llm.cover_tree import CoverTree, DualTreeSearch
 from spark_filesets.llm.top_k import top_k_inner_products
 from tests.llm.corpus import VECTORS, with_clashing_columns
@@ -56,10 +57,26 @@ def test_search_over_many_blocks_equals_brute_force(spark, kind):
     if kind == "hot":
         points[::3] = 2 * points[0]
     data = frame(spark, enumerate(points.tolist()), VECTORS).repartition(3)
-    found = top_k_inner_products(data.where("vec_id % 4 = 0"), data, 5, block_rows=100)
+    found = top_k_inner_products(data.where("vec_id % 4 = 0"), data, 5, block_rows=100, fan_out=8)
     assert_same_rows(found.collect(), brute_force(points, range(0, 1500, 4), 5))
 
 
+def test_a_query_block_of_clustered_data_visits_a_few_blocks_however_many_there_are(spark, monkeypatch):
+    def counting(visits, *others):
+        n_visits.append(visits.count())
+        return search(visits, *others)
+
+    search, n_visits, rng = top_k._search, [], np.random.default_rng(4)
+    monkeypatch.setattr(top_k, "_search", counting)
+    for n_clusters in (20, 160):
+        points = rng.choice([-100.0, 100.0], (n_clusters, 32)).repeat(50, axis=0)
+        points += rng.integers(-2, 3, points.shape)
+        data = frame(spark, enumerate(points.tolist()), VECTORS)
+        found = top_k_inner_products(data.where("vec_id % 10 = 0"), data, 3, block_rows=60)
+        assert_same_rows(found.collect(), brute_force(points, range(0, len(points), 10), 3))
+        assert sum(n_visits[-2:]) < 6 * n_clusters
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(0, [1, 2]), (0, [1, 2]), (1, [-3]), (1, [-3]), (2, []), (3, None), (4, [None, 1]), (None, [9, 9])]
     data = with_clashing_columns(frame(spark, [*rows, (5, [np.nan, 1]), (6, [np.inf, 1])], VECTORS))
