@@ -7,6 +7,7 @@ missed most narrowly. Only elementwise arithmetic is used, so a vector hashes al
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -35,18 +36,26 @@ class CrossPolytopeHash:
             axes.append(min(padded, math.ceil(max(n_buckets, probes) / reached / 2)))
         return cls(random_signs(dimension, tables, len(axes), seed), tuple(axes), probes)
 
-    @classmethod
-    def tuned(cls, dimension: int, n_buckets: int, probes: int, cosine: float, miss: float) -> CrossPolytopeHash:
-        """With enough tables to miss a pair at ``cosine`` with a chance of about ``miss``, as random pairs show."""
-        first, aside = np.random.default_rng(1).normal(size=(2, _TRIAL_PAIRS, max(dimension, 2)))
+    def tables_needed(self, cosines: np.ndarray, miss: float) -> int:
+        """How many tables like these miss about the share ``miss`` of pairs at ``cosines``, as random pairs show."""
+        first, aside = np.random.default_rng(1).normal(size=(2, _TRIAL_PAIRS, self.signs.shape[1]))
         first /= lengths(first)[:, None]
         aside -= first * (first * aside).sum(axis=1, keepdims=True)
-        second = cosine * first + math.sqrt(1 - cosine**2) * aside / lengths(aside)[:, None]
-        trial = cls.random(dimension, n_buckets, 1, probes)
-        a, b = trial.buckets(first)[:, 0], trial.buckets(second)[:, 0]
-        n_met = ((a[:, :1] == b) | (b[:, :1] == a)).any(axis=1).sum()
-        tables = math.ceil(math.log(miss) / math.log(1 - (n_met + 1) / (_TRIAL_PAIRS + 2)))
-        return cls.random(dimension, n_buckets, tables, probes)
+        aside /= lengths(aside)[:, None]
+        a, tried, chances = self.buckets(first), np.unique(np.linspace(min(cosines), max(cosines), 5).round(6)), []
+        for cosine in tried:
+            b = self.buckets(cosine * first + math.sqrt(1 - cosine**2) * aside)
+            met = ((a[..., :1] == b) | (b[..., :1] == a)).any(axis=2)
+            chances.append((met.sum() + 1) / (met.size + 2))
+        misses = 1 - np.exp(np.interp(cosines, tried, np.log(chances)))
+        return next(tables for tables in itertools.count(1) if np.mean(misses**tables) <= miss)
+
+    def crowding(self, vectors: np.ndarray) -> float:
+        """The share of all vectors like these that are at home in a bucket which another one probes."""
+        buckets = self.buckets(vectors)
+        homes = np.sort(buckets[:, :, 0], axis=None)
+        n_met = (np.searchsorted(homes, buckets, "right") - np.searchsorted(homes, buckets)).sum() - homes.size
+        return max(n_met / buckets.size / len(vectors), 1 / self.n_buckets)
 
     @property
     def n_buckets(self) -> int:

@@ -22,10 +22,10 @@ class SignSketcher:
     max_differences: int
 
     @classmethod
-    def tuned(cls, dimension: int, cosine: float, miss: float, seed: int = 2) -> SignSketcher:
-        """Allow so many differences that a pair at ``cosine`` exceeds them with a chance of at most ``miss``."""
-        chance = math.acos(cosine) / math.pi
-        exactly = [math.comb(_BITS, n) * chance**n * (1 - chance) ** (_BITS - n) for n in range(_BITS + 1)]
+    def tuned(cls, dimension: int, cosines: np.ndarray | float, miss: float, seed: int = 2) -> SignSketcher:
+        """Allow so many differences that at most the share ``miss`` of pairs at ``cosines`` exceeds them."""
+        chances = np.arccos(cosines) / math.pi
+        exactly = [math.comb(_BITS, n) * np.mean(chances**n * (1 - chances) ** (_BITS - n)) for n in range(_BITS + 1)]
         max_differences = next(n for n in range(_BITS + 1) if sum(exactly[n + 1 :]) <= miss)
         return cls(random_signs(dimension, 1, -(-_BITS // padded_dimension(dimension)), seed), max_differences)
 

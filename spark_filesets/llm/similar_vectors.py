@@ -22,32 +22,36 @@ from pyspark.sql import functions as F
 
 from spark_filesets.functions.skew import salted_join, with_group_totals
 from spark_filesets.llm.batches import Columns, map_batches, map_groups
-from spark_filesets.llm.cross_polytope import CrossPolytopeHash
-from spark_filesets.llm.sign_sketch import SignSketcher
+from spark_filesets.llm.sampling import bounded_sample
 from spark_filesets.llm.tiles import TILE, joined, least_reachable, sides, tile_buckets
+from spark_filesets.llm.vector_index import VectorIndex
 from spark_filesets.llm.vectors import lengths, matrix, usable_vectors
 from spark_filesets.llm.words import Ragged
 from spark_filesets.workspace import lookup_table, scratch_table, scratch_table_measuring
 
-# Comparing two sketches costs far less than sending one, so buckets are made for this many home vectors.
-_BUCKET_ROWS = 256
 _HOSTS_AT_ONCE = 256
-# Sketches may lose this share of the links that hashing may lose.
-_SKETCH_MISS_SHARE = 0.1
 
 
 def similar_vector_groups(
-    vectors: DataFrame, threshold: float = 0.9, *, probes: int = 3, miss: float = 1e-3, block_rows: int = 2048
+    vectors: DataFrame,
+    threshold: float = 0.9,
+    *,
+    probes: int = 3,
+    miss: float = 1e-3,
+    block_rows: int = 2048,
+    sample_rows: int = 2048,
 ) -> DataFrame:
     """Return ``vec_id, n_links, component_id, kept`` for each row of ``vec_id, embedding``.
 
     Two vectors are linked if their cosine is at least ``threshold``. ``n_links`` counts a vector's direct
     links, ``component_id`` is the least id that links lead to, and only that vector is ``kept``. No false
     link is made; one right at the threshold is missed with a chance of about ``miss``, closer ones less often.
+    The hash tables are fitted to at most ``sample_rows`` different vectors, and then hold all.
 
     A vector that is null, zero or holds a null or non-finite component is linked with nothing. Shorter
     vectors end in zeros. Rows without an id are left out, and of rows that share one, the same one counts in
-    every run.
+    every run. Vectors may have any dimension, other columns have no effect whatever their names, and an empty table
+    gives no rows.
     """
     usable = usable_vectors(vectors).where("exists(vector, x -> x <> 0)")
     digests = usable.selectExpr("id", "xxhash64(vector) AS h1", "xxhash64(1, vector) AS h2", "size(vector) AS size")
@@ -57,9 +61,9 @@ def similar_vector_groups(
         n="count_if(vec_id = id)",
         dimension="coalesce(max(size), 1)",
     )
-    hasher = CrossPolytopeHash.tuned(measured["dimension"], measured["n"] // _BUCKET_ROWS, probes, threshold, miss)
-    sketcher = SignSketcher.tuned(measured["dimension"], threshold, _SKETCH_MISS_SHARE * miss)
-    matcher = _Matcher(hasher, sketcher, measured["dimension"], threshold)
+    sample = bounded_sample(usable.select("vector").distinct(), measured["n"], sample_rows)["vector"]
+    index = VectorIndex.fitted(_scaled(sample, measured["dimension"]), measured["n"], threshold, probes, miss)
+    matcher = _Matcher(index, measured["dimension"], threshold)
     distinct = usable.join(classes.where("vec_id = id").select("id", "weight"), "id")
     placed = f"{distinct.schema.toDDL()}, sketch binary, buckets array<bigint>"
     points = scratch_table(map_batches(distinct, matcher.place, placed))
@@ -141,22 +145,25 @@ def _encounters(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]
             yield residents[first : first + _HOSTS_AT_ONCE], guests
 
 
+def _scaled(vectors: pa.Array, dimension: int) -> np.ndarray:
+    """The vectors scaled by powers of two, which changes no cosine and keeps all squares in range."""
+    rows = matrix(vectors, dimension)
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
 @dataclass(frozen=True)
 class _Matcher:
-    hasher: CrossPolytopeHash
-    sketcher: SignSketcher
+    index: VectorIndex
     dimension: int
     threshold: float
 
     def _rows(self, vectors: pa.Array) -> np.ndarray:
-        """The vectors scaled by powers of two, which changes no cosine and keeps all squares in range."""
-        rows = matrix(vectors, self.dimension)
-        return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+        return _scaled(vectors, self.dimension)
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             rows = self._rows(batch["vector"])
-            sketches, buckets = [words.tobytes() for words in self.sketcher.sketch(rows)], self.hasher.buckets(rows)
+            sketches, buckets = [words.tobytes() for words in self.index.sketch(rows)], self.index.buckets(rows)
             yield *batch.columns, sketches, pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets[0].size)
 
     def close_to_centre(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -171,7 +178,7 @@ class _Matcher:
         sketches = Ragged.from_binary(tile["sketch"], np.uint64).values.reshape(len(tile), -1)
         labels, likely = tile["label"].to_numpy(), np.zeros(len(tile), bool)
         for hosts, guests in _encounters(tile):
-            close = self.sketcher.close(sketches[hosts], sketches[guests])
+            close = self.index.sketcher.close(sketches[hosts], sketches[guests])
             close &= np.not_equal.outer(labels[hosts], labels[guests])
             likely[hosts[close.any(axis=1)]] = likely[guests[close.any(axis=0)]] = True
         if likely.any():
@@ -190,7 +197,7 @@ class _Matcher:
     def _links(self, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of the pairs that reach the threshold and count in this tile."""
         rows, ids, labels = self._rows(tile["vector"]), tile["id"].to_numpy(), tile["label"].to_numpy()
-        norms, table = lengths(rows), tile["bucket"][0].as_py() // self.hasher.n_buckets
+        norms, table = lengths(rows), tile["bucket"][0].as_py() // self.index.hasher.n_buckets
         for hosts, guests in _encounters(tile):
             cosines = rows[hosts] @ rows[guests].T / np.outer(norms[hosts], norms[guests])
             linked = (cosines >= self.threshold) & np.not_equal.outer(labels[hosts], labels[guests])
@@ -202,9 +209,9 @@ class _Matcher:
 
     def _meet_first(self, hosts: np.ndarray, guests: np.ndarray, host_is_less: np.ndarray, table: int) -> np.ndarray:
         """Whether a pair met in no earlier table. If it meets in both homes, that of the lesser id counts."""
-        own, theirs = self.hasher.buckets(hosts), self.hasher.buckets(guests)
+        own, theirs = self.index.buckets(hosts), self.index.buckets(guests)
         met = np.zeros(host_is_less.shape, bool)
-        for probe in range(self.hasher.probes):
+        for probe in range(self.index.hasher.probes):
             met |= np.equal.outer(own[:, table, probe], theirs[:, table, 0]) & ~host_is_less
             for earlier in range(table):
                 met |= np.equal.outer(own[:, earlier, probe], theirs[:, earlier, 0])

@@ -1,9 +1,13 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from spark_filesets.llm import vector_index
 from spark_filesets.llm.cross_polytope import CrossPolytopeHash, rotate
 from spark_filesets.llm.sign_sketch import SignSketcher
 from spark_filesets.llm.similar_vectors import similar_vector_groups
+from spark_filesets.llm.vector_index import VectorIndex
 from tests.llm.corpus import VECTORS, with_clashing_columns
 from tests.support import as_dict, frame
 
@@ -39,13 +43,43 @@ def test_rotations_keep_angles_and_a_vector_hashes_alike_in_any_batch():
     assert (buckets // hasher.n_buckets == np.arange(3)[:, None]).all() and len(np.unique(buckets[0])) == 12
 
 
-@pytest.mark.parametrize("n_buckets", [1, 20_000, 50_000_000])
-def test_recall_at_the_threshold_holds_at_every_table_size(n_buckets):
+def leaning(rng, n, mean_cosine, dimension=64):
+    """Unit vectors that share a direction, as those of a real model do."""
+    return unit(np.sqrt(mean_cosine) + np.sqrt(1 - mean_cosine) * rng.normal(size=(n, dimension)))
+
+
+def recall(index, points, partners):
+    a, b = index.buckets(points), index.buckets(partners)
+    passed = index.sketcher.close(index.sketch(points), index.sketch(partners)).diagonal()
+    return (((a[:, :, :1] == b) | (b[:, :, :1] == a)).any(axis=(1, 2)) & passed).mean()
+
+
+@pytest.mark.parametrize("n_rows", [1, 5_000_000, 13_000_000_000])
+def test_recall_at_the_threshold_holds_at_every_table_size(n_rows):
     rng = np.random.default_rng(5)
-    points = unit(rng.normal(size=(2000, 64)))
-    hasher = CrossPolytopeHash.tuned(64, n_buckets, 3, 0.9, 1e-3)
-    a, b = hasher.buckets(points), hasher.buckets(at_cosine(rng, points, 0.9))
-    assert ((a[:, :, :1] == b) | (b[:, :, :1] == a)).any(axis=(1, 2)).mean() >= 0.99
+    index, points = VectorIndex.fitted(leaning(rng, 2000, 0), n_rows, 0.9, 3, 1e-3), leaning(rng, 2000, 0)
+    assert recall(index, points, at_cosine(rng, points, 0.9)) >= 0.99
+
+
+@pytest.mark.parametrize("mean_cosine, share_compared", [(0.5, 0.01), (0.7, 0.2)])
+def test_few_pairs_of_a_large_table_meet_although_all_share_a_direction(mean_cosine, share_compared):
+    rng = np.random.default_rng(6)
+    index = VectorIndex.fitted(leaning(rng, 2000, mean_cosine), 100_000_000, 0.9, 3, 1e-3)
+    points = leaning(rng, 500, mean_cosine)
+    buckets = index.buckets(points)
+    homes = Counter(buckets[:, :, 0].ravel().tolist())
+    n_compared = sum(homes[bucket] for bucket in buckets.ravel().tolist()) - homes.total()
+    assert n_compared < share_compared * 500 * 499 / 2
+    assert recall(index, points, at_cosine(rng, points, 0.9)) >= 0.99
+
+
+def test_vectors_that_share_a_direction_equal_brute_force(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    lone = leaning(rng, 900, 0.6)
+    points = np.concatenate([lone, at_cosine(rng, lone[:50], 0.901), at_cosine(rng, lone[50:100], 0.899)])
+    monkeypatch.setattr(vector_index, "_SENDING_COST", 1)
+    assert VectorIndex.fitted(points, len(points), 0.9, 3, 1e-5).viewpoint.any()
+    assert groups(frame(spark, enumerate(points.tolist()), VECTORS), miss=1e-5) == brute_force(points)
 
 
 @pytest.mark.parametrize("dimension", [2, 48, 64, 768])
