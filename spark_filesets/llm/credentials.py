@@ -66,6 +66,13 @@ KINDS = (
 )
 
 _PLACEHOLDER = re.compile("(?i)example|sample|dummy|placeholder|change_?me|your[_-]|redacted|x{6}|12345678|abcdefgh")
+_NUMBER = re.compile("[0-9]+(?:e[0-9]{0,3}|[df])?")
+# What source code assigns without quotes: a call or subscript, a dotted name, or a variable named after a secret.
+_CODE = re.compile(
+    r"""(?<!["']) (?: [a-z_.]++ [0-9]{0,3}+ [a-z_.]*+ [(\[]
+                    | (?= [a-z_]+\.[a-z_] | [a-z_]*(?:key|passw|secret|token) ) [a-z_.]++ (?![0-9+/=-]) )""",
+    re.ASCII | re.IGNORECASE | re.VERBOSE,
+)
 _MIN_ENTROPY_BITS = 2.5
 _CANDIDATE = "kind string, start bigint, value_start bigint, end bigint, digest binary, looks_live boolean"
 
@@ -84,11 +91,12 @@ def find_secrets(
     Each kind takes its leftmost non-overlapping matches in ``text`` and drops those that are too short. A match
     runs from ``start`` to the exclusive ``end``, in code points, and its value from ``value_start``. A value is an
     ``example`` if it has at least ``min_owners`` owners and ``min_repositories`` repositories. Otherwise it is
-    ``live`` if it looks random, and else a ``placeholder``. ``owner`` and ``repository`` name columns, in which
-    null is one more value.
+    ``live`` if it looks random, and a ``placeholder`` if it is a stand-in, a bare number or a piece of source code.
+    ``owner`` and ``repository`` name columns, in which null is one more value.
 
     A null or empty text has no candidates, and repeated rows count once. Rows that lack an id or share one are
-    scanned like all others, and a last column ``text_hash`` tells their texts apart.
+    scanned like all others, and a last column ``text_hash`` tells their texts apart. Texts are read whole, other
+    columns have no effect whatever their names, and an empty table gives no rows.
     """
 
     def propose(texts: pa.Array) -> tuple[np.ndarray, Columns]:
@@ -198,12 +206,16 @@ def _candidates(texts: pa.Array, kinds: Sequence[Kind]) -> list[tuple]:
                 if len(match["body"]) >= kind.least:
                     digest = hashlib.sha256(match["value"].encode()).digest()
                     span = match.start(), *match.span("value")
-                    found.append((position, kind.name, *span, digest, _looks_live(match["body"])))
+                    found.append((position, kind.name, *span, digest, _looks_live(kind, match)))
     return found
 
 
-def _looks_live(value: str) -> bool:
-    """Whether a value is varied, is neither a plain word nor a number, and does not call itself a stand-in."""
-    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    n_classes = sum(any(map(is_of_class, value)) for is_of_class in (str.islower, str.isupper, str.isdigit))
-    return entropy >= _MIN_ENTROPY_BITS and n_classes > 1 and not _PLACEHOLDER.search(value)
+def _looks_live(kind: Kind, match: re.Match) -> bool:
+    """Whether a value is varied, does not call itself a stand-in, and is neither a bare number nor source code."""
+    body = match["body"]
+    entropy = -sum(n / len(body) * math.log2(n / len(body)) for n in Counter(body).values())
+    if entropy < _MIN_ENTROPY_BITS or _PLACEHOLDER.search(body):
+        return False
+    if kind.prefix:
+        return True
+    return not (_CODE.match(match.string, match.start("value")) if kind.context else _NUMBER.fullmatch(body))
