@@ -76,7 +76,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     """Return, per row of ``docs``, the columns ``keep``, the likeliest language ``lang_pred`` and its ``score``.
 
     A text that is null or has no letter, and any text under a model that has learned nothing, is ``und`` with
-    score 0. A tie goes to the language that sorts first. Repeated rows each get their result.
+    score 0. A tie goes to the language that sorts first. Repeated rows each get their result. Texts are read whole,
+    other columns have no effect whatever their names, and an empty table gives no rows.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 

@@ -46,7 +46,8 @@ def scan_licences(
     is found at every place where it stands. A longer template is found through matches of ``min_match`` words, at
     most ``max_gap`` words apart; where several claim the same words, the best wins, and then the first.
 
-    A null or empty text has no words and no findings. Repeated rows each get their result.
+    A null or empty text has no words and no findings. Repeated rows each get their result. Texts are read whole,
+    other columns have no effect whatever their names, and an empty table gives no rows.
     """
     return map_texts(docs, _Scanner(templates, min_match, max_gap, min_coverage).scan, _RESULTS, keep)
 

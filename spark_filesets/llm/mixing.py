@@ -36,7 +36,8 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     """Return ``doc_id, source, size``, the number of words between ASCII white space; a null text has none.
 
     Rows without an id are left out, and of rows that share one, the same one counts in every run. A null source
-    is a source of its own.
+    is a source of its own. Texts are read whole, other columns have no effect whatever their names, and an empty table
+    gives no rows.
     """
     docs = one_row_per_id(docs)
     return scratch_table(map_texts(docs, lambda texts: [count_words(texts)], "size bigint", ["doc_id", "source"]))
@@ -85,8 +86,9 @@ def plan_mix(
     """Return ``doc_id, epoch, size, shard, position``, one row for each time that the mix takes a document.
 
     Documents are taken whole, and none again before all of its source have had their turn. A source misses its
-    target by at most half a document. Documents without words are never taken. The plan depends only on the
-    rows and ``seed``, so reruns agree.
+    target by at most half a document, and of those that would close its last gap equally well the least id does.
+    Documents without words are never taken, and without documents the plan is empty. It depends only on the rows and
+    ``seed``, so reruns agree.
     """
     sources = numbered(targets.where("target > 0"), [], ["source"], "number")
     draws, measured = scratch_table_measuring(_draws(sizes, sources, seed), n_words="coalesce(sum(size), 0)")

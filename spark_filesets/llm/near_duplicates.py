@@ -46,7 +46,8 @@ def near_duplicate_groups(
     link is made; one right at the threshold is missed with a chance of about ``miss``, closer ones far less often.
 
     A text with fewer than ``width`` words is one shingle. A null or blank text has none and is linked with
-    nothing. Rows without an id are left out, and of rows that share one, the same one counts in every run.
+    nothing. Rows without an id are left out, and of rows that share one, the same one counts in every run. Texts
+    are read whole, other columns have no effect whatever their names, and an empty table gives no rows.
     """
     matcher = _Matcher(Fraction(threshold).limit_denominator(10**6), width, setsketch.band_width(threshold, miss), miss)
     docs = one_row_per_id(docs).selectExpr("bigint(doc_id) AS id", "text")

@@ -41,7 +41,7 @@ def pack_sequences(
     The pieces of a sequence follow each other from 0 without gaps. ``key`` deals the pieces into groups of about
     ``group_rows`` and breaks ties of ``length``, so reruns agree. Rows that share a key, null or not, are all
     packed, and dealt as if each had its own. A null length takes no room, and one that is negative or above
-    ``capacity`` is refused.
+    ``capacity`` is refused. Other columns pass through whatever their names, and an empty table gives no rows.
     """
     names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     items, measured = scratch_table_measuring(
@@ -74,6 +74,26 @@ def pack_sequences(
     return placed.select("item.*", F.col("bin").alias("sequence_id"), "offset")
 
 
+def pack_tokens(pieces: DataFrame, capacity: int, *, key: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+    """Like :func:`pack_sequences`, for pieces that carry their token ``ids``, which come last in the result.
+
+    The ids are most of the bytes. They are stored once and wait there for their places, so packing never moves them.
+    """
+    names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset", "ids")]
+    stored = scratch_table(
+        pieces.select(
+            F.struct(*map(column, names)).alias("item"),
+            "length",
+            "ids",
+            F.xxhash64(*map(column, key), "ids").alias("ticket"),
+            F.monotonically_increasing_id().alias("serial"),
+        )
+    )
+    places = pack_sequences(stored.select("length", "ticket", "serial"), capacity, key=["ticket"])
+    places = lookup_table(places.select("serial", "sequence_id", "offset"))
+    return stored.join(places, "serial").select("item.*", "sequence_id", "offset", "ids")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Return ``sequence_id, ids, lengths``: the ``ids`` of each sequence's pieces end to end, and their lengths."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")

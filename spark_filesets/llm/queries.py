@@ -54,8 +54,8 @@ def best_matching_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return sequence_layout(read_table(spark, data_dir, "documents"))
+    """Where each piece of every document lies in the training sequences, with a checksum in place of its ids."""
+    return pack_sequences(standard_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +66,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the standard mix takes, beside its source's size and target."""
+    """How many words of every document the standard mix takes, beside its source's size and target.
+
+    ``shards`` and ``positions`` list, joined by commas, where each time that the document is taken puts it.
+    """
     sizes = mixing.document_sizes(read_table(spark, data_dir, "documents"))
     targets = standard_targets(sizes)
-    taken = mixing.plan_mix(sizes, targets).groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    places = F.sort_array(F.collect_list(F.struct("epoch", "shard", "position"))).alias("places")
+    taken = mixing.plan_mix(sizes, targets).groupBy("doc_id").agg(F.sum("size").alias("taken"), places)
+    listed = (f"concat_ws(',', CAST(places.{name} AS array<string>)) AS {name}s" for name in ("shard", "position"))
     return (
         mixing.with_targets(sizes, targets)
         .join(taken, "doc_id", "left")
-        .selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source")
+        .selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source", *listed)
     )
 
 
@@ -178,10 +183,9 @@ def standard_targets(sizes: DataFrame) -> DataFrame:
     return mixing.source_targets(sizes, mixing.cycling_weights(sizes, (3, 1, 2)), budget=1.5, max_epochs=2)
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` into sequences of 1,024 tokens, with a checksum standing in for the ids of each piece."""
-    pieces = token_pieces(docs, "byte_bpe_50k.json", SEQUENCE_TOKENS, end_id=2)
-    return pack_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def standard_pieces(docs: DataFrame) -> DataFrame:
+    """The token ``ids`` of ``docs`` in pieces that fit a sequence of 1,024, with their checksum ``ids_crc32``."""
+    return token_pieces(docs, "byte_bpe_50k.json", SEQUENCE_TOKENS, end_id=2).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _held_out(remainder: int, of: int) -> Column:

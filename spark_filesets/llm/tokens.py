@@ -34,7 +34,8 @@ def token_pieces(
     Only the first piece of a text can be shorter. ``ids`` holds unsigned little-endian 32-bit numbers, and
     ``start`` counts the text's ids before the piece. A null or empty text is ``end_id`` alone, and repeated rows
     each get their pieces. ``tokenizer_file`` is a ``tokenizers`` JSON file on the submitting machine; a
-    relative path starts at the folder that ``TOKENIZER_DIR`` names.
+    relative path starts at the folder that ``TOKENIZER_DIR`` names. Texts are read whole, other columns have no
+    effect whatever their names, and an empty table gives no rows.
     """
     encoder = Encoder(Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text(encoding="utf-8"))
 

@@ -1,5 +1,8 @@
+import os
+
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 
 @pytest.fixture(scope="session")
@@ -10,3 +13,9 @@ def empty_dir(sample_tables, tmp_path_factory):
         schema = pq.read_schema(sample_tables / "sf0.001" / f"{name}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return folder
+
+
+@pytest.fixture(scope="session")
+def tokenizer():
+    """The tokenizer of the ready-made jobs."""
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

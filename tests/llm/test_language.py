@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from spark_filesets.llm import gru, queries
-from spark_filesets.llm.language import identify_languages, language_spans, train_language_model
+from spark_filesets.llm.language import LanguageModel, identify_languages, language_spans, train_language_model
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import as_dict, frame
 
@@ -51,6 +51,39 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined(spark, model):
     assert all(0.8 < found[doc_id][1] <= 1 for doc_id in range(3)) and found[3][1] == 0
 
 
+def test_scores_equal_a_plain_pass_over_one_byte_at_a_time(spark, model):
+    def softsign(values):
+        return values / (1 + np.abs(values))
+
+    def read(direction, content):
+        state = np.zeros(network.recurrent.shape[2])
+        for byte in content:
+            fed = np.split(network.inputs[direction, :, byte], 3)
+            recalled = np.split(network.recurrent[direction] @ state, 3)
+            update, reset = ((1 + softsign(fed[gate] + recalled[gate])) / 2 for gate in (0, 1))
+            state = (1 - update) * state + update * softsign(fed[2] + reset * recalled[2])
+            yield network.outputs[direction] @ state
+
+    def plain(content):
+        chances = []
+        for window in (content[start : start + 128] for start in range(0, len(content), 128)):
+            for byte, forward, backward in zip(window, read(0, window), list(read(1, window[::-1]))[::-1]):
+                odds = np.exp(forward + backward + network.bias[:, 0])
+                chances += [odds / odds.sum()] * (chr(byte).isalpha() or byte >= 0x80)
+        pooled = np.mean(chances, axis=0)
+        return model.languages[pooled.argmax()], pytest.approx(pooled.max(), abs=1e-4)
+
+    rng, network = random.Random(4), model.network
+    texts = [f"{prose(rng, 'ab', rng.randrange(60))} 12, é {prose(rng, 'ba', rng.randrange(60))}" for _ in range(8)]
+    found = as_dict(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score")
+    assert found == {doc_id: plain(text.encode()) for doc_id, text in enumerate(texts)}
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = LanguageModel(model.languages, gru.ByteGRU(*map(np.zeros_like, model.network.parameters)))
+    assert identify_languages(documents(spark, ["akol"]), undecided).collect() == [(0, "ab", 0.5)]
+
+
 def test_repeated_rows_agree_wherever_they_stand(spark, model):
     text = prose(random.Random(2), "ab", 100)
     rows = identify_languages(documents(spark, [text, "ol im ak", text, text], 2), model).where("doc_id <> 1").collect()
@@ -77,3 +110,13 @@ def test_held_out_sample_documents(spark, sample_tables):
     found = queries.document_languages(spark, data_dir).join(queries.read_table(spark, data_dir, "documents"), "doc_id")
     n, accuracy = found.where("held_out").selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
     assert n > 250 and accuracy >= 0.98
+
+
+def test_held_out_labels_change_no_prediction(spark, sample_tables, tmp_path):
+    data_dir = str(sample_tables / "sf0.001")
+    mislabelled = queries.read_table(spark, data_dir, "documents").selectExpr(
+        "doc_id", "text", "if(crc32(string(doc_id)) % 3 = 1, 'xx', lang) AS lang"
+    )
+    mislabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    given, altered = (queries.document_languages(spark, folder) for folder in (data_dir, str(tmp_path)))
+    assert sorted(altered.collect()) == sorted(given.collect())

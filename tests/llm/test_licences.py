@@ -1,3 +1,4 @@
+import itertools
 import random
 
 from hypothesis import given
@@ -48,6 +49,31 @@ def test_matches_are_chained_across_edits_but_not_across_long_gaps_or_out_of_ord
     assert (apart, shuffled, [finding.coverage for finding in twice]) == ([], [], [1.0, 1.0])
 
 
+def test_the_coverage_is_that_of_the_best_of_all_chains(spark):
+    def best_coverage(parts):
+        """Try every choice of a text's ``start, first, stop`` that advances in the template without a long gap."""
+        chains = (chain for n in range(1, len(parts) + 1) for chain in itertools.combinations(parts, n))
+        return max(
+            sum(stop - first for _, first, stop in chain) / len(template)
+            for chain in chains
+            if all(b[1] >= a[2] and b[0] - (a[0] + a[2] - a[1]) <= 20 for a, b in itertools.pairwise(chain))
+        )
+
+    rng, texts, expected = random.Random(1), [], []
+    template = words(rng, 60)
+    for _ in range(200):
+        text, parts = [], []
+        for first in sorted(range(0, 60, 10), key=lambda place: place + rng.gauss(0, 6)):
+            text += words(rng, rng.choice([1, 1, 1, 3, 3, 20, 21]))
+            stop = first + rng.choice([3, 4, 9, 10, 10, 10])
+            parts += [(len(text), first, stop)] * (stop - first >= 4)
+            text += template[first:stop]
+        texts.append(" ".join(text))
+        expected.append([best] if (best := best_coverage(parts)) >= 0.6 else [])
+    found = findings(spark, texts, [Template("made-up", " ".join(template))])
+    assert [[finding.coverage for finding in some] for some in found] == expected and any(expected)
+
+
 def test_phrases_count_at_every_place_and_odd_texts_have_none(spark):
     texts = [None, "", "a", "a", "A,a_a", "a aé", "x " * 700_000 + "a a"]
     found = findings(spark, texts, [Template("echo", "a a")])

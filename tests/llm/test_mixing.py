@@ -1,7 +1,11 @@
+import itertools
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spark_filesets.llm import mixing
 from spark_filesets.llm.queries import standard_targets
@@ -52,6 +56,27 @@ def test_sources_meet_their_targets_in_even_and_repeatable_shards(spark, sizes):
     assert sorted(map(tuple, again.values)) == sorted(map(tuple, plan.values))
 
 
+def test_the_documents_taken_equal_a_plain_reading_of_each_source(spark, sizes):
+    targets, expected = standard_targets(sizes), Counter()
+    in_order = sizes.where("size > 0").orderBy(F.xxhash64("doc_id", F.lit(0))).collect()
+    for source, target in as_dict(targets, "source", "target").items():
+        docs, gap = [row for row in in_order if row.source == source], math.floor(target + 0.5)
+        for place, row in itertools.cycle(enumerate(docs)):
+            if row["size"] > gap:
+                closers = [(abs(row["size"] - gap), row.doc_id) for row in docs[place:] if row["size"] < 2 * gap]
+                expected.update(doc_id for _, doc_id in sorted(closers)[:1])
+                break
+            expected[row.doc_id] += 1
+            gap -= row["size"]
+    assert Counter(row.doc_id for row in mixing.plan_mix(sizes, targets).collect()) == expected
+
+
+def test_of_documents_that_close_a_gap_equally_well_the_least_id_does(spark):
+    sizes = frame(spark, [(doc_id, "a", 10) for doc_id in range(5, 25)], SIZES)
+    targets = frame(spark, [("a", 200, 8.0)], "source string, source_size bigint, target double")
+    assert mixing.plan_mix(sizes, targets).collect() == [(5, 0, 10, 0, 0)]
+
+
 def test_blocks_are_dealt_once_each_with_hypergeometric_counts(spark):
     quotas = {1: 12_000, 2: 27_999, 3: 1}
     dealt = mixing.deal_blocks(frame(spark, quotas.items(), "number bigint, quota bigint"), 400).toPandas()

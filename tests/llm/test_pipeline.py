@@ -1,15 +1,18 @@
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from spark_filesets.llm.packing import assemble_sequences
 from spark_filesets.llm.queries import read_table
+from spark_filesets.llm.tokens import TOKEN_ID
 from spark_filesets.workspace import scratch_table
 
 # Made up for the test.
 SECRET = "Zq8vN3kLw7Rt5YxB2mHc"
 
 
-def test_every_stage_takes_effect(spark, sample_tables, tmp_path):
+def test_every_stage_takes_effect(spark, sample_tables, tmp_path, tokenizer):
     docs, labels = (pq.read_table(sample_tables / "sf0.01" / f"{name}.parquet") for name in ("documents", "labels"))
     labelled = docs.to_pandas().merge(labels.to_pandas())
     copied, leaking = labelled[(labelled.quality == 1) & (labelled.n_chars > 3000)].text[:2]
@@ -37,6 +40,12 @@ def test_every_stage_takes_effect(spark, sample_tables, tmp_path):
     assert sorted(packed[packed.piece == 0].doc_id) == sorted(mixed.doc_id)
     assert packed.groupby("sequence_id").length.sum().max() <= 1024
 
+    once = packed.drop_duplicates(["doc_id", "piece"]).sort_values("piece").groupby("doc_id").ids.agg(b"".join)
+    decoded = {doc_id: tokenizer.decode(np.frombuffer(ids, TOKEN_ID)[:-1], False) for doc_id, ids in once.items()}
+    assert decoded == dict(zip(mixed.doc_id, mixed.text))
+    sequences = assemble_sequences(current).toPandas()
+    assert sequences.ids.map(len).sum() == TOKEN_ID.itemsize * packed.length.sum()
+
 
 def test_no_documents_give_no_sequences(spark, empty_dir):
     assert corpus_pipeline.run(spark, str(empty_dir)).isEmpty()

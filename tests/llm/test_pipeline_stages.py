@@ -62,6 +62,12 @@ def test_masking_keeps_every_row_and_reaches_the_end_of_a_long_text(run, odd):
     assert all(row.n_chars == len(row.text) for row in masked if row.n_chars is not None)
 
 
+def test_masking_leaves_numbers_and_code_alone(spark, run):
+    texts = ["pi is 3.14159265358979323846", "token = tokenizer.next_token()"]
+    masked = run(corpus_pipeline.mask_secrets, frame(spark, enumerate(texts), DOCUMENTS))
+    assert sorted(row.text for row in masked) == texts
+
+
 def test_the_mix_takes_named_documents_with_words_at_most_twice(run, odd):
     mixed = run(corpus_pipeline.mix_sources, odd)
     assert Counter(row.doc_id for row in mixed) == {-3: 2, -4: 2, -5: 1}

@@ -1,10 +1,15 @@
+import itertools
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from spark_filesets.llm import quality, queries
-from spark_filesets.session import session_settings
+from spark_filesets.llm.ngrams import N_MEASURES
+from spark_filesets.llm.pu_risk import loss_as_bad, minimise_risk
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import as_dict
 
@@ -38,34 +43,76 @@ def test_the_bound_on_trusted_rows_leaves_no_unlabelled_row_out(spark):
     assert bounded.weights == pytest.approx(whole.weights) and bounded.prior == pytest.approx(whole.prior)
 
 
+def test_surface_features_equal_a_direct_count(spark):
+    def plain(text):
+        content, words = text.encode(), text.encode().lower().split()
+        classes = (rb"[A-Z]", rb"[0-9]", rb"[ \t]", rb"[\r\n]", rb"[.,;:]", rb"[!?]", rb"[\"'()-]")
+        n_bytes = [len(re.findall(pattern, content)) for pattern in (*classes, rb"[#$%&*+/<=>@\[\\\]^_`{|}~]")]
+        lengths = [(0, 3), (6, 10), (11, len(content)), (21, len(content))]
+        n_words = [sum(low <= len(word) <= high for word in words) for low, high in lengths]
+        n_words.append(sum(word == following for word, following in itertools.pairwise(words)))
+        for width in (1, 2, 5):
+            runs = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
+            n_words.append(len(runs) - len(set(runs)))
+        shares = [n / (len(content) + 40) for n in n_bytes] + [n / (len(words) + 8) for n in n_words]
+        return pytest.approx([*shares, math.log1p(len(words))])
+
+    rng = random.Random(4)
+    texts = ["", "Go go GO!\r\n(é) 42 " + "x" * 21, *(made_up_text(rng, number % 2) for number in range(20))]
+    found = as_dict(quality.text_features(documents(spark, texts)), "doc_id", "features")
+    assert [found[doc_id][:-N_MEASURES] for doc_id in range(len(texts))] == list(map(plain, texts))
+
+
+def test_gibberish_and_scrambled_sentences_among_the_unlabelled_rows_are_rejected(spark):
+    # A made-up language in which each word has only a few successors, and two deliberate corruptions of it.
+    rng = random.Random(5)
+    successors = {word: rng.sample(VOCABULARY, 4) for word in VOCABULARY}
+
+    def text(kind):
+        walk = itertools.accumulate(range(120), lambda word, _: rng.choice(successors[word]), initial="the")
+        words = rng.sample(list(walk), 121) if kind == "scrambled" else walk
+        prose = " ".join(words)
+        return re.sub("[a-z]", lambda _: rng.choice("bcdfghjklmnpqrst"), prose) if kind == "gibberish" else prose
+
+    kinds = ["good"] * 1700 + ["gibberish", "scrambled"] * 150
+    features = quality.text_features(documents(spark, list(map(text, kinds))))
+    model = quality.train_quality_model(features, features.where("doc_id < 500"))
+    scores = as_dict(quality.score_quality(features, model), "doc_id", "score")
+    passed = Counter(kinds[doc_id] for doc_id, score in scores.items() if score >= 0.7)
+    assert passed["good"] >= 1680 and passed["gibberish"] + passed["scrambled"] <= 3
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("broadcast_bytes", ["0", "10000000"])
-def test_the_corpus_loss_is_the_mean_over_every_row(spark, broadcast_bytes):
+def test_the_corpus_loss_is_the_mean_over_every_row(spark):
     rng = random.Random(3)
     features = quality.text_features(documents(spark, [made_up_text(rng, number < 250) for number in range(300)]))
     rows = np.array([row.features for row in features.orderBy("doc_id").collect()])
     weights = np.linspace(-1, 1, 2 * quality.N_FEATURES + 1)
     model = quality.QualityModel(np.median(rows[:250], axis=0), rows[:250].std(axis=0) + 1e-3, weights, 1.0)
-    with session_settings(spark, {"spark.filesets.broadcastBytes": broadcast_bytes}):
-        loss = quality.corpus_loss(features, model)(weights)
-    assert loss.value == pytest.approx(np.logaddexp(0, model.design(rows) @ weights).mean())
-    assert loss.slopes == pytest.approx(model.scores(rows) @ model.design(rows) / len(rows))
+    trials, nudge = np.array([weights, -weights]), 0.01 * np.cos(np.arange(len(weights)))
+    for trial, loss in zip(trials, quality.corpus_loss(features, len(rows), model, trials), strict=True):
+        assert loss.value == pytest.approx(np.logaddexp(0, model.design(rows) @ trial).mean())
+        assert loss.after(nudge) == pytest.approx(np.logaddexp(0, model.design(rows) @ (trial + nudge)).mean())
+
 
+@pytest.mark.parametrize("prior", [0.4, 0.7, 0.9])
+def test_a_dozen_passes_reach_the_risk_of_a_search_over_a_grid(prior):
+    rng = np.random.default_rng(0)
+    corpus = np.column_stack([rng.normal(size=600) + 3 * (np.arange(600) >= 420), np.ones(600)])
+    positive = np.column_stack([rng.normal(size=400), np.ones(400)])
 
-def test_the_slopes_follow_the_unbiased_risk_until_its_bad_part_turns_negative():
-    def bad_part(logits):
-        return np.logaddexp(0, logits[3:]).mean() - 0.6 * np.logaddexp(0, logits[:3]).mean()
+    def risk(weights):
+        on_bad = np.logaddexp(0, corpus @ weights).mean() - prior * np.logaddexp(0, positive @ weights).mean()
+        return prior * np.logaddexp(0, -positive @ weights).mean() + max(on_bad, 0) + 0.0025 * weights[0] ** 2
 
-    def objective(logits):
-        good_part = 0.6 * np.logaddexp(0, -logits[:3]).mean()
-        return -bad_part(logits) if bad_part(logits) < 0 else bad_part(logits) + good_part
+    found = minimise_risk(positive, lambda trials: [loss_as_bad(corpus, one, 600) for one in trials], prior, 12)
+    assert risk(found) <= 1.02 * min(map(risk, itertools.product(np.arange(-6, 0, 0.1), np.arange(-2, 9, 0.1))))
 
-    modest, overfitted = np.array([1, 0, 0.5, 1, -1]), np.array([9, 8, 7, -5.0, -6])
-    assert bad_part(modest) > 0 > bad_part(overfitted)
-    for logits in (modest, overfitted):
-        slopes = np.concatenate(quality.non_negative_risk_slopes(logits[:3], logits[3:], 0.6))
-        differences = [(objective(logits + 1e-6 * axis) - objective(logits)) / 1e-6 for axis in np.eye(5)]
-        assert slopes == pytest.approx(differences, abs=1e-5)
+
+def test_a_score_right_at_the_threshold_stays(spark):
+    docs = documents(spark, ["at", "below"])
+    scores = quality.text_features(docs).selectExpr("text_hash", "0.7D - doc_id * 1e-9 AS score")
+    assert quality.drop_low_quality(docs, scores, queries.MIN_QUALITY).collect() == [(0, "at")]
 
 
 def test_odd_texts_get_scores_and_the_whole_text_counts(spark):
@@ -78,7 +125,7 @@ def test_odd_texts_get_scores_and_the_whole_text_counts(spark):
     scored = quality.score_quality(features, model)
     scores = as_dict(scored.selectExpr("doc_id", "round(score, 9) AS score").distinct(), "doc_id", "score")
     assert scored.count() == 806 and 0 <= scores[400] == scores[401] <= 1 and scores[402] < 0.1
-    kept = quality.drop_low_quality(docs, model, 0.7)
+    kept = quality.drop_low_quality(docs, scored, 0.7)
     assert kept.columns == docs.columns and kept.count() == sum(score >= 0.7 for score in scores.values())
 
 
@@ -93,3 +140,12 @@ def test_held_out_sample_documents(spark, sample_tables):
     found = queries.document_quality(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     passed = as_dict(found.where("held_out").groupBy("quality").avg("predicted"), "quality", "avg(predicted)")
     assert passed[1] >= 0.99 and passed[0] <= 0.03
+
+
+def test_held_out_labels_change_no_score(spark, sample_tables, tmp_path):
+    data_dir = str(sample_tables / "sf0.001")
+    flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality) AS quality"
+    queries.read_table(spark, data_dir, "labels").selectExpr("doc_id", flipped).write.save(f"{tmp_path}/labels.parquet")
+    queries.read_table(spark, data_dir, "documents").select("doc_id", "text").write.save(f"{tmp_path}/documents.parquet")
+    given, altered = (queries.document_quality(spark, folder) for folder in (data_dir, str(tmp_path)))
+    assert as_dict(altered, "doc_id", "score") == pytest.approx(as_dict(given, "doc_id", "score"))
