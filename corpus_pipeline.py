@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_filesets.llm import credentials, mixing, quality, queries
+from spark_filesets.llm import credentials, mixing, packing, quality, queries
 from spark_filesets.llm.near_duplicates import drop_near_duplicates
 from spark_filesets.workspace import scratch_table
 
@@ -21,8 +21,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Only the text decides, so equal texts and repeated rows stay or go together, with or without an id. A null text
     is judged as an empty one, and a score right at the threshold stays. If no document is trusted, all stay.
     """
-    model = queries.standard_quality_model(quality.text_features(docs), queries.read_table(spark, sf_dir, "labels"))
-    return quality.drop_low_quality(docs, model, queries.MIN_QUALITY)
+    features = quality.text_features(docs)
+    model = queries.standard_quality_model(features, queries.read_table(spark, sf_dir, "labels"))
+    return quality.drop_low_quality(docs, quality.score_quality(features, model), queries.MIN_QUALITY)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +36,12 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask what may be one owner's secret. Widely copied examples stay, as do stand-ins of the rarer kinds.
+    """Mask what may be one owner's secret. Widely copied examples stay, as do stand-ins, bare numbers and code.
 
     Every row stays, even a repeated one or one without an id, and ``n_chars`` follows a masked text. Null and empty
     texts are unchanged. A null source is one more owner, and secrets that overlap share one mask.
     """
-    is_base = F.col("kind").isin([kind.name for kind in credentials.BASE_KINDS])
-    is_suspect = (F.col("verdict") == credentials.LIVE) | (is_base & (F.col("verdict") != credentials.EXAMPLE))
-    return credentials.redact(docs, credentials.find_secrets(docs).where(is_suspect))
+    return credentials.redact(docs, credentials.find_secrets(docs).where(F.col("verdict") == credentials.LIVE))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +58,10 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document, repeats included, its place in a training sequence.
 
     A null or empty text is the end token alone, and rows without an id are packed like all others. Pieces of equal
-    length take their turn by a hash of id and number. Of the input's columns only ``doc_id`` is returned.
+    length take their turn by a hash of id, number and tokens. Of the input's columns only ``doc_id`` is returned. Each
+    piece has its token ``ids``, which :func:`~spark_filesets.llm.packing.assemble_sequences` strings together.
     """
-    return queries.sequence_layout(docs)
+    return packing.pack_tokens(queries.standard_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
