@@ -73,7 +73,6 @@ def flat_map_texts(
     work: Callable[[pa.Array], tuple[np.ndarray, Columns]],
     results: str,
     keep: Sequence[str] = ("doc_id",),
-    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn each whole ``text`` into any number of rows with the columns ``keep`` and the DDL ``results``.
 
@@ -85,7 +84,7 @@ def flat_map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for part in slices(batch, "text", slice_bytes):
+            for part in slices(batch, "text"):
                 origins, columns = work(part["text"])
                 yield [*(values.take(origins) for values in part.columns[1:]), *columns]
 

@@ -10,20 +10,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from spark_filesets.llm.batches import Columns, flat_map_texts
-from spark_filesets.llm.words import Ragged, ranges
+from spark_filesets.llm.words import Ragged, hash_values, ranges
 
 TOKEN_ID = np.dtype("<u4")
 
 _CLOSING_MARKS = b".,;:!?\n"
-_SLICE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 20 << 20
+_SLOTS = 1 << 20
 _WORDS_PER_RUN = 64
 _TEXTS_PER_CALL = 64
-_NOTHING = pa.array([], pa.large_binary())
 
 
 def token_pieces(
@@ -48,7 +48,7 @@ def token_pieces(
         starts = np.maximum(stops - max_tokens, 0)
         return origins, (numbers, starts, stops - starts, Ragged.of_sizes(ids, stops - starts).to_binary())
 
-    return flat_map_texts(docs, cut, "piece int, start bigint, length bigint, ids binary", keep, _SLICE_BYTES)
+    return flat_map_texts(docs, cut, "piece int, start bigint, length bigint, ids binary", keep)
 
 
 class Encoder:
@@ -60,7 +60,8 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition, self._wordwise = definition, _can_cut_into_words(json.loads(definition))
-        self._known_words = self._known_ids = _NOTHING
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._slots = np.empty(0, np.int32)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -81,16 +82,26 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._wordwise:
             return self._ask(texts)
-        if self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
-            self._known_words = self._known_ids = _NOTHING
-        content, n_known = Ragged.from_binary(texts), len(self._known_words)
+        content = Ragged.from_binary(texts)
         cuts = _cuts(content)
-        words = pa.concat_arrays([self._known_words, Ragged(content.values, cuts).to_binary()]).dictionary_encode()
-        self._known_words = words.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, self._ask_words(words.dictionary[n_known:])])
-        by_word = Ragged.from_binary(self._known_ids.take(words.indices[n_known:]), TOKEN_ID)
+        words = Ragged(content.values, cuts).to_binary().dictionary_encode()
+        by_word = Ragged.from_binary(self._recall(words.dictionary).take(words.indices), TOKEN_ID)
+        pa.default_memory_pool().release_unused()
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(cuts, content.offsets)])
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A word's hash picks a slot, which points to the last word that fell into it."""
+        if not 0 < self._known_words.nbytes + self._known_ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words = self._known_ids = pa.array([b""], pa.large_binary())
+            self._slots = np.zeros(_SLOTS, np.int32)
+        slots = hash_values(words) % _SLOTS
+        places = self._slots[slots]
+        is_new = pc.not_equal(self._known_words.take(places), words).to_numpy(zero_copy_only=False)
+        self._slots[slots[is_new]] = places[is_new] = len(self._known_words) + np.arange(is_new.sum())
+        self._known_words = pa.concat_arrays([self._known_words, words.filter(is_new)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._ask_words(words.filter(is_new))])
+        return self._known_ids.take(places)
+
     def _ask_words(self, words: pa.Array) -> pa.Array:
         content = Ragged.from_binary(words)
         spaced = (content.values[content.offsets[:-1]] == 0x20) & _ends_visibly(content.values)[content.offsets[1:] - 1]

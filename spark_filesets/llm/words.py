@@ -91,10 +91,13 @@ def true_runs(flags: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(flags.values & ~joined[:-1]), np.flatnonzero(flags.values & ~joined[1:]) + 1
 
 
+def hash_values(values: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64)
+
+
 def hash_words(words: Ragged) -> Ragged:
     encoded = words.values.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    return Ragged(hashes[encoded.indices.to_numpy()], words.offsets)
+    return Ragged(hash_values(encoded.dictionary)[encoded.indices.to_numpy()], words.offsets)
 
 
 def shingle_sets(hashed: Ragged, width: int) -> Ragged:
