@@ -80,8 +80,9 @@ KINDS = (
 
 def stems(word: Column) -> Column:
     """Generalise as one does a postcode: to the first four characters and a star, and then to the first two."""
-    shortened = (F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in (4, 2))
-    return F.array_compact(F.array(*shortened))
+    narrow, broad = (F.concat(F.substring(word, 1, n), F.lit("*")) for n in (4, 2))
+    length = F.length(word)
+    return F.when(length > 4, F.array(narrow, broad)).when(length > 2, F.array(broad)).otherwise(F.array())
 
 
 @dataclass(frozen=True)
@@ -138,10 +139,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """``entity, term, n_entity, n_term, n_both, disclosure`` for the pairs that occur in enough surroundings.
+    """``entity, term, n_entity, n_term, n_both, disclosure`` for every term that reveals an entity.
 
     The counts are of documents, which are read as by :func:`find_personal_data`. An entity that every document
-    mentions has no information to give away, and a null disclosure.
+    mentions has no information to give away.
     """
     return _disclosures(docs, _mentions(_suspects(docs.select("text"), policy)), policy)
 
@@ -150,7 +151,7 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     """``row, spans``, the first being a struct of the document's own columns."""
     suspects = _suspects(docs, policy)
     mentions = _mentions(suspects)
-    revealing = scratch_table(_disclosures(docs, mentions, policy).where(F.col("disclosure") > policy.max_disclosure))
+    revealing = scratch_table(_disclosures(docs, mentions, policy))
     terms = lookup_table(
         _revealing_words(suspects, mentions, revealing, policy),
         row_bytes="aggregate(terms, 32L, (total, span) -> total + 64 + octet_length(span.replacement))",
@@ -212,29 +213,54 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
         n_entity="count(DISTINCT doc)",
         n_contexts="count(DISTINCT context)",
     )
-    pairs, measured = scratch_table_measuring(
-        recurring.select("entity", "n_entity", "doc", "context", F.explode(policy.terms(F.col("words"))).alias("term"))
+    nearby = F.explode(policy.terms(F.col("words"))).alias("term")
+    pairs = scratch_table(
+        recurring.select("entity", "n_entity", "doc", "context", nearby)
         .groupBy("entity", "n_entity", "term")
         .agg(F.count_distinct("doc").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
-        .where(F.col("n_contexts") >= policy.min_contexts),
-        n_bytes="coalesce(sum(32 + octet_length(term)), 0)",
+        .where(F.col("n_contexts") >= policy.min_contexts)
     )
-    occurrences = docs.select(F.explode(policy.terms(_words(whole_text()))).alias("term"))
-    if fits_broadcast(docs.sparkSession, measured["n_bytes"]):
-        occurrences = occurrences.join(F.broadcast(pairs.select("term").distinct()), "term", "left_semi")
-    counts = occurrences.groupBy("term").agg(F.count("*").alias("n_term"))
     information = F.log(F.lit(docs.count()) / F.col("n_entity"))
-    handed_over = information + F.log(F.col("n_both") / F.col("n_term"))
-    return salted_join(pairs, counts, ["term"], spread_by=["entity"]).select(
-        "entity", "term", "n_entity", "n_term", "n_both", F.try_divide(handed_over, information).alias("disclosure")
+    disclosure = F.try_divide(information + F.log(F.col("n_both") / F.col("n_term")), information).alias("disclosure")
+
+    def revealing(candidates: DataFrame, counts: DataFrame) -> DataFrame:
+        counted = salted_join(candidates.drop("n_term"), counts, ["term"], spread_by=["entity"])
+        judged = counted.select("entity", "term", "n_entity", "n_term", "n_both", disclosure)
+        return judged.where(F.col("disclosure") > policy.max_disclosure)
+
+    # Disclosure only falls as a term is found in more documents, so the words near mentions clear all common terms.
+    doubtful, measured = scratch_table_measuring(
+        revealing(pairs, _documents_per_term(mentions.select("doc", nearby))),
+        n_bytes="coalesce(sum(32 + octet_length(term)), 0)",
     )
+    if not measured["n_bytes"]:
+        return doubtful
+    if not fits_broadcast(docs.sparkSession, measured["n_bytes"]):
+        all_terms = docs.select(F.explode(policy.terms(_words(whole_text()))).alias("term"))
+        return revealing(doubtful, all_terms.groupBy("term").agg(F.count("*").alias("n_term")))
+    occurrences = _forms_of_words(docs, policy).join(F.broadcast(doubtful.select("term")), "term", "left_semi")
+    return revealing(doubtful, _documents_per_term(scratch_table(occurrences)))
+
+
+def _forms_of_words(docs: DataFrame, policy: Policy) -> DataFrame:
+    """``doc, term`` for every form of every word. Unlike functions over arrays, this runs as generated code."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("doc"), _words(whole_text()).alias("words"))
+    words = numbered.select("doc", F.explode_outer(F.array_distinct("words")).alias("word"))
+    lowered = words.withColumn("word", F.lower("word"))
+    return lowered.select("doc", F.explode_outer(policy.forms(F.col("word"))).alias("term"))
+
+
+def _documents_per_term(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy("term").agg(F.count_distinct("doc").alias("n_term"))
 
 
 def _revealing_words(suspects: DataFrame, mentions: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """``doc, terms``: the spans of the words, anywhere in a text, of which some form reveals one of its entities."""
     words = spans.matches(F.make_valid_utf8("row.text"), _WORD)
+    exposed = salted_join(mentions, revealing.select("entity").distinct(), ["entity"], "left_semi", spread_by=["doc"])
     forms = (
-        suspects.where("size(mentions) > 0")
+        IdSet(exposed.select("doc").distinct())
+        .among(suspects)
         .select("doc", F.inline(words))
         .select("doc", "start", "end", spans.once(F.lower("value"), policy.forms).alias("forms"))
         .select("*", F.posexplode_outer("forms").alias("level", "term"))

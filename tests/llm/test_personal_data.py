@@ -103,7 +103,8 @@ def test_words_stay_without_proof(spark, texts, policy):
     assert [kind for (kind,) in kinds.collect()] == ["email"]
 
 
-def test_disclosures_equal_a_direct_count(spark):
+@pytest.mark.parametrize("max_disclosure", [-math.inf, 0.1])
+def test_disclosures_equal_a_direct_count(spark, max_disclosure):
     rng = random.Random(2)
 
     def passage(owner):
@@ -125,11 +126,12 @@ def test_disclosures_equal_a_direct_count(spark):
     def expected(address, term):
         n_entity, n_term, n_both = (len(docs_of[key]) for key in (address, term, (address, term)))
         mutual = math.log(len(sides) * n_both / (n_entity * n_term))
-        return n_entity, n_term, n_both, pytest.approx(mutual / math.log(len(sides) / n_entity))
+        return n_entity, n_term, n_both, mutual / math.log(len(sides) / n_entity)
 
-    found = disclosures(documents(spark, [" ".join(side) for side in sides]), Policy(reach=2)).collect()
-    assert {(row.entity.removeprefix("email:"), row.term): row[2:] for row in found} == {
-        pair: expected(*pair) for pair, contexts in contexts_of.items() if len(contexts) >= 3
+    found = disclosures(documents(spark, [" ".join(side) for side in sides]), Policy(max_disclosure, reach=2)).collect()
+    attested = {pair: expected(*pair) for pair, contexts in contexts_of.items() if len(contexts) >= 3}
+    assert found and {(row.entity.removeprefix("email:"), row.term): row[2:] for row in found} == {
+        pair: pytest.approx(counts) for pair, counts in attested.items() if counts[-1] > max_disclosure
     }
 
 
