@@ -8,8 +8,8 @@ There are three steps, and none of them needs both roots:
 3. At the replica, :func:`apply_patches` rebuilds the files and puts in place those that have the source's digests.
 
 The unit of work is a range of a file, which a task holds in memory, so a huge file occupies many tasks. Old bytes
-are found wherever in the file they lay. A file of one range sends at most 4 KiB and 2% of its size beyond the
-stretch from its first edit to its last. Each border between ranges may cost a few more chunks.
+are found wherever in the file they lay, and on request in other files. A file of one range sends at most 4 KiB and 2%
+of its size beyond the stretch from its first edit to its last. Each border between ranges may cost a few more chunks.
 """
 
 from __future__ import annotations
@@ -20,20 +20,21 @@ import itertools
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_filesets.functions.chunking import chunk_spans, mean_chunk_bytes
-from spark_filesets.functions.tasks import map_partitions, spread
+from spark_filesets.functions.skew import salted_join
+from spark_filesets.functions.tasks import map_partitions, spread, task_count, with_results
 from spark_filesets.operators.content import digest, verified
 from spark_filesets.operators.ranges import assemble, byte_ranges, read_exactly
 from spark_filesets.operators.report import error_text, save_report
-from spark_filesets.operators.selection import match
+from spark_filesets.operators.sync import IS_COPY, sync
 from spark_filesets.operators.validation import require_safe
-from spark_filesets.sources.listing import is_temporary, list_roots
-from spark_filesets.sources.roots import folder_outside, open_existing, open_pair
+from spark_filesets.sources.roots import folder_outside, open_existing
 from spark_filesets.sources.snapshots import Location, latest_snapshot, save_table
 from spark_filesets.sources.stores import Root, Store, open_store
 from spark_filesets.sources.stores.base import Stat
@@ -43,11 +44,12 @@ PATCH_RANGE_BYTES = 64 << 20
 
 _CHUNK_DIGEST_BYTES = 16
 _LITERAL_BYTES = 1 << 20
+_OF_RANGE = ["key", "part_no"]
 # A row stands for a range, with its SHA-256, or for a distinct chunk of it, with the places where that starts.
 _OUTLINE = "key string, size long, part_no long, sha256 string, chunk binary, n_bytes long, starts array<long>"
 _PATCH = (
     "key string, size long, mtime_ms long, part_no long, sha256 string,"
-    " position long, n_bytes long, old_position long, content binary, error string"
+    " position long, n_bytes long, old_key string, old_position long, content binary, error string"
 )
 
 
@@ -58,95 +60,121 @@ class _Step(NamedTuple):
     part_no: int
     sha256: str | None
     n_bytes: int
+    old_key: str | None
     old_position: int | None
     content: bytes | None
     error: str | None
 
 
-def sync_by_patches(
-    spark: SparkSession,
-    src: Root,
-    dst: Root,
-    *,
-    include: Sequence[str] = (),
-    exclude: Sequence[str] = (),
-    range_bytes: int = PATCH_RANGE_BYTES,
-    report_dir: Location | None = None,
-) -> DataFrame:
-    """Take all three steps for the source's objects, and return the report of :func:`apply_patches`.
+@dataclass(frozen=True)
+class Patches:
+    """Takes all three steps for the copies of a ``sync``, whose report then has the ``bytes_sent`` for each.
 
-    Times decide nothing, and nothing is deleted. ``report_dir`` also keeps the ``summary`` and the ``patches``.
+    Only the files that the plan changes are chunked. With ``reuse_extra`` so are those that only the replica has, and
+    any new file may take bytes from them: one that was renamed, edited on the way or split costs little. The job's
+    folder keeps the ``summary`` and the ``patches``.
     """
-    src, dst = open_pair(src, dst)
-    folder = folder_outside(spark, report_dir, src, dst)
-    new, old = (
-        match(listing.where(~is_temporary()), include=include, exclude=exclude)
-        for listing in list_roots(spark, [src, dst])
-    )
-    summarise(old, new, dst, f"{folder}/summary", range_bytes=range_bytes)
-    make_patches(new, src, f"{folder}/summary", f"{folder}/patches")
-    return apply_patches(spark, f"{folder}/patches", dst, report_dir=folder)
+
+    reuse_extra: bool = False
+    range_bytes: int = PATCH_RANGE_BYTES
+
+    def copy(self, plan: DataFrame, src: Store, dst: Store, folder: str) -> DataFrame:
+        def as_it_is_now(key: str, planned_size: int | None) -> tuple[int, int | None]:
+            try:
+                return src.describe(key)
+            except OSError:
+                return planned_size or 0, None
+
+        spark, in_replica = plan.sparkSession, ["key", "dst_size AS size"]
+        copies = plan.where(IS_COPY).selectExpr("key", "src_size AS size").repartition(task_count(spark))
+        new = checkpoint(with_results(copies, as_it_is_now, copies.columns, "size long, mtime_ms long", src.threads))
+        old = plan.where("action = 'update' AND dst_size > 0").selectExpr(*in_replica)
+        spare = plan.where("reason = 'extra' AND dst_size > 0").selectExpr(*in_replica) if self.reuse_extra else None
+        summarise(old, new, dst, f"{folder}/summary", spare=spare, range_bytes=self.range_bytes)
+        make_patches(new, src, f"{folder}/summary", f"{folder}/patches", even_if_equal=True)
+        return _rebuilt(spark, f"{folder}/patches", dst)
+
+
+def sync_by_patches(
+    spark: SparkSession, src: Root, dst: Root, *, range_bytes: int = PATCH_RANGE_BYTES, **options: object
+) -> DataFrame:
+    """A ``sync`` with any of its ``options``, in which only content decides and changes travel as :class:`Patches`."""
+    return sync(spark, src, dst, compare="checksum", via=Patches(range_bytes=range_bytes), **options)
 
 
 def summarise(
-    manifest: DataFrame, wanted: DataFrame, root: Root, summary_path: Location, *, range_bytes: int = PATCH_RANGE_BYTES
+    manifest: DataFrame,
+    wanted: DataFrame,
+    root: Root,
+    summary_path: Location,
+    *,
+    spare: DataFrame | None = None,
+    range_bytes: int = PATCH_RANGE_BYTES,
 ) -> DataFrame:
     """Save the digests of the ranges and chunks of those old files that the source's listing ``wanted`` names.
 
-    Chunks are sized for the new file. Bytes that cannot be read are left out, and will therefore be sent.
+    Chunks are sized for the new file. The files of the manifest ``spare`` lend theirs to any new file of about their
+    size, unless they are wanted themselves, and must stay until the patches are applied. Bytes that cannot be read are
+    left out, and will therefore be sent.
     """
     store = open_store(root)
     summary_path = folder_outside(manifest.sparkSession, summary_path, store)
-    files = manifest.select("key", "size").join(wanted.selectExpr("key", "size AS new_size"), "key")
-    outline = _outline(byte_ranges(files, range_bytes).withColumn("known", F.expr("string(NULL)")), store)
-    summary = outline.withColumn("old_position", F.get("starts", 0)).drop("starts")
-    return save_table(summary, summary_path, notes={"range_bytes": range_bytes})
+
+    def outline(files: DataFrame, is_spare: bool) -> DataFrame:
+        ranges = byte_ranges(files, range_bytes).withColumn("known", F.expr("string(NULL)"))
+        return _outline(ranges, store).withColumn("is_spare", F.lit(is_spare))
+
+    own = manifest.select("key", "size").join(wanted.selectExpr("key", "array(size) AS new_sizes"), "key")
+    summary = outline(own, is_spare=False)
+    if spare is not None:
+        lenders = spare.selectExpr("key", "size", "array(size div 2, size * 2) AS new_sizes")
+        summary = summary.union(outline(lenders.join(wanted, "key", "left_anti"), is_spare=True))
+    notes = {"range_bytes": range_bytes, "has_spare": spare is not None}
+    return save_table(summary.withColumn("old_position", F.get("starts", 0)).drop("starts"), summary_path, notes=notes)
 
 
-def make_patches(manifest: DataFrame, root: Root, summary_path: Location, patch_path: Location) -> DataFrame:
+def make_patches(
+    manifest: DataFrame, root: Root, summary_path: Location, patch_path: Location, *, even_if_equal: bool = False
+) -> DataFrame:
     """Save a patch for every listed object that the summary lacks or shows with other bytes.
 
-    A patch is a run of rows, each of which gives the ``n_bytes`` at a ``position`` as ``content`` or as an
-    ``old_position``. An object that cannot be read, or is no longer as listed, gets a row with an ``error``.
+    A patch is a run of rows, each of which gives the ``n_bytes`` at a ``position`` as ``content`` or as an ``old_key``
+    and ``old_position``. An object that cannot be read, or is no longer as listed, gets a row with an ``error``. With
+    ``even_if_equal`` an unchanged object gets a patch without content, which passes on its time.
     """
     spark, store = manifest.sparkSession, open_existing(root)
     patch_path = folder_outside(spark, patch_path, store)
     saved = latest_snapshot(spark, summary_path)
-    summary, range_bytes, of_range = saved.read(spark), saved.notes["range_bytes"], ["key", "part_no"]
-    old_ranges = summary.where("chunk IS NULL")
-    files = manifest.selectExpr("key", "size", "mtime_ms", "size AS new_size").join(
+    summary, range_bytes, has_spare = saved.read(spark), saved.notes["range_bytes"], saved.notes["has_spare"]
+    old_ranges = summary.where("chunk IS NULL AND NOT is_spare")
+    files = manifest.selectExpr("key", "size", "mtime_ms", "array(size) AS new_sizes").join(
         old_ranges.where("part_no = 1").selectExpr("key", "size AS old_size"), "key", "left"
     )
     ranges = checkpoint(
-        byte_ranges(files, range_bytes).join(old_ranges.selectExpr(*of_range, "sha256 AS known"), of_range, "left")
-    )
-    outline = scratch_table(_outline(ranges.where("old_size IS NOT NULL"), store))
-    ranges = ranges.join(outline.where("chunk IS NULL").select(*of_range, "sha256"), of_range, "left")
-    changed = ranges.where("(sha256 = known AND size = old_size) IS NOT TRUE").select("key")
-    old_chunks = summary.where("chunk IS NOT NULL").groupBy("key", "chunk").agg(F.min("old_position").alias("old"))
-    reusable = (
-        outline.join(old_chunks, ["key", "chunk"])
-        .selectExpr(*of_range, "explode(starts) AS start", "n_bytes", "old")
-        .groupBy(*of_range)
-        .agg(F.expr("collect_list(array(start, n_bytes, old)) AS reusable"))
+        byte_ranges(files, range_bytes).join(old_ranges.selectExpr(*_OF_RANGE, "sha256 AS known"), _OF_RANGE, "left")
     )
+    outline = scratch_table(_outline(ranges if has_spare else ranges.where("old_size IS NOT NULL"), store))
+    ranges = ranges.join(outline.where("chunk IS NULL").select(*_OF_RANGE, "sha256"), _OF_RANGE, "left")
+    if not even_if_equal:
+        changed = ranges.where("(sha256 = known AND size = old_size) IS NOT TRUE").select("key")
+        ranges = ranges.join(changed, "key", "left_semi")
 
     def write_steps(rows: Iterator[tuple]) -> Iterator[tuple]:
         for *name, start, length, sha256, known, chunks in rows:
             key, size, mtime_ms, _ = name
             if sha256 and sha256 == known:
-                yield *name, sha256, start, length, start, None, None
+                yield *name, sha256, start, length, key, start, None, None
                 continue
             try:
                 content = b"".join(read_exactly(store, key, start, length))
                 store.require_unchanged(key, Stat(size, mtime_ms))
             except OSError as error:
-                yield *name, None, start, length, None, None, error_text(error)
+                yield *name, None, start, length, None, None, None, error_text(error)
                 continue
             sha256 = digest([content])
-            yield from ((*name, sha256, *step, None) for step in _steps(content, start, chunks or ()))
+            yield from ((*name, sha256, *step, None) for step in _steps(content, start, _stretches(chunks or ())))
 
-    work = ranges.join(changed, "key", "left_semi").join(reusable, of_range, "left")
+    work = ranges.join(_reusable(outline, summary, has_spare), _OF_RANGE, "left")
     inputs = ["key", "size", "mtime_ms", "part_no", "start_byte", "n_bytes", "sha256", "known", "reusable"]
     patches = map_partitions(spread(work.select(*inputs), "n_bytes"), write_steps, _PATCH)
     return save_table(patches, patch_path, notes={"range_bytes": range_bytes})
@@ -162,6 +190,10 @@ def apply_patches(
     """
     store = open_store(root)
     folder = folder_outside(spark, report_dir, store)
+    return save_report(_rebuilt(spark, patch_path, store), folder)
+
+
+def _rebuilt(spark: SparkSession, patch_path: Location, store: Store) -> DataFrame:
     saved = latest_snapshot(spark, patch_path)
     patches, range_bytes = saved.read(spark).withColumn("dst_key", F.col("key")), saved.notes["range_bytes"]
     files = checkpoint(
@@ -183,17 +215,35 @@ def apply_patches(
                 yield from verified((chunk for step in steps for chunk in _bytes_of(step, store, key)), sha256, key)
 
     rebuilt = assemble(files, patches, _Step._fields, rebuild, store, range_bytes, mtime_ms="mtime_ms")
-    return save_report(rebuilt.drop("mtime_ms"), folder)
+    return rebuilt.drop("mtime_ms")
+
+
+def _reusable(outline: DataFrame, summary: DataFrame, has_spare: bool) -> DataFrame:
+    """Per range of a new file, where the replica has its chunks: in the old file if possible, else in a spare one."""
+    old_chunks, first_place = summary.where("chunk IS NOT NULL"), F.min(F.struct("key", "old_position"))
+    own = old_chunks.where("NOT is_spare").groupBy("key", "chunk").agg(first_place.alias("old"))
+    chunks = outline.where("chunk IS NOT NULL").join(own, ["key", "chunk"], "left")
+    if has_spare:
+        lent = old_chunks.where("is_spare").groupBy("chunk").agg(first_place.alias("lent"))
+        chunks = salted_join(chunks, lent, ["chunk"], "left", spread_by=_OF_RANGE)
+        chunks = chunks.withColumn("old", F.coalesce("old", "lent"))
+    return (
+        chunks.where("old IS NOT NULL")
+        .withColumn("start", F.explode("starts"))
+        .groupBy(*_OF_RANGE)
+        .agg(F.expr("collect_list(struct(start, n_bytes, old.key, old.old_position)) AS reusable"))
+    )
 
 
 def _outline(ranges: DataFrame, store: Store) -> DataFrame:
     """The digest of every readable range and, unless that is the one ``known`` for it, those of its chunks."""
 
-    def describe(key: str, new_size: int, start: int, length: int, known: str | None) -> Iterator[tuple]:
+    def describe(key: str, new_sizes: list[int], start: int, length: int, known: str | None) -> Iterator[tuple]:
         content = memoryview(b"".join(read_exactly(store, key, start, length)))
         sha256, places = digest([content]), defaultdict(list)
         yield sha256, None, length, [start]
-        for begin, end in chunk_spans(content, mean_chunk_bytes(new_size)) if sha256 != known else ():
+        means = set(map(mean_chunk_bytes, new_sizes)) if sha256 != known else ()
+        for begin, end in (span for mean in means for span in chunk_spans(content, mean)):
             chunk = hashlib.sha256(content[begin:end]).digest()[:_CHUNK_DIGEST_BYTES]
             places[chunk, end - begin].append(start + begin)
         yield from ((None, *chunk, starts) for chunk, starts in places.items())
@@ -203,41 +253,43 @@ def _outline(ranges: DataFrame, store: Store) -> DataFrame:
             with suppress(OSError):
                 yield from ((key, size, part_no, *row) for row in describe(key, *extent))
 
-    inputs = ranges.select("key", "size", "part_no", "new_size", "start_byte", "n_bytes", "known")
+    inputs = ranges.select("key", "size", "part_no", "new_sizes", "start_byte", "n_bytes", "known")
     return map_partitions(spread(inputs, "n_bytes"), describe_all, _OUTLINE)
 
 
-def _steps(content: bytes, start: int, chunks: Iterable[Sequence[int]]) -> Iterator[tuple]:
-    """``position, n_bytes, old_position, content`` for a range at ``start``: reused stretches, and all between."""
+def _steps(content: bytes, start: int, stretches: Iterable[list]) -> Iterator[tuple]:
+    """``position, n_bytes, old_key, old_position, content`` for a range at ``start``: stretches, and all between."""
 
     def literals(begin: int, end: int) -> Iterator[tuple]:
         for position in range(begin, end, _LITERAL_BYTES):
             piece = content[position - start : min(position + _LITERAL_BYTES, end) - start]
-            yield position, len(piece), None, piece
+            yield position, len(piece), None, None, piece
 
     reached = start
-    for begin, end, shift in _stretches(chunks):
+    for begin, end, old_key, shift in stretches:
         yield from literals(reached, begin)
-        yield begin, end - begin, begin + shift, None
+        yield begin, end - begin, old_key, begin + shift, None
         reached = end
-    yield from literals(reached, start + len(content)) if content else [(start, 0, None, b"")]
+    yield from literals(reached, start + len(content)) if content else [(start, 0, None, None, b"")]
 
 
-def _stretches(chunks: Iterable[Sequence[int]]) -> list[list[int]]:
-    """Turn chunks, which may overlap, into ``begin, end, shift``, joining those that were also neighbours before."""
+def _stretches(chunks: Iterable[dict]) -> list[list]:
+    """Turn chunks, which may overlap, into ``begin, end, old_key, shift``, joining those that were neighbours."""
     stretches = []
-    for position, length, old_position in sorted(chunks):
-        _, reached, shift = stretches[-1] if stretches else (0, 0, None)
+    for position, length, old_key, old_position in sorted(tuple(chunk.values()) for chunk in chunks):
+        _, reached, *origin = stretches[-1] if stretches else (0, 0)
         if position + length <= reached:
             continue
-        if position <= reached and old_position - position == shift:
+        if position <= reached and [old_key, old_position - position] == origin:
             stretches[-1][1] = position + length
         else:
-            stretches.append([max(position, reached), position + length, old_position - position])
+            stretches.append([max(position, reached), position + length, old_key, old_position - position])
     return stretches
 
 
 def _bytes_of(step: _Step, store: Store, key: str) -> Iterable[bytes]:
     if step.error:
         raise OSError(errno.EIO, f"the source was not read ({step.error})", key)
-    return [step.content] if step.old_position is None else read_exactly(store, key, step.old_position, step.n_bytes)
+    if step.old_key is None:
+        return [step.content]
+    return read_exactly(store, step.old_key, step.old_position, step.n_bytes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from spark_filesets.errors import UnsafeChangeError
 from spark_filesets.functions.tasks import deal, largest, spread, task_count, total_cost, with_results
 from spark_filesets.operators.content import digest
-from spark_filesets.operators.ranges import RANGE_BYTES, RangedCopy
+from spark_filesets.operators.ranges import RANGE_BYTES, RangedCopy, byte_ranges
 from spark_filesets.operators.report import (
     DONE,
     FAILED,
@@ -31,6 +32,18 @@ from spark_filesets.sources.snapshots import Location, save_table
 from spark_filesets.sources.stores import Root, Store
 from spark_filesets.workspace import checkpoint, checkpoint_measuring
 
+IS_COPY = "action IN ('create', 'update')"
+
+
+class Transport(Protocol):
+    """Another way than plain copies for a sync's objects to reach the replica."""
+
+    def copy(self, plan: DataFrame, src: Store, dst: Store, folder: str) -> DataFrame:
+        """Report rows for the plan's creates and updates, which have been made once the rows are stored.
+
+        A copy takes its source's time. ``folder`` is the job's own, for whatever else should be kept.
+        """
+
 
 def sync(
     spark: SparkSession,
@@ -41,6 +54,7 @@ def sync(
     delete: bool = False,
     include: Sequence[str] = (),
     exclude: Sequence[str] = (),
+    via: Transport | None = None,
     range_bytes: int = RANGE_BYTES,
     dry_run: bool = False,
     report_dir: Location | None = None,
@@ -50,7 +64,8 @@ def sync(
     The globs apply to both sides, so a replica file out of scope is never touched. A missing destination
     counts as empty. ``delete`` also removes objects that only the destination has; it needs a staging
     root as destination, or a dry run, and is refused for an empty source. Copies take their source's
-    time where the storage allows it, and objects above ``range_bytes`` are copied in parallel ranges.
+    time where the storage allows it, and objects above ``range_bytes`` are compared and copied in parallel
+    ranges. ``via`` takes :class:`~.patches.Patches` or a :class:`~.throttle.Budget` in place of plain copies.
 
     To finish a sync that stopped, run it again. It copies only what still differs, and plans the
     temporaries of interrupted writes as deletes with the reason ``leftover``. It removes those that
@@ -70,7 +85,7 @@ def sync(
     in_scope = F.expr(Selection(include=include, exclude=exclude).sql())
     pairs = pair_up(src_listing.where(in_scope), dst_listing.where(in_scope | is_temporary()))
     if compare == "checksum":
-        pairs = _with_digests(pairs, src, dst)
+        pairs = _with_digests(pairs, src, dst, range_bytes)
     plan = decide(pairs.withColumn("leftover", is_temporary()), F.lit(compare), delete).selectExpr(
         "key",
         "if(leftover, 'delete', action) AS action",
@@ -79,7 +94,7 @@ def sync(
         "dst_size",
     )
     saved = save_table(plan, f"{folder}/plan")
-    return _carry_out(saved, RangedCopy.of_job(src, dst, range_bytes, report_dir and folder), dry_run, folder)
+    return _carry_out(saved, RangedCopy.of_job(src, dst, range_bytes, report_dir and folder), via, dry_run, folder)
 
 
 def apply_plan(
@@ -87,6 +102,7 @@ def apply_plan(
     src: Root,
     dst: Root,
     *,
+    via: Transport | None = None,
     range_bytes: int = RANGE_BYTES,
     dry_run: bool = False,
     report_dir: Location | None = None,
@@ -98,19 +114,20 @@ def apply_plan(
     """
     src, dst = open_pair(src, dst)
     folder = folder_outside(plan.sparkSession, report_dir, src, dst)
-    plan = checkpoint(plan.where("action IS DISTINCT FROM 'skip'"))
-    require_safe(plan.selectExpr("key", "string(NULL) AS dst_key"), "delete", same_root=True)
-    require_safe(plan.where("action <> 'delete'").selectExpr("key", "key AS dst_key"), "copy", same_root=False)
-    return _carry_out(plan, RangedCopy.of_job(src, dst, range_bytes, report_dir and folder), dry_run, folder)
+    plan = checkpoint(plan.where("action IS DISTINCT FROM 'skip' OR reason = 'extra'"))
+    changes = plan.where("action IS DISTINCT FROM 'skip'")
+    require_safe(changes.selectExpr("key", "string(NULL) AS dst_key"), "delete", same_root=True)
+    require_safe(changes.where("action <> 'delete'").selectExpr("key", "key AS dst_key"), "copy", same_root=False)
+    return _carry_out(plan, RangedCopy.of_job(src, dst, range_bytes, report_dir and folder), via, dry_run, folder)
 
 
-def _carry_out(plan: DataFrame, ranged: RangedCopy, dry_run: bool, folder: str) -> DataFrame:
+def _carry_out(plan: DataFrame, ranged: RangedCopy, via: Transport | None, dry_run: bool, folder: str) -> DataFrame:
     spark, dst = plan.sparkSession, ranged.dst
     changes, measured = checkpoint_measuring(
         plan.where("action IS DISTINCT FROM 'skip'").selectExpr(
             "key",
             "if(action = 'delete', NULL, key) AS dst_key",
-            "CASE WHEN action = 'delete' THEN 'delete' WHEN action IN ('create', 'update') THEN 'copy' END AS op",
+            f"CASE WHEN action = 'delete' THEN 'delete' WHEN {IS_COPY} THEN 'copy' END AS op",
             f"'{PLANNED}' AS status",
             "if(action = 'delete', dst_size, src_size) AS bytes",
             "string(NULL) AS error",
@@ -128,28 +145,41 @@ def _carry_out(plan: DataFrame, ranged: RangedCopy, dry_run: bool, folder: str)
         return save_report(changes.drop("leftover"), folder)
     if measured["extra"]:
         dst.require_removable()
-    copies = deal(changes.where("op = 'copy'"), "bytes", measured["copy"], measured["largest"])
-    report = copy_planned(copies, measured["largest"], ranged, keep_time=True)
+    if via:
+        report = via.copy(plan, ranged.src, dst, folder)
+    else:
+        copies = deal(changes.where("op = 'copy'"), "bytes", measured["copy"], measured["largest"])
+        report = copy_planned(copies, measured["largest"], ranged, keep_time=True)
     if measured["delete"]:
         report, copied = checkpoint_measuring(report, failures=f"count_if(status = '{FAILED}')")
         deletes = changes.where("op = 'delete'").repartition(task_count(spark, measured["delete"]))
-        report = report.unionByName(_delete(deletes, dst, keep_objects=copied["failures"] > 0))
+        deleted = _delete(deletes, dst, keep_objects=copied["failures"] > 0)
+        report = report.unionByName(deleted, allowMissingColumns=True)
     return save_report(report.drop("leftover"), folder)
 
 
-def _with_digests(pairs: DataFrame, src: Store, dst: Store) -> DataFrame:
-    """Hash both files of every pair of equal size; any other pair is decided without reading it."""
+def _with_digests(pairs: DataFrame, src: Store, dst: Store, range_bytes: int) -> DataFrame:
+    """Give every pair of equal size the digests of a range in which its files differ, if there is one.
+
+    The ranges of a huge pair are hashed by many tasks. Any other pair is decided without reading it.
+    """
 
-    def digests(key: str, src_size: int | None, dst_size: int | None) -> tuple[str | None, str | None]:
-        return (digest(src.read(key)), digest(dst.read(key))) if src_size == dst_size else (None, None)
+    def digests(key: str, src_size: int | None, dst_size: int | None, start: int) -> tuple[str | None, str | None]:
+        if src_size != dst_size:
+            return None, None
+        extent = (start, range_bytes) if src_size > range_bytes else ()
+        return digest(src.read(key, *extent)), digest(dst.read(key, *extent))
 
-    return with_results(
-        spread(pairs, size="if(src_size = dst_size, 2 * src_size, 0)"),
+    pairs = pairs.drop("src_sha256", "dst_sha256")
+    hashed = with_results(
+        spread(byte_ranges(pairs, range_bytes, "if(src_size = dst_size, src_size, 0)"), size="2 * n_bytes"),
         digests,
-        ["key", "src_size", "dst_size"],
+        ["key", "src_size", "dst_size", "start_byte"],
         "src_sha256 string, dst_sha256 string",
         max(src.threads, dst.threads),
     )
+    telling = F.expr("min(struct(src_sha256 = dst_sha256 AS is_equal, src_sha256, dst_sha256)) AS telling")
+    return hashed.groupBy(*pairs.columns).agg(telling).select(*pairs.columns, "telling.*").drop("is_equal")
 
 
 def _delete(deletes: DataFrame, dst: Store, keep_objects: bool) -> DataFrame:

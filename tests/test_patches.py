@@ -4,9 +4,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spark_filesets import UnsafeChangeError, load_table, ls, open_store, save_table, sync_by_patches
+from spark_filesets import UnsafeChangeError, apply_plan, load_table, ls, open_store, save_table, sync, sync_plan
 from spark_filesets.functions.chunking import chunk_spans, mean_chunk_bytes
-from spark_filesets.operators.patches import apply_patches, make_patches, summarise
+from spark_filesets.operators.patches import Patches, apply_patches, make_patches, summarise, sync_by_patches
 from spark_filesets.sources.stores import ArrowStore
 from tests.faulty_stores import dying_once_after
 from tests.support import AWKWARD_FILES, as_dict, read_tree, statuses, write_tree
@@ -47,6 +47,30 @@ def test_small_edits_of_large_files_send_little(spark, tmp_path, kind, range_byt
     assert set(sent) == set(edited) and max(sent.values()) < 0.03 * len(LARGE)
     summary_bytes = sum(map(len, read_tree(tmp_path / "job/summary").values()))
     assert summary_bytes < 0.03 * 6 * len(LARGE)
+    assert {row.key for row in load_table(spark, tmp_path / "job/summary").collect()} == set(edited)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_mirror_builds_renamed_split_and_joined_files_from_those_that_it_then_deletes(spark, tmp_path, staging):
+    first, second = (random.Random(seed).randbytes(250_000) for seed in (1, 2))
+    moved = {"renamed": LARGE[:9] + b"!" + LARGE[9:], "half": LARGE[500_000:], "joined": first + second}
+    src = write_tree(tmp_path / "src", {**moved, "grown": first[::-1] + second, "new": b"new", "empty": b""})
+    write_tree(staging, {"old": LARGE, "part-1": first, "part-2": second, "grown": first[::-1], "void": b""})
+    report = sync(spark, src, staging, delete=True, via=Patches(reuse_extra=True, range_bytes=400_000))
+    sent = as_dict(report.where("op = 'copy'"), "key", "bytes_sent")
+    assert read_tree(staging) == read_tree(src) and set(statuses(report).values()) == {"done"}
+    assert (sent.pop("new"), sent.pop("empty")) == (3, 0) and max(sent.values()) < 20_000
+
+
+def test_a_plan_sends_each_file_as_it_is_now_and_a_touched_one_only_its_time(spark, tmp_path, staging):
+    src = write_tree(tmp_path / "src", dict.fromkeys(["touched", "grown", "gone"], LARGE), mtime_ms=2_000_000)
+    write_tree(staging, dict.fromkeys(["touched", "grown", "extra"], LARGE))
+    plan = save_table(sync_plan(ls(spark, src), ls(spark, staging), delete=True))
+    (write_tree(src, {"grown": LARGE + b"!"}) / "gone").unlink()
+    report = apply_plan(plan, src, staging, via=Patches())
+    assert statuses(report) == {"touched": "done", "grown": "done", "gone": "failed", "extra": "skipped"}
+    assert as_dict(report, "key", "bytes_sent")["touched"] == 0
+    assert read_tree(staging) == {**read_tree(src), "extra": LARGE} and sync(spark, src, staging).isEmpty()
 
 
 def test_a_retried_task_and_a_second_run_change_nothing_more(spark, tmp_path):
