@@ -3,11 +3,11 @@
 from spark_filesets.errors import FilesetError, RemovalRefusedError, RootError, UnsafeChangeError
 from spark_filesets.operators.commit import put_atomically, resume_put
 from spark_filesets.operators.content import checksum, get
-from spark_filesets.operators.patches import sync_by_patches
+from spark_filesets.operators.patches import Patches, sync_by_patches
 from spark_filesets.operators.ranges import checksum_multipart
 from spark_filesets.operators.selection import match
 from spark_filesets.operators.sync import apply_plan, sync
-from spark_filesets.operators.throttle import cp_throttled
+from spark_filesets.operators.throttle import Budget, cp_throttled
 from spark_filesets.operators.transfer import cp, mv, put, resume_mv, rm, sweep
 from spark_filesets.plans.sync import plan_totals, sync_plan
 from spark_filesets.reports.browse import ls_level
@@ -18,7 +18,9 @@ from spark_filesets.sources.stores import open_store, staging_root
 from spark_filesets.sources.tree import open_tree
 
 __all__ = [
+    "Budget",
     "FilesetError",
+    "Patches",
     "RemovalRefusedError",
     "RootError",
     "UnsafeChangeError",

@@ -8,6 +8,7 @@ leave it off.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,10 +21,11 @@ from spark_filesets.functions.skew import salt
 from spark_filesets.functions.tasks import map_partitions, task_count
 from spark_filesets.operators.ranges import read_exactly
 from spark_filesets.operators.report import DONE, OUTCOME, SKIPPED, Outcome, reporting_errors, save_report
+from spark_filesets.operators.sync import IS_COPY
 from spark_filesets.operators.validation import require_safe
 from spark_filesets.sources.roots import folder_outside, open_pair
 from spark_filesets.sources.snapshots import Location
-from spark_filesets.sources.stores import Root
+from spark_filesets.sources.stores import Root, Store
 from spark_filesets.sources.stores.base import CHUNK_BYTES, Stat
 from spark_filesets.workspace import checkpoint
 
@@ -61,6 +63,23 @@ class TokenBucket:
             self.clock.sleep(-self._tokens / self.rate)
 
 
+@dataclass(frozen=True)
+class Budget:
+    """Paces the copies of a ``sync`` as :func:`cp_throttled` does. Listing, comparing and deleting are not paced."""
+
+    objects_per_s: float
+    bytes_per_s: float
+    clock: Clock = time
+
+    def __post_init__(self) -> None:
+        if not (0 < self.objects_per_s < math.inf and 0 < self.bytes_per_s < math.inf):
+            raise ValueError("both budgets must be positive and finite")
+
+    def copy(self, plan: DataFrame, src: Store, dst: Store, folder: str) -> DataFrame:
+        copies = plan.where(IS_COPY).selectExpr("key", "src_size AS size")
+        return _paced_copies(copies, src, dst, self, overwrite=True, keep_time=True)
+
+
 def cp_throttled(
     manifest: DataFrame,
     src: Root,
@@ -78,12 +97,17 @@ def cp_throttled(
     ``bytes_per_s * (t + 1)`` bytes are read. An object that is skipped or fails counts as a request, too. One task
     copies an object of any size, pausing between its pieces.
     """
-    if min(objects_per_s, bytes_per_s) <= 0:
-        raise ValueError("both budgets must be positive")
-    spark, (src, dst) = manifest.sparkSession, open_pair(src, dst)
-    folder = folder_outside(spark, report_dir, src, dst)
+    budget, (src, dst) = Budget(objects_per_s, bytes_per_s, clock), open_pair(src, dst)
+    folder = folder_outside(manifest.sparkSession, report_dir, src, dst)
+    return save_report(_paced_copies(manifest, src, dst, budget, overwrite, keep_time=False), folder)
+
+
+def _paced_copies(
+    manifest: DataFrame, src: Store, dst: Store, budget: Budget, overwrite: bool, keep_time: bool
+) -> DataFrame:
+    objects_per_s, bytes_per_s, clock = budget.objects_per_s, budget.bytes_per_s, budget.clock
     # Each task's part of a burst must hold a whole object and a whole byte.
-    n_tasks = max(min(task_count(spark), int(_BURST_S * min(objects_per_s, bytes_per_s))), 1)
+    n_tasks = max(min(task_count(manifest.sparkSession), int(_BURST_S * min(objects_per_s, bytes_per_s))), 1)
     copies = checkpoint(
         manifest.selectExpr("key", "key AS dst_key", "bigint(size) AS bytes").withColumn("task", salt(["key"], n_tasks))
     )
@@ -104,7 +128,8 @@ def cp_throttled(
     def copy(size: int | None, key: str, volume: TokenBucket) -> Outcome:
         if dst.stat(key) and not overwrite:
             return Outcome(SKIPPED, size)
-        return Outcome(DONE, dst.write(key, paced(key, src.describe(key), volume)))
+        original = src.describe(key)
+        return Outcome(DONE, dst.write(key, paced(key, original, volume), original.mtime_ms if keep_time else None))
 
     def copy_all(rows: Iterator[tuple]) -> Iterator[tuple]:
         requests = volume = None
@@ -116,7 +141,7 @@ def cp_throttled(
             yield key, dst_key, "copy", *copy(size, key, volume), start_ms, int(1000 * clock.time())
 
     schema = f"key string, dst_key string, op string, {OUTCOME}, start_ms bigint, end_ms bigint"
-    return save_report(map_partitions(copies.repartitionById(n_tasks, "task"), copy_all, schema), folder)
+    return map_partitions(copies.repartitionById(n_tasks, "task"), copy_all, schema)
 
 
 def _shares(rate: float, loads: dict[int, int]) -> dict[int, float]:

@@ -5,7 +5,7 @@ import time
 import pytest
 from pyspark import cloudpickle
 
-from spark_filesets import cp_throttled, ls, open_store
+from spark_filesets import Budget, cp_throttled, ls, open_store, sync
 from spark_filesets.operators.throttle import TokenBucket
 from spark_filesets.session import session_settings
 from tests.faulty_stores import recorded, recording
@@ -49,6 +49,15 @@ def test_the_whole_job_keeps_its_budget_with_any_number_of_tasks(spark, tmp_path
     assert max(map(int, recorded(tmp_path / "reads"))) <= bytes_per_s / 2
 
 
+def test_a_mirror_keeps_its_budget_and_the_times_of_its_source(spark, tmp_path, staging):
+    files = {f"n/{n}": bytes(n) for n in range(100)}
+    src = write_tree(tmp_path / "src", files, mtime_ms=4_000_000_000_000)
+    write_tree(staging, {"n/9": b"old", "extra": b""})
+    report = sync(spark, src, staging, delete=True, via=Budget(10, 300, FakeClock()))
+    assert_within_budget(report.where("op = 'copy'").select("start_ms", "end_ms", "bytes").collect(), 10, 300)
+    assert read_tree(staging) == files and sync(spark, src, staging, via=Budget(10, 300)).isEmpty()
+
+
 def test_the_real_clock_paces_copies_and_the_outcomes_are_those_of_a_plain_copy(spark, tmp_path):
     src = write_tree(tmp_path / "src", {"large": bytes(1000), "taken": b"", "blocked": b""})
     dst = write_tree(tmp_path / "dst", {"taken": b"old", "blocked/x": b""})
