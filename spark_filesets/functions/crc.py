@@ -1,4 +1,4 @@
-"""CRC-32 as arithmetic on polynomials over GF(2), which lets the checksums of a file's parts be added up.
+"""Cyclic redundancy checks as arithmetic on polynomials over GF(2), which lets those of a file's parts be added up.
 
 The CRC of two parts is that of the first times x^(8 * the length of the second), plus that of the second. Once each
 part's CRC has been shifted past all the bytes after it, the file's is thus their exclusive or, taken in any order.
@@ -7,30 +7,75 @@ part's CRC has been shifted past all the bytes after it, the file's is thus thei
 from __future__ import annotations
 
 import functools
+import zlib
+from collections.abc import Callable
+from dataclasses import dataclass
 
-# The generator polynomial of gzip's CRC-32, and x^8. In this bit order the highest bit stands for x^0.
-_POLYNOMIAL = 0xEDB88320
-_ONE_BYTE = 1 << 23
+import numpy as np
 
+_WORD_BYTES = 8
 
-def shifted(crc: int, n_bytes: int) -> int:
-    """What a part with this CRC adds to that of a file in which ``n_bytes`` follow it."""
-    for bit in range(n_bytes.bit_length()):
-        if n_bytes >> bit & 1:
-            crc = _product(crc, _power(bit))
-    return crc
 
+@dataclass(frozen=True)
+class Crc:
+    """A reflected CRC that starts and ends by inverting all bits. In its bit order the highest bit stands for x^0."""
 
-@functools.cache
-def _power(bit: int) -> int:
-    """The factor that shifts past 2^bit bytes."""
-    return _product(_power(bit - 1), _power(bit - 1)) if bit else _ONE_BYTE
+    width: int
+    polynomial: int
+    compiled: Callable[[bytes, int], int] | None = None
 
+    def of(self, chunk: bytes, before: int = 0) -> int:
+        """The CRC of ``chunk``, or of all up to its end if it follows bytes whose CRC is ``before``."""
+        return (self.compiled or self._extended)(chunk, before)
 
-def _product(left: int, right: int) -> int:
-    total = 0
-    for place in reversed(range(32)):
-        if left >> place & 1:
-            total ^= right
-        right = right >> 1 ^ (_POLYNOMIAL if right & 1 else 0)
-    return total
+    def shifted(self, value: int, n_bytes: int) -> int:
+        """What a part with this CRC adds to that of a file in which ``n_bytes`` follow it."""
+        for bit in range(n_bytes.bit_length()):
+            if n_bytes >> bit & 1:
+                value = self._product(value, self._power(bit))
+        return value
+
+    def _extended(self, chunk: bytes, value: int) -> int:
+        """Shift the front of the chunk onto its back, all words at once, until one word is left."""
+        ones = (1 << self.width) - 1
+        words = np.frombuffer(bytearray(_WORD_BYTES - len(chunk) % _WORD_BYTES) + chunk, "<u8")
+        while len(words) > 1:
+            distance = 1 << (len(words) - 1).bit_length() - 1
+            words[distance:] ^= self._shifted_words(words[:-distance], distance)
+            words = words[-distance:]
+        return int(self._shifted_words(words, 1)[0]) ^ self.shifted(value ^ ones, len(chunk)) ^ ones
+
+    def _shifted_words(self, words: np.ndarray, distance: int) -> np.ndarray:
+        columns = words.view(np.uint8).reshape(-1, _WORD_BYTES).T
+        return functools.reduce(np.bitwise_xor, map(np.take, self._tables(distance), columns))
+
+    @functools.cache
+    def _tables(self, distance: int) -> np.ndarray:
+        """For each byte of a word and each of its values, what it adds to the word ``distance`` places on."""
+        tables = np.zeros((_WORD_BYTES, 256), "<u8")
+        for place, table in enumerate(tables):
+            factor = self.shifted(1 << self.width - 1, _WORD_BYTES * distance - place)
+            for bit in range(8):
+                table[1 << bit : 2 << bit] = table[: 1 << bit] ^ np.uint64(self._product(1 << bit, factor))
+        return tables
+
+    @functools.cache
+    def _power(self, bit: int) -> int:
+        """The factor that shifts past 2^bit bytes."""
+        return self._product(self._power(bit - 1), self._power(bit - 1)) if bit else 1 << self.width - 9
+
+    def _product(self, left: int, right: int) -> int:
+        total = 0
+        for place in reversed(range(self.width)):
+            if left >> place & 1:
+                total ^= right
+            right = right >> 1 ^ (self.polynomial if right & 1 else 0)
+        return total
+
+
+# The generator polynomials of gzip's checksum, and of the two that object stores commonly report.
+CRCS = {
+    "crc32": Crc(32, 0xEDB88320, zlib.crc32),
+    "crc32c": Crc(32, 0x82F63B78),
+    "crc64nvme": Crc(64, 0x9A6C9329AC4BC9B5),
+}

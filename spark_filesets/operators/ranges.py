@@ -10,14 +10,14 @@ import errno
 import hashlib
 import itertools
 import json
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_filesets.functions import crc, keys
+from spark_filesets.functions import keys
+from spark_filesets.functions.crc import CRCS
 from spark_filesets.functions.ordered import running
 from spark_filesets.functions.tasks import map_partitions, spread, task_count, total_cost, with_results
 from spark_filesets.operators.content import digest
@@ -77,30 +77,37 @@ def checksum_ranges(manifest: DataFrame, root: Root, range_bytes: int = RANGE_BY
     return with_results(parts, lambda *part: (digest(store.read(*part)),), inputs, "sha256 string", store.threads)
 
 
-def checksum_multipart(manifest: DataFrame, root: Root, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Add ``n_ranges`` and ``crc32``, gzip's checksum of each whole object, from ranges that any tasks read.
+def checksum_multipart(
+    manifest: DataFrame, root: Root, range_bytes: int = RANGE_BYTES, algorithms: Sequence[str] = ("crc32",)
+) -> DataFrame:
+    """Add ``n_ranges`` and each whole object's CRC by each of the ``algorithms``, from ranges that any tasks read.
 
-    The value does not depend on ``range_bytes``. The job fails if an object has vanished, has not the listed size, or
-    gets another time between the reads of two of its ranges.
+    These are gzip's ``crc32``, and the ``crc32c`` and ``crc64nvme`` of object stores; the last fills all 64 bits and
+    so may be negative. No value depends on ``range_bytes``. The job fails if an object has vanished, has not the listed
+    size, or gets another time between the reads of two of its ranges.
     """
-    store = open_store(root)
+    if unknown := set(algorithms) - set(CRCS):
+        raise ValueError(f"{min(unknown)!r} is not one of {', '.join(CRCS)}")
+    store, crcs = open_store(root), [CRCS[name] for name in algorithms]
 
-    def read(key: str, size: int, start: int, length: int) -> tuple[int, int]:
-        value = 0
+    def read(key: str, size: int, start: int, length: int) -> tuple[int, ...]:
+        values = [0] * len(crcs)
         for chunk in read_exactly(store, key, start, length):
-            value = zlib.crc32(chunk, value)
+            values = [crc.of(chunk, value) for crc, value in zip(crcs, values)]
         found = store.describe(key)
         if found.size != size:
             raise OSError(errno.ESTALE, "the size is not the one listed", key)
-        return crc.shifted(value, size - start - length), found.mtime_ms
+        terms = (crc.shifted(value, size - start - length) for crc, value in zip(crcs, values))
+        return found.mtime_ms, *(term - (term >> 63 << 64) for term in terms)
 
     # The ranges of a repeated row would cancel each other out.
     parts = spread_ranges(manifest.dropDuplicates(["key"]), range_bytes)
-    inputs = ["key", "size", "start_byte", "n_bytes"]
+    results = ", ".join(f"{name} long" for name in ("seen_ms", *algorithms))
+    terms = with_results(parts, read, ["key", "size", "start_byte", "n_bytes"], results, store.threads)
     rewritten = "raise_error(concat(key, ' was rewritten while it was read'))"
-    totals = with_results(parts, read, inputs, "term long, seen_ms long", store.threads).groupBy("key")
-    crc32 = F.expr(f"if(min(seen_ms) = max(seen_ms), bit_xor(term), {rewritten}) AS crc32")
-    return manifest.drop("n_ranges", "crc32").join(totals.agg(F.count("*").alias("n_ranges"), crc32), "key")
+    sums = (F.expr(f"if(min(seen_ms) = max(seen_ms), bit_xor({name}), {rewritten}) AS {name}") for name in algorithms)
+    totals = terms.groupBy("key").agg(F.count("*").alias("n_ranges"), *sums)
+    return manifest.drop("n_ranges", *algorithms).join(totals, "key")
 
 
 @dataclass(frozen=True)

@@ -3,35 +3,63 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spark_filesets.errors import FilesetError
+from spark_filesets.functions.crc import CRCS
 from spark_filesets.operators.content import checksum
+from spark_filesets.operators.ranges import RANGE_BYTES, checksum_multipart
 from spark_filesets.plans.sync import pair_up
 from spark_filesets.sources.listing import ls
 from spark_filesets.sources.roots import folder_outside
 from spark_filesets.sources.snapshots import Location, load_table, save_table
 from spark_filesets.sources.stores import Root, open_store
 
+# Strongest first. One task must read a whole file for its SHA-256, while many can share the work of a CRC.
+ALGORITHMS = ("sha256", *reversed(CRCS))
 
-def save_checksum_list(spark: SparkSession, root: Root, path: Location) -> DataFrame:
+
+def with_checksum(manifest: DataFrame, root: Root, algorithm: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Add a column that is named after one of the :data:`ALGORITHMS`."""
+    if algorithm == "sha256":
+        return checksum(manifest, root)
+    return checksum_multipart(manifest, root, range_bytes, [algorithm]).drop("n_ranges")
+
+
+def save_checksum_list(
+    spark: SparkSession, root: Root, path: Location, *, algorithm: str = "sha256", range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """List and digest every file of a root, and save that manifest outside it."""
     store = open_store(root)
     path = folder_outside(spark, path, store)
-    return save_table(checksum(ls(spark, store), store), path)
+    return save_table(with_checksum(ls(spark, store), store, algorithm, range_bytes), path)
 
 
 def verify(
-    spark: SparkSession, checksum_list: Location, replica: Root, report_dir: Location | None = None
+    spark: SparkSession,
+    checksum_list: Location,
+    replica: Root,
+    report_dir: Location | None = None,
+    *,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Digest the replica and return ``key, verdict, expected, actual`` for every key of either side.
 
-    The verdict is ``missing``, ``extra``, ``size``, ``corrupt`` or ``ok``; times play no part. Missing and
-    damaged objects are saved as the table ``repairs`` in ``report_dir``, ready for an overwriting ``cp``.
+    The list's strongest column among the :data:`ALGORITHMS` is used, so it may be an object store's inventory with a
+    CRC. Checksums are shown in hex. The verdict is ``missing``, ``extra``, ``size``, ``corrupt`` or ``ok``; times play
+    no part. Missing and damaged objects are saved as the table ``repairs`` in ``report_dir``, ready for an overwriting
+    ``cp``.
     """
-    store = open_store(replica)
+    store, expected = open_store(replica), load_table(spark, checksum_list)
     folder = folder_outside(spark, report_dir, store)
-    pairs = pair_up(load_table(spark, checksum_list), checksum(ls(spark, store), store))
+    algorithm = next((name for name in ALGORITHMS if name in expected.columns), None)
+    if algorithm is None:
+        raise FilesetError(f"{checksum_list} has none of the columns {', '.join(ALGORITHMS)}")
+    crc = CRCS.get(algorithm)
+    in_hex = F.lpad(F.lower(F.hex(algorithm)), crc.width // 4, "0") if crc else F.col(algorithm)
+    actual = with_checksum(ls(spark, store), store, algorithm, range_bytes)
     verdicts = save_table(
-        pairs.selectExpr(
+        pair_up(expected.withColumn("sha256", in_hex), actual.withColumn("sha256", in_hex)).selectExpr(
             "key",
             """CASE WHEN NOT in_dst THEN 'missing' WHEN NOT in_src THEN 'extra' WHEN src_size <> dst_size THEN 'size'
                     WHEN src_sha256 = dst_sha256 THEN 'ok' ELSE 'corrupt' END AS verdict""",
@@ -41,6 +69,6 @@ def verify(
         ),
         f"{folder}/verdicts",
     )
-    repairs = verdicts.where("verdict NOT IN ('ok', 'extra')").selectExpr("key", "size", "expected AS sha256")
+    repairs = verdicts.where("verdict NOT IN ('ok', 'extra')").selectExpr("key", "size", f"expected AS {algorithm}")
     save_table(repairs, f"{folder}/repairs")
     return verdicts.drop("size")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spark_filesets.functions.crc import CRCS
 from spark_filesets.sources.stores import Store
 
 # Names that other tools drop, decode, expand or decompress.
@@ -91,6 +92,17 @@ def assert_within_budget(copies: Iterable[tuple[int, int, int]], objects_per_s:
     assert (ends.max() - starts.min()) / 1000 <= 1 + 1.1 * (len(sizes) / objects_per_s + sizes.sum() / bytes_per_s)
 
 
+def plain_crc(name: str, content: bytes) -> int:
+    """A CRC by long division, a bit at a time."""
+    polynomial, ones = CRCS[name].polynomial, (1 << CRCS[name].width) - 1
+    value = ones
+    for byte in content:
+        value ^= byte
+        for _ in range(8):
+            value = value >> 1 ^ polynomial * (value & 1)
+    return value ^ ones
+
+
 def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

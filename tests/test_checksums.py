@@ -1,3 +1,4 @@
+import dataclasses
 import random
 import zlib
 
@@ -5,29 +6,73 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from spark_filesets import checksum_multipart, ls
-from spark_filesets.functions import crc
-from tests.support import AWKWARD_FILES, assert_same_rows, frame, write_tree
+from spark_filesets import FilesetError, checksum_multipart, ls, open_store, save_table, sync
+from spark_filesets.functions.crc import CRCS
+from spark_filesets.operators.verify import verify
+from tests.faulty_stores import recorded, recording
+from tests.support import AWKWARD_FILES, as_dict, assert_same_rows, frame, plain_crc, read_tree, statuses, write_tree
 
+# The published CRCs of the ASCII digits 1 to 9.
+CHECK_VALUES = {"crc32": 0xCBF43926, "crc32c": 0xE3069283, "crc64nvme": 0xAE8B14860A799888}
 
-@given(st.binary(), st.binary(max_size=3000))
-def test_the_checksums_of_two_parts_add_up(first, second):
-    assert crc.shifted(zlib.crc32(first), len(second)) ^ zlib.crc32(second) == zlib.crc32(first + second)
+algorithms = st.sampled_from(list(CRCS))
 
 
-@given(st.integers(0, 2**32 - 1), st.integers(0, 2**45), st.integers(0, 2**45))
-def test_shifts_by_terabytes_add_up(value, first, second):
+def test_the_published_check_values():
+    assert {name: crc.of(b"123456789") for name, crc in CRCS.items()} == CHECK_VALUES
+
+
+@given(algorithms, st.binary(), st.binary(max_size=3000))
+def test_the_checksums_of_two_parts_add_up(name, first, second):
+    crc, whole = CRCS[name], plain_crc(name, first + second)
+    assert crc.shifted(crc.of(first), len(second)) ^ crc.of(second) == crc.of(second, crc.of(first)) == whole
+
+
+@given(algorithms, st.integers(0, 2**32 - 1), st.integers(0, 2**45), st.integers(0, 2**45))
+def test_shifts_by_terabytes_add_up(name, value, first, second):
+    crc = CRCS[name]
     assert crc.shifted(crc.shifted(value, first), second) == crc.shifted(value, first + second)
 
 
+def test_folding_a_large_chunk_gives_what_the_standard_library_does():
+    content = random.Random(1).randbytes(3_000_005)
+    assert dataclasses.replace(CRCS["crc32"], compiled=None).of(content, 7) == zlib.crc32(content, 7)
+
+
 @pytest.mark.parametrize("range_bytes", [1, 1000, 1 << 30])
 def test_the_value_is_that_of_the_whole_file_at_any_range_size(spark, tmp_path, range_bytes):
     files = {**AWKWARD_FILES, "large": random.Random(0).randbytes(5000)}
     listing = ls(spark, write_tree(tmp_path, files))
-    found = checksum_multipart(listing.union(listing), tmp_path, range_bytes).select("key", "n_ranges", "crc32")
-    expected = [(key, max(-(-len(data) // range_bytes), 1), zlib.crc32(data)) for key, data in files.items()]
-    assert_same_rows(found.collect(), expected * 2)
+    found = checksum_multipart(listing.union(listing), tmp_path, range_bytes, list(CRCS))
+    expected = [
+        (key, max(-(-len(data) // range_bytes), 1), *(f"{plain_crc(name, data):X}" for name in CRCS))
+        for key, data in files.items()
+    ]
+    assert_same_rows(found.select("key", "n_ranges", *map(F.hex, CRCS)).collect(), expected * 2)
+
+
+def test_a_replica_is_audited_in_ranges_against_a_stores_inventory(spark, tmp_path):
+    root = write_tree(tmp_path / "root", {"ok": b"123456789", "corrupt": b"123456780", "size": b"", "extra": b""})
+    inventory = [(key, 9, 0, CHECK_VALUES["crc32c"]) for key in ("ok", "corrupt", "size", "missing")]
+    listed = save_table(frame(spark, inventory, "key string, size long, mtime_ms long, crc32c long"), tmp_path / "list")
+    found = as_dict(verify(spark, tmp_path / "list", root, range_bytes=2), "key", "verdict", "actual")
+    assert [verdict for verdict, _ in found.values()] == list(found) and len(found) == 5
+    assert (found["ok"][1], found["size"][1]) == ("e3069283", "00000000")
+    save_table(listed.drop("crc32c"), tmp_path / "list")
+    with pytest.raises(FilesetError):
+        verify(spark, tmp_path / "list", root)
+
+
+def test_a_sync_compares_large_files_range_by_range(spark, tmp_path):
+    content = random.Random(2).randbytes(2500)
+    edited = {f"at {place}": content[:place] + b"!" + content[place + 1 :] for place in (0, 1000, 2499)}
+    src = write_tree(tmp_path / "src", {**edited, "same": content})
+    dst = write_tree(tmp_path / "dst", dict.fromkeys([*edited, "same"], content))
+    watched = recording(open_store(dst), "read", lambda key, start, length: start, tmp_path / "reads")
+    assert statuses(sync(spark, src, watched, compare="checksum", range_bytes=1000)) == dict.fromkeys(edited, "done")
+    assert read_tree(dst) == read_tree(src) and recorded(tmp_path / "reads") == sorted(["0", "1000", "2000"] * 4)
 
 
 @pytest.mark.parametrize("listed", [("a", 3), ("a", 5), ("a", 0), ("gone", 0)])
