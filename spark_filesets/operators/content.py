@@ -13,7 +13,7 @@ from spark_filesets.functions.tasks import map_partitions, read_ahead, spread, w
 from spark_filesets.operators.report import DONE
 from spark_filesets.sources.listing import ls
 from spark_filesets.sources.roots import folder_outside
-from spark_filesets.sources.snapshots import Location, load_table, save_table, table_exists
+from spark_filesets.sources.snapshots import Location, latest_snapshot, save_table, table_exists
 from spark_filesets.sources.stores import Root, open_store
 from spark_filesets.sources.stores.base import MAX_OBJECT_BYTES
 
@@ -72,22 +72,22 @@ def refresh_checksums(spark: SparkSession, root: Root, manifest_path: Location)
     """Bring the saved manifest of a root up to date, reading only files that are new or changed.
 
     A digest is reused while the key's size and time stay the same. ``rehashed`` marks the files that
-    this call read, which on the first call is all of them. Vanished keys are dropped.
+    this call read, which on the first call is all of them. Vanished keys are dropped, and buckets are kept.
     """
     store = open_store(root)
     manifest_path = folder_outside(spark, manifest_path, store)
     listing = ls(spark, store)
     if not table_exists(spark, manifest_path):
         return save_table(checksum(listing, store).withColumn("rehashed", F.lit(True)), manifest_path)
-    saved = load_table(spark, manifest_path).select(*listing.columns, "sha256")
-    known = listing.join(saved, listing.columns, "left")
+    saved = latest_snapshot(spark, manifest_path)
+    known = listing.join(saved.read(spark).select(*listing.columns, "sha256"), listing.columns, "left")
 
     def refresh(key: str, sha256: str | None) -> tuple[str, bool]:
         return sha256 or digest(store.read(key)), sha256 is None
 
     dealt = spread(known, size="if(sha256 IS NULL, size, 0)")
     refreshed = with_results(dealt, refresh, ["key", "sha256"], "sha256 string, rehashed boolean", store.threads)
-    return save_table(refreshed, manifest_path)
+    return save_table(refreshed, manifest_path, buckets=saved.buckets)
 
 
 def digest(chunks: Iterable[bytes]) -> str:

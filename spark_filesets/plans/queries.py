@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spark_filesets.functions.tasks import task_count
 from spark_filesets.functions.times import epoch_ms
 from spark_filesets.plans import delta, distant, lifecycle, moves, sync, sync_review, two_way, workload
-from spark_filesets.sources.snapshots import save_table
+from spark_filesets.sources.change_feed import merge_changes
+from spark_filesets.sources.snapshots import load_table, save_table, table_exists
 from spark_filesets.sources.tables import read_manifests, read_table
 from spark_filesets.workspace import checkpoint, scratch_dir
 
@@ -33,12 +34,31 @@ def sync_plan_bucketed(
 
     ``out_dir`` gets the tables ``src`` and ``dst``. By default there is a bucket per core, or per million objects.
     """
-    out_dir, listings = out_dir or scratch_dir(spark, "listings"), read_manifests(spark, data_dir)
-    buckets = buckets or max(task_count(spark), listings[0].count() // _OBJECTS_PER_BUCKET)
-    saved = (save_table(rows, f"{out_dir}/{side}", buckets=buckets) for side, rows in zip(("src", "dst"), listings))
+    saved = _save_in_buckets(spark, data_dir, out_dir or scratch_dir(spark, "listings"), buckets)
     return sync.sync_plan(*saved, compare, delete=True)
 
 
+def sync_plan_current(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, compare: str = "mtime", buckets: int = 0
+) -> DataFrame:
+    """Plan a mirror as of the latest notifications, without listing again and without shuffling a listing.
+
+    The first call saves both listings in buckets, as ``src`` and ``dst`` in ``out_dir``. Every call merges the
+    notifications into the source's, and compares the two bucket by bucket.
+    """
+    out_dir = out_dir or scratch_dir(spark, "listings")
+    if not table_exists(spark, f"{out_dir}/dst"):
+        _save_in_buckets(spark, data_dir, out_dir, buckets)
+    src = merge_changes(read_table(spark, data_dir, "change_feed"), f"{out_dir}/src")
+    return sync.sync_plan(src, load_table(spark, f"{out_dir}/dst"), compare, delete=True)
+
+
+def _save_in_buckets(spark: SparkSession, data_dir: str, out_dir: str, buckets: int) -> list[DataFrame]:
+    listings = read_manifests(spark, data_dir)
+    buckets = buckets or max(task_count(spark), listings[0].count() // _OBJECTS_PER_BUCKET)
+    return [save_table(rows, f"{out_dir}/{side}", buckets=buckets) for side, rows in zip(("src", "dst"), listings)]
+
+
 def sync_distant_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find how the replica's listing differs from messages whose size follows the number of differences.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_filesets.sources.snapshots import Location, load_table, save_table
+from spark_filesets.sources.snapshots import Location, latest_snapshot, save_table
 
 
 def content_changes(feed: DataFrame) -> DataFrame:
@@ -34,16 +34,17 @@ def latest_states(feed: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(manifest: DataFrame, feed: DataFrame) -> DataFrame:
+def apply_changes(manifest: DataFrame, feed: DataFrame, buckets: int = 0) -> DataFrame:
     """Apply each key's last notification, unless the manifest already shows that time or a later one.
 
-    The added ``origin`` is ``listed``, ``updated`` or ``inserted``, and survives later merges.
+    The added ``origin`` is ``listed``, ``updated`` or ``inserted``, and survives later merges. If the manifest was
+    saved in ``buckets``, the changes go to those and it stays where it is.
     """
     if "origin" not in manifest.columns:
         manifest = manifest.withColumn("origin", F.lit("listed"))
     changes = latest_states(feed).selectExpr("key", "event_ms", "live", "size AS new_size", "sha256 AS new_sha256")
     return (
-        manifest.join(changes, "key", "full")
+        manifest.join(changes.repartition(buckets, "key") if buckets else changes, "key", "full")
         .withColumn("applies", F.expr("origin IS NULL OR coalesce(event_ms > mtime_ms, false)"))
         .where("live OR NOT applies")
         .selectExpr(
@@ -57,5 +58,10 @@ def apply_changes(manifest: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def merge_changes(feed: DataFrame, manifest_path: Location) -> DataFrame:
-    """Merge notifications into a saved manifest atomically. Merging them again changes nothing."""
-    return save_table(apply_changes(load_table(feed.sparkSession, manifest_path), feed), manifest_path)
+    """Merge notifications into a saved manifest atomically. Merging them again changes nothing.
+
+    A manifest in buckets keeps them. It is rewritten bucket by bucket, and only the notifications are shuffled.
+    """
+    saved = latest_snapshot(feed.sparkSession, manifest_path)
+    merged = apply_changes(saved.read(feed.sparkSession), feed, saved.buckets)
+    return save_table(merged, manifest_path, buckets=saved.buckets, dealt=True)

@@ -78,6 +78,7 @@ def save_table(
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
     buckets: int = 0,
+    dealt: bool = False,
     file_format: str = "parquet",
     notes: dict[str, Any] | None = None,
 ) -> DataFrame:
@@ -88,7 +89,8 @@ def save_table(
 
     ``buckets`` instead hashes ``key`` into that many files, each sorted by it. Tables with equally many buckets
     are joined on their key without a shuffle, so listings that are saved thus can be compared again and again
-    at the cost of a scan. A bucket is read by one task; about a million rows suit it.
+    at the cost of a scan. A bucket is read by one task; about a million rows suit it. Rows that are already ``dealt``
+    into a partition per bucket, as after such a join, are written where they are.
     """
     if buckets and (partition_by or cluster_by):
         raise ValueError("a table in buckets can be neither partitioned nor clustered")
@@ -104,7 +106,7 @@ def save_table(
     hadoop.create_file(spark, f"{folder}/{_DESCRIPTION}", json.dumps(description).encode())
     if buckets:
         with saved._in_catalog(spark) as name:
-            rows.repartition(buckets, "key").write.insertInto(name)
+            (rows if dealt else rows.repartition(buckets, "key")).write.insertInto(name)
         return saved.read(spark)
     if cluster_by:
         rows = rows.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)

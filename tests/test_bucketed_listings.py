@@ -3,7 +3,8 @@ import re
 import pytest
 
 from spark_filesets import load_table, save_table, sync_plan
-from spark_filesets.sources.tables import read_manifests
+from spark_filesets.sources.change_feed import apply_changes, merge_changes
+from spark_filesets.sources.tables import read_manifests, read_table
 from tests.support import assert_same_rows, executed_plan
 
 
@@ -28,3 +29,15 @@ def test_only_the_listing_without_buckets_is_shuffled(spark, awkward_dir):
     assert_same_rows(plan.collect(), sync_plan(src, dst).collect())
     with pytest.raises(ValueError):
         save_table(src, buckets=5, cluster_by=["size"])
+
+
+@pytest.mark.parametrize("buckets", [3, 7])
+def test_notifications_are_merged_into_buckets_that_never_move(spark, awkward_dir, tmp_path, buckets):
+    (src, dst), feed = read_manifests(spark, str(awkward_dir)), read_table(spark, str(awkward_dir), "change_feed")
+    merging = executed_plan(apply_changes(save_table(src, tmp_path, buckets=buckets), feed, buckets))
+    assert "Exchange" not in merging[: merging.index("Bucketed: true")]
+    for some in (feed.where("length(key) % 2 = 0"), feed):
+        merged = merge_changes(some, tmp_path)
+    plan = sync_plan(merged, save_table(dst, buckets=buckets))
+    assert_same_rows(plan.collect(), sync_plan(apply_changes(src, feed), dst).collect())
+    assert not re.search(r"Exchange|Sort \[", executed_plan(plan))
