@@ -14,10 +14,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_filesets import FilesetError, build_session, checksum, cp, get, load_table, ls, mv, put, rm, save_table, sync
+from spark_filesets import FilesetError, build_session, cp, get, load_table, ls, mv, put, rm, save_table, sync
+from spark_filesets.operators.commit import put_atomically, resume_put
+from spark_filesets.operators.patches import Patches
 from spark_filesets.operators.report import FAILED
 from spark_filesets.operators.selection import Selection, match
-from spark_filesets.plans.sync import MODES
+from spark_filesets.operators.throttle import Budget
+from spark_filesets.operators.verify import ALGORITHMS, verify, with_checksum
+from spark_filesets.plans.sync import MODES, sync_plan
 from spark_filesets.sources.stores.base import MAX_OBJECT_BYTES
 from spark_filesets.sources.tables import read_table
 from spark_filesets.streaming.job import read_arrivals
@@ -67,7 +71,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _ls(spark: SparkSession, args: argparse.Namespace) -> int:
     """List a root, optionally with digests."""
     listing = _selected(spark, args, temporaries=args.temporaries)
-    return _deliver(checksum(listing, args.root) if args.checksum else listing, args.out)
+    if args.checksum:
+        listing = with_checksum(listing, args.root, args.algorithm)
+    return _deliver(listing, args.out, args.buckets)
 
 
 def _get(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -77,7 +83,15 @@ def _get(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _put(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write the key and content of each row of a Parquet table as a file."""
-    return _summarise(put(spark.read.parquet(args.table), args.root, overwrite=args.overwrite, **_reporting(args)))
+    rows = spark.read.parquet(args.table)
+    if args.atomic and not args.dry_run:
+        return _summarise(put_atomically(rows, args.root, args.report_dir, overwrite=args.overwrite))
+    return _summarise(put(rows, args.root, overwrite=args.overwrite, **_reporting(args)))
+
+
+def _resume_put(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Finish an atomic put that stopped while publishing."""
+    return _summarise(resume_put(spark, args.root, args.report_dir))
 
 
 def _cp(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -98,7 +112,21 @@ def _plan_rm(spark: SparkSession, args: argparse.Namespace) -> int:
 def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
     """Copy what differs from a source to its replica."""
     options = {name: getattr(args, name) for name in ("compare", "delete", "include", "exclude")}
-    return _summarise(sync(spark, args.root, args.dst, **options, **_reporting(args)))
+    via = Budget(*args.budget) if args.budget else args.patches
+    return _summarise(sync(spark, args.root, args.dst, via=via, **options, **_reporting(args)))
+
+
+def _plan(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Plan a sync from two saved listings, which needs no shuffle if they have equally many buckets."""
+    listings = (load_table(spark, path) for path in (args.src_manifest, args.dst_manifest))
+    return _deliver(sync_plan(*listings, args.compare, args.delete), args.out)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Audit a root against a saved listing with checksums."""
+    totals = dict(verify(spark, args.manifest, args.root, args.report_dir).groupBy("verdict").count().collect())
+    print(json.dumps(totals, sort_keys=True))
+    return EXIT_SOME_FAILED if totals.keys() - {"ok", "extra"} else EXIT_OK
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -139,8 +167,8 @@ def _reporting(args: argparse.Namespace) -> dict:
     return {"dry_run": args.dry_run, "report_dir": args.report_dir}
 
 
-def _deliver(rows: DataFrame, out: str | None) -> int:
-    (save_table(rows, out) if out else rows).show(truncate=80)
+def _deliver(rows: DataFrame, out: str | None, buckets: int = 0) -> int:
+    (save_table(rows, out, buckets=buckets) if out else rows).show(truncate=80)
     return EXIT_OK
 
 
@@ -179,11 +207,17 @@ def _parser() -> argparse.ArgumentParser:
 
     listing = add("ls", _ls, selecting, saving)
     listing.add_argument("--checksum", action="store_true")
+    listing.add_argument("--algorithm", choices=ALGORITHMS, default="sha256", help="many tasks share a file's CRC")
+    listing.add_argument("--buckets", type=int, default=0, help="save in this many sorted buckets")
     listing.add_argument("--temporaries", action="store_true", help="also show unfinished writes")
     add("get", _get, selecting, saving).add_argument("--max-bytes", type=int, default=MAX_OBJECT_BYTES)
     putting = add("put", _put, writing)
     putting.add_argument("table")
     putting.add_argument("root")
+    putting.add_argument("--atomic", action="store_true", help="publish nothing unless every file is written")
+    resuming = add("resume-put", _resume_put)
+    resuming.add_argument("root")
+    resuming.add_argument("report_dir")
     for transferring in (add("cp", _cp, selecting, writing), add("mv", _mv, selecting, writing)):
         transferring.add_argument("dst")
         transferring.add_argument("--dst-prefix", default="", help="put before every key")
@@ -192,6 +226,25 @@ def _parser() -> argparse.ArgumentParser:
     syncing.add_argument("dst")
     syncing.add_argument("--compare", choices=MODES, default="mtime")
     syncing.add_argument("--delete", action="store_true", help="with --dry-run, also plan the deletes of a mirror")
+    via = syncing.add_mutually_exclusive_group()
+    via.add_argument("--patches", action="store_const", const=Patches(), help="send only the changed bytes")
+    via.add_argument(
+        "--patches-across-files",
+        action="store_const",
+        const=Patches(reuse_extra=True),
+        dest="patches",
+        help="also reuse the bytes of files that only the replica has",
+    )
+    via.add_argument("--budget", nargs=2, type=float, metavar=("OBJECTS", "BYTES"), help="copy at most this per second")
+    planning = add("plan", _plan, saving)
+    planning.add_argument("src_manifest")
+    planning.add_argument("dst_manifest")
+    planning.add_argument("--compare", choices=MODES, default="mtime")
+    planning.add_argument("--delete", action="store_true")
+    verifying = add("verify", _verify)
+    verifying.add_argument("manifest")
+    verifying.add_argument("root")
+    verifying.add_argument("--report-dir", help="a folder outside the root for the verdicts and the list of repairs")
     _add_jobs(add("run", _run), saving)
     _add_streams(add("follow", _follow))
     return parser

@@ -36,3 +36,22 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
     frame(spark, [(1, "a", b"1", None, 0)], SCHEMAS["uploads"]).write.parquet(str(tmp_path / "uploads.parquet"))
     assert run("follow", "uploads", tmp_path, tmp_path / "job", tmp_path / "root") == EXIT_OK
     assert read_tree(tmp_path / "root") == {"a": b"1"}
+
+
+def test_a_replica_is_planned_audited_and_patched_from_saved_listings(spark, tmp_path, capsys):
+    src, dst = write_tree(tmp_path / "src", {"a": b"new"}), write_tree(tmp_path / "dst", {"a": b"old"})
+    for root in (src, dst):
+        assert run("ls", root, "--checksum", "--algorithm", "crc32c", "--buckets", 2, "--out", f"{root}.ls") == EXIT_OK
+    assert run("plan", f"{src}.ls", f"{dst}.ls", "--out", tmp_path / "plan") == EXIT_OK
+    assert as_dict(load_table(spark, tmp_path / "plan"), "key", "action") == {"a": "skip"}
+    assert run("verify", f"{src}.ls", dst) == EXIT_SOME_FAILED
+    assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"corrupt": 1}
+    assert run("sync", src, dst, "--compare", "checksum", "--patches") == run("verify", f"{src}.ls", dst) == EXIT_OK
+
+
+def test_a_table_is_published_at_once_and_synced_within_a_budget(spark, tmp_path):
+    table, root, job = tmp_path / "table", tmp_path / "root", tmp_path / "job"
+    frame(spark, [("a/b", b"1")], "key string, content binary").write.parquet(str(table))
+    assert run("put", table, root, "--atomic", "--report-dir", job) == run("resume-put", root, job) == EXIT_OK
+    assert run("sync", root, tmp_path / "replica", "--budget", 100, 1000) == EXIT_OK
+    assert read_tree(tmp_path / "replica") == {"a/b": b"1"}
