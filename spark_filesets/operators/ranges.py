@@ -148,7 +148,7 @@ class RangedCopy:
         ``mtime_ms`` is SQL for the time to give a copy, and may use ``source_ms``. ``sha256`` is SQL for a digest
         that the source must have; checking it takes one more read of the whole source, by one task.
         """
-        started, n_tasks = _start_uploads(copies, self._start, self.dst)
+        started, n_tasks = start_uploads(copies, self._start, self.dst)
         inputs = ["n_bytes", "key", "start_byte", "dst_key", "upload", "part_no"]
         ranges = byte_ranges(started.where(f"status = '{PLANNED}'"), self.range_bytes, "bytes").select(*inputs)
         written = with_results(ranges.repartition(n_tasks), reporting_errors(self._write), inputs, OUTCOME)
@@ -293,13 +293,7 @@ def assemble(
             except OSError as error:
                 yield dst_key, error_text(error)
 
-    @reporting_errors
-    def finish(size: int, dst_key: str, upload: str | None, dst_ms: int | None, error: str | None) -> Outcome:
-        if upload and (error := error or _try_to_finish(dst, size, dst_key, upload, dst_ms)):
-            dst.abort_upload(dst_key, upload)
-        return Outcome(FAILED if error else DONE, size, error)
-
-    started, n_tasks = _start_uploads(objects.withColumn("dst_ms", F.expr(f"bigint({mtime_ms})")), start, dst)
+    started, n_tasks = start_uploads(objects.withColumn("dst_ms", F.expr(f"bigint({mtime_ms})")), start, dst)
     unit = ["dst_key", "part_no"] if in_ranges else ["dst_key"]
     units = byte_ranges(started.where(f"status = '{PLANNED}'"), range_bytes if in_ranges else _ANY_SIZE, "bytes")
     uploads = units.select(*unit, "upload", "dst_ms").repartition(n_tasks, *unit)
@@ -310,9 +304,7 @@ def assemble(
         .sortWithinPartitions(*unit, "position")
         .selectExpr("dst_key", "upload", "if(upload IS NULL, NULL, part_no) AS upload_part", "dst_ms", *inputs)
     )
-    rows = _with_range_errors(started, map_partitions(dealt, write, "dst_key string, error string"))
-    finishing = ["bytes", "dst_key", "upload", "dst_ms", "error"]
-    return with_results(rows, finish, finishing, OUTCOME, dst.threads, drop=["upload", "dst_ms", "source_ms"])
+    return finish_uploads(started, map_partitions(dealt, write, "dst_key string, error string"), dst)
 
 
 def read_exactly(store: Store, key: str, start: int, length: int) -> Iterator[bytes]:
@@ -324,7 +316,7 @@ def read_exactly(store: Store, key: str, start: int, length: int) -> Iterator[by
         raise OSError(errno.ESTALE, "the source is shorter than listed", key)
 
 
-def _start_uploads(objects: DataFrame, start: Callable[..., tuple], dst: Store) -> tuple[DataFrame, int]:
+def start_uploads(objects: DataFrame, start: Callable[..., tuple], dst: Store) -> tuple[DataFrame, int]:
     """Run ``start(key, dst_key, bytes)`` once per object; also returns how many tasks the bytes call for."""
     spark = objects.sparkSession
 
@@ -342,6 +334,22 @@ def _start_uploads(objects: DataFrame, start: Callable[..., tuple], dst: Store)
     return started, max(task_count(spark), task_count(spark, measured["cost"]))
 
 
+def finish_uploads(started: DataFrame, failures: DataFrame, dst: Store) -> DataFrame:
+    """Have all written that gives ``failures``, rows of ``dst_key, error``, and give the started objects their outcome.
+
+    An upload is made visible with the time ``dst_ms``, or dropped if a range of it failed. Store the result.
+    """
+
+    @reporting_errors
+    def finish(size: int, dst_key: str, upload: str | None, dst_ms: int | None, error: str | None) -> Outcome:
+        if upload and (error := error or _try_to_finish(dst, size, dst_key, upload, dst_ms)):
+            dst.abort_upload(dst_key, upload)
+        return Outcome(FAILED if error else DONE, size, error)
+
+    rows, inputs = _with_range_errors(started, failures), ["bytes", "dst_key", "upload", "dst_ms", "error"]
+    return with_results(rows, finish, inputs, OUTCOME, dst.threads, drop=["upload", "dst_ms", "source_ms"])
+
+
 def _with_range_errors(started: DataFrame, written: DataFrame) -> DataFrame:
     """Have all ranges written, and give each object the ``error`` of one that failed."""
     failures = checkpoint(written.where("error IS NOT NULL").select("dst_key", "error"))

@@ -6,8 +6,9 @@ to another path no longer opens. Each segment is bound to its number and to whet
 swapped, repeated or cut off. Names and sizes are not hidden, and the format cannot tell that a whole file was
 removed or replaced by an older one of the same path.
 
-Segments stream from a reading step through the cipher to a writing step within one task. Nothing is shuffled in
-between. The secret reaches executors with the tasks' code, and shows in no printed plan, report or error.
+Segments stream from a reading step through the cipher to a writing step within one task, and nothing is shuffled in
+between. Each has a fixed place in either file, so many tasks share a large object by ranges. The secret reaches
+executors with the tasks' code, and shows in no printed plan, report or error.
 """
 
 from __future__ import annotations
@@ -17,16 +18,20 @@ import hmac
 import itertools
 import secrets
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spark_filesets.functions.tasks import map_partitions, spread
-from spark_filesets.operators.report import DONE, FAILED, SKIPPED, error_text, save_report
+from spark_filesets.functions.tasks import map_partitions, spread, with_results
+from spark_filesets.operators.ranges import RANGE_BYTES, byte_ranges, finish_uploads, read_exactly, start_uploads
+from spark_filesets.operators.report import DONE, PLANNED, SKIPPED, error_text, save_report
 from spark_filesets.operators.transfer import with_kept
 from spark_filesets.sources.roots import folder_outside, open_pair
 from spark_filesets.sources.snapshots import Location
 from spark_filesets.sources.stores import Root, Store
+from spark_filesets.sources.stores.base import RangedStore, Stat
 from spark_filesets.workspace import checkpoint
 
 SECRET_BYTES = 32
@@ -36,10 +41,31 @@ _MAGIC = b"FSV1"
 _SALT_BYTES = 32
 # What GCM adds to a segment: a nonce of 12 bytes and a tag of 16.
 _SEAL_BYTES = 28
-_SEGMENT = "key string, size bigint, error string, header binary, file_key binary, position binary, content binary"
+_ALL_SEGMENTS = 1 << 40
+_SEGMENT = (
+    "key string, upload string, part_no bigint, error string,"
+    " header binary, file_key binary, position binary, content binary"
+)
 
-# Takes a root and a key, and returns the header to write, the header to derive the file's key from, and the segments.
-_Opener = Callable[[Store, str], tuple[bytes, bytes, Iterator[bytes]]]
+
+class _Layout(NamedTuple):
+    header_bytes: int
+    segment_bytes: int
+
+
+class _Conversion(NamedTuple):
+    source: _Layout
+    cipher: str
+    target: _Layout
+
+
+_PLAIN, _SEALED = _Layout(0, SEGMENT_BYTES), _Layout(len(_MAGIC) + _SALT_BYTES, SEGMENT_BYTES + _SEAL_BYTES)
+_SEALING = _Conversion(_PLAIN, "aes_encrypt(content, file_key, 'GCM', 'DEFAULT', X'', position)", _SEALED)
+_OPENING = _Conversion(
+    _SEALED,
+    f"if(length(content) >= {_SEAL_BYTES}, try_aes_decrypt(content, file_key, 'GCM', 'DEFAULT', position), NULL)",
+    _PLAIN,
+)
 
 
 def encrypt(
@@ -50,18 +76,13 @@ def encrypt(
     report_dir: Location | None = None,
     *,
     overwrite: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Write every listed object to the same key in ``vault`` under a 256-bit ``secret``; returns the report.
 
-    Existing vault files are skipped unless ``overwrite`` is set.
+    Existing vault files are skipped unless ``overwrite`` is set. An object fails if it changes while it is read.
     """
-
-    def open_plain(root: Store, key: str) -> tuple[bytes, bytes, Iterator[bytes]]:
-        header = _MAGIC + secrets.token_bytes(_SALT_BYTES)
-        return header, header, _cut(root.read(key), itertools.repeat(SEGMENT_BYTES))
-
-    cipher = "aes_encrypt(content, file_key, 'GCM', 'DEFAULT', X'', position)"
-    return _through_cipher(manifest, src, vault, secret, report_dir, overwrite, open_plain, cipher)
+    return _through_cipher(manifest, src, vault, secret, report_dir, overwrite, range_bytes, _SEALING)
 
 
 def decrypt(
@@ -72,22 +93,14 @@ def decrypt(
     report_dir: Location | None = None,
     *,
     overwrite: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
-    """Restore the listed vault files to ``dst``; returns the report.
+    """Restore the listed vault files to ``dst``, whatever ranges they were written in; returns the report.
 
     A file that was altered, cut or moved, or sealed under another secret, fails and leaves nothing behind.
     Existing objects are skipped unless ``overwrite`` is set.
     """
-
-    def open_sealed(root: Store, key: str) -> tuple[bytes, bytes, Iterator[bytes]]:
-        sizes = itertools.chain([len(_MAGIC) + _SALT_BYTES], itertools.repeat(SEGMENT_BYTES + _SEAL_BYTES))
-        pieces = _cut(root.read(key), sizes)
-        return b"", next(pieces, b""), pieces
-
-    cipher = (
-        f"if(length(content) >= {_SEAL_BYTES}, try_aes_decrypt(content, file_key, 'GCM', 'DEFAULT', position), NULL)"
-    )
-    return _through_cipher(manifest, vault, dst, secret, report_dir, overwrite, open_sealed, cipher)
+    return _through_cipher(manifest, vault, dst, secret, report_dir, overwrite, range_bytes, _OPENING)
 
 
 def _through_cipher(
@@ -97,55 +110,94 @@ def _through_cipher(
     secret: bytes,
     report_dir: Location | None,
     overwrite: bool,
-    opener: _Opener,
-    cipher: str,
+    range_bytes: int,
+    conversion: _Conversion,
 ) -> DataFrame:
     if len(secret) != SECRET_BYTES:
         raise ValueError(f"the secret must have {SECRET_BYTES} bytes")
-    src, dst = open_pair(src, dst)
+    (src, dst), (source, cipher, target) = open_pair(src, dst), conversion
     folder = folder_outside(manifest.sparkSession, report_dir, src, dst)
+    per_range = max(range_bytes // SEGMENT_BYTES, 1) if isinstance(dst, RangedStore) else _ALL_SEGMENTS
+
+    def new_header(key: str) -> tuple[bytes]:
+        return (_MAGIC + secrets.token_bytes(_SALT_BYTES) if target.header_bytes else b"",)
+
+    def start(key: str, dst_key: str, size: int) -> tuple[str | None, int, int]:
+        found = src.describe(key)
+        is_large = found.size > source.header_bytes + per_range * source.segment_bytes
+        return dst.start_upload(dst_key) if is_large else None, *found
+
+    listed = with_kept(manifest.selectExpr("key", "size AS bytes").dropDuplicates(["key"]), dst, overwrite, kept="key")
+    objects = checkpoint(with_results(listed, new_header, ["key"], "header binary")).withColumn("dst_key", F.col("key"))
+    started, _ = start_uploads(objects.where("NOT kept"), start, dst)
+    started = started.selectExpr("*", "bytes AS size", f"greatest(bytes - {source.header_bytes}, 0) AS body")
+    ranges = byte_ranges(started.where(f"status = '{PLANNED}'"), per_range * source.segment_bytes, "body")
+    segments = _read_segments(ranges, src, source, secret).withColumn("content", F.expr(f"concat(header, {cipher})"))
+    n_segments = f"((body - 1) DIV {source.segment_bytes} + 1)"
+    new_size = F.expr(f"{target.header_bytes} + body + {n_segments} * {target.segment_bytes - source.segment_bytes}")
+    sized = started.withColumns({"bytes": new_size, "dst_ms": F.expr("bigint(NULL)")})
+    outcomes = (
+        finish_uploads(sized, _write_segments(segments, dst, target, per_range), dst)
+        .selectExpr("key", "status", f"if(status = '{DONE}', bytes, size) AS bytes", "error")
+        .union(objects.where("kept").selectExpr("key", f"'{SKIPPED}'", "bytes", "NULL"))
+    )
+    return save_report(outcomes.selectExpr("*", "key AS dst_key", "'copy' AS op"), folder)
+
+
+def _read_segments(ranges: DataFrame, src: Store, layout: _Layout, secret: bytes) -> DataFrame:
+    """The segments of each range in turn, the file's first with the ``header`` to write. An ``error`` ends a range."""
+
+    def segments(key: str, header: bytes, size: int, source_ms: int, start: int, length: int) -> Iterator[tuple]:
+        salted = header or b"".join(src.read(key, 0, layout.header_bytes))
+        file_key, first = hmac.digest(secret, salted + key.encode(), "sha256"), start // layout.segment_bytes
+        chunks = read_exactly(src, key, layout.header_bytes + start, length)
+        for number, segment in enumerate(_cut(chunks, layout.segment_bytes) if length else [b""], first):
+            is_last = layout.header_bytes + (number + 1) * layout.segment_bytes >= size
+            yield b"" if number else header, file_key, struct.pack(">Q?", number, is_last), segment
+        src.require_unchanged(key, Stat(size, source_ms))
 
-    def read(objects: Iterator[tuple]) -> Iterator[tuple]:
-        for key, size in objects:
+    def read(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, upload, part_no, *extent in rows:
             try:
-                prefix, header, segments = opener(src, key)
-                file_key = hmac.digest(secret, header + key.encode(), "sha256")
-                followed = itertools.pairwise(itertools.chain([next(segments, b"")], segments, [None]))
-                for number, (segment, following) in enumerate(followed):
-                    position = struct.pack(">Q?", number, following is None)
-                    yield key, size, None, b"" if number else prefix, file_key, position, segment
+                yield from ((key, upload, part_no, None, *segment) for segment in segments(key, *extent))
             except OSError as error:
-                yield key, size, error.strerror or str(error), None, None, None, None
+                yield key, upload, part_no, error.strerror or str(error), None, None, None, None
 
-    def checked(segments: Iterable[tuple]) -> Iterator[bytes]:
-        for _, _, error, content in segments:
+    inputs = ranges.select("key", "upload", "part_no", "header", "size", "source_ms", "start_byte", "n_bytes")
+    return map_partitions(spread(inputs, "n_bytes"), read, _SEGMENT)
+
+
+def _write_segments(segments: DataFrame, dst: Store, layout: _Layout, per_range: int) -> DataFrame:
+    """Write each range to its upload, or as a whole object, and return ``dst_key, error`` for those that fail."""
+
+    def checked(rows: Iterable[tuple]) -> Iterator[bytes]:
+        for *_, error, content in rows:
             if content is None:
                 raise OSError(errno.EBADMSG, error or "the file was altered or moved, or the secret is wrong")
             yield content
 
-    def write(segments: Iterator[tuple]) -> Iterator[tuple]:
-        for (key, size), of_object in itertools.groupby(segments, key=lambda segment: segment[:2]):
+    def write(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (key, upload, part_no), of_range in itertools.groupby(rows, key=lambda row: row[:3]):
+            start = layout.header_bytes + (part_no - 1) * per_range * layout.segment_bytes if part_no > 1 else 0
             try:
-                yield key, DONE, dst.write(key, checked(of_object)), None
+                if upload:
+                    dst.write_range(key, upload, part_no, start, checked(of_range))
+                else:
+                    dst.write(key, checked(of_range))
             except OSError as error:
-                yield key, FAILED, size, error_text(error)
+                yield key, error_text(error)
 
-    objects = checkpoint(with_kept(manifest.select("key", "size").dropDuplicates(["key"]), dst, overwrite, kept="key"))
-    segments = map_partitions(spread(objects.where("NOT kept").drop("kept")), read, _SEGMENT)
-    converted = segments.selectExpr("key", "size", "error", f"concat(header, {cipher}) AS content")
-    outcomes = map_partitions(converted, write, "key string, status string, bytes bigint, error string")
-    outcomes = outcomes.union(objects.where("kept").selectExpr("key", f"'{SKIPPED}'", "size", "NULL"))
-    return save_report(outcomes.selectExpr("*", "key AS dst_key", "'copy' AS op"), folder)
+    inputs = segments.select("key", "upload", "part_no", "error", "content")
+    return map_partitions(inputs, write, "dst_key string, error string")
 
 
-def _cut(chunks: Iterable[bytes], sizes: Iterator[int]) -> Iterator[bytes]:
-    """Regroup chunks into pieces of the given sizes; the last may be shorter, but is never empty."""
-    pending, size = bytearray(), next(sizes)
+def _cut(chunks: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Regroup chunks into pieces of one size; the last may be shorter, but is never empty."""
+    pending = bytearray()
     for chunk in chunks:
         pending += chunk
         while len(pending) >= size:
             yield bytes(pending[:size])
             del pending[:size]
-            size = next(sizes)
     if pending:
         yield bytes(pending)

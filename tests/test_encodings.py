@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spark_filesets import load_table, ls
+from spark_filesets import load_table, ls, open_store
 from spark_filesets.operators.decompress import decompress, gunzip
 from spark_filesets.operators.vault import SEGMENT_BYTES, decrypt, encrypt
 from spark_filesets.sources.stores.base import CHUNK_BYTES
+from tests.faulty_stores import recorded, recording
 from tests.support import AWKWARD_FILES, as_dict, read_tree, statuses, write_tree
 
 SECRET = bytes(range(32))
@@ -56,7 +57,19 @@ def test_a_vault_hides_and_restores_a_tree_and_only_under_its_secret(spark, tmp_
         encrypt(ls(spark, src), src, vault, b"short")
 
 
-def test_files_that_were_tampered_with_fail_and_the_rest_continue(spark, tmp_path):
+def test_a_vault_written_in_ranges_opens_in_any_others(spark, tmp_path):
+    sizes = [SEGMENT_BYTES, 4 * SEGMENT_BYTES, 4 * SEGMENT_BYTES + 1]
+    src = write_tree(tmp_path / "src", {str(size): random.Random(size).randbytes(size) for size in sizes})
+    vault = recording(open_store(tmp_path / "vault"), "write_range", lambda *part: part[2], tmp_path / "writes")
+    report = encrypt(ls(spark, src), src, vault, SECRET, range_bytes=2 * SEGMENT_BYTES)
+    assert recorded(tmp_path / "writes") == ["1", "1", "2", "2", "3"]
+    assert as_dict(report, "key", "bytes") == {key: len(content) for key, content in read_tree(vault).items()}
+    decrypt(ls(spark, vault), vault, tmp_path / "dst", SECRET, range_bytes=4 * SEGMENT_BYTES)
+    assert read_tree(tmp_path / "dst") == read_tree(src)
+
+
+@pytest.mark.parametrize("range_bytes", [SEGMENT_BYTES, 1 << 30])
+def test_files_that_were_tampered_with_fail_and_the_rest_continue(spark, tmp_path, range_bytes):
     header, segment = 36, SEGMENT_BYTES + 28
     tampering = {
         "flipped": lambda sealed: sealed[:-1] + bytes([sealed[-1] ^ 1]),
@@ -72,7 +85,7 @@ def test_files_that_were_tampered_with_fail_and_the_rest_continue(spark, tmp_pat
     encrypt(ls(spark, src), src, vault, SECRET)
     sealed = read_tree(vault)
     write_tree(vault, {key: change(sealed[key]) for key, change in tampering.items()} | {"swapped": sealed["intact"]})
-    report = decrypt(ls(spark, vault), vault, tmp_path / "dst", SECRET)
+    report = decrypt(ls(spark, vault), vault, tmp_path / "dst", SECRET, range_bytes=range_bytes)
     assert statuses(report) == dict.fromkeys(sealed, "failed") | {"intact": "done"}
     assert read_tree(tmp_path / "dst") == {"intact": content}
 
