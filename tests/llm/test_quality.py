@@ -145,7 +145,7 @@ def test_held_out_sample_documents(spark, sample_tables):
 def test_held_out_labels_change_no_score(spark, sample_tables, tmp_path):
     data_dir = str(sample_tables / "sf0.001")
     flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality) AS quality"
-    queries.read_table(spark, data_dir, "labels").selectExpr("doc_id", flipped).write.save(f"{tmp_path}/labels.parquet")
-    queries.read_table(spark, data_dir, "documents").select("doc_id", "text").write.save(f"{tmp_path}/documents.parquet")
+    for table, kept in (("labels", flipped), ("documents", "text")):
+        queries.read_table(spark, data_dir, table).selectExpr("doc_id", kept).write.save(f"{tmp_path}/{table}.parquet")
     given, altered = (queries.document_quality(spark, folder) for folder in (data_dir, str(tmp_path)))
     assert as_dict(altered, "doc_id", "score") == pytest.approx(as_dict(given, "doc_id", "score"))
