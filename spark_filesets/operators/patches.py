@@ -73,12 +73,24 @@ class Patches:
     Only the files that the plan changes are chunked. With ``reuse_extra`` so are those that only the replica has, and
     any new file may take bytes from them: one that was renamed, edited on the way or split costs little. The job's
     folder keeps the ``summary`` and the ``patches``.
+
+    The new bytes of a patch are saved and shuffled. A file below ``min_bytes``, or one with nothing to reuse, is
+    therefore copied plainly. With ``min_bytes=0`` every file travels as a patch.
     """
 
     reuse_extra: bool = False
+    min_bytes: int = 64 << 10
     range_bytes: int = PATCH_RANGE_BYTES
 
     def copy(self, plan: DataFrame, src: Store, dst: Store, folder: str) -> DataFrame:
+        if not self.min_bytes:
+            return self._patch(plan, src, dst, folder)
+        may_gain = f"src_size >= {self.min_bytes} AND (dst_size > 0 OR {self.reuse_extra})"
+        is_plain = F.expr(f"{IS_COPY} AND ({may_gain}) IS NOT TRUE")
+        copied = apply_plan(plan.where(is_plain), src, dst).withColumn("bytes_sent", F.col("bytes"))
+        return copied.unionByName(self._patch(plan.where(~is_plain), src, dst, folder))
+
+    def _patch(self, plan: DataFrame, src: Store, dst: Store, folder: str) -> DataFrame:
         def as_it_is_now(key: str, planned_size: int | None) -> tuple[int, int | None]:
             try:
                 return src.describe(key)
@@ -98,8 +110,8 @@ class Patches:
 def sync_by_patches(
     spark: SparkSession, src: Root, dst: Root, *, range_bytes: int = PATCH_RANGE_BYTES, **options: object
 ) -> DataFrame:
-    """A ``sync`` with any of its ``options``, in which only content decides and changes travel as :class:`Patches`."""
-    return sync(spark, src, dst, compare="checksum", via=Patches(range_bytes=range_bytes), **options)
+    """A ``sync`` with any of its ``options``, in which only content decides and every change travels as a patch."""
+    return sync(spark, src, dst, compare="checksum", via=Patches(min_bytes=0, range_bytes=range_bytes), **options)
 
 
 def summarise(

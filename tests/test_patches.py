@@ -73,6 +73,14 @@ def test_a_plan_sends_each_file_as_it_is_now_and_a_touched_one_only_its_time(spa
     assert read_tree(staging) == {**read_tree(src), "extra": LARGE} and sync(spark, src, staging).isEmpty()
 
 
+def test_new_and_small_files_bypass_the_patches(spark, tmp_path):
+    src = write_tree(tmp_path / "src", {"edited": LARGE + b"!", "new": LARGE, "small": b"12"})
+    dst = write_tree(tmp_path / "dst", {"edited": LARGE, "small": b"1"})
+    sent = as_dict(sync(spark, src, dst, via=Patches(), report_dir=tmp_path / "job"), "key", "bytes_sent")
+    assert read_tree(dst) == read_tree(src) and (sent["new"], sent["small"]) == (len(LARGE), 2)
+    assert {row.key for row in load_table(spark, tmp_path / "job/patches").collect()} == {"edited"}
+
+
 def test_a_retried_task_and_a_second_run_change_nothing_more(spark, tmp_path):
     src = write_tree(tmp_path / "src", {"a": b"!" + LARGE, "directory": b"1", "file/below": b"2"}, mtime_ms=5000)
     dst = write_tree(tmp_path / "dst", {"a": LARGE, "directory/x": b"", "file": b""})
