@@ -32,7 +32,7 @@ from spark_filesets.functions.tasks import map_partitions, spread, task_count, w
 from spark_filesets.operators.content import digest, verified
 from spark_filesets.operators.ranges import assemble, byte_ranges, read_exactly
 from spark_filesets.operators.report import error_text, save_report
-from spark_filesets.operators.sync import IS_COPY, sync
+from spark_filesets.operators.sync import IS_COPY, apply_plan, sync
 from spark_filesets.operators.validation import require_safe
 from spark_filesets.sources.roots import folder_outside, open_existing
 from spark_filesets.sources.snapshots import Location, latest_snapshot, save_table
