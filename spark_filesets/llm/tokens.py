@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 from collections.abc import Sequence
@@ -25,6 +26,11 @@ _SLOTS = 1 << 20
 _WORDS_PER_RUN = 64
 _TEXTS_PER_CALL = 64
 
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# How a byte-level vocabulary spells each byte: a visible one as itself, and the others in turn from U+0100.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+_SPELLING = np.where(_IS_VISIBLE, np.arange(256), 0xFF + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+
 
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, keep: Sequence[str] = ("doc_id",)
@@ -105,10 +111,22 @@ class Encoder:
     def _ask_words(self, words: pa.Array) -> pa.Array:
         content = Ragged.from_binary(words)
         spaced = (content.values[content.offsets[:-1]] == 0x20) & _ends_visibly(content.values)[content.offsets[1:] - 1]
-        answers = self._ask(words.filter(~spaced)), self._ask_in_runs(words.filter(spaced))
-        order_asked = np.argsort(spaced, kind="stable")
+        is_latin = pc.match_substring_regex(words.cast(pa.large_string()), _LATIN_WORD).to_numpy(zero_copy_only=False)
+        ways, chosen = (self._ask, self._ask_in_runs, self._ask_model), np.where(is_latin, 2, spaced)
+        answers = [ask(words.filter(chosen == number)) for number, ask in enumerate(ways)]
+        order_asked = np.argsort(chosen, kind="stable")
         return pa.concat_arrays([ids.to_binary() for ids in answers]).take(np.argsort(order_asked))
 
+    def _ask_model(self, words: pa.Array) -> Ragged:
+        """A word of letters alone would not be split any further, so it goes straight to the merges."""
+        content, tokenize, ids, sizes = Ragged.from_binary(words), self._tokenizer.model.tokenize, [], []
+        spelled = _SPELLING.take(content.values).tobytes().decode("utf-16-le")
+        for start, stop in itertools.pairwise(content.offsets.tolist()):
+            found = tokenize(spelled[start:stop])
+            ids += [token.id for token in found]
+            sizes.append(len(found))
+        return Ragged.of_sizes(np.array(ids, TOKEN_ID), np.array(sizes, np.int64))
+
     def _ask_in_runs(self, words: pa.Array) -> Ragged:
         """Words from a space to a visible character can be strung together, and parted by their tokens' sizes."""
         content = Ragged.from_binary(words)
@@ -138,6 +156,7 @@ def _can_cut_into_words(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and all(
             token["content"].isascii()
+            and not token["content"].isalpha()
             and not set(token["content"].encode()) & set(b" " + _CLOSING_MARKS)
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition.get("added_tokens", ())

@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -33,6 +33,7 @@ def assert_gapless(packed, capacity):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5))
+@example([" ".join(f"a{chr(code)}b" for code in range(0x300))])
 def test_asking_about_distinct_words_gives_the_ids_of_whole_texts(encoder_and_tokenizer, texts):
     encoder, tokenizer = encoder_and_tokenizer
     found = encoder.encode(pa.array(texts))
