@@ -4,6 +4,8 @@ Tasks cannot share a token bucket, so the budget is shared out before they start
 follows its share of the objects or bytes, which makes all of them finish at about the same time. The shares add up
 to the budget whichever tasks happen to run together. Speculative execution would let a share be spent twice, so
 leave it off.
+
+A share is of no use to a task that cannot move bytes that fast, so a large object is dealt out in ranges.
 """
 
 from __future__ import annotations
@@ -12,28 +14,46 @@ import math
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_filesets.functions.skew import salt
-from spark_filesets.functions.tasks import map_partitions, task_count
-from spark_filesets.operators.ranges import read_exactly
+from spark_filesets.functions.tasks import largest, map_partitions, task_count
+from spark_filesets.operators.ranges import RANGE_BYTES, byte_ranges, finish_uploads, read_exactly, start_uploads
 from spark_filesets.operators.report import DONE, OUTCOME, SKIPPED, Outcome, reporting_errors, save_report
 from spark_filesets.operators.sync import IS_COPY
 from spark_filesets.operators.validation import require_safe
 from spark_filesets.sources.roots import folder_outside, open_pair
 from spark_filesets.sources.snapshots import Location
 from spark_filesets.sources.stores import Root, Store
-from spark_filesets.sources.stores.base import CHUNK_BYTES, Stat
-from spark_filesets.workspace import checkpoint
+from spark_filesets.sources.stores.base import CHUNK_BYTES, RangedStore, Stat
+from spark_filesets.workspace import checkpoint, checkpoint_measuring
 
 # All buckets together save up the budget of this many seconds at most.
 _BURST_S = 0.5
 # This part of each rate is shared out evenly, so that a task whose objects have grown since the listing moves on.
 _EVEN_PART = 0.05
 
+_WHOLE = (
+    "key",
+    "bytes",
+    "bytes AS n_bytes",
+    "string(NULL) AS upload",
+    *(f"bigint(NULL) AS {name}" for name in ("source_ms", "part_no", "start_byte")),
+)
+
+
+class _Unit(NamedTuple):
+    key: str
+    bytes: int | None
+    n_bytes: int | None
+    upload: str | None
+    source_ms: int | None
+    part_no: int | None
+    start_byte: int | None
+
 
 class Clock(Protocol):
     """What pacing needs of the ``time`` module. Every task gets a copy of its own."""
@@ -70,6 +90,7 @@ class Budget:
     objects_per_s: float
     bytes_per_s: float
     clock: Clock = time
+    range_bytes: int = RANGE_BYTES
 
     def __post_init__(self) -> None:
         if not (0 < self.objects_per_s < math.inf and 0 < self.bytes_per_s < math.inf):
@@ -77,7 +98,7 @@ class Budget:
 
     def copy(self, plan: DataFrame, src: Store, dst: Store, folder: str) -> DataFrame:
         copies = plan.where(IS_COPY).selectExpr("key", "src_size AS size")
-        return _paced_copies(copies, src, dst, self, overwrite=True, keep_time=True)
+        return _PacedCopy(src, dst, self, overwrite=True, keep_time=True).copy(copies)
 
 
 def cp_throttled(
@@ -89,59 +110,108 @@ def cp_throttled(
     *,
     clock: Clock = time,
     overwrite: bool = False,
+    range_bytes: int = RANGE_BYTES,
     report_dir: Location | None = None,
 ) -> DataFrame:
     """Copy the listed objects to the same keys as ``cp`` does, and return its report with ``start_ms`` and ``end_ms``.
 
     In any t seconds at most ``objects_per_s * (t + 1)`` objects are begun, but always one, and at most
-    ``bytes_per_s * (t + 1)`` bytes are read. An object that is skipped or fails counts as a request, too. One task
-    copies an object of any size, pausing between its pieces.
+    ``bytes_per_s * (t + 1)`` bytes are read. An object that is skipped or fails counts as a request, too.
+
+    An object above ``range_bytes`` is copied by many tasks, and appears once all copies of the job have ended. Each of
+    its ranges counts as a request; the calls that open and close its upload are not paced.
     """
-    budget, (src, dst) = Budget(objects_per_s, bytes_per_s, clock), open_pair(src, dst)
+    budget, (src, dst) = Budget(objects_per_s, bytes_per_s, clock, range_bytes), open_pair(src, dst)
     folder = folder_outside(manifest.sparkSession, report_dir, src, dst)
-    return save_report(_paced_copies(manifest, src, dst, budget, overwrite, keep_time=False), folder)
+    return save_report(_PacedCopy(src, dst, budget, overwrite, keep_time=False).copy(manifest), folder)
 
 
-def _paced_copies(
-    manifest: DataFrame, src: Store, dst: Store, budget: Budget, overwrite: bool, keep_time: bool
-) -> DataFrame:
-    objects_per_s, bytes_per_s, clock = budget.objects_per_s, budget.bytes_per_s, budget.clock
-    # Each task's part of a burst must hold a whole object and a whole byte.
-    n_tasks = max(min(task_count(manifest.sparkSession), int(_BURST_S * min(objects_per_s, bytes_per_s))), 1)
-    copies = checkpoint(
-        manifest.selectExpr("key", "key AS dst_key", "bigint(size) AS bytes").withColumn("task", salt(["key"], n_tasks))
-    )
-    require_safe(copies, "copy", same_root=False)
-    loads = copies.groupBy("task").agg(F.count("*"), F.expr("coalesce(sum(bytes), 0)")).collect()
-    object_rates = _shares(objects_per_s, {task: n_objects for task, n_objects, _ in loads})
-    byte_rates = _shares(bytes_per_s, {task: n_bytes for task, _, n_bytes in loads})
-    piece_bytes = min(max(int(_BURST_S * bytes_per_s / n_tasks), 1), CHUNK_BYTES)
-
-    def paced(key: str, original: Stat, volume: TokenBucket) -> Iterator[bytes]:
-        for start in range(0, original.size, piece_bytes):
-            length = min(piece_bytes, original.size - start)
+@dataclass(frozen=True)
+class _PacedCopy:
+    """How one job copies within its budget. A *unit* of work is a whole object, or a range of an ``upload``."""
+
+    src: Store
+    dst: Store
+    budget: Budget
+    overwrite: bool
+    keep_time: bool
+
+    def copy(self, manifest: DataFrame) -> DataFrame:
+        copies, measured = checkpoint_measuring(
+            manifest.selectExpr("key", "key AS dst_key", "'copy' AS op", "bigint(size) AS bytes"),
+            largest=largest("bytes"),
+        )
+        require_safe(copies, "copy", same_root=False)
+        if measured["largest"] <= self.budget.range_bytes or not isinstance(self.dst, RangedStore):
+            return self._carry_out(copies.selectExpr(*_WHOLE)).drop("upload")
+
+        is_large = F.expr(f"(bytes > {self.budget.range_bytes}) IS TRUE")
+        started, _ = start_uploads(copies.where(is_large), self._start, self.dst)
+        uploads = started.where("upload IS NOT NULL")
+        # An object whose upload did not start takes its turn as a whole, and is then skipped or fails like any other.
+        whole = copies.where(~is_large).union(started.where("upload IS NULL").select(*copies.columns))
+        ranges = byte_ranges(uploads, self.budget.range_bytes, "bytes").select(*_Unit._fields)
+        outcomes = checkpoint(self._carry_out(whole.selectExpr(*_WHOLE).unionByName(ranges)))
+        finished = self._finish(uploads, outcomes.where("upload IS NOT NULL"))
+        return outcomes.where("upload IS NULL").drop("upload").unionByName(finished)
+
+    def _start(self, key: str, dst_key: str, size: int) -> tuple[str | None, int, int | None]:
+        if self._is_kept(dst_key):
+            return None, size, None
+        original = self.src.describe(key)
+        return self.dst.start_upload(dst_key), *original
+
+    def _finish(self, uploads: DataFrame, ranges: DataFrame) -> DataFrame:
+        spans = ranges.groupBy("key").agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"))
+        timed = uploads.join(spans, "key").withColumn("dst_ms", F.when(F.lit(self.keep_time), F.col("source_ms")))
+        return finish_uploads(timed, ranges, self.dst)
+
+    def _carry_out(self, units: DataFrame) -> DataFrame:
+        """A timed report row per unit, from one stage whose tasks together have the whole budget."""
+        objects_per_s, bytes_per_s, clock = self.budget.objects_per_s, self.budget.bytes_per_s, self.budget.clock
+        # Each task's part of a burst must hold a whole request and a whole byte.
+        n_tasks = max(min(task_count(units.sparkSession), int(_BURST_S * min(objects_per_s, bytes_per_s))), 1)
+        # The ranges of an object go to one task after another.
+        turn = salt(["key"], n_tasks) + F.coalesce("part_no", F.lit(0))
+        dealt = units.select(*_Unit._fields, (turn % n_tasks).cast("int").alias("task"))
+        loads = dealt.groupBy("task").agg(F.count("*"), F.expr("coalesce(sum(n_bytes), 0)")).collect()
+        request_rates = _shares(objects_per_s, {task: n_units for task, n_units, _ in loads})
+        byte_rates = _shares(bytes_per_s, {task: n_bytes for task, _, n_bytes in loads})
+
+        def copy_all(rows: Iterator[tuple]) -> Iterator[tuple]:
+            write, requests, volume = reporting_errors(self._write), None, None
+            for *fields, task in rows:
+                requests = requests or TokenBucket(clock, request_rates[task], _BURST_S * objects_per_s / n_tasks)
+                volume = volume or TokenBucket(clock, byte_rates[task], _BURST_S * bytes_per_s / n_tasks)
+                requests.take(1)
+                unit, start_ms = _Unit(*fields), int(1000 * clock.time())
+                outcome = write(unit.n_bytes, unit, volume)
+                yield unit.key, unit.key, "copy", *outcome, start_ms, int(1000 * clock.time()), unit.upload
+
+        schema = f"key string, dst_key string, op string, {OUTCOME}, start_ms bigint, end_ms bigint, upload string"
+        return map_partitions(dealt.repartitionById(n_tasks, "task"), copy_all, schema)
+
+    def _write(self, n_bytes: int | None, unit: _Unit, volume: TokenBucket) -> Outcome:
+        if unit.upload:
+            pieces = self._read(unit.key, Stat(unit.bytes, unit.source_ms), unit.start_byte, n_bytes, volume)
+            self.dst.write_range(unit.key, unit.upload, unit.part_no, unit.start_byte, pieces)
+            return Outcome(DONE, n_bytes)
+        if self._is_kept(unit.key):
+            return Outcome(SKIPPED, n_bytes)
+        original = self.src.describe(unit.key)
+        pieces = self._read(unit.key, original, 0, original.size, volume)
+        return Outcome(DONE, self.dst.write(unit.key, pieces, original.mtime_ms if self.keep_time else None))
+
+    def _read(self, key: str, original: Stat, start: int, n_bytes: int, volume: TokenBucket) -> Iterator[bytes]:
+        piece_bytes, stop = min(max(int(volume.capacity), 1), CHUNK_BYTES), start + n_bytes
+        for position in range(start, stop, piece_bytes):
+            length = min(piece_bytes, stop - position)
             volume.take(length)
-            yield from read_exactly(src, key, start, length)
-        src.require_unchanged(key, original)
-
-    @reporting_errors
-    def copy(size: int | None, key: str, volume: TokenBucket) -> Outcome:
-        if dst.stat(key) and not overwrite:
-            return Outcome(SKIPPED, size)
-        original = src.describe(key)
-        return Outcome(DONE, dst.write(key, paced(key, original, volume), original.mtime_ms if keep_time else None))
-
-    def copy_all(rows: Iterator[tuple]) -> Iterator[tuple]:
-        requests = volume = None
-        for key, dst_key, size, task in rows:
-            requests = requests or TokenBucket(clock, object_rates[task], _BURST_S * objects_per_s / n_tasks)
-            volume = volume or TokenBucket(clock, byte_rates[task], _BURST_S * bytes_per_s / n_tasks)
-            requests.take(1)
-            start_ms = int(1000 * clock.time())
-            yield key, dst_key, "copy", *copy(size, key, volume), start_ms, int(1000 * clock.time())
-
-    schema = f"key string, dst_key string, op string, {OUTCOME}, start_ms bigint, end_ms bigint"
-    return map_partitions(copies.repartitionById(n_tasks, "task"), copy_all, schema)
+            yield from read_exactly(self.src, key, position, length)
+        self.src.require_unchanged(key, original)
+
+    def _is_kept(self, key: str) -> bool:
+        return self.dst.stat(key) is not None and not self.overwrite
 
 
 def _shares(rate: float, loads: dict[int, int]) -> dict[int, float]:

@@ -1,9 +1,10 @@
 import random
 import sys
 import time
+from collections import Counter
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from spark_filesets import Budget, cp_throttled, ls, open_store, sync
 from spark_filesets.operators.throttle import TokenBucket
@@ -49,11 +50,49 @@ def test_the_whole_job_keeps_its_budget_with_any_number_of_tasks(spark, tmp_path
     assert max(map(int, recorded(tmp_path / "reads"))) <= bytes_per_s / 2
 
 
-def test_a_mirror_keeps_its_budget_and_the_times_of_its_source(spark, tmp_path, staging):
+def test_all_tasks_share_a_huge_object_within_the_budget(spark, tmp_path):
+    files = {"huge": random.Random(0).randbytes(60_000), **{f"n/{n}": bytes(n) for n in range(30)}}
+    src, dst = write_tree(tmp_path / "src", files), tmp_path / "dst"
+    listing = ls(spark, src)
+
+    def reader(key, start, length):
+        return TaskContext.get().partitionId() if key == "huge" and start % 2500 == 0 else "other"
+
+    watched = recording(open_store(src), "read", reader, tmp_path / "reads")
+    with session_settings(spark, {"spark.filesets.cores": "6"}):
+        report = cp_throttled(listing, watched, dst, 40, 5000, clock=FakeClock(), range_bytes=2500)
+    assert (read_tree(dst), statuses(report)) == (files, dict.fromkeys(files, "done"))
+    assert report.columns == ["key", "dst_key", "op", "status", "bytes", "error", "start_ms", "end_ms"]
+    assert_within_budget(report.select("start_ms", "end_ms", "bytes").collect(), 40, 5000)
+    ranges_per_task = Counter(task for task in recorded(tmp_path / "reads") if task != "other")
+    assert list(ranges_per_task.values()) == [4] * 6
+
+
+def test_objects_in_ranges_are_skipped_or_fail_like_whole_ones(spark, tmp_path):
+    src = write_tree(tmp_path / "src", dict.fromkeys(["taken", "blocked", "gone", "grown", "edited"], bytes(50)))
+    before = {"taken": b"old", "blocked/x": b""}
+    dst, listing = write_tree(tmp_path / "dst", before), ls(spark, src)
+    (src / "gone").unlink()
+    (src / "grown").write_bytes(bytes(range(95)))
+
+    def edit(key, start, length):
+        if key == "edited":
+            (src / key).touch()
+        return key
+
+    changing = recording(open_store(src), "read", edit, tmp_path / "reads")
+    report = cp_throttled(listing, changing, dst, 100, 1000, clock=FakeClock(), range_bytes=10)
+    failed = dict.fromkeys(["blocked", "gone", "edited"], "failed")
+    assert statuses(report) == {"taken": "skipped", "grown": "done", **failed}
+    assert read_tree(dst) == {**before, "grown": bytes(range(95))}
+
+
+@pytest.mark.parametrize("range_bytes", [80, 1000])
+def test_a_mirror_keeps_its_budget_and_the_times_of_its_source(spark, tmp_path, staging, range_bytes):
     files = {f"n/{n}": bytes(n) for n in range(100)}
     src = write_tree(tmp_path / "src", files, mtime_ms=4_000_000_000_000)
     write_tree(staging, {"n/9": b"old", "extra": b""})
-    report = sync(spark, src, staging, delete=True, via=Budget(10, 300, FakeClock()))
+    report = sync(spark, src, staging, delete=True, via=Budget(10, 300, FakeClock(), range_bytes))
     assert_within_budget(report.where("op = 'copy'").select("start_ms", "end_ms", "bytes").collect(), 10, 300)
     assert read_tree(staging) == files and sync(spark, src, staging, via=Budget(10, 300)).isEmpty()
 
