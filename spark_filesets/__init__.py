@@ -3,6 +3,7 @@
 from spark_filesets.errors import FilesetError, RemovalRefusedError, RootError, UnsafeChangeError
 from spark_filesets.operators.commit import put_atomically, resume_put
 from spark_filesets.operators.content import checksum, get
+from spark_filesets.operators.distant_sync import answer_source, sync_distant
 from spark_filesets.operators.patches import Patches, sync_by_patches
 from spark_filesets.operators.ranges import checksum_multipart
 from spark_filesets.operators.selection import match
@@ -24,6 +25,7 @@ __all__ = [
     "RemovalRefusedError",
     "RootError",
     "UnsafeChangeError",
+    "answer_source",
     "apply_plan",
     "build_session",
     "checksum",
@@ -49,5 +51,6 @@ __all__ = [
     "sweep",
     "sync",
     "sync_by_patches",
+    "sync_distant",
     "sync_plan",
 ]

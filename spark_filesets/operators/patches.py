@@ -104,7 +104,7 @@ class Patches:
         spare = plan.where("reason = 'extra' AND dst_size > 0").selectExpr(*in_replica) if self.reuse_extra else None
         summarise(old, new, dst, f"{folder}/summary", spare=spare, range_bytes=self.range_bytes)
         make_patches(new, src, f"{folder}/summary", f"{folder}/patches", even_if_equal=True)
-        return _rebuilt(spark, f"{folder}/patches", dst)
+        return rebuilt_files(spark, f"{folder}/patches", dst)
 
 
 def sync_by_patches(
@@ -202,10 +202,11 @@ def apply_patches(
     """
     store = open_store(root)
     folder = folder_outside(spark, report_dir, store)
-    return save_report(_rebuilt(spark, patch_path, store), folder)
+    return save_report(rebuilt_files(spark, patch_path, store), folder)
 
 
-def _rebuilt(spark: SparkSession, patch_path: Location, store: Store) -> DataFrame:
+def rebuilt_files(spark: SparkSession, patch_path: Location, store: Store) -> DataFrame:
+    """The report rows of :func:`apply_patches`. Store them: large files appear when they are computed."""
     saved = latest_snapshot(spark, patch_path)
     patches, range_bytes = saved.read(spark).withColumn("dst_key", F.col("key")), saved.notes["range_bytes"]
     files = checkpoint(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spark_filesets import hadoop
 from spark_filesets.errors import FilesetError
 from spark_filesets.functions.lookup_tables import CELLS, COMFORTABLE_LOAD, difference, lookup_tables
-from spark_filesets.sources.snapshots import Location, latest_snapshot, save_table
+from spark_filesets.sources.snapshots import Location, latest_snapshot, load_table, save_table
 from spark_filesets.workspace import fits_broadcast, scratch_table_measuring
 
 _MAX_TRIES = 12
@@ -43,8 +43,14 @@ def distant_diff(
     are not compared. ``exchanged_bytes`` is the stored size of all messages both ways. The result is never partial:
     if a listing repeats a row or changes meanwhile, so that the exchange cannot be completed, the job fails.
     """
-    spark, ours = listing.sparkSession, _fingerprinted(listing)
-    exchange = _Exchange(spark, exchange_dir, deliver)
+    exchange = Exchange(listing.sparkSession, exchange_dir, deliver)
+    found = differences(listing, exchange)
+    return save_table(found.selectExpr("*", f"{exchange.n_bytes}L AS exchanged_bytes"), out_dir)
+
+
+def differences(listing: DataFrame, exchange: Exchange) -> DataFrame:
+    """The ``key, verdict, src_size, dst_size`` of :func:`distant_diff`, from an exchange that may then go on."""
+    ours = _fingerprinted(listing)
     items, n_ours, n_theirs = _one_sided_items(ours, exchange)
     theirs = exchange.ask(items.where("NOT is_ours").select("high", "low"), n_theirs, wanted="rows")
     if theirs.count() != n_theirs:
@@ -55,8 +61,7 @@ def distant_diff(
 
     own = _named_by(ours, items.where("is_ours").select("high", "low"), n_ours)
     pairs = side(own, "src").join(side(theirs, "dst"), "key", "full")
-    traffic = f"{exchange.n_bytes}L AS exchanged_bytes"
-    return save_table(pairs.selectExpr("key", _VERDICT, "src_size", "dst_size", traffic), out_dir)
+    return pairs.selectExpr("key", _VERDICT, "src_size", "dst_size")
 
 
 def answer(listing: DataFrame, message_dir: Location) -> None:
@@ -65,13 +70,13 @@ def answer(listing: DataFrame, message_dir: Location) -> None:
     asked, notes, ours = request.read(listing.sparkSession), request.notes, _fingerprinted(listing)
     if notes["wanted"] == "tables":
         reply = _split_shards(ours, asked, notes["n_rows"], notes["n_shards"], notes["factor"])
-        _send(reply, f"{message_dir}/reply", notes["n_rows"] * notes["factor"] * CELLS)
+        save_message(reply, f"{message_dir}/reply", notes["n_rows"] * notes["factor"] * CELLS)
     else:
         reply = _named_by(ours, asked, notes["n_rows"]).select("key", "size", "sha256")
-        _send(reply, f"{message_dir}/reply", notes["n_rows"])
+        save_message(reply, f"{message_dir}/reply", notes["n_rows"])
 
 
-class _Exchange:
+class Exchange:
     """The source's end of the conversation, and the size of all its messages so far."""
 
     def __init__(self, spark: SparkSession, folder: Location, deliver: Callable[[str], object]) -> None:
@@ -80,15 +85,20 @@ class _Exchange:
         self.n_bytes = 0
 
     def ask(self, rows: DataFrame, n_rows: int, **notes: object) -> DataFrame:
+        """Send some rows, with notes that say what is wanted, and return the rows of the reply."""
+        return load_table(self._spark, self.post(lambda request: save_message(rows, request, n_rows, **notes)))
+
+    def post(self, save_request: Callable[[str], object]) -> str:
+        """Have a request saved at the path that it is given, deliver it, and return the path of the reply."""
         message = next(self._messages)
-        _send(rows, f"{message}/request", n_rows, **notes)
+        save_request(f"{message}/request")
         self._deliver(message)
         request, reply = (latest_snapshot(self._spark, f"{message}/{name}") for name in ("request", "reply"))
         self.n_bytes += hadoop.size(self._spark, request.folder) + hadoop.size(self._spark, reply.folder)
-        return reply.read(self._spark)
+        return f"{message}/reply"
 
 
-def _one_sided_items(ours: DataFrame, exchange: _Exchange) -> tuple[DataFrame, int, int]:
+def _one_sided_items(ours: DataFrame, exchange: Exchange) -> tuple[DataFrame, int, int]:
     """``high, low, is_ours`` of the fingerprints that only one site has, and how many of them each has."""
     unread, n_unread = ours.sparkSession.range(1).toDF("shard"), 1
     n_shards, factor, found, n_ours, n_theirs = 1, 1, None, 0, 0
@@ -132,6 +142,6 @@ def _named_by(rows: DataFrame, request: DataFrame, n_rows: int) -> DataFrame:
     return rows.join(F.broadcast(request) if is_short else request, request.columns, "left_semi")
 
 
-def _send(rows: DataFrame, path: str, n_rows: int, **notes: object) -> None:
+def save_message(rows: DataFrame, path: str, n_rows: int, **notes: object) -> None:
     """Save a message in few files, since each file adds to the traffic."""
     save_table(rows.repartition(n_rows // _ROWS_PER_FILE + 1), path, notes={"n_rows": n_rows, **notes})
