@@ -18,7 +18,12 @@ from spark_filesets.session import ship_package
 # Array work on a text takes many times its size, so a batch is handled in slices of about this many bytes.
 SLICE_BYTES = 1 << 20
 
-_INPUT_SETTING, _INPUT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_OFF_HEAP_SETTINGS = {
+    # A batch is held several times over, which at Spark's default of 64 MiB takes some hundred MB per core.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    # On a mounted file system, each thread of a vectored read keeps a buffer as large as a row group's texts.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 _OUTPUT_BYTES = 1 << 20
 _OUTPUT_PARTS = 1024
 
@@ -36,14 +41,14 @@ def whole_text(name: str = "text") -> Column:
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Ship the package, and bound the session's Arrow batches at 4 MiB unless it names a bound itself.
+    """Ship the package, and bound what texts take outside the heap, unless the session names those settings itself.
 
-    A batch is held several times over outside the heap, which at Spark's default of 64 MiB takes some hundred MB
-    per core. The setting has to outlast this call, because it is read when a result is computed.
+    The settings have to outlast this call, because they are read when a result is computed.
     """
     ship_package(spark)
-    if spark.conf.get(_INPUT_SETTING, None) is None:
-        spark.conf.set(_INPUT_SETTING, _INPUT_BYTES)
+    for name, value in _OFF_HEAP_SETTINGS.items():
+        if not (spark.conf.get(name, None) or spark.conf.get(f"spark.hadoop.{name}", None)):
+            spark.conf.set(name, value)
 
 
 def map_batches(
