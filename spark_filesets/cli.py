@@ -153,7 +153,7 @@ def _selected(spark: SparkSession, args: argparse.Namespace, temporaries: bool =
     if args.manifest:
         listing = load_table(spark, args.manifest)
     else:
-        listing = ls(spark, args.root, args.prefix, temporaries=temporaries)
+        listing = ls(spark, args.root, args.prefix, include=args.include, exclude=args.exclude, temporaries=temporaries)
     return match(listing, **{field.name: getattr(args, field.name) for field in dataclasses.fields(Selection)})
 
 
@@ -207,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
 
     listing = add("ls", _ls, selecting, saving)
     listing.add_argument("--checksum", action="store_true")
-    listing.add_argument("--algorithm", choices=ALGORITHMS, default="sha256", help="many tasks share a file's CRC")
+    listing.add_argument("--algorithm", choices=ALGORITHMS, default="sha256", help="all others are read in parts")
     listing.add_argument("--buckets", type=int, default=0, help="save in this many sorted buckets")
     listing.add_argument("--temporaries", action="store_true", help="also show unfinished writes")
     add("get", _get, selecting, saving).add_argument("--max-bytes", type=int, default=MAX_OBJECT_BYTES)

@@ -1,4 +1,4 @@
-"""Glob patterns over whole keys, as SQL predicates.
+"""Glob patterns over whole keys, as SQL predicates and as patterns that steer a walk.
 
 ``*`` is any run and ``?`` one character, and neither crosses ``/``. ``**`` is any run, and ``**/`` may
 also match nothing. Everything else is literal, newlines included.
@@ -27,6 +27,27 @@ def glob_regex(glob: str) -> str:
     return r"(?s)\A" + "".join(_escaped(text) + wildcard for text, wildcard in pieces)
 
 
+def key_pattern(glob: str) -> str:
+    """The Python pattern of a glob, for ``fullmatch`` with ``DOTALL``."""
+    return "".join(re.escape(text) + wildcard for text, wildcard in zip(literal_texts(glob), [*_wildcards(glob), ""]))
+
+
+def directory_pattern(glob: str) -> str:
+    """A Python pattern for the directories, each with its closing ``/``, below which a key can match the glob.
+
+    Up to the first ``**`` a glob fixes a key segment by segment. From there on, any directory will do.
+    """
+    head, crossing, _ = glob.partition("**")
+    *parents, last = head.split("/")
+    deeper = f"(?:{key_pattern(last)}.*)?" if crossing else ""
+    return "".join(f"(?:{key_pattern(parent)}/" for parent in parents) + deeper + ")?" * len(parents)
+
+
+def is_open_ended(glob: str) -> bool:
+    """Whether the glob ends in a wildcard by which it matches whatever starts with one of its matches."""
+    return _wildcards(glob)[-1:] == [".*"] and not literal_texts(glob)[-1]
+
+
 def literal_texts(glob: str) -> list[str]:
     """The plain texts before, between and after the wildcards, empty ones included."""
     return _WILDCARD.split(glob)[::2]

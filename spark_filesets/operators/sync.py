@@ -22,12 +22,12 @@ from spark_filesets.operators.report import (
     reporting_errors,
     save_report,
 )
-from spark_filesets.operators.selection import Selection
 from spark_filesets.operators.transfer import copy_planned
 from spark_filesets.operators.validation import require_safe
 from spark_filesets.plans.sync import check_mode, decide, pair_up
-from spark_filesets.sources.listing import is_temporary, list_roots
+from spark_filesets.sources.listing import is_temporary, list_roots, ls
 from spark_filesets.sources.roots import folder_outside, open_pair
+from spark_filesets.sources.scope import Scope
 from spark_filesets.sources.snapshots import Location, save_table
 from spark_filesets.sources.stores import Root, Store
 from spark_filesets.workspace import checkpoint, checkpoint_measuring
@@ -61,11 +61,12 @@ def sync(
 ) -> DataFrame:
     """Make ``dst`` match ``src`` by ``size``, ``mtime`` or ``checksum``; returns a report of the changes.
 
-    The globs apply to both sides, so a replica file out of scope is never touched. A missing destination
-    counts as empty. ``delete`` also removes objects that only the destination has; it needs a staging
-    root as destination, or a dry run, and is refused for an empty source. Copies take their source's
-    time where the storage allows it, and objects above ``range_bytes`` are compared and copied in parallel
-    ranges. ``via`` takes :class:`~.patches.Patches` or a :class:`~.throttle.Budget` in place of plain copies.
+    The globs apply to both sides, so a replica file out of scope is never touched, and a directory that
+    they rule out is not even opened. A missing destination counts as empty. ``delete`` also removes
+    objects that only the destination has; it needs a staging root as destination, or a dry run, and is
+    refused for an empty source. Copies take their source's time where the storage allows it, and objects
+    above ``range_bytes`` are compared and copied in parallel ranges. ``via`` takes
+    :class:`~.patches.Patches` or a :class:`~.throttle.Budget` in place of plain copies.
 
     To finish a sync that stopped, run it again. It copies only what still differs, and plans the
     temporaries of interrupted writes as deletes with the reason ``leftover``. It removes those that
@@ -77,13 +78,12 @@ def sync(
     folder = folder_outside(spark, report_dir, src, dst)
     if delete and not dry_run:
         dst.require_removable()
-    src_listing, dst_listing = list_roots(spark, [src, dst])
+    src_listing, dst_listing = list_roots(spark, [src, dst], scope=Scope(include, exclude))
     src_listing = src_listing.where(~is_temporary())
-    if delete and src_listing.isEmpty():
+    if delete and src_listing.isEmpty() and ls(spark, src).isEmpty():
         raise UnsafeChangeError(f"{src.uri} is empty, so this sync would delete the whole destination")
 
-    in_scope = F.expr(Selection(include=include, exclude=exclude).sql())
-    pairs = pair_up(src_listing.where(in_scope), dst_listing.where(in_scope | is_temporary()))
+    pairs = pair_up(src_listing, dst_listing)
     if compare == "checksum":
         pairs = _with_digests(pairs, src, dst, range_bytes)
     plan = decide(pairs.withColumn("leftover", is_temporary()), F.lit(compare), delete).selectExpr(

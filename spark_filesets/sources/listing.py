@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from spark_filesets.functions import keys
 from spark_filesets.functions.tasks import OBJECT_COST, map_partitions, task_count
 from spark_filesets.sources.roots import open_existing
+from spark_filesets.sources.scope import Scope
 from spark_filesets.sources.stores import Root, Store
 from spark_filesets.sources.stores.base import DIRECTORY, NAME, OBJECT, RANGE, TEMPORARY_NAME, Entry
 from spark_filesets.workspace import scratch_table_measuring
@@ -32,16 +33,23 @@ _OBJECTS_PER_DIRECTORY = 8
 
 
 def ls(
-    spark: SparkSession, root: Root, prefix: str = "", *, temporaries: bool = False, budget: int = _BUDGET
+    spark: SparkSession,
+    root: Root,
+    prefix: str = "",
+    *,
+    include: Sequence[str] = (),
+    exclude: Sequence[str] = (),
+    temporaries: bool = False,
+    budget: int = _BUDGET,
 ) -> DataFrame:
-    """List every object whose key starts with ``prefix``; returns ``key, size, mtime_ms``.
+    """List every object whose key starts with ``prefix`` and passes the globs; returns ``key, size, mtime_ms``.
 
-    No content is read, no link is followed or listed, and no directory is opened that cannot hold a
-    match. This library's unfinished writes are not objects and show only with ``temporaries``. A missing
-    root or an unreadable directory fails the job. ``budget`` is the number of entries that a task visits
-    before it hands the rest on.
+    No content is read, no link is followed or listed, and no directory is opened that the prefix or the
+    globs' :class:`Scope` rules out. This library's unfinished writes are not objects and show only with
+    ``temporaries``. A missing root or a needed directory that cannot be read fails the job. ``budget`` is
+    the number of entries that a task visits before it hands the rest on.
     """
-    listing = list_roots(spark, [open_existing(root)], prefix, budget=budget)[0]
+    listing = list_roots(spark, [open_existing(root)], prefix, scope=Scope(include, exclude), budget=budget)[0]
     return listing if temporaries else listing.where(~is_temporary())
 
 
@@ -51,16 +59,16 @@ def is_temporary() -> Column:
 
 
 def list_roots(
-    spark: SparkSession, stores: Sequence[Store], prefix: str = "", *, budget: int = _BUDGET
+    spark: SparkSession, stores: Sequence[Store], prefix: str = "", *, scope: Scope = Scope(), budget: int = _BUDGET
 ) -> list[DataFrame]:
     """List several roots in the same passes. Here a missing root counts as empty, and temporaries show."""
-    starts = [store.starts(prefix) if store.exists() else [] for store in stores]
+    starts = [scope.starts(store, prefix) if store.exists() else [] for store in stores]
 
     def start(numbers: Iterator[tuple]) -> Iterator[tuple]:
         work = ((root, *entry) for (root,) in numbers for entry in starts[root])
-        return _walk(work, stores, prefix, min(budget, _FIRST_BUDGET))
+        return _walk(work, stores, prefix, scope, min(budget, _FIRST_BUDGET))
 
-    carry_on = functools.partial(_walk, stores=stores, prefix=prefix, budget=budget)
+    carry_on = functools.partial(_walk, stores=stores, prefix=prefix, scope=scope, budget=budget)
     entries = map_partitions(spark.range(len(stores), numPartitions=len(stores)), start, _ENTRY)
     passes = []
     while True:
@@ -82,12 +90,12 @@ def list_roots(
     ]
 
 
-def _walk(work: Iterator[tuple], stores: Sequence[Store], prefix: str, budget: int) -> Iterator[tuple]:
+def _walk(work: Iterator[tuple], stores: Sequence[Store], prefix: str, scope: Scope, budget: int) -> Iterator[tuple]:
     """Take at least one step on every piece of work, and further steps while the budget lasts."""
     for root, *fields in work:
         store, queue = stores[root], deque([Entry(*fields)])
         while queue:
-            for entry in store.scan(queue.popleft()):
+            for entry in scope.scan(store, queue.popleft()):
                 if not entry.key.startswith(prefix):
                     continue
                 budget -= 1

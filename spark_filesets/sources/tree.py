@@ -14,7 +14,7 @@ import operator
 import pickle
 import zlib
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -27,6 +27,7 @@ from spark_filesets.functions.tasks import read_ahead, task_count
 from spark_filesets.session import register_source
 from spark_filesets.sources.listing import is_temporary
 from spark_filesets.sources.roots import folder_outside, open_existing
+from spark_filesets.sources.scope import Scope
 from spark_filesets.sources.stores import Root, Store, open_store
 from spark_filesets.sources.stores.base import CHUNK_BYTES, MAX_OBJECT_BYTES, NAME, OBJECT, Entry
 
@@ -48,19 +49,26 @@ _RANGES_OF = {
 }
 
 
-def open_tree(spark: SparkSession, root: Root, *, max_bytes: int = MAX_OBJECT_BYTES) -> DataFrame:
+def open_tree(
+    spark: SparkSession,
+    root: Root,
+    *,
+    include: Sequence[str] = (),
+    exclude: Sequence[str] = (),
+    max_bytes: int = MAX_OBJECT_BYTES,
+) -> DataFrame:
     """The objects below ``root`` as ``key, size, mtime_ms, content``, listed anew by every query.
 
     Conditions on the start of the key, comparisons and lists of keys, and their negations, keep directories closed;
-    Spark does not pass on an ``OR`` of them. The objects are those of ``ls``. A missing root or a needed directory that
-    cannot be read fails the query, as does reading an object above ``max_bytes``. This turns on the session's
-    ``spark.sql.python.filterPushdown.enabled``.
+    Spark does not pass on an ``OR`` of them, but ``include`` can name several parts of a tree. The objects are those
+    of ``ls`` with the same globs. A missing root or a needed directory that cannot be read fails the query, as does
+    reading an object above ``max_bytes``. This turns on the session's ``spark.sql.python.filterPushdown.enabled``.
 
     Subtrees are dealt out once, without knowing their weight. For a whole large tree prefer ``ls``, which rebalances.
     """
     store, n_tasks = open_existing(root), task_count(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    source = register_source(spark, _Listing, store=store, n_tasks=n_tasks)
+    source = register_source(spark, _Listing, store=store, scope=Scope(include, exclude), n_tasks=n_tasks)
 
     def read_object(row: tuple) -> bytes:
         return store.read_all(row[0], max_bytes)
@@ -105,18 +113,20 @@ class _Tree(DataFrame):
 
 class _Listing(datasource.DataSource):
     store: Store
+    scope: Scope
     n_tasks: int
 
     def schema(self) -> str:
         return "key string, size bigint, mtime_ms bigint"
 
     def reader(self, schema: object) -> _Walker:
-        return _Walker(self.store, self.n_tasks, open_store(self.options["asked"]))
+        return _Walker(self.store, self.scope, self.n_tasks, open_store(self.options["asked"]))
 
 
 @dataclass
 class _Walker(datasource.DataSourceReader):
     store: Store
+    scope: Scope
     n_tasks: int
     asked: Store
     wanted: KeyRanges = _EVERYTHING
@@ -129,14 +139,14 @@ class _Walker(datasource.DataSourceReader):
         """
         own = pickle.dumps(functools.reduce(operator.and_, map(_keys_passing, filters), _EVERYTHING))
         self.asked.write(hashlib.sha256(own).hexdigest(), [own])
-        notes = (self.asked.read_all(note.key) for note in _objects(self.asked, self.asked.starts(""), _EVERYTHING))
-        self.wanted = functools.reduce(operator.or_, map(pickle.loads, notes))
+        notes = _objects(self.asked.scan, self.asked.starts(""), _EVERYTHING)
+        self.wanted = functools.reduce(operator.or_, (pickle.loads(self.asked.read_all(note.key)) for note in notes))
         return filters
 
     def partitions(self) -> list[datasource.InputPartition]:
         """Each is some entries, and the share of their children to take out of how many."""
-        queue = deque(open_existing(self.store).starts(self.wanted.common_prefix()) if self.wanted.edges else [])
-        files, crowded, budget = [], [], _PLANNING_BUDGET
+        starts = self.scope.starts(open_existing(self.store), self.wanted.common_prefix()) if self.wanted.edges else []
+        queue, files, crowded, budget = deque(starts), [], [], _PLANNING_BUDGET
         while queue and budget > 0:
             entry = queue.popleft()
             children = list(itertools.islice(self.store.scan(entry), _CROWD + 1))
@@ -144,7 +154,7 @@ class _Walker(datasource.DataSourceReader):
             if len(children) > _CROWD:
                 crowded.append(entry)
                 continue
-            for child in _within(children, self.wanted):
+            for child in _within(filter(self.scope.admits, children), self.wanted):
                 (files if child.kind in (NAME, OBJECT) else queue).append(child)
         entries, n_tasks = [*queue, *files], self.n_tasks
         whole = [(entries[task::n_tasks], 0, 1) for task in range(max(min(n_tasks, len(entries)), 1))]
@@ -152,11 +162,11 @@ class _Walker(datasource.DataSourceReader):
         return list(map(datasource.InputPartition, whole + shared))
 
     def read(self, partition: datasource.InputPartition) -> Iterator[tuple]:
-        entries, share, n_shares = partition.value
+        (entries, share, n_shares), scan = partition.value, functools.partial(self.scope.scan, self.store)
         if n_shares > 1:
-            children = itertools.chain.from_iterable(map(self.store.scan, entries))
+            children = itertools.chain.from_iterable(map(scan, entries))
             entries = (child for child in children if zlib.crc32(child.key.encode()) % n_shares == share)
-        return ((found.key, found.size, found.mtime_ms) for found in _objects(self.store, entries, self.wanted))
+        return ((found.key, found.size, found.mtime_ms) for found in _objects(scan, entries, self.wanted))
 
 
 def _keys_passing(condition: datasource.Filter) -> KeyRanges:
@@ -180,7 +190,7 @@ def _within(entries: Iterable[Entry], wanted: KeyRanges) -> Iterator[Entry]:
             yield entry
 
 
-def _objects(store: Store, entries: Iterable[Entry], wanted: KeyRanges) -> Iterator[Entry]:
+def _objects(scan: Callable[[Entry], Iterable[Entry]], entries: Iterable[Entry], wanted: KeyRanges) -> Iterator[Entry]:
     """Walk depth first, which holds only one open directory per level."""
     levels = [_within(entries, wanted)]
     while levels:
@@ -190,4 +200,4 @@ def _objects(store: Store, entries: Iterable[Entry], wanted: KeyRanges) -> Itera
         elif entry.kind == OBJECT:
             yield entry
         else:
-            levels.append(_within(store.scan(entry), wanted))
+            levels.append(_within(scan(entry), wanted))
