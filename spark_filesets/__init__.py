@@ -4,6 +4,7 @@ from spark_filesets.errors import FilesetError, RemovalRefusedError, RootError,
 from spark_filesets.operators.commit import put_atomically, resume_put
 from spark_filesets.operators.content import checksum, get
 from spark_filesets.operators.distant_sync import answer_source, sync_distant
+from spark_filesets.operators.part_digests import etags, tree_hash
 from spark_filesets.operators.patches import Patches, sync_by_patches
 from spark_filesets.operators.ranges import checksum_multipart
 from spark_filesets.operators.selection import match
@@ -32,6 +33,7 @@ __all__ = [
     "checksum_multipart",
     "cp",
     "cp_throttled",
+    "etags",
     "get",
     "load_table",
     "ls",
@@ -53,4 +55,5 @@ __all__ = [
     "sync_by_patches",
     "sync_distant",
     "sync_plan",
+    "tree_hash",
 ]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_filesets.errors import FilesetError
 from spark_filesets.functions.crc import CRCS
 from spark_filesets.operators.content import checksum
+from spark_filesets.operators.part_digests import COMMON_PART_BYTES, etags, plain_etag, reproduce_etags, tree_hash
 from spark_filesets.operators.ranges import RANGE_BYTES, checksum_multipart
 from spark_filesets.plans.sync import pair_up
 from spark_filesets.sources.listing import ls
@@ -15,14 +18,18 @@ from spark_filesets.sources.roots import folder_outside
 from spark_filesets.sources.snapshots import Location, load_table, save_table
 from spark_filesets.sources.stores import Root, open_store
 
-# Strongest first. One task must read a whole file for its SHA-256, while many can share the work of a CRC.
-ALGORITHMS = ("sha256", *reversed(CRCS))
+# Most telling first. One task must read a whole file for its SHA-256, while many can share the work of the others.
+ALGORITHMS = ("sha256", "sha256_tree", *reversed(CRCS), "etag")
 
 
 def with_checksum(manifest: DataFrame, root: Root, algorithm: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Add a column that is named after one of the :data:`ALGORITHMS`."""
     if algorithm == "sha256":
         return checksum(manifest, root)
+    if algorithm == "sha256_tree":
+        return tree_hash(manifest, root, range_bytes)
+    if algorithm == "etag":
+        return etags(manifest, root)
     return checksum_multipart(manifest, root, range_bytes, [algorithm]).drop("n_ranges")
 
 
@@ -42,33 +49,46 @@ def verify(
     report_dir: Location | None = None,
     *,
     range_bytes: int = RANGE_BYTES,
+    part_sizes: Sequence[int] = COMMON_PART_BYTES,
 ) -> DataFrame:
     """Digest the replica and return ``key, verdict, expected, actual`` for every key of either side.
 
-    The list's strongest column among the :data:`ALGORITHMS` is used, so it may be an object store's inventory with a
-    CRC. Checksums are shown in hex. The verdict is ``missing``, ``extra``, ``size``, ``corrupt`` or ``ok``; times play
-    no part. Missing and damaged objects are saved as the table ``repairs`` in ``report_dir``, ready for an overwriting
-    ``cp``.
+    The list's first column among the :data:`ALGORITHMS` is used, so it may be an object store's inventory with a CRC or
+    an ETag. Checksums are shown in hex. The verdict is ``missing``, ``extra``, ``size``, ``corrupt`` or ``ok``; times
+    play no part. Missing and damaged objects are saved as the table ``repairs`` in ``report_dir``, ready for an
+    overwriting ``cp``.
+
+    An object whose ETag fits none of the ``part_sizes`` is ``unchecked``. One that was uploaded in as many parts of
+    another size looks ``corrupt``, as does one whose store derives no ETags from MD5.
     """
     store, expected = open_store(replica), load_table(spark, checksum_list)
     folder = folder_outside(spark, report_dir, store)
     algorithm = next((name for name in ALGORITHMS if name in expected.columns), None)
     if algorithm is None:
         raise FilesetError(f"{checksum_list} has none of the columns {', '.join(ALGORITHMS)}")
-    crc = CRCS.get(algorithm)
-    in_hex = F.lpad(F.lower(F.hex(algorithm)), crc.width // 4, "0") if crc else F.col(algorithm)
-    actual = with_checksum(ls(spark, store), store, algorithm, range_bytes)
+    listing, in_hex = ls(spark, store), _in_hex(algorithm)
+    if algorithm == "etag":
+        actual = reproduce_etags(listing, store, expected, part_sizes)
+    else:
+        actual = with_checksum(listing, store, algorithm, range_bytes)
     verdicts = save_table(
         pair_up(expected.withColumn("sha256", in_hex), actual.withColumn("sha256", in_hex)).selectExpr(
             "key",
             """CASE WHEN NOT in_dst THEN 'missing' WHEN NOT in_src THEN 'extra' WHEN src_size <> dst_size THEN 'size'
-                    WHEN src_sha256 = dst_sha256 THEN 'ok' ELSE 'corrupt' END AS verdict""",
+                    WHEN src_sha256 = dst_sha256 THEN 'ok' WHEN dst_sha256 IS NULL THEN 'unchecked'
+                    ELSE 'corrupt' END AS verdict""",
             "src_sha256 AS expected",
             "dst_sha256 AS actual",
             "src_size AS size",
         ),
         f"{folder}/verdicts",
     )
-    repairs = verdicts.where("verdict NOT IN ('ok', 'extra')").selectExpr("key", "size", f"expected AS {algorithm}")
-    save_table(repairs, f"{folder}/repairs")
+    repairs = verdicts.where("verdict IN ('missing', 'size', 'corrupt')")
+    save_table(repairs.selectExpr("key", "size", f"expected AS {algorithm}"), f"{folder}/repairs")
     return verdicts.drop("size")
+
+
+def _in_hex(algorithm: str) -> Column:
+    if crc := CRCS.get(algorithm):
+        return F.lpad(F.lower(F.hex(algorithm)), crc.width // 4, "0")
+    return plain_etag() if algorithm == "etag" else F.col(algorithm)

@@ -6,6 +6,7 @@ import copy
 import errno
 import os
 import sys
+import time
 import uuid
 from pathlib import Path
 
@@ -80,6 +81,11 @@ def rewriting_during(root: Store, method: str, file: Path, content: bytes) -> St
     return _with(root, method, call)
 
 
+def with_ever_new_times(root: Store) -> Store:
+    """Describe an object with another time at every call, as if it were rewritten again and again."""
+    return _with(root, "describe", lambda key: root.describe(key)._replace(mtime_ms=time.time_ns()))
+
+
 def recorded(flags: Path) -> list[str]:
     return sorted(note.read_text() for note in flags.iterdir())
 
