@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from string import ascii_uppercase
 
 import numpy as np
@@ -103,11 +103,9 @@ def audit_filters(verdicts: DataFrame, filters: Sequence[str], marks: Sequence[s
         raise ValueError(f"an audit takes 1 to {MAX_FILTERS} different filters")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for part, n_docs, lists in zip(batch["part"].to_pylist(), batch["n_docs"].to_pylist(), batch["lists"]):
-                ids = [one.values.to_numpy() for one in lists]
-                left = _survivors(n_docs, ids[:n_filters], ids[n_filters:])
-                yield [[part] * len(left), np.arange(len(left)), *left.T]
+        for part, n_docs, lists in _ranges(batches):
+            left = _survivors(n_docs, lists[:n_filters], lists[n_filters:])
+            yield [[part] * len(left), np.arange(len(left)), *left.T]
 
     counts = [f"left_{number}" for number in range(len(marks) + 1)]
     schema = ", ".join(["part string", "subset long", *(f"{name} long" for name in counts)])
@@ -137,6 +135,45 @@ def audit_filters(verdicts: DataFrame, filters: Sequence[str], marks: Sequence[s
     )
 
 
+def sole_failures(verdicts: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """``part, filter, doc_id`` of the documents that fail only one of the ``filters``, and would return without it.
+
+    These are the ``unique_fails`` of :func:`audit_filters`, for reading a sample of them. Rows are read as there, but
+    there may be any number of filters.
+    """
+
+    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part, _, lists in _ranges(batches):
+            for number, name in enumerate(filters):
+                ids = postings.difference(lists[number], *lists[:number], *lists[number + 1 :])
+                if len(ids):
+                    yield [[part] * len(ids), [name] * len(ids), ids]
+
+    return map_batches(posting_lists(verdicts, filters), subtract, "part string, filter string, doc_id long")
+
+
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """``part, filter_order, cost, worst_cost``: the order of an audit that takes least work, and what the worst takes.
+
+    ``costs`` gives the work of each filter for one document that reaches it; a filter without one fails the job. Of
+    equally cheap orders the first by name is chosen. An empty audit gives no rows.
+    """
+    known = F.create_map(*(F.lit(item) for name, cost in costs.items() for item in (name, float(cost))))
+    unknown = F.raise_error(F.concat(F.lit("no cost is given for the filter "), "filter"))
+    # Decimal sums do not depend on the order of their terms, so that ties stay ties.
+    each = F.coalesce(F.try_element_at(known, F.col("filter")), unknown).cast("decimal(24, 12)")
+    work = F.sum(each * (F.col("kept") + F.col("removed")).cast("decimal(13)")).cast("double")
+    orders = audit.groupBy("part", "filter_order").agg(work.alias("cost"))
+    extremes = F.min(F.struct("cost", "filter_order")).alias("best"), F.max("cost").alias("worst_cost")
+    return orders.groupBy("part").agg(*extremes).select("part", "best.filter_order", "best.cost", "worst_cost")
+
+
+def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[np.ndarray]]]:
+    for batch in batches:
+        for part, n_docs, lists in zip(batch["part"].to_pylist(), batch["n_docs"].to_pylist(), batch["lists"]):
+            yield part, n_docs, [one.values.to_numpy() for one in lists]
+
+
 def _survivors(n_docs: int, failing: Sequence[np.ndarray], marked: Sequence[np.ndarray]) -> np.ndarray:
     """For each subset of the filters, numbered by its bits, how many documents pass it: of all, and per mark."""
     removed, spared = [np.empty(0, np.int64)], [marked]

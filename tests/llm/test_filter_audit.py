@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from spark_filesets.llm import postings
-from spark_filesets.llm.filter_audit import audit_filters, posting_lists, text_measures
+from spark_filesets.llm.filter_audit import audit_filters, cheapest_orders, posting_lists, sole_failures, text_measures
 from spark_filesets.session import session_settings
 from tests.llm.corpus import DOCS, with_clashing_columns
 from tests.support import as_dict, assert_same_rows, frame
@@ -67,6 +68,35 @@ def test_a_large_part_is_cut_into_bounded_ranges_of_sorted_ids(spark):
     assert failing == sorted(row[0] for row in rows if row[1] == "hot" and row[2])
 
 
+def test_the_documents_that_one_filter_alone_removes_are_named(spark):
+    rows = [*random_verdicts(600), (5, None, None, True, False, None)]
+    verdicts = with_clashing_columns(frame(spark, [*rows, rows[-1], (None, "b", True, False, False, False)], VERDICTS))
+    expected = [(row[1] or "", FILTERS[row[2:5].index(True)], row[0]) for row in rows if row[2:5].count(True) == 1]
+    with session_settings(spark, SMALL_BATCHES):
+        assert_same_rows(sole_failures(verdicts, FILTERS).collect(), expected)
+    assert sole_failures(frame(spark, [], VERDICTS), FILTERS).isEmpty()
+
+
+def test_the_cheapest_order_is_that_found_by_trying_all(spark):
+    rows, costs = [*random_verdicts(300), (5, "tied", False, False, False, True)], {"own": 0.25, "step": 1, "a.b": 9}
+
+    def work(part, order):
+        left, total = [row for row in rows if row[1] == part], 0
+        for name in order:
+            left, total = [row for row in left if not row[2 + FILTERS.index(name)]], total + len(left) * costs[name]
+        return total
+
+    def extremes(part):
+        tried = sorted((work(part, order), list(order)) for order in itertools.permutations(FILTERS))
+        return *tried[0], tried[-1][0]
+
+    audit = audit_filters(frame(spark, rows, VERDICTS), FILTERS)
+    found = as_dict(cheapest_orders(audit, costs), "part", "cost", "filter_order", "worst_cost")
+    assert found == {part: extremes(part) for part in {row[1] for row in rows}}
+    with pytest.raises(PySparkException, match="no cost"):
+        cheapest_orders(audit, {"own": 1}).collect()
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     rows = [
         (1, None, True, None, False, None),
