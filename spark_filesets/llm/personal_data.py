@@ -1,11 +1,12 @@
 """Find personal data, and the words that would give it away after it has been masked.
 
-The protected *entities* are e-mail addresses, IP addresses, card numbers and phone numbers. Knowing an entity c is
-worth its information content, IC(c) = -log p(c). A term t hands over PMI(c; t) = log p(c | t) / p(c) of that, and the
-ratio of the two is the term's *disclosure*: 0 if it says nothing about c, and 1 if it never occurs without c, as a
-surname or a street may. All probabilities are shares of the corpus's documents.
+The protected *entities* are e-mail addresses, IP addresses, card numbers and phone numbers, and any that the caller
+names. Knowing an entity c is worth its information content, IC(c) = -log p(c). A term t hands over
+PMI(c; t) = log p(c | t) / p(c) of that, and the ratio of the two is the term's *disclosure*: 0 if it says nothing about
+c, and 1 if it never occurs without c, as a surname or a street may. All probabilities are shares of the corpus's
+documents. A term is a word or two neighbours, since a common first name and a common surname can be unique together.
 
-In a document that mentions c, a word that discloses too much of it is generalised until it no longer does, and is
+In a document that mentions c, a term that discloses too much of it is generalised until it no longer does, and is
 removed if even its most general form does. Documents without an entity are left alone.
 
 Only built-in functions are used. Texts that no pattern matches are scanned, but neither stored nor shuffled.
@@ -15,7 +16,8 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,11 +27,12 @@ from spark_filesets.functions.skew import salted_join, with_group_totals
 from spark_filesets.llm import spans
 from spark_filesets.llm.batches import column, whole_text
 from spark_filesets.llm.id_sets import IdSet
-from spark_filesets.workspace import fits_broadcast, lookup_table, scratch_table, scratch_table_measuring
+from spark_filesets.workspace import lookup_table, scratch_table, scratch_table_measuring
 
 TERM = "term"
 
-_WORD = r"[\p{L}\p{M}\p{N}]++"
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+_WORD = f"{_LETTER}++"
 _REMOVED = "[REMOVED]"
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
@@ -78,11 +81,23 @@ KINDS = (
 )
 
 
+def named(kind: str, names: Sequence[str]) -> Kind:
+    """Entities that are known by name, such as people or diagnoses: whole words in any case and spacing.
+
+    Of names that start at the same place the longest counts.
+    """
+    if kind == TERM or isinstance(names, str) or not names or not all(name.split() for name in names):
+        raise ValueError(f"a list of names that are not blank is needed, of another kind than {TERM!r}")
+    longest_first = sorted({" ".join(name.split()) for name in names}, key=lambda name: (-len(name), name))
+    choices = "|".join(r"\s++".join(map(re.escape, name.split())) for name in longest_first)
+    pattern = f"(?iu)(?<!{_LETTER})(?:{choices})(?!{_LETTER})"
+    return Kind(kind, "", pattern, entity=lambda value: F.regexp_replace(F.lower(value), r"\s+", " "))
+
+
 def stems(word: Column) -> Column:
     """Generalise as one does a postcode: to the first four characters and a star, and then to the first two."""
-    narrow, broad = (F.concat(F.substring(word, 1, n), F.lit("*")) for n in (4, 2))
-    length = F.length(word)
-    return F.when(length > 4, F.array(narrow, broad)).when(length > 2, F.array(broad)).otherwise(F.array())
+    cut = (F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in (4, 2))
+    return F.array(*(form.otherwise(word) for form in cut))
 
 
 @dataclass(frozen=True)
@@ -93,20 +108,46 @@ class Policy:
     that kind. It is *revealing* if it does so in at least ``min_contexts`` different surroundings, so that copies of
     one passage prove nothing, and its disclosure is above ``max_disclosure``. ``generalise`` gives the array of ever
     broader forms of a lower-case word, for instance from a taxonomy. A form occurs wherever any of its words does.
+
+    With ``pairs``, the forms of two neighbouring words at the same place in their arrays are a term as well, so a word
+    with fewer forms than others should repeat one. Most pairs are rare by chance, and need ``min_pair_contexts``. Both
+    words then give way, unless one of them does so by itself. The wording of edited copies counts as evidence, so drop
+    near duplicates first.
+
+    ``kinds`` are the entities to protect, for instance ``(*KINDS, named("diagnosis", [...]))``.
     """
 
     max_disclosure: float = 0.9
     min_contexts: int = 3
     reach: int = 12
     generalise: Callable[[Column], Column] = stems
+    pairs: bool = True
+    min_pair_contexts: int = 3
+    kinds: Sequence[Kind] = KINDS
 
     def forms(self, word: Column) -> Column:
         return F.concat(F.array(word), self.generalise(word))
 
-    def terms(self, words: Column) -> Column:
-        """The distinct forms of an array of words."""
-        lowered = F.transform(F.array_distinct(words), lambda word: F.lower(word))
-        return F.array_distinct(F.flatten(F.transform(lowered, lambda word: self.forms(word))))
+    def terms(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row with every ``term, is_pair`` of its array ``words``, in which a null parts two words.
+
+        Unlike functions over arrays, these steps run as generated code. A row may repeat a term.
+        """
+        kept = [name for name in rows.columns if name != "words"]
+        words = F.col("words") if self.pairs else F.array_distinct("words")
+        following = F.slice("words", 2, F.size("words") if self.pairs else 0)
+        neighbours = rows.select(*kept, F.inline_outer(F.arrays_zip(words, following)).alias("word", "next"))
+        lowered = neighbours.where("word IS NOT NULL").withColumns({name: F.lower(name) for name in ("word", "next")})
+        next_forms = F.when(F.isnotnull("next"), self.forms(F.col("next"))).otherwise(F.array())
+        by_level = F.inline_outer(F.arrays_zip(self.forms(F.col("word")), next_forms)).alias("form", "next_form")
+        alone_and_paired = F.posexplode_outer(F.array("form", _paired(F.col("form"), F.col("next_form"))))
+        terms = lowered.select(*kept, by_level).select(*kept, alone_and_paired.alias("place", "term"))
+        return terms.where("term IS NOT NULL").select(*kept, "term", F.expr("place = 1 AS is_pair"))
+
+
+# Most entities are mentioned only once. This policy also takes a rare word beside that mention, at the price of some
+# words that stand there by chance.
+CAUTIOUS = Policy(min_contexts=1)
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -162,15 +203,22 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
         lambda span, reached: F.when((span["kind"] != TERM) | (span["start"] >= reached), span),
     )
     found = suspects.join(terms, "doc", "left").select("row", F.array_compact(ordered).alias("spans"))
-    return found.union(docs.where(~_is_suspect()).select(_whole_row(docs), F.array().cast(_SPANS)))
+    return found.union(docs.where(~_is_suspect(policy)).select(_whole_row(docs), F.array().cast(_SPANS)))
 
 
 def _whole_row(docs: DataFrame) -> Column:
     return F.struct(*map(column, docs.columns)).alias("row")
 
 
-def _is_suspect() -> Column:
-    return spans.once(whole_text(), lambda text: functools.reduce(operator.or_, (k.may_be_in(text) for k in KINDS)))
+def _is_suspect(policy: Policy) -> Column:
+    def matches_a_pattern(text: Column) -> Column:
+        return functools.reduce(operator.or_, (kind.may_be_in(text) for kind in policy.kinds))
+
+    return spans.once(whole_text(), matches_a_pattern)
+
+
+def _paired(form: Column, next_form: Column) -> Column:
+    return F.concat(form, F.lit(" "), next_form)
 
 
 def _words(text: Column) -> Column:
@@ -181,22 +229,23 @@ def _suspects(docs: DataFrame, policy: Policy) -> DataFrame:
     """Store ``doc, row, mentions`` for the rows that some pattern matches; ``doc`` numbers them."""
 
     def mention(kind: Kind, match: Column) -> Column:
-        before, after = F.reverse(_words(match["before"])), _words(match["after"])
+        before = F.reverse(F.slice(F.reverse(_words(match["before"])), 1, policy.reach))
+        after = F.slice(_words(match["after"]), 1, policy.reach)
         return F.struct(
             F.lit(kind.name).alias("kind"),
             match["start"].alias("start"),
             match["end"].alias("end"),
             F.concat(F.lit(f"{kind.name}:"), kind.entity(match["value"])).alias("entity"),
-            F.concat(F.slice(before, 1, policy.reach), F.slice(after, 1, policy.reach)).alias("words"),
+            F.concat(before, F.array(F.lit(None)), after).alias("words"),
         )
 
     def of_kind(kind: Kind, text: Column) -> Column:
         valid = F.filter(spans.matches(text, kind.pattern), lambda match: kind.is_valid(match["value"]))
         return F.when(kind.may_be_in(text), F.transform(valid, lambda match: mention(kind, match))).otherwise(F.array())
 
-    mentions = spans.once(whole_text(), lambda text: F.concat(*(of_kind(kind, text) for kind in KINDS)))
+    mentions = spans.once(whole_text(), lambda text: F.concat(*(of_kind(kind, text) for kind in policy.kinds)))
     numbered = F.monotonically_increasing_id().alias("doc")
-    return scratch_table(docs.where(_is_suspect()).select(numbered, _whole_row(docs), mentions.alias("mentions")))
+    return scratch_table(docs.where(_is_suspect(policy)).select(numbered, _whole_row(docs), mentions.alias("mentions")))
 
 
 def _mentions(suspects: DataFrame) -> DataFrame:
@@ -204,21 +253,21 @@ def _mentions(suspects: DataFrame) -> DataFrame:
 
 
 def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    # Most entities are mentioned too rarely for any evidence, and are never paired with their words.
+    # Entities that are mentioned too rarely for any evidence are never paired with their words.
     recurring = with_group_totals(
         mentions,
         ["entity"],
         spread_by=["doc"],
-        having=f"n_contexts >= {policy.min_contexts}",
+        having=f"n_contexts >= {min(policy.min_contexts, policy.min_pair_contexts)}",
         n_entity="count(DISTINCT doc)",
         n_contexts="count(DISTINCT context)",
     )
-    nearby = F.explode(policy.terms(F.col("words"))).alias("term")
-    pairs = scratch_table(
-        recurring.select("entity", "n_entity", "doc", "context", nearby)
+    needed = F.when(F.bool_and("is_pair"), policy.min_pair_contexts).otherwise(policy.min_contexts)
+    attested = scratch_table(
+        policy.terms(recurring.select("entity", "n_entity", "doc", "context", "words"))
         .groupBy("entity", "n_entity", "term")
-        .agg(F.count_distinct("doc").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
-        .where(F.col("n_contexts") >= policy.min_contexts)
+        .agg(F.count_distinct("doc").alias("n_both"), (F.count_distinct("context") >= needed).alias("is_attested"))
+        .where("is_attested")
     )
     information = F.log(F.lit(docs.count()) / F.col("n_entity"))
     disclosure = F.try_divide(information + F.log(F.col("n_both") / F.col("n_term")), information).alias("disclosure")
@@ -230,24 +279,20 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
 
     # Disclosure only falls as a term is found in more documents, so the words near mentions clear all common terms.
     doubtful, measured = scratch_table_measuring(
-        revealing(pairs, _documents_per_term(mentions.select("doc", nearby))),
+        revealing(attested, _documents_per_term(policy.terms(mentions.select("doc", "words")))),
         n_bytes="coalesce(sum(32 + octet_length(term)), 0)",
     )
     if not measured["n_bytes"]:
         return doubtful
-    if not fits_broadcast(docs.sparkSession, measured["n_bytes"]):
-        all_terms = docs.select(F.explode(policy.terms(_words(whole_text()))).alias("term"))
-        return revealing(doubtful, all_terms.groupBy("term").agg(F.count("*").alias("n_term")))
-    occurrences = _forms_of_words(docs, policy).join(F.broadcast(doubtful.select("term")), "term", "left_semi")
-    return revealing(doubtful, _documents_per_term(scratch_table(occurrences)))
+    numbered = F.monotonically_increasing_id().alias("doc")
+    words = docs.select(numbered, _words(whole_text()).alias("words"))
+    return revealing(doubtful, _documents_per_term(scratch_table(_with_term_of(doubtful, policy.terms(words)))))
 
 
-def _forms_of_words(docs: DataFrame, policy: Policy) -> DataFrame:
-    """``doc, term`` for every form of every word. Unlike functions over arrays, this runs as generated code."""
-    numbered = docs.select(F.monotonically_increasing_id().alias("doc"), _words(whole_text()).alias("words"))
-    words = numbered.select("doc", F.explode_outer(F.array_distinct("words")).alias("word"))
-    lowered = words.withColumn("word", F.lower("word"))
-    return lowered.select("doc", F.explode_outer(policy.forms(F.col("word"))).alias("term"))
+def _with_term_of(judged: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows whose ``term`` has the hash of one in ``judged``. As a rule the others are not even shuffled."""
+    hashes = IdSet(judged.selectExpr("xxhash64(term) AS id").distinct())
+    return hashes.among(rows.withColumn("id", F.xxhash64("term"))).drop("id")
 
 
 def _documents_per_term(occurrences: DataFrame) -> DataFrame:
@@ -256,25 +301,56 @@ def _documents_per_term(occurrences: DataFrame) -> DataFrame:
 
 def _revealing_words(suspects: DataFrame, mentions: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """``doc, terms``: the spans of the words, anywhere in a text, of which some form reveals one of its entities."""
-    words = spans.matches(F.make_valid_utf8("row.text"), _WORD)
     exposed = salted_join(mentions, revealing.select("entity").distinct(), ["entity"], "left_semi", spread_by=["doc"])
-    forms = (
-        IdSet(exposed.select("doc").distinct())
-        .among(suspects)
-        .select("doc", F.inline(words))
-        .select("doc", "start", "end", spans.once(F.lower("value"), policy.forms).alias("forms"))
-        .select("*", F.posexplode_outer("forms").alias("level", "term"))
-        .selectExpr("doc", "start", "end", "level", "term", "xxhash64(term) AS id", "get(forms, level + 1) AS broader")
-    )
-    likely = scratch_table(IdSet(revealing.selectExpr("xxhash64(term) AS id").distinct()).among(forms))
+    placed = _placed_terms(IdSet(exposed.select("doc").distinct()).among(suspects), policy)
+    likely = scratch_table(_with_term_of(revealing, placed))
     used = likely.select("doc", "term").distinct()
     unsafe = salted_join(used, revealing.select("term", "entity"), ["term"], spread_by=["doc"]).join(
         mentions, ["doc", "entity"], "left_semi"
     )
+    hits = scratch_table(likely.join(unsafe, ["doc", "term"], "left_semi").drop("term"))
+    alone = hits.where("partner IS NULL").selectExpr("doc", "level", "start AS partner")
     return (
-        likely.join(unsafe, ["doc", "term"], "left_semi")
+        hits.join(alone, ["doc", "level", "partner"], "left_anti")
+        .where("broader IS DISTINCT FROM word")
         .groupBy("doc", "start", "end")
         .agg(F.expr(f"coalesce(max_by(broader, level), '{_REMOVED}') AS replacement"))
         .groupBy("doc")
         .agg(F.expr(f"collect_list(struct('{TERM}' AS kind, start, end, replacement)) AS terms"))
     )
+
+
+def _placed_terms(suspects: DataFrame, policy: Policy) -> DataFrame:
+    """``doc, start, end, word, level, broader, term, partner`` for all forms of words, alone and with a neighbour.
+
+    ``level`` counts the steps from the word to its form, and ``partner`` is where the other word of a pair starts.
+    """
+
+    def with_forms(word: Column) -> Column:
+        forms = spans.once(F.lower(word["value"]), policy.forms)
+        return F.struct(word["start"].alias("start"), word["end"].alias("end"), forms.alias("forms"))
+
+    def with_neighbours(words: Column) -> Column:
+        def fields(at: Column, side: str, *names: str) -> list[Column]:
+            return [F.get(words, at)[name].alias(side + name) for name in ("start", "forms", *names)]
+
+        return F.transform(
+            words, lambda _, at: F.struct(*fields(at, "", "end"), *fields(at - 1, "left_"), *fields(at + 1, "right_"))
+        )
+
+    def term(text: Column, partner: Column) -> Column:
+        return F.struct(text.alias("term"), partner.alias("partner"))
+
+    form, level = F.col("form"), F.col("level")
+    terms = [term(form, F.lit(None).cast("int"))]
+    if policy.pairs:
+        terms.append(term(_paired(F.get("left_forms", level), form), F.col("left_start")))
+        terms.append(term(_paired(form, F.get("right_forms", level)), F.col("right_start")))
+    words = F.transform(spans.matches(F.make_valid_utf8("row.text"), _WORD), with_forms)
+    word, broader = F.get("forms", 0).alias("word"), F.get("forms", level + 1).alias("broader")
+    return (
+        suspects.select("doc", F.inline(spans.once(words, with_neighbours)))
+        .select("*", F.posexplode_outer("forms").alias("level", "form"))
+        .select("doc", "start", "end", word, level, broader, F.inline_outer(F.array(*terms)))
+        .where("term IS NOT NULL")
+    )

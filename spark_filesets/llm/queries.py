@@ -143,7 +143,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document: counts and a digest of the entities, and all spans with revealing words."""
-    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.CAUTIOUS)
     entities = [kind.name for kind in personal_data.KINDS]
 
     def of_kind(kind: str) -> str:

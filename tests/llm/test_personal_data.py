@@ -1,6 +1,7 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spark_filesets.llm import queries
-from spark_filesets.llm.personal_data import Policy, disclosures, find_personal_data, sanitise
+from spark_filesets.llm.personal_data import CAUTIOUS, KINDS, Policy, disclosures, find_personal_data, named, sanitise
 from spark_filesets.session import session_settings
 from tests.llm.corpus import DOCS, documents, with_clashing_columns
 from tests.support import as_dict, assert_same_rows, frame
@@ -87,6 +88,44 @@ def test_revealing_words_are_generalised_or_removed_throughout_a_text(spark, bro
     ]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_two_common_words_that_are_unique_together_give_way_only_as_a_pair(spark):
+    signed = ["Maria Baker: m@b.example", "Ask MARIA BAKER at m@b.example", "m@b.example is Maria Baker, not a baker"]
+    others = ["Maria is out", "The baker is in", "Marian bakes"] * 5
+    docs = documents(spark, signed + others)
+    masked = ["mari* bake*: [EMAIL]", "Ask mari* bake* at [EMAIL]", "[EMAIL] is mari* bake*, not a baker"]
+    assert as_dict(sanitise(docs), "doc_id", "text") == dict(enumerate(masked + others))
+    assert disclosures(docs, Policy(pairs=False)).isEmpty()
+
+
+def test_named_entities_are_protected_and_a_revealing_words_neighbour_stays(spark):
+    notes = ["Takes zorbex for Grey  Pox", "grey pox (b), so takes zorbex", "GREY POX? Takes zorbex"]
+    notes += ["grey\npox takes zorbex", "now takes zorbex against grey pox"]
+    others = ["takes zoos over the grey poxes", "now for a rest, so to say"] * 8
+    policy = Policy(kinds=(*KINDS, named("diagnosis", ["grey pox", "Grey pox (B)"])), max_disclosure=0.8)
+    texts = as_dict(sanitise(documents(spark, notes + others), policy), "doc_id", "text")
+    assert [texts[n] for n in sorted(texts)] == [
+        "Takes zo* for [DIAGNOSIS]",
+        "[DIAGNOSIS], so takes zorbex",
+        "[DIAGNOSIS]? Takes zo*",
+        "[DIAGNOSIS] takes zo*",
+        "now takes zo* against [DIAGNOSIS]",
+        *others,
+    ]
+
+
+@pytest.mark.parametrize("kind, names", [("term", ["a"]), ("person", []), ("person", ["a", " "]), ("person", "a")])
+def test_names_that_would_match_anywhere_are_refused(kind, names):
+    with pytest.raises(ValueError):
+        named(kind, names)
+
+
+def test_a_cautious_policy_takes_a_rare_word_but_no_chance_pair_beside_a_single_mention(spark):
+    docs = documents(spark, ["Write the Dr Quillfeather office: q@clinic.example", *CLEAN])
+    texts = as_dict(sanitise(docs, CAUTIOUS), "doc_id", "text")
+    assert texts == dict(enumerate(["Write the Dr quil* office: [EMAIL]", *CLEAN]))
+
+
 def test_a_taxonomy_can_supply_the_broader_forms(spark):
     policy = Policy(generalise=lambda word: F.array(F.when(word.isin("zzyzx", "office"), "place").otherwise("thing")))
     texts = as_dict(sanitise(documents(spark, [*SIGNED, *CLEAN]), policy), "doc_id", "text")
@@ -103,10 +142,16 @@ def test_words_stay_without_proof(spark, texts, policy):
     assert [kind for (kind,) in kinds.collect()] == ["email"]
 
 
+@pytest.mark.parametrize("pairs", [False, True])
 @pytest.mark.parametrize("max_disclosure", [-math.inf, 0.1])
-def test_disclosures_equal_a_direct_count(spark, max_disclosure):
+def test_disclosures_equal_a_direct_count(spark, max_disclosure, pairs):
     rng = random.Random(2)
 
+    def terms(words):
+        levels = [words, *([word[:n] + "*" for word in words] for n in (4, 2))]
+        neighbours = (" ".join(pair) for forms in levels for pair in itertools.pairwise(forms) if pairs)
+        return {*itertools.chain(*levels), *neighbours}
+
     def passage(owner):
         return " ".join(rng.choices([f"name{owner}", *(f"{start}word{end}" for start in "abc" for end in "xy")], k=3))
 
@@ -116,19 +161,19 @@ def test_disclosures_equal_a_direct_count(spark, max_disclosure):
     for number, (before, address, after) in enumerate(sides):
         context = (*before.split()[-2:], *after.split()[:2])
         docs_of[address].add(number)
-        for word in f"{before} {after}".split():
-            for term in (word, word[:4] + "*", word[:2] + "*"):
-                docs_of[term].add(number)
-                if address and word in context:
-                    docs_of[address, term].add(number)
-                    contexts_of[address, term].add(context)
+        for term in terms(f"{before} {address} {after}".split()):
+            docs_of[term].add(number)
+        for term in terms(context[:2]) | terms(context[2:]) if address else ():
+            docs_of[address, term].add(number)
+            contexts_of[address, term].add(context)
 
     def expected(address, term):
         n_entity, n_term, n_both = (len(docs_of[key]) for key in (address, term, (address, term)))
         mutual = math.log(len(sides) * n_both / (n_entity * n_term))
         return n_entity, n_term, n_both, mutual / math.log(len(sides) / n_entity)
 
-    found = disclosures(documents(spark, [" ".join(side) for side in sides]), Policy(max_disclosure, reach=2)).collect()
+    policy = Policy(max_disclosure, reach=2, pairs=pairs)
+    found = disclosures(documents(spark, [" ".join(side) for side in sides]), policy).collect()
     attested = {pair: expected(*pair) for pair, contexts in contexts_of.items() if len(contexts) >= 3}
     assert found and {(row.entity.removeprefix("email:"), row.term): row[2:] for row in found} == {
         pair: pytest.approx(counts) for pair, counts in attested.items() if counts[-1] > max_disclosure
@@ -162,4 +207,6 @@ def test_the_job_lists_the_entities_of_the_sample_documents_without_python(spark
         [(*row[:6], row.spans.partition(",term:")[0]) for row in found.collect()],
         [expected(row["doc_id"], row["text"]) for row in pq.read_table(folder / "documents.parquet").to_pylist()],
     )
+    with_terms = found.where("n_terms > 0")
+    assert not with_terms.isEmpty() and with_terms.where("n_email + n_ip + n_card + n_phone = 0").isEmpty()
     assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().executedPlan().toString())
