@@ -111,7 +111,7 @@ def _plan_rm(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
     """Copy what differs from a source to its replica."""
-    options = {name: getattr(args, name) for name in ("compare", "delete", "include", "exclude")}
+    options = {name: getattr(args, name) for name in ("compare", "delete", "include", "exclude", "sweep_all")}
     via = Budget(*args.budget) if args.budget else args.patches
     return _summarise(sync(spark, args.root, args.dst, via=via, **options, **_reporting(args)))
 
@@ -223,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
         transferring.add_argument("--dst-prefix", default="", help="put before every key")
     add("plan-rm", _plan_rm, selecting).add_argument("--report-dir", required=True)
     syncing = add("sync", _sync, globs, changing)
+    syncing.add_argument("--sweep-all", action=argparse.BooleanOptionalAction, default=True, help="walk all of dst")
     syncing.add_argument("dst")
     syncing.add_argument("--compare", choices=MODES, default="mtime")
     syncing.add_argument("--delete", action="store_true", help="with --dry-run, also plan the deletes of a mirror")

@@ -54,6 +54,7 @@ def sync(
     delete: bool = False,
     include: Sequence[str] = (),
     exclude: Sequence[str] = (),
+    sweep_all: bool = True,
     via: Transport | None = None,
     range_bytes: int = RANGE_BYTES,
     dry_run: bool = False,
@@ -61,7 +62,7 @@ def sync(
 ) -> DataFrame:
     """Make ``dst`` match ``src`` by ``size``, ``mtime`` or ``checksum``; returns a report of the changes.
 
-    The globs apply to both sides, so a replica file out of scope is never touched, and a directory that
+    The globs apply to both sides, so a replica file out of scope is never touched, and a source directory that
     they rule out is not even opened. A missing destination counts as empty. ``delete`` also removes
     objects that only the destination has; it needs a staging root as destination, or a dry run, and is
     refused for an empty source. Copies take their source's time where the storage allows it, and objects
@@ -71,14 +72,16 @@ def sync(
     To finish a sync that stopped, run it again. It copies only what still differs, and plans the
     temporaries of interrupted writes as deletes with the reason ``leftover``. It removes those that
     this process wrote. Those of an earlier process are reported as skipped and stay until their owner
-    deletes them; they are never listed as objects or copied.
+    deletes them; they are never listed as objects or copied. To find them it walks the whole replica.
+    Without ``sweep_all`` it opens only the directories that the globs can reach, as in the source.
     """
     check_mode(compare)
     src, dst = open_pair(src, dst)
     folder = folder_outside(spark, report_dir, src, dst)
     if delete and not dry_run:
         dst.require_removable()
-    src_listing, dst_listing = list_roots(spark, [src, dst], scope=Scope(include, exclude))
+    scopes = [Scope(include, exclude), Scope(include, exclude, open_all=sweep_all)]
+    src_listing, dst_listing = list_roots(spark, [src, dst], scopes=scopes)
     src_listing = src_listing.where(~is_temporary())
     if delete and src_listing.isEmpty() and ls(spark, src).isEmpty():
         raise UnsafeChangeError(f"{src.uri} is empty, so this sync would delete the whole destination")

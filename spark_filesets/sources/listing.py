@@ -49,7 +49,7 @@ def ls(
     ``temporaries``. A missing root or a needed directory that cannot be read fails the job. ``budget`` is
     the number of entries that a task visits before it hands the rest on.
     """
-    listing = list_roots(spark, [open_existing(root)], prefix, scope=Scope(include, exclude), budget=budget)[0]
+    listing = list_roots(spark, [open_existing(root)], prefix, scopes=[Scope(include, exclude)], budget=budget)[0]
     return listing if temporaries else listing.where(~is_temporary())
 
 
@@ -59,16 +59,22 @@ def is_temporary() -> Column:
 
 
 def list_roots(
-    spark: SparkSession, stores: Sequence[Store], prefix: str = "", *, scope: Scope = Scope(), budget: int = _BUDGET
+    spark: SparkSession,
+    stores: Sequence[Store],
+    prefix: str = "",
+    *,
+    scopes: Sequence[Scope] = (),
+    budget: int = _BUDGET,
 ) -> list[DataFrame]:
     """List several roots in the same passes. Here a missing root counts as empty, and temporaries show."""
-    starts = [scope.starts(store, prefix) if store.exists() else [] for store in stores]
+    scopes = scopes or [Scope()] * len(stores)
+    starts = [scope.starts(store, prefix) if store.exists() else [] for store, scope in zip(stores, scopes)]
 
     def start(numbers: Iterator[tuple]) -> Iterator[tuple]:
         work = ((root, *entry) for (root,) in numbers for entry in starts[root])
-        return _walk(work, stores, prefix, scope, min(budget, _FIRST_BUDGET))
+        return _walk(work, stores, prefix, scopes, min(budget, _FIRST_BUDGET))
 
-    carry_on = functools.partial(_walk, stores=stores, prefix=prefix, scope=scope, budget=budget)
+    carry_on = functools.partial(_walk, stores=stores, prefix=prefix, scopes=scopes, budget=budget)
     entries = map_partitions(spark.range(len(stores), numPartitions=len(stores)), start, _ENTRY)
     passes = []
     while True:
@@ -90,12 +96,14 @@ def list_roots(
     ]
 
 
-def _walk(work: Iterator[tuple], stores: Sequence[Store], prefix: str, scope: Scope, budget: int) -> Iterator[tuple]:
+def _walk(
+    work: Iterator[tuple], stores: Sequence[Store], prefix: str, scopes: Sequence[Scope], budget: int
+) -> Iterator[tuple]:
     """Take at least one step on every piece of work, and further steps while the budget lasts."""
     for root, *fields in work:
         store, queue = stores[root], deque([Entry(*fields)])
         while queue:
-            for entry in scope.scan(store, queue.popleft()):
+            for entry in scopes[root].scan(store, queue.popleft()):
                 if not entry.key.startswith(prefix):
                     continue
                 budget -= 1

@@ -15,18 +15,20 @@ _TEMPORARY = re.compile(TEMPORARY_NAME)
 class Scope:
     """The keys that match some ``include`` glob, if there is one, and no ``exclude`` glob.
 
-    A directory stays closed if no include glob can reach below it, or if an exclude glob that ends in ``**`` covers
-    it. A file out of scope is dropped by its name, before its size is asked for. Unfinished writes are in scope
-    wherever the walk passes, because their names do not tell which key they were meant for.
+    Unless ``open_all`` is set, a directory stays closed if no include glob can reach below it, or if an exclude glob
+    that ends in ``**`` covers it. A file out of scope is dropped by its name, before its size is asked for. Unfinished
+    writes are in scope wherever the walk passes, because their names do not tell which key they were meant for.
     """
 
-    def __init__(self, include: Sequence[str] = (), exclude: Sequence[str] = ()) -> None:
+    def __init__(self, include: Sequence[str] = (), exclude: Sequence[str] = (), *, open_all: bool = False) -> None:
         if isinstance(include, str) or isinstance(exclude, str):
             raise TypeError("include and exclude take lists of globs")
         self._is_whole, include = not (include or exclude), include or ["**"]
-        self._literal_starts = {globs.literal_texts(glob)[0] for glob in include}
         self._included = _any_of(map(globs.key_pattern, include))
         self._excluded = _any_of(map(globs.key_pattern, exclude))
+        if open_all:
+            include, exclude = ["**"], []
+        self._literal_starts = {globs.literal_texts(glob)[0] for glob in include}
         self._reached = _any_of(map(globs.directory_pattern, include))
         self._covered = _any_of(map(globs.key_pattern, filter(globs.is_open_ended, exclude)))
 

@@ -120,16 +120,16 @@ class _Listing(datasource.DataSource):
         return "key string, size bigint, mtime_ms bigint"
 
     def reader(self, schema: object) -> _Walker:
-        return _Walker(self.store, self.scope, self.n_tasks, open_store(self.options["asked"]))
+        return _Walker(self.store, self.n_tasks, open_store(self.options["asked"]), scope=self.scope)
 
 
 @dataclass
 class _Walker(datasource.DataSourceReader):
     store: Store
-    scope: Scope
     n_tasks: int
     asked: Store
     wanted: KeyRanges = _EVERYTHING
+    scope: Scope = Scope()
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
         """Narrow the walk, and leave it to Spark to apply every condition exactly.

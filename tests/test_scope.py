@@ -74,7 +74,8 @@ def test_a_sync_needs_no_access_to_what_it_leaves_out(spark, tmp_path, staging):
     src = open_store(write_tree(tmp_path / "src", dict.fromkeys(KEYS, b"new")))
     write_tree(staging, {"logs/gone": b"", "logs/tmp/mine": b"", f"home/b/{staging._temporary_name()}": b""})
     guarded = failing(src, "scan", lambda entry: entry.key in ("other/", "logs/tmp/", "home/a/old/"))
-    sync(spark, guarded, staging, delete=True, **GLOBS)
+    dst = failing(staging, "scan", lambda entry: entry.key == "logs/tmp/")
+    sync(spark, guarded, dst, delete=True, sweep_all=False, **GLOBS)
     assert read_tree(staging) == {"home/a/x.csv": b"new", "logs/1.log": b"new", "logs/tmp/mine": b""}
 
 
