@@ -185,16 +185,15 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     The counts are of documents, which are read as by :func:`find_personal_data`. An entity that every document
     mentions has no information to give away.
     """
-    return _disclosures(docs, _mentions(_suspects(docs.select("text"), policy)), policy)
+    return _disclosures(docs, _suspects(docs.select("text"), policy), policy)
 
 
 def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     """``row, spans``, the first being a struct of the document's own columns."""
     suspects = _suspects(docs, policy)
-    mentions = _mentions(suspects)
-    revealing = scratch_table(_disclosures(docs, mentions, policy))
+    revealing = scratch_table(_disclosures(docs, suspects, policy))
     terms = lookup_table(
-        _revealing_words(suspects, mentions, revealing, policy),
+        _revealing_words(suspects, _mentions(suspects), revealing, policy),
         row_bytes="aggregate(terms, 32L, (total, span) -> total + 64 + octet_length(span.replacement))",
     )
     masks = F.expr("transform(mentions, m -> struct(m.kind, m.start, m.end, '[' || upper(m.kind) || ']'))").cast(_SPANS)
@@ -252,7 +251,8 @@ def _mentions(suspects: DataFrame) -> DataFrame:
     return suspects.select("doc", F.inline("mentions")).withColumn("context", F.xxhash64("words"))
 
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+def _disclosures(docs: DataFrame, suspects: DataFrame, policy: Policy) -> DataFrame:
+    mentions = _mentions(suspects)
     # Entities that are mentioned too rarely for any evidence are never paired with their words.
     recurring = with_group_totals(
         mentions,
@@ -277,16 +277,16 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
         judged = counted.select("entity", "term", "n_entity", "n_term", "n_both", disclosure)
         return judged.where(F.col("disclosure") > policy.max_disclosure)
 
-    # Disclosure only falls as a term is found in more documents, so the words near mentions clear all common terms.
-    doubtful, measured = scratch_table_measuring(
-        revealing(attested, _documents_per_term(policy.terms(mentions.select("doc", "words")))),
-        n_bytes="coalesce(sum(32 + octet_length(term)), 0)",
-    )
-    if not measured["n_bytes"]:
-        return doubtful
-    numbered = F.monotonically_increasing_id().alias("doc")
-    words = docs.select(numbered, _words(whole_text()).alias("words"))
-    return revealing(doubtful, _documents_per_term(scratch_table(_with_term_of(doubtful, policy.terms(words)))))
+    # Disclosure only falls as a term is found in more documents. So the words near mentions clear the commonest terms,
+    # the stored texts clear most others, and only the occurrences of rare ones are gathered from the whole corpus.
+    doubtful = revealing(attested, _documents_per_term(policy.terms(mentions.select("doc", "words"))))
+    for texts in (suspects.select("row.text"), docs):
+        doubtful, measured = scratch_table_measuring(doubtful, n_rows="count(*)")
+        if not measured["n_rows"]:
+            break
+        words = texts.select(F.monotonically_increasing_id().alias("doc"), _words(whole_text()).alias("words"))
+        doubtful = revealing(doubtful, _documents_per_term(scratch_table(_with_term_of(doubtful, policy.terms(words)))))
+    return doubtful
 
 
 def _with_term_of(judged: DataFrame, rows: DataFrame) -> DataFrame:
