@@ -12,6 +12,7 @@ task. More differences call for more shards.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -49,10 +50,14 @@ def difference(ours: DataFrame, theirs: DataFrame) -> DataFrame:
 
     A shard that can be read to the end gives a row for each item that only one side has. Any other gives just one row,
     with an ``estimate`` of the number of such items.
+
+    Cells reach Python as a row each, shard after shard, so a task holds one batch of cells and one shard's tables
+    however many it reads. With a row per shard, a single batch would hold thousands of tables.
     """
 
-    def read_all(shards: Iterator[tuple]) -> Iterator[tuple]:
-        for shard, cells in shards:
+    def read_all(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for shard, of_shard in itertools.groupby(rows, key=lambda row: row[0]):
+            cells = [row[1:] for row in of_shard]
             items = peel(cells)
             if items is None:
                 yield shard, None, None, None, estimate(cells)
@@ -60,8 +65,9 @@ def difference(ours: DataFrame, theirs: DataFrame) -> DataFrame:
                 yield from ((shard, *item, None) for item in items)
 
     both = ours.union(theirs.withColumn("count", -F.col("count")))
-    shards = both.groupBy("shard").agg(F.expr("collect_list(array(cell, count, high, low, check))"))
-    return map_partitions(shards, read_all, "shard long, high long, low long, is_ours boolean, estimate double")
+    shards = both.groupBy("shard").agg(F.expr("collect_list(struct(cell, count, high, low, check)) AS cells"))
+    unpacked = shards.selectExpr("shard", "inline(cells)")
+    return map_partitions(unpacked, read_all, "shard long, high long, low long, is_ours boolean, estimate double")
 
 
 def peel(cells: Iterable[Sequence[int]]) -> list[tuple[int, int, bool]] | None:

@@ -1,9 +1,12 @@
 import functools
+import sys
 
 import pytest
 
 from spark_filesets import FilesetError
+from spark_filesets.functions import lookup_tables, tasks
 from spark_filesets.plans import distant, queries
+from spark_filesets.session import session_settings
 from spark_filesets.sources.snapshots import latest_snapshot
 from tests.support import as_dict, assert_same_rows, read_tree, run_sql, sql_file
 
@@ -43,6 +46,26 @@ def test_only_the_shards_that_could_not_be_read_are_asked_for_again(spark, tmp_p
     assert third["wanted"] == "tables" and 0 < third["n_rows"] < third["n_shards"]
 
 
+def test_a_task_reads_many_shards_without_holding_them_all(spark, monkeypatch):
+    def counting_objects(rows, work, schema):
+        def counted(incoming):
+            before = sys.getallocatedblocks()
+            return ((*row, sys.getallocatedblocks() - before) for row in work(incoming))
+
+        return tasks.map_partitions(rows, counted, f"{schema}, n_held long")
+
+    def tables(start, stop):
+        items = spark.range(start, stop).selectExpr("id AS high", "xxhash64(id) AS low")
+        return lookup_tables.lookup_tables(items, n_shards=400)
+
+    monkeypatch.setattr(lookup_tables, "map_partitions", counting_objects)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = lookup_tables.difference(tables(0, 100_000), tables(20_000, 120_000)).collect()
+    expected = [(item, item < 20_000) for item in (*range(20_000), *range(100_000, 120_000))]
+    assert_same_rows([(row.high, row.is_ours) for row in found], expected)
+    assert max(row.n_held for row in found) < 150_000
+
+
 def test_a_listing_that_changes_meanwhile_gives_no_partial_result(spark, tmp_path):
     states = iter([listing(spark, 0, 12), listing(spark, 0, 11)])
     with pytest.raises(FilesetError, match="changed during"):
