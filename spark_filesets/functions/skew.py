@@ -12,7 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spark_filesets.workspace import lookup_table
+
 SALTS = 1024
+_PART_ROWS = 10_000
 
 
 def salt(spread_by: Sequence[str], salts: int = SALTS) -> Column:
@@ -47,3 +50,25 @@ def salted_join(
     wanted = salted.groupBy(*on).agg(F.collect_set("_salt").alias("_salts"))
     per_salt = facts.join(wanted, list(on)).select(*facts.columns, F.explode("_salts").alias("_salt"))
     return salted.join(per_salt, [*on, "_salt"], how).drop("_salt")
+
+
+def split_join(rows: DataFrame, facts: DataFrame, on: str, *, spread_by: Sequence[str]) -> DataFrame:
+    """An inner join of two large tables, which first counts ``rows`` and cuts only the crowded values into parts.
+
+    :func:`salted_join` copies the facts of a small group nearly once for each of its rows. Here they are shuffled just
+    once, which suits facts that are wide or many to a value.
+    """
+    crowded = lookup_table(
+        rows.groupBy(F.xxhash64(on).alias("_value"))
+        .agg(F.expr(f"int(least(ceil(count(*) / {_PART_ROWS}), {SALTS})) AS _parts"))
+        .where("_parts > 1")
+    )
+
+    def with_part(side: DataFrame, part: Column) -> DataFrame:
+        counted = side.join(crowded, F.xxhash64(on) == F.col("_value"), "left").fillna(1, ["_parts"])
+        return counted.select(*side.columns, part.alias("_part"))
+
+    dealt = with_part(rows, F.pmod(F.xxhash64(*spread_by), "_parts").cast("int"))
+    copied = with_part(facts, F.expr("explode(sequence(0, _parts - 1))"))
+    # Spark would judge the facts by their compressed files, and broadcast far more than it expects.
+    return dealt.join(copied.hint("merge"), [on, "_part"]).drop("_part")

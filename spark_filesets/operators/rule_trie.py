@@ -5,24 +5,27 @@ globs. The trie of these starts is a table with a node per directory, which list
 in it. A key visits the directories above it and looks up its own starts of just those lengths, so it meets only the
 rules whose start it has. A rule without any start is met by every key.
 
-Neither rules nor objects reach the driver. The manifest stays in place while the trie fits in a broadcast.
+Neither rules nor objects reach the driver. The manifest stays in place while the trie fits in a broadcast. A larger
+trie takes further scans: it is walked once per directory, and an object is then shuffled to its directory and to its
+starts, but not to every level above it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_filesets.functions import keys
 from spark_filesets.functions.globs import glob_regex, literal_texts
-from spark_filesets.functions.skew import salted_join
+from spark_filesets.functions.skew import split_join
 from spark_filesets.functions.tasks import with_results
-from spark_filesets.workspace import fits_broadcast, scratch_table_measuring
+from spark_filesets.workspace import fits_broadcast, scratch_table, scratch_table_measuring
 
 _GLOBS = "array<struct<text: string, regex: string>>"
 _LEAF_BYTES = "96 + octet_length(to_json(struct(node, start, verb, dst_prefix, includes, excludes)))"
+_OWN_STARTS = "explode(transform(filter(lengths, n -> n <= length(key)), n -> left(key, n))) AS start"
 # Spark compiles a pattern that is a column whenever it changes, so a search for plain text goes first.
 _MATCHES = "exists({}, glob -> contains(key, glob.text) AND key RLIKE glob.regex)"
 _CONDITIONS = (
@@ -50,17 +53,32 @@ def candidates(manifest: DataFrame, rules: DataFrame) -> DataFrame:
         n_bytes=f"coalesce(sum({_LEAF_BYTES}), 0)",
     )
     nodes = leaves.groupBy("node").agg(F.expr("collect_set(length(start)) AS lengths"))
+    objects = manifest.select("key", "size", "mtime_ms")
+    if not fits_broadcast(rules.sparkSession, measured["n_bytes"]):
+        return split_join(_starts_by_directory(objects, nodes), leaves.drop("node"), "start", spread_by=["key"])
+    visits = objects.select("*", _nodes_above("key")).join(F.broadcast(nodes), "node")
+    starts = visits.selectExpr(*objects.columns, "node", _OWN_STARTS)
+    return starts.join(F.broadcast(leaves), ["node", "start"]).drop("node")
+
+
+def _starts_by_directory(objects: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every object beside each ``start`` of its key that has a length which some node above it lists.
+
+    Directories and nodes go by their hashes. Two that collide only add starts for which there is no rule.
+    """
+    directories = scratch_table(objects.select(keys.directory().alias("directory")).distinct())
+    visits = directories.select("directory", _nodes_above("directory")).selectExpr(
+        "xxhash64(directory) AS directory", "xxhash64(node) AS node"
+    )
+    reached = split_join(visits, nodes.withColumn("node", F.xxhash64("node")), "node", spread_by=["directory"])
+    lengths = reached.groupBy("directory").agg(F.expr("array_distinct(flatten(collect_list(lengths))) AS lengths"))
+    placed = objects.withColumn("directory", F.xxhash64(keys.directory()))
+    with_lengths = split_join(placed, scratch_table(lengths), "directory", spread_by=["key"])
+    return with_lengths.selectExpr(*objects.columns, _OWN_STARTS)
 
-    def look_up(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
-        if fits_broadcast(rules.sparkSession, measured["n_bytes"]):
-            return rows.join(F.broadcast(table), list(on))
-        return salted_join(rows, table, on, spread_by=["key"])
 
-    objects = ["key", "size", "mtime_ms"]
-    visits = manifest.select(*objects, F.explode(F.array_prepend(keys.ancestors(), "")).alias("node"))
-    own_starts = "transform(filter(lengths, n -> n <= length(key)), n -> left(key, n))"
-    starts = look_up(visits, nodes, "node").selectExpr(*objects, "node", f"explode({own_starts}) AS start")
-    return look_up(starts, leaves, "node", "start")
+def _nodes_above(path: str) -> Column:
+    return F.explode(F.array_prepend(keys.ancestors(path), "")).alias("node")
 
 
 def _compile(prefix: str | None, *glob_lists: Sequence[str | None] | None) -> tuple:

@@ -107,6 +107,21 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows went through the shuffles of a DataFrame that has been collected."""
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def sql_file(query: Callable) -> Path:
     return Path(sys.modules[query.__module__].__file__).with_name("sql") / f"{query.__name__}.sql"
 

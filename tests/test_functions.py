@@ -8,12 +8,12 @@ from spark_filesets import ls_level, match
 from spark_filesets.functions import keys
 from spark_filesets.functions.graphs import connected_components, follow_chains
 from spark_filesets.functions.ordered import running, with_next
-from spark_filesets.functions.skew import salted_join, with_group_totals
+from spark_filesets.functions.skew import salted_join, split_join, with_group_totals
 from spark_filesets.operators import selection
 from spark_filesets.operators.selection import Selection
 from spark_filesets.session import session_settings
 from spark_filesets.sources.tables import read_table
-from tests.support import as_dict, assert_same_rows, frame
+from tests.support import as_dict, assert_same_rows, frame, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -105,6 +105,15 @@ def test_salted_joins_spread_a_hot_value_and_lose_nothing(spark):
     assert max(largest_share_of_a_task(totalled), largest_share_of_a_task(joined)) < 0.4
 
 
+def test_a_split_join_spreads_a_crowded_value_and_copies_no_other_facts(spark):
+    rows = spark.range(200_000).selectExpr("id", "CASE id % 10 WHEN 0 THEN NULL WHEN 1 THEN id % 5000 ELSE 0 END AS g")
+    facts = spark.range(5002).selectExpr("nullif(id % 5001, 5000) AS g", "id AS fact")
+    joined = split_join(rows, facts, "g", spread_by=["id"])
+    assert_same_rows(joined.collect(), rows.join(facts, "g").collect())
+    assert shuffled_rows(joined) < 180_000 + 5100
+    assert largest_share_of_a_task(joined) < 0.5
+
+
 def test_chains_merges_and_cycles(spark):
     path, ring = random.Random(5).sample(range(100), 70), random.Random(6).sample(range(100, 200), 37)
     links = [*itertools.zip_longest(path, path[1:]), *zip(ring, ring[1:] + ring[:1]), (500, path[60]), (600, 600)]

@@ -6,7 +6,7 @@ import pytest
 from spark_filesets.operators import rule_trie, selection
 from spark_filesets.session import session_settings
 from spark_filesets.sources.tables import MANIFEST, SCHEMAS
-from tests.support import assert_same_rows, executed_plan, frame
+from tests.support import assert_same_rows, executed_plan, frame, shuffled_rows
 
 WILDCARDS = {"**/": "(.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
 
@@ -56,3 +56,17 @@ def test_ten_thousand_rules_take_one_scan_and_meet_only_their_own_keys(spark):
     assert executed_plan(found).count("Range (0, 20000") == 1
     assert_same_rows(found.select("rule_id", "size").collect(), [(n % 10_000, n) for n in range(20_000)])
     assert rule_trie.candidates(manifest, rules).count() == 20_000
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_trie_too_large_to_broadcast_does_not_shuffle_objects_to_every_level(spark):
+    stem = "deep/" * 12
+    manifest = spark.range(3000).selectExpr(
+        f"concat('{stem}', id % 100, '/', id) AS key", "id AS size", "0L AS mtime_ms"
+    )
+    rules = frame(spark, [(n, "rm", f"{stem}{n}/") for n in range(100)], SCHEMAS["selection_rules"])
+    with session_settings(spark, {"spark.filesets.broadcastBytes": "1"}):
+        found = rule_trie.selections(manifest, rules).select("rule_id", "size")
+        assert rule_trie.selections(manifest.limit(0), rules).isEmpty()
+    assert_same_rows(found.collect(), [(n % 100, n) for n in range(3000)])
+    assert shuffled_rows(found) <= 2 * (3000 + 100)
