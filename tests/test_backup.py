@@ -1,6 +1,8 @@
 import random
+import time
 
 import pytest
+from pyspark import TaskContext
 
 from spark_filesets import FilesetError, RemovalRefusedError, UnsafeChangeError, open_store, save_table
 from spark_filesets.operators import backup
@@ -62,6 +64,23 @@ def test_pruning_is_refused_if_a_remaining_backup_is_damaged(spark, staging, cat
     assert len(read_tree(staging)) == 3 and backup.backups(spark, catalog_dir).where("retired").isEmpty()
 
 
+def test_small_files_are_stored_restored_and_freed_in_one_range_of_keys_per_task(spark, staging, tmp_path):
+    def turn(key, *rest):
+        return f"{TaskContext.get().partitionId():04d} {time.monotonic_ns():020d} {key}"
+
+    files = {f"{n % 20}/{n}": str(n).encode() for n in range(600)}
+    root, restored = write_tree(tmp_path / "root", files), open_store(tmp_path / "copy")
+    catalog_dir = tmp_path / "catalog"
+    backup.back_up(spark, root, recording(staging, "write", turn, tmp_path / "stored"), catalog_dir, "tree")
+    entries = backup.catalog(spark, catalog_dir, "tree")
+    backup.restore(entries, staging, recording(restored, "write", turn, tmp_path / "restored"))
+    backup.prune(spark, recording(staging, "remove", turn, tmp_path / "freed"), catalog_dir, "tree")
+    assert (read_tree(restored), read_tree(staging)) == (files, {})
+    for step in ("stored", "restored", "freed"):
+        tasks, _, keys = zip(*map(str.split, recorded(tmp_path / step)))
+        assert len(keys) == 600 and len(set(tasks)) == 2 and list(keys) == sorted(keys)
+
+
 def test_a_mirror_is_undone_except_where_others_have_written_since(spark, staging, tmp_path):
     before = {"same": b"0", "updated": b"1", "deleted": b"2", "edited": b"3", "revived": b"4", "file": b"5"}
     source = {"same": b"0", "updated": b"a", "edited": b"b", "created": b"c", "adopted": b"d", "file/blocked": b"e"}

@@ -264,3 +264,12 @@ def test_a_middle_key_lies_strictly_between_and_can_be_sent(bounds, is_open):
     low, high = bounds[0], None if is_open else bounds[1]
     middle = key_between(low, high)
     assert middle is None or (low.encode() < middle.encode() and (is_open or middle < high))
+
+
+def test_a_mounted_file_is_whole_although_the_system_moves_few_bytes_at_a_time(tmp_path, monkeypatch):
+    write, pread, store = os.write, os.pread, MountedStore(tmp_path)
+    monkeypatch.setattr(os, "write", lambda handle, data: write(handle, data[:3]))
+    monkeypatch.setattr(os, "pread", lambda handle, length, start: pread(handle, min(length, 3), start))
+    assert store.write("d/file", [b"0123456", b"", bytearray(b"789")]) == 10
+    assert (tmp_path / "d/file").read_bytes() == store.read_all("d/file") == b"0123456789"
+    assert [b"".join(store.read("d/file", 2, length)) for length in (5, 99)] == [b"23456", b"23456789"]

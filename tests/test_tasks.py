@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spark_filesets import get, ls
 from spark_filesets.functions.tasks import OBJECT_COST, read_ahead, spread
 from spark_filesets.operators.packing import pack, unpack
+from spark_filesets.operators.transfer import store_findings
 from spark_filesets.sources.stores import MountedStore
 from tests.support import AWKWARD_FILES, as_dict, frame, write_tree
 
@@ -22,6 +23,15 @@ def test_no_task_exceeds_the_mean_by_more_than_its_largest_object(spark):
     assert (tasks.sum() <= mean + tasks.max()).all()
 
 
+def test_neighbouring_keys_that_hold_most_of_the_work_do_not_share_one_task(spark):
+    for status, size in (("if(id < 400, 'planned', 'skipped')", "1L"), ("'planned'", "if(id < 400, 8000000L, 1L)")):
+        rows = spark.range(1000).selectExpr("id", "lpad(id, 4, '0') AS key", f"{status} AS status", f"{size} AS bytes")
+        dealt = store_findings(rows.repartition(2), order="key").rows
+        found = dealt.select("id", F.spark_partition_id().alias("task")).toPandas()
+        assert sorted(found.id) == list(range(1000))
+        assert found[found.id < 400].task.value_counts().max() < 260
+
+
 def test_reading_ahead_overlaps_small_reads_in_order_and_leaves_large_ones_alone():
     meeting, started = threading.Barrier(4, timeout=10), []
     assert [row for row, _ in read_ahead(lambda row: meeting.wait(), range(8), lambda row: 1, 4)] == list(range(8))
