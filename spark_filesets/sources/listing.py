sync_restart: measure listed files while their directory is open

Symptom: A sync and its restart spent more task time listing the roots than copying and deleting files.
Evidence: The walk validated every file's key and reopened its whole path from the root just to read size and time. On 0.02 GB sync_restart took 1330 CPU s/GB (JVM 339, Python 965, GC 15).
Fix: Take size and time through the directory that is being read. Files beyond a task's budget still go to other tasks, and names that globs or a prefix drop are still not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1266 -> 920 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 7865 -> 6132 s, shuffle 3.22 -> 3.22 GB, spill 0.93 -> 0.93 GB, read 3.21 -> 3.22 GB, longest task 233 -> 242 s, peak JVM execution memory of a task 889 -> 889 MB; with hot keys, at 1 GB of input CPU 1228 -> 1067 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -24,7 +24,7 @@ from spark_filesets.sources.stores import Root, Store
 from spark_filesets.sources.stores.base import DIRECTORY, NAME, OBJECT, RANGE, TEMPORARY_NAME, Entry
 from spark_filesets.workspace import scratch_table_measuring
 
-_ENTRY = "root int, kind string, key string, size bigint, mtime_ms bigint, after string, until string"
+_ENTRY = "root int, kind string, key string, size bigint, mtime_ms bigint, after string, until string, n_measured int"
 
 # The first pass has one task per root, so it stops early and lets the cluster take over.
 _FIRST_BUDGET = 10_000
@@ -103,7 +103,10 @@ def _walk(
     for root, *fields in work:
         store, queue = stores[root], deque([Entry(*fields)])
         while queue:
-            for entry in scopes[root].scan(store, queue.popleft()):
+            step = queue.popleft()
+            # Files are cheapest to measure while their directory is open, unless the prefix may still drop them.
+            n_measured = max(budget, 0) if step.key.startswith(prefix) else 0
+            for entry in scopes[root].scan(store, step, n_measured):
                 if not entry.key.startswith(prefix):
                     continue
                 budget -= 1

@@ -42,9 +42,14 @@ class Scope:
                 outermost.append(entry)
         return outermost
 
-    def scan(self, store: Store, entry: Entry) -> Iterator[Entry]:
-        """One step of the store's listing, less the entries that are not admitted."""
-        return store.scan(entry) if self._is_whole else filter(self.admits, store.scan(entry))
+    def scan(self, store: Store, entry: Entry, n_measured: int = 0) -> Iterator[Entry]:
+        """One step of the store's listing, less the entries that are not admitted.
+
+        Without globs no name is dropped, so up to ``n_measured`` files come with their sizes at once.
+        """
+        if self._is_whole:
+            return store.scan(entry._replace(n_measured=n_measured) if n_measured else entry)
+        return filter(self.admits, store.scan(entry))
 
     def admits(self, entry: Entry) -> bool:
         """Whether an entry is, or may hold, a key in scope."""

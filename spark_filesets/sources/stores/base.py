@@ -32,7 +32,10 @@ class Stat(NamedTuple):
 
 
 class Entry(NamedTuple):
-    """An object, a file name that still lacks its size, a directory, or a key range within a directory."""
+    """An object, a file name that still lacks its size, a directory, or a key range within a directory.
+
+    ``n_measured`` asks for that many of a directory's files to come as objects at once, and not as names.
+    """
 
     kind: str
     key: str
@@ -40,6 +43,7 @@ class Entry(NamedTuple):
     mtime_ms: int | None = None
     after: str | None = None
     until: str | None = None
+    n_measured: int = 0
 
 
 class Store(ABC):

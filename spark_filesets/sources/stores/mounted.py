@@ -47,6 +47,7 @@ class MountedStore(RangedStore):
             if found := self.find(entry.key):
                 yield Entry(OBJECT, entry.key, *found)
             return
+        to_measure = entry.n_measured
         with (
             suppress(FileNotFoundError, NotADirectoryError),
             self._directory(entry.key.encode().split(b"/")[:-1]) as handle,
@@ -54,7 +55,12 @@ class MountedStore(RangedStore):
         ):
             for child in children:
                 key = self._key(entry.key, os.fsencode(child.name))
-                if child.is_file(follow_symlinks=False):
+                is_file = child.is_file(follow_symlinks=False)
+                if is_file and to_measure > 0:
+                    to_measure -= 1
+                    if found := _measured(child, key):
+                        yield found
+                elif is_file:
                     yield Entry(NAME, key)
                 elif child.is_dir(follow_symlinks=False):
                     yield Entry(DIRECTORY, key + "/")
@@ -196,6 +202,21 @@ def write_and_close(handle: int, chunks: Iterable[bytes]) -> int:
     return size
 
 
+def _measured(child: os.DirEntry, key: str) -> Entry | None:
+    """Describe a file through its directory, which must still be open. None if it is no object after all."""
+    try:
+        found = child.stat(follow_symlinks=False)
+    except FileNotFoundError:
+        return None
+    if not stat.S_ISREG(found.st_mode) or _is_overlong(key.encode()):
+        return None
+    return Entry(OBJECT, key, found.st_size, found.st_mtime_ns // 1_000_000)
+
+
+def _is_overlong(path: bytes) -> bool:
+    return len(path) > MAX_SEGMENT_BYTES and max(map(len, path.split(b"/"))) > MAX_SEGMENT_BYTES
+
+
 def _beside(key: str, name: str) -> str:
     return "/".join([*segments(key)[:-1], name])
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from spark_filesets import RootError, ls, open_store
+from spark_filesets.sources.stores.base import DIRECTORY, Entry
 from tests.faulty_stores import failing, recorded, recording
 from tests.support import AWKWARD_FILES, as_dict, write_tree
 
@@ -23,6 +24,26 @@ def test_a_small_budget_hands_deep_and_flat_directories_on_without_loss(spark, t
     assert as_dict(ls(spark, tmp_path, budget=30), "key", "size") == {key: len(files[key]) for key in files}
 
 
+@pytest.mark.parametrize("budget, n_handed_on", [(100, 0), (30, 20)])
+def test_files_within_the_budget_are_measured_with_their_directory(spark, tmp_path, budget, n_handed_on):
+    files = {str(size): b"x" * size for size in range(50)}
+    root = open_store(write_tree(tmp_path / "root", files))
+    watched = recording(root, "scan", lambda entry: entry.kind, tmp_path / "scans")
+    assert as_dict(ls(spark, watched, budget=budget), "key", "size") == {key: int(key) for key in files}
+    assert recorded(tmp_path / "scans") == ["directory"] + ["name"] * n_handed_on
+
+
+def test_a_file_that_vanishes_or_becomes_a_link_while_its_directory_is_read_hides_no_other(tmp_path):
+    files = dict.fromkeys("abcdef", b"")
+    entries = open_store(write_tree(tmp_path, files)).scan(Entry(DIRECTORY, "", n_measured=len(files)))
+    first, vanished, linked, *others = os.listdir(tmp_path)
+    assert next(entries).key == first
+    (tmp_path / vanished).unlink()
+    (tmp_path / linked).unlink()
+    (tmp_path / linked).symlink_to(first)
+    assert {entry.key: entry.size for entry in entries} == dict.fromkeys(others, 0)
+
+
 def test_links_and_pipes_are_neither_listed_nor_followed(spark, tmp_path):
     root, outside = write_tree(tmp_path / "root", {"real": b"x"}), write_tree(tmp_path / "outside", {"other": b"y"})
     (root / "to_directory").symlink_to(outside)
