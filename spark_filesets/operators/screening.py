@@ -132,6 +132,7 @@ def writable_uploads(uploads: DataFrame, root: Root, report_dir: Location | None
 
     Uploads without content, with a key that no file can have, or at a directory or below a file of the root are
     quarantined. Directories win: a key with an accepted one below it is left out. Nothing is written to the root.
+    The rows are stored, because every attempt of such a job reads them once to check them and again to write them.
     """
     spark, store = uploads.sparkSession, open_store(root)
     folder = folder_outside(spark, report_dir, store)
@@ -148,7 +149,7 @@ def writable_uploads(uploads: DataFrame, root: Root, report_dir: Location | None
     accepted = inspected.where("NOT blocked")
     directories = accepted.select(F.explode(keys.ancestors()).alias("directory")).distinct()
     winners = accepted.join(directories, F.expr("directory = concat(key, '/')"), "left_anti")
-    return uploads.join(winners.select("upload_id"), "upload_id", "left_semi").dropDuplicates(["upload_id"])
+    return checkpoint(uploads.join(winners.select("upload_id"), "upload_id", "left_semi").dropDuplicates(["upload_id"]))
 
 
 def put_rows(

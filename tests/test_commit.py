@@ -103,3 +103,13 @@ def test_uploads_that_cannot_be_written_are_quarantined(spark, tmp_path):
     assert as_dict(winners, "key", "upload_id") == {"a": 1, "file": 2, "p/q": 6}
     problems = as_dict(load_table(spark, tmp_path / "job/quarantine"), "upload_id", "problem")
     assert problems == {3: "blocked", 4: "blocked", 7: "invalid_key", 8: "invalid_key", 9: "null_content"}
+
+
+def test_writable_uploads_are_chosen_once_however_often_they_are_read(spark, tmp_path):
+    listed = [(1, "a", b"old"), (2, "a", b"new"), (2, "a", b"new"), (3, "a", None), (4, None, b"x"), (5, "empty", b"")]
+    uploads = frame(spark, listed, "upload_id long, key string, content binary")
+    winners = writable_uploads(uploads, tmp_path)
+    plan = winners._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert as_dict(winners, "key", "content") == {"a": b"new", "empty": b""}
+    assert writable_uploads(uploads.where("key IS NULL"), tmp_path).isEmpty()
