@@ -67,7 +67,8 @@ def put_atomically(
     staged = staging_root(spark, staging or job)
     mtime_ms = "bigint(mtime_ms)" if "mtime_ms" in rows.columns else "bigint(NULL)"
     contents = rows.selectExpr("key", "binary(content) AS content", f"{mtime_ms} AS mtime_ms")
-    sink = register_source(spark, _Sink, stager=_Stager(staged, job, store.uri, f"closed/{secrets.token_hex(8)}"))
+    stager = _Stager(staged.for_drafts(), job, store.uri, f"closed-{secrets.token_hex(8)}")
+    sink = register_source(spark, _Sink, stager=stager)
     try:
         contents.repartition(task_count(spark, cost), "key").write.format(sink).mode("append").save()
     finally:

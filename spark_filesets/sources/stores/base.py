@@ -59,6 +59,7 @@ class Store(ABC):
         self.threads = threads
         self.run = _THIS_RUN
         self._made_by_this_run = False
+        self._writes_drafts = False
 
     def __repr__(self) -> str:
         return f"{type(self).__name__}({self.uri!r})"
@@ -166,6 +167,15 @@ class Store(ABC):
         root._made_by_this_run = True
         return root
 
+    def for_drafts(self) -> Self:
+        """A handle for writing to unused keys that nobody reads until their writer says that they are complete.
+
+        Such a write needs no temporary, so a killed writer may leave part of a file at its key.
+        """
+        root = copy.copy(self)
+        root._writes_drafts = True
+        return root
+
     def may_remove(self, key: str) -> bool:
         """Whether this run made the file: it lies in a staging root or is one of its own temporaries."""
         if self._made_by_this_run:

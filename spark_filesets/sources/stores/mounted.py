@@ -91,15 +91,15 @@ class MountedStore(RangedStore):
         chunks = iter(chunks)
         # Reading ahead lets an unreadable source fail before any directory is made for it.
         first = next(chunks, b"")
-        temporary = self._temporary_name()
         with self._parent(key, create=True) as (parent, name):
-            handle = os.open(temporary, _CREATE_FILE, 0o666, dir_fd=parent)
+            created = name if self._writes_drafts else self._temporary_name().encode()
+            handle = os.open(created, _CREATE_FILE, 0o666, dir_fd=parent)
             try:
                 size = write_and_close(handle, itertools.chain([first], chunks))
-                _publish(parent, temporary, name, mtime_ms)
+                _publish(parent, created, name, mtime_ms)
             except BaseException:
                 with suppress(OSError):
-                    os.unlink(temporary, dir_fd=parent)
+                    os.unlink(created, dir_fd=parent)
                 raise
         return size
 
@@ -128,7 +128,7 @@ class MountedStore(RangedStore):
 
     def finish_upload(self, key: str, upload: str, mtime_ms: int | None = None) -> None:
         with self._parent(key) as (parent, name):
-            _publish(parent, upload, name, mtime_ms)
+            _publish(parent, upload.encode(), name, mtime_ms)
 
     def abort_upload(self, key: str, upload: str) -> None:
         self.remove(_beside(key, upload))
@@ -235,10 +235,11 @@ def _beside(key: str, name: str) -> str:
     return "/".join([*segments(key)[:-1], name])
 
 
-def _publish(parent: int, temporary: str, name: bytes, mtime_ms: int | None) -> None:
+def _publish(parent: int, created: bytes, name: bytes, mtime_ms: int | None) -> None:
     if mtime_ms is not None:
-        os.utime(temporary, ns=(mtime_ms * 1_000_000,) * 2, dir_fd=parent)
-    os.replace(temporary, name, src_dir_fd=parent, dst_dir_fd=parent)
+        os.utime(created, ns=(mtime_ms * 1_000_000,) * 2, dir_fd=parent)
+    if created != name:
+        os.replace(created, name, src_dir_fd=parent, dst_dir_fd=parent)
 
 
 def _open_at_once(path: bytes) -> int | None:

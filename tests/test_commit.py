@@ -51,6 +51,22 @@ class CutOffFromOneKey(MountedStore):
         MountedStore.rename(self, key, other, dst_key)
 
 
+class RefusingTemporaries(MountedStore):
+    def _temporary_name(self):
+        raise AssertionError("a staged file needs no temporary")
+
+
+class DyingOnceWithinAFile(DyingOnceInEachPhase):
+    def write(self, key, chunks, mtime_ms=None):
+        def halves(content):
+            yield content[:100]
+            if len(content) == 256:
+                self.die_once("halfway")
+            yield content[100:]
+
+        return MountedStore.write(self, key, halves(*chunks), mtime_ms)
+
+
 @pytest.fixture
 def rows(spark):
     return frame(spark, [(*file, 7000) for file in AWKWARD_FILES.items()], "key string, content binary, mtime_ms long")
@@ -70,6 +86,26 @@ def test_a_failed_job_publishes_nothing_and_a_retried_task_each_object_once(spar
     assert set(as_dict(load_table(spark, job_dir / "commit"), "key")) == set(AWKWARD_FILES)
 
 
+def test_files_are_staged_without_temporaries(rows, tmp_path):
+    root, staging = write_tree(tmp_path / "root", OLD), tmp_path / "staging"
+    put_atomically(rows, root, overwrite=True, staging=RefusingTemporaries(staging))
+    assert (read_tree(root), read_tree(staging), (root / "a.txt").stat().st_mtime) == (OLD | AWKWARD_FILES, {}, 7)
+
+
+def test_a_file_that_was_staged_in_part_is_neither_published_nor_left_behind(rows, tmp_path):
+    root, staging = write_tree(tmp_path / "root", OLD), tmp_path / "staging"
+    put_atomically(rows, root, overwrite=True, staging=DyingOnceWithinAFile(staging))
+    assert (staging / "halfway").exists()
+    assert (read_tree(root), read_tree(staging)) == (OLD | AWKWARD_FILES, {})
+
+
+@pytest.mark.parametrize("odd_row", [(None, b"x"), ("", b"x"), ("b", None), ("a", b"")])
+def test_a_null_or_empty_key_null_content_or_a_repeated_key_refuses_the_job(spark, tmp_path, odd_row):
+    with pytest.raises(UnsafeChangeError):
+        put_atomically(frame(spark, [("a", b""), odd_row], "key string, content binary"), tmp_path)
+    assert read_tree(tmp_path) == {}
+
+
 def test_a_job_that_stopped_while_publishing_is_finished_from_its_record(spark, rows, tmp_path):
     root, job_dir, staging = write_tree(tmp_path / "root", OLD), tmp_path / "job", tmp_path / "staging"
     with pytest.raises(Exception, match="stopped"):

@@ -305,3 +305,13 @@ def test_a_mounted_file_is_whole_although_the_system_moves_few_bytes_at_a_time(t
     assert store.write("d/file", [b"0123456", b"", bytearray(b"789")]) == 10
     assert (tmp_path / "d/file").read_bytes() == store.read_all("d/file") == b"0123456789"
     assert [b"".join(store.read("d/file", 2, length)) for length in (5, 99)] == [b"23456", b"23456789"]
+
+
+def test_a_draft_never_harms_an_existing_file_and_the_plain_handle_still_replaces_it(tmp_path):
+    root = MountedStore(tmp_path)
+    assert root.for_drafts().write("d/a", [b"first"], 7000) == 5
+    with pytest.raises(FileExistsError):
+        root.for_drafts().write("d/a", [b"second"])
+    assert (everything_in(root), root.stat("d/a")) == ({"d/a": b"first"}, (5, 7000))
+    root.write("d/a", [b"third"])
+    assert everything_in(root) == {"d/a": b"third"}
